@@ -36,7 +36,7 @@ def clock_digits(run_ts: Column | str, zone: str | None = None) -> Column:
     return F.format_string("%02d%02d%02d", F.hour(clock), F.minute(clock), F.second(clock))
 
 
-def forecast_run_date(object_key: Column) -> Column:
-    """The day in a forecast file's key; null for every other key."""
-    folder = F.regexp_extract(object_key, rf"(?s)\A(\d{{4}}/\d\d/\d\d)/{FORECAST_PREFIX}.*\.csv\z", 1)
+def run_date_of(object_key: Column, prefix: str = FORECAST_PREFIX) -> Column:
+    """The day in the key of a finished CSV file whose name has the prefix; null for every other key."""
+    folder = F.regexp_extract(object_key, rf"(?s)\A(\d{{4}}/\d\d/\d\d)/{prefix}.*\.csv\z", 1)
     return parse_date(F.translate(folder, "/", "-"))

@@ -119,14 +119,17 @@ def recursive_rollout(series: DataFrame, weights: Sequence[float], bias: float,
 def predict_holdout(models: DataFrame, scaled: DataFrame, ctx: int, horizons: Sequence[int] = (1,)) -> DataFrame:
     """What each row of `models` predicts for every held-out window of its series, beside the actual price."""
     scored = validation_windows(scaled, ctx, horizons).join(models, ["pair", "h"])
+    spot, z = F.element_at("y", F.col("step")), affine(F.col("x"), F.col("weights"), F.col("bias"))
     return scored.select(
         *FIT_KEY,
         "epoch",
         "step",
         "target_date",
         "sigma",
-        F.element_at("y", F.col("step")).alias("spot"),
-        as_price(affine(F.col("x"), F.col("weights"), F.col("bias"))).alias("y_pred"),
+        spot.alias("spot"),
+        as_price(z).alias("y_pred"),
+        # Taken around the mean, because a pegged pair's error is too small to survive being added to its price.
+        (z * F.col("sigma") - (spot - F.col("mu"))).alias("error"),
     )
 
 

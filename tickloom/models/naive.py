@@ -27,6 +27,7 @@ def holdout_errors(series: DataFrame, ctx: int = CONTEXT, horizons: Sequence[int
     """The baseline's MSE, MAE and MAPE on the windows that the direct linear model is validated on."""
     windows = validation_windows(standardise(series, "full"), ctx, horizons)
     targets = windows.where(F.col("n") >= lengths.direct_linear(ctx, F.col("h"))).select(
-        "pair", "h", "sigma", F.col("last_price").alias("y_pred"), F.posexplode("y").alias("place", "spot")
+        "pair", "h", "sigma", "last_price", F.posexplode("y").alias("place", "spot")
     )
-    return validation_metrics(targets.withColumn("step", F.col("place") + 1), ["pair", "h"])
+    scored = targets.withColumns({"step": F.col("place") + 1, "error": F.col("last_price") - F.col("spot")})
+    return validation_metrics(scored, ["pair", "h"])

@@ -1,86 +1,152 @@
-"""One time step of an LSTM (Hochreiter and Schmidhuber, 1997) and of a GRU (Cho et al., 2014), and its gradient.
+"""An LSTM layer (Hochreiter and Schmidhuber, 1997) and a GRU layer (Cho et al., 2014) over a batch of windows.
 
-A step receives four blocks of gate inputs, each of shape (units, windows), and activates them in place. It writes
-the new output and returns what the gradient needs beyond the gates. The step back fills in the gradient of the
-gate inputs and returns the part of the gradient that bypasses the gates on its way to the previous step.
+Arrays are laid out as (time, feature, window). A layer's weights are one matrix of four gate blocks that acts on
+the column [previous output, 1, input, 1]. Steps are small, so their cost is mostly that of calling NumPy: a layer
+therefore prepares its buffers and views once, and takes derivatives for many steps at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from typing import NamedTuple
+from abc import ABC, abstractmethod
 
 import numpy as np
-
-_ONE = np.ones((), np.float32)
-
-
-class Cell(NamedTuple):
-    """`factors` is what each block of gate inputs must be multiplied by before `step` sees it."""
-
-    step: Callable
-    step_back: Callable
-    factors: tuple[int, int, int, int]
-
-
-def _squash(values):
-    """Replace -x by sigmoid(x)."""
-    np.exp(values, values)
-    values += _ONE
-    np.divide(_ONE, values, values)
-
-
-def _lstm_step(gates, output, new_output, kept):
-    _squash(gates)
-    write, forget, expose, proposal = gates
-    # tanh(x) is 2 sigmoid(2x) - 1, and NumPy's exp takes half the time of its tanh.
-    proposal += proposal - _ONE
-    old_memory = output if kept is None else kept[0]
-    memory = forget * old_memory + write * proposal
-    shown = np.tanh(memory)
-    np.multiply(expose, shown, new_output)
-    return memory, old_memory, shown
-
-
-def _lstm_step_back(gates, kept, d_output, d_memory, d_gates):
-    write, forget, expose, proposal = gates
-    d_write, d_forget, d_expose, d_proposal = np.subtract(_ONE, gates, d_gates)
-    _, old_memory, shown = kept
-    d_shown = d_output * expose
-    d_memory = d_memory + d_shown * (_ONE - shown * shown)
-    d_written = d_memory * write
-    d_memory *= forget
-    d_write *= d_written * proposal
-    d_forget *= d_memory * old_memory
-    d_expose *= d_shown * shown
-    d_proposal *= d_written * (_ONE + proposal)
-    return d_memory
-
-
-def _gru_step(gates, output, new_output, kept):
-    _squash(gates[:2])
-    reset, keep, recalled, proposal = gates
-    proposal += reset * recalled
-    np.tanh(proposal, proposal)
-    retained = keep * (output - proposal)
-    np.add(proposal, retained, new_output)
-    return retained
-
-
-def _gru_step_back(gates, retained, d_output, d_skipped, d_gates):
-    reset, keep, recalled, proposal = gates
-    d_reset, d_keep, d_recalled, d_proposal = d_gates
-    d_output = d_output + d_skipped
-    d_skipped = d_output * keep
-    d_output -= d_skipped
-    np.multiply(d_output, retained, d_keep)
-    np.multiply(d_output, _ONE - proposal * proposal, d_proposal)
-    np.multiply(d_proposal, reset, d_recalled)
-    np.multiply(d_recalled * recalled, _ONE - reset, d_reset)
-    return d_skipped
-
-
-CELLS = {
-    "lstm": Cell(_lstm_step, _lstm_step_back, (-1, -1, -1, -2)),
-    "gru": Cell(_gru_step, _gru_step_back, (-1, -1, 1, 1)),
-}
+from numpy import add, divide, exp, multiply, subtract, tanh
+
+# Time steps whose derivatives are taken together.
+_STRETCH = 12
+
+# The walk back in time ends when the gradient is down to this many rounding errors of what it started as.
+_NEGLIGIBLE = 100
+
+
+class Layer(ABC):
+    """`slots` holds each step's four gate blocks, and two more values that its gradient needs."""
+
+    def __init__(self, weights: np.ndarray, steps: int, windows: int) -> None:
+        self.units = len(weights) // 4
+        self.feeds = np.ones((steps + 1, weights.shape[1], windows), weights.dtype)
+        self.outputs = self.feeds[:, : self.units]
+        self.outputs[0] = 0
+        self.slots = np.zeros((steps + 1, 6, self.units, windows), weights.dtype)
+        self.steps = list(zip(*self._step_views()))
+
+    def forward(self, weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+        """The output after every step."""
+        self.feeds[:-1, self.units + 1 : -1] = inputs
+        with np.errstate(over="ignore"):
+            self._run(weights, np.ones((), weights.dtype))
+        return self.outputs[1:]
+
+    def backward(self, weights: np.ndarray, d_weights: np.ndarray, d_outputs: list) -> list:
+        """Add to `d_weights`, and turn the outputs' gradients into the inputs'. Both lists start at the last step."""
+        d_output, carried = np.zeros((2, *d_outputs[0].shape), weights.dtype)
+        floor = (_NEGLIGIBLE * np.finfo(weights.dtype).eps) ** 2 * np.vdot(d_outputs[0], d_outputs[0])
+        d_inputs = []
+        for end in range(len(self.steps), 0, -_STRETCH):
+            stretch, from_above = slice(max(end - _STRETCH, 0), end), d_outputs[len(d_inputs) :]
+            if not from_above and np.vdot(d_output, d_output) + np.vdot(carried, carried) <= floor:
+                break
+            d_gates = self._run_back(weights, self.slots[stretch][::-1], from_above, d_output, carried)
+            d_weights += (d_gates @ self.feeds[stretch][::-1].mT).sum(axis=0)
+            d_inputs.extend(np.ascontiguousarray(weights[:, self.units + 1 : -1].T) @ d_gates)
+        return d_inputs
+
+    def _blocks(self, start: int, stop: int) -> np.ndarray:
+        """Neighbouring slots as one matrix per step."""
+        return self.slots[:, start:stop].reshape(len(self.slots), (stop - start) * self.units, -1)
+
+    @abstractmethod
+    def _step_views(self) -> tuple[np.ndarray, ...]:
+        """The arrays, indexed by time, whose elements `_run` gets at each step."""
+
+    @abstractmethod
+    def _run(self, weights: np.ndarray, one: np.ndarray) -> None:
+        """Fill in `slots` and `outputs`."""
+
+    @abstractmethod
+    def _run_back(self, weights, slots, from_above, d_output, carried) -> np.ndarray:
+        """The gradient of a stretch's gate inputs. `d_output` and `carried` are moved to the step before it."""
+
+
+class LstmLayer(Layer):
+    """Slots: the output, input and forget gates, the proposal, the old memory and the squashed new memory."""
+
+    def _step_views(self):
+        expose, _, _, proposal, memory, shown = self.slots.swapaxes(0, 1)
+        blocks = self._blocks(0, 4), self._blocks(1, 3), self._blocks(3, 5)
+        return self.feeds, *blocks, expose, proposal, memory[1:], shown, self.outputs[1:]
+
+    def _run(self, weights, one):
+        # tanh(x) is 2 / (1 + exp(-2x)) - 1, so one call of exp activates all four blocks.
+        heights = np.repeat([1, 1, 1, 2], self.units).astype(weights.dtype)[:, None]
+        project, heights = (-heights * weights).dot, heights.repeat(self.feeds.shape[2], axis=1)
+        products = np.empty_like(self._blocks(1, 3)[0])
+        written, remembered = np.split(products, 2)
+        for feed, gates, shares, contents, expose, proposal, memory, shown, output in self.steps:
+            divide(heights, add(exp(project(feed, gates), gates), one, gates), gates)
+            subtract(proposal, one, proposal)
+            multiply(shares, contents, products)
+            multiply(expose, tanh(add(written, remembered, memory), shown), output)
+
+    def _run_back(self, weights, slots, from_above, d_output, carried):
+        expose, write, forget, proposal, _, shown = slots.swapaxes(0, 1)
+        d_gates = 1 - slots[:, :4]
+        d_gates[:, :3] *= slots[:, :3]
+        d_gates[:, 0] *= shown
+        d_gates[:, 1:3] *= slots[:, 3:5]
+        d_gates[:, 3] *= write * (1 + proposal)
+        stacked = d_gates.reshape(len(slots), len(weights), -1)
+        project_back = np.ascontiguousarray(weights[:, : self.units].T).dot
+        steps = zip(expose * (1 - shown * shown), d_gates[:, 0], d_gates[:, 1:], stacked, forget)
+        for age, (into_memory, d_expose, d_others, d_all, kept) in enumerate(steps):
+            if age < len(from_above):
+                d_output += from_above[age]
+            carried += multiply(into_memory, d_output, into_memory)
+            d_expose *= d_output
+            d_others *= carried
+            carried *= kept
+            project_back(d_all, d_output)
+        return stacked
+
+
+class GruLayer(Layer):
+    """Slots: the reset and update gates, the recalled output, the proposal and what is retained of the old output.
+
+    The third block of weights reads only the previous output and the fourth only the input; the rest of them is zero.
+    """
+
+    def _step_views(self):
+        return self.feeds, self._blocks(0, 3), self._blocks(0, 2), *self.slots.swapaxes(0, 1)[:5], self.outputs[1:]
+
+    def _run(self, weights, one):
+        units, previous = self.units, self.outputs[0]
+        np.matmul(weights[3 * units :, units + 1 :], self.feeds[:, units + 1 :], out=self.slots[:, 3])
+        project = np.concatenate([-weights[: 2 * units], weights[2 * units : 3 * units]]).dot
+        for feed, projected, gates, reset, keep, recalled, proposal, retained, output in self.steps:
+            project(feed, projected)
+            divide(one, add(exp(gates, gates), one, gates), gates)
+            tanh(add(proposal, multiply(reset, recalled, retained), proposal), proposal)
+            multiply(keep, subtract(previous, proposal, retained), retained)
+            previous = add(proposal, retained, output)
+
+    def _run_back(self, weights, slots, from_above, d_output, carried):
+        reset, keep, recalled, proposal, retained, _ = slots.swapaxes(0, 1)
+        d_gates, replaced = np.empty(slots[:, :4].shape, weights.dtype), 1 - keep
+        d_reset, d_keep, d_recalled, d_proposal = d_gates.swapaxes(0, 1)
+        multiply(replaced, retained, d_keep)
+        multiply(replaced, 1 - proposal * proposal, d_proposal)
+        multiply(d_proposal, reset, d_recalled)
+        multiply(d_recalled * recalled, 1 - reset, d_reset)
+        stacked, recurrent = d_gates.reshape(len(slots), len(weights), -1), slice(3 * self.units)
+        project_back = np.ascontiguousarray(weights[recurrent, : self.units].T).dot
+        for age, (d_all, d_recurrent, kept) in enumerate(zip(d_gates, stacked[:, recurrent], keep)):
+            if age < len(from_above):
+                d_output += from_above[age]
+            carried += d_output
+            d_all *= carried
+            carried *= kept
+            project_back(d_recurrent, d_output)
+        return stacked
+
+
+LAYERS = {"lstm": LstmLayer, "gru": GruLayer}

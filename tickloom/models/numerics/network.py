@@ -1,108 +1,61 @@
-"""Output and gradient of a stacked recurrent network with an affine head, for one block of windows.
-
-Arrays are laid out as (time, feature, window). A layer is one matrix of four gate blocks that acts on the column
-[previous output, 1, input, 1], so a time step costs one matrix product for all windows together.
-"""
+"""Output and gradient of stacked recurrent layers with an affine head, for one block of windows."""
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 import numpy as np
 
-from tickloom.models.numerics.cells import CELLS
+from tickloom.models.numerics.cells import LAYERS, Layer
 
 # Windows per pass, which bounds the activations that are held at once. Results of the passes are added up.
 PASS_WINDOWS = 128
 
 
-class Network(NamedTuple):
-    """The shape of a network. Its weights travel apart from it, as one flat vector."""
+class Network:
+    """The shape of a network, and buffers to run it in. Its weights travel apart from it, as one flat vector."""
 
-    cell: str
-    units: int
-    layers: int
-    outputs: int
-
-    def shapes(self) -> list[tuple[int, int]]:
-        widths = [1] + [self.units] * (self.layers - 1)
-        return [(4 * self.units, self.units + width + 2) for width in widths] + [(self.outputs, self.units + 1)]
+    def __init__(self, cell: str, units: int, layers: int, outputs: int) -> None:
+        self.cell, self.units = cell, units
+        widths = [1] + [units] * (layers - 1)
+        self._shapes = [(4 * units, units + width + 2) for width in widths] + [(outputs, units + 1)]
+        self._ends = np.cumsum([rows * columns for rows, columns in self._shapes])
+        self._stacks: dict[tuple, list[Layer]] = {}
+        self.in_use = np.ones(self._ends[-1], bool)
+        if cell == "gru":
+            for layer in self.matrices(self.in_use)[:-1]:
+                layer[2 * units : 3 * units, units + 1 :] = layer[3 * units :, : units + 1] = False
 
     def matrices(self, flat: np.ndarray) -> list[np.ndarray]:
         """Views of a flat vector as each layer's matrix and then the head's."""
-        ends = np.cumsum([rows * columns for rows, columns in self.shapes()])
-        return [part.reshape(shape) for part, shape in zip(np.split(flat, ends), self.shapes())]
-
-    def in_use(self) -> np.ndarray:
-        """Which weights exist. A GRU's third block reads only the previous output, and its fourth only the input."""
-        used = np.ones(sum(rows * columns for rows, columns in self.shapes()), bool)
-        if self.cell == "gru":
-            for layer in self.matrices(used)[:-1]:
-                layer[2 * self.units : 3 * self.units, self.units + 1 :] = False
-                layer[3 * self.units :, : self.units + 1] = False
-        return used
+        return [part.reshape(shape) for part, shape in zip(np.split(flat, self._ends), self._shapes)]
 
     def predict(self, weights: np.ndarray, x: np.ndarray) -> np.ndarray:
         """The outputs (windows, outputs) for inputs `x` (windows, time)."""
-        *layers, head = self.matrices(weights)
-        return np.concatenate([(head @ self._forward(layers, part)[0]).T for part in _passes(x)])
+        *matrices, head = self.matrices(weights)
+        return np.concatenate([(head @ self._forward(matrices, part)[0]).T for part in _passes(x)])
 
     def gradient(self, weights: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, float]:
         """The gradient of the summed squared error against targets `y`, and that sum."""
-        *layers, head = self.matrices(weights)
+        *matrices, head = self.matrices(weights)
         gradient, loss = np.zeros_like(weights), 0.0
-        *d_layers, d_head = self.matrices(gradient)
+        *d_matrices, d_head = self.matrices(gradient)
         for inputs, targets in zip(_passes(x), _passes(y)):
-            final, traces = self._forward(layers, inputs)
+            final, stack = self._forward(matrices, inputs)
             error = head @ final - targets.T.astype(weights.dtype)
             loss += float(np.vdot(error, error))
             d_head += 2 * error @ final.T
             d_outputs = [2 * head[:, :-1].T @ error]
-            for layer, d_layer, trace in reversed(list(zip(layers, d_layers, traces))):
-                d_outputs = self._backward(layer, d_layer, trace, d_outputs)
-        return gradient * self.in_use(), loss
-
-    def _forward(self, layers: list[np.ndarray], x: np.ndarray) -> tuple[np.ndarray, list[list]]:
-        """The last output with a row of ones below it, and each layer's record of its steps."""
-        cell, units, (width, steps) = CELLS[self.cell], self.units, x.shape
-        inputs, traces = x.T[:, None, :], []
-        for layer in layers:
-            feeds = np.ones((steps + 1, layer.shape[1], width), layer.dtype)
-            feeds[0, :units], feeds[:-1, units + 1 : -1] = 0, inputs
-            outputs = list(feeds[:, :units])
-            scaled = layer * np.repeat(cell.factors, units).astype(layer.dtype)[:, None]
-            kept, trace = None, []
-            with np.errstate(over="ignore"):
-                for feed, output, new_output in zip(feeds, outputs, outputs[1:]):
-                    gates = scaled.dot(feed).reshape(4, units, width)
-                    kept = cell.step(gates, output, new_output, kept)
-                    trace.append((feed, gates, kept))
-            inputs = feeds[1:, :units]
-            traces.append(trace)
-        return feeds[-1, : units + 1], traces
-
-    def _backward(self, layer: np.ndarray, d_layer: np.ndarray, trace: list, d_outputs: list) -> list:
-        """Add to `d_layer`, and turn the gradients of the outputs into those of the inputs, both newest first.
-
-        The walk back ends once the gradient has shrunk below the precision of the sums that it would be added to.
-        """
-        step_back, units = CELLS[self.cell].step_back, self.units
-        d_gates = np.empty_like(trace[0][1])
-        d_stacked, transposed = d_gates.reshape(4 * units, -1), np.ascontiguousarray(layer.T)
-        d_output = d_bypass = np.zeros_like(d_outputs[0])
-        negligible = np.finfo(layer.dtype).eps ** 2 * np.vdot(d_outputs[0], d_outputs[0])
-        d_inputs = []
-        for age, (feed, gates, kept) in enumerate(reversed(trace)):
-            if age < len(d_outputs):
-                d_output = d_output + d_outputs[age]
-            elif age % 4 == 0 and np.vdot(d_output, d_output) + np.vdot(d_bypass, d_bypass) <= negligible:
-                break
-            d_bypass = step_back(gates, kept, d_output, d_bypass, d_gates)
-            d_layer += d_stacked.dot(feed.T)
-            d_feed = transposed.dot(d_stacked)
-            d_output = d_feed[:units]
-            d_inputs.append(d_feed[units + 1 : -1])
-        return d_inputs
+            for layer, matrix, d_matrix in reversed(list(zip(stack, matrices, d_matrices))):
+                d_outputs = layer.backward(matrix, d_matrix, d_outputs)
+        return gradient * self.in_use, loss
+
+    def _forward(self, matrices: list[np.ndarray], x: np.ndarray) -> tuple[np.ndarray, list[Layer]]:
+        """The last output with a row of ones below it, and the layers that hold the activations."""
+        if x.shape not in self._stacks:
+            self._stacks[x.shape] = [LAYERS[self.cell](matrix, x.shape[1], len(x)) for matrix in matrices]
+        stack, inputs = self._stacks[x.shape], x.T[:, None, :]
+        for layer, matrix in zip(stack, matrices):
+            inputs = layer.forward(matrix, inputs)
+        return stack[-1].feeds[-1, : self.units + 1], stack
 
 
 def _passes(windows: np.ndarray) -> list[np.ndarray]:

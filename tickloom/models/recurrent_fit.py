@@ -18,13 +18,10 @@ from pyspark.sql import functions as F
 from tickloom.functions.vectors import ordered_list
 from tickloom.models.numerics.adam import AdamState, adam_step, random_start
 from tickloom.models.numerics.network import Network
-from tickloom.models.tasks import map_blocks, spread
+from tickloom.models.tasks import costliest_first, map_blocks, spread
 from tickloom.models.training import FIT_KEY
 from tickloom.session import materialise
 
-# Fits differ widely in cost, so they are dealt out in many small tasks.
-_TASKS_PER_CORE = 8
-
 _MODEL = "losses array<double>, weights array<float>"
 _STATE = f"{_MODEL}, momentum array<float>, energy array<float>"
 
@@ -43,7 +40,8 @@ def fit(blocks: DataFrame, size: Size) -> DataFrame:
     """
     blocks = materialise(blocks.select(*FIT_KEY, "block", "n_windows", "z"))
     is_whole = F.size("z") - F.col("ctx") - F.col("h") + 1 == F.col("n_windows")
-    whole = spread(blocks.where(is_whole), FIT_KEY, _TASKS_PER_CORE)
+    cost = F.col("n_windows").cast("double") * F.col("ctx") * F.col("epochs")
+    whole = costliest_first(blocks.where(is_whole), cost, FIT_KEY)
     models = materialise(map_blocks(whole, partial(_train, size=size), _MODEL, FIT_KEY))
     split = blocks.where(~is_whole)
     epochs = split.agg(F.max("epochs")).first()[0]
@@ -75,9 +73,8 @@ def _start(base: str, h: int, seed: int, *, size: Size) -> Iterator[tuple]:
 
 
 def _initial_state(network: Network, seed: int) -> AdamState:
-    in_use = network.in_use()
-    state = random_start(seed, in_use.shape, network.units, np.float32)
-    return state._replace(weights=state.weights * in_use)
+    state = random_start(seed, network.in_use.shape, network.units, np.float32)
+    return state._replace(weights=state.weights * network.in_use)
 
 
 def _train(

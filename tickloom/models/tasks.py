@@ -6,13 +6,16 @@ import inspect
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Input rows per output batch. A result can be a thousand times its input, so batches are kept small.
 _ROWS_PER_BATCH = 64
 
+_TASKS_PER_CORE = 12
+
 
 def map_blocks(
     rows: DataFrame, function: Callable[..., Iterable[tuple]], returns: str, keep: Sequence[str]
@@ -44,11 +47,21 @@ def map_blocks(
     return rows.mapInArrow(run, StructType([rows.schema[name] for name in keep] + results.fields))
 
 
-def spread(rows: DataFrame, key: Sequence[str], tasks_per_core: int = 1) -> DataFrame:
+def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Partition by `key` over all cores. Adaptive execution would merge these rows, which are small but slow."""
-    spark = rows.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(shuffle_partitions, tasks_per_core * spark.sparkContext.defaultParallelism), *key)
+    return rows.repartition(_task_count(rows.sparkSession, 1), F.xxhash64(*key))
+
+
+def costliest_first(rows: DataFrame, cost: Column, key: Sequence[str]) -> DataFrame:
+    """Deal rows into many small tasks that start in order of falling cost, so that no long one is left for last.
+
+    This samples `rows`, which should therefore be cheap to read twice.
+    """
+    return rows.repartitionByRange(_task_count(rows.sparkSession, _TASKS_PER_CORE), cost.desc(), *key)
+
+
+def _task_count(spark: SparkSession, per_core: int) -> int:
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), per_core * spark.sparkContext.defaultParallelism)
 
 
 def _values(column: pa.Array) -> list:

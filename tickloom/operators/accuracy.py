@@ -75,11 +75,11 @@ def accuracy_by_lead(history: DataFrame, daily: DataFrame) -> DataFrame:
 
 
 def validation_metrics(scored: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Pool held-out predictions, one row per window and `step` with `y_pred`, `spot` and the series' `sigma`.
+    """Pool held-out predictions, one row per window and `step` with its `error`, `spot` and the series' `sigma`.
 
-    The MSE is in standardised units, as the training loss is; the MAE is in price units.
+    The MSE is in standardised units, as the training loss is; `error` and the MAE are in price units.
     """
-    error = F.col("y_pred") - F.col("spot")
+    error = F.col("error")
     return scored.groupBy(*group).agg(
         F.count_if(F.col("step") == 1).alias("n_windows"),
         F.avg(F.pow(error / F.col("sigma"), 2)).alias("mse"),

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.archive_keys import FORECAST_PREFIX, day_folder, forecast_key, forecast_run_date
+from tickloom.functions.archive_keys import FORECAST_PREFIX, QUOTE_PREFIX, day_folder, forecast_key, run_date_of
 from tickloom.functions.numbers import parse_double
 from tickloom.functions.text import column_index, data_lines, header_names
-from tickloom.functions.times import DAY, instant, local_date, parse_date, seoul_midnight
+from tickloom.functions.times import DAY, instant, local_date, parse_date, parse_timestamp, seoul_midnight
 from tickloom.operators.common import Pairs, computed_once, for_pairs
 from tickloom.schemas import FORECAST_KEY
 
@@ -56,25 +57,14 @@ def archive_retention(objects: DataFrame, as_of: date, days: int = RETENTION_DAY
 
 def forecast_history(objects: DataFrame) -> DataFrame:
     """The complete lines of all archived forecast files, whichever layout each file's header declares."""
-    names = ("kst_date", "pair", "model", "y_true", "y_pred")
-    files = computed_once(objects, run_date=forecast_run_date(F.col("object_key"))).dropna(subset="run_date")
-    header = header_names(F.col("body"))
-    places = {f"{name}_at": column_index(header, name) for name in names}
-    lines = computed_once(files, width=F.size(header), **places).select(
-        "object_key", "run_date", "width", *places, F.posexplode(data_lines(F.col("body"))).alias("place", "line")
-    )
-    day, pair, model, y_true, y_pred = (F.get("fields", place) for place in places)
-    typed = computed_once(
-        lines.withColumn("fields", F.split("line", ",")),
-        complete=F.size("fields") == F.col("width"),
-        kst_date=parse_date(day),
-        pair=pair,
-        model=model,
-        y_true=parse_double(y_true),
-        y_pred=parse_double(y_pred),
-    )
-    usable = F.col("complete") & F.col("kst_date").isNotNull() & (F.col("pair") != "") & (F.col("model") != "")
-    return typed.where(usable).select("object_key", (F.col("place") + 2).alias("line_no"), "run_date", *names)
+    parsers = {"kst_date": parse_date, "pair": _name, "model": _name, "y_true": parse_double, "y_pred": parse_double}
+    return _typed_lines(objects, FORECAST_PREFIX, parsers).dropna(subset=["kst_date", "pair", "model"])
+
+
+def archived_quotes(objects: DataFrame) -> DataFrame:
+    """The complete lines of all archived quote files, from which lost rates can be restored."""
+    parsers = {"ts_utc": parse_timestamp, "pair": _name, "price": parse_double}
+    return _typed_lines(objects, QUOTE_PREFIX, parsers).dropna(subset=list(parsers))
 
 
 def missing_uploads(forecasts: DataFrame, objects: DataFrame, as_of: date) -> DataFrame:
@@ -95,3 +85,21 @@ def missing_uploads(forecasts: DataFrame, objects: DataFrame, as_of: date) -> Da
         .select("pair", "model", "object_key", problem.alias("problem"), "n_rows")
         .dropna(subset="problem")
     )
+
+
+def _typed_lines(objects: DataFrame, prefix: str, parsers: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
+    """The lines that are as wide as their file's header, with the named columns parsed; an absent column is null."""
+    files = computed_once(objects, run_date=run_date_of(F.col("object_key"), prefix)).dropna(subset="run_date")
+    header = header_names(F.col("body"))
+    places = {f"{name}_at": column_index(header, name) for name in parsers}
+    lines = computed_once(files, width=F.size(header), **places).select(
+        "object_key", "run_date", "width", *places, F.posexplode(data_lines(F.col("body"))).alias("place", "line")
+    )
+    values = {name: parse(F.get("fields", f"{name}_at")) for name, parse in parsers.items()}
+    typed = computed_once(lines.withColumn("fields", F.split("line", ",")), n_fields=F.size("fields"), **values)
+    complete = typed.where(F.col("n_fields") == F.col("width"))
+    return complete.select("object_key", (F.col("place") + 2).alias("line_no"), "run_date", *parsers)
+
+
+def _name(text: Column) -> Column:
+    return F.when(text != "", text)

@@ -5,3 +5,22 @@ writes gets a warehouse of its own in the shared folder and returns what it stor
 
 Each `*_sql` module restates its neighbour's queries for DuckDB, and the tests compare the two.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from tickloom.queries import accuracy, archive, dashboard, forecasting, health, models, quotes, series, streams, ticks
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every query by its name."""
+    return {
+        name: function
+        for module in (ticks, streams, quotes, archive, series, models, forecasting, dashboard, health, accuracy)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

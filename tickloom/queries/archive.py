@@ -33,6 +33,11 @@ def read_forecast_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.forecast_history(read_table(spark, data_dir, "archive_objects"))
 
 
+def read_quote_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived quote files as one typed history."""
+    return archive.archived_quotes(read_table(spark, data_dir, "archive_objects"))
+
+
 def missing_uploads(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The day's stored forecast runs whose archive file is absent or empty."""
     forecasts, objects = read_table(spark, data_dir, "forecasts"), read_table(spark, data_dir, "archive_objects")

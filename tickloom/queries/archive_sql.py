@@ -1,7 +1,16 @@
 """DuckDB statements of the queries in `archive`."""
 
 from tickloom.queries.forecasting_sql import NULLIFIED
-from tickloom.queries.snapshot_sql import AS_OF, DISTINCT_FORECASTS, csv_field, csv_lines, iso_date, number, seoul_day
+from tickloom.queries.snapshot_sql import (
+    AS_OF,
+    DISTINCT_FORECASTS,
+    csv_field,
+    csv_lines,
+    instant,
+    iso_date,
+    number,
+    seoul_day,
+)
 from tickloom.queries.ticks_sql import DAILY_LATEST, EXPORT_RECENT_DAILY
 
 _OBJECT_KEY = f"strftime({seoul_day('run_ts')}, '%Y/%m/%d/forecast_') || pair || '_' || model || '.csv'"
@@ -30,15 +39,26 @@ ARCHIVE_RETENTION = rf"""
         FROM archive_objects)
     GROUP BY run_date"""
 
-READ_FORECAST_ARCHIVE = rf"""
-    SELECT * FROM (
-        SELECT object_key, line_no, {iso_date("replace(object_key[:10], '/', '-')")} AS run_date,
-               {iso_date(csv_field("kst_date"))} AS kst_date, {csv_field("pair")} AS pair,
-               {csv_field("model")} AS model, {number(csv_field("y_true"), "DOUBLE")} AS y_true,
-               {number(csv_field("y_pred"), "DOUBLE")} AS y_pred
-        FROM {csv_lines("archive_objects")}
-        WHERE regexp_full_match(object_key, '(?s)\d\d\d\d/\d\d/\d\d/forecast_.*\.csv') AND len(fields) = len(header))
-    WHERE run_date IS NOT NULL AND kst_date IS NOT NULL AND pair <> '' AND model <> ''"""
+
+def _complete_lines(prefix: str) -> str:
+    return rf"""(
+        SELECT *, {iso_date("replace(object_key[:10], '/', '-')")} AS run_date FROM {csv_lines("archive_objects")}
+        WHERE regexp_full_match(object_key, '(?s)\d\d\d\d/\d\d/\d\d/{prefix}.*\.csv')
+          AND len(fields) = len(header) AND run_date IS NOT NULL)"""
+
+
+READ_FORECAST_ARCHIVE = f"""
+    SELECT object_key, line_no, run_date, {iso_date(csv_field("kst_date"))} AS kst_date, {csv_field("pair")} AS pair,
+           {csv_field("model")} AS model, {number(csv_field("y_true"), "DOUBLE")} AS y_true,
+           {number(csv_field("y_pred"), "DOUBLE")} AS y_pred
+    FROM {_complete_lines("forecast_")}
+    WHERE kst_date IS NOT NULL AND pair <> '' AND model <> ''"""
+
+READ_QUOTE_ARCHIVE = f"""
+    SELECT object_key, line_no, run_date, {instant(csv_field("ts_utc"))} AS ts_utc, {csv_field("pair")} AS pair,
+           {number(csv_field("price"), "DOUBLE")} AS price
+    FROM {_complete_lines("yf_daily_")}
+    WHERE ts_utc IS NOT NULL AND pair <> '' AND price IS NOT NULL"""
 
 MISSING_UPLOADS = f"""
     SELECT pair, model, object_key, if(size_bytes IS NULL, 'absent', 'empty') AS problem, count(*) AS n_rows

@@ -39,6 +39,12 @@ def quotes_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     return chosen.select("run_id", "idx", "pair", "provider", "file_id", "ts", "price")
 
 
+def collector_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each collector run fared: the pairs served by each provider, and those left without a quote."""
+    runs, files = _runs_and_files(spark, data_dir)
+    return quotes.collector_health(runs, quotes.quotes_with_fallback(runs, files))
+
+
 def archive_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every run's quotes as CSV under its Seoul date and time, and read the archive back."""
     archive = new_warehouse(spark, data_dir).quote_archive()

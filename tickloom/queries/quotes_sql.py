@@ -49,6 +49,14 @@ _CHOSEN = f"""(
 
 QUOTES_WITH_FALLBACK = f"SELECT run_id, idx, pair, provider, file_id, ts, price FROM {_CHOSEN}"
 
+COLLECTOR_HEALTH = f"""
+    SELECT run_id, run_ts, count(idx) AS n_listed, count(*) FILTER (provider = 'primary') AS n_primary,
+           count(*) FILTER (provider = 'secondary') AS n_secondary, count(idx) - count(price) AS n_missing,
+           CASE WHEN count(idx) = 0 THEN 'idle' WHEN count(price) = 0 THEN 'failed'
+                WHEN count(price) < count(idx) THEN 'partial' ELSE 'ok' END AS status
+    FROM collector_runs LEFT JOIN ({QUOTES_WITH_FALLBACK}) USING (run_id)
+    GROUP BY run_id, run_ts"""
+
 ARCHIVE_QUOTES = f"""
     SELECT strftime({seoul_clock("run_ts")}, '%Y/%m/%d/yf_daily_%H%M%S.csv') AS object_key, ts AS ts_utc, pair, price
     FROM {_CHOSEN} WHERE price IS NOT NULL

@@ -33,6 +33,18 @@ def iso_date(text: str) -> str:
     return rf"CASE WHEN regexp_full_match({text}, '\d\d\d\d-\d\d-\d\d') THEN TRY_CAST({text} AS DATE) END"
 
 
+def instant(text: str) -> str:
+    """A time in one of the standard forms, else null."""
+    form = (
+        r"^(\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d{8})(?:[T ]((?:[01]\d|2[0-3]):[0-5]\d)(:[0-5]\d(?:\.\d{1,6})?)?"
+        r"(Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00))?)?$"
+    )
+    day, clock, seconds, zone = (f"nullif(regexp_extract({text}, '{form}', {group}), '')" for group in range(1, 5))
+    return f"""TRY_CAST(
+        CAST(try_strptime(translate({day}, '-/', ''), '%Y%m%d') AS DATE) || ' ' || coalesce({clock}, '00:00')
+        || coalesce({seconds}, ':00') || coalesce({zone}, 'Z') AS TIMESTAMPTZ)"""
+
+
 def csv_lines(table: str) -> str:
     """The lines after the header of each `body`, as `fields` with their `line_no` and the `header`."""
     return rf"""(

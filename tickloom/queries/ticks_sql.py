@@ -1,11 +1,6 @@
 """DuckDB statements of the queries in `ticks`."""
 
-from tickloom.queries.snapshot_sql import AS_OF, interval_start, number, seoul_day, trimmed
-
-_TIME = (
-    r"^(\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d{8})(?:[T ]((?:[01]\d|2[0-3]):[0-5]\d)(:[0-5]\d(?:\.\d{1,6})?)?"
-    r"(Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00))?)?$"
-)
+from tickloom.queries.snapshot_sql import AS_OF, instant, interval_start, number, seoul_day, trimmed
 
 
 def checked(fields: str) -> str:
@@ -14,11 +9,8 @@ def checked(fields: str) -> str:
         SELECT seq, value, ts, pair, price,
                coalesce(malformed, CASE WHEN ts IS NULL THEN 'bad_ts' WHEN price IS NULL THEN 'bad_price' END) AS reason
         FROM (
-            SELECT *, pair_text AS pair, {number("price_text", "DECIMAL(12, 6)")} AS price,
-                   TRY_CAST(CAST(try_strptime(translate(t.d, '-/', ''), '%Y%m%d') AS DATE) || ' '
-                            || coalesce(nullif(t.hm, ''), '00:00') || coalesce(nullif(t.s, ''), ':00')
-                            || coalesce(nullif(t.z, ''), 'Z') AS TIMESTAMPTZ) AS ts
-            FROM (SELECT *, regexp_extract(ts_text, '{_TIME}', ['d', 'hm', 's', 'z']) AS t FROM ({fields}))))"""
+            SELECT *, pair_text AS pair, {number("price_text", "DECIMAL(12, 6)")} AS price, {instant("ts_text")} AS ts
+            FROM ({fields})))"""
 
 
 CHECKED_LINES = checked(f"""

@@ -104,6 +104,18 @@ class ForecastArchive:
             rows = rows.withColumn("y_true", F.lit(None).cast(DOUBLE))
         return rows.select("layout", "object_key", "run_date", *LAYOUTS["full"])
 
+    def objects(self) -> DataFrame:
+        """The archive as a listing of its objects, for the health and retention reports. Bodies are not included."""
+        rows = self._table.read()
+        written = F.col("_metadata.file_modification_time") if rows.inputFiles() else F.lit(None).cast(INSTANT)
+        line_bytes = F.octet_length(F.to_csv(F.struct(*LAYOUTS[self.layout]))) + 1
+        listing = _with_object_key(rows.withColumn("written", written)).groupBy("object_key")
+        return listing.agg(
+            F.max("written").alias("modified_ts"),
+            F.sum(line_bytes).alias("size_bytes"),
+            F.lit(None).cast(TEXT).alias("body"),
+        )
+
 
 class CloseExport:
     """Daily closes as CSV, with one folder per export day. A file holds each of its pairs in date order."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -11,6 +13,14 @@ from tickloom.schemas import MESSAGES
 _MAX_TOPIC_PARTITIONS = 2**16
 
 
+def open_topic(spark: SparkSession, source: str) -> DataFrame:
+    """Stream `kafka://<servers>/<topic>`, or else the Parquet messages at a path."""
+    address = urlsplit(source)
+    if address.scheme == "kafka":
+        return kafka_stream(spark, address.netloc, address.path.lstrip("/"))
+    return file_stream(spark, source)
+
+
 def file_stream(
     spark: SparkSession, path: str, schema: StructType = MESSAGES, files_per_batch: int | None = None
 ) -> DataFrame:
