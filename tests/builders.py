@@ -79,9 +79,10 @@ def land(folder: Path, rows: Iterable[Sequence], schema: StructType = schemas.ME
     """Add a file to a topic folder. Files are streamed in the order in which they landed."""
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
-    path = folder / f"{number}.parquet"
-    pq.write_table(arrow_table(rows, schema), path)
-    os.utime(path, (time.time() + number,) * 2)
+    unfinished = folder / f".{number}.parquet"
+    pq.write_table(arrow_table(rows, schema), unfinished)
+    os.utime(unfinished, (time.time() + number,) * 2)
+    unfinished.rename(folder / f"{number}.parquet")
 
 
 def data_files(folder: str) -> list[Path]:

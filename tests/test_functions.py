@@ -15,7 +15,7 @@ from tests.builders import INF, NAN, evaluate, utc
 from tickloom.functions.archive_keys import clock_digits, run_date_of
 from tickloom.functions.free_form import parse_free_form_time
 from tickloom.functions.numbers import format_price, is_finite, parse_double, parse_price
-from tickloom.functions.strict_json import is_object, member_text, parse_object
+from tickloom.functions.strict_json import is_object, is_plain, member_text, parse_object, plain_member
 from tickloom.functions.text import split_fields
 from tickloom.functions.times import DAY, MINUTE, interval_start, local_date, parse_date, parse_timestamp
 from tickloom.functions.vectors import rollout, shift_context
@@ -53,7 +53,8 @@ def test_prices_are_plain_decimal_numbers_that_fit(spark):
         "0e99": "0",
         "1e-999999999": "0",
     }
-    invalid = ["999999.9999995", "-1000000", "1e999999999", "NaN", "Infinity", "1.5d", "0x10", "1_0", "1e", ".", "", "１"]
+    invalid = ["999999.9999995", "-1000000", "1e999999999", "NaN", "Infinity", "1.5d", "0x10", "1_0", "1e", ".", ""]
+    invalid.append("\N{FULLWIDTH DIGIT ONE}")
     check(spark, parse_price, {text: Decimal(price) for text, price in valid.items()} | dict.fromkeys(invalid))
 
 
@@ -197,14 +198,22 @@ def assert_json_agrees(spark, texts: list[str]) -> None:
         valid = is_object(parsed)
         return F.struct(valid.alias("is_object"), F.when(valid, member_text(parsed, "a")).alias("a"))
 
-    check(spark, read, {text: read_with_python(text) for text in texts})
+    def read_plain_ones_quickly(text):
+        quickly = F.struct(F.lit(True).alias("is_object"), plain_member(text, ["a"], "a").alias("a"))
+        return F.when(is_plain(text, ["a"]), quickly).otherwise(read(text))
+
+    for reader in (read, read_plain_ones_quickly):
+        check(spark, reader, {text: read_with_python(text) for text in texts})
 
 
 def test_json_is_read_by_the_strict_standard(spark):
     assert_json_agrees(spark, JSON_TEXTS)
 
 
-@pytest.mark.parametrize("original", ['{"b":[1,{"a":"x\\"y"},true],"a":-12.5e3}', '{ "a" : "\\u00e9", "c" : null }'])
+@pytest.mark.parametrize(
+    "original",
+    [r'{"b":[1,{"a":"x\"y"},true],"a":-12.5e3}', json.dumps({"a": "é", "c": None}), '{"a":-10.5e3}', '{"a": "b"}'],
+)
 def test_json_with_any_one_character_damaged(spark, original):
     damaged = [
         original[:place] + stray + original[place + replaced :]

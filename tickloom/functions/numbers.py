@@ -10,6 +10,9 @@ from tickloom.schemas import PRICE
 # A sign, ASCII digits with at most one point, and an exponent. A cast alone would also take 'NaN' or '1.5d'.
 _DECIMAL_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
+# The usual case, which is too short to overflow and so needs no second look at its size.
+_PLAIN_NUMBER = r"\A-?\d{1,20}+(?:\.\d{1,20}+)?\z"
+
 # Added to deviations and divisors so that a constant or zero price does not divide by zero.
 EPSILON = 1e-8
 
@@ -27,7 +30,7 @@ def nan_to_null(value: Column | str) -> Column:
 def parse_double(text: Column) -> Column:
     """A finite decimal number as a double; null for any other text."""
     number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL_NUMBER) & (F.abs(number) < float("inf")), number)
+    return F.when(text.rlike(_PLAIN_NUMBER) | (text.rlike(_DECIMAL_NUMBER) & is_finite(number)), number)
 
 
 def parse_price(text: Column) -> Column:
@@ -35,7 +38,7 @@ def parse_price(text: Column) -> Column:
     # The decimal cast would write out every digit that an extreme exponent implies, so those never reach it.
     magnitude = F.abs(text.try_cast("double"))
     price = F.when(magnitude < 1e-7, F.lit(0).cast(PRICE)).when(magnitude < 1e7, text.try_cast(PRICE))
-    return F.when(text.rlike(_DECIMAL_NUMBER), price)
+    return F.when(text.rlike(_PLAIN_NUMBER), text.try_cast(PRICE)).when(text.rlike(_DECIMAL_NUMBER), price)
 
 
 def format_price(value: Column) -> Column:

@@ -22,17 +22,12 @@ def split_fields(text: Column) -> Column:
     return F.transform(F.split(text, ","), trim_space)
 
 
-def header_names(body: Column) -> Column:
-    """The untrimmed column names on the first line of a CSV text."""
-    return F.split(F.get(F.split(body, r"\r?\n", 2), 0), ",")
+def field_at(line: Column, place: Column | str) -> Column:
+    """A line's field at `place`, counted from 1, without splitting the rest; empty when the line is too short."""
+    padded = F.concat(line, F.repeat(F.lit(","), place))
+    return F.substring_index(F.call_function("substring_index", padded, F.lit(","), place), ",", -1)
 
 
-def data_lines(body: Column) -> Column:
-    """The lines of a CSV text after its header. Lines end in LF or CRLF."""
-    lines = F.split(body, r"\r?\n")
-    return F.slice(lines, 2, F.size(lines))
-
-
-def column_index(header: Column, name: str) -> Column:
-    """The place of `name` in a header, from 0. It is -1 when absent, for which `get` returns null."""
-    return (F.array_position(header, name) - 1).cast("int")
+def split_lines(body: Column | str) -> Column:
+    """The lines of a text, which end in LF or CRLF."""
+    return F.split(F.replace(body, F.lit("\r\n"), F.lit("\n")), "\n")

@@ -79,12 +79,9 @@ def parse_timestamp(text: Column) -> Column:
     The date is YYYY-MM-DD, YYYY/MM/DD or YYYYMMDD. It may be followed by 'T' or a space, HH:MM with optional
     seconds and fraction, and 'Z' or an offset. A date alone means midnight, and no offset means UTC.
     """
-
-    def part(group: int, default: str) -> Column:
-        found = F.regexp_extract(text, _ANY_TIME, group)
-        return F.when(found != "", found).otherwise(default)
-
-    completed = F.concat(
-        F.regexp_replace(text, _ANY_TIME, "$1-$3-$4T"), part(5, "00:00"), part(6, ":00"), part(7, "Z")
-    )
-    return F.when(text.rlike(_FULL_TIME), text).when(text.rlike(_ANY_TIME), completed).try_cast("timestamp")
+    # Each optional part is put in its own kind of bracket, so that an absent one shows as an empty pair.
+    completed = F.regexp_replace(text, _ANY_TIME, "$1-$3-$4T($5)[$6]<$7>")
+    for absent, default in {"()": "00:00", "[]": ":00", "<>": "Z"}.items():
+        completed = F.replace(completed, F.lit(absent), F.lit(default))
+    iso = F.when(text.rlike(_FULL_TIME), text).when(text.rlike(_ANY_TIME), F.translate(completed, "()[]<>", ""))
+    return iso.try_cast("timestamp")

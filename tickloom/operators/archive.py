@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.archive_keys import FORECAST_PREFIX, QUOTE_PREFIX, day_folder, forecast_key, run_date_of
 from tickloom.functions.numbers import parse_double
-from tickloom.functions.text import column_index, data_lines, header_names
 from tickloom.functions.times import DAY, instant, local_date, parse_date, parse_timestamp, seoul_midnight
-from tickloom.operators.common import Pairs, computed_once, for_pairs
+from tickloom.operators.common import Pairs, computed_once, for_pairs, with_csv_lines
 from tickloom.schemas import FORECAST_KEY
 
 RETENTION_DAYS = 180
@@ -90,13 +89,10 @@ def missing_uploads(forecasts: DataFrame, objects: DataFrame, as_of: date) -> Da
 def _typed_lines(objects: DataFrame, prefix: str, parsers: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
     """The lines that are as wide as their file's header, with the named columns parsed; an absent column is null."""
     files = computed_once(objects, run_date=run_date_of(F.col("object_key"), prefix)).dropna(subset="run_date")
-    header = header_names(F.col("body"))
-    places = {f"{name}_at": column_index(header, name) for name in parsers}
-    lines = computed_once(files, width=F.size(header), **places).select(
-        "object_key", "run_date", "width", *places, F.posexplode(data_lines(F.col("body"))).alias("place", "line")
-    )
-    values = {name: parse(F.get("fields", f"{name}_at")) for name, parse in parsers.items()}
-    typed = computed_once(lines.withColumn("fields", F.split("line", ",")), n_fields=F.size("fields"), **values)
+    located = with_csv_lines(files, **{f"{name}_at": name for name in parsers})
+    lines = located.select("*", F.posexplode("lines").alias("place", "line")).withColumn("fields", F.split("line", ","))
+    values = {name: parse(F.try_element_at("fields", f"{name}_at")) for name, parse in parsers.items()}
+    typed = computed_once(lines, n_fields=F.size("fields"), **values)
     complete = typed.where(F.col("n_fields") == F.col("width"))
     return complete.select("object_key", (F.col("place") + 2).alias("line_no"), "run_date", *parsers)
 

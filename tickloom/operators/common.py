@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.text import split_lines
+
 Pairs = str | Sequence[str] | None
 
 
@@ -34,6 +36,17 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
+def with_csv_lines(files: DataFrame, **columns: str) -> DataFrame:
+    """Split each file's CSV `body` into the `lines` below its header, and add the header's `width`.
+
+    Each keyword adds a column with the place, counted from 1, of the header name that it gives; null when absent.
+    """
+    split = files.withColumn("all_lines", split_lines("body")).withColumn("header", F.split(F.get("all_lines", 0), ","))
+    places = {alias: F.nullifzero(F.array_position("header", name)).cast("int") for alias, name in columns.items()}
+    lines = F.slice("all_lines", 2, F.size("all_lines"))
+    return computed_once(split, width=F.size("header"), **places).withColumn("lines", lines).drop("all_lines", "header")
+
+
 def each_of(values: Iterable[int]) -> Column:
     """Repeat every row for each of a few settings."""
     return F.explode(F.lit(sorted(set(values))))

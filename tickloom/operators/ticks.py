@@ -5,13 +5,13 @@ Everything here works on batch and streaming DataFrames of `(seq, value)` alike,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions import strict_json
 from tickloom.functions.free_form import parse_free_form_time
 from tickloom.functions.numbers import parse_price
-from tickloom.functions.strict_json import is_object, member_text, parse_object
-from tickloom.functions.text import trim_space
+from tickloom.functions.text import field_at, trim_space
 from tickloom.functions.times import parse_timestamp
 from tickloom.operators.common import computed_once
 
@@ -30,11 +30,18 @@ def check_lines(lines: DataFrame, free_form: bool = False) -> DataFrame:
 
 def check_json(messages: DataFrame, free_form: bool = False) -> DataFrame:
     """Parse JSON ticks as `check_lines` does lines; a malformed one is 'bad_json' or 'missing_field'."""
-    parsed = computed_once(messages, parsed=parse_object(F.col("value"), FIELDS))
-    texts = {f"{name}_text": trim_space(member_text(F.col("parsed"), name)) for name in FIELDS}
+    value, plain, parsed = F.col("value"), F.col("plain"), F.col("parsed")
+    sorted_out = messages.withColumn("plain", strict_json.is_plain(value, FIELDS))
+    read = computed_once(sorted_out, parsed=F.when(~plain, strict_json.parse_object(value, FIELDS)))
+
+    def text(name: str) -> Column:
+        quickly = strict_json.plain_member(value, FIELDS, name)
+        return trim_space(F.when(plain, quickly).otherwise(strict_json.member_text(parsed, name)))
+
     missing = F.col("pair_text").isNull() | F.col("price_text").isNull() | F.col("ts_text").isNull()
-    malformed = F.when(~is_object(F.col("parsed")), "bad_json").when(missing, "missing_field")
-    return _check(parsed.withColumns(texts).withColumn("malformed", malformed), free_form)
+    malformed = F.when(plain, None).when(~strict_json.is_object(parsed), "bad_json").when(missing, "missing_field")
+    fields = read.withColumns({f"{name}_text": text(name) for name in FIELDS})
+    return _check(fields.withColumn("malformed", malformed), free_form)
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -68,7 +75,8 @@ def recover_free_form_ticks(lines: DataFrame) -> DataFrame:
 
 
 def _line_fields(lines: DataFrame) -> DataFrame:
-    fields = lines.withColumn("fields", F.split("value", ","))
+    """Whatever follows a third comma stays in one piece, since it already makes the line invalid."""
+    fields = lines.withColumn("fields", F.split("value", ",", len(FIELDS) + 1))
     texts = {f"{name}_text": trim_space(F.get("fields", place)) for place, name in enumerate(FIELDS)}
     malformed = F.when(~F.size("fields").eqNullSafe(len(FIELDS)), "field_count")
     return fields.withColumns({**texts, "malformed": malformed})

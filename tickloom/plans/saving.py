@@ -7,11 +7,12 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.operators.common import union_all
-from tickloom.operators.forecast_rows import BOUNDS, forecast_rows, rows_to_replace, rows_to_upsert
-from tickloom.session import concurrently
-from tickloom.sources.archives import LAYOUTS
+from tickloom.operators.forecast_rows import BOUNDS, dated_steps, fill_defaults, rows_to_replace, rows_to_upsert
+from tickloom.session import concurrently, materialise
+from tickloom.sources.archives import LAYOUTS, one_result_per_object
 from tickloom.sources.keyed_table import KeyedTable
 from tickloom.sources.warehouse import Warehouse
 
@@ -33,7 +34,8 @@ def archive_forecasts(
     warehouse: Warehouse, batches: DataFrame, run_ts: datetime, layouts: Sequence[str] = tuple(LAYOUTS)
 ) -> DataFrame:
     """Archive results in each layout and return the archives. A day's last result for a pair and model counts."""
-    rows = forecast_rows(batches, run_ts)
+    results = fill_defaults(batches.where(F.size("y_pred") > 0), run_ts).withColumn("model", F.lower("model"))
+    rows = dated_steps(materialise(one_result_per_object(results, "batch_id")))
     archives = [warehouse.forecast_archive(layout) for layout in layouts]
-    concurrently(warehouse.spark, [partial(archive.write, rows, "batch_id") for archive in archives])
+    concurrently(warehouse.spark, [partial(archive.write, rows) for archive in archives])
     return union_all(archive.read() for archive in archives)

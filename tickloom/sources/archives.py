@@ -16,7 +16,7 @@ from pyspark.sql.types import StructField, StructType
 from tickloom.functions.archive_keys import clock_digits, forecast_key, quote_key
 from tickloom.functions.numbers import format_price, nan_to_null
 from tickloom.functions.times import local_date
-from tickloom.operators.common import for_pairs, rows_at_greatest
+from tickloom.operators.common import computed_once, for_pairs, rows_at_greatest
 from tickloom.operators.merge import replace_groups
 from tickloom.schemas import DAY, DAY_KEY, DOUBLE, FORECASTS, INSTANT, PRICE, TEXT, required
 from tickloom.sources.keyed_table import KeyedTable
@@ -47,9 +47,19 @@ class CsvTable(KeyedTable):
         "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSxxx",
     }
 
-    def _load(self, folders: list[str]) -> DataFrame:
+    def _distribute(self, rows: DataFrame) -> DataFrame:
+        """An archive has many small days, so a day is written by one task unless its size calls for more."""
+        return rows.hint("rebalance", *self.partitions)
+
+    def _load(self, paths: list[str]) -> DataFrame:
         """CSV reads empty text as null, which a required column cannot have held."""
-        return super()._load(folders).fillna("", [field.name for field in self.schema if not field.nullable])
+        return super()._load(paths).fillna("", [field.name for field in self.schema if not field.nullable])
+
+
+class _ExportTable(CsvTable):
+    def _distribute(self, rows: DataFrame) -> DataFrame:
+        """A pair's rows, at most one per day, stay together in one file."""
+        return rows.repartition("pair")
 
 
 class QuoteArchive:
@@ -78,19 +88,13 @@ class ForecastArchive:
     def __init__(self, spark: SparkSession, path: str, layout: str = "full") -> None:
         self.layout = layout
         schema = StructType([FORECASTS[name] for name in LAYOUTS[layout]] + required(run_date=DAY))
-        key = ("run_date", "pair", "model", "kst_date")
-        self._table = CsvTable(spark, path, schema, key, {"run_date": F.col("run_date")})
-
-    def write(self, rows: DataFrame, precedence: str | None = None) -> None:
-        """Archive forecast rows by their `run_ts`, replacing whole objects and leaving all others alone.
-
-        When `rows` hold several results for one object, the one that is highest in the column `precedence` counts.
-        """
-        table = self._table
-        rows = _with_object_key(rows.withColumn("run_date", local_date("run_ts")))
-        if precedence:
-            rows = rows_at_greatest(rows, ["object_key"], precedence)
-        rows = rows.withColumns({name: nan_to_null(name) for name in ("y_true", "y_pred")})
+        by_day = {"run_date": F.col("run_date")}
+        self._table = CsvTable(spark, path, schema, ["run_date"], by_day, order=("pair", "model", "kst_date"))
+
+    def write(self, rows: DataFrame) -> None:
+        """Archive forecast rows by their `run_ts`, replacing whole objects and leaving all others alone."""
+        table, numbers = self._table, {name: nan_to_null(name) for name in ("y_true", "y_pred")}
+        rows = rows.withColumns({"run_date": local_date("run_ts"), **numbers})
         if self.layout == "rounded":
             rows = rows.withColumn("y_pred", format_price(F.col("y_pred")))
             as_text = [StructField("y_pred", TEXT) if field.name == "y_pred" else field for field in table.schema]
@@ -118,7 +122,7 @@ class ForecastArchive:
 
 
 class CloseExport:
-    """Daily closes as CSV, with one folder per export day. A file holds each of its pairs in date order."""
+    """Daily closes as CSV, with one folder per export day. Each pair lies in one file, in date order."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = StructType(required(pair=TEXT, kst_date=DAY, price=PRICE, as_of=DAY))
@@ -127,7 +131,8 @@ class CloseExport:
 
     def write(self, closes: DataFrame, as_of: date) -> None:
         """Export closes. Exporting a pair again on the same day replaces its rows."""
-        self._table.upsert(closes.withColumn("as_of", F.lit(as_of)))
+        # When Spark can see that a partition column is constant, it drops the sort within the files.
+        self._table.upsert(computed_once(closes, as_of=F.lit(as_of)))
 
     def read(self, as_of: date, pair: str | None = None) -> DataFrame:
         folders = F.col("as_of") == as_of
@@ -136,9 +141,15 @@ class CloseExport:
         return for_pairs(self._table.read(folders), pair).drop("as_of")
 
 
+def one_result_per_object(rows: DataFrame, precedence: str) -> DataFrame:
+    """Of results that would be archived under one key, keep the one that is highest in the column `precedence`."""
+    keyed = _with_object_key(rows.withColumn("run_date", local_date("run_ts")))
+    return rows_at_greatest(keyed, ["object_key"], precedence).select(*rows.columns)
+
+
 def _with_object_key(rows: DataFrame) -> DataFrame:
     return rows.withColumn("object_key", forecast_key(F.col("run_date"), F.col("pair"), F.col("model")))
 
 
 def _shard(pair: Column) -> Column:
-    return F.pmod(F.xxhash64(pair), EXPORT_SHARDS)
+    return F.pmod(F.hash(pair), EXPORT_SHARDS)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +21,10 @@ _READY = "ready"
 _RECOVERED = "recovered"
 
 # Partition values that Spark writes into a folder name as they are.
-_PLAIN_VALUE = re.compile(r"[\w+-]+", re.ASCII)
+_PLAIN_VALUE = "[A-Za-z0-9_+-]+"
+
+# Tasks that may write one partition side by side before it is large enough to be split by size.
+_WRITE_LANES = 8
 
 
 @dataclass(frozen=True, eq=False)
@@ -40,18 +43,18 @@ class KeyedTable:
     partitions: Mapping[str, Column]
     version: Sequence[str] = ()
     order: Sequence[str] = ()
+    rewrite_unseen_bytes: int = 256 * 2**20
 
     file_format: ClassVar[str] = "parquet"
     options: ClassVar[Mapping[str, str]] = {}
 
     def create(self) -> None:
         """Create the table if it is missing, and complete a merge that was stopped while it published."""
-        root = Location(self.spark, self.path)
-        root.make_folder()
-        for name in (root / _STAGED).children():
-            staged = root / _STAGED / name
+        self._root.make_folder()
+        for name in (self._root / _STAGED).children():
+            staged = self._root / _STAGED / name
             if (staged / _READY).exists() and not (staged / _RECOVERED).exists():
-                self._publish_staged(staged)
+                self._publish(staged)
                 (staged / _RECOVERED).touch()
 
     def read(self, where: Column | None = None) -> DataFrame:
@@ -63,79 +66,96 @@ class KeyedTable:
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that `rows` fall into."""
-        folders = self._existing(self._folders_of(rows))
-        return self._load(folders).select(*self.schema.names) if folders else self.no_rows()
+        return self._read_folders(self._existing(self._folders_of(rows)))
+
+    def no_rows(self) -> DataFrame:
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+        return self.spark.range(0).select(*nulls)
 
     def upsert(self, batch: DataFrame, keep: Sequence[str] = ()) -> None:
         """Insert or overwrite the batch's rows, one per key. The columns in `keep` survive an overwrite."""
         self.merge(batch, partial(upsert, key=self.key, version=self.version, keep=keep))
 
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the touched partitions by `combine(stored, batch)`, which must be `batch` if nothing is stored.
+        """Store `combine(stored, batch)`, which must pass on unchanged the rows whose key only one side has.
 
-        Overwriting a partition is not atomic, so the merged rows are staged first. If the job stops while they are
-        being published, the next merge publishes them again and no stored row is lost.
+        Partitions in which the batch meets stored keys are rewritten; elsewhere its rows are simply appended.
         """
         self.create()
         batch = self._conform(batch)
         if not self._has_partitions():
-            self._publish(batch)
+            self._write(batch, "append")
             return
         with cached(batch):
             touched = self._folders_of(batch)
-            if stored := self._existing(touched):
-                merged = combine(self._load(stored).select(*self.schema.names), batch)
-                with (Location(self.spark, self.path) / _STAGED).temporary_folder() as staged:
-                    self._conform(merged).write.parquet((staged / "rows").path)
-                    with staged.temporary_marker(_READY):
-                        self._publish_staged(staged)
-            elif touched:
-                self._publish(batch)
+            contested = self._contested(self._existing(touched), batch)
+            is_contested = self._folder().isin(contested)
+            if contested:
+                self._rewrite(self._conform(combine(self._read_folders(contested), batch.where(is_contested))))
+            if len(contested) < len(touched):
+                self._write(batch.where(~is_contested), "append")
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Cast to the declared schema. An absent column is null, and a null in a required column fails the write."""
         columns = []
         for field in self.schema:
-            value = (F.col(field.name) if field.name in rows.columns else F.lit(None)).cast(field.dataType)
+            value = f"CAST({field.name if field.name in rows.columns else 'NULL'} AS {field.dataType.simpleString()})"
             if not field.nullable:
-                value = F.coalesce(value, F.raise_error(f"{field.name} must not be null"))
-            columns.append(value.alias(field.name))
-        return rows.select(*columns)
+                value = f"coalesce({value}, raise_error('{field.name} must not be null'))"
+            columns.append(f"{value} AS {field.name}")
+        return rows.selectExpr(*columns)
+
+    def _contested(self, folders: list[str], batch: DataFrame) -> list[str]:
+        """Which of the folders hold a key of the batch. Small ones are rewritten unseen, which is quicker."""
+        if sum((self._root / folder).size() for folder in folders) <= self.rewrite_unseen_bytes:
+            return folders
+        return self._folders_of(self._read_folders(folders).join(batch, list(self.key), "left_semi"))
+
+    def _rewrite(self, rows: DataFrame) -> None:
+        """Overwriting a partition is not atomic, so the rows are staged where `create` finds them after a stop."""
+        with (self._root / _STAGED).temporary_folder() as staged:
+            rows.write.parquet((staged / "rows").path)
+            with staged.temporary_marker(_READY):
+                self._publish(staged)
+
+    def _publish(self, staged: Location) -> None:
+        self._write(self.spark.read.schema(self.schema).parquet((staged / "rows").path), "overwrite")
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        placed = self._distribute(rows.withColumns(dict(self.partitions)))
+        placed.sortWithinPartitions(*self.partitions, *(self.order or self.key)).write.save(
+            self.path, self.file_format, mode, list(self.partitions), partitionOverwriteMode="dynamic", **self.options
+        )
+
+    def _distribute(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing keeps files few, and splits a large partition over as many tasks as it needs."""
+        lane = F.pmod(F.xxhash64(*self.key), _WRITE_LANES)
+        return rows.withColumn("lane", lane).hint("rebalance", *self.partitions, "lane").drop("lane")
+
+    @cached_property
+    def _root(self) -> Location:
+        return Location(self.spark, self.path)
 
     def _has_partitions(self) -> bool:
-        return any("=" in name for name in Location(self.spark, self.path).children())
+        return any("=" in name for name in self._root.children())
+
+    def _folder(self) -> Column:
+        levels = [F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in self.partitions.items()]
+        return F.concat_ws("/", *levels)
 
     def _folders_of(self, rows: DataFrame) -> list[str]:
-        levels = rows.select(*[value.alias(name) for name, value in self.partitions.items()]).distinct()
-        folders = []
-        for values in levels.select(*[F.col(name).cast("string") for name in self.partitions]).collect():
-            if not all(_PLAIN_VALUE.fullmatch(value) for value in values):
-                raise ValueError(f"not a valid partition of {self.path}: {values}")
-            folders.append("/".join(f"{name}={value}" for name, value in zip(self.partitions, values)))
+        folders = [folder for (folder,) in rows.select(self._folder()).distinct().collect()]
+        plain = "/".join(f"{name}={_PLAIN_VALUE}" for name in self.partitions)
+        if odd := [folder for folder in folders if not re.fullmatch(plain, folder)]:
+            raise ValueError(f"not a valid partition of {self.path}: {odd[0]!r}")
         return folders
 
     def _existing(self, folders: Sequence[str]) -> list[str]:
-        root = Location(self.spark, self.path)
-        return [f"{root.path}/{folder}" for folder in folders if (root / folder).exists()]
-
-    def _load(self, folders: list[str]) -> DataFrame:
-        return self.spark.read.load(folders, self.file_format, self.schema, basePath=self.path, **self.options)
-
-    def no_rows(self) -> DataFrame:
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-        return self.spark.range(0).select(*nulls)
+        return [folder for folder in folders if (self._root / folder).exists()]
 
-    def _publish_staged(self, staged: Location) -> None:
-        self._publish(self.spark.read.schema(self.schema).parquet((staged / "rows").path))
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return self._load(paths).select(*self.schema.names) if paths else self.no_rows()
 
-    def _publish(self, rows: DataFrame) -> None:
-        """Rebalancing gives a small partition one file and splits a large one over as many tasks as it needs."""
-        placed = rows.withColumns(dict(self.partitions)).hint("rebalance", *self.partitions)
-        placed.sortWithinPartitions(*self.partitions, *(self.order or self.key)).write.save(
-            self.path,
-            self.file_format,
-            mode="overwrite",
-            partitionBy=list(self.partitions),
-            partitionOverwriteMode="dynamic",
-            **self.options,
-        )
+    def _load(self, paths: list[str]) -> DataFrame:
+        return self.spark.read.load(paths, self.file_format, self.schema, basePath=self.path, **self.options)
