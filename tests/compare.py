@@ -22,13 +22,13 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(result: DataFrame, expected: pa.Table, abs_tol: float = 1e-10) -> None:
     """The same columns and types, and the same rows in any order; doubles may differ by rounding."""
     actual = result.toArrow()
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        assert _close(got, wanted), f"{got} != {wanted}"
+        assert _close(got, wanted, abs_tol), f"{got} != {wanted}"
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
@@ -51,9 +51,9 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
     return sorted(zip(*[column.to_pylist() for column in table.columns]), key=exact_values)
 
 
-def _close(got, wanted) -> bool:
+def _close(got, wanted, abs_tol: float) -> bool:
     if isinstance(got, tuple | list) and isinstance(wanted, tuple | list):
-        return len(got) == len(wanted) and all(map(_close, got, wanted))
+        return len(got) == len(wanted) and all(_close(*values, abs_tol) for values in zip(got, wanted))
     if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-10) or (math.isnan(got) and math.isnan(wanted))
+        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=abs_tol) or (math.isnan(got) and math.isnan(wanted))
     return got == wanted

@@ -83,7 +83,8 @@ def test_maintenance_reads_a_real_folder_and_removes_nothing(spark, warehouse, t
 
 
 def test_only_complete_lines_of_finished_files_are_history(spark):
-    body = "model,kst_date,pair,y_pred\r\ngru,2025-01-02,A,nan\r\n\r\ngru,2025-01-02,,1\r\ngru,2025-01-03, A,2\r\ngru,2025"
+    lines = ["model,kst_date,pair,y_pred", "gru,2025-01-02,A,nan", "", "gru,2025-01-02,,1", "gru,2025-01-03, A,2"]
+    body = "\r\n".join([*lines, "gru,2025"])
     keys = ["2025/01/01/forecast_A_gru.csv", "2025/01/01/forecast_A_gru.csv.tmp"]
     objects = frame(spark, [(key, RUN, len(body), body) for key in keys], ARCHIVE_OBJECTS)
     assert tuples(archive.forecast_history(objects), "line_no", "pair", "y_true", "y_pred") == [

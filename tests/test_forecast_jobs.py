@@ -81,7 +81,7 @@ def test_the_baseline_repeats_the_last_price_and_keeps_the_run_time(warehouse, t
 @pytest.mark.parametrize("model", ["arima", "lstm"])
 def test_the_fallback_trainer_writes_any_horizon_to_the_daily_bucket(warehouse, daily, model):
     run = forecasting.baseline_forecast_job(warehouse, daily, RUN, model=model, h=2, training=QUICK, archive=False)
-    assert tuples(run.forecasts, "bucket", "model", "kst_date") == [("daily", model, day(61)), ("daily", model, day(62))]
+    assert tuples(run.forecasts, "bucket", "model", "kst_date") == [("daily", model, day(n)) for n in (61, 62)]
 
 
 def test_an_unknown_model_is_refused(warehouse, daily):

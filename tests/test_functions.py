@@ -175,7 +175,8 @@ JSON_TEXTS = [
     *['{"a":01}', '{"a":1.}', '{"a":.5}', '{"a":+1}', '{"a":1e}', '{"a":--1}', '{"a":NaN}', '{"b":-Infinity,"a":1}'],
     *["{'a':1}", "{a:1}", "{1:1}", "{12 :1}", '{"a":1,}', '{"a":1 /* b */}', '{"a":1', '{"a":"1', '{"a":"1\\'],
     *['{"a":1} b', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1}]', '{"a":1},{"end":"."}]', '{"a":1},5', '5,{"a":1}'],
-    *['[{"a":1}]', "[]", "null", "5", '"a"', "true", "", " ", '\N{BYTE ORDER MARK}{"a":1}', '{"a":1}\N{NO-BREAK SPACE}'],
+    *['[{"a":1}]', "[]", "null", "5", '"a"', "true", "", " "],
+    *['\N{BYTE ORDER MARK}{"a":1}', '{"a":1}\N{NO-BREAK SPACE}'],
     json.dumps({"b": '"\\' * 20_000, "a": 1}),
 ]
 

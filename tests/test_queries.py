@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import importlib
+import math
 
 import pytest
 
@@ -17,6 +18,9 @@ STATEMENTS = {
     if (statement := getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None))
 }
 
+# The odd series mix prices near 1 with prices of 7e8. A price restored from such a mean is exact only to its last bit.
+PRECISION = {("odd_snapshot", "zscore_series"): {"abs_tol": math.ulp(7e8)}}
+
 
 @pytest.fixture(scope="module")
 def odd_snapshot(tmp_path_factory) -> str:
@@ -31,4 +35,4 @@ def test_query_matches_its_sql(spark, request, tables, name):
     data_dir = request.getfixturevalue(tables)
     expected = run_sql(data_dir, STATEMENTS[name])
     assert expected.num_rows > 0
-    assert_same_table(QUERIES[name](spark, data_dir), expected)
+    assert_same_table(QUERIES[name](spark, data_dir), expected, **PRECISION.get((tables, name), {}))

@@ -34,7 +34,8 @@ def test_blocks_hold_every_window_once(series, size):
     observations = with_settings(standardise(series, "train"), "gru", QUICK, outputs=[2])
     x, y, n_train = brute_force.windows(standardised("train"), QUICK.ctx, 2)
     for cut, part in ((training_blocks, slice(n_train)), (holdout_blocks, slice(n_train, None))):
-        blocks = [recurrent_fit.cut_windows(np.array(z), 6, 2) for _, z in tuples(cut(observations, size), "block", "z")]
+        stretches = [np.array(z) for _, z in tuples(cut(observations, size), "block", "z")]
+        blocks = [recurrent_fit.cut_windows(z, QUICK.ctx, 2) for z in stretches]
         assert max(len(inputs) for inputs, _ in blocks) <= size
         assert np.vstack([np.hstack(block) for block in blocks]) == pytest.approx(np.hstack([x, y])[part])
 

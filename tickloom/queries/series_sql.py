@@ -11,7 +11,9 @@ SERIES_ANCHOR = f"SELECT pair, kst_date AS last_date, price AS last_true, n FROM
 
 ELIGIBLE_SERIES = """
     SELECT pair, h, n, 126 + h AS n_needed, n >= 126 + h AS eligible
-    FROM (SELECT pair, count(*) FILTER (isfinite(price)) AS n, unnest([1, 5, 7]) AS h FROM daily_series GROUP BY pair)"""
+    FROM (
+        SELECT pair, count(*) FILTER (isfinite(price)) AS n, unnest([1, 5, 7]) AS h
+        FROM daily_series GROUP BY pair)"""
 
 _MEAN = "least(greatest(avg(price), min(price)), max(price))"
 

@@ -127,7 +127,7 @@ class CloseExport:
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = StructType(required(pair=TEXT, kst_date=DAY, price=PRICE, as_of=DAY))
         folders = {"as_of": F.col("as_of"), "shard": _shard(F.col("pair"))}
-        self._table = CsvTable(spark, path, schema, ("as_of", "pair"), folders, order=DAY_KEY)
+        self._table = _ExportTable(spark, path, schema, ("as_of", "pair"), folders, order=DAY_KEY)
 
     def write(self, closes: DataFrame, as_of: date) -> None:
         """Export closes. Exporting a pair again on the same day replaces its rows."""
