@@ -7,7 +7,7 @@ import pytest
 
 from tests import brute_force
 from tests.builders import NAN, daily_table, random_walk, tuples
-from tickloom.models import grid, linear, recurrent, recurrent_fit
+from tickloom.models import grid, linear, linear_fit, recurrent, recurrent_fit
 from tickloom.models.numerics.adam import random_start
 from tickloom.models.numerics.network import Network
 from tickloom.models.training import Training, holdout_blocks, training_blocks, with_settings
@@ -44,7 +44,7 @@ def test_blocks_hold_every_window_once(series, size):
 def test_linear_fit_from_moments_equals_adam_on_the_windows(series, block_windows):
     training = Training(ctx=6, epochs=50, lr=0.01)
     observations = linear.direct_observations(series, [3], training)
-    rows = linear.fit(observations, block_windows=block_windows).orderBy("step").collect()
+    rows = linear_fit.fit(observations, block_windows=block_windows).orderBy("step").collect()
 
     x, y, n_train = brute_force.windows(standardised("full"), 6, 3)
     x, y = np.column_stack([x, np.ones(len(x))])[:n_train], y[:n_train]

@@ -10,9 +10,13 @@ def array_sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
+def dot(left: Column, right: Column) -> Column:
+    return array_sum(F.zip_with(left, right, lambda one, other: one * other))
+
+
 def affine(x: Column, weights: Column, bias: Column) -> Column:
     """The bias plus the weighted sum of `x`."""
-    return bias + array_sum(F.zip_with(x, weights, lambda value, weight: value * weight))
+    return bias + dot(x, weights)
 
 
 def shift_context(x: Column, newest: Column) -> Column:

@@ -1,25 +1,17 @@
-"""Affine maps from a context to the next values, trained by full-batch Adam on the mean squared error.
-
-That loss depends on the windows only through their moment matrices X'X and X'Y. Each block contributes its own,
-Spark sums them per fit, and every epoch then costs the same however long the series is.
-"""
+"""Linear forecasters: affine maps from a standardised context to the values after it."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.labels import HORIZONS
-from tickloom.functions.vectors import affine, ordered_list, rollout
+from tickloom.functions.vectors import affine, rollout
 from tickloom.models import lengths
-from tickloom.models.numerics.adam import adam_step, random_start
-from tickloom.models.tasks import map_blocks, spread
+from tickloom.models.linear_fit import fit
 from tickloom.models.training import (
-    BLOCK_WINDOWS,
     DEFAULT_TRAINING,
     FIT_KEY,
     FORECAST_COLUMNS,
@@ -27,7 +19,6 @@ from tickloom.models.training import (
     Training,
     as_price,
     contexts,
-    training_blocks,
     with_settings,
 )
 from tickloom.operators.accuracy import validation_metrics
@@ -39,19 +30,6 @@ from tickloom.session import materialise
 BASE = "dlinear"
 
 
-def fit(observations: DataFrame, every: int | None = None, block_windows: int = BLOCK_WINDOWS) -> DataFrame:
-    """The `weights` (oldest input first) and `bias` of each fit and output `step`.
-
-    There are rows for the last `epoch`, and with `every` also for each multiple of that.
-    """
-    blocks = training_blocks(observations, block_windows)
-    moments = map_blocks(blocks, _block_moments, "moments array<double>", [*FIT_KEY, "block", "n_windows"])
-    parts = F.flatten(ordered_list("moments", "block")).alias("moments")
-    per_fit = spread(moments, FIT_KEY).groupBy(*FIT_KEY, "n_windows").agg(parts)
-    returns = "epoch int, step int, weights array<double>, bias double"
-    return map_blocks(per_fit, partial(_descend, every=every), returns, FIT_KEY)
-
-
 def direct_observations(
     series: DataFrame, horizons: Sequence[int], training: Training = DEFAULT_TRAINING, scaler: str = "full"
 ) -> DataFrame:
@@ -157,22 +135,3 @@ def training_curve(
 def _roll(starts: DataFrame) -> DataFrame:
     path = rollout(F.col("x"), F.col("weights"), F.col("bias"), F.col("steps"))
     return dated_steps(starts.withColumn("y_pred", F.transform(path, as_price)))
-
-
-def _block_moments(z: np.ndarray, ctx: int, h: int) -> Iterator[tuple]:
-    """X'[X Y] for one block, where X has a last column of ones for the bias."""
-    windows = np.insert(np.lib.stride_tricks.sliding_window_view(z, ctx + h), ctx, 1.0, axis=1)
-    yield ((windows[:, : ctx + 1].T @ windows).ravel(),)
-
-
-def _descend(
-    moments: np.ndarray, n_windows: int, ctx: int, h: int, epochs: int, lr: float, seed: int, *, every: int | None
-) -> Iterator[tuple]:
-    total = moments.reshape(-1, ctx + 1, ctx + 1 + h).sum(axis=0) * (2 / (n_windows * h))
-    gram, cross = total[:, : ctx + 1], total[:, ctx + 1 :]
-    state = random_start(seed, cross.shape, ctx)
-    for epoch in range(1, epochs + 1):
-        state = adam_step(state, gram @ state.weights - cross, epoch, lr)
-        if epoch == epochs or (every and epoch % every == 0):
-            for step, column in enumerate(state.weights.T, 1):
-                yield epoch, step, column[:-1], column[-1]

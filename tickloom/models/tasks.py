@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from types import SimpleNamespace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Input rows per output batch. A result can be a thousand times its input, so batches are kept small.
-_ROWS_PER_BATCH = 64
+_ROWS_PER_BATCH = 48
 
 _TASKS_PER_CORE = 12
 
@@ -27,6 +28,21 @@ def map_blocks(
     """
     parameters = inspect.signature(function).parameters.values()
     inputs = [parameter.name for parameter in parameters if parameter.kind is parameter.POSITIONAL_OR_KEYWORD]
+
+    def one_by_one(batch: list[SimpleNamespace]) -> Iterator[tuple]:
+        return ((place, *result) for place, row in enumerate(batch) for result in function(**vars(row)))
+
+    return map_batches(rows, one_by_one, inputs, returns, keep)
+
+
+def map_batches(
+    rows: DataFrame,
+    function: Callable[[list[SimpleNamespace]], Iterable[tuple]],
+    inputs: Sequence[str],
+    returns: str,
+    keep: Sequence[str],
+) -> DataFrame:
+    """As `map_blocks`, for a function of several rows at once. Each tuple starts with the place of its row."""
     rows = rows.select(*dict.fromkeys([*keep, *inputs]))
     results = StructType.fromDDL(returns)
     result_fields = to_arrow_schema(results)
@@ -35,9 +51,8 @@ def map_blocks(
         for batch in batches:
             for start in range(0, len(batch), _ROWS_PER_BATCH):
                 part = batch.slice(start, _ROWS_PER_BATCH)
-                arguments = zip(*[_values(part[name]) for name in inputs])
-                produced = [(row, *result) for row, values in enumerate(arguments) for result in function(*values)]
-                if produced:
+                values = zip(*[_values(part[name]) for name in inputs])
+                if produced := list(function([SimpleNamespace(**dict(zip(inputs, row))) for row in values])):
                     origins, *columns = zip(*produced)
                     output = part.select(list(keep)).take(list(origins))
                     for field, column in zip(result_fields, columns):
@@ -48,7 +63,10 @@ def map_blocks(
 
 
 def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Partition by `key` over all cores. Adaptive execution would merge these rows, which are small but slow."""
+    """Partition by `key` over all cores. Adaptive execution would merge these rows, which are small but slow.
+
+    The key is hashed so that Spark does not take an earlier, mergeable partitioning on it as good enough.
+    """
     return rows.repartition(_task_count(rows.sparkSession, 1), F.xxhash64(*key))
 
 
