@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
@@ -13,6 +15,12 @@ from pyspark.sql import DataFrame
 from tickloom.schemas import INPUTS
 
 
+def side_by_side(function: Callable, arguments: Iterable) -> dict[object, Future]:
+    """Call `function` on each argument in a few threads, and return once all calls have ended."""
+    with ThreadPoolExecutor(4) as pool:
+        return {argument: pool.submit(function, argument) for argument in arguments}
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in INPUTS:

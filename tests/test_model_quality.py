@@ -10,9 +10,12 @@ import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.compare import run_sql
+from tests.compare import run_sql, side_by_side
 from tickloom.queries import models
 
+RECURSIVE = [models.forecast_lstm, models.forecast_gru]
+STACKED = [models.forecast_lstm_direct, models.forecast_gru_direct]
+
 
 class Series(NamedTuple):
     dates: list
@@ -30,6 +33,13 @@ def series(snapshot) -> dict[str, Series]:
     return {row["pair"]: Series(row["dates"], np.array(row["prices"])) for row in run_sql(snapshot, sql).to_pylist()}
 
 
+@pytest.fixture(scope="module")
+def networks(spark, snapshot) -> dict:
+    """The rows of the queries that train networks. Each mostly waits for its longest series, so they run together."""
+    queries = [models.holdout_predictions, *RECURSIVE, *STACKED, models.forecast_lstm_single_window]
+    return side_by_side(lambda query: query(spark, snapshot).collect(), queries)
+
+
 def by_pair(rows: list, series: dict[str, Series], shortest: int, order: str = "step") -> list[tuple[Series, list]]:
     """Each series with its rows, after checking that exactly the long enough ones have any."""
     groups = defaultdict(list)
@@ -102,10 +112,10 @@ def test_training_curve(spark, snapshot, series):
     assert np.mean(improved) >= 0.9
 
 
-@pytest.mark.parametrize("query", [models.forecast_lstm, models.forecast_gru])
-def test_recursive_networks(spark, snapshot, series, query):
+@pytest.mark.parametrize("query", RECURSIVE)
+def test_recursive_networks(networks, series, query):
     fits, misses, misses_of_mean = [], [], []
-    for one, rows in by_pair(query(spark, snapshot).collect(), series, 98):
+    for one, rows in by_pair(networks[query].result(), series, 98):
         assert_dated(one, rows)
         mu, sigma = brute_force.scaler(one.prices, "train")
         _, y, n_train = brute_force.windows(one.prices, 96, 1)
@@ -118,10 +128,10 @@ def test_recursive_networks(spark, snapshot, series, query):
     assert np.median(misses) < 0.9 * np.median(misses_of_mean)
 
 
-@pytest.mark.parametrize("query", [models.forecast_lstm_direct, models.forecast_gru_direct])
-def test_stacked_networks(spark, snapshot, series, query):
+@pytest.mark.parametrize("query", STACKED)
+def test_stacked_networks(networks, series, query):
     fits, misses = [], []
-    for one, rows in by_pair(query(spark, snapshot).collect(), series, 104):
+    for one, rows in by_pair(networks[query].result(), series, 104):
         assert_dated(one, rows)
         mu, sigma = brute_force.scaler(one.prices, "train")
         _, y, n_train = brute_force.windows(one.prices, 96, 7)
@@ -133,9 +143,9 @@ def test_stacked_networks(spark, snapshot, series, query):
     assert np.median(misses) < 1.5
 
 
-def test_single_window_lstm(spark, snapshot, series):
+def test_single_window_lstm(networks, series):
     reached = []
-    for one, rows in by_pair(models.forecast_lstm_single_window(spark, snapshot).collect(), series, 96):
+    for one, rows in by_pair(networks[models.forecast_lstm_single_window].result(), series, 96):
         assert_dated(one, rows)
         assert {row.target for row in rows} == {one.prices[-7]}
         if 0.01 <= rows[0].target <= 2:
@@ -143,8 +153,8 @@ def test_single_window_lstm(spark, snapshot, series):
     assert np.mean(reached) >= 0.9
 
 
-def test_held_out_predictions_beat_the_mean(spark, snapshot, series):
-    result = models.holdout_predictions(spark, snapshot).collect()
+def test_held_out_predictions_beat_the_mean(networks, series):
+    result = networks[models.holdout_predictions].result()
     for model in ("dlinear", "lstm", "gru"):
         better = []
         for one, rows in by_pair([row for row in result if row.model == model], series, 98, "kst_date"):

@@ -7,7 +7,7 @@ import math
 
 import pytest
 
-from tests.compare import assert_same_table, run_sql
+from tests.compare import assert_same_table, run_sql, side_by_side
 from tests.odd_snapshot import write_odd_snapshot
 from tickloom.queries import all_queries
 
@@ -29,10 +29,20 @@ def odd_snapshot(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="module", params=["snapshot", "odd_snapshot"])
+def comparisons(spark, request):
+    """The outcome of each selected query's comparison. They run side by side, since each leaves most cores idle."""
+    data_dir = request.getfixturevalue(request.param)
+
+    def compare(name: str) -> None:
+        expected = run_sql(data_dir, STATEMENTS[name])
+        assert expected.num_rows > 0
+        assert_same_table(QUERIES[name](spark, data_dir), expected, **PRECISION.get((request.param, name), {}))
+
+    selected = [item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames]
+    return side_by_side(compare, dict.fromkeys(selected))
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-@pytest.mark.parametrize("tables", ["snapshot", "odd_snapshot"])
-def test_query_matches_its_sql(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    expected = run_sql(data_dir, STATEMENTS[name])
-    assert expected.num_rows > 0
-    assert_same_table(QUERIES[name](spark, data_dir), expected, **PRECISION.get((tables, name), {}))
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()

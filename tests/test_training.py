@@ -29,7 +29,7 @@ def standardised(kind: str) -> np.ndarray:
     return (PRICES - mu) / sigma
 
 
-@pytest.mark.parametrize("size", [3, 1000])
+@pytest.mark.parametrize("size", [3, 20, 1000])
 def test_blocks_hold_every_window_once(series, size):
     observations = with_settings(standardise(series, "train"), "gru", QUICK, outputs=[2])
     x, y, n_train = brute_force.windows(standardised("train"), QUICK.ctx, 2)
@@ -40,7 +40,7 @@ def test_blocks_hold_every_window_once(series, size):
         assert np.vstack([np.hstack(block) for block in blocks]) == pytest.approx(np.hstack([x, y])[part])
 
 
-@pytest.mark.parametrize("block_windows", [5, 1000])
+@pytest.mark.parametrize("block_windows", [30, 1000])
 def test_linear_fit_from_moments_equals_adam_on_the_windows(series, block_windows):
     training = Training(ctx=6, epochs=50, lr=0.01)
     observations = linear.direct_observations(series, [3], training)

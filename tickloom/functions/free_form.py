@@ -11,25 +11,33 @@ _CLOCK = (
     r"(?:\s?([AP])\.?M\b\.?)?\s?(Z\b|UTC\b|GMT\b|KST\b|[+-]\d\d(?::?\d\d)?\b)?(?=\s|\z)"
 )
 _COMPACT = r"\A(\d{8})[T ]?(\d\d)(\d\d)(\d\d)(?!\d)"
-_FILLER = (
-    r"\b(?:MON|TUE|WED|THU|FRI|SAT|SUN|(?:MON|TUES|WEDNES|THURS|FRI|SATUR|SUN)DAY|AT|OF|ON)\b"
-    r"|(?<=\d)(?:ST|ND|RD|TH)\b|(?<=\bSEP)T\b"
+_WEEKDAY = r"(?:MON|TUES?|WED(?:NES)?|THU(?:RS)?|FRI|SAT(?:UR)?|SUN)(?:DAY)?"
+_FILLER = rf"\b(?:{_WEEKDAY}|AT|OF|ON)\b|(?<=\d)(?:ST|ND|RD|TH)\b"
+
+_MONTHS = (
+    "JAN|JANUARY",
+    "FEB|FEBRUARY",
+    "MAR|MARCH",
+    "APR|APRIL",
+    "MAY",
+    "JUN|JUNE",
+    "JUL|JULY",
+    "AUG|AUGUST",
+    "SEP|SEPT|SEPTEMBER",
+    "OCT|OCTOBER",
+    "NOV|NOVEMBER",
+    "DEC|DECEMBER",
 )
 
-# Orders of day, month and year, tried in turn: 03/04/2025 is in March, and 13/04/2025 in April.
-DATE_ORDERS = (
-    "yyyy M d",
-    "yyyyMMdd",
-    "M d yyyy",
-    "d M yyyy",
-    "d MMM yyyy",
-    "d MMMM yyyy",
-    "MMM d yyyy",
-    "MMMM d yyyy",
-    "yyyy MMM d",
-    "yyyy MMMM d",
-    "M d yy",
-    "d MMM yy",
+# Rewrites, applied in turn, that lead from a date's words to year-month-day. The month comes before the day
+# wherever it can: 03/04/2025 is in March, and 13/04/2025 in April.
+_DATE_REWRITES = (
+    (r"\A(\d{4})(\d\d)(\d\d)\z", "$1-$2-$3"),
+    (r"\A(\d{4}) (\w+) (\d\d?)\z", "$1-$2-$3"),
+    (r"\A([A-Z]+|0?\d|1[0-2]) (\d\d?) (\d\d|\d{4})\z", "$3-$1-$2"),
+    (r"\A(\d\d?) (\w+) (\d\d|\d{4})\z", "$3-$2-$1"),
+    (r"\A\d\d-", "20$0"),
+    *[(f"-(?:{names})-", f"-{number}-") for number, names in enumerate(_MONTHS, 1)],
 )
 
 
@@ -42,15 +50,11 @@ def parse_free_form_time(text: Column) -> Column:
     words = F.regexp_replace(F.regexp_replace(F.upper(text), r"(?U)[\s,]+", " "), _COMPACT, "$1 $2:$3:$4")
     hour, minute, second, half, zone = (F.regexp_extract(words, _CLOCK, group) for group in range(1, 6))
 
-    date_words = F.regexp_replace(F.regexp_replace(words, _CLOCK, " "), _FILLER, "")
-    date_text = F.trim(F.regexp_replace(date_words, r"[\s/.-]+", " "))
-    day = F.get(F.array_compact(F.array(*[F.try_to_date(date_text, order) for order in DATE_ORDERS])), 0)
-
     written_hour = F.coalesce(hour.try_cast("int"), F.lit(0))
     afternoon = (half == "P").cast("int") * 12
     hour_of_day = F.when(half == "", written_hour).when(written_hour <= 12, written_hour % 12 + afternoon)
     iso = F.concat(
-        day.cast("string"),
+        _year_month_day(F.regexp_replace(words, _CLOCK, " ")),
         F.lit("T"),
         hour_of_day.cast("string"),
         F.lit(":"),
@@ -60,3 +64,10 @@ def parse_free_form_time(text: Column) -> Column:
         F.when(zone == "KST", "+09:00").when(zone.rlike("^[+-]"), zone).otherwise("Z"),
     )
     return F.when(F.regexp_count(words, F.lit(_CLOCK)) <= 1, iso.try_cast("timestamp"))
+
+
+def _year_month_day(words: Column) -> Column:
+    text = F.trim(F.regexp_replace(F.regexp_replace(words, _FILLER, ""), r"[\s/.-]+", " "))
+    for pattern, replacement in _DATE_REWRITES:
+        text = F.regexp_replace(text, pattern, replacement)
+    return F.regexp_substr(text, F.lit(r"\A(?!0000)\d{4}-\d\d?-\d\d?\z"))

@@ -25,7 +25,10 @@ FIT_KEY = ["pair", "base", "ctx", "h", "epochs", "lr", "seed"]
 FORECAST_COLUMNS = ["pair", "step", "kst_date", "y_true", "y_pred"]
 
 # The most windows that one task gets of a series. Longer series are split, and their parts' results summed.
-BLOCK_WINDOWS = 4096
+BLOCK_WINDOWS = 8192
+
+# Splitting has a fixed cost per epoch, so a series that is split at all is cut this much finer.
+_FINER = 8
 
 # Epochs between two reports of a model's error.
 REPORT_EVERY = 20
@@ -102,11 +105,13 @@ def _blocks(observations: DataFrame, first: Column, last: Column, size: int) ->
     """
     earliest = F.greatest(first, F.col("obs_no") - F.col("ctx") - F.col("h") + 1)
     latest = F.least(last, F.col("obs_no"))
-    block = F.explode(F.sequence(F.floor((earliest - first) / size), F.floor((latest - first) / size)))
+    count = last - first + 1
+    per_block = F.when(count <= size, size).otherwise(math.ceil(size / _FINER))
+    block = F.explode(F.sequence(F.floor((earliest - first) / per_block), F.floor((latest - first) / per_block)))
     return (
         observations.where(earliest <= latest)
         .withColumn("block", block)
-        .groupBy(*FIT_KEY, "mu", "sigma", "block", (last - first + 1).alias("n_windows"))
+        .groupBy(*FIT_KEY, "mu", "sigma", "block", count.alias("n_windows"))
         .agg(F.sort_array(F.collect_list(F.struct("kst_date", "price", "z"))).alias("days"))
         .withColumn("z", F.col("days.z"))
     )

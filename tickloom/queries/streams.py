@@ -6,6 +6,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.functions.labels import MULTI_DAY_BUCKETS, bucket_by_horizon
 from tickloom.operators.bars import finished_aggregates, finished_bars
 from tickloom.operators.common import union_all
 from tickloom.operators.dashboard import latest_run_per_model
@@ -79,10 +80,11 @@ def stream_aggregate_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_forecasts(
     spark: SparkSession, data_dir: str, as_of: date = NEXT_DAY, run_ts: datetime = NEXT_RUN
 ) -> DataFrame:
-    """Save trainer results as they arrive, and return each model's latest five- and seven-day forecast."""
+    """Save five- and seven-day trainer results as they arrive, and return each model's latest forecast."""
     warehouse = new_warehouse(spark, data_dir, "forecasts")
     table, batches = warehouse.forecasts(), stream_table(spark, data_dir, "forecast_batches")
-    keep_forecasts(batches, table, warehouse.checkpoint("forecasts"), run_ts).awaitTermination()
+    multi_day = batches.where(bucket_by_horizon(batches["h"]).isin(*MULTI_DAY_BUCKETS))
+    keep_forecasts(multi_day, table, warehouse.checkpoint("forecasts"), run_ts).awaitTermination()
     return latest_run_per_model(table.read(), as_of).drop(*BOUNDS)
 
 

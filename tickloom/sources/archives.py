@@ -47,28 +47,19 @@ class CsvTable(KeyedTable):
         "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSxxx",
     }
 
-    def _distribute(self, rows: DataFrame) -> DataFrame:
-        """An archive has many small days, so a day is written by one task unless its size calls for more."""
-        return rows.hint("rebalance", *self.partitions)
-
     def _load(self, paths: list[str]) -> DataFrame:
         """CSV reads empty text as null, which a required column cannot have held."""
         return super()._load(paths).fillna("", [field.name for field in self.schema if not field.nullable])
 
 
-class _ExportTable(CsvTable):
-    def _distribute(self, rows: DataFrame) -> DataFrame:
-        """A pair's rows, at most one per day, stay together in one file."""
-        return rows.repartition("pair")
-
-
 class QuoteArchive:
     """The quotes of every collector run, under the run's local date and time."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = StructType(required(ts_utc=INSTANT, pair=TEXT, price=DOUBLE, run_time=TEXT, run_date=DAY))
         by_day = {"run_date": F.col("run_date")}
-        self._table = CsvTable(spark, path, schema, ("run_date", "run_time"), by_day, order=("run_time", "ts_utc"))
+        key, order = ("run_date", "run_time"), ("run_time", "ts_utc")
+        self._table = CsvTable(spark, path, schema, key, by_day, order=order, distribute=_by_quote_hour)
 
     def write(self, quotes: DataFrame, zone: str | None = None) -> None:
         """Archive the entries that have a quote. Of runs that start in the same second, the last replaces the rest."""
@@ -127,7 +118,7 @@ class CloseExport:
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = StructType(required(pair=TEXT, kst_date=DAY, price=PRICE, as_of=DAY))
         folders = {"as_of": F.col("as_of"), "shard": _shard(F.col("pair"))}
-        self._table = _ExportTable(spark, path, schema, ("as_of", "pair"), folders, order=DAY_KEY)
+        self._table = CsvTable(spark, path, schema, ("as_of", "pair"), folders, order=DAY_KEY, distribute=_by_pair)
 
     def write(self, closes: DataFrame, as_of: date) -> None:
         """Export closes. Exporting a pair again on the same day replaces its rows."""
@@ -153,3 +144,14 @@ def _with_object_key(rows: DataFrame) -> DataFrame:
 
 def _shard(pair: Column) -> Column:
     return F.pmod(F.hash(pair), EXPORT_SHARDS)
+
+
+def _by_pair(closes: DataFrame) -> DataFrame:
+    """A pair's rows, at most one per day, stay together in one file."""
+    return closes.repartition("pair")
+
+
+def _by_quote_hour(quotes: DataFrame) -> DataFrame:
+    """A backfill is many small files, so all cores write. A run stamps one quote a second, so a long one is split."""
+    cores = quotes.sparkSession.sparkContext.defaultParallelism
+    return quotes.repartition(cores, F.floor(F.unix_seconds("ts_utc") / 3600))

@@ -33,7 +33,8 @@ class KeyedTable:
 
     `partitions` names each folder level and how to compute it from the key; a merge lists, reads and rewrites
     only the folders that its batch touches. Levels are calendar periods or small fixed sets, which bounds the
-    list of touched folders. `version` is passed to `upsert`. Files are sorted by `order`, or else by the key.
+    list of touched folders. `version` is passed to `upsert`. Files are sorted by `order`, or else by the key, and
+    `distribute` overrides how rows are shared out among the tasks that write them.
     """
 
     spark: SparkSession
@@ -43,6 +44,7 @@ class KeyedTable:
     partitions: Mapping[str, Column]
     version: Sequence[str] = ()
     order: Sequence[str] = ()
+    distribute: Callable[[DataFrame], DataFrame] | None = None
     rewrite_unseen_bytes: int = 256 * 2**20
 
     file_format: ClassVar[str] = "parquet"
@@ -89,11 +91,10 @@ class KeyedTable:
         with cached(batch):
             touched = self._folders_of(batch)
             contested = self._contested(self._existing(touched), batch)
-            is_contested = self._folder().isin(contested)
             if contested:
-                self._rewrite(self._conform(combine(self._read_folders(contested), batch.where(is_contested))))
+                self._rewrite(combine(self._read_folders(contested), batch.where(self._folder.isin(contested))))
             if len(contested) < len(touched):
-                self._write(batch.where(~is_contested), "append")
+                self._write(batch.where(~self._folder.isin(contested)), "append")
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Cast to the declared schema. An absent column is null, and a null in a required column fails the write."""
@@ -114,7 +115,7 @@ class KeyedTable:
     def _rewrite(self, rows: DataFrame) -> None:
         """Overwriting a partition is not atomic, so the rows are staged where `create` finds them after a stop."""
         with (self._root / _STAGED).temporary_folder() as staged:
-            rows.write.parquet((staged / "rows").path)
+            self._conform(rows).write.parquet((staged / "rows").path)
             with staged.temporary_marker(_READY):
                 self._publish(staged)
 
@@ -122,12 +123,12 @@ class KeyedTable:
         self._write(self.spark.read.schema(self.schema).parquet((staged / "rows").path), "overwrite")
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        placed = self._distribute(rows.withColumns(dict(self.partitions)))
+        placed = (self.distribute or self._rebalance)(rows.withColumns(dict(self.partitions)))
         placed.sortWithinPartitions(*self.partitions, *(self.order or self.key)).write.save(
             self.path, self.file_format, mode, list(self.partitions), partitionOverwriteMode="dynamic", **self.options
         )
 
-    def _distribute(self, rows: DataFrame) -> DataFrame:
+    def _rebalance(self, rows: DataFrame) -> DataFrame:
         """Rebalancing keeps files few, and splits a large partition over as many tasks as it needs."""
         lane = F.pmod(F.xxhash64(*self.key), _WRITE_LANES)
         return rows.withColumn("lane", lane).hint("rebalance", *self.partitions, "lane").drop("lane")
@@ -139,12 +140,13 @@ class KeyedTable:
     def _has_partitions(self) -> bool:
         return any("=" in name for name in self._root.children())
 
+    @cached_property
     def _folder(self) -> Column:
         levels = [F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in self.partitions.items()]
         return F.concat_ws("/", *levels)
 
     def _folders_of(self, rows: DataFrame) -> list[str]:
-        folders = [folder for (folder,) in rows.select(self._folder()).distinct().collect()]
+        folders = [folder for (folder,) in rows.select(self._folder).distinct().collect()]
         plain = "/".join(f"{name}={_PLAIN_VALUE}" for name in self.partitions)
         if odd := [folder for folder in folders if not re.fullmatch(plain, folder)]:
             raise ValueError(f"not a valid partition of {self.path}: {odd[0]!r}")

@@ -30,7 +30,8 @@ def keep_live_bars(
 ) -> StreamingQuery:
     """Add every valid message to its stored bar, however late; a resend counts as one more tick.
 
-    The table is the only state, so memory does not grow with the number of bars. Read it with `finished_bars`.
+    The table is the only state, so memory does not grow with the number of bars. It records delivery numbers, so it
+    belongs with its checkpoint. Read it with `finished_bars`.
     """
     bars.create()
 
