@@ -7,56 +7,14 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_table, run_sql, side_by_side
 from tickloom.functions.numbers import is_finite
-from tickloom.queries import forecasting
-from tickloom.queries.forecasting_sql import PARSE_MODEL_LABEL, ROUTE_BY_HORIZON
-from tickloom.queries.models_sql import FORECAST_NAIVE
-from tickloom.queries.series_sql import SERIES_ANCHOR
-from tickloom.queries.snapshot_sql import DISTINCT_FORECASTS, FORECAST_KEY, NEXT_RUN
-from tickloom.queries.streams_sql import STREAM_DAILY_CLOSE
+from tickloom.queries import forecasting, forecasting_sql
 
-
-def written_rows(bases: list[str], label: str, bounds: str = "yhat_lo, yhat_hi", where: str = "true") -> str:
-    return f"""
-        SELECT {FORECAST_KEY}, new.y_true, true AS y_pred, {bounds}, {NEXT_RUN} AS run_ts
-        FROM (
-            SELECT *, if(h = 1, 'daily', 'h' || h) AS bucket, {label} AS model
-            FROM (SELECT *, unnest({bases}) AS base FROM ({FORECAST_NAIVE}) JOIN ({SERIES_ANCHOR}) USING (pair))
-            WHERE {where} AND n >= CASE base WHEN 'dlinear' THEN 126 + h WHEN 'arima' THEN 10 ELSE 98 END) new
-        LEFT JOIN {DISTINCT_FORECASTS} USING ({FORECAST_KEY})"""
-
-
-# In place of each prediction, whether there is a finite one.
 EXPECTED = {
-    forecasting.forecast_all_horizons: written_rows(
-        ["dlinear", "lstm", "gru", "arima"], "if(h = 1, base, base || 'h' || h)"
-    ),
-    forecasting.legacy_forecast_job: written_rows(
-        ["gru", "lstm", "arima"], "base", bounds="NULL::DOUBLE AS yhat_lo, NULL::DOUBLE AS yhat_hi"
-    ),
-    forecasting.direct_linear_job: written_rows(["dlinear"], "base", where="h = 1"),
-    forecasting.run_forecast_requests: f"""
-        WITH reviewed AS (
-            SELECT request_id, coalesce(r.pair, 'USDKRW') AS pair, l.model, bucket, horizon, last_date, last_true,
-                   CASE WHEN base NOT IN ('dlinear', 'lstm', 'gru', 'arima') THEN 'bad_model'
-                        WHEN horizon <= 0 OR ctx <= 0 OR epochs <= 0 OR lr <= 0 OR NOT isfinite(lr) THEN 'bad_setting'
-                        WHEN coalesce(n, 0) < if(base = 'arima', 10, coalesce(ctx, 96) + 2) THEN 'too_short'
-                        ELSE 'ok' END AS status
-            FROM forecast_requests r
-            JOIN ({PARSE_MODEL_LABEL}) l USING (request_id)
-            JOIN ({ROUTE_BY_HORIZON}) USING (request_id)
-            LEFT JOIN ({SERIES_ANCHOR}) a ON a.pair = coalesce(r.pair, 'USDKRW'))
-        SELECT request_id, step, status, pair, model, bucket, if(step > 0, last_date + step, NULL) AS kst_date,
-               if(step > 0, last_true, NULL) AS y_true, step > 0 AS y_pred
-        FROM (SELECT *, unnest(if(status = 'ok', generate_series(1, horizon), [0]))::INTEGER AS step FROM reviewed)""",
-    forecasting.ticks_to_dashboard: f"""
-        WITH anchors AS (
-            SELECT pair, count(*) AS n, max(kst_date) AS last_date, arg_max(price, ts) AS last_close,
-                   unnest([5, 7]) AS h
-            FROM ({STREAM_DAILY_CLOSE}) GROUP BY pair)
-        SELECT 'h' || h AS bucket, pair, kst_date, n AS n_closes, last_close, n >= 126 + h AS yhat_dlinear,
-               n >= 98 AS yhat_gru, n >= 98 AS yhat_lstm, true AS yhat_arima
-        FROM (SELECT *, last_date + unnest(generate_series(1, h))::INTEGER AS kst_date FROM anchors)
-        WHERE n >= 10 AND kst_date >= DATE '2025-10-16'""",
+    forecasting.forecast_all_horizons: forecasting_sql.ALL_HORIZONS_ROWS_DUE,
+    forecasting.legacy_forecast_job: forecasting_sql.LEGACY_ROWS_DUE,
+    forecasting.direct_linear_job: forecasting_sql.DIRECT_LINEAR_ROWS_DUE,
+    forecasting.run_forecast_requests: forecasting_sql.REQUEST_ROWS_DUE,
+    forecasting.ticks_to_dashboard: forecasting_sql.DASHBOARD_ROWS_DUE,
 }
 
 

@@ -16,6 +16,8 @@ from tickloom.operators.series import load_series, series_lengths, standardise
 _SETTINGS = ["pair", "base", "ctx", "epochs", "lr"]
 _STEP = ["step", "kst_date", "y_true", "y_pred"]
 
+_SALTS = 256
+
 
 def review_requests(requests: DataFrame, daily: DataFrame, defaults: Training = DEFAULT_TRAINING) -> DataFrame:
     """Fill in unset settings, and give each request a `bucket` and a `status`.
@@ -46,7 +48,7 @@ def forecast_requests(reviewed: DataFrame, daily: DataFrame, seed: int = 0) -> D
     series = load_series(daily)
 
     fits = with_seed(accepted.where(~is_arima).groupBy(*_SETTINGS).agg(longest).withColumn("h", F.lit(1)), seed)
-    observations = standardise(series, "train").join(fits, "pair")
+    observations = _copy_per_fit(standardise(series, "train"), fits)
     paths = [
         linear.fit_and_roll(observations.where(is_linear)),
         recurrent.train(observations.where(~is_linear)).forecast(),
@@ -58,3 +60,9 @@ def forecast_requests(reviewed: DataFrame, daily: DataFrame, seed: int = 0) -> D
     arima_paths = arima.predict(arima_models, F.col("steps")).select("pair", "base", *_STEP)
 
     return trained.unionByName(accepted.join(arima_paths, ["pair", "base"])).where(F.col("step") <= F.col("horizon"))
+
+
+def _copy_per_fit(scaled: DataFrame, fits: DataFrame) -> DataFrame:
+    """A much-requested pair's fits are salted over many tasks, and its series goes only to the salts in use."""
+    salted = fits.withColumn("salt", F.pmod(F.xxhash64(*_SETTINGS), _SALTS))
+    return scaled.join(salted.select("pair", "salt").distinct(), "pair").join(salted, ["pair", "salt"]).drop("salt")

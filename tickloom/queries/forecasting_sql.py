@@ -1,7 +1,12 @@
-"""DuckDB statements of the queries in `forecasting` that train no model."""
+"""DuckDB statements of the queries in `forecasting`.
 
+For a job that trains, `*_ROWS_DUE` states its rows with each prediction replaced by whether there is a finite one.
+"""
+
+from tickloom.queries.models_sql import FORECAST_NAIVE
 from tickloom.queries.series_sql import SERIES_ANCHOR
 from tickloom.queries.snapshot_sql import AS_OF, DISTINCT_FORECASTS, FORECAST_KEY, NEXT_RUN, seoul_day, without_nan
+from tickloom.queries.ticks_sql import MERGED_RATES, closes
 
 _REQUESTS = """(
     SELECT request_id, lower(coalesce(model, 'dlinear')) AS model, coalesce(h, 1) AS h,
@@ -11,6 +16,7 @@ _REQUESTS = """(
 _BUCKET_BY_HORIZON = "CASE h WHEN 1 THEN 'daily' WHEN 5 THEN 'h5' WHEN 7 THEN 'h7' ELSE 'long' END"
 _BUCKET_BY_LABEL = """
     CASE WHEN model LIKE '%h5' OR h = 5 THEN 'h5' WHEN model LIKE '%h7' OR h = 7 THEN 'h7' ELSE 'daily' END"""
+_LONG_ENOUGH = "n >= CASE base WHEN 'dlinear' THEN 126 + h WHEN 'arima' THEN 10 ELSE 98 END"
 
 PARSE_MODEL_LABEL = f"""
     SELECT request_id, model, regexp_replace(model, 'h[57]$', '') AS base,
@@ -78,8 +84,49 @@ PENDING_FORECAST_RUNS = f"""
         FROM (SELECT pair, n, unnest(['dlinear', 'lstm', 'gru', 'arima']) AS base FROM ({SERIES_ANCHOR}))),
     due AS (
         SELECT pair, {_BUCKET_BY_HORIZON} AS bucket, if(h = 1, base, base || 'h' || h) AS model, h
-        FROM runs WHERE n >= CASE base WHEN 'dlinear' THEN 126 + h WHEN 'arima' THEN 10 ELSE 98 END)
+        FROM runs WHERE {_LONG_ENOUGH})
     SELECT pair, bucket, model, h, max(run_ts) AS last_run_ts
     FROM due LEFT JOIN forecasts USING (pair, bucket, model)
     GROUP BY pair, bucket, model, h
     HAVING coalesce({seoul_day("max(run_ts)")} < {AS_OF}, true)"""
+
+
+def _rows_due(bases: list[str], label: str, bounds: str = "yhat_lo, yhat_hi", where: str = "true") -> str:
+    return f"""
+        SELECT {FORECAST_KEY}, due.y_true, true AS y_pred, {bounds}, {NEXT_RUN} AS run_ts
+        FROM (
+            SELECT *, {_BUCKET_BY_HORIZON} AS bucket, {label} AS model
+            FROM (SELECT *, unnest({bases}) AS base FROM ({FORECAST_NAIVE}) JOIN ({SERIES_ANCHOR}) USING (pair))
+            WHERE {where} AND {_LONG_ENOUGH}) due
+        LEFT JOIN {DISTINCT_FORECASTS} USING ({FORECAST_KEY})"""
+
+
+ALL_HORIZONS_ROWS_DUE = _rows_due(["dlinear", "lstm", "gru", "arima"], "if(h = 1, base, base || 'h' || h)")
+
+LEGACY_ROWS_DUE = _rows_due(["gru", "lstm", "arima"], "base", "NULL::DOUBLE AS yhat_lo, NULL::DOUBLE AS yhat_hi")
+
+DIRECT_LINEAR_ROWS_DUE = _rows_due(["dlinear"], "base", where="h = 1")
+
+REQUEST_ROWS_DUE = f"""
+    WITH reviewed AS (
+        SELECT request_id, coalesce(r.pair, 'USDKRW') AS pair, l.model, bucket, horizon, last_date, last_true,
+               CASE WHEN base NOT IN ('dlinear', 'lstm', 'gru', 'arima') THEN 'bad_model'
+                    WHEN horizon <= 0 OR ctx <= 0 OR epochs <= 0 OR lr <= 0 OR NOT isfinite(lr) THEN 'bad_setting'
+                    WHEN coalesce(n, 0) < if(base = 'arima', 10, coalesce(ctx, 96) + 2) THEN 'too_short'
+                    ELSE 'ok' END AS status
+        FROM forecast_requests r
+        JOIN ({PARSE_MODEL_LABEL}) l USING (request_id)
+        JOIN ({ROUTE_BY_HORIZON}) USING (request_id)
+        LEFT JOIN ({SERIES_ANCHOR}) a ON a.pair = coalesce(r.pair, 'USDKRW'))
+    SELECT request_id, step, status, pair, model, bucket, if(step > 0, last_date + step, NULL) AS kst_date,
+           if(step > 0, last_true, NULL) AS y_true, step > 0 AS y_pred
+    FROM (SELECT *, unnest(if(status = 'ok', generate_series(1, horizon), [0]))::INTEGER AS step FROM reviewed)"""
+
+DASHBOARD_ROWS_DUE = f"""
+    WITH anchors AS (
+        SELECT pair, count(*) AS n, max(kst_date) AS last_date, arg_max(price, ts) AS last_close, unnest([5, 7]) AS h
+        FROM ({closes(f"({MERGED_RATES})")}) GROUP BY pair)
+    SELECT 'h' || h AS bucket, pair, kst_date, n AS n_closes, last_close, n >= 126 + h AS yhat_dlinear,
+           n >= 98 AS yhat_gru, n >= 98 AS yhat_lstm, true AS yhat_arima
+    FROM (SELECT *, last_date + unnest(generate_series(1, h))::INTEGER AS kst_date FROM anchors)
+    WHERE n >= 10 AND kst_date > {AS_OF}"""

@@ -5,7 +5,7 @@ DuckDB reads JSON more leniently than the streams do, so the finer points of JSO
 
 from tickloom.queries.forecasting_sql import UPSERT_FORECASTS
 from tickloom.queries.snapshot_sql import interval_start, latest_rows, seoul_day, trimmed
-from tickloom.queries.ticks_sql import PARSE_TICKS, bar_measures, checked, closes
+from tickloom.queries.ticks_sql import MERGED_RATES, PARSE_TICKS, bar_measures, checked, closes
 
 
 def _member(name: str) -> str:
@@ -19,9 +19,7 @@ _CHECKED_JSON = checked(f"""
                 WHEN pair_text || price_text || ts_text IS NULL THEN 'missing_field' END AS malformed
     FROM (SELECT *, CASE WHEN json_valid(value) THEN value END AS message FROM tick_json)""")
 
-INGEST_TICK_STREAM = f"""
-    SELECT ts, pair, price FROM (SELECT * FROM rates UNION ALL BY NAME {PARSE_TICKS})
-    QUALIFY row_number() OVER (PARTITION BY ts, pair ORDER BY seq DESC NULLS LAST) = 1"""
+INGEST_TICK_STREAM = MERGED_RATES
 
 INGEST_TICK_STREAM_BY_TS = f"""
     SELECT ts, pair, price FROM ({PARSE_TICKS}) QUALIFY row_number() OVER (PARTITION BY ts ORDER BY seq DESC) = 1"""

@@ -22,6 +22,10 @@ PARSE_TICKS = f"SELECT seq, ts, pair, price FROM {CHECKED_LINES} WHERE reason IS
 
 REJECT_TICKS = f"SELECT seq, value, reason FROM {CHECKED_LINES} WHERE reason IS NOT NULL"
 
+MERGED_RATES = f"""
+    SELECT ts, pair, price FROM (SELECT * FROM rates UNION ALL BY NAME {PARSE_TICKS})
+    QUALIFY row_number() OVER (PARTITION BY ts, pair ORDER BY seq DESC NULLS LAST) = 1"""
+
 UPSERT_RATES = f"""
     SELECT ts, pair, t.price, r.price AS old_price, n_lines,
            CASE WHEN r.price IS NULL THEN 'inserted' WHEN r.price = t.price THEN 'unchanged' ELSE 'updated' END

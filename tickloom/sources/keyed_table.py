@@ -125,7 +125,7 @@ class KeyedTable:
     def _write(self, rows: DataFrame, mode: str) -> None:
         placed = (self.distribute or self._rebalance)(rows.withColumns(dict(self.partitions)))
         placed.sortWithinPartitions(*self.partitions, *(self.order or self.key)).write.save(
-            self.path, self.file_format, mode, list(self.partitions), partitionOverwriteMode="dynamic", **self.options
+            self.path, self.file_format, mode, list(self.partitions), partitionOverwriteMode="DYNAMIC", **self.options
         )
 
     def _rebalance(self, rows: DataFrame) -> DataFrame:
