@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import shutil
 from dataclasses import replace
+from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
@@ -15,7 +16,7 @@ from pyspark.errors import PySparkException
 from tests.builders import data_files, frame, tuples, utc
 from tickloom.schemas import RATES, with_arrival
 from tickloom.sources.keyed_table import KeyedTable
-from tickloom.sources.warehouse import Warehouse
+from tickloom.sources.warehouse import PERIODS, Warehouse
 
 
 def ticks(spark, *rows: tuple):
@@ -100,8 +101,26 @@ def test_a_stop_while_a_partition_is_being_replaced_loses_nothing(spark, warehou
     assert content(table) == [(1, "A", 10), (1, "B", 2), (1, "C", 3)]
 
 
+def test_files_that_a_killed_append_left_uncommitted_never_join_the_table(spark, warehouse):
+    killed, table = warehouse.rates("elsewhere"), warehouse.rates()
+    killed.upsert(ticks(spark, (1, "A", 1)))
+    shutil.copytree(killed.path, f"{table.path}/_temporary/0/task_202501010000_0001_m_000000")
+    table.upsert(ticks(spark, (1, "A", 1)))
+    assert content(table) == [(1, "A", 1)]
+
+
 def test_an_existing_table_keeps_its_partition_period(spark, warehouse):
     replace(warehouse, tick_period="month").rates().upsert(ticks(spark, (1, "A", 1), (2, "A", 2)))
     warehouse.rates().upsert(ticks(spark, (2, "A", 20)))
     assert {path.parent.name for path in data_files(warehouse.rates().path)} == {"kst_month=2025-01-01"}
     assert content(warehouse.rates()) == [(1, "A", 1), (2, "A", 20)]
+
+
+@pytest.mark.parametrize("period", PERIODS)
+def test_recent_rates_are_read_without_opening_older_partitions(spark, warehouse, period):
+    warehouse = replace(warehouse, tick_period=period)
+    warehouse.rates().upsert(ticks(spark, (1, "A", 1), (2, "A", 2)))
+    older = Path(warehouse.rates().path, f"kst_{period}=2024-12-01")
+    older.mkdir()
+    (older / "part-0.parquet").write_text("made up to be unreadable")
+    assert tuples(warehouse.rates_since(date(2025, 1, 2)), "price") == [(2,)]

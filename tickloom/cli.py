@@ -55,6 +55,7 @@ OPTIONS = {
     "zone": {"help": "time zone of the archive's folders, if not Seoul's"},
     "run_ts": {"type": moment, "help": "run time in ISO form, UTC unless it has an offset"},
     "as_of": {"type": date.fromisoformat, "help": "the Seoul day to report on"},
+    "since": {"type": date.fromisoformat, "help": "read only the rates from this Seoul day on"},
     "pair": {"help": "only this pair"},
     "pairs": {"nargs": "+", "help": "only these pairs"},
     "model": {"help": "model label"},

@@ -112,9 +112,10 @@ def collect(
     return {"quotes": collection.quotes.orderBy("idx").select("pair", "provider", "ts", "price")}
 
 
-def refresh(warehouse: Warehouse) -> Results:
+def refresh(warehouse: Warehouse, since: date | None = None) -> Results:
     """Bring the daily series that the models read up to date with the rate table."""
-    table = loading.refresh_daily_series(warehouse.daily_series(), warehouse.rates().read())
+    rates = warehouse.rates_since(since) if since else warehouse.rates().read()
+    table = loading.refresh_daily_series(warehouse.daily_series(), rates)
     return {"daily series": table.groupBy("outcome").count().orderBy("outcome")}
 
 

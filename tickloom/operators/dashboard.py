@@ -80,7 +80,7 @@ def spots(daily: DataFrame) -> DataFrame:
 
 def _newest(forecasts: DataFrame, as_of: date, buckets: Sequence[str], group: Sequence[str]) -> DataFrame:
     upcoming = filter_dates(in_buckets(forecasts, buckets), as_of).select(*FORECASTS.names)
-    return without_copies(rows_at_greatest(upcoming, group, "run_ts"))
+    return rows_at_greatest(upcoming.distinct(), group, "run_ts")
 
 
 def _prediction_of(label: Column) -> Column:

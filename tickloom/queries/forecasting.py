@@ -12,7 +12,7 @@ from tickloom.operators import forecast_rows as rows
 from tickloom.operators import requests
 from tickloom.operators.common import union_all
 from tickloom.plans import end_to_end, forecasting, saving
-from tickloom.queries.snapshot import AS_OF, NEXT_RUN, new_warehouse, stream_table
+from tickloom.queries.snapshot import AS_OF, NEXT_RUN, new_warehouse, stream_table, tick_warehouse
 from tickloom.sources.inputs import read_table
 from tickloom.sources.warehouse import Warehouse
 
@@ -102,7 +102,7 @@ def run_forecast_requests(spark: SparkSession, data_dir: str, run_ts: datetime =
 
 def ticks_to_dashboard(spark: SparkSession, data_dir: str, run_ts: datetime = NEXT_RUN) -> DataFrame:
     """Go from raw tick lines to rates, daily closes and forecasts, and return the five- and seven-day dashboard."""
-    warehouse = new_warehouse(spark, data_dir, "rates")
+    warehouse = tick_warehouse(spark, data_dir, "rates")
     return end_to_end.ticks_to_dashboard(warehouse, stream_table(spark, data_dir, "tick_lines"), run_ts)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,9 +38,17 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def new_warehouse(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:
-    """A warehouse in the shared folder, sized for the snapshot and starting with copies of the named tables."""
+    """A warehouse in the shared folder that starts with copies of the named tables."""
+    return _loaded(Warehouse(spark, scratch_folder(spark, "warehouse")), data_dir, tables)
+
+
+def tick_warehouse(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:
+    """As `new_warehouse`, with tick-level tables partitioned to suit the size of the snapshot."""
     tick_bytes = sum(Location(spark, table_path(data_dir, name)).size() for name in TICK_TABLES)
     period = "day" if tick_bytes >= DAILY_PARTITION_BYTES else "month"
-    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"), period)
+    return _loaded(Warehouse(spark, scratch_folder(spark, "warehouse"), period), data_dir, tables)
+
+
+def _loaded(warehouse: Warehouse, data_dir: str, tables: Sequence[str]) -> Warehouse:
     load_tables(warehouse, data_dir, tables)
     return warehouse

@@ -12,7 +12,7 @@ from tickloom.operators.common import union_all
 from tickloom.operators.dashboard import latest_run_per_model
 from tickloom.operators.forecast_rows import BOUNDS
 from tickloom.operators.rates import daily_latest
-from tickloom.queries.snapshot import NEXT_DAY, NEXT_RUN, new_warehouse, stream_table
+from tickloom.queries.snapshot import NEXT_DAY, NEXT_RUN, new_warehouse, stream_table, tick_warehouse
 from tickloom.sources.inputs import read_table
 from tickloom.sources.keyed_table import KeyedTable
 from tickloom.sources.warehouse import Warehouse
@@ -22,13 +22,13 @@ from tickloom.streaming.forecasts import keep_forecasts
 
 def ingest_tick_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the tick lines into the rate table, and return that table."""
-    warehouse = new_warehouse(spark, data_dir, "rates")
+    warehouse = tick_warehouse(spark, data_dir, "rates")
     return _ingest(warehouse, data_dir, warehouse.rates())
 
 
 def ingest_tick_stream_by_ts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the tick lines into an empty table keyed by instant alone, where a later tick replaces the pair too."""
-    warehouse = new_warehouse(spark, data_dir)
+    warehouse = tick_warehouse(spark, data_dir)
     return _ingest(warehouse, data_dir, warehouse.rates("rates_by_instant", key=["ts"]))
 
 
@@ -54,7 +54,7 @@ def stream_rejected_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ohlc_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep live one-minute bars from the JSON topic, counting every tick however late."""
-    warehouse = new_warehouse(spark, data_dir)
+    warehouse = tick_warehouse(spark, data_dir)
     table, messages = warehouse.live_bars("1m"), stream_table(spark, data_dir, "tick_json")
     bars.keep_live_bars(messages, table, warehouse.checkpoint("bars_1m"), "1m").awaitTermination()
     return finished_bars(table.read())
@@ -70,7 +70,7 @@ def stream_closed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_aggregate_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep closes and averages per minute and per Seoul day from the JSON topic, honouring corrections."""
-    warehouse = new_warehouse(spark, data_dir)
+    warehouse = tick_warehouse(spark, data_dir)
     tables = {width: warehouse.aggregates(width) for width in ("1m", "1d")}
     ticks, messages = warehouse.rates("aggregated_ticks"), stream_table(spark, data_dir, "tick_json")
     bars.keep_aggregates(messages, ticks, tables, warehouse.checkpoint("aggregates")).awaitTermination()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import bars, rates, ticks
 from tickloom.plans import loading, maintenance
-from tickloom.queries.snapshot import AS_OF, new_warehouse
+from tickloom.queries.snapshot import AS_OF, new_warehouse, tick_warehouse
 from tickloom.sources.inputs import read_table
 
 
@@ -30,7 +30,7 @@ def parse_free_form_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the tick lines into the rate table, and show which prices were inserted, updated or unchanged."""
-    table = new_warehouse(spark, data_dir, "rates").rates()
+    table = tick_warehouse(spark, data_dir, "rates").rates()
     return loading.backfill_rates(table, read_table(spark, data_dir, "tick_lines"))
 
 

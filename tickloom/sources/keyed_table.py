@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import secrets
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -124,8 +125,11 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         placed = (self.distribute or self._rebalance)(rows.withColumns(dict(self.partitions)))
-        placed.sortWithinPartitions(*self.partitions, *(self.order or self.key)).write.save(
-            self.path, self.file_format, mode, list(self.partitions), partitionOverwriteMode="DYNAMIC", **self.options
+        writer = placed.sortWithinPartitions(*self.partitions, *(self.order or self.key)).write
+        # Under the default attempt number, an append would also commit the task output that a killed one left.
+        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.options(partitionOverwriteMode="DYNAMIC", **self.options).save(
+            self.path, self.file_format, mode, list(self.partitions)
         )
 
     def _rebalance(self, rows: DataFrame) -> DataFrame:

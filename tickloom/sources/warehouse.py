@@ -6,14 +6,14 @@ import logging
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom import schemas
-from tickloom.functions.times import local_date
+from tickloom.functions.times import instant, local_date, seoul_midnight
 from tickloom.session import materialise
 from tickloom.sources.archives import CloseExport, ForecastArchive, QuoteArchive
 from tickloom.sources.folders import Location
@@ -51,6 +51,13 @@ class Warehouse:
         """Ticks by instant and pair. With `key=("ts",)` an instant holds one tick, whatever its pair."""
         return self._table(name, schemas.with_arrival(schemas.RATES), key, self._by_period(name, "ts"), ["seq"])
 
+    def rates_since(self, day: date) -> DataFrame:
+        """The stored ticks from a Seoul day on. Older partitions are not opened."""
+        table = self.rates()
+        (level,) = table.partitions
+        first = day if level == "kst_day" else day.replace(day=1)
+        return table.read(F.col(level) >= first).where(F.col("ts") >= instant(seoul_midnight(day)))
+
     def market_features(self) -> KeyedTable:
         return self._table("market_features", schemas.MARKET_FEATURES, ["ts"], _by_month(local_date("ts")))
 
