@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
 from tests.builders import day, land, numbered, random_walk, tuples
 from tickloom.cli import build_parser, main
 from tickloom.commands import COMMANDS
+from tickloom.schemas import FORECAST_BATCHES
 
 
 @pytest.fixture
@@ -58,3 +61,22 @@ def test_from_a_download_to_a_forecast(run, warehouse, tmp_path):
 def test_a_named_query_can_be_written_out(spark, snapshot, tmp_path):
     main(["query", "--name", "horizon_counts", "--data", snapshot, "--output", str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).columns == ["bucket", "model", "n_rows", "min_d", "max_d"]
+
+
+def test_every_stream_command_writes_its_output(run, warehouse, tmp_path):
+    ticks = [json.dumps({"pair": "A", "price": 1, "ts": f"2025-01-02T0{hour}:00Z"}) for hour in (0, 1)]
+    land(tmp_path / "json", numbered(ticks))
+    land(tmp_path / "lines", numbered(["A,1,2 Jan 2025"]))
+    land(tmp_path / "results", [(1, "A", "gru", 1, day(2), 1.0, [2.0])], FORECAST_BATCHES)
+    outputs = {
+        f"ingest --source {tmp_path}/lines --by-instant --free-form": "rates_by_instant",
+        f"closes --source {tmp_path}/lines --free-form": "daily_closes",
+        f"clean --source {tmp_path}/json": "json_ticks",
+        f"live-bars --source {tmp_path}/json --width 1d": "bars_1d",
+        f"closed-bars --source {tmp_path}/json": "closed_bars_5m",
+        f"aggregate --source {tmp_path}/json --widths 5m": "aggregates_5m",
+        f"save-results --results {tmp_path}/results": "forecasts",
+    }
+    for line, output in outputs.items():
+        run(line)
+        assert not warehouse.spark.read.parquet(warehouse.path(output)).isEmpty(), line

@@ -120,7 +120,6 @@ def test_an_existing_table_keeps_its_partition_period(spark, warehouse):
 def test_recent_rates_are_read_without_opening_older_partitions(spark, warehouse, period):
     warehouse = replace(warehouse, tick_period=period)
     warehouse.rates().upsert(ticks(spark, (1, "A", 1), (2, "A", 2)))
-    older = Path(warehouse.rates().path, f"kst_{period}=2024-12-01")
-    older.mkdir()
-    (older / "part-0.parquet").write_text("made up to be unreadable")
+    warehouse.rates().upsert(frame(spark, [(utc("2024-12-01"), "A", Decimal(0))], RATES))
+    data_files(warehouse.rates().path)[0].write_text("made up to be unreadable")
     assert tuples(warehouse.rates_since(date(2025, 1, 2)), "price") == [(2,)]

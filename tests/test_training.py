@@ -93,10 +93,12 @@ def test_a_given_model_rolls_forward(spark):
 
 def test_forecasts_depend_on_neither_other_pairs_nor_partitioning(spark):
     alone = grid.forecast_grid(daily_table(spark, A=PRICES), training=QUICK)
-    crowd = daily_table(spark, B=random_walk(50, seed=2), A=PRICES, PEG=[7.1] * 60).repartition(5)
+    broken_peg = [20_000.0] * 40 + [0.0] * 10
+    crowd = daily_table(spark, B=broken_peg, A=PRICES, PEG=[7.1] * 60).repartition(5)
     together = tuples(grid.forecast_grid(crowd, training=QUICK))
     assert [row for row in together if row[2] == "A"] == tuples(alone)
     assert [row[-1] for row in together if row[2] == "PEG"] == pytest.approx([7.1] * 52, abs=1e-7)
+    assert np.isfinite([row[-1] for row in together if row[2] == "B"]).sum() == 52
 
 
 @pytest.mark.parametrize("settings", [{"ctx": 0}, {"epochs": -1}, {"lr": NAN}])

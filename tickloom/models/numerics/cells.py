@@ -37,18 +37,19 @@ class Layer(ABC):
             self._run(weights, np.ones((), weights.dtype))
         return self.outputs[1:]
 
-    def backward(self, weights: np.ndarray, d_weights: np.ndarray, d_outputs: list) -> list:
-        """Add to `d_weights`, and turn the outputs' gradients into the inputs'. Both lists start at the last step."""
+    def backward(self, weights: np.ndarray, d_weights: np.ndarray, d_outputs: list, onward: bool) -> list:
+        """Add to `d_weights`, and with `onward` turn the outputs' gradients into the inputs', both last step first."""
         d_output, carried = np.zeros((2, *d_outputs[0].shape), weights.dtype)
         floor = (_NEGLIGIBLE * np.finfo(weights.dtype).eps) ** 2 * np.vdot(d_outputs[0], d_outputs[0])
         d_inputs = []
         for end in range(len(self.steps), 0, -_STRETCH):
-            stretch, from_above = slice(max(end - _STRETCH, 0), end), d_outputs[len(d_inputs) :]
+            stretch, from_above = slice(max(end - _STRETCH, 0), end), d_outputs[len(self.steps) - end :]
             if not from_above and np.vdot(d_output, d_output) + np.vdot(carried, carried) <= floor:
                 break
             d_gates = self._run_back(weights, self.slots[stretch][::-1], from_above, d_output, carried)
             d_weights += (d_gates @ self.feeds[stretch][::-1].mT).sum(axis=0)
-            d_inputs.extend(np.ascontiguousarray(weights[:, self.units + 1 : -1].T) @ d_gates)
+            if onward:
+                d_inputs.extend(np.ascontiguousarray(weights[:, self.units + 1 : -1].T) @ d_gates)
         return d_inputs
 
     def _blocks(self, start: int, stop: int) -> np.ndarray:

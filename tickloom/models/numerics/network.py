@@ -45,7 +45,7 @@ class Network:
             d_head += 2 * error @ final.T
             d_outputs = [2 * head[:, :-1].T @ error]
             for layer, matrix, d_matrix in reversed(list(zip(stack, matrices, d_matrices))):
-                d_outputs = layer.backward(matrix, d_matrix, d_outputs)
+                d_outputs = layer.backward(matrix, d_matrix, d_outputs, onward=layer is not stack[0])
         return gradient * self.in_use, loss
 
     def _forward(self, matrices: list[np.ndarray], x: np.ndarray) -> tuple[np.ndarray, list[Layer]]:

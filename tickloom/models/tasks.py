@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from types import SimpleNamespace
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,7 +15,9 @@ from pyspark.sql.types import StructType
 # Input rows per output batch. A result can be a thousand times its input, so batches are kept small.
 _ROWS_PER_BATCH = 48
 
-_TASKS_PER_CORE = 12
+# Tasks per core. Starting a Python task takes a tenth of a second, which only training has plenty of time for.
+_MOST_WAVES = 3
+_TRAINING_WAVES = 12
 
 
 def map_blocks(
@@ -67,7 +69,9 @@ def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
     The key is hashed so that Spark does not take an earlier, mergeable partitioning on it as good enough.
     """
-    return rows.repartition(_task_count(rows.sparkSession, 1), F.xxhash64(*key))
+    spark = rows.sparkSession
+    cores, configured = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(min(max(configured, cores), _MOST_WAVES * cores), F.xxhash64(*key))
 
 
 def costliest_first(rows: DataFrame, cost: Column, key: Sequence[str]) -> DataFrame:
@@ -75,11 +79,8 @@ def costliest_first(rows: DataFrame, cost: Column, key: Sequence[str]) -> DataFr
 
     This samples `rows`, which should therefore be cheap to read twice.
     """
-    return rows.repartitionByRange(_task_count(rows.sparkSession, _TASKS_PER_CORE), cost.desc(), *key)
-
-
-def _task_count(spark: SparkSession, per_core: int) -> int:
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), per_core * spark.sparkContext.defaultParallelism)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartitionByRange(_TRAINING_WAVES * cores, cost.desc(), *key)
 
 
 def _values(column: pa.Array) -> list:

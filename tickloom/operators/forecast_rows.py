@@ -33,12 +33,11 @@ def dated_steps(paths: DataFrame) -> DataFrame:
 
 
 def fill_defaults(rows: DataFrame, run_ts: datetime) -> DataFrame:
-    """Fill an absent or null `run_ts` and `model`, and add null bounds where there are none."""
+    """Add whichever of `model`, `run_ts` and the bounds are absent, and fill in a null `run_ts`."""
     no_bound = F.lit(None).cast("double")
     defaults = {"run_ts": instant(run_ts), "model": F.lit(DEFAULT_MODEL), **dict.fromkeys(BOUNDS, no_bound)}
-    return rows.withColumns(
-        {name: F.coalesce(name, value) if name in rows.columns else value for name, value in defaults.items()}
-    )
+    completed = rows.withColumns({name: value for name, value in defaults.items() if name not in rows.columns})
+    return completed.withColumn("run_ts", F.coalesce("run_ts", defaults["run_ts"]))
 
 
 def forecast_rows(batches: DataFrame, run_ts: datetime) -> DataFrame:

@@ -22,8 +22,8 @@ AS_OF = date(2025, 10, 15)
 NEXT_DAY = date(2025, 10, 16)
 NEXT_RUN = datetime(2025, 10, 16, 0, 7, tzinfo=timezone.utc)
 
-# From this many bytes of ticks on, a day of them fills files of a useful size.
-DAILY_PARTITION_BYTES = 16 * 2**30
+# The bytes of ticks from which each partition period fills files of a useful size.
+PERIOD_FROM_BYTES = {"hour": 2**40, "day": 16 * 2**30, "month": 0}
 TICK_TABLES = ("rates", "tick_lines", "tick_json")
 
 
@@ -45,7 +45,7 @@ def new_warehouse(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse
 def tick_warehouse(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:
     """As `new_warehouse`, with tick-level tables partitioned to suit the size of the snapshot."""
     tick_bytes = sum(Location(spark, table_path(data_dir, name)).size() for name in TICK_TABLES)
-    period = "day" if tick_bytes >= DAILY_PARTITION_BYTES else "month"
+    period = next(period for period, least in PERIOD_FROM_BYTES.items() if tick_bytes >= least)
     return _loaded(Warehouse(spark, scratch_folder(spark, "warehouse"), period), data_dir, tables)
 
 

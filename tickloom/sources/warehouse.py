@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom import schemas
-from tickloom.functions.times import instant, local_date, seoul_midnight
+from tickloom.functions.times import instant, local_clock, local_date, seoul_midnight
 from tickloom.session import materialise
 from tickloom.sources.archives import CloseExport, ForecastArchive, QuoteArchive
 from tickloom.sources.folders import Location
@@ -21,15 +21,20 @@ from tickloom.sources.keyed_table import KeyedTable
 
 log = logging.getLogger(__name__)
 
-PERIODS = ("day", "month")
+# The Seoul periods that tick-level tables can be partitioned by, each with the folder name of an instant.
+PERIODS = {
+    "hour": lambda ts: F.concat(local_date(ts), F.lit("-"), F.lpad(F.hour(local_clock(ts)), 2, "0")),
+    "day": local_date,
+    "month": lambda ts: F.trunc(local_date(ts), "month"),
+}
 
 
 @dataclass(frozen=True)
 class Warehouse:
     """A root folder on any file system that all executors can reach.
 
-    `tick_period` is the Seoul period by which new tick-level tables are partitioned. 'day' keeps rewrites small on
-    a busy feed, and 'month' avoids thousands of tiny files on a quiet one. An existing table keeps its own period.
+    `tick_period` is the Seoul period by which new tick-level tables are partitioned. A short one keeps rewrites small
+    on a busy feed, and a long one avoids tiny files on a quiet one. An existing table keeps its own period.
     """
 
     spark: SparkSession
@@ -38,7 +43,7 @@ class Warehouse:
 
     def __post_init__(self) -> None:
         if self.tick_period not in PERIODS:
-            raise ValueError(f"tick_period must be one of {PERIODS}, not {self.tick_period!r}")
+            raise ValueError(f"tick_period must be one of {list(PERIODS)}, not {self.tick_period!r}")
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
@@ -55,8 +60,8 @@ class Warehouse:
         """The stored ticks from a Seoul day on. Older partitions are not opened."""
         table = self.rates()
         (level,) = table.partitions
-        first = day if level == "kst_day" else day.replace(day=1)
-        return table.read(F.col(level) >= first).where(F.col("ts") >= instant(seoul_midnight(day)))
+        start = instant(seoul_midnight(day))
+        return table.read(F.col(level) >= PERIODS[level.removeprefix("kst_")](start)).where(F.col("ts") >= start)
 
     def market_features(self) -> KeyedTable:
         return self._table("market_features", schemas.MARKET_FEATURES, ["ts"], _by_month(local_date("ts")))
@@ -120,7 +125,7 @@ class Warehouse:
     def _by_period(self, name: str, ts: str) -> dict[str, Column]:
         levels = {folder.partition("=")[0] for folder in Location(self.spark, self.path(name)).children()}
         period = next((period for period in PERIODS if f"kst_{period}" in levels), self.tick_period)
-        return {"kst_day": local_date(ts)} if period == "day" else _by_month(local_date(ts))
+        return {f"kst_{period}": PERIODS[period](ts)}
 
 
 # The tables that can be loaded from a data folder and that the catalog publishes.
