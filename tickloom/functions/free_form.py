@@ -48,8 +48,12 @@ def parse_free_form_time(text: Column) -> Column:
     give another answer. No clock means midnight, and no zone means UTC.
     """
     words = F.regexp_replace(F.regexp_replace(F.upper(text), r"(?U)[\s,]+", " "), _COMPACT, "$1 $2:$3:$4")
-    hour, minute, second, half, zone = (F.regexp_extract(words, _CLOCK, group) for group in range(1, 6))
+    # As a function's argument the words are computed once, and stay out of the stage's generated code.
+    return F.get(F.transform(F.array(words), _instant), 0)
+
 
+def _instant(words: Column) -> Column:
+    hour, minute, second, half, zone = (F.regexp_extract(words, _CLOCK, group) for group in range(1, 6))
     written_hour = F.coalesce(hour.try_cast("int"), F.lit(0))
     afternoon = (half == "P").cast("int") * 12
     hour_of_day = F.when(half == "", written_hour).when(written_hour <= 12, written_hour % 12 + afternoon)

@@ -12,6 +12,7 @@ from tickloom.models.training import DEFAULT_TRAINING, Training, with_seed
 from tickloom.operators.common import union_all
 from tickloom.operators.requests import parse_model_label
 from tickloom.operators.series import load_series, series_lengths, standardise
+from tickloom.session import materialise
 
 _SETTINGS = ["pair", "base", "ctx", "epochs", "lr"]
 _STEP = ["step", "kst_date", "y_true", "y_pred"]
@@ -48,7 +49,7 @@ def forecast_requests(reviewed: DataFrame, daily: DataFrame, seed: int = 0) -> D
     series = load_series(daily)
 
     fits = with_seed(accepted.where(~is_arima).groupBy(*_SETTINGS).agg(longest).withColumn("h", F.lit(1)), seed)
-    observations = _copy_per_fit(standardise(series, "train"), fits)
+    observations = materialise(_copy_per_fit(standardise(series, "train"), fits))
     paths = [
         linear.fit_and_roll(observations.where(is_linear)),
         recurrent.train(observations.where(~is_linear)).forecast(),

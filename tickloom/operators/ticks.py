@@ -83,11 +83,10 @@ def _line_fields(lines: DataFrame) -> DataFrame:
 
 
 def _check(fields: DataFrame, free_form: bool) -> DataFrame:
-    ts = parse_timestamp(F.col("ts_text"))
+    ts, price = parse_timestamp(F.col("ts_text")), parse_price(F.col("price_text"))
+    typed = computed_once(fields, ts=ts, pair=F.col("pair_text"), price=price, fault=F.col("malformed"))
     if free_form:
-        ts = F.coalesce(ts, parse_free_form_time(F.col("ts_text")))
-    typed = computed_once(
-        fields, ts=ts, pair=F.col("pair_text"), price=parse_price(F.col("price_text")), fault=F.col("malformed")
-    )
+        second_try = F.coalesce("standard_ts", parse_free_form_time(F.col("ts_text")))
+        typed = computed_once(typed.withColumnRenamed("ts", "standard_ts"), ts=second_try)
     bad_value = F.when(F.col("ts").isNull(), "bad_ts").when(F.col("price").isNull(), "bad_price")
     return typed.select("seq", "value", "ts", "pair", "price", F.coalesce("fault", bad_value).alias("reason"))
