@@ -8,9 +8,9 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import NAN, day, frame, land, numbered, tuples, utc
+from tests.builders import NAN, data_files, day, frame, land, numbered, tuples, utc
 from tickloom.operators.bars import finished_aggregates, finished_bars
-from tickloom.schemas import FORECAST_BATCHES
+from tickloom.schemas import FORECAST_BATCHES, RATES
 from tickloom.sources.topics import file_stream, kafka_messages
 from tickloom.streaming import bars, clean, ingest
 from tickloom.streaming.forecasts import keep_forecasts
@@ -63,6 +63,15 @@ def test_ingest_resumes_without_losing_or_doubling(spark, warehouse, topic, chec
     assert tuples(quarantine.read()) == [(12, "junk", "field_count", 0), (22, None, "field_count", 1)]
 
 
+def test_ticks_at_the_ends_of_the_calendar_do_not_stop_the_stream(spark, warehouse, topic, checkpoint):
+    times = ["0001-01-01T00:00+18:00", "1582-10-10", "1969-12-31T23:59:59.999999Z", "9999-12-31T23:59-18:00"]
+    for price in (1, 2):
+        land(topic, numbered([f"A,{price},{time}" for time in times], first=10 * price))
+    lines = file_stream(spark, str(topic), files_per_batch=1)
+    ingest.ingest_ticks(lines, warehouse.rates(), warehouse.quarantine("rates"), checkpoint).awaitTermination()
+    assert tuples(warehouse.rates().read(), "price") == [(2,)] * len(times)
+
+
 def test_a_close_changes_only_for_a_later_instant_or_its_own_correction(spark, warehouse, topic, checkpoint):
     land(topic, numbered([f"{pair},1,2025-01-02T10:00Z" for pair in "ABCD"], first=10))
     land(topic, [(20, "A,2,2025-01-02T09:00Z"), (21, "B,2,2025-01-02T10:00Z"), (22, "D,2,2025-01-02T15:00Z")])
@@ -78,6 +87,22 @@ def test_a_close_changes_only_for_a_later_instant_or_its_own_correction(spark, w
     ]
 
 
+def test_closes_follow_the_rate_table_by_reading_only_its_new_files(spark, warehouse, checkpoint):
+    rates, closes = warehouse.rates(), warehouse.daily_closes()
+
+    def store_and_follow(*prices: tuple[str, int]) -> list[tuple]:
+        rates.upsert(frame(spark, [(utc(ts), "A", Decimal(price)) for ts, price in prices], RATES))
+        ingest.follow_rates(rates, closes, checkpoint).awaitTermination()
+        return tuples(closes.read(), "kst_date", "price")
+
+    assert store_and_follow() == []
+    assert store_and_follow(("2025-01-01", 1), ("2025-01-02", 2)) == [(day(1), 1), (day(2), 2)]
+    forget_last_commit(checkpoint)
+    assert store_and_follow(("2025-01-02", 20)) == [(day(1), 1), (day(2), 20)]
+    data_files(rates.path)[0].write_text("made up to be unreadable")
+    assert store_and_follow(("2025-01-03", 3)) == [(day(1), 1), (day(2), 20), (day(3), 3)]
+
+
 def test_each_message_lands_once_in_one_of_two_outputs(spark, tmp_path, topic, checkpoint):
     path = str(tmp_path / "out")
     land(topic, numbered([tick("15:00", 1.5), "{"]))

@@ -92,6 +92,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command in the active Spark session, or in a new one."""
     options = vars(build_parser().parse_args(arguments))
     command, rows = options.pop("command"), options.pop("rows")
     logging.basicConfig(format="%(asctime)s %(message)s")

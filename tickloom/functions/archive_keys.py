@@ -23,10 +23,12 @@ def _object_key(run_date: Column, *name: Column) -> Column:
 
 
 def forecast_key(run_date: Column, pair: Column, model: Column) -> Column:
+    """The key of one day's forecast by one model for one pair."""
     return _object_key(run_date, F.lit(FORECAST_PREFIX), pair, F.lit("_"), model)
 
 
 def quote_key(run_date: Column, run_time: Column) -> Column:
+    """The key of one collector run's quotes; `run_time` comes from `clock_digits`."""
     return _object_key(run_date, F.lit(QUOTE_PREFIX), run_time)
 
 

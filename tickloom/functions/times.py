@@ -39,6 +39,7 @@ def as_instant(moment: datetime) -> datetime:
 
 
 def instant(moment: datetime) -> Column:
+    """A timestamp literal; see `as_instant`."""
     return F.lit(as_instant(moment))
 
 

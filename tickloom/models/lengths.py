@@ -21,6 +21,7 @@ def trained(ctx: Column | int, outputs: int = 1) -> Column | int:
 
 
 def direct_linear(ctx: int, h: Column | int) -> Column | int:
+    """Enough for 31 windows."""
     return h + ctx + DIRECT_MARGIN
 
 

@@ -75,6 +75,7 @@ def forecast_path_shape(forecasts: DataFrame, as_of: date) -> DataFrame:
 
 
 def spots(daily: DataFrame) -> DataFrame:
+    """The observed prices, under the name that they have beside a forecast."""
     return daily.select(*DAY_KEY, F.col("price").alias("spot"))
 
 

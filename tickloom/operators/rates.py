@@ -19,9 +19,13 @@ def upsert_rates(rates: DataFrame, ticks: DataFrame, key: Sequence[str] = RATE_K
     return upsert(rates, last_arrivals(ticks, key), key)
 
 
-def rate_changes(stored: DataFrame, ticks: DataFrame) -> DataFrame:
-    """Per instant and pair of `ticks`: the price after an upsert into the stored rates, and the price before it."""
-    winners = last_arrivals(ticks, RATE_KEY, "seq", F.count("*").alias("n_lines"))
+def winning_ticks(ticks: DataFrame) -> DataFrame:
+    """The last tick of each instant and pair, with the number of lines that competed for it."""
+    return last_arrivals(ticks, RATE_KEY, "seq", F.count("*").alias("n_lines"))
+
+
+def rate_changes(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    """For each of the `winning_ticks`: the price after an upsert into the stored rates, and the price before it."""
     before = stored.select(*RATE_KEY, F.col("price").alias("old_price"), F.col("seq").alias("old_seq"))
     old_price = F.col("old_price")
     price = F.when(F.col("old_seq") > F.col("seq"), old_price).otherwise(F.col("price"))

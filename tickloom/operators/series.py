@@ -22,10 +22,12 @@ SCALERS = ("full", "train")
 
 
 def by_date() -> WindowSpec:
+    """A pair's observations, oldest first."""
     return Window.partitionBy("pair").orderBy("kst_date")
 
 
 def whole_series() -> WindowSpec:
+    """All of a pair's observations, in the same sort order as `by_date`."""
     return by_date().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 

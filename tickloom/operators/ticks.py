@@ -45,10 +45,12 @@ def check_json(messages: DataFrame, free_form: bool = False) -> DataFrame:
 
 
 def accepted(checked: DataFrame) -> DataFrame:
+    """The typed ticks among checked messages."""
     return checked.where(F.col("reason").isNull()).select("seq", "ts", "pair", "price")
 
 
 def rejected(checked: DataFrame) -> DataFrame:
+    """The checked messages that have a reason."""
     return checked.where(F.col("reason").isNotNull()).select("seq", "value", "reason")
 
 

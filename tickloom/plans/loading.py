@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.forecast_rows import without_copies
-from tickloom.operators.rates import daily_latest, rate_changes, series_changes
+from tickloom.operators.rates import daily_latest, rate_changes, series_changes, winning_ticks
 from tickloom.operators.ticks import parse_ticks, reject_ticks
 from tickloom.schemas import DAY_KEY
-from tickloom.session import concurrently, materialise
+from tickloom.session import cached, concurrently, materialise
 from tickloom.sources.inputs import read_table
 from tickloom.sources.keyed_table import KeyedTable
 from tickloom.sources.warehouse import CORE_TABLES, Warehouse
@@ -34,7 +34,8 @@ def load_tables(warehouse: Warehouse, data_dir: str, names: Sequence[str] = tupl
 def backfill_rates(rates: KeyedTable, lines: DataFrame) -> DataFrame:
     """Merge the valid lines into the rate table, and return what that changed per instant and pair."""
     rates.create()
-    changes = materialise(rate_changes(rates.read(), parse_ticks(lines)))
+    with cached(winning_ticks(parse_ticks(lines))) as winners:
+        changes = materialise(rate_changes(rates.read_around(winners), winners))
     rates.upsert(changes)
     return changes.drop("seq")
 
@@ -48,6 +49,7 @@ def quarantine_lines(quarantine: KeyedTable, lines: DataFrame) -> DataFrame:
 def refresh_daily_series(daily: KeyedTable, rates: DataFrame) -> DataFrame:
     """Upsert the closes of `rates` into the daily table, and return the table with each row's `outcome`."""
     daily.create()
-    changes = materialise(series_changes(daily.read(), daily_latest(rates)))
+    with cached(daily_latest(rates)) as closes:
+        changes = materialise(series_changes(daily.read_around(closes), closes))
     daily.upsert(changes)
     return daily.read().join(changes.drop("price"), list(DAY_KEY), "left").fillna({"outcome": "kept"})

@@ -69,6 +69,7 @@ class QuoteArchive:
         self._table.upsert(rows_at_greatest(rows, self._table.key, "run_id"))
 
     def read(self) -> DataFrame:
+        """Every archived quote with the key of its run."""
         object_key = quote_key(F.col("run_date"), F.col("run_time"))
         return self._table.read().select(object_key.alias("object_key"), "ts_utc", "pair", "price")
 
@@ -126,6 +127,7 @@ class CloseExport:
         self._table.upsert(computed_once(closes, as_of=F.lit(as_of)))
 
     def read(self, as_of: date, pair: str | None = None) -> DataFrame:
+        """One day's export, or just one pair of it."""
         folders = F.col("as_of") == as_of
         if pair is not None:
             folders &= F.col("shard") == _shard(F.lit(pair))

@@ -72,6 +72,7 @@ class KeyedTable:
         return self._read_folders(self._existing(self._folders_of(rows)))
 
     def no_rows(self) -> DataFrame:
+        """An empty DataFrame with the table's columns."""
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
         return self.spark.range(0).select(*nulls)
 

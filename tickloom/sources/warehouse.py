@@ -84,10 +84,12 @@ class Warehouse:
         return self._table("forecasts", schemas.with_arrival(schemas.FORECASTS), schemas.FORECAST_KEY, folders, ["seq"])
 
     def live_bars(self, width: str) -> KeyedTable:
+        """Bars in the form that later ticks can be added to."""
         name = f"bars_{width}"
         return self._table(name, schemas.LIVE_BARS, schemas.BAR_KEY, self._by_period(name, "bar_start"))
 
     def aggregates(self, width: str) -> KeyedTable:
+        """The close, price sum and tick count of every interval of one width."""
         name = f"aggregates_{width}"
         return self._table(name, schemas.AGGREGATES, schemas.BAR_KEY, self._by_period(name, "bar_start"))
 

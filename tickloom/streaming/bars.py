@@ -63,6 +63,7 @@ def publish_closed_bars(
 
 
 def read_closed_bars(spark: SparkSession, path: str) -> DataFrame:
+    """The bars that `publish_closed_bars` has committed."""
     return spark.read.schema(BARS).parquet(path)
 
 

@@ -15,7 +15,7 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> Strea
 
 
 def for_each_delivery(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, every: str | None
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Pass each delivery and its number to `handle`, which must be safe to repeat."""
     return start(stream.writeStream.foreachBatch(handle), checkpoint, every)
