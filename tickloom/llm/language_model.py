@@ -2,8 +2,8 @@
 
 Tokens are the words of a text with A to Z lower-cased, then one end mark. The most frequent tokens have an output slot
 each; the others share slots by their last letters. The maximum-entropy model predicts the slot from the context, and a
-token takes its share of the slot by its corpus count plus one. All unseen words count as one further token. So the
-model is a proper distribution over the whole vocabulary, and before training it equals the add-one unigram model.
+token takes its share of the slot by its corpus count plus one. A slot's unseen words count as one further token. So
+the model is a proper distribution over the whole vocabulary, and before training it is an add-one unigram model.
 
 The vocabulary stays a table of 64-bit word hashes and grows with the corpus. Only the weights, whose size the settings
 fix, pass through the driver.
@@ -66,10 +66,6 @@ class Slots:
         places = find(self.words, words)
         return np.where(places < 0, self.shared(endings), np.append(self.own, 0)[places])
 
-    def unseen_mass(self) -> float:
-        """The part of the unseen words' one count that lies in each shared slot."""
-        return 1 / (self.count - len(self.words))
-
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -135,7 +131,7 @@ def score(corpus: DataFrame, model: LanguageModel) -> DataFrame:
         counts = np.zeros(len(chunk.words))
         counts[known["place"].to_numpy()] = known["n"].to_numpy()
         word_slots, offsets = slots.of(chunk.words, chunk.endings), offsets_of(chunk.lengths)
-        share = np.where(counts > 0, counts + 1, slots.unseen_mass()) / slot_mass[word_slots]
+        share = (counts + 1) / slot_mass[word_slots]
         in_context = maxent.log10_probabilities(word_slots[chunk.tokens], chunk.lengths)
         columns = {
             "doc_id": rows["doc_ids"][0].values,
@@ -197,7 +193,7 @@ def _slots(counts: DataFrame, slot_count: int) -> tuple[Slots, np.ndarray]:
     np.add.at(mass, slots.shared(by_ending["ending"].to_numpy()), by_ending["mass"].to_numpy())
     np.subtract.at(mass, slots.shared(endings), own_counts + 1)
     mass[: len(words)] = own_counts + 1
-    mass[len(words) :] += slots.unseen_mass()
+    mass[len(words) :] += 1
     return slots, mass
 
 
