@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm import kneser_ney
-from tickloom.llm.arrays import covered, find, from_buffer, mix, runs, sums
+from tickloom.llm.arrays import buffer_of, covered, find, from_buffer, mix, runs, sums
 from tickloom.llm.batches import Columns, map_slices, with_results
 from tickloom.llm.kneser_ney import KneserNey
 from tickloom.llm.tables import stage, with_lookup
@@ -45,7 +45,10 @@ _END = kneser_ney.START + 1
 _FIRST_SHAPE = _END + 1
 _FIRST_WORD = _FIRST_SHAPE + math.prod(_SHAPES)
 
-_SIGNALS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, perplexity double"
+_SIGNALS = (
+    "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
+    "perplexity double, variety double"
+)
 
 
 @dataclass(frozen=True)
@@ -54,16 +57,20 @@ class QualityRules:
 
     A band reaches `band_spreads` interquartile ranges of log perplexity to each side of its language's median, and at
     least a factor of `band_factor`. A language with fewer than `band_documents` distinct texts has no band.
+
+    Near copies teach the model their own wording, and so can sink below the band although they are good prose. The lower
+    limit therefore spares texts that use as many kinds of token as `prose_variety` equally frequent ones would be.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    vocabulary_size: int = 512
+    vocabulary_size: int = 128
     order: int = 3
     max_ngrams: int = 1_000_000
-    band_spreads: float = 4.0
+    band_spreads: float = 2.0
     band_factor: float = 2.5
     band_documents: int = 10
+    prose_variety: float = 9.0
 
 
 @dataclass(frozen=True)
@@ -79,7 +86,8 @@ class QualityModel:
 def fit(docs: DataFrame, rules: QualityRules = QualityRules()) -> QualityModel:
     """Learn from all of `docs` (text, lang). Copies count once in n-grams and bands, so they cannot bend either."""
     texts = docs.select("lang", text_or_empty("text").alias("text"))
-    counts = map_slices(texts.select("text"), _count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counts = map_slices(texts.select("text"), _count_recurrences, "word long, n long")
+    counts = counts.groupBy("word").agg(F.sum("n").alias("n"))
     frequent = stage(counts.orderBy(F.desc("n"), "word").limit(rules.vocabulary_size)).toArrow()
     vocabulary = np.sort(frequent["word"].to_numpy().view(np.uint64))
 
@@ -102,6 +110,7 @@ def judge(docs: DataFrame, model: QualityModel) -> DataFrame:
     - n_dup_lines, the lines with a word that equal an earlier line;
     - n_repeat_words, the words in three-word windows that occur more than once in the text;
     - perplexity, and the language's min_perplexity and max_perplexity, which are null where it has no band;
+    - variety, the perplexity of the text's tokens under their own frequencies;
     - base_failed, for too few words or too many repeated ones;
     - kept, for documents that pass the base rules and lie in their band, ends included, or have none.
 
@@ -112,7 +121,8 @@ def judge(docs: DataFrame, model: QualityModel) -> DataFrame:
     measured = with_results(docs, measure, {"text": text_or_empty("text")}, _SIGNALS)
     n_words, rules = F.col("n_words"), model.rules
     base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
-    in_band = F.coalesce(F.col("perplexity").between(F.col("min_perplexity"), F.col("max_perplexity")), F.lit(True))
+    too_low = (F.col("perplexity") < F.col("min_perplexity")) & (F.col("variety") < rules.prose_variety)
+    in_band = F.coalesce(~too_low & (F.col("perplexity") <= F.col("max_perplexity")), F.lit(True))
     verdicts = {"base_failed": base_failed, "kept": ~base_failed & in_band}
     return with_lookup(measured, model.bands, "lang").withColumns(verdicts)
 
@@ -141,9 +151,15 @@ def _bands(sequences: DataFrame, ngrams: KneserNey, rules: QualityRules) -> Data
     )
 
 
-def _count_words(batch: pa.RecordBatch) -> Columns:
-    words, counts = np.unique(Words(batch["text"]).hashes(), return_counts=True)
-    return {"word": words.view(np.int64), "n": counts}
+def _count_recurrences(batch: pa.RecordBatch) -> Columns:
+    """How often each word comes again within a text. Unlike plain counts, copies do not raise this for a rare word."""
+    words = Words(batch["text"])
+    hashes = words.hashes()
+    in_text = hashes + mix(words.rows())
+    order = np.argsort(in_text)
+    again = order[1:][np.diff(in_text[order]) == 0]
+    recurring, counts = np.unique(hashes[again], return_counts=True)
+    return {"word": recurring.view(np.int64), "n": counts}
 
 
 def _tokens(words: Words, hashes: np.ndarray, vocabulary: np.ndarray) -> pa.Array:
@@ -160,6 +176,7 @@ def _signals(batch: pa.RecordBatch, vocabulary: np.ndarray, ngrams: KneserNey) -
     texts = batch["text"]
     words = Words(texts)
     hashes = words.hashes()
+    tokens = _tokens(words, hashes, vocabulary)
     white_space = pc.binary_length(texts).to_numpy() - sums(words.ends - words.starts, words.offsets)
     return {
         "n_words": words.counts,
@@ -167,10 +184,19 @@ def _signals(batch: pa.RecordBatch, vocabulary: np.ndarray, ngrams: KneserNey) -
         "n_symbols": np.diff(np.searchsorted(np.flatnonzero(words.bytes_among(SYMBOLS)), words.text_starts)),
         "n_dup_lines": [_duplicate_lines(text) for text in texts.cast(pa.binary()).to_pylist()],
         "n_repeat_words": _repeated_words(words, hashes),
-        "perplexity": ngrams.perplexities(_tokens(words, hashes, vocabulary)),
+        "perplexity": ngrams.perplexities(tokens),
+        "variety": _variety(tokens),
     }
 
 
+def _variety(tokens: pa.Array) -> np.ndarray:
+    data, offsets = buffer_of(tokens)
+    lengths = np.diff(offsets) // 2
+    kinds, counts = np.unique(np.repeat(np.arange(len(tokens)) << 16, lengths) | data.view("<u2"), return_counts=True)
+    shares = counts / lengths[kinds >> 16]
+    return np.exp(-np.bincount(kinds >> 16, shares * np.log(shares)))
+
+
 def _duplicate_lines(text: bytes) -> int:
     lines = list(filter(bytes.strip, text.split(b"\n")))
     return len(lines) - len(set(lines))
