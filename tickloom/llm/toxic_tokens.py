@@ -21,6 +21,7 @@ SLICE_BYTES = 2**20
 
 # A token's features are the word itself and its beginnings of these lengths in bytes, which inflected forms share.
 STEM_BYTES = (4, 5, 6, 7, 8)
+FEATURES_PER_TOKEN = 1 + len(STEM_BYTES)
 NO_FEATURE = 0
 
 _ASCII_SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
@@ -28,9 +29,11 @@ _OTHER_SEPARATORS = r"[^\pL\pM\pN\x00-\x7F]"
 
 # A cue stands in at least this many toxic documents, which are at least this share of those that have it.
 _CUE_DOCUMENTS = 3
-_CUE_PRECISION = 0.75
+_CUE_PRECISION = 0.4
 # The number of cues that chance alone may be expected to produce in one selection.
-_CHANCE_CUES = 0.1
+_CHANCE_CUES = 1.0
+# A toxic document argues for further cues until this many of its distinct words have one; then, until one has.
+_EXPLAINING_WORDS = (3, 1)
 
 
 def tokenise(texts: pa.Array) -> Words:
@@ -44,7 +47,7 @@ def token_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     example = np.empty(len(hashes), np.int64)
     example[inverse] = np.arange(len(words))
     heads, lengths = words.heads()[example], (words.ends - words.starts)[example]
-    stems = [np.where(lengths >= size, mix((heads & BYTE_MASKS[size]) + GOLDEN), NO_FEATURE) for size in STEM_BYTES]
+    stems = [np.where(lengths > size, mix((heads & BYTE_MASKS[size]) + GOLDEN), NO_FEATURE) for size in STEM_BYTES]
     return np.column_stack([hashes, *stems]).view(np.int64), inverse
 
 
@@ -76,9 +79,9 @@ def tags_of(words: Words, spans: pa.Array) -> np.ndarray:
 def label_tokens(labelled: DataFrame, max_cues: int) -> DataFrame:
     """A bounded sample of (text, toxic) with `spans`: the tokens of toxic documents that bear a cue.
 
-    Cues are features found in toxic documents far more often than chance allows. They are chosen among the `max_cues`
-    most frequent candidates, and again among the documents that no cue explains yet, so that a small language is not
-    drowned by a large one.
+    Cues are features found in toxic documents far more often than chance allows. They are chosen one by one among the
+    `max_cues` most frequent candidates, each on the evidence of the documents that earlier cues do not explain. So a
+    small language is not drowned by a large one, and the harmless words of a much-copied toxic text are not blamed.
     """
     text = text_or_empty("text").alias("text")
     counts = map_slices(labelled.select(text, "toxic"), _count_documents, "feature long, toxic long, n long", SLICE_BYTES)
@@ -112,9 +115,13 @@ def _count_documents(batch: pa.RecordBatch) -> Columns:
 
 
 def _candidates_in(batch: pa.RecordBatch, candidates: np.ndarray) -> Columns:
+    """Per text, the feature numbers of each of its distinct words that has a candidate among them."""
     words = tokenise(batch["text"])
-    rows, found = _distinct_per_text(words, feature_numbers(words, candidates))
-    return {"found": lists(offsets_of(np.bincount(rows, minlength=len(batch))), found)}
+    features, inverse = token_features(words)
+    numbers = find(candidates, features)
+    rows, found = _distinct_per_text(words, np.where((numbers >= 0).any(axis=1)[inverse], inverse, -1)[:, None])
+    offsets = FEATURES_PER_TOKEN * offsets_of(np.bincount(rows, minlength=len(batch)))
+    return {"found": lists(offsets, numbers[found].ravel())}
 
 
 def _distinct_per_text(words: Words, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -123,20 +130,26 @@ def _distinct_per_text(words: Words, numbers: np.ndarray) -> tuple[np.ndarray, n
 
 
 def _select_cues(held: pa.ChunkedArray, clean: np.ndarray, clean_total: int, tested: int) -> np.ndarray:
-    """Which candidates pass Fisher's test, corrected for the `tested` features. `held` lists each toxic document's."""
-    found, rows = flattened(held), np.repeat(np.arange(len(held)), pc.list_value_length(held).to_numpy())
+    """Which candidates pass Fisher's test, corrected for the `tested` features. `held` has the toxic documents' words."""
+    words = flattened(held).reshape(-1, FEATURES_PER_TOKEN)
+    rows = np.repeat(np.arange(len(held)), pc.list_value_length(held).to_numpy() // FEATURES_PER_TOKEN)
     log_factorial = np.append(0.0, np.cumsum(np.log(np.arange(1, len(held) + clean_total + 1))))
 
     def log_choose(n: int, k: np.ndarray) -> np.ndarray:
         return log_factorial[n] - log_factorial[k] - log_factorial[n - k]
 
-    chosen, unexplained = np.zeros(len(clean), bool), np.ones(len(held), bool)
-    while True:
-        toxic, toxic_total = np.bincount(found[unexplained[rows]], minlength=len(clean)), unexplained.sum()
-        tables = log_choose(toxic_total, toxic) + log_choose(clean_total, clean)
-        chance = tables - log_choose(toxic_total + clean_total, toxic + clean)
-        fresh = (toxic > clean) & (chance < math.log(_CHANCE_CUES / max(tested, 1)))
-        if not fresh.any():
-            return chosen
-        chosen |= fresh
-        unexplained[rows[chosen[found]]] = False
+    chosen, marked = np.zeros(len(clean), bool), np.zeros(len(held), np.int64)
+    for enough in _EXPLAINING_WORDS:
+        while (unexplained := marked[rows] < enough).any():
+            words, rows, toxic_total = words[unexplained], rows[unexplained], (marked < enough).sum()
+            pairs = np.sort((rows[:, None] << 32 | words)[words >= 0])
+            toxic = np.bincount(pairs[runs(pairs)[0]] % 2**32, minlength=len(clean))
+            tables = log_choose(toxic_total, toxic) + log_choose(clean_total, clean)
+            telling = (toxic >= _CUE_PRECISION * (toxic + clean)) & (toxic * clean_total > clean * toxic_total)
+            chance = np.where(telling, tables - log_choose(toxic_total + clean_total, toxic + clean), 0.0)
+            if chance[best := chance.argmin()] >= math.log(_CHANCE_CUES / tested):
+                break
+            chosen[best], bearing = True, (words == best).any(axis=1)
+            marked += np.bincount(rows[bearing], minlength=len(held))
+            words, rows = words[~bearing], rows[~bearing]
+    return chosen

@@ -21,10 +21,10 @@ from tickloom.llm.arrays import flattened, lists, offsets_of, ranges, sums
 from tickloom.llm.batches import Columns, map_slices, with_results
 from tickloom.llm.tables import bounded_sample, stage, uniform
 from tickloom.llm.toxic_tokens import (
+    FEATURES_PER_TOKEN,
     NO_FEATURE,
     SLICE_BYTES,
     SPANS,
-    STEM_BYTES,
     feature_numbers,
     label_tokens,
     spans_of,
@@ -32,11 +32,10 @@ from tickloom.llm.toxic_tokens import (
     token_features,
     tokenise,
 )
-from tickloom.llm.words import Words, text_or_empty, window_hashes
+from tickloom.llm.words import Words, text_or_empty
 from tickloom.models.numerics.adam import AdamState, adam_step
 
 _WINDOW_TOKENS = 12
-_FEATURES_PER_TOKEN = 1 + len(STEM_BYTES)
 _WINDOWS = "stratum int, origin long, features array<int>, tags array<boolean>"
 
 _CURVE_STEPS = 1500
@@ -104,7 +103,7 @@ def fit_tagger(tagged: DataFrame, sampling: Sampling = Sampling()) -> Tagger:
     importance = F.get(F.lit([max(sizes.get(stratum, 0) / sampling.windows, 1.0) for stratum in range(3)]), "stratum")
     drawn = windows.withColumns({"importance": importance, "draw": uniform("origin") * importance}).where("draw < 1")
     drawn = drawn.orderBy("draw").limit(3 * sampling.windows).toArrow()
-    numbers = flattened(drawn["features"]).reshape(-1, _FEATURES_PER_TOKEN)
+    numbers = flattened(drawn["features"]).reshape(-1, FEATURES_PER_TOKEN)
     offsets = offsets_of(pc.list_value_length(drawn["tags"]).to_numpy())
     chain = crf.fit(numbers, flattened(drawn["tags"]), offsets, drawn["importance"].to_numpy(), len(features))
     return Tagger(features, chain)
@@ -128,24 +127,12 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _sample(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """(text, toxic) of at most `limit` documents. Near copies mostly count once, or all their words would be cues."""
+    """(text, toxic) of at most `limit` documents. Copies count once, and so does an id with several texts."""
     verdicts = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     verdicts = stage(verdicts.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")))
     chosen = F.broadcast(bounded_sample(verdicts, limit))
     texts = docs.select("doc_id", text_or_empty("text").alias("text")).join(chosen, "doc_id")
-    texts = texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
-    signed = with_results(texts, _signatures, {"text": F.col("text")}, "signature long")
-    return stage(signed.groupBy("signature", "toxic").agg(F.min("text").alias("text")).drop("signature"))
-
-
-def _signatures(batch: pa.RecordBatch) -> Columns:
-    """The least hash of a text's pairs of words, which near copies very likely share; of its word, if it has one."""
-    words = Words(batch["text"])
-    hashes, rows, starts = words.hashes(), words.rows(), words.window_starts(2)
-    least = np.full(len(batch), np.iinfo(np.uint64).max)
-    np.minimum.at(least, rows[starts], window_hashes(hashes, starts, 2))
-    least[words.counts == 1] = hashes[words.offsets[:-1][words.counts == 1]]
-    return {"signature": least.view(np.int64)}
+    return stage(texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).drop("doc_id").distinct())
 
 
 def _toxic_features(batch: pa.RecordBatch) -> Columns:
@@ -165,7 +152,7 @@ def _windows(batch: pa.RecordBatch, known: np.ndarray) -> Columns:
     return {
         "stratum": np.select([sums(tags, offsets) > 0, sums((numbers >= 0).any(axis=1), offsets) > 0], [0, 1], 2),
         "origin": batch["text_hash"].to_numpy()[rows] ^ order,
-        "features": lists(_FEATURES_PER_TOKEN * offsets, numbers.ravel()),
+        "features": lists(FEATURES_PER_TOKEN * offsets, numbers.ravel()),
         "tags": lists(offsets, tags),
     }
 
