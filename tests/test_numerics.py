@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
 from tests import brute_force
 from tickloom.models.numerics import arma
 from tickloom.models.numerics.adam import adam_step, random_start
+from tickloom.models.numerics.cells import LAYERS
 from tickloom.models.numerics.network import PASS_WINDOWS, Network
 
 SHAPES = [("lstm", 1, 1), ("gru", 1, 1), ("lstm", 2, 3), ("gru", 2, 3)]
@@ -54,6 +57,21 @@ def test_single_precision_gives_the_same_gradient_over_a_long_context(shape):
     assert np.linalg.norm(single - exact) < 1e-4 * np.linalg.norm(exact)
 
 
+@pytest.mark.parametrize("shape", SHAPES)
+def test_every_layer_walks_back_through_the_whole_context(shape, monkeypatch):
+    network, weights, x, y = sample(*shape, ctx=96)
+    layer, walked = LAYERS[shape[0]], Counter()
+    run_back = layer._run_back
+
+    def counting(self, matrix, slots, *rest):
+        walked[self] += len(slots)
+        return run_back(self, matrix, slots, *rest)
+
+    monkeypatch.setattr(layer, "_run_back", counting)
+    network.gradient((0.1 * weights).astype(np.float32), x, y)
+    assert list(walked.values()) == [96] * shape[1]
+
+
 def test_passes_add_up_to_the_whole_batch():
     network, weights, x, y = sample("gru", 1, 1, count=2 * PASS_WINDOWS + 1, ctx=4)
     one_by_one = sum(network.gradient(weights, x[[i]], y[[i]])[0] for i in range(len(x)))

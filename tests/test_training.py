@@ -10,7 +10,7 @@ from tests.builders import NAN, daily_table, random_walk, tuples
 from tickloom.models import grid, linear, linear_fit, recurrent, recurrent_fit
 from tickloom.models.numerics.adam import random_start
 from tickloom.models.numerics.network import Network
-from tickloom.models.training import Training, holdout_blocks, training_blocks, with_settings
+from tickloom.models.training import Training, training_blocks, whole_fits, with_settings
 from tickloom.operators.series import load_series, standardise
 
 PRICES = random_walk(70, seed=1)
@@ -33,11 +33,10 @@ def standardised(kind: str) -> np.ndarray:
 def test_blocks_hold_every_window_once(series, size):
     observations = with_settings(standardise(series, "train"), "gru", QUICK, outputs=[2])
     x, y, n_train = brute_force.windows(standardised("train"), QUICK.ctx, 2)
-    for cut, part in ((training_blocks, slice(n_train)), (holdout_blocks, slice(n_train, None))):
-        stretches = [np.array(z) for _, z in tuples(cut(observations, size), "block", "z")]
-        blocks = [recurrent_fit.cut_windows(z, QUICK.ctx, 2) for z in stretches]
-        assert max(len(inputs) for inputs, _ in blocks) <= size
-        assert np.vstack([np.hstack(block) for block in blocks]) == pytest.approx(np.hstack([x, y])[part])
+    stretches = [np.array(z) for _, z in tuples(training_blocks(observations, size), "block", "z")]
+    blocks = [recurrent_fit.cut_windows(z, QUICK.ctx, 2) for z in stretches]
+    assert max(len(inputs) for inputs, _ in blocks) == min(size, n_train)
+    assert np.vstack([np.hstack(block) for block in blocks]) == pytest.approx(np.hstack([x, y])[:n_train])
 
 
 @pytest.mark.parametrize("block_windows", [30, 1000])
@@ -53,13 +52,14 @@ def test_linear_fit_from_moments_equals_adam_on_the_windows(series, block_window
     assert np.array([[*row.weights, row.bias] for row in rows]) == pytest.approx(expected.T, abs=1e-9)
 
 
-@pytest.mark.parametrize(("cell", "block_windows"), [("lstm", 1000), ("gru", 1000), ("gru", 20)])
-def test_a_network_takes_full_batch_steps_in_one_task_or_across_several(series, cell, block_windows):
-    observations = with_settings(standardise(series, "train"), cell, QUICK, outputs=[2])
-    (model,) = recurrent_fit.fit(training_blocks(observations, block_windows), SMALL).collect()
+@pytest.mark.parametrize(("cell", "length"), [("lstm", 70), ("gru", 70), ("gru", 11_000)])
+def test_a_network_takes_full_batch_steps_whatever_the_length_of_its_series(spark, cell, length):
+    prices = random_walk(length, seed=1)
+    scaled = standardise(load_series(daily_table(spark, A=prices)), "train")
+    (model,) = recurrent_fit.fit(whole_fits(with_settings(scaled, cell, QUICK, outputs=[2])), SMALL).collect()
 
-    network = Network(cell, *SMALL, 2)
-    x, y, n_train = brute_force.windows(standardised("train"), QUICK.ctx, 2)
+    network, (mu, sigma) = Network(cell, *SMALL, 2), brute_force.scaler(prices, "train")
+    x, y, n_train = brute_force.windows((prices - mu) / sigma, QUICK.ctx, 2)
     x, y = x[:n_train], y[:n_train]
     start = random_start(model.seed, network.in_use.shape, SMALL.units).weights * network.in_use
     expected = brute_force.adam(lambda weights: network.gradient(weights, x, y)[0] / y.size, start, 3, QUICK.lr)

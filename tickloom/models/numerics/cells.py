@@ -15,9 +15,6 @@ from numpy import add, divide, exp, multiply, subtract, tanh
 # Time steps whose derivatives are taken together.
 _STRETCH = 12
 
-# The walk back in time ends when the gradient is down to this many rounding errors of what it started as.
-_NEGLIGIBLE = 100
-
 
 class Layer(ABC):
     """`slots` holds each step's four gate blocks, and two more values that its gradient needs."""
@@ -40,12 +37,9 @@ class Layer(ABC):
     def backward(self, weights: np.ndarray, d_weights: np.ndarray, d_outputs: list, onward: bool) -> list:
         """Add to `d_weights`, and with `onward` turn the outputs' gradients into the inputs', both last step first."""
         d_output, carried = np.zeros((2, *d_outputs[0].shape), weights.dtype)
-        floor = (_NEGLIGIBLE * np.finfo(weights.dtype).eps) ** 2 * np.vdot(d_outputs[0], d_outputs[0])
         d_inputs = []
         for end in range(len(self.steps), 0, -_STRETCH):
             stretch, from_above = slice(max(end - _STRETCH, 0), end), d_outputs[len(self.steps) - end :]
-            if not from_above and np.vdot(d_output, d_output) + np.vdot(carried, carried) <= floor:
-                break
             d_gates = self._run_back(weights, self.slots[stretch][::-1], from_above, d_output, carried)
             d_weights += (d_gates @ self.feeds[stretch][::-1].mT).sum(axis=0)
             if onward:

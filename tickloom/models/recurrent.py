@@ -2,33 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.vectors import ordered_list
 from tickloom.models import lengths
 from tickloom.models.numerics.network import Network
 from tickloom.models.recurrent_fit import Size, cut_windows, fit
-from tickloom.models.tasks import map_blocks, spread
+from tickloom.models.tasks import map_blocks
 from tickloom.models.training import (
     DEFAULT_TRAINING,
     FIT_KEY,
     REPORT_EVERY,
     Training,
     as_price,
-    contexts,
-    holdout_blocks,
-    training_blocks,
+    whole_fits,
     with_settings,
 )
+from tickloom.operators.common import union_all
 from tickloom.operators.forecast_rows import dated_steps
 from tickloom.operators.series import standardise
+from tickloom.operators.windows import newest
 
+CELLS = ("lstm", "gru")
 SINGLE_LAYER = Size(units=32, layers=1)
 STACKED = Size(units=64, layers=2)
 
@@ -38,54 +38,67 @@ STACKED_TRAINING = Training(epochs=25, lr=0.005)
 
 @dataclass(frozen=True)
 class Networks:
-    """A table of trained networks, together with the observations that they were trained on."""
+    """A table of trained networks. Each row carries its series, so using a network needs no join and no shuffle."""
 
     models: DataFrame
-    observations: DataFrame
     size: Size
 
     def forecast(self) -> DataFrame:
         """Apply each network `steps` times from its newest context, feeding the predictions back."""
-        starts = spread(contexts(self.observations).join(self.models, FIT_KEY), FIT_KEY)
-        keep = [*FIT_KEY, "mu", "sigma", "last_date", "last_true"]
+        last, ctx = F.element_at("days", -1), F.col("ctx")
+        anchor = {"last_date": last.kst_date, "last_true": last.price}
+        starts = self.models.withColumns({"x": F.slice("days.z", -ctx, ctx), **anchor})
+        keep = [*FIT_KEY, "mu", "sigma", *anchor]
         paths = map_blocks(starts, partial(_roll, size=self.size), "y_pred array<double>", keep)
         return dated_steps(paths).withColumn("y_pred", as_price(F.col("y_pred")))
 
     def fitted(self) -> DataFrame:
         """Per fit and output `step`, the prices predicted for the training windows, in order."""
-        blocks = self._predict(training_blocks(self.observations), "block")
-        return blocks.groupBy(*FIT_KEY, "step").agg(F.flatten(ordered_list("y_pred", "block")).alias("fitted"))
+        return self._predict(self.models).select(*FIT_KEY, "step", F.col("y_pred").alias("fitted"))
 
     def backtest(self) -> DataFrame:
         """What the networks predict for the held-out windows from actual prices, beside the actual `spot`."""
-        blocks = self._predict(holdout_blocks(self.observations), "days")
+        held_out = self.models.withColumns({"days": _held_out_days(), "z": _held_out_days().z})
         targets = F.slice("days", F.col("ctx") + F.col("step"), F.size("y_pred")).alias("day")
-        days = blocks.select("pair", "step", "sigma", F.inline(F.arrays_zip(targets, "y_pred")))
+        days = self._predict(held_out, "days").select("pair", "step", "sigma", F.inline(F.arrays_zip(targets, "y_pred")))
         return days.select("pair", "step", "sigma", "day.kst_date", F.col("day.price").alias("spot"), "y_pred")
 
+    def curve(self) -> DataFrame:
+        """Per fit and stored epoch, in standardised units: the held-out `mse` and predictions, and the `train_mse`."""
+        returns = "mse double, train_mse double, z_pred array<double>"
+        work = self.models.withColumn("held_out", _held_out_days().z)
+        return map_blocks(work, partial(_errors, size=self.size), returns, [*FIT_KEY, "epoch"])
+
     def training_losses(self, every: int = REPORT_EVERY) -> DataFrame:
         """The mean squared training error that every `every`-th epoch started from."""
         losses = self.models.select(*FIT_KEY, F.posexplode("losses").alias("epoch", "loss"))
         return losses.withColumn("epoch", F.col("epoch") + 1).where(F.col("epoch") % every == 0)
 
-    def _predict(self, blocks: DataFrame, also: str) -> DataFrame:
-        work = spread(blocks.join(self.models, FIT_KEY), [*FIT_KEY, "block"])
-        keep = [*FIT_KEY, "mu", "sigma", also]
-        predicted = map_blocks(work, partial(_predict_block, size=self.size), "step int, y_pred array<double>", keep)
+    def _predict(self, models: DataFrame, *also: str) -> DataFrame:
+        keep = [*FIT_KEY, "mu", "sigma", *also]
+        predicted = map_blocks(models, partial(_predict_block, size=self.size), "step int, y_pred array<double>", keep)
         return predicted.withColumn("y_pred", F.transform("y_pred", as_price))
 
 
-def train(observations: DataFrame, size: Size = SINGLE_LAYER) -> Networks:
-    """Train one network per fit on the oldest 80% of its windows."""
-    return Networks(fit(training_blocks(observations), size), observations, size)
+def train(observations: DataFrame, size: Size = SINGLE_LAYER, every: int | None = None) -> Networks:
+    """Train one network per fit on the oldest 80% of its windows. `every` also keeps its states on the way."""
+    return Networks(fit(whole_fits(observations), size, every), size)
 
 
 def train_recursive(
     series: DataFrame, cell: str, steps: int = 7, training: Training = DEFAULT_TRAINING, size: Size = SINGLE_LAYER
 ) -> Networks:
     """Per pair, a network that predicts the next day and is rolled forward `steps` days."""
-    scaled = standardise(series.where(F.col("n") >= lengths.trained(training.ctx)), "train")
-    return train(with_settings(scaled, cell, training, steps=steps), size)
+    return train(_one_step_observations(series, cell, training, steps), size)
+
+
+def training_curve(
+    series: DataFrame, cells: Sequence[str] = CELLS, training: Training = DEFAULT_TRAINING, every: int = REPORT_EVERY
+) -> DataFrame:
+    """The one-step networks' training and held-out errors every few epochs, which show where they start to overfit."""
+    observations = union_all(_one_step_observations(series, cell, training) for cell in cells)
+    curve = train(observations, every=every).curve()
+    return curve.select("pair", F.col("base").alias("model"), "epoch", "mse", "train_mse", "z_pred")
 
 
 def train_direct(
@@ -105,11 +118,28 @@ def train_single_window(series: DataFrame, steps: int = 7, training: Training =
     unscaled = series.where(F.col("n") >= training.ctx).withColumns(
         {"mu": F.lit(0.0), "sigma": F.lit(1.0), "z": F.col("price")}
     )
-    observations = with_settings(unscaled, "lstm", training, steps=steps)
-    samples = contexts(observations).withColumn("target", F.element_at("x", -steps if steps <= training.ctx else -1))
-    blocks = samples.withColumns({"block": F.lit(0), "n_windows": F.lit(1), "z": F.array_append("x", F.col("target"))})
-    models = fit(blocks, SINGLE_LAYER).join(samples.select(*FIT_KEY, "target"), FIT_KEY)
-    return Networks(models, observations, SINGLE_LAYER)
+    fits = whole_fits(with_settings(newest(unscaled, training.ctx), "lstm", training, steps=steps))
+    target = F.element_at("days.z", -steps if steps <= training.ctx else -1)
+    samples = fits.withColumns({"target": target, "z": F.array_append("days.z", target)})
+    return Networks(fit(samples, SINGLE_LAYER), SINGLE_LAYER)
+
+
+def _one_step_observations(series: DataFrame, cell: str, training: Training, steps: int = 1) -> DataFrame:
+    scaled = standardise(series.where(F.col("n") >= lengths.trained(training.ctx)), "train")
+    return with_settings(scaled, cell, training, steps=steps)
+
+
+def _held_out_days() -> Column:
+    """The days that the windows after the training stretch `z` cover."""
+    return F.slice("days", F.size("z") - F.col("ctx") - F.col("h") + 2, F.size("days"))
+
+
+def _errors(
+    z: np.ndarray, held_out: np.ndarray, weights: np.ndarray, base: str, ctx: int, h: int, *, size: Size
+) -> Iterator[tuple]:
+    network, (x, y), (x_train, y_train) = Network(base, *size, h), cut_windows(held_out, ctx, h), cut_windows(z, ctx, h)
+    predicted = network.predict(weights, x).astype(np.float64)
+    yield np.mean((predicted - y) ** 2), np.mean((network.predict(weights, x_train) - y_train) ** 2), predicted.ravel()
 
 
 def _predict_block(z: np.ndarray, weights: np.ndarray, base: str, ctx: int, h: int, *, size: Size) -> Iterator[tuple]:

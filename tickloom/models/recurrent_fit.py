@@ -1,8 +1,7 @@
 """Full-batch training of LSTM and GRU networks, one per fit.
 
-A fit whose windows are one block trains inside one task, so the cluster works on many pairs at once. A longer
-series is not given to one task: each epoch, its blocks compute their gradients in parallel and Spark sums them for
-one Adam step. Both ways take the same steps.
+Every fit trains inside one task, so the cluster works on many pairs at once. The calendar bounds a series, and the
+network takes its windows in passes of bounded memory, so the same trainer serves every length.
 """
 
 from __future__ import annotations
@@ -15,16 +14,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.vectors import ordered_list
-from tickloom.models.numerics.adam import AdamState, adam_step, random_start
+from tickloom.models.numerics.adam import adam_step, random_start
 from tickloom.models.numerics.network import Network
-from tickloom.models.tasks import costliest_first, map_blocks, spread
+from tickloom.models.tasks import costliest_first, map_blocks
 from tickloom.models.training import FIT_KEY
 from tickloom.session import materialise
 
-_MODEL = "losses array<double>, weights array<float>"
-_STATE = f"{_MODEL}, momentum array<float>, energy array<float>"
-
 
 class Size(NamedTuple):
     """Hidden units per layer, and the number of stacked layers."""
@@ -33,82 +28,34 @@ class Size(NamedTuple):
     layers: int = 1
 
 
-def fit(blocks: DataFrame, size: Size) -> DataFrame:
-    """Train the cell that `base` names on each fit's blocks: its `weights`, and the training `losses` by epoch.
+def fit(fits: DataFrame, size: Size, every: int | None = None) -> DataFrame:
+    """Train the cell that `base` names on all windows of each row's `z`.
 
-    The models are written to the shared folder, so using them twice or losing an executor does not train again.
+    Each row comes back with its `weights` after the last `epoch` and the training `losses` until then; with `every`,
+    also after each such number of epochs. The result is written to the shared folder, so using it twice or losing an
+    executor does not train again.
     """
-    blocks = materialise(blocks.select(*FIT_KEY, "block", "n_windows", "z"))
-    is_whole = F.size("z") - F.col("ctx") - F.col("h") + 1 == F.col("n_windows")
-    cost = F.col("n_windows").cast("double") * F.col("ctx") * F.col("epochs")
-    whole = costliest_first(blocks.where(is_whole), cost, FIT_KEY)
-    models = materialise(map_blocks(whole, partial(_train, size=size), _MODEL, FIT_KEY))
-    split = blocks.where(~is_whole)
-    epochs = split.agg(F.max("epochs")).first()[0]
-    return models.unionByName(_fit_across_tasks(split, size, epochs)) if epochs else models
+    cost = (F.size("z") - F.col("ctx")).cast("double") * F.col("ctx") * F.col("epochs")
+    ordered = costliest_first(materialise(fits), cost, FIT_KEY)
+    returns = "epoch int, losses array<double>, weights array<float>"
+    return materialise(map_blocks(ordered, partial(_train, size=size, every=every), returns, fits.columns))
 
 
 def cut_windows(z: np.ndarray, ctx: int, h: int) -> tuple[np.ndarray, np.ndarray]:
-    """A block's inputs and targets, as views of its values."""
+    """A stretch's inputs and targets, as views of its values."""
     windows = np.lib.stride_tricks.sliding_window_view(z, ctx + h)
     return windows[:, :ctx], windows[:, ctx:]
 
 
-def _fit_across_tasks(blocks: DataFrame, size: Size, epochs: int) -> DataFrame:
-    """One Spark job per epoch. Each epoch's state is written out, which keeps the lineage short."""
-    key = [*FIT_KEY, "n_windows"]
-    state = map_blocks(blocks.select(*key).distinct(), partial(_start, size=size), _STATE, key)
-    for epoch in range(1, epochs + 1):
-        work = spread(blocks.join(state, key), [*FIT_KEY, "block"])
-        parts = map_blocks(work, partial(_gradient, size=size), "gradient array<float>, loss double", [*key, "block"])
-        sums = parts.groupBy(*key).agg(
-            F.flatten(ordered_list("gradient", "block")).alias("gradients"), F.sum("loss").alias("loss")
-        )
-        state = materialise(map_blocks(state.join(sums, key), partial(_update, epoch=epoch), _STATE, key))
-    return state.select(*FIT_KEY, "losses", "weights")
-
-
-def _start(base: str, h: int, seed: int, *, size: Size) -> Iterator[tuple]:
-    yield [], *_initial_state(Network(base, *size, h), seed)
-
-
-def _initial_state(network: Network, seed: int) -> AdamState:
-    state = random_start(seed, network.in_use.shape, network.units, np.float32)
-    return state._replace(weights=state.weights * network.in_use)
-
-
 def _train(
-    z: np.ndarray, base: str, ctx: int, h: int, epochs: int, lr: float, seed: int, *, size: Size
+    z: np.ndarray, base: str, ctx: int, h: int, epochs: int, lr: float, seed: int, *, size: Size, every: int | None
 ) -> Iterator[tuple]:
     network, (x, y) = Network(base, *size, h), cut_windows(z, ctx, h)
-    state, losses = _initial_state(network, seed), []
+    state = random_start(seed, network.in_use.shape, network.units, np.float32)
+    state, losses = state._replace(weights=state.weights * network.in_use), []
     for epoch in range(1, epochs + 1):
         gradient, loss = network.gradient(state.weights, x, y)
         state = adam_step(state, gradient / y.size, epoch, lr)
         losses.append(loss / y.size)
-    yield losses, state.weights
-
-
-def _gradient(z: np.ndarray, weights: np.ndarray, base: str, ctx: int, h: int, *, size: Size) -> Iterator[tuple]:
-    yield Network(base, *size, h).gradient(weights, *cut_windows(z, ctx, h))
-
-
-def _update(
-    gradients: np.ndarray,
-    loss: float,
-    losses: np.ndarray,
-    weights: np.ndarray,
-    momentum: np.ndarray,
-    energy: np.ndarray,
-    n_windows: int,
-    h: int,
-    epochs: int,
-    lr: float,
-    *,
-    epoch: int,
-) -> Iterator[tuple]:
-    state = AdamState(weights, momentum, energy)
-    if epoch <= epochs:
-        state = adam_step(state, gradients.reshape(-1, len(weights)).sum(axis=0) / (n_windows * h), epoch, lr)
-        losses = np.append(losses, loss / (n_windows * h))
-    yield losses, *state
+        if epoch == epochs or every and epoch % every == 0:
+            yield epoch, list(losses), state.weights

@@ -15,8 +15,7 @@ from pyspark.sql.types import StructType
 # Input rows per output batch. A result can be a thousand times its input, so batches are kept small.
 _ROWS_PER_BATCH = 48
 
-# Tasks per core. Starting a Python task takes a tenth of a second, which only training has plenty of time for.
-_MOST_WAVES = 3
+# Training tasks per core, at least. Starting a Python task takes a tenth of a second, which training has time for.
 _TRAINING_WAVES = 12
 
 
@@ -69,9 +68,7 @@ def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
     The key is hashed so that Spark does not take an earlier, mergeable partitioning on it as good enough.
     """
-    spark = rows.sparkSession
-    cores, configured = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(min(max(configured, cores), _MOST_WAVES * cores), F.xxhash64(*key))
+    return rows.repartition(_task_count(rows, waves=1), F.xxhash64(*key))
 
 
 def costliest_first(rows: DataFrame, cost: Column, key: Sequence[str]) -> DataFrame:
@@ -79,8 +76,13 @@ def costliest_first(rows: DataFrame, cost: Column, key: Sequence[str]) -> DataFr
 
     This samples `rows`, which should therefore be cheap to read twice.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartitionByRange(_TRAINING_WAVES * cores, cost.desc(), *key)
+    return rows.repartitionByRange(_task_count(rows, _TRAINING_WAVES), cost.desc(), *key)
+
+
+def _task_count(rows: DataFrame, waves: int) -> int:
+    """Never fewer than the configured partitions, since a cluster that scales by demand has few cores to begin with."""
+    spark = rows.sparkSession
+    return max(waves * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def _values(column: pa.Array) -> list:

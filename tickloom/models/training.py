@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickloom.functions.numbers import unscale
 from tickloom.functions.vectors import ordered_list
@@ -24,12 +25,9 @@ FIT_KEY = ["pair", "base", "ctx", "h", "epochs", "lr", "seed"]
 
 FORECAST_COLUMNS = ["pair", "step", "kst_date", "y_true", "y_pred"]
 
-# The most windows that one task gets of a series. Longer series are split, and their parts' results summed.
+# The most windows in a block of a linear model. The sums of a series' blocks are added up.
 BLOCK_WINDOWS = 8192
 
-# Splitting has a fixed cost per epoch, so a series that is split at all is cut this much finer.
-_FINER = 8
-
 # Epochs between two reports of a model's error.
 REPORT_EVERY = 20
 
@@ -61,18 +59,37 @@ def with_settings(
 
 
 def with_seed(rows: DataFrame, seed: int) -> DataFrame:
-    """Seed each fit by its pair and family, so that reruns agree and other pairs have no influence."""
-    return rows.withColumn("seed", F.xxhash64(F.lit(seed).cast("long"), "pair", "base"))
+    """Seed each fit by its pair and family, so that reruns agree and other pairs have no influence.
 
+    Where one pair has several series, `pair` is a struct with its `name`, and all of them start alike.
+    """
+    name = "pair.name" if isinstance(rows.schema["pair"].dataType, StructType) else "pair"
+    return rows.withColumn("seed", F.xxhash64(F.lit(seed).cast("long"), name, "base"))
 
-def training_blocks(observations: DataFrame, size: int = BLOCK_WINDOWS) -> DataFrame:
-    """The oldest 80% of each fit's windows, in blocks."""
-    return _blocks(observations, F.lit(1), train_share(_window_count()), size)
 
+def whole_fits(observations: DataFrame) -> DataFrame:
+    """One row per fit, with all its `days` in order and, as `z`, the stretch that its training windows cover."""
+    days = F.sort_array(F.collect_list(F.struct("kst_date", "price", "z")))
+    covered = train_share(_window_count()) + F.col("ctx") + F.col("h") - 1
+    fits = observations.groupBy(*FIT_KEY, "steps", "mu", "sigma", "n").agg(days.alias("days"))
+    return fits.withColumn("z", F.slice("days.z", 1, covered.cast("int"))).drop("n")
 
-def holdout_blocks(observations: DataFrame, size: int = BLOCK_WINDOWS) -> DataFrame:
-    """The newest 20% of each fit's windows, in blocks."""
-    return _blocks(observations, train_share(_window_count()) + 1, _window_count(), size)
+
+def training_blocks(observations: DataFrame, size: int = BLOCK_WINDOWS) -> DataFrame:
+    """The oldest 80% of each fit's windows (`n_windows` in all), with up to `size` per row.
+
+    A row holds the stretch `z` of the series that its windows cover, so a value is shipped once and not once for every
+    window that it is in. Neighbouring blocks overlap.
+    """
+    count = train_share(_window_count())
+    earliest = F.greatest(F.lit(0), F.col("obs_no") - F.col("ctx") - F.col("h"))
+    latest = F.least(count, F.col("obs_no")) - 1
+    return (
+        observations.where(earliest <= latest)
+        .withColumn("block", F.explode(F.sequence(F.floor(earliest / size), F.floor(latest / size))))
+        .groupBy(*FIT_KEY, "block", count.alias("n_windows"))
+        .agg(ordered_list("z", "obs_no").alias("z"))
+    )
 
 
 def contexts(observations: DataFrame) -> DataFrame:
@@ -95,23 +112,3 @@ def as_price(z: Column) -> Column:
 
 def _window_count() -> Column:
     return window_count(F.col("ctx"), F.col("h"))
-
-
-def _blocks(observations: DataFrame, first: Column, last: Column, size: int) -> DataFrame:
-    """Windows `first` to `last` (`n_windows` in all), with up to `size` per row.
-
-    A row holds the stretch of the series that its windows cover, as `z` and with dates and prices as `days`, so a
-    value is shipped once and not once for every window that it is in. Neighbouring blocks overlap.
-    """
-    earliest = F.greatest(first, F.col("obs_no") - F.col("ctx") - F.col("h") + 1)
-    latest = F.least(last, F.col("obs_no"))
-    count = last - first + 1
-    per_block = F.when(count <= size, size).otherwise(math.ceil(size / _FINER))
-    block = F.explode(F.sequence(F.floor((earliest - first) / per_block), F.floor((latest - first) / per_block)))
-    return (
-        observations.where(earliest <= latest)
-        .withColumn("block", block)
-        .groupBy(*FIT_KEY, "mu", "sigma", "block", count.alias("n_windows"))
-        .agg(F.sort_array(F.collect_list(F.struct("kst_date", "price", "z"))).alias("days"))
-        .withColumn("z", F.col("days.z"))
-    )
