@@ -128,6 +128,12 @@ def test_free_form_times(spark):
         "2025.1.2 3:04": "2025-01-02T03:04",
         "2025-10-14T09:18:00.123456789-04": "2025-10-14T13:18:00.123456",
         "20251014T091800Z": "2025-10-14T09:18",
+        "1/2/99": "1999-01-02T00:00",
+        "1/2/74": "2074-01-02T00:00",
+        "09Oct2025 10:00": "2025-10-09T10:00",
+        "2025-10-09T10": "2025-10-09T10:00",
+        "20251009T1030": "2025-10-09T10:30",
+        "Thu, 09 Oct 2025 10:00:00 +0900 (KST)": "2025-10-09T01:00",
     }
     invalid = ["2025", "2025-10", "Oct 14", "09:05:00", "1760403333", "pending", "", None, "31 Feb 2025"]
     invalid += ["10/13/2025 13:00 PM", "2025-10-14T25:00:00Z", "14 Oct 2025 09:18 EST", "14 Oct 2025 09:18 10:00"]

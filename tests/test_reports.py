@@ -103,3 +103,10 @@ _LEVELS = st.one_of(st.floats(0, 1e300), st.floats(1, 1.0001), st.sampled_from([
 def test_the_distributed_median_is_exact(spark, groups):
     rows = frame(spark, [(name, x) for name, group in enumerate(groups) for x in group], "name int, x double")
     assert tuples(exact_median(rows, ["name"], "x")) == list(enumerate(map(statistics.median, groups)))
+
+
+def test_coverage_spans_any_number_of_days(spark):
+    rows = [("daily", day(number), "A", "gru") for number in (10, 11, 100)]
+    covered = health.forecast_coverage(frame(spark, rows, FORECASTS), day(100), days=90)
+    assert covered.count() == 90
+    assert tuples(covered.where("has_gru = 1"), "kst_date") == [(day(11),), (day(100),)]

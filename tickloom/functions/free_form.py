@@ -10,7 +10,15 @@ _CLOCK = (
     r"(?:\A|\s|(?<=\d)T)(\d\d?)(?=:|\s?[AP]\.?M\b)(?::(\d\d)(?::(\d\d(?:\.\d{1,6})?)\d*)?)?"
     r"(?:\s?([AP])\.?M\b\.?)?\s?(Z\b|UTC\b|GMT\b|KST\b|[+-]\d\d(?::?\d\d)?\b)?(?=\s|\z)"
 )
-_COMPACT = r"\A(\d{8})[T ]?(\d\d)(\d\d)(\d\d)(?!\d)"
+
+# Rewrites, applied in turn, that give a text's clock its colons and drop a zone name that only explains an offset.
+_CLOCK_REWRITES = (
+    (r"(?U)[\s,]+", " "),
+    (r"\A(\d{8})[T ]?(\d\d)(\d\d)(\d\d)(?!\d)", "$1 $2:$3:$4"),
+    (r"\A(\d{8})[T ]?(\d\d)(\d\d)(?!\d)", "$1 $2:$3"),
+    (r"(?<=\d)T(\d\d)(?![\d:]|\s?[AP])", "T$1:00"),
+    (r"(?<=[+-]\d\d:?\d\d) ?\([A-Z]{3,5}\)", ""),
+)
 _WEEKDAY = r"(?:MON|TUES?|WED(?:NES)?|THU(?:RS)?|FRI|SAT(?:UR)?|SUN)(?:DAY)?"
 _FILLER = rf"\b(?:{_WEEKDAY}|AT|OF|ON)\b|(?<=\d)(?:ST|ND|RD|TH)\b"
 
@@ -30,12 +38,15 @@ _MONTHS = (
 )
 
 # Rewrites, applied in turn, that lead from a date's words to year-month-day. The month comes before the day
-# wherever it can: 03/04/2025 is in March, and 13/04/2025 in April.
+# wherever it can: 03/04/2025 is in March, and 13/04/2025 in April. Two-digit years run from 1975 to 2074; the
+# span is fixed so that a replay gives the same answer.
 _DATE_REWRITES = (
+    (r"(?<=\d)(?=[A-Z])|(?<=[A-Z])(?=\d)", " "),
     (r"\A(\d{4})(\d\d)(\d\d)\z", "$1-$2-$3"),
     (r"\A(\d{4}) (\w+) (\d\d?)\z", "$1-$2-$3"),
     (r"\A([A-Z]+|0?\d|1[0-2]) (\d\d?) (\d\d|\d{4})\z", "$3-$1-$2"),
     (r"\A(\d\d?) (\w+) (\d\d|\d{4})\z", "$3-$2-$1"),
+    (r"\A(?:7[5-9]|[89]\d)-", "19$0"),
     (r"\A\d\d-", "20$0"),
     *[(f"-(?:{names})-", f"-{number}-") for number, names in enumerate(_MONTHS, 1)],
 )
@@ -47,7 +58,9 @@ def parse_free_form_time(text: Column) -> Column:
     The day, month and year must all be written, because filling them in from today's date would make a replay
     give another answer. No clock means midnight, and no zone means UTC.
     """
-    words = F.regexp_replace(F.regexp_replace(F.upper(text), r"(?U)[\s,]+", " "), _COMPACT, "$1 $2:$3:$4")
+    words = F.upper(text)
+    for pattern, replacement in _CLOCK_REWRITES:
+        words = F.regexp_replace(words, pattern, replacement)
     # As a function's argument the words are computed once, and stay out of the stage's generated code.
     return F.get(F.transform(F.array(words), _instant), 0)
 
