@@ -26,12 +26,12 @@ def ticks(spark, *rows: tuple):
 
 
 def content(table: KeyedTable) -> list[tuple]:
-    return [(ts.day, pair, price) for ts, pair, price, _ in tuples(table.read())]
+    return [(ts.day, pair, price) for ts, pair, price, *_ in tuples(table.read())]
 
 
 def test_a_missing_table_reads_as_empty_and_an_empty_batch_writes_nothing(spark, warehouse):
     table = warehouse.rates()
-    assert table.read().columns == ["ts", "pair", "price", "seq"]
+    assert table.read().columns == ["ts", "pair", "price", "seq", "generation"]
     table.upsert(ticks(spark))
     assert content(table) == data_files(table.path) == []
     table.upsert(ticks(spark, (1, "A", 1)))
@@ -55,17 +55,33 @@ def test_only_touched_partitions_are_rewritten(spark, warehouse):
     assert not list(Path(table.path, "_staged").iterdir())
 
 
-def test_new_keys_are_appended_to_a_large_partition_without_rewriting_it(spark, warehouse):
-    table = replace(warehouse.rates(), rewrite_unseen_bytes=0)
-    table.upsert(ticks(spark, (1, "A", 1), (2, "A", 2)))
+def test_new_keys_and_replays_rewrite_no_file(spark, warehouse):
+    table = warehouse.rates()
+    table.upsert(ticks(spark, (1, "A", 1, 5), (2, "A", 2)))
     only_added_to, corrected = data_files(table.path)
     batch = ticks(spark, (1, "LATE", 5), (2, "A", 20))
 
     table.upsert(batch)
     assert only_added_to.exists() and not corrected.exists()
-    table.upsert(batch)
+    settled = data_files(table.path)
+    table.upsert(batch.union(ticks(spark, (1, "A", 9, 4))))
+    assert data_files(table.path) == settled
     assert content(table) == [(1, "A", 1), (1, "LATE", 5), (2, "A", 20)]
 
+    table.compact(ticks(spark, (1, "A", 1)))
+    assert len(data_files(table.path)) == 2 and len(content(table)) == 3
+
+
+def test_a_correction_rewrites_one_shard_and_probes_only_its_own_time(spark, warehouse, capsys):
+    replace(warehouse, tick_shards=4).rates().upsert(ticks(spark, *[(1, f"P{number}", 1) for number in range(40)]))
+    table, correction = warehouse.rates(), ticks(spark, (1, "P7", 2))
+    before = data_files(table.path)
+    table.upsert(correction)
+    assert sorted(path.exists() for path in before) == [False, True, True, True]
+    assert [price for *_, price in content(table)].count(1) == 39 and len(content(table)) == 40
+    table.read_around(correction).explain("formatted")
+    assert "GreaterThanOrEqual(ts," in capsys.readouterr().out
+
 
 @settings(max_examples=2)
 @given(st.permutations([[(1, "A", 1, 1), (1, "B", 2, 6)], [(1, "A", 3, 5)], [(1, "A", 4, 3), (1, "B", 5, 4)]]))
@@ -96,6 +112,8 @@ def test_a_stop_while_a_partition_is_being_replaced_loses_nothing(spark, warehou
         patch.setattr(KeyedTable, "_publish", stop_at_the_worst_moment)
         table.upsert(ticks(spark, (1, "A", 10)))
 
+    with pytest.raises(RuntimeError, match="middle of a merge"):
+        table.read()
     table.upsert(ticks(spark, (1, "C", 3)))
     table.create()
     assert content(table) == [(1, "A", 10), (1, "B", 2), (1, "C", 3)]

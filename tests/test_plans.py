@@ -7,8 +7,11 @@ from types import SimpleNamespace
 
 import pytest
 
+from tickloom.functions.times import MINUTE, interval_start
+from tickloom.operators import bars, rates, ticks
 from tickloom.queries import all_queries
 from tickloom.session import scratch_folder, shared_folder
+from tickloom.sources.inputs import read_table
 
 
 @pytest.fixture
@@ -39,6 +42,20 @@ def test_ticks_are_reduced_to_closes_before_the_shuffle(plan):
     assert "partial_max_by" in text and "Sort" not in text
 
 
+def test_streamed_ticks_are_aggregated_without_a_sort(spark, snapshot, capsys):
+    parsed = ticks.parse_ticks(read_table(spark, snapshot, "tick_lines"))
+    bars.partial_bars(parsed, interval_start("ts", MINUTE)).explain()
+    rates.closing_ticks(parsed).explain()
+    assert "Sort" not in capsys.readouterr().out
+
+
+def test_a_roll_up_aggregates_only_the_touched_intervals(spark, snapshot, capsys):
+    stored = read_table(spark, snapshot, "rates")
+    bars.roll_up(bars.ticks_as_aggregates(stored), MINUTE, bars.intervals_of(stored.limit(1), MINUTE)).explain()
+    text = capsys.readouterr().out
+    assert text.index("partial_sum") < text.index("LeftSemi")
+
+
 def test_a_line_is_split_once_although_it_is_filtered_on(plan):
     assert plan("parse_ticks", "formatted").count("split(value") == 1
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from dataclasses import replace
 from decimal import Decimal
 from pathlib import Path
 
@@ -11,8 +12,8 @@ import pytest
 from tests.builders import NAN, data_files, day, frame, land, numbered, tuples, utc
 from tickloom.operators.bars import finished_aggregates, finished_bars
 from tickloom.schemas import FORECAST_BATCHES, RATES
-from tickloom.sources.topics import file_stream, kafka_messages
-from tickloom.streaming import bars, clean, ingest
+from tickloom.sources.topics import Topic, file_stream, kafka_messages
+from tickloom.streaming import bars, chain, clean, ingest
 from tickloom.streaming.forecasts import keep_forecasts
 
 
@@ -60,7 +61,62 @@ def test_ingest_resumes_without_losing_or_doubling(spark, warehouse, topic, chec
         (at("00:00"), "A", 1),
         (at("00:00"), "B", 3),
     ]
-    assert tuples(quarantine.read()) == [(12, "junk", "field_count", 0), (22, None, "field_count", 1)]
+    assert tuples(quarantine.read().drop("digest")) == [(12, "junk", "field_count"), (22, None, "field_count")]
+
+
+def test_by_instant_a_later_tick_replaces_the_pair_across_a_restart(spark, warehouse, topic, checkpoint):
+    rates, quarantine = warehouse.rates("by_instant", key=["ts"]), warehouse.quarantine("rates")
+    land(topic, [(10, "A,1,20250102"), (11, "B,2,20250102"), (12, "A,3,20250103")])
+    ingest.ingest_ticks(file_stream(spark, str(topic)), rates, quarantine, checkpoint).awaitTermination()
+    forget_last_commit(checkpoint)
+    land(topic, [(1, "C,4,20250102"), (20, "C,5,20250103")])
+    ingest.ingest_ticks(file_stream(spark, str(topic)), rates, quarantine, checkpoint).awaitTermination()
+    assert tuples(rates.read(), "ts", "pair", "price") == [(utc("2025-01-02"), "B", 2), (utc("2025-01-03"), "C", 5)]
+
+
+def test_a_later_source_corrects_an_earlier_one_and_rejects_are_kept_once(spark, warehouse, tmp_path):
+    rates, quarantine = warehouse.rates(), warehouse.quarantine("rates")
+    sources = {"old": [(500_000, "A,1,20250102"), (7, "junk")], "new": [(3, "A,2,20250102"), (7, "other junk")]}
+    for name, lines in sources.items():
+        for _ in range(2):
+            land(tmp_path / name, lines)
+        stream = Topic(str(tmp_path / name), batch_size=1).open(spark)
+        query = ingest.ingest_ticks(stream, rates, quarantine, warehouse.checkpoint(name))
+        query.awaitTermination()
+        assert query.lastProgress.batchId == 1
+    assert tuples(rates.read(), "price") == [(2,)]
+    assert tuples(quarantine.read(), "seq", "value") == [(7, "junk"), (7, "other junk")]
+    assert len({path.parent for path in data_files(quarantine.path)}) == 1
+
+
+def test_a_kafka_source_takes_a_batch_size_and_any_option():
+    options = Topic("kafka://a:1,b:2/ticks", 500, {"kafka.security.protocol": "SSL"}).kafka_options()
+    assert options == {
+        "kafka.bootstrap.servers": "a:1,b:2",
+        "subscribe": "ticks",
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": "500",
+        "kafka.security.protocol": "SSL",
+    }
+
+
+def test_the_clean_topic_feeds_rates_closes_and_bars_across_restarts(spark, warehouse, topic):
+    warehouse = replace(warehouse, tick_period="hour", tick_shards=2)
+    path, stages = warehouse.path("json_ticks"), [warehouse.checkpoint(name) for name in ("clean", "bars")]
+    warehouse.rates().upsert(frame(spark, [(at("01:00"), "A", Decimal(4)), (at("05:03"), "A", Decimal(9))], RATES))
+    for messages in ([(5, tick("05:01", 100)), (6, "{")], [(7, tick("05:01", 2)), (1, tick("05:01", 50))]):
+        land(topic, messages)
+        clean.clean_ticks(file_stream(spark, str(topic)), path, stages[0]).awaitTermination()
+        chain.keep_rates_and_bars(clean.clean_topic(spark, Topic(path)), warehouse, stages[1]).awaitTermination()
+        for stage in stages:
+            forget_last_commit(stage)
+
+    assert tuples(warehouse.published_bars().read().drop("pair")) == [
+        ("1d", utc("2025-01-01T15:00"), 4, 9, 2, 9, 5.0, 3),
+        ("1m", at("05:01"), 2, 2, 2, 2, 2.0, 1),
+        ("5m", at("05:00"), 2, 9, 2, 9, 5.5, 2),
+    ]
+    assert tuples(warehouse.daily_closes().read(), "price") == tuples(warehouse.daily_series().read(), "price") == [(9,)]
 
 
 def test_ticks_at_the_ends_of_the_calendar_do_not_stop_the_stream(spark, warehouse, topic, checkpoint):
@@ -145,7 +201,14 @@ def test_closed_bars_are_published_once_and_then_forgotten(spark, tmp_path, topi
     assert deliver((5, tick("00:03", 5)), (6, tick("00:25", 6))) == ([(at("00:00"), 3, 2), (at("00:10"), 2, 1)], 2)
 
 
+def test_a_first_tick_before_1970_gets_its_closed_bar(spark, tmp_path, topic, checkpoint):
+    land(topic, numbered([json.dumps({"pair": "A", "price": 1, "ts": "1969-12-31T10:01Z"}), tick("00:00", 2)]))
+    bars.publish_closed_bars(file_stream(spark, str(topic)), str(tmp_path / "bars"), checkpoint).awaitTermination()
+    assert tuples(bars.read_closed_bars(spark, str(tmp_path / "bars")), "bar_start") == [(utc("1969-12-31T10:00"),)]
+
+
 def test_aggregates_honour_corrections_and_ignore_resends(spark, warehouse, topic, checkpoint):
+    warehouse = replace(warehouse, tick_shards=4)
     tables = {width: warehouse.aggregates(width) for width in ("1d", "1m")}
     land(topic, numbered([tick("14:58", 8), tick("14:59", 100), tick("14:59:30", 3), tick("15:00", 7)]))
     land(topic, numbered([tick("14:59", 1), tick("14:59:30", 3)], first=5))

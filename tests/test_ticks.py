@@ -9,7 +9,8 @@ from hypothesis import strategies as st
 
 from tests.builders import day, frame, messages, tuples, utc
 from tickloom.operators import bars, rates, ticks
-from tickloom.schemas import MARKET_FEATURES, POINT_PREDICTIONS, RATES
+from tickloom.operators.merge import last_arrivals, upsert
+from tickloom.schemas import MARKET_FEATURES, POINT_PREDICTIONS, RATE_KEY, RATES
 
 LINES = [
     "USDKRW,1400.10,2025-01-02T14:59:59Z",
@@ -77,9 +78,9 @@ def test_json_reasons(spark):
 
 def test_the_last_arrival_wins_its_key(spark):
     parsed, stored = ticks.parse_ticks(messages(spark, LINES)), rate_table(spark, ("2025-01-02T01:00", "USDKRW", 1))
-    by_pair = rates.upsert_rates(stored, parsed)
+    by_pair = upsert(stored, last_arrivals(parsed, RATE_KEY), RATE_KEY)
     assert [float(price) for (price,) in tuples(by_pair, "price")] == [1399, 1400.1, 1401.25, 1500.000001]
-    by_instant = rates.upsert_rates(stored, parsed, key=["ts"])
+    by_instant = upsert(stored, last_arrivals(parsed, ["ts"]), ["ts"])
     assert [float(price) for (price,) in tuples(by_instant, "price")] == [1399, 1400.1, 1500.000001]
     assert tuples(rates.daily_latest(by_pair), "kst_date", "pair", "price") == [
         (day(2), "USDKRW", Decimal("1400.1")),

@@ -60,9 +60,9 @@ def forecast_history(objects: DataFrame) -> DataFrame:
     return _typed_lines(objects, FORECAST_PREFIX, parsers).dropna(subset=["kst_date", "pair", "model"])
 
 
-def archived_quotes(objects: DataFrame) -> DataFrame:
+def archived_quotes(objects: DataFrame, number: Callable[[Column], Column] = parse_double) -> DataFrame:
     """The complete lines of all archived quote files, from which lost rates can be restored."""
-    parsers = {"ts_utc": parse_timestamp, "pair": _name, "price": parse_double}
+    parsers = {"ts_utc": parse_timestamp, "pair": _name, "price": number}
     return _typed_lines(objects, QUOTE_PREFIX, parsers).dropna(subset=list(parsers))
 
 

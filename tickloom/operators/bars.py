@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import DAY, MINUTE, interval_start, local_date
+from tickloom.operators.rates import tick_at, with_tick_order
 from tickloom.schemas import BAR_KEY
 
 WIDTHS = {"1m": MINUTE, "5m": 5 * MINUTE, "1d": DAY}
@@ -41,10 +42,9 @@ def _bar_measures() -> list[Column]:
 
 def partial_bars(ticks: DataFrame, interval: Column) -> DataFrame:
     """Bars in a form that further ticks can be added to. Ticks of one instant are ordered by `seq`."""
-    tick = F.struct("ts", "seq", "price")
-    return ticks.groupBy("pair", interval).agg(
-        F.min(tick).alias("first_tick"),
-        F.max(tick).alias("last_tick"),
+    return with_tick_order(ticks).groupBy("pair", interval).agg(
+        tick_at(F.min_by).alias("first_tick"),
+        tick_at(F.max_by).alias("last_tick"),
         F.max("price").alias("high_price"),
         F.min("price").alias("low_price"),
         F.sum("price").alias("price_sum"),
@@ -78,38 +78,45 @@ def finished_bars(partials: DataFrame) -> DataFrame:
         "high_price",
         "low_price",
         F.col("last_tick.price").alias("close_price"),
-        _mean_price(),
+        mean_price(),
         "n_ticks",
     )
 
 
 def ticks_as_aggregates(rates: DataFrame) -> DataFrame:
     """Each tick as the aggregate of its own instant, ready for `roll_up`."""
-    price = F.col("price")
-    return rates.select(
-        "pair",
-        F.col("ts").alias("bar_start"),
-        price.alias("close_price"),
-        price.alias("price_sum"),
-        F.lit(1).alias("n_ticks"),
-    )
+    prices = [F.col("price").alias(name) for name in ("open_price", "high_price", "low_price", "close_price", "price_sum")]
+    return rates.select("pair", F.col("ts").alias("bar_start"), *prices, F.lit(1).alias("n_ticks"))
+
+
+def intervals_of(ticks: DataFrame, width: timedelta) -> DataFrame:
+    """The distinct `(pair, bar_start)` intervals that hold a tick."""
+    return ticks.select("pair", interval_start("ts", width).alias("bar_start")).distinct()
 
 
 def roll_up(aggregates: DataFrame, width: timedelta, intervals: DataFrame) -> DataFrame:
-    """The close, sum and count of some distinct `(pair, bar_start)` intervals, from aggregates of a finer width."""
+    """The measures of some `(pair, bar_start)` intervals, from aggregates of a finer width.
+
+    Rows of other intervals are dropped before anything is aggregated.
+    """
+    measures = {
+        "open_price": F.min_by("open_price", "part_start"),
+        "high_price": F.max("high_price"),
+        "low_price": F.min("low_price"),
+        "close_price": F.max_by("close_price", "part_start"),
+        "price_sum": F.sum("price_sum"),
+        "n_ticks": F.sum("n_ticks"),
+    }
     placed = aggregates.withColumns({"part_start": F.col("bar_start"), "bar_start": interval_start("bar_start", width)})
-    rolled = placed.groupBy(*BAR_KEY).agg(
-        F.max_by("close_price", "part_start").alias("close_price"),
-        F.sum("price_sum").alias("price_sum"),
-        F.sum("n_ticks").alias("n_ticks"),
-    )
-    return rolled.join(intervals, list(BAR_KEY))
+    wanted = placed.join(intervals, list(BAR_KEY), "left_semi").groupBy(*BAR_KEY)
+    return wanted.agg(*[measure.alias(name) for name, measure in measures.items() if name in aggregates.columns])
 
 
 def finished_aggregates(aggregates: DataFrame, width: str) -> DataFrame:
     """Stored aggregates as readers see them."""
-    return aggregates.select(F.lit(width).alias("width"), *BAR_KEY, "close_price", _mean_price(), "n_ticks")
+    return aggregates.select(F.lit(width).alias("width"), *BAR_KEY, "close_price", mean_price(), "n_ticks")
 
 
-def _mean_price() -> Column:
+def mean_price() -> Column:
+    """`avg_price`, from a bar's exact sum and its count."""
     return (F.col("price_sum").cast("double") / F.col("n_ticks")).alias("avg_price")

@@ -20,7 +20,8 @@ def upsert(
     """Insert the batch's new keys and overwrite its known ones. Both sides hold one row per key.
 
     A stored row that is ahead of the batch's row on the `version` columns stays as it is, which makes the result
-    independent of the order of batches. The columns in `keep` survive an overwrite.
+    independent of the order of batches. A version that either row lacks is passed over. The columns in `keep` survive
+    an overwrite.
     """
     if not version and not keep:
         return replace_groups(stored, batch, key)
@@ -32,7 +33,7 @@ def upsert(
     )
     ahead = F.lit(False)
     for name in reversed(version):
-        ahead = (old[name] > new[name]) | ((old[name] == new[name]) & ahead)
+        ahead = F.when(old[name] != new[name], old[name] > new[name]).otherwise(ahead)
 
     def merged(name: str) -> Column:
         stays = old.isNotNull() if name in keep else new.isNull() | ahead
@@ -41,6 +42,14 @@ def upsert(
     return joined.select(*[name if name in key else merged(name) for name in stored.columns])
 
 
+def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The distinct rows that the two tables do not hold equally often, with their counts `n_before` and `n_after`."""
+    both = before.withColumn("is_after", F.lit(False)).unionByName(after.withColumn("is_after", F.lit(True)))
+    counts = {"n_before": ~F.col("is_after"), "n_after": F.col("is_after")}
+    counted = both.groupBy(*before.columns).agg(*[F.count_if(side).cast("int").alias(n) for n, side in counts.items()])
+    return counted.where("n_before != n_after")
+
+
 def replace_groups(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """Drop every stored row whose key is in the batch and add the batch. A key may have several rows."""
     untouched = stored.join(batch.select(*key), list(key), "left_anti")

@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from datetime import date, timedelta
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.labels import DEFAULT_PAIR
 from tickloom.functions.times import instant, local_date, seoul_midnight
-from tickloom.operators.merge import last_arrivals, upsert
+from tickloom.operators.merge import last_arrivals
 from tickloom.schemas import DAY_KEY, RATE_KEY
 
 
-def upsert_rates(rates: DataFrame, ticks: DataFrame, key: Sequence[str] = RATE_KEY) -> DataFrame:
-    """The rates after each key's last tick is merged in. With `key=("ts",)` a tick also overwrites the pair."""
-    return upsert(rates, last_arrivals(ticks, key), key)
+def with_tick_order(ticks: DataFrame) -> DataFrame:
+    """Add one number that orders ticks by `ts` and then `seq`. Unlike a struct, it lets Spark aggregate by hashing."""
+    return ticks.withColumn("tick_order", F.unix_micros("ts").cast("decimal(18,0)") * Decimal(2**64) + F.col("seq"))
+
+
+def tick_at(pick: Callable[[str, str], Column]) -> Column:
+    """The (ts, seq, price) of a group's first tick with `F.min_by`, or of its last with `F.max_by`."""
+    return F.struct(*[pick(name, "tick_order").alias(name) for name in ("ts", "seq", "price")])
 
 
 def winning_ticks(ticks: DataFrame) -> DataFrame:
@@ -47,8 +53,8 @@ def daily_latest(rates: DataFrame, zone: str | None = None) -> DataFrame:
 
 def closing_ticks(ticks: DataFrame) -> DataFrame:
     """`daily_latest` for ticks that may repeat an instant, where the highest `seq` decides."""
-    days = ticks.groupBy(local_date("ts").alias("kst_date"), "pair")
-    return days.agg(F.max(F.struct("ts", "seq", "price")).alias("close")).select(*DAY_KEY, "close.*")
+    days = with_tick_order(ticks).groupBy(local_date("ts").alias("kst_date"), "pair")
+    return days.agg(tick_at(F.max_by).alias("close")).select(*DAY_KEY, "close.*")
 
 
 def recent_closes(rates: DataFrame, as_of: date, days: int) -> DataFrame:

@@ -54,6 +54,16 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).select("seq", "value", "reason")
 
 
+def quarantine_rows(rejects: DataFrame) -> DataFrame:
+    """Rejected messages once each. The `digest` tells apart those that have the same `seq` in different sources."""
+    return rejects.withColumn("digest", F.xxhash64("value")).distinct()
+
+
+def json_ticks(stream: DataFrame) -> DataFrame:
+    """The valid ticks of raw JSON messages. Ticks that have been cleaned already pass through."""
+    return accepted(check_json(stream)) if "value" in stream.columns else stream.select("seq", "ts", "pair", "price")
+
+
 def parse_ticks(lines: DataFrame) -> DataFrame:
     """The valid lines as typed ticks."""
     return accepted(check_lines(lines))

@@ -6,20 +6,16 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickloom.operators.forecast_rows import without_copies
 from tickloom.operators.rates import daily_latest, rate_changes, series_changes, winning_ticks
-from tickloom.operators.ticks import parse_ticks, reject_ticks
+from tickloom.operators.ticks import parse_ticks, quarantine_rows, reject_ticks
 from tickloom.schemas import DAY_KEY
 from tickloom.session import cached, concurrently, materialise
 from tickloom.sources.inputs import read_table
 from tickloom.sources.keyed_table import KeyedTable
 from tickloom.sources.warehouse import CORE_TABLES, Warehouse
 
-# The delivery number under which lines that did not come from a stream are quarantined.
-BACKFILL = -1
-
 
 def load_tables(warehouse: Warehouse, data_dir: str, names: Sequence[str] = tuple(CORE_TABLES)) -> None:
     """Upsert the named tables of a data folder into the warehouse. Only forecasts may hold a row twice."""
@@ -42,8 +38,8 @@ def backfill_rates(rates: KeyedTable, lines: DataFrame) -> DataFrame:
 
 def quarantine_lines(quarantine: KeyedTable, lines: DataFrame) -> DataFrame:
     """Store the invalid lines with their reasons, and return the quarantine."""
-    quarantine.upsert(reject_ticks(lines).withColumn("delivery", F.lit(BACKFILL)))
-    return quarantine.read().drop("delivery")
+    quarantine.upsert(quarantine_rows(reject_ticks(lines)))
+    return quarantine.read().drop("digest")
 
 
 def refresh_daily_series(daily: KeyedTable, rates: DataFrame) -> DataFrame:

@@ -45,8 +45,8 @@ def daily_maintenance(
 
     def publish_closes() -> DataFrame:
         closes, export = warehouse.daily_closes(), warehouse.close_export()
-        closes.upsert(daily_latest(rates))
-        closes.read().drop("seq").createOrReplaceTempView(CLOSE_VIEW)
+        closes.ticks.upsert(daily_latest(rates))
+        closes.read().createOrReplaceTempView(CLOSE_VIEW)
         export.write(filter_dates(for_pairs(spark.table(CLOSE_VIEW), pair), as_of, days), as_of)
         return export.read(as_of, pair)
 

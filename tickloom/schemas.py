@@ -39,8 +39,15 @@ def with_arrival(schema: StructType) -> StructType:
     return StructType(schema.fields + optional(seq=LONG))
 
 
+def with_source(schema: StructType) -> StructType:
+    """Add the `VERSION` columns: the arrival number, and the generation of the source in which it counts."""
+    return StructType(with_arrival(schema).fields + optional(generation=LONG))
+
+
+VERSION = ("generation", "seq")
+
 MESSAGES = StructType(required(seq=LONG) + optional(value=TEXT))
-REJECTED_MESSAGES = StructType(MESSAGES.fields + required(reason=TEXT, delivery=LONG))
+REJECTED_MESSAGES = StructType(MESSAGES.fields + required(reason=TEXT, digest=LONG))
 
 RATES = StructType(required(ts=INSTANT, pair=TEXT, price=PRICE))
 RATE_KEY = ("ts", "pair")
@@ -85,6 +92,8 @@ LIVE_BARS = StructType(
     + required(price_sum=PRICE_SUM, n_ticks=LONG, delivery=LONG)
 )
 AGGREGATES = StructType(required(pair=TEXT, bar_start=INSTANT, close_price=PRICE, price_sum=PRICE_SUM, n_ticks=LONG))
+BAR_PARTS = StructType(AGGREGATES.fields + required(open_price=PRICE, high_price=PRICE, low_price=PRICE))
+PUBLISHED_BARS = StructType(required(width=TEXT) + BARS.fields)
 BAR_KEY = ("pair", "bar_start")
 
 INPUTS = {

@@ -1,11 +1,13 @@
 """CSV archives of quotes and forecasts, and the CSV export of daily closes.
 
-An archive has one folder per Seoul run day. An object, such as one model's forecast for one pair, is a group of
-rows with a logical key rather than a file of its own, so a day costs a few large files however many pairs it has.
+An archive has one folder per Seoul run day. Each collector run has a folder of its own in it. A forecast object, one
+model's forecast for one pair, is a group of rows with a logical key rather than a file, so a day costs a few large
+files however many pairs it has.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
@@ -15,7 +17,7 @@ from pyspark.sql.types import StructField, StructType
 
 from tickloom.functions.archive_keys import clock_digits, forecast_key, quote_key
 from tickloom.functions.numbers import format_price, nan_to_null
-from tickloom.functions.times import local_date
+from tickloom.functions.times import SEOUL, local_date
 from tickloom.operators.common import computed_once, for_pairs, rows_at_greatest
 from tickloom.operators.merge import replace_groups
 from tickloom.schemas import DAY, DAY_KEY, DOUBLE, FORECASTS, INSTANT, PRICE, TEXT, required
@@ -57,9 +59,8 @@ class QuoteArchive:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = StructType(required(ts_utc=INSTANT, pair=TEXT, price=DOUBLE, run_time=TEXT, run_date=DAY))
-        by_day = {"run_date": F.col("run_date")}
-        key, order = ("run_date", "run_time"), ("run_time", "ts_utc")
-        self._table = CsvTable(spark, path, schema, key, by_day, order=order, distribute=_by_quote_hour)
+        by_run = {name: F.col(name) for name in ("run_date", "run_time")}
+        self._table = CsvTable(spark, path, schema, list(by_run), by_run, order=["ts_utc"], distribute=_by_quote_hour)
 
     def write(self, quotes: DataFrame, zone: str | None = None) -> None:
         """Archive the entries that have a quote. Of runs that start in the same second, the last replaces the rest."""
@@ -73,6 +74,12 @@ class QuoteArchive:
         object_key = quote_key(F.col("run_date"), F.col("run_time"))
         return self._table.read().select(object_key.alias("object_key"), "ts_utc", "pair", "price")
 
+    def objects(self) -> DataFrame:
+        """The archive as a listing, without bodies. An object counts as modified when its run began in Seoul."""
+        began = F.concat("run_date", F.regexp_replace("run_time", r"(\d\d)(\d\d)(\d\d)", f" $1:$2:$3 {SEOUL}"))
+        rows = self._table.read().withColumn("object_key", quote_key(F.col("run_date"), F.col("run_time")))
+        return _listing(rows.withColumn("written", began.cast(INSTANT)), ("ts_utc", "pair", "price"))
+
 
 class ForecastArchive:
     """Forecasts in one of the `LAYOUTS`, with one object per Seoul run day, pair and model."""
@@ -104,13 +111,7 @@ class ForecastArchive:
         """The archive as a listing of its objects, for the health and retention reports. Bodies are not included."""
         rows = self._table.read()
         written = F.col("_metadata.file_modification_time") if rows.inputFiles() else F.lit(None).cast(INSTANT)
-        line_bytes = F.octet_length(F.to_csv(F.struct(*LAYOUTS[self.layout]))) + 1
-        listing = _with_object_key(rows.withColumn("written", written)).groupBy("object_key")
-        return listing.agg(
-            F.max("written").alias("modified_ts"),
-            F.sum(line_bytes).alias("size_bytes"),
-            F.lit(None).cast(TEXT).alias("body"),
-        )
+        return _listing(_with_object_key(rows.withColumn("written", written)), LAYOUTS[self.layout])
 
 
 class CloseExport:
@@ -140,6 +141,14 @@ def one_result_per_object(rows: DataFrame, precedence: str) -> DataFrame:
     return rows_at_greatest(keyed, ["object_key"], precedence).select(*rows.columns)
 
 
+def _listing(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.groupBy("object_key").agg(
+        F.max("written").alias("modified_ts"),
+        F.sum(F.octet_length(F.to_csv(F.struct(*columns))) + 1).alias("size_bytes"),
+        F.lit(None).cast(TEXT).alias("body"),
+    )
+
+
 def _with_object_key(rows: DataFrame) -> DataFrame:
     return rows.withColumn("object_key", forecast_key(F.col("run_date"), F.col("pair"), F.col("model")))
 

@@ -30,9 +30,16 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def size(self) -> int:
-        """The bytes held here, 0 when there is nothing."""
-        return self._files.getContentSummary(self._path).getLength() if self.exists() else 0
+    def is_folder(self) -> bool:
+        return self._files.isDirectory(self._path)
+
+    def any_partition(self) -> str | None:
+        """The name of one `level=value` folder in this one, found without fetching the whole list."""
+        entries = self._files.listStatusIterator(self._path) if self.exists() else None
+        while entries and entries.hasNext():
+            if "=" in (name := entries.next().getPath().getName()):
+                return name
+        return None
 
     def children(self) -> list[str]:
         """The names in this folder, none when it is missing."""

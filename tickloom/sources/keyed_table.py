@@ -1,41 +1,47 @@
-"""Upserts into a plain partitioned dataset, by dynamic partition overwrite."""
+"""Upserts into a plain partitioned dataset: new keys are appended, and changed rows replace their partition."""
 
 from __future__ import annotations
 
+import math
 import re
 import secrets
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from datetime import timedelta
+from functools import cached_property, partial, reduce
+from operator import and_, or_
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.operators.merge import upsert
-from tickloom.session import cached
+from tickloom.functions.times import micros
+from tickloom.operators.merge import changed_rows, upsert
+from tickloom.session import cached, materialise
 from tickloom.sources.folders import Location
 
 _STAGED = "_staged"
 _READY = "ready"
 _RECOVERED = "recovered"
+_CATALOG_NAMES = "_catalog_names"
 
 # Partition values that Spark writes into a folder name as they are.
 _PLAIN_VALUE = "[A-Za-z0-9_+-]+"
 
-# Tasks that may write one partition side by side before it is large enough to be split by size.
-_WRITE_LANES = 8
+# The shortest period of a folder, and the number of time ranges into which those of a scan are joined.
+_HOUR = micros(timedelta(hours=1))
+_SCAN_RANGES = 16
 
 
 @dataclass(frozen=True, eq=False)
 class KeyedTable:
     """A Parquet folder with one row per key, which any Parquet reader can query. It allows one writer at a time.
 
-    `partitions` names each folder level and how to compute it from the key; a merge lists, reads and rewrites
-    only the folders that its batch touches. Levels are calendar periods or small fixed sets, which bounds the
-    list of touched folders. `version` is passed to `upsert`. Files are sorted by `order`, or else by the key, and
-    `distribute` overrides how rows are shared out among the tasks that write them.
+    `partitions` names each folder level and how to compute it from the key; a merge opens only the folders that its
+    batch touches. Levels are calendar periods or small fixed sets, which bounds their list. `instant` names a timestamp
+    in the key, by which a merge also skips files and row groups. `version` is passed to `upsert`. Files are sorted by
+    `order`, or else by the key, and `distribute` overrides how rows are shared out among the tasks that write them.
     """
 
     spark: SparkSession
@@ -44,9 +50,9 @@ class KeyedTable:
     key: Sequence[str]
     partitions: Mapping[str, Column]
     version: Sequence[str] = ()
+    instant: str | None = None
     order: Sequence[str] = ()
     distribute: Callable[[DataFrame], DataFrame] | None = None
-    rewrite_unseen_bytes: int = 256 * 2**20
 
     file_format: ClassVar[str] = "parquet"
     options: ClassVar[Mapping[str, str]] = {}
@@ -54,49 +60,84 @@ class KeyedTable:
     def create(self) -> None:
         """Create the table if it is missing, and complete a merge that was stopped while it published."""
         self._root.make_folder()
-        for name in (self._root / _STAGED).children():
-            staged = self._root / _STAGED / name
-            if (staged / _READY).exists() and not (staged / _RECOVERED).exists():
-                self._publish(staged)
-                (staged / _RECOVERED).touch()
+        for staged in self._unpublished():
+            self._publish(staged)
+            (staged / _RECOVERED).touch()
+            self._tell_catalog()
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The current rows, none if the table is missing. `where` may name partition levels to skip folders."""
+        self._require_whole()
         if not self._has_partitions():
             return self.no_rows()
         rows = self._load([self.path])
         return (rows if where is None else rows.where(where)).select(*self.schema.names)
 
     def read_around(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that `rows` fall into."""
-        return self._read_folders(self._existing(self._folders_of(rows)))
+        """The stored rows that could have a key of `rows`: those of their partitions and their stretches of time."""
+        return self._read_spans(self._spans(rows, self._folder))
+
+    def read_keys(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that have a key of `rows`."""
+        return self._with_keys_of(self.read_around(rows), rows)
+
+    def read_intervals(self, rows: DataFrame, start: str, width: timedelta) -> DataFrame:
+        """The stored rows around the clock-aligned intervals that begin at `start`, from all shards of their periods."""
+        first = F.unix_micros(start)
+        hours = rows.select(F.explode(F.sequence(first, first + micros(width) - 1, F.lit(_HOUR))).alias("hour"))
+        ends = F.array(F.timestamp_micros("hour"), F.timestamp_micros(F.col("hour") + min(micros(width), _HOUR) - 1))
+        return self._read_spans(self._spans(hours.select(F.explode(ends).alias(self.instant)), self._levels[0]))
 
     def no_rows(self) -> DataFrame:
         """An empty DataFrame with the table's columns."""
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-        return self.spark.range(0).select(*nulls)
+        return self.spark.range(1).select(*nulls).limit(0)
 
     def upsert(self, batch: DataFrame, keep: Sequence[str] = ()) -> None:
         """Insert or overwrite the batch's rows, one per key. The columns in `keep` survive an overwrite."""
         self.merge(batch, partial(upsert, key=self.key, version=self.version, keep=keep))
 
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Store `combine(stored, batch)`, which must pass on unchanged the rows whose key only one side has.
+        """Replace the stored rows that have a key of the batch by `combine(those rows, batch)`.
 
-        Partitions in which the batch meets stored keys are rewritten; elsewhere its rows are simply appended.
+        Only partitions in which a stored row changes are rewritten. Other new rows are appended, and a replay writes
+        nothing. With no stored rows, `combine` must give the batch.
         """
         self.create()
         batch = self._conform(batch)
         if not self._has_partitions():
-            self._write(batch, "append")
+            self._write(self._placed(batch), "append")
+            self._tell_catalog()
             return
-        with cached(batch):
-            touched = self._folders_of(batch)
-            contested = self._contested(self._existing(touched), batch)
-            if contested:
-                self._rewrite(combine(self._read_folders(contested), batch.where(self._folder.isin(contested))))
-            if len(contested) < len(touched):
-                self._write(batch.where(~self._folder.isin(contested)), "append")
+        with cached(batch), (self._root / _STAGED).temporary_folder() as staged:
+            touched = self._spans(batch, self._folder)
+            with cached(self._with_keys_of(self._read_spans(touched), batch)) as met:
+                # Written out, because the files that the changes derive from are about to be replaced.
+                changes = materialise(changed_rows(met, self._conform(combine(met, batch))), (staged / "changes").path)
+            self._apply(changes)
+        self._tell_catalog(list(touched))
+
+    def compact(self, rows: DataFrame) -> None:
+        """Rewrite the partitions that `rows` fall into in few files. A stream's appends leave many small ones."""
+        self.create()
+        self._rewrite(self._read_folders(self._spans(rows, self._folder)))
+
+    def keep_current(self, catalog_name: str) -> None:
+        """Have every later merge add its partitions to this table of the catalog and refresh it."""
+        (self._root / _CATALOG_NAMES / catalog_name).touch()
+        self._tell_catalog()
+
+    def _apply(self, changes: DataFrame) -> None:
+        alters_stored = dict(changes.groupBy(self._folder).agg(F.max(F.col("n_before") > 0)).collect())
+        contested = [folder for folder, altered in alters_stored.items() if altered]
+        arriving = changes.select(F.inline(F.array_repeat(F.struct(*self.schema.names), F.col("n_after"))))
+        if contested:
+            leaving = changes.where("n_before > 0").select(F.struct("*").alias("old"))
+            same = reduce(and_, [F.col(name).eqNullSafe(F.col("old")[name]) for name in self.schema.names])
+            staying = self._read_folders(contested).join(leaving, same, "left_anti")
+            self._rewrite(staying.unionByName(arriving.where(self._folder.isin(contested))))
+        if len(contested) < len(alters_stored):
+            self._write(self._placed(arriving.where(~self._folder.isin(contested))), "append")
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Cast to the declared schema. An absent column is null, and a null in a required column fails the write."""
@@ -108,59 +149,97 @@ class KeyedTable:
             columns.append(f"{value} AS {field.name}")
         return rows.selectExpr(*columns)
 
-    def _contested(self, folders: list[str], batch: DataFrame) -> list[str]:
-        """Which of the folders hold a key of the batch. Small ones are rewritten unseen, which is quicker."""
-        if sum((self._root / folder).size() for folder in folders) <= self.rewrite_unseen_bytes:
-            return folders
-        return self._folders_of(self._read_folders(folders).join(batch, list(self.key), "left_semi"))
+    def _with_keys_of(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        return stored.join(rows.select(*self.key), list(self.key), "left_semi").select(*self.schema.names)
 
     def _rewrite(self, rows: DataFrame) -> None:
-        """Overwriting a partition is not atomic, so the rows are staged where `create` finds them after a stop."""
+        """Overwriting a partition is not atomic, so the rows are staged where `create` finds them after a stop.
+
+        They are staged as the table's writers get them, so publishing them needs no second shuffle.
+        """
         with (self._root / _STAGED).temporary_folder() as staged:
-            self._conform(rows).write.parquet((staged / "rows").path)
+            self._sorted(self._placed(rows)).write.parquet((staged / "rows").path)
             with staged.temporary_marker(_READY):
                 self._publish(staged)
 
     def _publish(self, staged: Location) -> None:
-        self._write(self.spark.read.schema(self.schema).parquet((staged / "rows").path), "overwrite")
+        rows = self.spark.read.schema(self.schema).parquet((staged / "rows").path)
+        self._write(rows.withColumns(dict(self.partitions)), "overwrite")
+
+    def _unpublished(self) -> list[Location]:
+        stages = [self._root / _STAGED / name for name in (self._root / _STAGED).children()]
+        return [staged for staged in stages if (staged / _READY).exists() and not (staged / _RECOVERED).exists()]
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        placed = (self.distribute or self._rebalance)(rows.withColumns(dict(self.partitions)))
-        writer = placed.sortWithinPartitions(*self.partitions, *(self.order or self.key)).write
+    def _require_whole(self) -> None:
+        if self._unpublished():
+            raise RuntimeError(f"{self.path} is in the middle of a merge; wait for its writer, or call create()")
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing keeps files few, and splits a large partition over as many tasks as it needs."""
+        rows = rows.withColumns(dict(self.partitions))
+        return self.distribute(rows) if self.distribute else rows.hint("rebalance", *self.partitions)
+
+    def _sorted(self, placed: DataFrame) -> DataFrame:
+        return placed.sortWithinPartitions(*self.partitions, *(self.order or self.key))
+
+    def _write(self, placed: DataFrame, mode: str) -> None:
         # Under the default attempt number, an append would also commit the task output that a killed one left.
-        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer = self._sorted(placed).write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.options(partitionOverwriteMode="DYNAMIC", **self.options).save(
             self.path, self.file_format, mode, list(self.partitions)
         )
 
-    def _rebalance(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing keeps files few, and splits a large partition over as many tasks as it needs."""
-        lane = F.pmod(F.xxhash64(*self.key), _WRITE_LANES)
-        return rows.withColumn("lane", lane).hint("rebalance", *self.partitions, "lane").drop("lane")
+    def _tell_catalog(self, folders: Sequence[str] | None = None) -> None:
+        """Make `folders`, or else all partitions, known under the table's names in this session's catalog."""
+        catalog = self.spark.catalog
+        for name in filter(catalog.tableExists, (self._root / _CATALOG_NAMES).children()):
+            if folders is None:
+                catalog.recoverPartitions(name)
+            elif folders:
+                specs = [re.sub(f"=({_PLAIN_VALUE})", r"='\1'", folder).replace("/", ", ") for folder in folders]
+                self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS " + " ".join(f"PARTITION ({spec})" for spec in specs))
+            catalog.refreshTable(name)
 
     @cached_property
     def _root(self) -> Location:
         return Location(self.spark, self.path)
 
     def _has_partitions(self) -> bool:
-        return any("=" in name for name in self._root.children())
+        return self._root.any_partition() is not None
 
     @cached_property
-    def _folder(self) -> Column:
-        levels = [F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in self.partitions.items()]
-        return F.concat_ws("/", *levels)
+    def _levels(self) -> list[Column]:
+        return [F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in self.partitions.items()]
 
-    def _folders_of(self, rows: DataFrame) -> list[str]:
-        folders = [folder for (folder,) in rows.select(self._folder).distinct().collect()]
-        plain = "/".join(f"{name}={_PLAIN_VALUE}" for name in self.partitions)
-        if odd := [folder for folder in folders if not re.fullmatch(plain, folder)]:
+    @cached_property
+    def _folder(self) -> Column:
+        return F.concat_ws("/", *self._levels)
+
+    def _spans(self, rows: DataFrame, folder: Column) -> dict[str, tuple[int, int]]:
+        """The folders that `rows` fall into, each with their first and last instant there in microseconds."""
+        moment = F.unix_micros(self.instant) if self.instant else F.lit(0)
+        spans = dict(rows.groupBy(folder).agg(F.struct(F.min(moment), F.max(moment))).collect())
+        plain = "/?".join(f"({name}={_PLAIN_VALUE})?" for name in self.partitions)
+        if odd := [name for name in spans if not re.fullmatch(plain, name)]:
             raise ValueError(f"not a valid partition of {self.path}: {odd[0]!r}")
-        return folders
-
-    def _existing(self, folders: Sequence[str]) -> list[str]:
-        return [folder for folder in folders if (self._root / folder).exists()]
-
-    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+        return spans
+
+    def _read_spans(self, spans: Mapping[str, tuple[int, int]]) -> DataFrame:
+        self._require_whole()
+        existing = [folder for folder in spans if (self._root / folder).exists()]
+        rows, ranges = self._read_folders(existing), sorted(spans[folder] for folder in existing)
+        if not self.instant or not ranges:
+            return rows
+        step = math.ceil(len(ranges) / _SCAN_RANGES)
+        joined = [(ranges[at][0], max(last for _, last in ranges[at : at + step])) for at in range(0, len(ranges), step)]
+        return rows.where(reduce(or_, [self._during(first, last) for first, last in joined]))
+
+    def _during(self, first: int, last: int) -> Column:
+        """Spark passes a scan's bounds through the Julian calendar, which lacks some old days, so none is before 1970."""
+        until = F.col(self.instant) <= F.timestamp_micros(F.lit(max(last, 0)))
+        return until if first < 0 else until & (F.col(self.instant) >= F.timestamp_micros(F.lit(first)))
+
+    def _read_folders(self, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in folders]
         return self._load(paths).select(*self.schema.names) if paths else self.no_rows()
 

@@ -1,7 +1,9 @@
-"""Streams of messages as `(seq, value)`, where a higher `seq` means a later arrival."""
+"""Streams of messages as `(seq, value)`, where a higher `seq` means a later arrival in the same source."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,36 +11,63 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.schemas import MESSAGES
+from tickloom.sources.folders import Location
 
 _MAX_TOPIC_PARTITIONS = 2**16
 
+FILES_PER_BATCH = 1_000
+RECORDS_PER_BATCH = 50_000_000
 
-def open_topic(spark: SparkSession, source: str) -> DataFrame:
-    """Stream `kafka://<servers>/<topic>`, or else the Parquet messages at a path."""
-    address = urlsplit(source)
-    if address.scheme == "kafka":
-        return kafka_stream(spark, address.netloc, address.path.lstrip("/"))
-    return file_stream(spark, source)
+
+@dataclass(frozen=True)
+class Topic:
+    """A source: `kafka://<servers>/<topic>`, or the path of Parquet files, which are read in the order they landed.
+
+    `batch_size` bounds a delivery, in records for Kafka and else in files. A backlog is still consumed whole, in as
+    many deliveries as it takes, and progress is recorded after each. `options` go to Spark's reader.
+    """
+
+    address: str
+    batch_size: int | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    def open(self, spark: SparkSession, schema: StructType = MESSAGES) -> DataFrame:
+        """The stream from its earliest record. `schema` is that of the files."""
+        if urlsplit(self.address).scheme == "kafka":
+            return kafka_messages(spark.readStream.load(format="kafka", **self.kafka_options()))
+        return file_stream(spark, self.address, schema, self.batch_size or FILES_PER_BATCH, self.options)
+
+    def kafka_options(self) -> dict[str, str]:
+        """The settings for Spark's Kafka connector, which must be on the class path."""
+        address = urlsplit(self.address)
+        return {
+            "kafka.bootstrap.servers": address.netloc,
+            "subscribe": address.path.lstrip("/"),
+            "startingOffsets": "earliest",
+            "maxOffsetsPerTrigger": str(self.batch_size or RECORDS_PER_BATCH),
+            **self.options,
+        }
 
 
 def file_stream(
-    spark: SparkSession, path: str, schema: StructType = MESSAGES, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType = MESSAGES,
+    files_per_batch: int | None = None,
+    options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Stream a Parquet file, or a folder into which Parquet files arrive, from its earliest record."""
-    parent, slash, name = path.rstrip("/").rpartition("/")
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source takes a single file only when it is named by a pattern.
+    reader = reader.options(**(options or {}))
+    if Location(spark, path).is_folder():
+        return reader.parquet(path)
+    # The file source takes a single file, or a folder that is yet to come, only when it is named by a pattern.
+    parent, slash, name = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 
-def kafka_stream(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
-    """Stream a Kafka topic from its earliest record. Spark's Kafka connector must be on the class path."""
-    settings = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest", **options}
-    return kafka_messages(spark.readStream.load(format="kafka", **settings))
-
-
 def kafka_messages(records: DataFrame) -> DataFrame:
     """Kafka records as messages. `seq` is unique in the topic and follows the order within each partition.
 

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tickloom import schemas
 from tickloom.functions.times import instant, local_clock, local_date, seoul_midnight
-from tickloom.session import materialise
+from tickloom.session import cached, materialise
 from tickloom.sources.archives import CloseExport, ForecastArchive, QuoteArchive
 from tickloom.sources.folders import Location
 from tickloom.sources.keyed_table import KeyedTable
@@ -28,22 +28,47 @@ PERIODS = {
     "month": lambda ts: F.trunc(local_date(ts), "month"),
 }
 
+# The folder level below a period says how many shards there are, as in `shard_of_8=3`.
+_SHARD_LEVEL = "shard_of_"
+
+# A quarantine has a folder for every 2^40 arrival numbers, which is 17 million offsets of a Kafka topic.
+_QUARANTINE_BITS = 40
+
+
+@dataclass(frozen=True)
+class Closes:
+    """Each day's closing tick, together with the daily series that the models and the spot view read."""
+
+    ticks: KeyedTable
+    series: KeyedTable
+
+    def upsert(self, closes: DataFrame) -> None:
+        """Store the closes that are not older than the stored ones, and copy those days' prices into the series."""
+        with cached(closes):
+            self.ticks.upsert(closes)
+            self.series.upsert(self.ticks.read_keys(closes))
+
+    def read(self) -> DataFrame:
+        return self.ticks.read().drop(*schemas.VERSION)
+
 
 @dataclass(frozen=True)
 class Warehouse:
     """A root folder on any file system that all executors can reach.
 
-    `tick_period` is the Seoul period by which new tick-level tables are partitioned. A short one keeps rewrites small
-    on a busy feed, and a long one avoids tiny files on a quiet one. An existing table keeps its own period.
+    New tick-level tables have a folder per Seoul `tick_period`, and in it `tick_shards` folders by a hash of the key. A
+    correction rewrites one of those, so short periods and many shards suit a busy feed; the opposite avoids tiny files
+    on a quiet one. An existing table keeps its own layout.
     """
 
     spark: SparkSession
     root: str
     tick_period: str = "day"
+    tick_shards: int = 8
 
     def __post_init__(self) -> None:
-        if self.tick_period not in PERIODS:
-            raise ValueError(f"tick_period must be one of {list(PERIODS)}, not {self.tick_period!r}")
+        if self.tick_period not in PERIODS or self.tick_shards < 1:
+            raise ValueError(f"tick_period must be one of {list(PERIODS)}, and tick_shards at least 1")
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
@@ -54,12 +79,12 @@ class Warehouse:
 
     def rates(self, name: str = "rates", key: Sequence[str] = schemas.RATE_KEY) -> KeyedTable:
         """Ticks by instant and pair. With `key=("ts",)` an instant holds one tick, whatever its pair."""
-        return self._table(name, schemas.with_arrival(schemas.RATES), key, self._by_period(name, "ts"), ["seq"])
+        return self._tick_table(name, schemas.with_source(schemas.RATES), key, "ts", schemas.VERSION)
 
     def rates_since(self, day: date) -> DataFrame:
         """The stored ticks from a Seoul day on. Older partitions are not opened."""
         table = self.rates()
-        (level,) = table.partitions
+        level = next(iter(table.partitions))
         start = instant(seoul_midnight(day))
         return table.read(F.col(level) >= PERIODS[level.removeprefix("kst_")](start)).where(F.col("ts") >= start)
 
@@ -69,10 +94,11 @@ class Warehouse:
     def point_predictions(self) -> KeyedTable:
         return self._table("point_predictions", schemas.POINT_PREDICTIONS, ["ts"], _by_month(local_date("ts")))
 
-    def daily_closes(self) -> KeyedTable:
+    def daily_closes(self) -> Closes:
         """Each day's closing tick, which only a later instant or a later correction of its own can replace."""
-        schema = schemas.with_arrival(schemas.DAILY_CLOSES)
-        return self._table("daily_closes", schema, schemas.DAY_KEY, _by_month("kst_date"), ["ts", "seq"])
+        schema, version = schemas.with_source(schemas.DAILY_CLOSES), ["ts", *schemas.VERSION]
+        ticks = self._table("daily_closes", schema, schemas.DAY_KEY, _by_month("kst_date"), version)
+        return Closes(ticks, self.daily_series())
 
     def daily_series(self) -> KeyedTable:
         """The daily prices that models train on and are scored against."""
@@ -83,19 +109,30 @@ class Warehouse:
         folders = {"bucket": F.col("bucket"), **_by_month("kst_date")}
         return self._table("forecasts", schemas.with_arrival(schemas.FORECASTS), schemas.FORECAST_KEY, folders, ["seq"])
 
+    def forecasts_since(self, day: date) -> DataFrame:
+        """The stored forecasts for a day and later. Earlier months are not opened."""
+        return self.forecasts().read(F.col("kst_month") >= day.replace(day=1)).where(F.col("kst_date") >= day)
+
     def live_bars(self, width: str) -> KeyedTable:
         """Bars in the form that later ticks can be added to."""
-        name = f"bars_{width}"
-        return self._table(name, schemas.LIVE_BARS, schemas.BAR_KEY, self._by_period(name, "bar_start"))
+        return self._tick_table(f"bars_{width}", schemas.LIVE_BARS, schemas.BAR_KEY, "bar_start")
 
     def aggregates(self, width: str) -> KeyedTable:
         """The close, price sum and tick count of every interval of one width."""
-        name = f"aggregates_{width}"
-        return self._table(name, schemas.AGGREGATES, schemas.BAR_KEY, self._by_period(name, "bar_start"))
+        return self._tick_table(f"aggregates_{width}", schemas.AGGREGATES, schemas.BAR_KEY, "bar_start")
+
+    def bar_minutes(self) -> KeyedTable:
+        """The minutes from which the published bars are rolled up."""
+        return self._tick_table("bar_minutes", schemas.BAR_PARTS, schemas.BAR_KEY, "bar_start")
+
+    def published_bars(self) -> KeyedTable:
+        """The newest version of every bar, of any width, in which a clean tick has arrived."""
+        return self._tick_table("published_bars", schemas.PUBLISHED_BARS, ("width", *schemas.BAR_KEY), "bar_start")
 
     def quarantine(self, stream: str) -> KeyedTable:
-        """A stream's rejected messages, in a folder for each delivery that had any."""
-        return self._table(f"quarantine/{stream}", schemas.REJECTED_MESSAGES, ["seq"], {"delivery": F.col("delivery")})
+        """A stream's rejected messages, each once however often it is delivered."""
+        folders = {"seq_range": F.shiftright("seq", _QUARANTINE_BITS)}
+        return self._table(f"quarantine/{stream}", schemas.REJECTED_MESSAGES, ["seq", "digest"], folders)
 
     def quote_archive(self) -> QuoteArchive:
         return QuoteArchive(self.spark, self.path("archive/quotes"))
@@ -124,10 +161,23 @@ class Warehouse:
     ) -> KeyedTable:
         return KeyedTable(self.spark, self.path(name), schema, key, partitions, version)
 
-    def _by_period(self, name: str, ts: str) -> dict[str, Column]:
-        levels = {folder.partition("=")[0] for folder in Location(self.spark, self.path(name)).children()}
-        period = next((period for period in PERIODS if f"kst_{period}" in levels), self.tick_period)
-        return {f"kst_{period}": PERIODS[period](ts)}
+    def _tick_table(
+        self, name: str, schema: StructType, key: Sequence[str], ts: str, version: Sequence[str] = ()
+    ) -> KeyedTable:
+        period, shards = self._layout(name)
+        folders = {f"kst_{period}": PERIODS[period](ts)}
+        if shards > 1:
+            folders[f"{_SHARD_LEVEL}{shards}"] = F.pmod(F.hash(*key), shards)
+        order = list(dict.fromkeys([ts, *key]))
+        return KeyedTable(self.spark, self.path(name), schema, key, folders, version, instant=ts, order=order)
+
+    def _layout(self, name: str) -> tuple[str, int]:
+        """The period and the number of shards that a table's folders show, or those for new tables."""
+        root = Location(self.spark, self.path(name))
+        if not (period := root.any_partition()):
+            return self.tick_period, self.tick_shards
+        shard = (root / period).any_partition() or "1"
+        return period.partition("=")[0].removeprefix("kst_"), int(shard.partition("=")[0].removeprefix(_SHARD_LEVEL))
 
 
 # The tables that can be loaded from a data folder and that the catalog publishes.

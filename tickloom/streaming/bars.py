@@ -1,28 +1,36 @@
-"""Bars and aggregates from the JSON topic. The three streams differ in how they treat late and repeated ticks."""
+"""Bars and aggregates from the JSON topic or from its clean output.
+
+The three streams differ in how they treat late and repeated ticks.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.times import SEOUL_OFFSET, interval_start
+from tickloom.functions.times import SEOUL_OFFSET, interval_start, micros
 from tickloom.operators.bars import (
     WIDTHS,
     add_partial_bars,
     finished_bars,
+    intervals_of,
     partial_bars,
     roll_up,
     ticks_as_aggregates,
 )
 from tickloom.operators.merge import last_arrivals
-from tickloom.operators.ticks import accepted, check_json
+from tickloom.operators.ticks import json_ticks
 from tickloom.schemas import BARS
 from tickloom.session import cached
 from tickloom.sources.keyed_table import KeyedTable
-from tickloom.streaming.running import for_each_delivery, start
+from tickloom.streaming.running import for_each_delivery, start, with_generation
+
+# Spark's watermark starts at 1970, so windows are taken this many whole days later, which is after 1970 for any tick.
+_WINDOW_DELAY = micros(timedelta(days=720_000))
 
 
 def keep_live_bars(
@@ -39,7 +47,7 @@ def keep_live_bars(
         partials = partial_bars(ticks, interval_start("ts", WIDTHS[width]).alias("bar_start"))
         bars.merge(partials.withColumn("delivery", F.lit(number)), add_partial_bars)
 
-    return for_each_delivery(accepted(check_json(messages)), store, checkpoint, every)
+    return for_each_delivery(json_ticks(messages), store, checkpoint, every)
 
 
 def publish_closed_bars(
@@ -56,9 +64,10 @@ def publish_closed_bars(
     """
     span = WIDTHS[width]
     length, shift = (f"{part.total_seconds():.0f} seconds" for part in (span, -SEOUL_OFFSET % span))
-    ticks = accepted(check_json(messages)).withWatermark("ts", lateness)
-    partials = partial_bars(ticks, F.window("ts", length, startTime=shift))
-    bars = finished_bars(partials.withColumn("bar_start", F.col("window.start")))
+    delayed = json_ticks(messages).withColumn("ts", F.timestamp_micros(F.unix_micros("ts") + _WINDOW_DELAY))
+    partials = partial_bars(delayed.withWatermark("ts", lateness), F.window("ts", length, startTime=shift))
+    bar_start = F.timestamp_micros(F.unix_micros("window.start") - _WINDOW_DELAY)
+    bars = finished_bars(partials.withColumn("bar_start", bar_start))
     return start(bars.writeStream.outputMode("append").format("parquet").option("path", path), checkpoint, every)
 
 
@@ -84,11 +93,12 @@ def keep_aggregates(
 
     def store(delivery: DataFrame, _: int) -> None:
         with cached(last_arrivals(delivery, ticks.key)) as arrived:
-            ticks.upsert(arrived)
-            finer = ticks_as_aggregates(ticks.read_around(arrived))
+            ticks.upsert(with_generation(arrived, checkpoint))
+            finer = ticks
             for width in sorted(aggregates, key=WIDTHS.get):
-                touched = arrived.select("pair", interval_start("ts", WIDTHS[width]).alias("bar_start")).distinct()
-                aggregates[width].upsert(roll_up(finer, WIDTHS[width], touched))
-                finer = aggregates[width].read_around(touched)
+                span, touched = WIDTHS[width], intervals_of(arrived, WIDTHS[width])
+                parts = finer.read_intervals(touched, "bar_start", span)
+                aggregates[width].upsert(roll_up(ticks_as_aggregates(parts) if finer is ticks else parts, span, touched))
+                finer = aggregates[width]
 
-    return for_each_delivery(accepted(check_json(messages)), store, checkpoint, every)
+    return for_each_delivery(json_ticks(messages), store, checkpoint, every)

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from tickloom.functions.times import local_date
 from tickloom.operators.ticks import check_json
 from tickloom.schemas import DAY, INSTANT, LONG, PRICE, TEXT, optional
+from tickloom.sources.topics import Topic
 from tickloom.streaming.running import start
 
 _CLEAN = optional(ts=INSTANT, kst_date=DAY, pair=TEXT, price=PRICE)
@@ -36,5 +37,13 @@ def clean_ticks(messages: DataFrame, path: str, checkpoint: str, every: str | No
 
 def read_output(spark: SparkSession, path: str, output: str) -> DataFrame:
     """The committed rows of the 'clean' or the 'rejected' output."""
-    schema = StructType(optional(seq=LONG) + _OUTPUTS[output] + optional(output=TEXT))
-    return spark.read.schema(schema).parquet(path).where(F.col("output") == output).drop("output")
+    return spark.read.schema(_schema(output)).parquet(path).where(F.col("output") == output).drop("output")
+
+
+def clean_topic(spark: SparkSession, topic: Topic) -> DataFrame:
+    """The clean ticks that `clean_ticks` commits at the topic's address, as a stream for the next stage."""
+    return topic.open(spark, _schema("clean")).where(F.col("output") == "clean").drop("output")
+
+
+def _schema(output: str) -> StructType:
+    return StructType(optional(seq=LONG) + _OUTPUTS[output] + optional(output=TEXT))

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tickloom.sources.folders import Location
+
 
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     """Poll forever at the interval `every`, such as '1 minute'; without one, stop once caught up."""
@@ -14,6 +18,18 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> Strea
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def with_generation(rows: DataFrame, checkpoint: str) -> DataFrame:
+    """Add the `generation` of a stream's source: the time at which its checkpoint was first used, which that remembers.
+
+    Arrival numbers count only within one source. A new or recreated source needs a new checkpoint, and so its ticks
+    overwrite those of earlier sources however low their numbers are.
+    """
+    record = Location(rows.sparkSession, checkpoint) / "generation"
+    if not record.children():
+        (record / str(time.time_ns())).touch()
+    return rows.withColumn("generation", F.lit(min(map(int, record.children()))))
+
+
 def for_each_delivery(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
