@@ -6,9 +6,10 @@ import csv
 import os
 from decimal import Decimal
 
-from tests.builders import INF, NAN, data_files, day, frame, tuples, utc
+from tests.builders import INF, NAN, daily_table, data_files, day, frame, tuples, utc
 from tickloom.functions.times import seoul_midnight
 from tickloom.operators import archive
+from tickloom.plans import history
 from tickloom.plans.maintenance import daily_maintenance, export_recent_daily
 from tickloom.plans.saving import archive_forecasts
 from tickloom.schemas import ARCHIVE_OBJECTS, FORECAST_BATCHES, RATES
@@ -93,3 +94,40 @@ def test_only_complete_lines_of_finished_files_are_history(spark):
     ]
     assert tuples(archive.archive_retention(objects, day(190)), "status", "n_objects", "n_rows") == [("kept", 2, 4)]
     assert tuples(archive.archive_retention(objects, day(191)), "status") == [("expired",)]
+
+
+def write_quotes(spark, warehouse, *quotes: tuple[str, str, float]) -> None:
+    rows = [(1, utc(run), utc(run), pair, price) for run, pair, price in quotes]
+    warehouse.quote_archive().write(frame(spark, rows, "run_id long, run_ts timestamp, ts timestamp, pair string, price double"))
+
+
+def test_quote_files_have_three_columns_and_a_rerun_replaces_only_its_own(spark, warehouse):
+    write_quotes(spark, warehouse, ("2025-01-02T00:05", "A", 1.5), ("2025-01-02T00:06", "A", 2.5))
+    other, _ = data_files(warehouse.path("archive/quotes"))
+    write_quotes(spark, warehouse, ("2025-01-02T00:06", "B", 3.5))
+    kept, replaced = data_files(warehouse.path("archive/quotes"))
+    assert kept == other and replaced.parent.name == "run_time=090600"
+    assert replaced.read_text().splitlines() == ["ts_utc,pair,price", "2025-01-02 00:06:00.000000+00:00,B,3.5"]
+
+
+def test_rates_are_restored_from_old_and_new_files_that_have_not_expired(spark, warehouse):
+    write_quotes(spark, warehouse, ("2025-01-01T14:59", "EXPIRED", 1.0), ("2025-01-01T15:00", "NEW", 1.0000005))
+    bodies = {
+        "2025/01/02/yf_daily_000000.csv": "ts_utc,pair,price\n2025-01-03,HIDDEN,1",
+        "2025/01/03/yf_daily_090000.csv": "ts_utc,pair,price\n2025-01-03,OLD,1\n2025-01-03,OLD,2\n2025-01-03,OLD,1e6",
+    }
+    existing = frame(spark, [(key, RUN, 1, body) for key, body in bodies.items()], ARCHIVE_OBJECTS)
+    warehouse.rates().upsert(frame(spark, [(utc("2025-01-03"), "OLD", Decimal(7))], RATES))
+    for outcome in ("restored", "same"):
+        found = history.restore_rates(warehouse, day(12), existing, days=10)
+        assert tuples(found, "pair", "price", "outcome") == [("NEW", Decimal("1.000001"), outcome), ("OLD", 2, "differs")]
+        assert tuples(warehouse.rates().read(), "pair", "price") == [("NEW", Decimal("1.000001")), ("OLD", 7)]
+
+
+def test_the_warehouses_own_files_are_scored_and_hide_older_objects(spark, warehouse):
+    archive_forecasts(warehouse, results(spark, (1, "A", [110.0, INF])), RUN)
+    body = "kst_date,pair,model,y_pred\n2025-01-10,A,{},150"
+    objects = [(f"2025/01/10/forecast_A_{model}.csv", RUN, 1, body.format(model)) for model in ("gru", "arima")]
+    daily, existing = daily_table(spark, A=[100.0] * 11), frame(spark, objects, ARCHIVE_OBJECTS)
+    assert tuples(history.score_archive(warehouse, daily)) == [("gru", 0, 1, 10.0, 0, None)]
+    assert tuples(history.score_archive(warehouse, daily, existing), "model", "mape") == [("arima", 50.0), ("gru", 10.0)]

@@ -6,7 +6,7 @@ import json
 
 import pytest
 
-from tests.builders import day, land, numbered, random_walk, tuples
+from tests.builders import data_files, day, land, numbered, random_walk, tuples
 from tickloom.cli import build_parser, main
 from tickloom.commands import COMMANDS
 from tickloom.schemas import FORECAST_BATCHES
@@ -41,6 +41,25 @@ def test_from_ticks_to_a_healthy_dashboard(run, warehouse, tmp_path):
     summary = run(f"health --as-of {day(46)} --pair USDKRW").split("summary")[1].splitlines()
     checks = {name.strip(): value.strip() for name, value in zip(summary[2].split("|"), summary[4].split("|"))}
     assert [checks[name] for name in ("covered_days", "latest_rows", "files_today")] == ["1", "48", "12"]
+    assert "arimah3" in run(f"forecast --models arima --horizons 3 --run-ts {day(46)}T00:07")
+
+
+def test_a_daily_cycle_lets_ticks_win_and_can_be_repeated(run, warehouse, tmp_path):
+    download = tmp_path / "landed/run_id=7/provider=primary/symbol=KRW%3DX/1.csv"
+    download.parent.mkdir(parents=True)
+    download.write_text("Date,Close\n2025-01-11,1400.5\n")
+    land(tmp_path / "ticks", numbered(f"USDKRW,{1300 + number},{day(number)}T00:07" for number in range(1, 13)))
+    cycle = f"cycle --source {tmp_path}/ticks --downloads {tmp_path}/landed --run-id 7 --database cycled --run-ts"
+
+    assert run(f"{cycle} {day(12)}T00:07") == run(f"{cycle} {day(12)}T00:07")
+    assert tuples(warehouse.forecasts().read().select("y_true").distinct()) == [(1312,)]
+    (quotes,) = data_files(warehouse.path("archive/quotes"))
+    assert quotes.read_text().splitlines()[0] == "ts_utc,pair,price"
+
+    land(tmp_path / "ticks", [(20, f"USDKRW,1350,{day(13)}")])
+    run(f"closes --source {tmp_path}/ticks")
+    assert tuples(warehouse.spark.table("cycled.forecast_with_spot"), "kst_date", "spot") == [(day(13), 1350)]
+    assert "arimah7" in run("score")
 
 
 def test_from_a_download_to_a_forecast(run, warehouse, tmp_path):
@@ -63,6 +82,11 @@ def test_a_named_query_can_be_written_out(spark, snapshot, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).columns == ["bucket", "model", "n_rows", "min_d", "max_d"]
 
 
+def test_a_named_query_takes_a_date(spark, snapshot, tmp_path):
+    main(f"query --name forecast_coverage --data {snapshot} --as-of 2025-01-14 --output {tmp_path}/out".split())
+    assert tuples(spark.read.parquet(f"{tmp_path}/out"), "kst_date")[0] == (day(1),)
+
+
 def test_every_stream_command_writes_its_output(run, warehouse, tmp_path):
     ticks = [json.dumps({"pair": "A", "price": 1, "ts": f"2025-01-02T0{hour}:00Z"}) for hour in (0, 1)]
     land(tmp_path / "json", numbered(ticks))
@@ -70,12 +94,12 @@ def test_every_stream_command_writes_its_output(run, warehouse, tmp_path):
     land(tmp_path / "results", [(1, "A", "gru", 1, day(2), 1.0, [2.0])], FORECAST_BATCHES)
     outputs = {
         f"ingest --source {tmp_path}/lines --by-instant --free-form": "rates_by_instant",
-        f"closes --source {tmp_path}/lines --free-form": "daily_closes",
+        f"closes --source {tmp_path}/lines --free-form": "daily_series",
         f"clean --source {tmp_path}/json": "json_ticks",
         f"live-bars --source {tmp_path}/json --width 1d": "bars_1d",
-        f"closed-bars --source {tmp_path}/json": "closed_bars_5m",
-        f"aggregate --source {tmp_path}/json --widths 5m": "aggregates_5m",
-        f"save-results --results {tmp_path}/results": "forecasts",
+        f"closed-bars --source {tmp_path}/json --source-options maxFileAge=30d": "closed_bars_5m",
+        f"aggregate --source {warehouse.path('json_ticks')} --cleaned --widths 5m": "aggregates_5m",
+        f"save-results --batch-size 5 --source {tmp_path}/results": "forecasts",
     }
     for line, output in outputs.items():
         run(line)

@@ -125,11 +125,12 @@ def test_requests_fail_alone_and_are_modelled_with_their_own_settings(spark, war
         (7, None, "lstm", 1, 12, 4, INF),
         (8, None, "lstm", 1, 2**31 - 1),
         (9, "UNKNOWN", "arima"),
+        (10, None, "gru", 1, 12, 4, 1e30),
     ]
     run = forecasting.run_forecast_requests(warehouse, daily, frame(spark, asked, FORECAST_REQUESTS), RUN)
 
     failed = [(5, "bad_model"), (6, "bad_setting"), (7, "bad_setting"), (8, "too_short"), (9, "too_short")]
-    assert tuples(run.forecasts.where("step = 0"), "request_id", "status") == failed
+    assert tuples(run.forecasts.where("step = 0"), "request_id", "status") == [*failed, (10, "diverged")]
     series = load_series(daily, "USDKRW")
     expected = {
         2: recurrent.train_recursive(series, "gru", 1, QUICK).forecast(),
@@ -143,3 +144,26 @@ def test_requests_fail_alone_and_are_modelled_with_their_own_settings(spark, war
     winner = expected[2].first().y_pred
     assert stored_row(table, "gru") == (winner, 1390, RUN)
     assert tuples(warehouse.forecast_archive().read().where("model = 'gru'"), "y_pred") == [(winner,)]
+
+
+def test_both_batches_store_exactly_what_each_single_model_predicts(warehouse, daily):
+    series, values = load_series(daily, "USDKRW"), ("kst_date", "y_pred")
+    alone = {cell: recurrent.train_recursive(series, cell, 7, QUICK).forecast() for cell in ("lstm", "gru")}
+    alone |= {"arima": arima.forecast(series), "dlinear": linear.forecast_direct(series, [7], QUICK)}
+    for job, suffix in ((forecasting.forecast_all_horizons, "h7"), (forecasting.legacy_forecast_job, "")):
+        week = tuples(job(warehouse, daily, RUN, "USDKRW", horizons=[7], training=QUICK).forecasts, "model", *values)
+        bases = sorted(alone if suffix else forecasting.LEGACY_MODELS)
+        assert week == [(base + suffix, *row) for base in bases for row in tuples(alone[base], *values)]
+
+
+def test_a_backfill_predicts_what_the_batch_would_have_and_leaves_stored_rows(warehouse, table, daily):
+    gaps = forecasting.backfill_forecasts(warehouse, daily, day(62), RUN, 3, "USDKRW", QUICK)
+    outcomes = tuples(gaps.groupBy("kst_date", "status", "n_prices").count())
+    assert outcomes == [(day(60), "filled", 59, 4), (day(61), "filled", 60, 2), (day(62), "no_close", 60, 4)]
+
+    back_then = grid.forecast_grid(daily.where(daily.kst_date < day(60)).where("pair = 'USDKRW'"), horizons=[1], training=QUICK)
+    stored = table.read().where(f"kst_date = '{day(60)}'")
+    assert tuples(stored, "model", "y_true", "y_pred") == tuples(back_then, "base", "y_true", "y_pred")
+    assert stored_row(table, "gru") == (1400, 1390, EARLIER)
+    again = forecasting.backfill_forecasts(warehouse, daily, day(62), RUN, 3, "USDKRW", QUICK)
+    assert tuples(again, "status") == [("no_close",)] * 4 and table.read().count() == 3 + 6

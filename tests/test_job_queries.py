@@ -15,6 +15,8 @@ EXPECTED = {
     forecasting.direct_linear_job: forecasting_sql.DIRECT_LINEAR_ROWS_DUE,
     forecasting.run_forecast_requests: forecasting_sql.REQUEST_ROWS_DUE,
     forecasting.ticks_to_dashboard: forecasting_sql.DASHBOARD_ROWS_DUE,
+    forecasting.daily_cycle: forecasting_sql.DAILY_CYCLE_ROWS_DUE,
+    forecasting.backfill_forecasts: forecasting_sql.BACKFILL_ROWS_DUE,
 }
 
 

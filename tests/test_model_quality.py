@@ -11,7 +11,10 @@ import pytest
 
 from tests import brute_force
 from tests.compare import run_sql, side_by_side
+from tickloom.models import linear
+from tickloom.operators.series import load_series
 from tickloom.queries import models
+from tickloom.sources.inputs import read_table
 
 RECURSIVE = [models.forecast_lstm, models.forecast_gru]
 STACKED = [models.forecast_lstm_direct, models.forecast_gru_direct]
@@ -27,6 +30,10 @@ class Series(NamedTuple):
 
 @pytest.fixture(scope="module")
 def series(snapshot) -> dict[str, Series]:
+    return read_series(snapshot)
+
+
+def read_series(snapshot: str) -> dict[str, Series]:
     sql = """
         SELECT pair, list(kst_date ORDER BY kst_date) AS dates, list(price ORDER BY kst_date) AS prices
         FROM daily_series WHERE isfinite(price) GROUP BY pair"""
@@ -37,7 +44,7 @@ def series(snapshot) -> dict[str, Series]:
 def networks(spark, snapshot) -> dict:
     """The rows of the queries that train networks. Each mostly waits for its longest series, so they run together."""
     queries = [models.holdout_predictions, *RECURSIVE, *STACKED, models.forecast_lstm_single_window]
-    return side_by_side(lambda query: query(spark, snapshot).collect(), queries)
+    return side_by_side(lambda query: query(spark, snapshot).collect(), [models.recurrent_training_curve, *queries])
 
 
 def by_pair(rows: list, series: dict[str, Series], shortest: int, order: str = "step") -> list[tuple[Series, list]]:
@@ -166,6 +173,35 @@ def test_held_out_predictions_beat_the_mean(networks, series):
         assert np.mean(better) > 0.5, model
 
 
+def test_the_linear_backtest_beats_the_mean_for_most_of_over_thirty_pairs(spark, data_root):
+    large = str(data_root / "sf0.1")
+    result, better = linear.backtest(load_series(read_table(spark, large, "daily_series"))).collect(), []
+    for one, rows in by_pair(result, read_series(large), 98, "kst_date"):
+        mu, _ = brute_force.scaler(one.prices, "train")
+        if one.moves():
+            better.append(unexplained(column(rows, "y_pred") - mu, column(rows, "spot") - mu) < 1)
+    assert len(better) >= 30 and np.mean(better) > 0.5
+
+
+@pytest.mark.parametrize("model", ["lstm", "gru"])
+def test_recurrent_curves_fall_and_end_at_the_backtest(networks, series, model):
+    curves, backtests = (
+        [row for row in networks[query].result() if row.model == model]
+        for query in (models.recurrent_training_curve, models.holdout_predictions)
+    )
+    final = {rows[0].pair: column(rows, "y_pred") for _, rows in by_pair(backtests, series, 98, "kst_date")}
+    improved = []
+    for one, rows in by_pair(curves, series, 98, "epoch"):
+        mu, sigma = brute_force.scaler(one.prices, "train")
+        _, y, n_train = brute_force.windows((one.prices - mu) / sigma, 96, 1)
+        assert [row.epoch for row in rows] == list(range(20, 201, 20))
+        assert column(rows, "mse") == pytest.approx(((column(rows, "z_pred") - y[n_train:, 0]) ** 2).mean(axis=1))
+        assert np.array(rows[-1].z_pred) * sigma + mu == pytest.approx(final[rows[0].pair], rel=1e-9)
+        if one.moves():
+            improved.append(rows[-1].train_mse < min(rows[0].train_mse, 0.5 * np.mean(y[:n_train] ** 2)))
+    assert np.mean(improved) >= 0.9
+
+
 def is_most_likely(changes: np.ndarray, phi: float, theta: float) -> bool:
     grid = np.linspace(-0.95, 0.95, 9)
     rivals = [brute_force.arma_log_likelihood(changes, other_phi, other) for other_phi in grid for other in grid]

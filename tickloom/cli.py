@@ -18,6 +18,7 @@ from tickloom.models.training import DEFAULT_TRAINING, Training
 from tickloom.operators.bars import WIDTHS
 from tickloom.queries import all_queries
 from tickloom.session import build_session
+from tickloom.sources.topics import Topic
 from tickloom.sources.warehouse import CORE_TABLES, PERIODS, Warehouse
 
 _REQUIRED = inspect.Parameter.empty
@@ -33,16 +34,24 @@ def moment(text: str) -> datetime:
     return as_instant(datetime.fromisoformat(text))
 
 
+def setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 OPTIONS = {
     "warehouse": {"help": "root folder of the tables, archives and checkpoints"},
     "tick_period": {"choices": PERIODS, "help": "partition period of new tick-level tables"},
+    "tick_shards": {"type": positive, "help": "folders per period of new tick-level tables"},
     "rows": {"type": positive, "help": "rows to print per result"},
     "data": {"help": "folder with one <table>.parquet per table"},
     "tables": {"nargs": "+", "choices": CORE_TABLES, "help": "tables to load"},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
     "output": {"help": "new folder to write the result to as Parquet, instead of printing it"},
     "source": {"help": "folder of Parquet messages, or kafka://<servers>/<topic>"},
-    "results": {"help": "folder into which trainer results arrive as Parquet files"},
+    "batch_size": {"type": positive, "help": "most files, or Kafka records, per delivery; all are still consumed"},
+    "source_options": {"nargs": "+", "type": setting, "metavar": "KEY=VALUE", "help": "options for Spark's reader"},
+    "cleaned": {"action": "store_true", "help": "the source is the output of the clean command"},
     "checkpoint": {"help": "where to record progress, if not in the warehouse"},
     "every": {"help": "poll forever at this interval, such as '1 minute', instead of stopping once caught up"},
     "by_instant": {"action": "store_true", "help": "keep one tick per instant, whatever its pair"},
@@ -67,10 +76,10 @@ OPTIONS = {
     "lr": {"type": float, "help": "learning rate"},
     "seed": {"type": int, "help": "seed of the random start"},
     "archive": {"action": argparse.BooleanOptionalAction, "help": "also write the CSV archive"},
-    "objects": {"help": "folder of an existing file archive to check instead of the warehouse's own"},
+    "objects": {"help": "folder of an existing file archive to read together with the warehouse's own"},
     "buckets": {"nargs": "+", "help": "forecast buckets to show"},
     "limit": {"type": positive, "help": "rows per bucket and pair"},
-    "days": {"type": positive, "help": "days to keep and to export"},
+    "days": {"type": positive, "help": "days to look back"},
     "database": {"help": "database to publish in"},
 }
 
@@ -100,8 +109,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     if "training" in inspect.signature(command).parameters:
         options["training"] = Training(**{name: options.pop(name) for name in asdict(DEFAULT_TRAINING)})
-    spark = SparkSession.getActiveSession() or build_session()
-    target = Warehouse(spark, options.pop("warehouse"), options.pop("tick_period")) if "warehouse" in options else spark
+    if "source" in options:
+        settings = dict(options.pop("source_options") or ())
+        options["topic"] = Topic(options.pop("source"), options.pop("batch_size"), settings)
+    target = SparkSession.getActiveSession() or build_session()
+    if "warehouse" in options:
+        target = Warehouse(target, *map(options.pop, ("warehouse", "tick_period", "tick_shards")))
 
     for title, result in (command(target, **options) or {}).items():
         print(title)
@@ -112,12 +125,14 @@ def _defaults(command: Callable) -> dict[str, object]:
     """A command's options with their defaults. The clock is read here, once, and nowhere inside a job."""
     standing_for = {
         "spark": {},
-        "warehouse": {"warehouse": _REQUIRED, "tick_period": Warehouse.tick_period},
+        "warehouse": {"warehouse": _REQUIRED, "tick_period": Warehouse.tick_period, "tick_shards": Warehouse.tick_shards},
+        "topic": {"source": _REQUIRED, "batch_size": None, "source_options": None},
         "training": asdict(DEFAULT_TRAINING),
         "run_ts": {"run_ts": datetime.now(timezone.utc)},
         "as_of": {"as_of": seoul_today()},
     }
     defaults = {}
     for name, parameter in inspect.signature(command).parameters.items():
-        defaults.update(standing_for.get(name, {name: parameter.default}))
+        own = {name: parameter.default}
+        defaults.update(standing_for.get(name, own) if parameter.default is _REQUIRED else own)
     return {**defaults, "rows": 100}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
@@ -9,24 +10,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import schemas
 from tickloom.functions.labels import BASE_MODELS, DEFAULT_MODEL, HORIZONS, STANDARD_BUCKETS
+from tickloom.models import lengths, recurrent
 from tickloom.models.grid import pending_runs
 from tickloom.models.training import Training
 from tickloom.operators.archive import RETENTION_DAYS
-from tickloom.operators.common import for_pairs, union_all
-from tickloom.operators.health import model_freshness, show_forecasts
-from tickloom.operators.merge import last_arrivals
-from tickloom.plans import end_to_end, forecasting, loading
+from tickloom.operators.common import for_pairs
+from tickloom.operators.health import RECENT_DAYS, model_freshness, show_forecasts
+from tickloom.operators.series import load_series
+from tickloom.plans import end_to_end, forecasting, history, loading
 from tickloom.plans.catalog import catalog_counts, register_catalog
 from tickloom.plans.collection import collect_daily_quotes
 from tickloom.plans.health_report import check_health
 from tickloom.plans.maintenance import daily_maintenance
 from tickloom.queries import all_queries
-from tickloom.sources.archives import LAYOUTS
 from tickloom.sources.inputs import read_archive_objects, read_quote_files
-from tickloom.sources.topics import file_stream, open_topic
+from tickloom.sources.topics import Topic
 from tickloom.sources.warehouse import CORE_TABLES, Warehouse
 from tickloom.streaming import bars
-from tickloom.streaming.clean import clean_ticks
+from tickloom.streaming.chain import keep_rates_and_bars
+from tickloom.streaming.clean import clean_ticks, clean_topic
 from tickloom.streaming.forecasts import keep_forecasts
 from tickloom.streaming.ingest import ingest_ticks, keep_daily_closes
 
@@ -40,7 +42,7 @@ def load(warehouse: Warehouse, data: str, tables: Sequence[str] = tuple(CORE_TAB
 
 def ingest(
     warehouse: Warehouse,
-    source: str,
+    topic: Topic,
     checkpoint: str | None = None,
     every: str | None = None,
     by_instant: bool = False,
@@ -48,50 +50,67 @@ def ingest(
 ) -> None:
     """Stream tick lines into the rate table, and quarantine the invalid ones."""
     name, key = ("rates_by_instant", ["ts"]) if by_instant else ("rates", schemas.RATE_KEY)
-    lines, progress = open_topic(warehouse.spark, source), checkpoint or warehouse.checkpoint(name)
+    lines, progress = topic.open(warehouse.spark), checkpoint or warehouse.checkpoint(name)
     stream = ingest_ticks(lines, warehouse.rates(name, key), warehouse.quarantine(name), progress, every, free_form)
     stream.awaitTermination()
 
 
-def closes(warehouse: Warehouse, source: str, every: str | None = None, free_form: bool = False) -> None:
-    """Keep the daily closes current from a stream of tick lines."""
-    lines, progress = open_topic(warehouse.spark, source), warehouse.checkpoint("daily_closes")
+def closes(warehouse: Warehouse, topic: Topic, every: str | None = None, free_form: bool = False) -> None:
+    """Keep the daily closes, and the series that the models read, current from a stream of tick lines."""
+    lines, progress = topic.open(warehouse.spark), warehouse.checkpoint("daily_closes")
     keep_daily_closes(lines, warehouse.daily_closes(), progress, every, free_form).awaitTermination()
 
 
-def clean(warehouse: Warehouse, source: str, every: str | None = None) -> None:
+def clean(warehouse: Warehouse, topic: Topic, every: str | None = None) -> None:
     """Split a stream of JSON ticks into clean ticks and rejected messages."""
-    messages, progress = open_topic(warehouse.spark, source), warehouse.checkpoint("json_ticks")
+    messages, progress = topic.open(warehouse.spark), warehouse.checkpoint("json_ticks")
     clean_ticks(messages, warehouse.path("json_ticks"), progress, every).awaitTermination()
 
 
-def live_bars(warehouse: Warehouse, source: str, width: str = "1m", every: str | None = None) -> None:
+def publish(warehouse: Warehouse, topic: Topic, checkpoint: str | None = None, every: str | None = None) -> None:
+    """Feed the output of `clean` into the rate table and the daily closes, and publish the bars that it changes."""
+    ticks, progress = clean_topic(warehouse.spark, topic), checkpoint or warehouse.checkpoint("published_bars")
+    keep_rates_and_bars(ticks, warehouse, progress, every).awaitTermination()
+
+
+def live_bars(
+    warehouse: Warehouse, topic: Topic, cleaned: bool = False, width: str = "1m", every: str | None = None
+) -> None:
     """Keep bars current from a stream of JSON ticks, however late a tick comes."""
-    messages, progress = open_topic(warehouse.spark, source), warehouse.checkpoint(f"bars_{width}")
+    messages, progress = _json_stream(warehouse, topic, cleaned), warehouse.checkpoint(f"bars_{width}")
     bars.keep_live_bars(messages, warehouse.live_bars(width), progress, width, every).awaitTermination()
 
 
 def closed_bars(
-    warehouse: Warehouse, source: str, width: str = "5m", lateness: str = "10 minutes", every: str | None = None
+    warehouse: Warehouse,
+    topic: Topic,
+    cleaned: bool = False,
+    width: str = "5m",
+    lateness: str = "10 minutes",
+    every: str | None = None,
 ) -> None:
     """Publish each bar of a stream of JSON ticks once, after an allowance for late ticks."""
     name = f"closed_bars_{width}"
-    messages, progress = open_topic(warehouse.spark, source), warehouse.checkpoint(name)
+    messages, progress = _json_stream(warehouse, topic, cleaned), warehouse.checkpoint(name)
     bars.publish_closed_bars(messages, warehouse.path(name), progress, width, lateness, every).awaitTermination()
 
 
 def aggregate(
-    warehouse: Warehouse, source: str, widths: Sequence[str] = ("1m", "1d"), every: str | None = None
+    warehouse: Warehouse,
+    topic: Topic,
+    cleaned: bool = False,
+    widths: Sequence[str] = ("1m", "1d"),
+    every: str | None = None,
 ) -> None:
     """Keep closes and averages current from a stream of JSON ticks, honouring corrections."""
-    messages, progress = open_topic(warehouse.spark, source), warehouse.checkpoint("aggregates")
+    messages, progress = _json_stream(warehouse, topic, cleaned), warehouse.checkpoint("aggregates")
     tables = {width: warehouse.aggregates(width) for width in widths}
     bars.keep_aggregates(messages, warehouse.rates("aggregated_ticks"), tables, progress, every).awaitTermination()
 
 
-def save_results(warehouse: Warehouse, results: str, every: str | None = None) -> None:
+def save_results(warehouse: Warehouse, topic: Topic, every: str | None = None) -> None:
     """Upsert trainer results into the forecast table as their files arrive."""
-    batches = file_stream(warehouse.spark, results, schemas.FORECAST_BATCHES)
+    batches = topic.open(warehouse.spark, schemas.FORECAST_BATCHES)
     keep_forecasts(batches, warehouse.forecasts(), warehouse.checkpoint("forecasts"), every=every).awaitTermination()
 
 
@@ -105,13 +124,22 @@ def collect(
     zone: str | None = None,
 ) -> Results:
     """Turn one collector run's landed downloads into rates."""
-    spark = warehouse.spark
-    run = spark.createDataFrame([(run_id, run_ts, ",".join(pairs) if pairs else None)], schemas.COLLECTOR_RUNS)
-    files = read_quote_files(spark, downloads)
-    collection = collect_daily_quotes(warehouse, run, files.where(files["run_id"] == run_id), archive, zone)
+    run, files = _collector_run(warehouse.spark, downloads, run_id, run_ts, pairs)
+    collection = collect_daily_quotes(warehouse, run, files, archive, zone)
     return {"quotes": collection.quotes.orderBy("idx").select("pair", "provider", "ts", "price")}
 
 
+def restore(warehouse: Warehouse, as_of: date, days: int = RETENTION_DAYS, objects: str | None = None) -> Results:
+    """Restore the rates that the table lacks from the archived quotes that have not expired."""
+    lines = history.restore_rates(warehouse, as_of, _existing(warehouse, objects), days)
+    return {"archived rates": lines.groupBy("outcome").count().orderBy("outcome")}
+
+
+def compact(warehouse: Warehouse, as_of: date) -> None:
+    """Join the small files that a day's streaming has left in the rate table."""
+    warehouse.rates().compact(warehouse.rates_since(as_of))
+
+
 def refresh(warehouse: Warehouse, since: date | None = None) -> Results:
     """Bring the daily series that the models read up to date with the rate table."""
     rates = warehouse.rates_since(since) if since else warehouse.rates().read()
@@ -193,12 +221,57 @@ def train_fallback(
     return _outcome(run)
 
 
-def run_all(warehouse: Warehouse, source: str, run_ts: datetime, training: Training) -> Results:
+def run_all(warehouse: Warehouse, topic: Topic, run_ts: datetime, training: Training) -> Results:
     """Catch up on the tick lines, forecast every pair and show the dashboard."""
-    dashboard = end_to_end.ticks_to_dashboard(warehouse, open_topic(warehouse.spark, source), run_ts, training)
+    dashboard = end_to_end.ticks_to_dashboard(warehouse, topic.open(warehouse.spark), run_ts, training)
     return {"dashboard": dashboard.orderBy("bucket", "pair", "kst_date")}
 
 
+def cycle(
+    warehouse: Warehouse,
+    topic: Topic,
+    downloads: str,
+    run_id: int,
+    run_ts: datetime,
+    training: Training,
+    pairs: Sequence[str] | None = None,
+    database: str = "tickloom",
+) -> Results:
+    """Run a whole day: collect the quotes of `pairs`, catch up on the ticks, forecast every pair and publish."""
+    spark = warehouse.spark
+    run, files = _collector_run(spark, downloads, run_id, run_ts, pairs)
+    end_to_end.daily_cycle(warehouse, run, files, topic.open(spark), run_ts, database, training)
+    return {"one-day forecasts": spark.table(f"{database}.forecast_with_spot").orderBy("kst_date", ascending=False)}
+
+
+def backfill(
+    warehouse: Warehouse,
+    as_of: date,
+    run_ts: datetime,
+    training: Training,
+    days: int = RECENT_DAYS,
+    pairs: Sequence[str] | None = None,
+) -> Results:
+    """Make the missed one-day forecasts of the last days from the prices that were known then."""
+    daily = warehouse.daily_series().read()
+    gaps = forecasting.backfill_forecasts(warehouse, daily, as_of, run_ts, days, pairs, training)
+    return {"gaps": gaps.orderBy("pair", "model", "kst_date")}
+
+
+def curves(warehouse: Warehouse, training: Training, pairs: Sequence[str] | None = None) -> Results:
+    """Show how the LSTM's and the GRU's training and held-out errors develop."""
+    daily = for_pairs(warehouse.daily_series().read(), pairs)
+    curve = warehouse.report("training_curves", recurrent.training_curve(load_series(daily), training=training))
+    needed = {(cell, 1): lengths.trained(training.ctx) for cell in recurrent.CELLS}
+    return {"errors": curve.drop("z_pred").orderBy("pair", "model", "epoch"), "skipped": lengths.too_short(daily, needed)}
+
+
+def score(warehouse: Warehouse, objects: str | None = None) -> Results:
+    """Score every archived forecast by model and days ahead."""
+    scores = history.score_archive(warehouse, warehouse.daily_series().read(), _existing(warehouse, objects))
+    return {"accuracy by lead": scores.orderBy("model", "lead_days")}
+
+
 def health(warehouse: Warehouse, as_of: date, pair: str | None = None, objects: str | None = None) -> Results:
     """Run the seven-section health check."""
     report = check_health(warehouse, warehouse.forecasts().read(), _objects(warehouse, objects), as_of, pair)
@@ -237,9 +310,18 @@ def catalog(warehouse: Warehouse, database: str = "tickloom") -> Results:
     return {database: catalog_counts(warehouse.spark, database)}
 
 
-def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> Results | None:
-    """Run one of the named queries over a folder of tables."""
-    result = all_queries()[name](spark, data)
+def query(
+    spark: SparkSession,
+    name: str,
+    data: str,
+    output: str | None = None,
+    as_of: date | None = None,
+    run_ts: datetime | None = None,
+) -> Results | None:
+    """Run one of the named queries over a folder of tables, at the snapshot's own date unless another is given."""
+    function, clock = all_queries()[name], {"as_of": as_of, "run_ts": run_ts}
+    taken = inspect.signature(function).parameters
+    result = function(spark, data, **{option: value for option, value in clock.items() if value and option in taken})
     if output is None:
         return {name: result}
     result.write.parquet(output)
@@ -250,11 +332,24 @@ def _outcome(run: forecasting.ForecastRun) -> Results:
     return {"forecasts": run.forecasts.drop("weights").orderBy("pair", "bucket", "model", "kst_date"), **run.reports}
 
 
+def _json_stream(warehouse: Warehouse, topic: Topic, cleaned: bool) -> DataFrame:
+    return clean_topic(warehouse.spark, topic) if cleaned else topic.open(warehouse.spark)
+
+
+def _collector_run(
+    spark: SparkSession, downloads: str, run_id: int, run_ts: datetime, pairs: Sequence[str] | None
+) -> tuple[DataFrame, DataFrame]:
+    run = spark.createDataFrame([(run_id, run_ts, ",".join(pairs) if pairs else None)], schemas.COLLECTOR_RUNS)
+    files = read_quote_files(spark, downloads)
+    return run, files.where(files["run_id"] == run_id)
+
+
+def _existing(warehouse: Warehouse, folder: str | None) -> DataFrame | None:
+    return read_archive_objects(warehouse.spark, folder) if folder else None
+
+
 def _objects(warehouse: Warehouse, folder: str | None) -> DataFrame:
-    if folder:
-        return read_archive_objects(warehouse.spark, folder)
-    listings = union_all(warehouse.forecast_archive(layout).objects() for layout in LAYOUTS)
-    return last_arrivals(listings, ["object_key"], "modified_ts")
+    return history.list_objects(warehouse, _existing(warehouse, folder))
 
 
 COMMANDS = (
@@ -262,11 +357,14 @@ COMMANDS = (
     ingest,
     closes,
     clean,
+    publish,
     live_bars,
     closed_bars,
     aggregate,
     save_results,
     collect,
+    restore,
+    compact,
     refresh,
     forecast,
     forecast_legacy,
@@ -274,6 +372,10 @@ COMMANDS = (
     train_direct,
     train_fallback,
     run_all,
+    cycle,
+    backfill,
+    curves,
+    score,
     health,
     freshness,
     show,

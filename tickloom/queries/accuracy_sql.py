@@ -1,6 +1,6 @@
 """DuckDB statements of the exact queries in `accuracy`."""
 
-from tickloom.queries.archive_sql import READ_FORECAST_ARCHIVE
+from tickloom.queries.archive_sql import READ_FORECAST_ARCHIVE, scored_by_lead
 from tickloom.queries.snapshot_sql import DISTINCT_FORECASTS, FORECAST_KEY
 
 FORECAST_ERRORS = f"""
@@ -21,10 +21,4 @@ MODEL_RANKING = f"""
         FROM ({FORECAST_ERRORS}) WHERE spot <> 0 GROUP BY ALL)
     GROUP BY bucket, base"""
 
-ACCURACY_BY_LEAD = f"""
-    SELECT model, CAST(kst_date - run_date AS INTEGER) AS lead_days, count(*) AS n,
-           100 * avg(abs((y_pred - price) / price)) AS mape, count(y_true) AS n_naive,
-           100 * avg(abs((y_true - price) / price)) AS naive_mape
-    FROM ({READ_FORECAST_ARCHIVE}) JOIN daily_series USING (pair, kst_date)
-    WHERE y_pred IS NOT NULL AND isfinite(price) AND price <> 0
-    GROUP BY ALL"""
+ACCURACY_BY_LEAD = scored_by_lead(READ_FORECAST_ARCHIVE)

@@ -7,8 +7,10 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import archive
-from tickloom.plans import maintenance, saving
+from tickloom.operators.quotes import quotes_with_fallback
+from tickloom.plans import history, maintenance, saving
 from tickloom.queries.snapshot import AS_OF, NEXT_RUN, new_warehouse
+from tickloom.session import cached
 from tickloom.sources.inputs import read_table
 
 
@@ -18,6 +20,23 @@ def archive_forecasts(spark: SparkSession, data_dir: str, run_ts: datetime = NEX
     return saving.archive_forecasts(new_warehouse(spark, data_dir), batches, run_ts).drop("run_date")
 
 
+def archive_and_score(spark: SparkSession, data_dir: str, run_ts: datetime = NEXT_RUN) -> DataFrame:
+    """Add the trainer results to the existing archive, and score all its files, old and new, by days ahead."""
+    warehouse = new_warehouse(spark, data_dir)
+    saving.archive_forecasts(warehouse, read_table(spark, data_dir, "forecast_batches"), run_ts, ["full"])
+    daily, existing = read_table(spark, data_dir, "daily_series"), read_table(spark, data_dir, "archive_objects")
+    return history.score_archive(warehouse, daily, existing)
+
+
+def restore_rates(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Add the collected quotes to the existing archive, and restore missing rates from its files that have not expired."""
+    warehouse = new_warehouse(spark, data_dir, "rates")
+    runs, files = read_table(spark, data_dir, "collector_runs"), read_table(spark, data_dir, "quote_files")
+    with cached(quotes_with_fallback(runs, files)) as quotes:
+        warehouse.quote_archive().write(quotes)
+    return history.restore_rates(warehouse, as_of, read_table(spark, data_dir, "archive_objects"))
+
+
 def list_archive(spark: SparkSession, data_dir: str, as_of: date = AS_OF, pair: str | None = None) -> DataFrame:
     """The forecast files in the day's archive folder."""
     return archive.list_archive(read_table(spark, data_dir, "archive_objects"), as_of, pair)

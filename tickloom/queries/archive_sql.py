@@ -1,6 +1,7 @@
 """DuckDB statements of the queries in `archive`."""
 
 from tickloom.queries.forecasting_sql import NULLIFIED
+from tickloom.queries.quotes_sql import ARCHIVE_QUOTES
 from tickloom.queries.snapshot_sql import (
     AS_OF,
     DISTINCT_FORECASTS,
@@ -54,12 +55,46 @@ READ_FORECAST_ARCHIVE = f"""
     FROM {_complete_lines("forecast_")}
     WHERE kst_date IS NOT NULL AND pair <> '' AND model <> ''"""
 
+
+def scored_by_lead(lines: str) -> str:
+    return f"""
+        SELECT model, CAST(kst_date - run_date AS INTEGER) AS lead_days, count(*) AS n,
+               100 * avg(abs((y_pred - price) / price)) AS mape, count(*) FILTER (isfinite(y_true)) AS n_naive,
+               100 * avg(abs((y_true - price) / price)) FILTER (isfinite(y_true)) AS naive_mape
+        FROM ({lines}) JOIN daily_series USING (pair, kst_date)
+        WHERE isfinite(y_pred) AND isfinite(price) AND price <> 0 AND pair <> '' AND model <> ''
+        GROUP BY ALL"""
+
+
+ARCHIVE_AND_SCORE = scored_by_lead(f"""
+    WITH written AS (SELECT * FROM ({ARCHIVE_FORECASTS}) WHERE layout = 'full')
+    SELECT *, CAST(strptime(object_key[:10], '%Y/%m/%d') AS DATE) AS run_date FROM written
+    UNION ALL BY NAME
+    SELECT * FROM ({READ_FORECAST_ARCHIVE}) ANTI JOIN written USING (object_key)""")
+
 READ_QUOTE_ARCHIVE = f"""
     SELECT object_key, line_no, run_date, {instant(csv_field("ts_utc"))} AS ts_utc, {csv_field("pair")} AS pair,
            {number(csv_field("price"), "DOUBLE")} AS price
     FROM {_complete_lines("yf_daily_")}
     WHERE ts_utc IS NOT NULL AND pair <> '' AND price IS NOT NULL"""
 
+RESTORE_RATES = f"""
+    WITH written AS ({ARCHIVE_QUOTES}),
+    remaining AS (
+        SELECT ts_utc AS ts, pair, object_key, 0 AS line_no, {number("CAST(price AS VARCHAR)", "DECIMAL(12, 6)")} AS price
+        FROM written WHERE strptime(object_key[:10], '%Y/%m/%d') >= {AS_OF} - 180
+        UNION ALL
+        SELECT {instant(csv_field("ts_utc"))}, {csv_field("pair")}, object_key, line_no,
+               {number(csv_field("price"), "DECIMAL(12, 6)")}
+        FROM {_complete_lines("yf_daily_")} ANTI JOIN written USING (object_key)
+        WHERE {seoul_day("modified_ts")} >= {AS_OF} - 180)
+    SELECT ts, pair, object_key, line.price, rates.price AS stored_price,
+           CASE WHEN rates.price IS NULL THEN 'restored' WHEN rates.price = line.price THEN 'same' ELSE 'differs' END
+               AS outcome
+    FROM remaining line LEFT JOIN rates USING (ts, pair)
+    WHERE ts IS NOT NULL AND pair <> '' AND line.price IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY ts, pair ORDER BY object_key DESC, line_no DESC) = 1"""
+
 MISSING_UPLOADS = f"""
     SELECT pair, model, object_key, if(size_bytes IS NULL, 'absent', 'empty') AS problem, count(*) AS n_rows
     FROM (SELECT *, {_OBJECT_KEY} AS object_key FROM {DISTINCT_FORECASTS} WHERE {seoul_day("run_ts")} = {AS_OF})

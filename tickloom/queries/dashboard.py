@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import dashboard
 from tickloom.plans import catalog
-from tickloom.queries.snapshot import AS_OF, tick_warehouse
+from tickloom.queries.snapshot import AS_OF, new_database, new_warehouse
 from tickloom.sources.inputs import read_table
 from tickloom.sources.warehouse import CORE_TABLES
 
@@ -63,6 +62,6 @@ def forecast_path_shape(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
 
 def register_catalog(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Store the snapshot's five core tables, publish them and the eight views in a new database, and count each."""
-    database = f"tickloom_{uuid.uuid4().hex[:12]}"
-    catalog.register_catalog(tick_warehouse(spark, data_dir, *CORE_TABLES), database, as_of)
+    database = new_database()
+    catalog.register_catalog(new_warehouse(spark, data_dir, *CORE_TABLES), database, as_of)
     return catalog.catalog_counts(spark, database)

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from tickloom.models.grid import pending_runs
 from tickloom.operators import forecast_rows as rows
 from tickloom.operators import requests
-from tickloom.operators.common import union_all
+from tickloom.operators.common import Pairs, union_all
+from tickloom.operators.health import RECENT_DAYS
 from tickloom.plans import end_to_end, forecasting, saving
-from tickloom.queries.snapshot import AS_OF, NEXT_RUN, new_warehouse, stream_table, tick_warehouse
+from tickloom.queries.snapshot import AS_OF, NEXT_RUN, new_database, new_warehouse, stream_table
+from tickloom.schemas import DAY_KEY, FORECAST_KEY
 from tickloom.sources.inputs import read_table
 from tickloom.sources.warehouse import Warehouse
 
@@ -102,9 +104,30 @@ def run_forecast_requests(spark: SparkSession, data_dir: str, run_ts: datetime =
 
 def ticks_to_dashboard(spark: SparkSession, data_dir: str, run_ts: datetime = NEXT_RUN) -> DataFrame:
     """Go from raw tick lines to rates, daily closes and forecasts, and return the five- and seven-day dashboard."""
-    warehouse = tick_warehouse(spark, data_dir, "rates")
+    warehouse = new_warehouse(spark, data_dir, "rates")
     return end_to_end.ticks_to_dashboard(warehouse, stream_table(spark, data_dir, "tick_lines"), run_ts)
 
 
+def daily_cycle(spark: SparkSession, data_dir: str, run_ts: datetime = NEXT_RUN) -> DataFrame:
+    """Extend the stored tables by the day's quotes and ticks, forecast, and return all forecasts beside their spot."""
+    warehouse, database = new_warehouse(spark, data_dir, "rates", "daily_series", "forecasts"), new_database()
+    runs, files = read_table(spark, data_dir, "collector_runs"), read_table(spark, data_dir, "quote_files")
+    end_to_end.daily_cycle(warehouse, runs, files, stream_table(spark, data_dir, "tick_lines"), run_ts, database)
+    joined = spark.table(f"{database}.forecasts").join(spark.table(f"{database}.daily_series"), list(DAY_KEY), "left")
+    return joined.select(*FORECAST_KEY, "y_true", "y_pred", "run_ts", F.col("price").alias("spot"))
+
+
+def backfill_forecasts(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    run_ts: datetime = NEXT_RUN,
+    days: int = RECENT_DAYS,
+    pairs: Pairs = None,
+) -> DataFrame:
+    """Make the one-day forecasts that the last two weeks lack from the prices known then, and say which cannot be made."""
+    return forecasting.backfill_forecasts(*_job_inputs(spark, data_dir), as_of, run_ts, days, pairs)
+
+
 def _job_inputs(spark: SparkSession, data_dir: str) -> tuple[Warehouse, DataFrame]:
     return new_warehouse(spark, data_dir, "forecasts"), read_table(spark, data_dir, "daily_series")

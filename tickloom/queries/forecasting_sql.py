@@ -4,9 +4,10 @@ For a job that trains, `*_ROWS_DUE` states its rows with each prediction replace
 """
 
 from tickloom.queries.models_sql import FORECAST_NAIVE
+from tickloom.queries.quotes_sql import COLLECT_DAILY_QUOTES
 from tickloom.queries.series_sql import SERIES_ANCHOR
 from tickloom.queries.snapshot_sql import AS_OF, DISTINCT_FORECASTS, FORECAST_KEY, NEXT_RUN, seoul_day, without_nan
-from tickloom.queries.ticks_sql import MERGED_RATES, closes
+from tickloom.queries.ticks_sql import MERGED_RATES, PARSE_TICKS, closes
 
 _REQUESTS = """(
     SELECT request_id, lower(coalesce(model, 'dlinear')) AS model, coalesce(h, 1) AS h,
@@ -130,3 +131,40 @@ DASHBOARD_ROWS_DUE = f"""
            n >= 98 AS yhat_gru, n >= 98 AS yhat_lstm, true AS yhat_arima
     FROM (SELECT *, last_date + unnest(generate_series(1, h))::INTEGER AS kst_date FROM anchors)
     WHERE n >= 10 AND kst_date > {AS_OF}"""
+
+BACKFILL_ROWS_DUE = f"""
+    WITH due AS (
+        SELECT *, unnest(['dlinear', 'lstm', 'gru', 'arima']) AS model, 'daily' AS bucket
+        FROM (SELECT DISTINCT pair, {AS_OF} - unnest(range(14))::INTEGER AS kst_date FROM daily_series)),
+    gaps AS (
+        SELECT g.pair, model, model AS base, 1 AS h, g.kst_date, count(price) AS n,
+               max(price) FILTER (d.kst_date = g.kst_date - 1) AS previous
+        FROM (SELECT * FROM due ANTI JOIN forecasts USING ({FORECAST_KEY})) g
+        LEFT JOIN daily_series d ON d.pair = g.pair AND d.kst_date < g.kst_date AND isfinite(price)
+        GROUP BY ALL)
+    SELECT pair, model, kst_date,
+           CASE WHEN previous IS NULL THEN 'no_close' WHEN {_LONG_ENOUGH} THEN 'filled' ELSE 'too_short' END AS status,
+           n AS n_prices, if(status = 'filled', previous, NULL) AS y_true, status = 'filled' AS y_pred
+    FROM gaps"""
+
+DAILY_CYCLE_ROWS_DUE = f"""
+    WITH final AS (
+        SELECT ts, pair, price FROM (SELECT * FROM ({COLLECT_DAILY_QUOTES}) UNION ALL BY NAME {PARSE_TICKS})
+        QUALIFY row_number() OVER (PARTITION BY ts, pair ORDER BY seq DESC NULLS LAST) = 1),
+    merged AS (
+        SELECT pair, kst_date, coalesce(c.price::DOUBLE, d.price) AS price
+        FROM ({closes("final")}) c FULL JOIN daily_series d USING (pair, kst_date)),
+    anchors AS (
+        SELECT pair, count(*) AS n, max(kst_date) AS last_date, arg_max(price, kst_date) AS y_true, unnest([1, 5, 7]) AS h
+        FROM merged WHERE isfinite(price) GROUP BY pair),
+    written AS (
+        SELECT {_BUCKET_BY_HORIZON} AS bucket, last_date + unnest(generate_series(1, h))::INTEGER AS kst_date, pair,
+               if(h = 1, base, base || 'h' || h) AS model, y_true, true AS y_pred, {NEXT_RUN} AS run_ts
+        FROM (SELECT *, unnest(['dlinear', 'lstm', 'gru', 'arima']) AS base FROM anchors) WHERE {_LONG_ENOUGH})
+    SELECT stored.*, price AS spot
+    FROM (
+        SELECT * FROM written
+        UNION ALL
+        SELECT {FORECAST_KEY}, y_true, coalesce(isfinite(y_pred), false), run_ts
+        FROM {DISTINCT_FORECASTS} ANTI JOIN written USING ({FORECAST_KEY})) stored
+    LEFT JOIN merged USING (pair, kst_date)"""

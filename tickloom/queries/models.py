@@ -115,6 +115,12 @@ def training_curve(spark: SparkSession, data_dir: str, training: Training = DEFA
     return linear.training_curve(read_series(spark, data_dir), 1, training).drop("step")
 
 
+def recurrent_training_curve(spark: SparkSession, data_dir: str, training: Training = DEFAULT_TRAINING) -> DataFrame:
+    """The one-step LSTM's and GRU's training and held-out errors every 20 epochs, with their held-out predictions."""
+    _report_short(spark, data_dir, {(cell, 1): lengths.trained(training.ctx) for cell in recurrent.CELLS})
+    return recurrent.training_curve(read_series(spark, data_dir), training=training)
+
+
 def holdout_predictions(spark: SparkSession, data_dir: str, training: Training = DEFAULT_TRAINING) -> DataFrame:
     """One-step predictions of the linear, LSTM and GRU models for the windows that they were not trained on."""
     series = read_series(spark, data_dir)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import quotes
 from tickloom.plans import collection
-from tickloom.queries.snapshot import new_warehouse, tick_warehouse
+from tickloom.queries.snapshot import new_warehouse
+from tickloom.schemas import VERSION
 from tickloom.session import cached
 from tickloom.sources.inputs import read_table
 
@@ -55,9 +56,9 @@ def archive_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collect_daily_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the quote collection over all landed downloads, and return the rate table."""
-    warehouse = tick_warehouse(spark, data_dir, "rates")
+    warehouse = new_warehouse(spark, data_dir, "rates")
     collection.collect_daily_quotes(warehouse, *_runs_and_files(spark, data_dir))
-    return warehouse.rates().read().drop("seq")
+    return warehouse.rates().read().drop(*VERSION)
 
 
 def _runs_and_files(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,6 @@ from tickloom.operators.series import load_series
 from tickloom.plans.loading import load_tables
 from tickloom.schemas import INPUTS
 from tickloom.session import scratch_folder
-from tickloom.sources.folders import Location
 from tickloom.sources.inputs import read_table, table_path
 from tickloom.sources.topics import file_stream
 from tickloom.sources.warehouse import Warehouse
@@ -22,9 +21,8 @@ AS_OF = date(2025, 10, 15)
 NEXT_DAY = date(2025, 10, 16)
 NEXT_RUN = datetime(2025, 10, 16, 0, 7, tzinfo=timezone.utc)
 
-# The bytes of ticks from which each partition period fills files of a useful size.
-PERIOD_FROM_BYTES = {"hour": 2**40, "day": 16 * 2**30, "month": 0}
-TICK_TABLES = ("rates", "tick_lines", "tick_json")
+# A query loads its warehouse in one go and merges one backlog that reaches all over it, so fine folders gain nothing.
+_LAYOUT = {"tick_period": "month", "tick_shards": 4}
 
 
 def read_series(spark: SparkSession, data_dir: str, pairs: Pairs = None) -> DataFrame:
@@ -39,16 +37,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def new_warehouse(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:
     """A warehouse in the shared folder that starts with copies of the named tables."""
-    return _loaded(Warehouse(spark, scratch_folder(spark, "warehouse")), data_dir, tables)
-
-
-def tick_warehouse(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:
-    """As `new_warehouse`, with tick-level tables partitioned to suit the size of the snapshot."""
-    tick_bytes = sum(Location(spark, table_path(data_dir, name)).size() for name in TICK_TABLES)
-    period = next(period for period, least in PERIOD_FROM_BYTES.items() if tick_bytes >= least)
-    return _loaded(Warehouse(spark, scratch_folder(spark, "warehouse"), period), data_dir, tables)
-
-
-def _loaded(warehouse: Warehouse, data_dir: str, tables: Sequence[str]) -> Warehouse:
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"), **_LAYOUT)
     load_tables(warehouse, data_dir, tables)
     return warehouse
+
+
+def new_database() -> str:
+    """An unused name under which a query can publish its warehouse."""
+    return f"tickloom_{uuid.uuid4().hex[:12]}"

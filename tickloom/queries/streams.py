@@ -12,23 +12,25 @@ from tickloom.operators.common import union_all
 from tickloom.operators.dashboard import latest_run_per_model
 from tickloom.operators.forecast_rows import BOUNDS
 from tickloom.operators.rates import daily_latest
-from tickloom.queries.snapshot import NEXT_DAY, NEXT_RUN, new_warehouse, stream_table, tick_warehouse
+from tickloom.queries.snapshot import NEXT_DAY, NEXT_RUN, new_warehouse, stream_table
+from tickloom.schemas import VERSION
 from tickloom.sources.inputs import read_table
 from tickloom.sources.keyed_table import KeyedTable
+from tickloom.sources.topics import Topic
 from tickloom.sources.warehouse import Warehouse
-from tickloom.streaming import bars, clean, ingest
+from tickloom.streaming import bars, chain, clean, ingest
 from tickloom.streaming.forecasts import keep_forecasts
 
 
 def ingest_tick_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the tick lines into the rate table, and return that table."""
-    warehouse = tick_warehouse(spark, data_dir, "rates")
+    warehouse = new_warehouse(spark, data_dir, "rates")
     return _ingest(warehouse, data_dir, warehouse.rates())
 
 
 def ingest_tick_stream_by_ts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the tick lines into an empty table keyed by instant alone, where a later tick replaces the pair too."""
-    warehouse = tick_warehouse(spark, data_dir)
+    warehouse = new_warehouse(spark, data_dir)
     return _ingest(warehouse, data_dir, warehouse.rates("rates_by_instant", key=["ts"]))
 
 
@@ -39,7 +41,7 @@ def stream_daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
     closes.upsert(daily_latest(read_table(spark, data_dir, "rates")))
     lines = stream_table(spark, data_dir, "tick_lines")
     ingest.keep_daily_closes(lines, closes, warehouse.checkpoint("daily_closes")).awaitTermination()
-    return closes.read().drop("seq")
+    return closes.read()
 
 
 def stream_clean_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +56,7 @@ def stream_rejected_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ohlc_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep live one-minute bars from the JSON topic, counting every tick however late."""
-    warehouse = tick_warehouse(spark, data_dir)
+    warehouse = new_warehouse(spark, data_dir)
     table, messages = warehouse.live_bars("1m"), stream_table(spark, data_dir, "tick_json")
     bars.keep_live_bars(messages, table, warehouse.checkpoint("bars_1m"), "1m").awaitTermination()
     return finished_bars(table.read())
@@ -70,13 +72,23 @@ def stream_closed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_aggregate_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep closes and averages per minute and per Seoul day from the JSON topic, honouring corrections."""
-    warehouse = tick_warehouse(spark, data_dir)
+    warehouse = new_warehouse(spark, data_dir)
     tables = {width: warehouse.aggregates(width) for width in ("1m", "1d")}
     ticks, messages = warehouse.rates("aggregated_ticks"), stream_table(spark, data_dir, "tick_json")
     bars.keep_aggregates(messages, ticks, tables, warehouse.checkpoint("aggregates")).awaitTermination()
     return union_all(finished_aggregates(table.read(), width) for width, table in tables.items())
 
 
+def stream_topic_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the JSON topic, feed the clean topic into the rate table and the closes, and return the bars it published."""
+    warehouse = new_warehouse(spark, data_dir, "rates")
+    path, messages = warehouse.path("json_ticks"), stream_table(spark, data_dir, "tick_json")
+    clean.clean_ticks(messages, path, warehouse.checkpoint("json_ticks")).awaitTermination()
+    ticks = clean.clean_topic(spark, Topic(path))
+    chain.keep_rates_and_bars(ticks, warehouse, warehouse.checkpoint("published_bars")).awaitTermination()
+    return warehouse.published_bars().read()
+
+
 def stream_latest_forecasts(
     spark: SparkSession, data_dir: str, as_of: date = NEXT_DAY, run_ts: datetime = NEXT_RUN
 ) -> DataFrame:
@@ -85,13 +97,13 @@ def stream_latest_forecasts(
     table, batches = warehouse.forecasts(), stream_table(spark, data_dir, "forecast_batches")
     multi_day = batches.where(bucket_by_horizon(batches["h"]).isin(*MULTI_DAY_BUCKETS))
     keep_forecasts(multi_day, table, warehouse.checkpoint("forecasts"), run_ts).awaitTermination()
-    return latest_run_per_model(table.read(), as_of).drop(*BOUNDS)
+    return latest_run_per_model(warehouse.forecasts_since(as_of), as_of).drop(*BOUNDS)
 
 
 def _ingest(warehouse: Warehouse, data_dir: str, rates: KeyedTable) -> DataFrame:
     lines = stream_table(warehouse.spark, data_dir, "tick_lines")
     ingest.ingest_ticks(lines, rates, warehouse.quarantine("rates"), warehouse.checkpoint("rates")).awaitTermination()
-    return rates.read().drop("seq")
+    return rates.read().drop(*VERSION)
 
 
 def _clean(spark: SparkSession, data_dir: str, output: str) -> DataFrame:

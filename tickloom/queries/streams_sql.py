@@ -49,6 +49,14 @@ STREAM_AGGREGATE_RATES = f"""
     FROM (SELECT *, unnest(['1m', '1d']) AS width, unnest([60, 86400]) AS span FROM ticks)
     GROUP BY ALL"""
 
+STREAM_TOPIC_CHAIN = f"""
+    WITH final AS (
+        SELECT * FROM (SELECT * FROM rates UNION ALL BY NAME {STREAM_CLEAN_TICKS})
+        QUALIFY row_number() OVER (PARTITION BY ts, pair ORDER BY seq DESC NULLS LAST) = 1)
+    SELECT width, pair, {interval_start("ts", "span")} AS bar_start, {bar_measures("ts")}
+    FROM (SELECT *, unnest(['1m', '5m', '1d']) AS width, unnest([60, 300, 86400]) AS span FROM final)
+    GROUP BY ALL HAVING count(seq) > 0"""
+
 STREAM_LATEST_FORECASTS = f"""
     SELECT * EXCLUDE (yhat_lo, yhat_hi)
     FROM {latest_rows(f"({UPSERT_FORECASTS})", "bucket, pair, model", "DATE '2025-10-16'")}"""
