@@ -96,7 +96,7 @@ def fit(docs: DataFrame, rules: QualityRules = QualityRules()) -> QualityModel:
         return {"n_words": words.counts, "tokens": _tokens(words, words.hashes(), vocabulary)}
 
     sequences = with_results(texts, tokenise, {"text": F.col("text")}, "n_words long, tokens binary")
-    sequences = stage(sequences.drop("text").distinct())
+    sequences = stage(sequences.withColumn("text", F.xxhash64("text")).distinct().drop("text"))
     ngrams = kneser_ney.fit(sequences, _FIRST_WORD + len(vocabulary), rules.order, rules.max_ngrams)
     bands = _bands(sequences.where(F.col("n_words") >= rules.min_words), ngrams, rules)
     return QualityModel(rules, vocabulary, ngrams, stage(bands))
