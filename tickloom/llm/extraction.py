@@ -43,7 +43,7 @@ class Training:
 
     sample_pages: int = 300
     sample_page_bytes: int = 200_000
-    layouts: int = 2_000
+    layouts: int = 3_000
     epochs: int = 6
     embedded: int = 48
     hidden: int = 24

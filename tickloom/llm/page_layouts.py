@@ -27,6 +27,8 @@ _PARTS = {
     "comments": ("section div aside", "comments comment-list discussion responses replies thread feedback reviews"),
     "comment": ("article div blockquote", "comment reply response comment-body user-comment message review"),
 }
+# Names of wrappers that mention a part of the page without being it.
+_MISLEADING_NAMES = "sidebar-left layout-sidebar content-sidebar-wrap header-fixed comments-open nav-open ads-enabled"
 _FURNITURE_TAGS = frozenset(("nav", "aside", "footer"))
 _PROSE_TAGS = frozenset(("p", "h1"))
 
@@ -63,6 +65,7 @@ class Layout:
         self._semantic, self._named = rng.choice([(0.9, 0.9), (1, 0.2), (0, 1), (0.5, 0.6), (0, 0), (0, 0)])
         self._paragraph_tag = rng.choices(["p", "div", "br"], [12, 2, 1])[0]
         self._paragraph_name = self._name("paragraph text para block") if self._chance(0.2) else ""
+        self._paragraph_frame = f"<div{self._name('block row text')}>{{}}</div>" if self._chance(0.06) else "{}"
         self._typical_words = rng.choice([8, 20, 40, 40, 70, 120])
 
         headline = self._kept(rng.randint(1, 14)) if self._chance(0.85) else ""
@@ -86,24 +89,37 @@ class Layout:
         sections = [self._section() for _ in range(self._rng.choice([1, 1, 1, 2, 3]))]
         if self._chance(0.4):
             frame = self._part("body", "{}")
-            sections = [frame.format(section) + "".join(self._some((0.2, self._advert))) for section in sections]
+            sections = [frame.format(section) + "".join(self._some((0.2, self._interruption))) for section in sections]
         body = "".join(sections)
-        after = self._some((0.3, self._links), (0.12, self._advert), (0.12, self._form), (0.55, self._comments))
+        after = self._some((0.3, self._links), (0.12, self._interruption), (0.12, self._form), (0.12, self._teasers))
+        after += self._some((0.55, self._comments))
         inside = self._rng.randint(0, len(after)) if self._chance(0.4) else 0
         before, heading = (heading, "") if self._chance(0.15) else ("", heading)
         article = self._part("article", heading, body, *after[:inside])
-        return self._wrapped("".join([*self._some((0.15, self._menu), (0.06, self._notice)), before, article, *after[inside:]]))
+        lead = self._some((0.15, self._menu), (0.06, self._notice), (0.08, self._advert))
+        return self._wrapped("".join([*lead, before, article, *self._some((0.08, self._advert)), *after[inside:]]))
 
     def _section(self) -> str:
-        makers = [self._paragraph, self._subheading, self._inset, self._advert, self._links, self._form, self._sidebar]
-        weights = [40, *(weight * self._chance(0.5) for weight in (6, 8, 5, 2, 1, 1))]
+        makers = [self._paragraph, self._subheading, self._inset, self._interruption, self._links, self._form]
+        weights = [40, *(weight * self._chance(0.5) for weight in (6, 8, 6, 2, 1))]
         more = self._rng.choices(makers, weights, k=int(self._rng.expovariate(1 / 6)))
         return "".join(make() for make in [self._paragraph, *more])
 
     def _paragraph(self) -> str:
         text = self._inline(self._kept(1 + int(self._rng.expovariate(1 / self._typical_words))))
         tag = self._paragraph_tag
-        return f"{text}<br><br>" if tag == "br" else f"<{tag}{self._paragraph_name}>{text}</{tag}>"
+        if tag == "br":
+            return f"{text}<br><br>"
+        return self._paragraph_frame.format(f"<{tag}{self._paragraph_name}>{text}</{tag}>")
+
+    def _interruption(self) -> str:
+        """Something else amid the article. A name, a tag or a link gives it away, or it would be a paragraph."""
+        if self._chance(self._named):
+            name = self._rng.choice(_PARTS[self._rng.choice(["advert", "advert", "notice", "links", "form"])][1].split())
+            return self._rng.choice([f'<div class="{name}">{self._line(40)}</div>', f'<p class="{name}">{self._run(12)}</p>'])
+        if self._chance(self._semantic):
+            return f"<aside>{self._line(50)}</aside>"
+        return self._part("advert", f"<a>{self._run(self._rng.randint(2, 14))}</a>")
 
     def _subheading(self) -> str:
         tag = self._rng.choice(["h2", "h2", "h3", "h4"])
@@ -137,6 +153,11 @@ class Layout:
     def _links(self) -> str:
         return self._part("links", *self._some((0.6, self._caption)), self._link_list(self._rng.choice([1, 10])))
 
+    def _teasers(self) -> str:
+        tag = "article" if self._chance(self._semantic) else "div"
+        cards = [f"<{tag}><h3><a>{self._run(6)}</a></h3>{self._line(40)}</{tag}>" for _ in range(self._rng.randint(2, 4))]
+        return self._part("links", *self._some((0.6, self._caption)), *cards)
+
     def _sidebar(self) -> str:
         parts = (0.6, self._caption), (0.6, lambda: self._line(70)), (0.25, lambda: self._line(50)), (0.7, self._links)
         return self._part("sidebar", *self._some(*parts, (0.25, self._advert), (0.15, self._form)))
@@ -196,6 +217,8 @@ class Layout:
         return f"<{tag}>{' '.join(words)}</{tag}>" if self._chance(0.12) else " ".join(words)
 
     def _wrapped(self, inner: str) -> str:
+        if self._chance(0.04 * self._named):
+            return f"<div{self._name(_MISLEADING_NAMES)}>{inner}</div>"
         return self._part("wrapper", inner) if self._chance(0.45) else inner
 
     def _part(self, part: str, *inner: str) -> str:
