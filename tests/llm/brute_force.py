@@ -52,7 +52,8 @@ def groups(nodes: set, linked) -> dict:
 def near_duplicate_groups(rows: list[tuple]) -> list[tuple]:
     prints = [(doc_id, fingerprint(text)) for doc_id, text in rows]
     group = groups({bits for _, bits in prints}, lambda a, b: (a ^ b).bit_count() <= 2)
-    first = {group[bits]: doc_id for doc_id, bits in sorted((row for row in prints if row[0] is not None), reverse=True)}
+    named = sorted((row for row in prints if row[0] is not None), reverse=True)
+    first = {group[bits]: doc_id for doc_id, bits in named}
     return [(doc_id, f"{bits:016x}", first.get(group[bits])) for doc_id, bits in prints]
 
 
@@ -63,7 +64,8 @@ def kept_words(rows: list[tuple], width: int) -> list[list[str]]:
     result = []
     for doc_id, text in rows:
         found = words(text)
-        starts = [at for at, window in enumerate(windows(found, width)) if doc_id is not None and earliest[window] < doc_id]
+        own = [] if doc_id is None else windows(found, width)
+        starts = [start for start, window in enumerate(own) if earliest[window] < doc_id]
         removed = {start + step for start in starts for step in range(width)}
         result.append([word for place, word in enumerate(found) if place not in removed])
     return result
@@ -91,7 +93,8 @@ def top_k(rows: list[tuple], k: int, every: int = 20) -> list[tuple]:
     ]
     result = []
     for query_id, query in {row for row in vectors if row[0] % every == 0}:
-        scored = sorted((-sum(map(int.__mul__, query, vector)), vec_id) for vec_id, vector in vectors if vec_id != query_id)
+        others = [row for row in vectors if row[0] != query_id]
+        scored = sorted((-sum(x * y for x, y in zip(query, vector)), vec_id) for vec_id, vector in others)
         result += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(scored[:k], 1)]
     return result
 

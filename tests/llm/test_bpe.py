@@ -22,7 +22,8 @@ def library() -> Tokenizer:
 def expected(library: Tokenizer, rows: list[tuple]) -> list[tuple]:
     encoded = [each.ids for each in library.encode_batch([text or "" for _, text in rows], add_special_tokens=False)]
     decoded = library.decode_batch(encoded, skip_special_tokens=False)
-    return [(row[0], len(ids), struct.pack(f"<{len(ids)}I", *ids), text) for row, ids, text in zip(rows, encoded, decoded)]
+    packed = [struct.pack(f"<{len(ids)}I", *ids) for ids in encoded]
+    return [(row[0], len(ids) // 4, ids, text) for row, ids, text in zip(rows, packed, decoded)]
 
 
 def test_digests_equal_the_tokenizers_library_on_the_snapshot(spark, snapshot, library):

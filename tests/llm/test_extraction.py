@@ -16,20 +16,24 @@ from tickloom.llm.page_layouts import Layout
 
 # Made-up pages. {m} stands for a block of main text, {t} for a short one, {b} for other prose and {w} for a word.
 PAGES = {
-    "semantic": """<body><div id="cookie-banner"><p>{b}</p><button>{w}</button></div><header><a>{w}</a><nav><ul><li><a>{w}
-        </a><li><a>{w}</a></ul></nav></header><main><article><h1>{t}</h1><p>{m}</p><div class="advert">{b}</div><h2>{t}</h2>
-        <p>{m}</p><ul><li>{t}</li><li>{t}</li></ul><aside><p>{b}</p></aside><p>{m}</p></article><section id="comments">
-        <h3>{w}</h3><article class="comment"><p>{b}</p></article><article class="comment"><p>{b}</p></article></section>
-        </main><footer><p>{b}</p></footer>""",
-    "named": """<div class="page has-sidebar"><div class="topMenu"><a>{w}</a> | <a>{w}</a></div><div id="sidebar"><h3>{w}
-        </h3><p>{b}</p></div><div class="post"><h1>{t}</h1><div class="entry-content"><p>{m}<p>{m}<blockquote>{m}
-        </blockquote><form><label>{w}</label><input><button>{w}</button></form><p>{m}</div></div><div class="comments">
-        <div class="comment"><b>{w}</b><p>{b}</p></div></div><div class="footer">{b}</div></div>""",
-    "nameless": """<div class="q1"><ul><li><a>{w}</a></li><li><a>{w}</a></li><li><a>{w}</a></li></ul></div><div class="z8">
-        <div class="k2"><h1>{t}</h1><p>{m}</p><p>{m}</p><p>{m}</p><p>{m}</p></div><div class="v5"><h3>{w}</h3><div><a>{w}
-        </a><p>{b}</p></div><div><a>{w}</a><p>{b}</p></div></div></div><div class="j7"><a>{w}</a> <a>{w}</a></div>""",
-    "table": """<table><tr><td><a>{w}</a><br><a>{w}</a><br><a>{w}</a><td><h1>{t}</h1><p>{m}</p><p>{m}</p><p>{m}</p></table>
-        <div><small>&copy; {w} {w}</small></div>""",
+    "semantic": """<body><div id="cookie-banner"><p>{b}</p><button>{w}</button></div>
+        <header><a>{w}</a><nav><ul><li><a>{w}</a><li><a>{w}</a></ul></nav></header>
+        <main><article><h1>{t}</h1><p>{m}</p><div class="advert">{b}</div><h2>{t}</h2><p>{m}</p>
+        <ul><li>{t}</li><li>{t}</li></ul><aside><p>{b}</p></aside><p>{m}</p></article>
+        <section id="comments"><h3>{w}</h3><article class="comment"><p>{b}</p></article>
+        <article class="comment"><p>{b}</p></article></section></main><footer><p>{b}</p></footer>""",
+    "named": """<div class="page has-sidebar"><div class="topMenu"><a>{w}</a> | <a>{w}</a></div>
+        <div id="sidebar"><h3>{w}</h3><p>{b}</p></div>
+        <div class="post"><h1>{t}</h1><div class="entry-content"><p>{m}<p>{m}<blockquote>{m}</blockquote>
+        <form><label>{w}</label><input><button>{w}</button></form><p>{m}</div></div>
+        <div class="comments"><div class="comment"><b>{w}</b><p>{b}</p></div></div>
+        <div class="footer">{b}</div></div>""",
+    "nameless": """<div class="q1"><ul><li><a>{w}</a></li><li><a>{w}</a></li><li><a>{w}</a></li></ul></div>
+        <div class="z8"><div class="k2"><h1>{t}</h1><p>{m}</p><p>{m}</p><p>{m}</p><p>{m}</p></div>
+        <div class="v5"><h3>{w}</h3><div><a>{w}</a><p>{b}</p></div><div><a>{w}</a><p>{b}</p></div></div></div>
+        <div class="j7"><a>{w}</a> <a>{w}</a></div>""",
+    "table": """<table><tr><td><a>{w}</a><br><a>{w}</a><br><a>{w}</a>
+        <td><h1>{t}</h1><p>{m}</p><p>{m}</p><p>{m}</p></table><div><small>&copy; {w} {w}</small></div>""",
 }
 
 
@@ -76,9 +80,11 @@ def test_blocks_of_unseen_layouts_are_mostly_right(labeller):
 
 def test_odd_pages_get_defined_texts(spark, labeller):
     long = [f"Paragraph number {number} of a very long article." for number in range(5000)]
-    sources = [None, "", "<script>x</script>", "<article><h1>T</h1><p>" + "<p>".join(long), "<div>" * 20_000, "<a " * 50_000]
+    sources = [None, "", "<script>x</script>", "<article><h1>T</h1><p>" + "<p>".join(long)]
+    sources += ["<div>" * 20_000, "<a " * 50_000]
     pages = table(spark, "page_id long, html string", [*enumerate(sources), (None, ""), (None, "")])
-    found = extraction.extract(pages.withColumn("text", F.lit(0)), labeller).orderBy(F.asc_nulls_last("page_id")).collect()
+    found = extraction.extract(pages.withColumn("text", F.lit(0)), labeller)
+    found = found.orderBy(F.asc_nulls_last("page_id")).collect()
     assert [row.text for row in found] == ["", "", "", "\n\n".join(["T", *long]), "", "", "", ""]
 
 
@@ -101,7 +107,8 @@ def test_blocks_of_broken_markup(source, blocks):
 def test_the_gradient_matches_finite_differences():
     rng = np.random.default_rng(0)
     weights = rng.normal(0, 0.5, len(BiLstm(5, 4, 3).weights))
-    vectors, lengths, labels = rng.normal(size=(9, 5)), np.array([3, 0, 5, 1]), np.array([0, 1, 1, np.nan, 0, 1, 0, 0, 1])
+    vectors, lengths = rng.normal(size=(9, 5)), np.array([3, 0, 5, 1])
+    labels = np.array([0, 1, 1, np.nan, 0, 1, 0, 0, 1])
 
     def loss(values: np.ndarray) -> float:
         network = BiLstm(5, 4, 3, values)

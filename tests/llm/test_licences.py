@@ -14,7 +14,8 @@ BASE = ["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels"]
 def test_mentions_equal_brute_force_and_notices_refine_them(spark, snapshot):
     result, rows = queries.licence_findings(spark, snapshot), read_rows(snapshot, "documents", "doc_id", "text")
     found = result.collect()
-    assert in_order(row[:6] for row in found) == in_order((key, *brute_force.licence_mentions(text)) for key, text in rows)
+    expected = [(key, *brute_force.licence_mentions(text)) for key, text in rows]
+    assert in_order(row[:6] for row in found) == in_order(expected)
     assert {"apache,apache-2.0", "gpl,gpl-3.0", "cc-by,cc-by-nc-4.0", "mit", ""} <= {row.labels for row in found}
     assert all((row.score > 0) == bool(row.labels) and row.score <= 1 for row in found)
     plan = result._jdf.queryExecution().executedPlan().toString()
@@ -22,14 +23,15 @@ def test_mentions_equal_brute_force_and_notices_refine_them(spark, snapshot):
 
 
 def test_odd_rows_get_defined_mentions(spark):
-    texts = ["MIT\n\nlicense/cc-by_CC BY", "mit", "license mit", "émit license", "MİT license", "apache license " * 3000]
+    texts = ["MIT\n\nlicense/cc-by_CC BY", "mit", "license mit", "émit license", "MİT license"]
+    texts.append("apache license " * 3000)
     rows = [*odd_rows(10), *enumerate(texts, 100), (200, "general public license gnu general public")]
     found = licences.scan_licences(documents(spark, rows).withColumn("labels", F.lit(1))).select(BASE)
     assert in_order(found) == in_order((key, *brute_force.licence_mentions(text)) for key, text in rows)
 
 
 def test_every_template_finds_itself_and_no_other_licence(spark):
-    docs = documents(spark, [(number, f"Some words. {template.text}. More.") for number, template in enumerate(TEMPLATES)])
+    docs = documents(spark, list(enumerate(f"Some words. {template.text}. More." for template in TEMPLATES)))
     for row in licences.scan_licences(docs).collect():
         assert {notice.label for notice in row.notices} == {TEMPLATES[row.doc_id].label}
         assert (TEMPLATES[row.doc_id].label, 2, 1.0) in in_order(row.notices)

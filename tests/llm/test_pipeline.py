@@ -35,7 +35,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
     assert filtered == [*range(200), 302, 303, 304, 305]
     assert distinct == [*range(200), 303, 304, 305]
     assert cut == [*range(200), 303, 304]
-    assert [(row.text, row.n_chars) for row in seen[2] if row.doc_id == 304] == [(f"{texts[1][::-1]}\n", len(texts[1]) + 1)]
+    (shortened,) = [row for row in seen[2] if row.doc_id == 304]
+    assert (shortened.text, shortened.n_chars) == (f"{texts[1][::-1]}\n", len(texts[1]) + 1)
     assert mixed.count(0) == 2 and set(mixed) <= set(cut) and encoded == mixed
 
 
@@ -57,7 +58,7 @@ def test_every_query_runs_on_tables_without_values(spark, tmp_path, rows):
     functions = [corpus_pipeline.run] + [
         function
         for _, function in inspect.getmembers(queries, inspect.isfunction)
-        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"] and function is not queries.read_table
+        if "data_dir" in inspect.signature(function).parameters and function is not queries.read_table
     ]
     counts = side_by_side(lambda function: len(function(spark, str(tmp_path)).collect()), functions)
     filtering = (corpus_pipeline.run, queries.nearest_vectors)

@@ -16,8 +16,10 @@ TOKENS = 40
 
 
 def test_counts_equal_brute_force_and_verdicts_agree_with_unseen_labels(spark, snapshot):
-    rows, found = read_rows(snapshot, "documents", "doc_id", "text"), queries.quality_verdicts(spark, snapshot).collect()
-    assert in_order(row[:7] for row in found) == in_order((key, *brute_force.quality_counts(text)) for key, text in rows)
+    rows = read_rows(snapshot, "documents", "doc_id", "text")
+    found = queries.quality_verdicts(spark, snapshot).collect()
+    expected = [(key, *brute_force.quality_counts(text)) for key, text in rows]
+    assert in_order(row[:7] for row in found) == in_order(expected)
     labels = dict(read_rows(snapshot, "labels", "doc_id", "quality"))
     verdicts = Counter((labels.get(row.doc_id), row.kept) for row in found if not row.base_failed)
     assert verdicts[1, False] <= 0.01 * verdicts[1, True]
@@ -26,7 +28,8 @@ def test_counts_equal_brute_force_and_verdicts_agree_with_unseen_labels(spark, s
 
 def test_odd_rows_get_defined_counts(spark):
     rows = odd_rows(10)
-    docs = documents(spark, [(*row, None, None) for row in rows]).withColumns({"kept": F.lit("x"), "N_WORDS": F.lit(-1)})
+    docs = documents(spark, [(*row, None, None) for row in rows])
+    docs = docs.withColumns({"kept": F.lit("x"), "N_WORDS": F.lit(-1)})
     judged = quality.judge(docs, quality.fit(docs))
     assert in_order(judged.select(COUNTS)) == in_order((key, *brute_force.quality_counts(text)) for key, text in rows)
     assert judged.where("kept = base_failed or max_perplexity is not null").isEmpty()
@@ -60,7 +63,8 @@ def fitted(spark, sequences: list[list[int]], max_ngrams: int) -> kneser_ney.Kne
 
 
 def after(model: kneser_ney.KneserNey, first: int, second: int) -> np.ndarray:
-    return model.probabilities((first << kneser_ney.TOKEN_BITS | second) << kneser_ney.TOKEN_BITS | np.arange(1, TOKENS))
+    context = first << kneser_ney.TOKEN_BITS | second
+    return model.probabilities(context << kneser_ney.TOKEN_BITS | np.arange(1, TOKENS))
 
 
 def textbook_probability(sequences: list[list[int]], gram: tuple) -> float:

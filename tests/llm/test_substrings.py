@@ -27,7 +27,8 @@ def test_passages_are_found_at_every_alignment_and_across_partitions(spark, wind
     rows = odd_rows(1000) + [(2000 + number, text) for number, (_, text) in enumerate(odd_rows(1000))]
     for number in range(0, 300, 2):
         passage = " ".join(f"p{number}.{place}" for place in range(rng.randint(window - 1, window + 2)))
-        rows += [(number + copy - 50, f"{prose(rng, rng.randint(0, 9))} {passage} {prose(rng, copy)}") for copy in (0, 1)]
+        for copy in (0, 1):
+            rows.append((number + copy - 50, f"{prose(rng, rng.randint(0, 9))} {passage} {prose(rng, copy)}"))
     rows += [(500 + number, " ".join(rng.choices("ab", k=90))) for number in range(25)]
     found = substrings.remove_repeats(documents(spark, rows, partitions=8), window).collect()
     kept = [(row.doc_id, row.text, brute_force.words(row.kept_text)) for row in found]

@@ -15,10 +15,12 @@ LABELS = "doc_id long, toxic int"
 
 
 def test_held_out_documents_are_told_apart(spark, snapshot):
-    labels, found = dict(read_rows(snapshot, "labels", "doc_id", "toxic")), queries.toxicity_scores(spark, snapshot).collect()
+    labels = dict(read_rows(snapshot, "labels", "doc_id", "toxic"))
+    found = queries.toxicity_scores(spark, snapshot).collect()
     assert all(row.held_out == brute_force.in_fold(row.doc_id, 0, 5) for row in found)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in found)
-    toxic, clean = (np.array([row.score for row in found if row.held_out and labels.get(row.doc_id) == k]) for k in (1, 0))
+    unseen = [row for row in found if row.held_out]
+    toxic, clean = (np.array([row.score for row in unseen if labels.get(row.doc_id) == label]) for label in (1, 0))
     assert (toxic[:, None] > clean).mean() > 0.85 and (toxic >= 0.5).mean() > 0.6 and (clean >= 0.5).mean() < 0.03
 
 
@@ -54,7 +56,8 @@ def test_marginals_equal_a_sum_over_all_taggings():
     for start, end in [(0, 7), (7, 8), (8, 13)]:
         tags = np.array(list(itertools.product([0, 1], repeat=end - start)))
         pairs = tags * np.pad(tags, ((0, 0), (1, 0)))[:, :-1]
-        odds = np.exp(tags @ (chain.bias + chain.weights[features[start:end]].sum(axis=1)) + chain.bond * pairs.sum(axis=1))
+        scores = chain.bias + chain.weights[features[start:end]].sum(axis=1)
+        odds = np.exp(tags @ scores + chain.bond * pairs.sum(axis=1))
         assert inside[start:end] == pytest.approx(odds @ tags / odds.sum())
         assert both[start:end] == pytest.approx(odds @ pairs / odds.sum())
 

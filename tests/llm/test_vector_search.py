@@ -27,7 +27,8 @@ def test_shards_and_blocks_keep_ties_copies_and_odd_vectors_exact(spark):
     rng = random.Random(0)
     rows = [(number, [rng.gauss(0, rng.choice([0.02, 1, 30])) for _ in range(3)]) for number in range(-200, 1000)]
     rows += [(number, [40.0, 50.0, -60.0]) for number in range(1000, 1700)]
-    odd = [None, [1.0, None, 1.0], [math.nan] * 3, [math.inf, 0, 0], [], [0.0] * 3, [9.0], [1.0] * 5, [1e7 + 0.1, 3, 1e7]]
+    odd = [None, [1.0, None, 1.0], [math.nan] * 3, [math.inf, 0, 0], [], [0.0] * 3]
+    odd += [[9.0], [1.0] * 5, [1e7 + 0.1, 3, 1e7]]
     rows += [(2000 + 20 * number, vector) for number, vector in enumerate(odd)]
     rows += [(None, [99.0] * 3), rows[0], rows[1], (0, [5.0, 5.0, 5.0])]
     assert search(spark, rows, 7) == in_order(brute_force.top_k(rows, 7))

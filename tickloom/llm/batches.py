@@ -44,7 +44,11 @@ def with_results(
 def map_slices(rows: DataFrame, function: SliceFunction, returns: str, size: int = SLICE_BYTES) -> DataFrame:
     """The rows, any number of them, that `function` makes of each slice."""
     schema = arrow_schema(returns)
-    return rows.mapInArrow(lambda batches: (as_batch(function(part), schema) for part in slices(batches, size)), returns)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (as_batch(function(part), schema) for part in slices(batches, size))
+
+    return rows.mapInArrow(run, returns)
 
 
 def map_shards(rows: DataFrame, function: Callable[[pa.Table], Columns], returns: str, shards: int) -> DataFrame:

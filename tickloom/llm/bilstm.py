@@ -97,7 +97,7 @@ class BiLstm:
 
 
 def _steps(lengths: np.ndarray) -> list[np.ndarray]:
-    """Per time step, the element that each unfinished sequence reads going forward and going backward, longest first."""
+    """Per time step, the elements that each unfinished sequence reads forward and backward, longest sequence first."""
     order = np.argsort(-lengths, kind="stable")
     starts, lengths = offsets_of(lengths)[order], lengths[order]
     times = np.arange(lengths.max(initial=0))

@@ -15,6 +15,7 @@ from tickloom.llm.html_blocks import Block, Element, Page
 from tickloom.llm.words import Words
 
 PATH_NAMES = 384
+_LEAST_SHARE = 0.005
 WORD_BUCKETS = 64
 _STANDING = 18
 SIZE = PATH_NAMES + WORD_BUCKETS + _STANDING
@@ -26,7 +27,8 @@ def path_vocabulary(pages: Sequence[Page]) -> dict[str, int]:
     for page in pages:
         names = {name for element in page.elements for name in element.names}
         used.update(sorted(names.union(*map(_nearest_tags, page.blocks))))
-    return {name: 1 << bit for bit, (name, count) in enumerate(used.most_common(PATH_NAMES)) if count >= len(pages) / 200}
+    common = [name for name, count in used.most_common(PATH_NAMES) if count >= _LEAST_SHARE * len(pages)]
+    return {name: 1 << bit for bit, name in enumerate(common)}
 
 
 class BlockVectors:

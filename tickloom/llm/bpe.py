@@ -27,7 +27,11 @@ from tickloom.llm.words import text_or_empty
 _SLICE_BYTES = 6 * 2**20
 
 # The text rules of the supported tokenizer files: NFC, single spaces and lower case, then pieces by this pattern.
-_NORMALISERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_NORMALISERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 _PIECE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _PIECE_OR_LINE_END = regex.compile(rf"\n|{_PIECE}")
 
@@ -77,7 +81,7 @@ def encode(docs: DataFrame, tokenizer: WordBpe) -> DataFrame:
 
 
 def decode(docs: DataFrame, tokenizer: WordBpe) -> DataFrame:
-    """`docs` with `decoded`: the tokens of `token_ids` joined by spaces, as the library does for a file without decoder.
+    """`docs` with `decoded`: the tokens of `token_ids` joined by spaces, as the library decodes for such a file.
 
     Null gives the empty text. Unknown ids, and bytes left over after the last whole id, are skipped.
     """

@@ -69,7 +69,8 @@ def fit(pages: DataFrame, training: Training = Training(), known: Iterable[tuple
     sources = pages.select(text_or_empty("html").alias("html"))
     sample = bounded_sample(sources.where(F.octet_length("html") <= training.sample_page_bytes), training.sample_pages)
     sampled = [Page(row.html) for row in sample.collect()]
-    words = list(islice((word for page in sampled for block in page.blocks for word in block.text.split()), _FILLER_WORDS))
+    texts = (block.text for page in sampled for block in page.blocks)
+    words = list(islice((word for text in texts for word in text.split()), _FILLER_WORDS))
     words += [f"w{number}" for number in range(1000 - len(set(words)))]
     rng = random.Random(training.seed)
     layouts = (Layout(words, rng) for _ in range(training.layouts))

@@ -78,7 +78,8 @@ def fit(sequences: DataFrame, token_count: int, order: int, max_ngrams: int) ->
     """
     if not 1 <= order <= HIGHEST_ORDER or token_count > 2**TOKEN_BITS:
         raise ValueError(f"the order is limited to {HIGHEST_ORDER} and the tokens to {2**TOKEN_BITS}")
-    counts = map_slices(sequences.select("tokens"), partial(_count, order=order), "gram long, n long", TOKEN_SLICE_BYTES)
+    count = partial(_count, order=order)
+    counts = map_slices(sequences.select("tokens"), count, "gram long, n long", TOKEN_SLICE_BYTES)
     shares, leftovers = [], []
     for length in range(order, 0, -1):
         counts = stage(counts.groupBy("gram").agg(F.sum("n").alias("n")))

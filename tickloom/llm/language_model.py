@@ -158,7 +158,8 @@ class _Chunk:
     def __init__(self, rows: pa.Table | pa.RecordBatch, row: int) -> None:
         self.tokens = np.frombuffer(rows["tokens"][row].as_buffer(), "<i4")
         self.held_out, self.lengths, self.words, self.endings = (
-            rows[name][row].values.to_numpy(zero_copy_only=False) for name in ("held_out", "lengths", "words", "endings")
+            rows[name][row].values.to_numpy(zero_copy_only=False)
+            for name in ("held_out", "lengths", "words", "endings")
         )
 
 

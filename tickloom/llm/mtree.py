@@ -107,7 +107,8 @@ class Search:
                 # Queries that are nearest to this child wait apart from the rest, and so reach it sooner.
                 for group in filter(np.any, (nearest == place, nearest != place)):
                     to_child = distances[group, place]
-                    heapq.heappush(queue, (to_child.mean() - radius, next(turn), child, radius, active[group], to_child))
+                    bound = to_child.mean() - radius
+                    heapq.heappush(queue, (bound, next(turn), child, radius, active[group], to_child))
         found = self.scores != _NO_SCORE
         return np.nonzero(found)[0], self.ids[found], self.scores[found]
 

@@ -1,4 +1,4 @@
-"""Labelled pages for the block labeller: from a page's own landmarks, and from common layouts filled with corpus text."""
+"""Labelled pages for the block labeller: from a page's own landmarks, and from layouts filled with corpus text."""
 
 from __future__ import annotations
 
@@ -115,8 +115,9 @@ class Layout:
     def _interruption(self) -> str:
         """Something else amid the article. A name, a tag or a link gives it away, or it would be a paragraph."""
         if self._chance(self._named):
-            name = self._rng.choice(_PARTS[self._rng.choice(["advert", "advert", "notice", "links", "form"])][1].split())
-            return self._rng.choice([f'<div class="{name}">{self._line(40)}</div>', f'<p class="{name}">{self._run(12)}</p>'])
+            _, names = _PARTS[self._rng.choice(["advert", "advert", "notice", "links", "form"])]
+            tag, inner = self._rng.choice([("div", self._line(40)), ("p", self._run(12))])
+            return f'<{tag} class="{self._rng.choice(names.split())}">{inner}</{tag}>'
         if self._chance(self._semantic):
             return f"<aside>{self._line(50)}</aside>"
         return self._part("advert", f"<a>{self._run(self._rng.randint(2, 14))}</a>")
@@ -144,8 +145,9 @@ class Layout:
         return frame.format("".join(item.format(self._inline(text)) for text in texts))
 
     def _header(self) -> str:
-        brand = self._rng.choice(["<a>{}</a>", "<h1><a>{}</a></h1>", "<div>{}</div>", "<h1>{}</h1>"]).format(self._run(2))
-        return self._part("header", brand, *self._some((0.3, lambda: self._line(10)), (0.5, self._menu), (0.2, self._form)))
+        brand = self._rng.choice(["<a>{}</a>", "<h1><a>{}</a></h1>", "<div>{}</div>", "<h1>{}</h1>"])
+        rest = self._some((0.3, lambda: self._line(10)), (0.5, self._menu), (0.2, self._form))
+        return self._part("header", brand.format(self._run(2)), *rest)
 
     def _menu(self) -> str:
         return self._part("menu", self._link_list(2))
@@ -155,7 +157,8 @@ class Layout:
 
     def _teasers(self) -> str:
         tag = "article" if self._chance(self._semantic) else "div"
-        cards = [f"<{tag}><h3><a>{self._run(6)}</a></h3>{self._line(40)}</{tag}>" for _ in range(self._rng.randint(2, 4))]
+        count = self._rng.randint(2, 4)
+        cards = [f"<{tag}><h3><a>{self._run(6)}</a></h3>{self._line(40)}</{tag}>" for _ in range(count)]
         return self._part("links", *self._some((0.6, self._caption)), *cards)
 
     def _sidebar(self) -> str:
@@ -175,18 +178,20 @@ class Layout:
         return self._part("byline", self._inline(self._run(self._rng.randint(2, 8))))
 
     def _form(self) -> str:
-        fields = f"<label>{self._run(2)}</label><input>", f"<select><option>{self._run(1)}<option>{self._run(2)}</select>"
-        inner = "".join([*self._some((0.3, self._caption), (0.5, lambda: self._line(30))), self._rng.choice([*fields, ""])])
+        field = self._rng.choice(["<label>{}</label><input>", "<select><option>{0}<option>{0}</select>", ""])
+        inner = "".join(self._some((0.3, self._caption), (0.5, lambda: self._line(30)))) + field.format(self._run(2))
         return self._part("form", f"<form>{inner}{self._button()}</form>")
 
     def _comments(self) -> str:
         author = self._rng.choice(["<div>{}</div>", "<b>{}</b> ", "<a>{}</a> ", "<h4>{}</h4>", "<p><b>{}</b></p>", ""])
         reply = self._rng.choice(["", "", f"<a>{self._run(1)}</a>"])
-        tag, longest, frame = self._rng.choice(["p", "p", "div"]), self._rng.choice([20, 60, 140]), self._part("comment", "{}")
+        tag, longest = self._rng.choice(["p", "p", "div"]), self._rng.choice([20, 60, 140])
+        frame = self._part("comment", "{}")
 
         def comment() -> str:
             texts = [self._run(self._rng.randint(2, longest)) for _ in range(self._rng.choice([1, 1, 1, 2]))]
-            return frame.format(author.format(self._run(2)) + "".join(f"<{tag}>{text}</{tag}>" for text in texts) + reply)
+            body = "".join(f"<{tag}>{text}</{tag}>" for text in texts)
+            return frame.format(author.format(self._run(2)) + body + reply)
 
         comments = [comment() for _ in range(1 + int(self._rng.expovariate(1 / 3)))]
         if self._chance(0.2):

@@ -58,7 +58,7 @@ class QualityRules:
     A band reaches `band_spreads` interquartile ranges of log perplexity to each side of its language's median, and at
     least a factor of `band_factor`. A language with fewer than `band_documents` distinct texts has no band.
 
-    Near copies teach the model their own wording, and so can sink below the band although they are good prose. The lower
+    Near copies teach the model their wording, and so can sink below the band although they are good prose. The lower
     limit therefore spares texts that use as many kinds of token as `prose_variety` equally frequent ones would be.
     """
 

@@ -61,7 +61,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to 13-word windows of earlier ones, and a digest of the words it keeps."""
     cut = substrings.remove_repeats(read_table(spark, data_dir).select("doc_id", "text"), window=13)
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced(F.col("kept_text")), 256).alias("kept_sha256"))
+    digest = F.sha2(single_spaced(F.col("kept_text")), 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_words", "n_removed", digest)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

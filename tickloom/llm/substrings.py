@@ -30,8 +30,8 @@ from tickloom.llm.batches import Columns, map_shards, map_slices, unused_name, w
 from tickloom.llm.tables import shard_count, stage
 from tickloom.llm.words import Words, text_or_empty, window_hashes
 
-# Bytes of text whose hashes fill one shard.
-_SHARD_BYTES = 8 * 2**20
+# Bytes of text whose hashes fill one shard. A task needs about fifteen times as much memory.
+SHARD_BYTES = 8 * 2**20
 
 # What an entry of a packet is: a block of the index, a question to its shard, or a hit that its slice has settled.
 _BLOCK, _PROBE, _SETTLED = range(3)
@@ -44,7 +44,7 @@ _WINDOW_PACKETS = (
 _RESULTS = "n_words long, n_removed long, repeats array<struct<first_word: int, n_words: int>>, kept_text string"
 
 
-def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 13, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """`docs` with n_words, n_removed, repeats (first_word, n_words) and kept_text.
 
     A word is removed where it lies in `window` consecutive words that also stand in a document with a smaller doc_id.
@@ -57,7 +57,7 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
         raise ValueError("window must be at least one word")
     text = text_or_empty("text")
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), text.alias("text"))
-    shards = shard_count(texts, texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0, _SHARD_BYTES)
+    shards = shard_count(texts, texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0, shard_bytes)
     anchors = _anchors(texts, (window + 1) // 2, shards)
     repeated = _repeated_windows(texts.join(anchors, "doc_id"), window, shards)
 

@@ -84,7 +84,8 @@ def label_tokens(labelled: DataFrame, max_cues: int) -> DataFrame:
     small language is not drowned by a large one, and the harmless words of a much-copied toxic text are not blamed.
     """
     text = text_or_empty("text").alias("text")
-    counts = map_slices(labelled.select(text, "toxic"), _count_documents, "feature long, toxic long, n long", SLICE_BYTES)
+    returns = "feature long, toxic long, n long"
+    counts = map_slices(labelled.select(text, "toxic"), _count_documents, returns, SLICE_BYTES)
     counts = counts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
     counts = stage(counts.where(F.col("n") >= _CUE_DOCUMENTS))
     likely = counts.where((F.col("toxic") >= _CUE_DOCUMENTS) & (F.col("toxic") >= _CUE_PRECISION * F.col("n")))
@@ -110,8 +111,8 @@ def _count_documents(batch: pa.RecordBatch) -> Columns:
     numbers = np.where(features == NO_FEATURE, -1, numbers.reshape(features.shape))
     rows, found = _distinct_per_text(words, numbers[inverse])
     toxic = batch["toxic"].to_numpy(zero_copy_only=False)[rows]
-    counts = {"toxic": np.bincount(found[toxic], minlength=len(distinct)), "n": np.bincount(found, minlength=len(distinct))}
-    return {"feature": distinct} | counts
+    count = partial(np.bincount, minlength=len(distinct))
+    return {"feature": distinct, "toxic": count(found[toxic]), "n": count(found)}
 
 
 def _candidates_in(batch: pa.RecordBatch, candidates: np.ndarray) -> Columns:
@@ -130,7 +131,7 @@ def _distinct_per_text(words: Words, numbers: np.ndarray) -> tuple[np.ndarray, n
 
 
 def _select_cues(held: pa.ChunkedArray, clean: np.ndarray, clean_total: int, tested: int) -> np.ndarray:
-    """Which candidates pass Fisher's test, corrected for the `tested` features. `held` has the toxic documents' words."""
+    """Which candidates pass Fisher's test, corrected for `tested` features. `held` has the toxic documents' words."""
     words = flattened(held).reshape(-1, FEATURES_PER_TOKEN)
     rows = np.repeat(np.arange(len(held)), pc.list_value_length(held).to_numpy() // FEATURES_PER_TOKEN)
     log_factorial = np.append(0.0, np.cumsum(np.log(np.arange(1, len(held) + clean_total + 1))))

@@ -87,7 +87,8 @@ def top_k(index: VectorIndex, queries: DataFrame, k: int, block_queries: int = B
         if not len(pages) or not len(block):
             return schema.empty_table()
         ids, hashes = block["query_id"].to_numpy(), block["query_hash"].to_numpy()
-        found, vec_ids, scores = mtree.Search(_tree(pages, dimensions), ids, _matrix(block["vector"], dimensions), k).run()
+        tree, vectors = _tree(pages, dimensions), _matrix(block["vector"], dimensions)
+        found, vec_ids, scores = mtree.Search(tree, ids, vectors, k).run()
         columns = {"query_id": ids[found], "query_hash": hashes[found], "vec_id": vec_ids, "score": scores}
         return pa.Table.from_batches([as_batch(columns, schema)])
 
