@@ -98,7 +98,8 @@ def test_only_complete_lines_of_finished_files_are_history(spark):
 
 def write_quotes(spark, warehouse, *quotes: tuple[str, str, float]) -> None:
     rows = [(1, utc(run), utc(run), pair, price) for run, pair, price in quotes]
-    warehouse.quote_archive().write(frame(spark, rows, "run_id long, run_ts timestamp, ts timestamp, pair string, price double"))
+    schema = "run_id long, run_ts timestamp, ts timestamp, pair string, price double"
+    warehouse.quote_archive().write(frame(spark, rows, schema))
 
 
 def test_quote_files_have_three_columns_and_a_rerun_replaces_only_its_own(spark, warehouse):
@@ -120,7 +121,8 @@ def test_rates_are_restored_from_old_and_new_files_that_have_not_expired(spark,
     warehouse.rates().upsert(frame(spark, [(utc("2025-01-03"), "OLD", Decimal(7))], RATES))
     for outcome in ("restored", "same"):
         found = history.restore_rates(warehouse, day(12), existing, days=10)
-        assert tuples(found, "pair", "price", "outcome") == [("NEW", Decimal("1.000001"), outcome), ("OLD", 2, "differs")]
+        expected = [("NEW", Decimal("1.000001"), outcome), ("OLD", 2, "differs")]
+        assert tuples(found, "pair", "price", "outcome") == expected
         assert tuples(warehouse.rates().read(), "pair", "price") == [("NEW", Decimal("1.000001")), ("OLD", 7)]
 
 
@@ -130,4 +132,5 @@ def test_the_warehouses_own_files_are_scored_and_hide_older_objects(spark, wareh
     objects = [(f"2025/01/10/forecast_A_{model}.csv", RUN, 1, body.format(model)) for model in ("gru", "arima")]
     daily, existing = daily_table(spark, A=[100.0] * 11), frame(spark, objects, ARCHIVE_OBJECTS)
     assert tuples(history.score_archive(warehouse, daily)) == [("gru", 0, 1, 10.0, 0, None)]
-    assert tuples(history.score_archive(warehouse, daily, existing), "model", "mape") == [("arima", 50.0), ("gru", 10.0)]
+    together = history.score_archive(warehouse, daily, existing)
+    assert tuples(together, "model", "mape") == [("arima", 50.0), ("gru", 10.0)]

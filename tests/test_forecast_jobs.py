@@ -161,7 +161,8 @@ def test_a_backfill_predicts_what_the_batch_would_have_and_leaves_stored_rows(wa
     outcomes = tuples(gaps.groupBy("kst_date", "status", "n_prices").count())
     assert outcomes == [(day(60), "filled", 59, 4), (day(61), "filled", 60, 2), (day(62), "no_close", 60, 4)]
 
-    back_then = grid.forecast_grid(daily.where(daily.kst_date < day(60)).where("pair = 'USDKRW'"), horizons=[1], training=QUICK)
+    known = daily.where(f"pair = 'USDKRW' AND kst_date < '{day(60)}'")
+    back_then = grid.forecast_grid(known, horizons=[1], training=QUICK)
     stored = table.read().where(f"kst_date = '{day(60)}'")
     assert tuples(stored, "model", "y_true", "y_pred") == tuples(back_then, "base", "y_true", "y_pred")
     assert stored_row(table, "gru") == (1400, 1390, EARLIER)

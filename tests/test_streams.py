@@ -116,7 +116,8 @@ def test_the_clean_topic_feeds_rates_closes_and_bars_across_restarts(spark, ware
         ("1m", at("05:01"), 2, 2, 2, 2, 2.0, 1),
         ("5m", at("05:00"), 2, 9, 2, 9, 5.5, 2),
     ]
-    assert tuples(warehouse.daily_closes().read(), "price") == tuples(warehouse.daily_series().read(), "price") == [(9,)]
+    for table in (warehouse.daily_closes(), warehouse.daily_series()):
+        assert tuples(table.read(), "price") == [(9,)]
 
 
 def test_ticks_at_the_ends_of_the_calendar_do_not_stop_the_stream(spark, warehouse, topic, checkpoint):

@@ -125,7 +125,11 @@ def _defaults(command: Callable) -> dict[str, object]:
     """A command's options with their defaults. The clock is read here, once, and nowhere inside a job."""
     standing_for = {
         "spark": {},
-        "warehouse": {"warehouse": _REQUIRED, "tick_period": Warehouse.tick_period, "tick_shards": Warehouse.tick_shards},
+        "warehouse": {
+            "warehouse": _REQUIRED,
+            "tick_period": Warehouse.tick_period,
+            "tick_shards": Warehouse.tick_shards,
+        },
         "topic": {"source": _REQUIRED, "batch_size": None, "source_options": None},
         "training": asdict(DEFAULT_TRAINING),
         "run_ts": {"run_ts": datetime.now(timezone.utc)},

@@ -263,7 +263,8 @@ def curves(warehouse: Warehouse, training: Training, pairs: Sequence[str] | None
     daily = for_pairs(warehouse.daily_series().read(), pairs)
     curve = warehouse.report("training_curves", recurrent.training_curve(load_series(daily), training=training))
     needed = {(cell, 1): lengths.trained(training.ctx) for cell in recurrent.CELLS}
-    return {"errors": curve.drop("z_pred").orderBy("pair", "model", "epoch"), "skipped": lengths.too_short(daily, needed)}
+    errors = curve.drop("z_pred").orderBy("pair", "model", "epoch")
+    return {"errors": errors, "skipped": lengths.too_short(daily, needed)}
 
 
 def score(warehouse: Warehouse, objects: str | None = None) -> Results:

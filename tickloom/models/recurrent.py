@@ -60,7 +60,8 @@ class Networks:
         """What the networks predict for the held-out windows from actual prices, beside the actual `spot`."""
         held_out = self.models.withColumns({"days": _held_out_days(), "z": _held_out_days().z})
         targets = F.slice("days", F.col("ctx") + F.col("step"), F.size("y_pred")).alias("day")
-        days = self._predict(held_out, "days").select("pair", "step", "sigma", F.inline(F.arrays_zip(targets, "y_pred")))
+        predicted = self._predict(held_out, "days")
+        days = predicted.select("pair", "step", "sigma", F.inline(F.arrays_zip(targets, "y_pred")))
         return days.select("pair", "step", "sigma", "day.kst_date", F.col("day.price").alias("spot"), "y_pred")
 
     def curve(self) -> DataFrame:

@@ -85,7 +85,8 @@ def finished_bars(partials: DataFrame) -> DataFrame:
 
 def ticks_as_aggregates(rates: DataFrame) -> DataFrame:
     """Each tick as the aggregate of its own instant, ready for `roll_up`."""
-    prices = [F.col("price").alias(name) for name in ("open_price", "high_price", "low_price", "close_price", "price_sum")]
+    names = ("open_price", "high_price", "low_price", "close_price", "price_sum")
+    prices = [F.col("price").alias(name) for name in names]
     return rates.select("pair", F.col("ts").alias("bar_start"), *prices, F.lit(1).alias("n_ticks"))
 
 

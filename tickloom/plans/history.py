@@ -32,7 +32,8 @@ def forecast_lines(warehouse: Warehouse, existing: DataFrame | None = None) -> D
     """The lines of all forecast objects, with null for numbers that are not finite."""
     objects = _forecast_objects(warehouse)
     written = union_all(warehouse.forecast_archive(layout).read() for layout in LAYOUTS)
-    own = written.join(objects, ["layout", "object_key"], "left_semi").drop("layout").where("pair != '' AND model != ''")
+    named = written.where("pair != '' AND model != ''")
+    own = named.join(objects, ["layout", "object_key"], "left_semi").drop("layout")
     own = own.withColumns({name: F.when(is_finite(name), F.col(name)) for name in ("y_true", "y_pred")})
     if existing is None:
         return own
@@ -63,7 +64,8 @@ def restore_rates(
     rates.create()
     stored = rates.read_keys(winners).select(*RATE_KEY, F.col("price").alias("stored_price"))
     outcome = F.when(before.isNull(), "restored").when(before == F.col("price"), "same").otherwise("differs")
-    result = warehouse.report("restored_rates", winners.join(stored, list(RATE_KEY), "left").withColumn("outcome", outcome))
+    compared = winners.join(stored, list(RATE_KEY), "left").withColumn("outcome", outcome)
+    result = warehouse.report("restored_rates", compared)
     rates.upsert(result.where(before.isNull()))
     return result
 

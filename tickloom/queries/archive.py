@@ -29,7 +29,7 @@ def archive_and_score(spark: SparkSession, data_dir: str, run_ts: datetime = NEX
 
 
 def restore_rates(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Add the collected quotes to the existing archive, and restore missing rates from its files that have not expired."""
+    """Add the collected quotes to the existing archive, and restore missing rates from its unexpired files."""
     warehouse = new_warehouse(spark, data_dir, "rates")
     runs, files = read_table(spark, data_dir, "collector_runs"), read_table(spark, data_dir, "quote_files")
     with cached(quotes_with_fallback(runs, files)) as quotes:

@@ -81,7 +81,7 @@ READ_QUOTE_ARCHIVE = f"""
 RESTORE_RATES = f"""
     WITH written AS ({ARCHIVE_QUOTES}),
     remaining AS (
-        SELECT ts_utc AS ts, pair, object_key, 0 AS line_no, {number("CAST(price AS VARCHAR)", "DECIMAL(12, 6)")} AS price
+        SELECT ts_utc AS ts, pair, object_key, 0 AS line_no, {number("price::VARCHAR", "DECIMAL(12, 6)")} AS price
         FROM written WHERE strptime(object_key[:10], '%Y/%m/%d') >= {AS_OF} - 180
         UNION ALL
         SELECT {instant(csv_field("ts_utc"))}, {csv_field("pair")}, object_key, line_no,

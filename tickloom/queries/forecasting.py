@@ -125,7 +125,7 @@ def backfill_forecasts(
     days: int = RECENT_DAYS,
     pairs: Pairs = None,
 ) -> DataFrame:
-    """Make the one-day forecasts that the last two weeks lack from the prices known then, and say which cannot be made."""
+    """Make the one-day forecasts that the last two weeks lack from the prices known then, and report every gap."""
     return forecasting.backfill_forecasts(*_job_inputs(spark, data_dir), as_of, run_ts, days, pairs)
 
 

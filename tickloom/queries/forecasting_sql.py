@@ -155,7 +155,8 @@ DAILY_CYCLE_ROWS_DUE = f"""
         SELECT pair, kst_date, coalesce(c.price::DOUBLE, d.price) AS price
         FROM ({closes("final")}) c FULL JOIN daily_series d USING (pair, kst_date)),
     anchors AS (
-        SELECT pair, count(*) AS n, max(kst_date) AS last_date, arg_max(price, kst_date) AS y_true, unnest([1, 5, 7]) AS h
+        SELECT pair, count(*) AS n, max(kst_date) AS last_date, arg_max(price, kst_date) AS y_true,
+               unnest([1, 5, 7]) AS h
         FROM merged WHERE isfinite(price) GROUP BY pair),
     written AS (
         SELECT {_BUCKET_BY_HORIZON} AS bucket, last_date + unnest(generate_series(1, h))::INTEGER AS kst_date, pair,

@@ -80,7 +80,7 @@ def stream_aggregate_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_topic_chain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the JSON topic, feed the clean topic into the rate table and the closes, and return the bars it published."""
+    """Clean the JSON topic, feed the clean topic into the rates and the closes, and return the published bars."""
     warehouse = new_warehouse(spark, data_dir, "rates")
     path, messages = warehouse.path("json_ticks"), stream_table(spark, data_dir, "tick_json")
     clean.clean_ticks(messages, path, warehouse.checkpoint("json_ticks")).awaitTermination()

@@ -82,7 +82,7 @@ class KeyedTable:
         return self._with_keys_of(self.read_around(rows), rows)
 
     def read_intervals(self, rows: DataFrame, start: str, width: timedelta) -> DataFrame:
-        """The stored rows around the clock-aligned intervals that begin at `start`, from all shards of their periods."""
+        """The stored rows around the clock-aligned intervals that begin at `start`, from all shards of a period."""
         first = F.unix_micros(start)
         hours = rows.select(F.explode(F.sequence(first, first + micros(width) - 1, F.lit(_HOUR))).alias("hour"))
         ends = F.array(F.timestamp_micros("hour"), F.timestamp_micros(F.col("hour") + min(micros(width), _HOUR) - 1))
@@ -197,7 +197,8 @@ class KeyedTable:
                 catalog.recoverPartitions(name)
             elif folders:
                 specs = [re.sub(f"=({_PLAIN_VALUE})", r"='\1'", folder).replace("/", ", ") for folder in folders]
-                self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS " + " ".join(f"PARTITION ({spec})" for spec in specs))
+                added = " ".join(f"PARTITION ({spec})" for spec in specs)
+                self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {added}")
             catalog.refreshTable(name)
 
     @cached_property
@@ -231,11 +232,12 @@ class KeyedTable:
         if not self.instant or not ranges:
             return rows
         step = math.ceil(len(ranges) / _SCAN_RANGES)
-        joined = [(ranges[at][0], max(last for _, last in ranges[at : at + step])) for at in range(0, len(ranges), step)]
+        groups = [ranges[at : at + step] for at in range(0, len(ranges), step)]
+        joined = [(group[0][0], max(last for _, last in group)) for group in groups]
         return rows.where(reduce(or_, [self._during(first, last) for first, last in joined]))
 
     def _during(self, first: int, last: int) -> Column:
-        """Spark passes a scan's bounds through the Julian calendar, which lacks some old days, so none is before 1970."""
+        """Spark passes scan bounds through the Julian calendar, which lacks some old days, so none is before 1970."""
         until = F.col(self.instant) <= F.timestamp_micros(F.lit(max(last, 0)))
         return until if first < 0 else until & (F.col(self.instant) >= F.timestamp_micros(F.lit(first)))
 

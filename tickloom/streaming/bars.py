@@ -98,7 +98,8 @@ def keep_aggregates(
             for width in sorted(aggregates, key=WIDTHS.get):
                 span, touched = WIDTHS[width], intervals_of(arrived, WIDTHS[width])
                 parts = finer.read_intervals(touched, "bar_start", span)
-                aggregates[width].upsert(roll_up(ticks_as_aggregates(parts) if finer is ticks else parts, span, touched))
+                parts = ticks_as_aggregates(parts) if finer is ticks else parts
+                aggregates[width].upsert(roll_up(parts, span, touched))
                 finer = aggregates[width]
 
     return for_each_delivery(json_ticks(messages), store, checkpoint, every)
