@@ -32,6 +32,8 @@ PAGES = {
         <div class="z8"><div class="k2"><h1>{t}</h1><p>{m}</p><p>{m}</p><p>{m}</p><p>{m}</p></div>
         <div class="v5"><h3>{w}</h3><div><a>{w}</a><p>{b}</p></div><div><a>{w}</a><p>{b}</p></div></div></div>
         <div class="j7"><a>{w}</a> <a>{w}</a></div>""",
+    "form": """<form id="page"><div class="hdr"><a>{w}</a> <a>{w}</a></div><div class="bodyText"><h1>{t}</h1><p>{m}</p>
+        <p>{m}</p><p>{m}</p></div><div class="footer">{b}</div></form>""",
     "table": """<table><tr><td><a>{w}</a><br><a>{w}</a><br><a>{w}</a>
         <td><h1>{t}</h1><p>{m}</p><p>{m}</p><p>{m}</p></table><div><small>&copy; {w} {w}</small></div>""",
 }

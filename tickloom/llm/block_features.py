@@ -16,6 +16,7 @@ from tickloom.llm.words import Words
 
 PATH_NAMES = 384
 _LEAST_SHARE = 0.005
+_FRAMED_BLOCKS = 5
 WORD_BUCKETS = 64
 _STANDING = 18
 SIZE = PATH_NAMES + WORD_BUCKETS + _STANDING
@@ -52,10 +53,12 @@ def _nearest_tags(block: Block) -> tuple[str, str]:
 
 
 def _paths(page: Page, vocabulary: Mapping[str, int]) -> Iterator[int]:
+    """The names on the way to each block. Those of a frame around the whole page tell no block from another."""
     inherited: dict[Element | None, int] = {None: 0}
     for element in page.elements:
         bits = inherited[element.parent]
-        for name in element.names:
+        is_frame = element.end - element.first == len(page.blocks) >= _FRAMED_BLOCKS
+        for name in () if is_frame else element.names:
             bits |= vocabulary.get(name, 0)
         inherited[element] = bits
     for block in page.blocks:

@@ -8,6 +8,7 @@ text is known can be added.
 from __future__ import annotations
 
 import random
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import islice
@@ -43,7 +44,7 @@ class Training:
 
     sample_pages: int = 300
     sample_page_bytes: int = 200_000
-    layouts: int = 3_000
+    layouts: int = 4_000
     epochs: int = 6
     embedded: int = 48
     hidden: int = 24
@@ -98,8 +99,9 @@ def extract(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
 def _aligned(source: str, main_text: str) -> tuple[Page, list[float]]:
     """A page with its blocks labelled by their presence in `main_text`. Blocks that look alike stay unlabelled."""
     page, wanted = Page(source), set(main_text.split("\n\n"))
-    texts = [block.text for block in page.blocks]
-    return page, [0.0 if text not in wanted else 1.0 if texts.count(text) == 1 else np.nan for text in texts]
+    counts = Counter(block.text for block in page.blocks)
+    labels = {text: 1.0 if counts[text] == 1 else np.nan for text in wanted}
+    return page, [labels.get(block.text, 0.0) for block in page.blocks]
 
 
 def _train(examples: list[tuple[Page, list[float]]], training: Training) -> BlockLabeller:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import math
 import random
+import re
 from collections.abc import Sequence
 
 from tickloom.llm.html_blocks import Element, Page
@@ -62,7 +63,7 @@ class Layout:
 
     def __init__(self, words: Sequence[str], rng: random.Random) -> None:
         self._words, self._rng, self._main = words, rng, []
-        self._semantic, self._named = rng.choice([(0.9, 0.9), (1, 0.2), (0, 1), (0.5, 0.6), (0, 0), (0, 0)])
+        self._semantic, self._named = rng.choice([(0.9, 0.9), (1, 0.2), (0, 1), (0.5, 0.6), (0, 0.5), (0, 0)])
         self._paragraph_tag = rng.choices(["p", "div", "br"], [12, 2, 1])[0]
         self._paragraph_name = self._name("paragraph text para block") if self._chance(0.2) else ""
         self._paragraph_frame = f"<div{self._name('block row text')}>{{}}</div>" if self._chance(0.06) else "{}"
@@ -73,16 +74,24 @@ class Layout:
         columns = [self._content(headline), *self._some((0.55, self._sidebar), (0.15, self._sidebar))]
         if self._chance(0.3):
             columns.reverse()
-        if self._chance(0.08):
-            columns = ["<table><tr>", *[f"<td>{column}</td>" for column in columns], "</tr></table>"]
         top = self._some((0.3, self._notice), (0.7, self._header), (0.7, self._menu), (0.35, self._advert))
         bottom = self._some((0.2, self._links), (0.2, self._form), (0.85, self._footer), (0.2, self._notice))
-        body = self._wrapped("".join([*top, self._wrapped("".join(columns)), *bottom]))
-        self.source = f"<title>{title}</title>" + (f"<form>{body}</form>" if self._chance(0.04) else body)
+        if self._chance(0.1):
+            body = self._table([*[[part] for part in top], columns, *[[part] for part in bottom]])
+        else:
+            body = self._wrapped("".join([*top, self._wrapped("".join(columns)), *bottom]))
+        self.source = f"<title>{title}</title>" + (f"<form>{body}</form>" if self._chance(0.06) else body)
         self.main_text = "\n\n".join(self._main)
 
+    def _table(self, rows: list[list[str]]) -> str:
+        """The parts in the cells of a table. Often the cell itself takes the place of a part's outermost element."""
+        cell = r"<td\2>\3</td>" if self._chance(0.6) else r"<td>\g<0></td>"
+        lines = ["".join(re.sub(r"^<(\w+)([^>]*)>(.*)</\1>$", cell, part) for part in row) for row in rows]
+        return "<table>" + "".join(f"<tr>{line}</tr>" for line in lines) + "</table>"
+
     def _content(self, headline: str) -> str:
-        heading = f"<h1>{headline}</h1>" if self._chance(0.9) else f"<h2>{headline}</h2>"
+        frames = ["<h1>{}</h1>", "<h2>{}</h2>", '<div class="title">{}</div>', '<div class="headline">{}</div>']
+        heading = self._rng.choices(frames, [20, 3, 1, 1])[0].format(headline)
         heading += "".join(self._some((0.25, self._byline), (0.08, self._links)))
         if self._chance(0.2):
             heading = self._part("heading", heading)
@@ -92,7 +101,7 @@ class Layout:
             sections = [frame.format(section) + "".join(self._some((0.2, self._interruption))) for section in sections]
         body = "".join(sections)
         after = self._some((0.3, self._links), (0.12, self._interruption), (0.12, self._form), (0.12, self._teasers))
-        after += self._some((0.55, self._comments))
+        after += self._some((0.15 * self._semantic, self._footer), (0.55, self._comments))
         inside = self._rng.randint(0, len(after)) if self._chance(0.4) else 0
         before, heading = (heading, "") if self._chance(0.15) else ("", heading)
         article = self._part("article", heading, body, *after[:inside])
@@ -101,7 +110,7 @@ class Layout:
 
     def _section(self) -> str:
         makers = [self._paragraph, self._subheading, self._inset, self._interruption, self._links, self._form]
-        weights = [40, *(weight * self._chance(0.5) for weight in (6, 8, 6, 2, 1))]
+        weights = [40, *(weight * self._chance(0.5) for weight in (6, 8, 6, 2, 2))]
         more = self._rng.choices(makers, weights, k=int(self._rng.expovariate(1 / 6)))
         return "".join(make() for make in [self._paragraph, *more])
 
@@ -145,7 +154,7 @@ class Layout:
         return frame.format("".join(item.format(self._inline(text)) for text in texts))
 
     def _header(self) -> str:
-        brand = self._rng.choice(["<a>{}</a>", "<h1><a>{}</a></h1>", "<div>{}</div>", "<h1>{}</h1>"])
+        brand = self._rng.choice(["<a>{}</a>", "<h1><a>{}</a></h1>", "<div>{}</div>", "<h1>{}</h1>", "{}"])
         rest = self._some((0.3, lambda: self._line(10)), (0.5, self._menu), (0.2, self._form))
         return self._part("header", brand.format(self._run(2)), *rest)
 
@@ -166,7 +175,7 @@ class Layout:
         return self._part("sidebar", *self._some(*parts, (0.25, self._advert), (0.15, self._form)))
 
     def _footer(self) -> str:
-        return self._part("footer", *self._some((0.5, self._menu), (0.3, lambda: self._line(50))), self._line(25))
+        return self._part("footer", *self._some((0.5, self._menu), (0.3, lambda: self._line(50))), self._line(40))
 
     def _notice(self) -> str:
         return self._part("notice", self._line(50), *self._some((0.5, self._button), (0.2, self._button)))
@@ -180,13 +189,14 @@ class Layout:
     def _form(self) -> str:
         field = self._rng.choice(["<label>{}</label><input>", "<select><option>{0}<option>{0}</select>", ""])
         inner = "".join(self._some((0.3, self._caption), (0.5, lambda: self._line(30)))) + field.format(self._run(2))
-        return self._part("form", f"<form>{inner}{self._button()}</form>")
+        form = f"<form>{inner}{self._button() if self._chance(0.6) else self._line(60)}</form>"
+        return self._part("form", form) if self._chance(0.5) else form
 
     def _comments(self) -> str:
         author = self._rng.choice(["<div>{}</div>", "<b>{}</b> ", "<a>{}</a> ", "<h4>{}</h4>", "<p><b>{}</b></p>", ""])
         reply = self._rng.choice(["", "", f"<a>{self._run(1)}</a>"])
         tag, longest = self._rng.choice(["p", "p", "div"]), self._rng.choice([20, 60, 140])
-        frame = self._part("comment", "{}")
+        frame = self._part("comment", "{}") if self._chance(0.85) else "{}"
 
         def comment() -> str:
             texts = [self._run(self._rng.randint(2, longest)) for _ in range(self._rng.choice([1, 1, 1, 2]))]
