@@ -69,17 +69,22 @@ def remove_repeats(docs: DataFrame, window: int = 13, shard_bytes: int = SHARD_B
 
 
 def _anchors(texts: DataFrame, block: int, shards: int) -> DataFrame:
-    packets = map_slices(texts, partial(_blocks_and_probes, block=block, shards=shards), _BLOCK_PACKETS)
+    packets = map_slices(_in_order(texts), partial(_blocks_and_probes, block=block, shards=shards), _BLOCK_PACKETS)
     return _gather(map_shards(packets, _probe_index, "doc_id long, stretch int, bits long", shards), "doc_id")
 
 
 def _repeated_windows(anchored: DataFrame, window: int, shards: int) -> DataFrame:
     extend = partial(_extensions, window=window, shards=shards)
-    packets = map_slices(anchored.withColumn("text_hash", F.xxhash64("text")), extend, _WINDOW_PACKETS)
+    packets = map_slices(_in_order(anchored), extend, _WINDOW_PACKETS)
     hits = map_shards(packets, _compare_extensions, "doc_id long, text_hash long, stretch int, bits long", shards)
     return _gather(hits, "doc_id", "text_hash")
 
 
+def _in_order(texts: DataFrame) -> DataFrame:
+    """Packets depend on which texts share a slice. In a fixed order, a task that is run again sends the same ones."""
+    return texts.withColumn("text_hash", F.xxhash64("text")).sortWithinPartitions("doc_id", "text_hash")
+
+
 def _gather(hits: DataFrame, *keys: str) -> DataFrame:
     """The marked words of each document, as one 64-bit map per stretch of 64 words that has any."""
     stretches = hits.groupBy(*keys, "stretch").agg(F.bit_or("bits").alias("bits"))
