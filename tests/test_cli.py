@@ -74,7 +74,12 @@ def test_from_a_download_to_a_forecast(run, warehouse, tmp_path):
     assert tuples(warehouse.forecasts().read(), "kst_date", "y_pred") == [(day(3), 1400.5)]
     assert "1400.5" in run("show --buckets daily --pair USDKRW --limit 1")
     assert "dlinear" in run("freshness --as-of 2025-01-02")
-    assert "exported_closes|1" in run("maintain --as-of 2025-01-02")
+    maintenance = run("maintain --as-of 2025-01-02")
+    assert "exported_closes|1" in maintenance and "kept_objects   |2" in maintenance
+    run("compact --as-of 2025-01-02")
+    assert "same" in run("restore --as-of 2025-01-02")
+    assert "no_close" in run("backfill --as-of 2025-01-02 --days 1")
+    assert "USDKRW" in run("curves").split("skipped")[1]
 
 
 def test_a_named_query_can_be_written_out(spark, snapshot, tmp_path):
@@ -96,6 +101,7 @@ def test_every_stream_command_writes_its_output(run, warehouse, tmp_path):
         f"ingest --source {tmp_path}/lines --by-instant --free-form": "rates_by_instant",
         f"closes --source {tmp_path}/lines --free-form": "daily_series",
         f"clean --source {tmp_path}/json": "json_ticks",
+        f"publish --source {warehouse.path('json_ticks')}": "published_bars",
         f"live-bars --source {tmp_path}/json --width 1d": "bars_1d",
         f"closed-bars --source {tmp_path}/json --source-options maxFileAge=30d": "closed_bars_5m",
         f"aggregate --source {warehouse.path('json_ticks')} --cleaned --widths 5m": "aggregates_5m",
