@@ -30,9 +30,9 @@ def test_odd_rows_get_defined_counts(spark):
     rows = odd_rows(10)
     docs = documents(spark, [(*row, None, None) for row in rows])
     docs = docs.withColumns({"kept": F.lit("x"), "N_WORDS": F.lit(-1)})
-    judged = quality.judge(docs, quality.fit(docs))
-    assert in_order(judged.select(COUNTS)) == in_order((key, *brute_force.quality_counts(text)) for key, text in rows)
-    assert judged.where("kept = base_failed or max_perplexity is not null").isEmpty()
+    assessed = quality.assess(docs, quality.fit(docs))
+    assert in_order(assessed.select(COUNTS)) == in_order((key, *brute_force.quality_counts(text)) for key, text in rows)
+    assert assessed.where("kept = base_failed or max_perplexity is not null").isEmpty()
 
 
 def test_each_language_has_its_own_band_which_copies_do_not_move(spark):
@@ -46,7 +46,7 @@ def test_each_language_has_its_own_band_which_copies_do_not_move(spark):
     rows += [(500 + number, listing(), "tables") for number in range(30)]
     docs = documents(spark, [*rows, (-1, listing(), "en"), (-2, prose(rng, 120), "tables")])
     model = quality.fit(docs)
-    low, high = quality.judge(docs, model).where("not kept").orderBy(F.desc("doc_id")).collect()
+    low, high = quality.assess(docs, model).where("not kept").orderBy(F.desc("doc_id")).collect()
     assert low.perplexity < low.min_perplexity and high.perplexity > high.max_perplexity
     assert in_order(quality.drop_low_quality(docs, model)) == in_order(docs.where("doc_id >= 0"))
 

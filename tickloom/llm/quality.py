@@ -1,7 +1,7 @@
 """Quality rules: counts of repetition and symbols, and bands of n-gram perplexity for each language.
 
 The model reads the corpus's most frequent words as themselves and every other word as its shape. That keeps its size
-independent of the corpus, and makes it judge the texture of a text and not its topic. Lists, shouting and symbol spam
+independent of the corpus, and makes it weigh the texture of a text and not its topic. Lists, shouting and symbol spam
 are more predictable than prose and fall below their language's band; scrambled text rises above it.
 """
 
@@ -102,7 +102,7 @@ def fit(docs: DataFrame, rules: QualityRules = QualityRules()) -> QualityModel:
     return QualityModel(rules, vocabulary, ngrams, stage(bands))
 
 
-def judge(docs: DataFrame, model: QualityModel) -> DataFrame:
+def assess(docs: DataFrame, model: QualityModel) -> DataFrame:
     """`docs` (doc_id, text, lang) with these columns:
 
     - n_words, and word_chars, the code points in them;
@@ -114,7 +114,7 @@ def judge(docs: DataFrame, model: QualityModel) -> DataFrame:
     - base_failed, for too few words or too many repeated ones;
     - kept, for documents that pass the base rules and lie in their band, ends included, or have none.
 
-    A null text is empty and so fails the base rules. A null language is a language of its own. Every row is judged by
+    A null text is empty and so fails the base rules. A null language is a language of its own. Every row is assessed by
     itself, so repeated rows get the same verdict.
     """
     measure = partial(_signals, vocabulary=model.vocabulary, ngrams=model.ngrams)
@@ -128,9 +128,9 @@ def judge(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """The rows of `docs` that `judge` keeps, unchanged."""
+    """The rows of `docs` that `assess` keeps, unchanged."""
     packed = docs.select("doc_id", "text", "lang", F.struct("*").alias("row"))
-    return judge(packed, model).where("kept").select("row.*")
+    return assess(packed, model).where("kept").select("row.*")
 
 
 def _bands(sequences: DataFrame, ngrams: KneserNey, rules: QualityRules) -> DataFrame:

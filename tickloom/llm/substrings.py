@@ -48,7 +48,7 @@ def remove_repeats(docs: DataFrame, window: int = 13, shard_bytes: int = SHARD_B
     """`docs` with n_words, n_removed, repeats (first_word, n_words) and kept_text.
 
     A word is removed where it lies in `window` consecutive words that also stand in a document with a smaller doc_id.
-    All windows are judged on the input. `kept_text` is `text` without those passages and otherwise unchanged.
+    All windows are taken from the input. `kept_text` is `text` without those passages and otherwise unchanged.
 
     A null text counts as empty. Rows with the same doc_id do not remove from each other, and each is cut by its own
     text. A row with a null doc_id has no place in the order: it loses nothing and removes nothing.
