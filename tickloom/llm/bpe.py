@@ -24,7 +24,7 @@ from tickloom.llm.pair_index import Merges, merge_words
 from tickloom.llm.words import text_or_empty
 
 # Every slice steps through the ranks it uses, so slices are larger than elsewhere.
-_SLICE_BYTES = 6 * 2**20
+_SLICE_BYTES = 4 * 2**20
 
 # The text rules of the supported tokenizer files: NFC, single spaces and lower case, then pieces by this pattern.
 _NORMALISERS = [

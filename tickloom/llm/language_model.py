@@ -156,18 +156,26 @@ class _Chunk:
     """One row of a tokenised corpus as arrays. `tokens` point into `words`."""
 
     def __init__(self, rows: pa.Table | pa.RecordBatch, row: int) -> None:
-        self.tokens = np.frombuffer(rows["tokens"][row].as_buffer(), "<i4")
         self.held_out, self.lengths, self.words, self.endings = (
             rows[name][row].values.to_numpy(zero_copy_only=False)
             for name in ("held_out", "lengths", "words", "endings")
         )
+        planes = pa.decompress(rows["tokens"][row].as_buffer(), 4 * int(self.lengths.sum()), "zstd")
+        self.tokens = np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
+
+
+def _packed(tokens: np.ndarray) -> bytes:
+    """Frequent words have small numbers, so the high bytes, stored apart from the low ones, compress very well."""
+    return pa.compress(tokens.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
 
 
 def _chunk(batch: pa.RecordBatch) -> Columns:
     words = Words(pc.ascii_lower(batch["text"]))
     last_two = words.data[np.maximum(words.ends - 2, words.starts)].astype(np.int32) << 8 | words.data[words.ends - 1]
     hashes = np.insert(words.hashes().view(np.int64), words.offsets[1:], _END_HASH)
-    vocabulary, tokens = np.unique(hashes, return_inverse=True)
+    vocabulary, tokens, frequencies = np.unique(hashes, return_inverse=True, return_counts=True)
+    by_frequency = np.argsort(-frequencies, kind="stable")
+    vocabulary, tokens = vocabulary[by_frequency], np.argsort(by_frequency)[tokens]
     endings = np.zeros(len(vocabulary), np.int32)
     endings[tokens] = np.insert(last_two, words.offsets[1:], 0)
     trains = np.repeat(~batch["held_out"].to_numpy(zero_copy_only=False), words.counts + 1)
@@ -180,7 +188,7 @@ def _chunk(batch: pa.RecordBatch) -> Columns:
         "counts": np.bincount(tokens[trains], minlength=len(vocabulary)),
     }
     row = {name: lists([0, len(values)], values) for name, values in arrays.items()}
-    return row | {"train_tokens": [trains.sum()], "tokens": [tokens.astype("<i4").tobytes()]}
+    return row | {"train_tokens": [trains.sum()], "tokens": [_packed(tokens)]}
 
 
 def _slots(counts: DataFrame, slot_count: int) -> tuple[Slots, np.ndarray]:

@@ -58,15 +58,15 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     leaders = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    leader_id, leader_hash, rank = unused_name(), unused_name(), unused_name()
-    leaders = leaders.groupBy("group_key").agg(F.min("doc_id").alias(leader_id), F.min("text_hash").alias(leader_hash))
+    leaders = leaders.groupBy("group_key").agg(F.min("doc_id").alias("doc_id"), F.min("text_hash").alias("text_hash"))
 
-    identity = unused_name()
-    keyed = docs.withColumn(identity, F.struct(F.col("doc_id").alias(leader_id), F.xxhash64("text").alias(leader_hash)))
+    # One key serves both the window and the join, so the texts are shuffled once.
+    identity, rank = unused_name(), unused_name()
+    keyed = docs.withColumn(identity, F.concat_ws(" ", F.xxhash64("text"), "doc_id"))
     # Spark cuts a window that is filtered on its first row before the shuffle, so repeated rows never pile up.
     repeats = Window.partitionBy(identity).orderBy(F.xxhash64(F.to_json(F.struct(docs.colRegex("`(?!text$).*`")))))
     single = keyed.withColumn(rank, F.row_number().over(repeats)).where(F.col(rank) == 1)
-    wanted = leaders.select(F.struct(leader_id, leader_hash).alias(identity))
+    wanted = leaders.select(F.concat_ws(" ", "text_hash", "doc_id").alias(identity))
     return single.join(wanted, identity, "left_semi").drop(identity, rank)
 
 
