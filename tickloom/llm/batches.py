@@ -18,6 +18,8 @@ from tickloom.llm.arrays import runs
 # Working arrays take about thirty times the bytes of their text. A longer text makes its slice longer.
 SLICE_BYTES = 3 * 2**20
 _ROW_OVERHEAD = 64
+# A large corpus has millions of shards, far more than a shuffle can track as partitions of their own.
+MOST_TASKS = 2**16
 
 Columns = Mapping[str, object]
 SliceFunction = Callable[[pa.RecordBatch], Columns]
@@ -51,14 +53,21 @@ def map_slices(rows: DataFrame, function: SliceFunction, returns: str, size: int
     return rows.mapInArrow(run, returns)
 
 
-def map_shards(rows: DataFrame, function: Callable[[pa.Table], Columns], returns: str, shards: int) -> DataFrame:
-    """The rows that `function` makes of each of the `shards` groups named by the column `shard`."""
+def map_shards(
+    rows: DataFrame, function: Callable[[pa.Table], Columns], returns: str, shards: int, most_tasks: int = MOST_TASKS
+) -> DataFrame:
+    """The rows that `function` makes of each of the `shards` groups named by the column `shard`.
+
+    Shards are dealt evenly to at most `most_tasks` tasks, or to the configured shuffle partitions if those are more.
+    A task takes its shards in turn, so `function` holds only one at a time.
+    """
     schema = arrow_schema(returns)
+    tasks = min(shards, max(most_tasks, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
 
     def run(shard: pa.Table) -> pa.Table:
         return pa.Table.from_batches([as_batch(function(shard), schema)])
 
-    return rows.repartitionById(shards, "shard").groupBy("shard").applyInArrow(run, returns)
+    return rows.repartitionById(tasks, "shard").groupBy("shard").applyInArrow(run, returns)
 
 
 def slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
