@@ -99,6 +99,11 @@ def test_odd_pages_get_defined_texts(spark, labeller):
         ("<script>'</p><p>x'</script><style>p{}</style><!-- <p>y --><![CDATA[z]]>1 < 2 <3", ["1 < 2 <3"]),
         ("<div hidden><p>a</div><p>b<span style='display: none'>c</span><svg><text>d</text></svg>e", ["be"]),
         ("</div>a</span>b<ul><li>c<li>d</ul><table><tr><td>e<td>f</table>g<p", ["ab", "c", "d", "e", "f", "g"]),
+        ("<p>a<!-->b<!--->c<!-- x --!>d<p>e", ["abcd", "e"]),
+        ("<script>'</scripts>'</script defer><p>a<style>x</style/><p>b<noframes><p>y</noframes>", ["a", "b"]),
+        ("<p>a <video><source><track>No video</video>b <object><param>No plugin</object>c", ["a b c"]),
+        ("<p><acronym>ABC</acronym> is <ruby>漢<rp>(</rp><rt>kan</rt><rp>)</rp></ruby>.", ["ABC is 漢(kan)."]),
+        ("<p>So <math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>x = 1</annotation></math> holds", ["So x=1 holds"]),
         (f"&#{'9' * 5000};", ["�"]),
     ],
 )

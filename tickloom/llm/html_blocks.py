@@ -8,12 +8,15 @@ from collections import Counter
 from dataclasses import dataclass
 from typing import NamedTuple
 
-# Elements by their role in the HTML standard: content that is not shown as text, no content, and no line of their own.
-_UNSHOWN = "script|style|title|textarea|noscript|template|iframe"
+# Elements by their role in the HTML standard: raw text that is not shown, markup that is not shown as text, no content,
+# and no line of their own.
+_UNSHOWN = "script|style|title|textarea|noscript|noembed|noframes|template|iframe"
+_EMBEDDED = frozenset("annotation audio canvas datalist object svg video".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_INLINE = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd link mark meta nobr picture q ruby s samp small "
-    "source span strike strong sub sup svg time tt u var wbr".split()
+_INLINE = _EMBEDDED | frozenset(
+    "a abbr acronym b bdi bdo big cite code data del dfn em embed font i img ins kbd link mark meta nobr param picture "
+    "q rb rp rt ruby s samp small source span strike strong sub sup time track tt u var wbr "
+    "math mfrac mi mn mo mover mroot mrow mspace msqrt mstyle msub msubsup msup mtext munder semantics".split()
 )
 _FRAME = frozenset(("html", "head", "body"))
 # Elements whose end tag may be left out, by the start tags that end them.
@@ -21,8 +24,8 @@ _ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td",
 _ENDED_BY |= {"tr": ("td", "th", "tr"), "option": ("option",)}
 
 _MARKUP = re.compile(
-    rf"""<(?:!--.*?(?:-->|\Z)
-    |(?P<unshown>{_UNSHOWN})(?=[\s/>])[^>]*+(?P<content>.*?)(?:</(?P=unshown)\s*>|\Z)
+    rf"""<(?:!--(?:-?>|.*?(?:--!?>|\Z))
+    |(?P<unshown>{_UNSHOWN})(?=[\s/>])[^>]*+(?P<content>.*?)(?:</(?P=unshown)(?=[\s/>])[^>]*+>?|\Z)
     |(?P<slash>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
     |[!?/][^>]*+>?)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
@@ -122,7 +125,7 @@ class Page:
         names, hidden = _read_attributes(attributes) if attributes else ((), False)
         parent = self._current
         element = Element(tag, (tag, *names), parent, parent.box, parent.depth + 1, first=len(self.blocks))
-        element.link, element.hidden = parent.link or tag == "a", parent.hidden or hidden or tag == "svg"
+        element.link, element.hidden = parent.link or tag == "a", parent.hidden or hidden or tag in _EMBEDDED
         if tag not in _INLINE:
             element.box = element
         self._current = element
