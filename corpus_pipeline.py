@@ -7,11 +7,16 @@ of nulls and repeated rows.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm import bpe, mixing, quality, queries, simhash, substrings
-from tickloom.llm.tables import stage
+from tickloom.llm.tables import stage, stage_once
+from tickloom.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +65,30 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
     return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, output_dir: str) -> dict[str, str]:
+    """Like `run`, but keep each stage's result below `output_dir`, and return their paths by stage name.
+
+    A run that was stopped goes on after its last finished stage, so another corpus needs another `output_dir`.
+    """
+    docs, paths = queries.read_table(spark, sf_dir), {}
+    for name, apply in STAGES:
+        paths[name] = stage_once(spark, f"{output_dir.rstrip('/')}/{name}", partial(apply, spark, docs, sf_dir))
+        docs = spark.read.parquet(paths[name])
+    return paths
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print each stage's name, rows and path."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and encode a corpus.")
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="where the results go; name it again to resume a stopped run")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    for name, path in run_into(spark, options.data, options.output).items():
+        print(name, spark.read.parquet(path).count(), path, sep="\t")
+
+
+if __name__ == "__main__":
+    main()

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import inspect
 import random
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -40,6 +41,30 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
     assert mixed.count(0) == 2 and set(mixed) <= set(cut) and encoded == mixed
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch, capsys):
+    documents(spark, [(number, "text") for number in range(10)]).write.parquet(str(tmp_path / "documents.parquet"))
+    started = []
+
+    def run_with(**conditions: str) -> None:
+        def keep(condition, spark, docs, data_dir):
+            started.append(condition)
+            return docs.where(condition)
+
+        stages = [(name, partial(keep, condition)) for name, condition in conditions.items()]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        corpus_pipeline.main(["--data", str(tmp_path), "--output", str(tmp_path / "output")])
+
+    failing = "assert_true(doc_id < 8, 'stopped while writing') IS NULL"
+    with pytest.raises(Exception, match="stopped while writing"):
+        run_with(even="doc_id % 2 = 0", small=failing)
+    run_with(even="doc_id % 2 = 0", small="doc_id < 5")
+
+    assert started == ["doc_id % 2 = 0", failing, "doc_id < 5"]
+    names, counts, paths = zip(*[line.split("\t") for line in capsys.readouterr().out.splitlines()])
+    assert (names, counts) == (("even", "small"), ("5", "3"))
+    assert sorted(row.doc_id for row in spark.read.parquet(paths[-1]).collect()) == [0, 2, 4]
+
+
 @pytest.mark.parametrize("name, apply", corpus_pipeline.STAGES)
 def test_stages_take_odd_rows_and_leave_other_columns_alone(spark, name, apply):
     rows = [(*row, None, None) for row in odd_rows(10)]

@@ -3,30 +3,35 @@
 from __future__ import annotations
 
 import math
+import uuid
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm.batches import unused_name
 from tickloom.session import scratch_folder
+from tickloom.sources.folders import Location
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Staged rows can hold megabytes each, so the writer checks its row groups from the first row on.
 _STAGE_OPTIONS = {"compression": "zstd", "parquet.block.size": 2**24, "parquet.page.size.row.check.min": 1}
+# Clusters may switch off the marker that Spark itself leaves.
+_FINISHED = "_FINISHED"
 
 BROADCAST_BYTES = 32 * 2**20
 _LOOKUP_ROW_BYTES = 128
 _SALTS = 64
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where they outlive any executor.
+def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute `rows` once into the shared folder, or into the new folder `path`, where they outlive any executor.
 
     Nothing reads the shuffles behind them again, so Spark is asked to release those as soon as the write ends.
     """
     spark = rows.sparkSession
-    path, before = scratch_folder(spark, "corpus"), spark.conf.get(_SHUFFLE_CLEANUP)
+    path, before = path or scratch_folder(spark, "corpus"), spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         rows.write.options(**_STAGE_OPTIONS).parquet(path)
@@ -35,6 +40,21 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stage_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> str:
+    """The path of the table that `compute` gives, written below `folder` unless an earlier run finished one there.
+
+    Every attempt has a subfolder of its own, so one that was stopped half-way is neither read nor overwritten.
+    """
+    attempts = Location(spark, folder)
+    for name in sorted(attempts.children()):
+        if (attempts / name / _FINISHED).exists():
+            return (attempts / name).path
+    attempt = attempts / f"attempt-{uuid.uuid4().hex}"
+    stage(compute(), attempt.path)
+    (attempt / _FINISHED).touch()
+    return attempt.path
+
+
 def shard_count(rows: DataFrame, total: int, per_shard: int) -> int:
     """Enough shards for none to hold much over `per_shard` of `total`, and for every shuffle partition to have one."""
     return max(math.ceil(total / per_shard), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
