@@ -83,7 +83,8 @@ def test_every_query_runs_on_tables_without_values(spark, tmp_path, rows):
     functions = [corpus_pipeline.run] + [
         function
         for _, function in inspect.getmembers(queries, inspect.isfunction)
-        if "data_dir" in inspect.signature(function).parameters and function is not queries.read_table
+        if function.__module__ == queries.__name__ and function is not queries.read_table
+        if "data_dir" in inspect.signature(function).parameters
     ]
     counts = side_by_side(lambda function: len(function(spark, str(tmp_path)).collect()), functions)
     filtering = (corpus_pipeline.run, queries.nearest_vectors)
