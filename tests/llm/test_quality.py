@@ -51,6 +51,21 @@ def test_each_language_has_its_own_band_which_copies_do_not_move(spark):
     assert in_order(quality.drop_low_quality(docs, model)) == in_order(docs.where("doc_id >= 0"))
 
 
+def test_junk_is_still_rejected_when_a_third_of_the_rows_are_near_copies(spark):
+    # The list and the copies with one changed word are made up for the test.
+    rng = random.Random(2)
+    original = prose(rng, 80).split()
+    rows = [(number, prose(rng, 120)) for number in range(300)] + [(300, " ".join(original))]
+    rows += [(-number, " | ".join(f"item{rng.getrandbits(20):07d}" for _ in range(60))) for number in range(1, 11)]
+    copies = [(400 + n, " ".join([*original[: n % 80], f"other{n}", *original[n % 80 + 1 :]])) for n in range(160)]
+    plain, flooded = (
+        quality.assess(docs, quality.fit(docs)).collect()
+        for docs in (documents(spark, rows), documents(spark, rows + copies))
+    )
+    assert sorted(row.doc_id for row in flooded if not row.kept) == list(range(-10, 0))
+    assert flooded[0].max_perplexity == pytest.approx(plain[0].max_perplexity, rel=0.02)
+
+
 @pytest.fixture(scope="module")
 def sequences() -> list[list[int]]:
     rng = random.Random(1)

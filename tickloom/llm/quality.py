@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm import kneser_ney
+from tickloom.llm import kneser_ney, near_copies
 from tickloom.llm.arrays import buffer_of, covered, find, from_buffer, mix, runs, sums
 from tickloom.llm.batches import Columns, map_slices, with_results
 from tickloom.llm.kneser_ney import KneserNey
@@ -84,7 +84,7 @@ class QualityModel:
 
 
 def fit(docs: DataFrame, rules: QualityRules = QualityRules()) -> QualityModel:
-    """Learn from all of `docs` (text, lang). Copies count once in n-grams and bands, so they cannot bend either."""
+    """Learn from all of `docs` (text, lang). A group of exact or near copies counts once in n-grams and bands."""
     texts = docs.select("lang", text_or_empty("text").alias("text"))
     counts = map_slices(texts.select("text"), _count_recurrences, "word long, n long")
     counts = counts.groupBy("word").agg(F.sum("n").alias("n"))
@@ -93,10 +93,13 @@ def fit(docs: DataFrame, rules: QualityRules = QualityRules()) -> QualityModel:
 
     def tokenise(batch: pa.RecordBatch) -> Columns:
         words = Words(batch["text"])
-        return {"n_words": words.counts, "tokens": _tokens(words, words.hashes(), vocabulary)}
+        hashes = words.hashes()
+        sketch = near_copies.sketches(words, hashes)
+        return {"n_words": words.counts, "tokens": _tokens(words, hashes, vocabulary), "sketch": sketch}
 
-    sequences = with_results(texts, tokenise, {"text": F.col("text")}, "n_words long, tokens binary")
-    sequences = stage(sequences.withColumn("text", F.xxhash64("text")).distinct().drop("text"))
+    sequences = with_results(texts, tokenise, {"text": F.col("text")}, "n_words long, tokens binary, sketch array<long>")
+    sequences = stage(sequences.withColumn("text_id", F.xxhash64("lang", "text")).drop("text").distinct())
+    sequences = sequences.join(stage(near_copies.representatives(sequences)), "text_id", "left_semi")
     ngrams = kneser_ney.fit(sequences, _FIRST_WORD + len(vocabulary), rules.order, rules.max_ngrams)
     bands = _bands(sequences.where(F.col("n_words") >= rules.min_words), ngrams, rules)
     return QualityModel(rules, vocabulary, ngrams, stage(bands))
