@@ -66,6 +66,17 @@ def test_junk_is_still_rejected_when_a_third_of_the_rows_are_near_copies(spark):
     assert flooded[0].max_perplexity == pytest.approx(plain[0].max_perplexity, rel=0.02)
 
 
+def test_the_lower_limit_also_holds_for_texts_with_many_kinds_of_token(spark):
+    # The forms, which repeat twelve kinds of field in a fixed order, are made up for the test.
+    rng = random.Random(3)
+    fields = [f"{first}{{}}{last}" for first in "aA#" for last in "aA#;"]
+    forms = [" ".join(field.format(rng.randrange(100, 999)) for field in fields * 10) for _ in range(5)]
+    docs = documents(spark, [*enumerate(forms, -5), *[(number, prose(rng, 120)) for number in range(200)]])
+    rejected = quality.assess(docs, quality.fit(docs)).where("not kept").collect()
+    assert sorted(row.doc_id for row in rejected) == list(range(-5, 0))
+    assert all(row.perplexity < row.min_perplexity for row in rejected)
+
+
 @pytest.fixture(scope="module")
 def sequences() -> list[list[int]]:
     rng = random.Random(1)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm import kneser_ney, near_copies
-from tickloom.llm.arrays import buffer_of, covered, find, from_buffer, mix, runs, sums
+from tickloom.llm.arrays import covered, find, from_buffer, mix, runs, sums
 from tickloom.llm.batches import Columns, map_slices, with_results
 from tickloom.llm.kneser_ney import KneserNey
 from tickloom.llm.tables import stage, with_lookup
@@ -45,21 +45,16 @@ _END = kneser_ney.START + 1
 _FIRST_SHAPE = _END + 1
 _FIRST_WORD = _FIRST_SHAPE + math.prod(_SHAPES)
 
-_SIGNALS = (
-    "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "perplexity double, variety double"
-)
+_SIGNALS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, perplexity double"
 
 
 @dataclass(frozen=True)
 class QualityRules:
     """The limits of the base rules, the size of the model and the width of the bands.
 
-    A band reaches `band_spreads` interquartile ranges of log perplexity to each side of its language's median, and at
-    least a factor of `band_factor`. A language with fewer than `band_documents` distinct texts has no band.
-
-    Near copies teach the model their wording, and so can sink below the band although they are good prose. The lower
-    limit therefore spares texts that use as many kinds of token as `prose_variety` equally frequent ones would be.
+    A band reaches `band_spreads` interquartile ranges of log perplexity from its language's median, and at least a
+    factor of `lower_factor` down and `upper_factor` up: prose has a long tail only upward. A language with fewer than
+    `band_documents` distinct texts has no band.
     """
 
     min_words: int = 50
@@ -68,9 +63,9 @@ class QualityRules:
     order: int = 3
     max_ngrams: int = 1_000_000
     band_spreads: float = 2.0
-    band_factor: float = 2.5
+    lower_factor: float = 1.4
+    upper_factor: float = 2.5
     band_documents: int = 10
-    prose_variety: float = 9.0
 
 
 @dataclass(frozen=True)
@@ -113,7 +108,6 @@ def assess(docs: DataFrame, model: QualityModel) -> DataFrame:
     - n_dup_lines, the lines with a word that equal an earlier line;
     - n_repeat_words, the words in three-word windows that occur more than once in the text;
     - perplexity, and the language's min_perplexity and max_perplexity, which are null where it has no band;
-    - variety, the perplexity of the text's tokens under their own frequencies;
     - base_failed, for too few words or too many repeated ones;
     - kept, for documents that pass the base rules and lie in their band, ends included, or have none.
 
@@ -124,8 +118,7 @@ def assess(docs: DataFrame, model: QualityModel) -> DataFrame:
     measured = with_results(docs, measure, {"text": text_or_empty("text")}, _SIGNALS)
     n_words, rules = F.col("n_words"), model.rules
     base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
-    too_low = (F.col("perplexity") < F.col("min_perplexity")) & (F.col("variety") < rules.prose_variety)
-    in_band = F.coalesce(~too_low & (F.col("perplexity") <= F.col("max_perplexity")), F.lit(True))
+    in_band = F.coalesce(F.col("perplexity").between(F.col("min_perplexity"), F.col("max_perplexity")), F.lit(True))
     verdicts = {"base_failed": base_failed, "kept": ~base_failed & in_band}
     return with_lookup(measured, model.bands, "lang").withColumns(verdicts)
 
@@ -148,9 +141,10 @@ def _bands(sequences: DataFrame, ngrams: KneserNey, rules: QualityRules) -> Data
     quartiles = F.percentile("level", [0.25, 0.5, 0.75], F.col("count"))
     languages = histogram.groupBy("lang").agg(quartiles.alias("quartiles"), F.sum("count").alias("documents"))
     lower, median, upper = (F.col("quartiles")[place] for place in range(3))
-    reach = F.greatest(rules.band_spreads * (upper - lower), F.lit(math.log(rules.band_factor)))
+    reach = rules.band_spreads * (upper - lower)
+    down, up = (F.greatest(reach, F.lit(math.log(factor))) for factor in (rules.lower_factor, rules.upper_factor))
     return languages.where(F.col("documents") >= rules.band_documents).select(
-        "lang", F.exp(median - reach).alias("min_perplexity"), F.exp(median + reach).alias("max_perplexity")
+        "lang", F.exp(median - down).alias("min_perplexity"), F.exp(median + up).alias("max_perplexity")
     )
 
 
@@ -188,18 +182,9 @@ def _signals(batch: pa.RecordBatch, vocabulary: np.ndarray, ngrams: KneserNey) -
         "n_dup_lines": [_duplicate_lines(text) for text in texts.cast(pa.binary()).to_pylist()],
         "n_repeat_words": _repeated_words(words, hashes),
         "perplexity": ngrams.perplexities(tokens),
-        "variety": _variety(tokens),
     }
 
 
-def _variety(tokens: pa.Array) -> np.ndarray:
-    data, offsets = buffer_of(tokens)
-    lengths = np.diff(offsets) // 2
-    kinds, counts = np.unique(np.repeat(np.arange(len(tokens)) << 16, lengths) | data.view("<u2"), return_counts=True)
-    shares = counts / lengths[kinds >> 16]
-    return np.exp(-np.bincount(kinds >> 16, shares * np.log(shares)))
-
-
 def _duplicate_lines(text: bytes) -> int:
     lines = list(filter(bytes.strip, text.split(b"\n")))
     return len(lines) - len(set(lines))
