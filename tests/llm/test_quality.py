@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import random
+import re
+import string
 from collections import Counter
 
 import numpy as np
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.corpus import documents, in_order, odd_rows, prose, read_rows, table
-from tickloom.llm import kneser_ney, quality, queries
+from tickloom.llm import kneser_ney, quality, queries, word_ngrams
 
 COUNTS = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 TOKENS = 40
@@ -47,7 +49,8 @@ def test_each_language_has_its_own_band_which_copies_do_not_move(spark):
     docs = documents(spark, [*rows, (-1, listing(), "en"), (-2, prose(rng, 120), "tables")])
     model = quality.fit(docs)
     low, high = quality.assess(docs, model).where("not kept").orderBy(F.desc("doc_id")).collect()
-    assert low.perplexity < low.min_perplexity and high.perplexity > high.max_perplexity
+    assert low.shape_perplexity < low.min_shape_perplexity and high.shape_perplexity > high.max_shape_perplexity
+    assert high.perplexity > high.max_perplexity
     assert in_order(quality.drop_low_quality(docs, model)) == in_order(docs.where("doc_id >= 0"))
 
 
@@ -74,7 +77,21 @@ def test_the_lower_limit_also_holds_for_texts_with_many_kinds_of_token(spark):
     docs = documents(spark, [*enumerate(forms, -5), *[(number, prose(rng, 120)) for number in range(200)]])
     rejected = quality.assess(docs, quality.fit(docs)).where("not kept").collect()
     assert sorted(row.doc_id for row in rejected) == list(range(-5, 0))
-    assert all(row.perplexity < row.min_perplexity for row in rejected)
+    assert all(row.shape_perplexity < row.min_shape_perplexity for row in rejected)
+
+
+def test_gibberish_with_the_shapes_of_prose_is_rejected(spark):
+    # The gibberish is made up for the test: prose with every lower-case letter replaced.
+    rng = random.Random(4)
+
+    def gibberish() -> str:
+        return re.sub("[a-z]", lambda _: rng.choice(string.ascii_lowercase), prose(rng, 120))
+
+    docs = documents(spark, [(n, gibberish() if n < 0 else prose(rng, 120)) for n in range(-20, 300)])
+    model = quality.fit(docs)
+    assert in_order(quality.drop_low_quality(docs, model)) == in_order(docs.where("doc_id >= 0"))
+    unseen = documents(spark, [(1, prose(rng, 120)), (2, gibberish())])
+    assert [row.doc_id for row in quality.drop_low_quality(unseen, model).collect()] == [1]
 
 
 @pytest.fixture(scope="module")
@@ -93,15 +110,23 @@ def after(model: kneser_ney.KneserNey, first: int, second: int) -> np.ndarray:
     return model.probabilities(context << kneser_ney.TOKEN_BITS | np.arange(1, TOKENS))
 
 
-def textbook_probability(sequences: list[list[int]], gram: tuple) -> float:
+def textbook_counts(sequences: list[list[int]]) -> dict[int, Counter]:
     counts = {3: Counter(window for tokens in sequences for window in brute_force.windows([0, 0, *tokens], 3))}
     for length in (2, 1):
         counts[length] = Counter()
         for longer, count in counts[length + 1].items():
             counts[length][longer[1:]] += count if longer[1] == 0 else 1
-    probability = 1 / (TOKENS - 1)
+    return counts
+
+
+def textbook_probability(sequences: list[list[int]], gram: tuple) -> float:
+    counts = textbook_counts(sequences)
+    return interpolated(counts, counts, gram, 1 / (TOKENS - 1))
+
+
+def interpolated(counts: dict, discounted_by: dict, gram: tuple, probability: float) -> float:
     for length in (1, 2, 3):
-        discount = (0, *kneser_ney.discounts([list(counts[length].values()).count(k) for k in (1, 2, 3, 4)]))
+        discount = (0, *kneser_ney.discounts([list(discounted_by[length].values()).count(k) for k in (1, 2, 3, 4)]))
         if seen := [count for other, count in counts[length].items() if other[:-1] == gram[-length:-1]]:
             own, freed = counts[length][gram[-length:]], sum(discount[min(count, 3)] for count in seen)
             probability = (own - discount[min(own, 3)] + freed * probability) / sum(seen)
@@ -116,6 +141,18 @@ def test_the_model_equals_the_textbook_formula(spark, sequences):
         assert after(model, *context) == pytest.approx(wanted)
 
 
+def test_word_perplexities_equal_the_textbook_formula_without_the_scored_text(spark, sequences):
+    rows = [(number, "en", " ".join(f"w{token}" for token in tokens)) for number, tokens in enumerate(sequences)]
+    texts = table(spark, "text_id long, lang string, text string", rows)
+    found = dict(word_ngrams.perplexities(texts, word_ngrams.fit(texts, 3000, 3)).collect())
+    ended = [[*tokens, TOKENS] for tokens in sequences]
+    whole = textbook_counts(ended)
+    for number, tokens in enumerate(ended[:40]):
+        others, floor = textbook_counts(ended[:number] + ended[number + 1 :]), 1 / (len(whole[1]) + 1)
+        wanted = [interpolated(others, whole, gram, floor) for gram in brute_force.windows([0, 0, *tokens], 3)]
+        assert found[number] == pytest.approx(np.exp(-np.log(wanted).mean()), rel=1e-5)
+
+
 def test_a_pruned_model_keeps_its_bound_and_all_its_mass(spark, sequences):
     model = fitted(spark, sequences, max_ngrams=200)
     assert all(0 < len(shares.hashes) <= 200 for shares in model.shares)

@@ -1,28 +1,30 @@
 """Quality rules: counts of repetition and symbols, and bands of n-gram perplexity for each language.
 
-The model reads the corpus's most frequent words as themselves and every other word as its shape. That keeps its size
-independent of the corpus, and makes it weigh the texture of a text and not its topic. Lists, shouting and symbol spam
-are more predictable than prose and fall below their language's band; scrambled text rises above it.
+Two models read every text. One knows all the words of the text's language, so gibberish and symbol spam rise above its
+limit. The other reads each word as its shape, and so weighs the texture of a text and not its wording. Lists and forms
+are more predictable than prose and fall below that band. The lower limit is on shapes because good prose that quotes
+another document is as predictable in its words as a list is.
 """
 
 from __future__ import annotations
 
 import math
 import string
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm import kneser_ney, near_copies
-from tickloom.llm.arrays import covered, find, from_buffer, mix, runs, sums
-from tickloom.llm.batches import Columns, map_slices, with_results
+from tickloom.llm import kneser_ney, near_copies, word_ngrams
+from tickloom.llm.arrays import covered, from_buffer, mix, runs, sums
+from tickloom.llm.batches import Columns, unused_name, with_results
 from tickloom.llm.kneser_ney import KneserNey
 from tickloom.llm.tables import stage, with_lookup
+from tickloom.llm.word_ngrams import WordModel
 from tickloom.llm.words import Words, text_or_empty, window_hashes
 
 SYMBOLS = b"#*$%&|<>"
@@ -43,9 +45,11 @@ _SHAPES = (len(_BYTE_CLASSES) + 1, len(_BYTE_CLASSES) + 1, len(_LENGTH_BOUNDS) +
 
 _END = kneser_ney.START + 1
 _FIRST_SHAPE = _END + 1
-_FIRST_WORD = _FIRST_SHAPE + math.prod(_SHAPES)
+_TOKEN_COUNT = _FIRST_SHAPE + math.prod(_SHAPES)
 
-_SIGNALS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, perplexity double"
+_SIGNALS = (
+    "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, shape_perplexity double"
+)
 
 
 @dataclass(frozen=True)
@@ -59,7 +63,6 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    vocabulary_size: int = 128
     order: int = 3
     max_ngrams: int = 1_000_000
     band_spreads: float = 2.0
@@ -70,34 +73,30 @@ class QualityRules:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """What `fit` learns: the hashes of the frequent words, their n-gram model, and the band of each language."""
+    """What `fit` learns: the n-gram models of words and of shapes, and the bands of each language."""
 
     rules: QualityRules
-    vocabulary: np.ndarray
-    ngrams: KneserNey
+    words: WordModel
+    shapes: KneserNey
     bands: DataFrame
+    # The fitted table and its (text_id, perplexity), which `assess` need not compute again.
+    docs: DataFrame
+    scores: DataFrame
 
 
 def fit(docs: DataFrame, rules: QualityRules = QualityRules()) -> QualityModel:
     """Learn from all of `docs` (text, lang). A group of exact or near copies counts once in n-grams and bands."""
-    texts = docs.select("lang", text_or_empty("text").alias("text"))
-    counts = map_slices(texts.select("text"), _count_recurrences, "word long, n long")
-    counts = counts.groupBy("word").agg(F.sum("n").alias("n"))
-    frequent = stage(counts.orderBy(F.desc("n"), "word").limit(rules.vocabulary_size)).toArrow()
-    vocabulary = np.sort(frequent["word"].to_numpy().view(np.uint64))
-
-    def tokenise(batch: pa.RecordBatch) -> Columns:
-        words = Words(batch["text"])
-        hashes = words.hashes()
-        sketch = near_copies.sketches(words, hashes)
-        return {"n_words": words.counts, "tokens": _tokens(words, hashes, vocabulary), "sketch": sketch}
-
-    sequences = with_results(texts, tokenise, {"text": F.col("text")}, "n_words long, tokens binary, sketch array<long>")
-    sequences = stage(sequences.withColumn("text_id", F.xxhash64("lang", "text")).drop("text").distinct())
-    sequences = sequences.join(stage(near_copies.representatives(sequences)), "text_id", "left_semi")
-    ngrams = kneser_ney.fit(sequences, _FIRST_WORD + len(vocabulary), rules.order, rules.max_ngrams)
-    bands = _bands(sequences.where(F.col("n_words") >= rules.min_words), ngrams, rules)
-    return QualityModel(rules, vocabulary, ngrams, stage(bands))
+    texts, returns = _texts(docs), "n_words long, tokens binary, sketch array<long>"
+    sequences = stage(with_results(texts, _tokenise, {"text": F.col("text")}, returns).drop("text").distinct())
+    counted = stage(near_copies.representatives(sequences))
+    sequences = sequences.join(counted, "text_id", "left_semi")
+    shapes = kneser_ney.fit(sequences, _TOKEN_COUNT, rules.order, rules.max_ngrams)
+
+    tokens = sequences.agg(F.sum(F.col("n_words") + 1)).first()[0] or 0
+    words = word_ngrams.fit(texts.join(counted, "text_id", "left_semi").distinct(), tokens, rules.order)
+    scores = word_ngrams.perplexities(texts, words)
+    bands = _bands(sequences.where(F.col("n_words") >= rules.min_words), shapes, scores, rules)
+    return QualityModel(rules, words, shapes, stage(bands), docs, scores)
 
 
 def assess(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -107,18 +106,23 @@ def assess(docs: DataFrame, model: QualityModel) -> DataFrame:
     - n_symbols, the characters among `#*$%&|<>`;
     - n_dup_lines, the lines with a word that equal an earlier line;
     - n_repeat_words, the words in three-word windows that occur more than once in the text;
-    - perplexity, and the language's min_perplexity and max_perplexity, which are null where it has no band;
+    - perplexity, that of the words, and the language's max_perplexity, which is null where it has no band;
+    - shape_perplexity, that of the words' shapes, and likewise min_shape_perplexity and max_shape_perplexity;
     - base_failed, for too few words or too many repeated ones;
-    - kept, for documents that pass the base rules and lie in their band, ends included, or have none.
+    - kept, for documents that pass the base rules and lie in both bands, ends included, or have none.
 
     A null text is empty and so fails the base rules. A null language is a language of its own. Every row is assessed by
     itself, so repeated rows get the same verdict.
     """
-    measure = partial(_signals, vocabulary=model.vocabulary, ngrams=model.ngrams)
-    measured = with_results(docs, measure, {"text": text_or_empty("text")}, _SIGNALS)
+    scores = model.scores if docs is model.docs else word_ngrams.perplexities(_texts(docs), model.words)
+    key, score = unused_name(), unused_name()
+    measured = with_results(docs, partial(_signals, shapes=model.shapes), {"text": text_or_empty("text")}, _SIGNALS)
+    measured = measured.withColumn(key, _text_id()).join(scores.toDF(key, score), key, "left")
+    measured = measured.withColumn("perplexity", F.col(score)).drop(key, score)
     n_words, rules = F.col("n_words"), model.rules
     base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
-    in_band = F.coalesce(F.col("perplexity").between(F.col("min_perplexity"), F.col("max_perplexity")), F.lit(True))
+    usual_shapes = F.col("shape_perplexity").between(F.col("min_shape_perplexity"), F.col("max_shape_perplexity"))
+    in_band = F.coalesce(usual_shapes & (F.col("perplexity") <= F.col("max_perplexity")), F.lit(True))
     verdicts = {"base_failed": base_failed, "kept": ~base_failed & in_band}
     return with_lookup(measured, model.bands, "lang").withColumns(verdicts)
 
@@ -126,54 +130,63 @@ def assess(docs: DataFrame, model: QualityModel) -> DataFrame:
 def drop_low_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """The rows of `docs` that `assess` keeps, unchanged."""
     packed = docs.select("doc_id", "text", "lang", F.struct("*").alias("row"))
+    model = replace(model, docs=packed) if docs is model.docs else model
     return assess(packed, model).where("kept").select("row.*")
 
 
-def _bands(sequences: DataFrame, ngrams: KneserNey, rules: QualityRules) -> DataFrame:
+def _text_id() -> Column:
+    return F.xxhash64(F.xxhash64("lang"), text_or_empty("text"))
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(_text_id().alias("text_id"), "lang", text_or_empty("text").alias("text"))
+
+
+def _bands(sequences: DataFrame, shapes: KneserNey, scores: DataFrame, rules: QualityRules) -> DataFrame:
     """Quartiles come from a histogram in steps of a thousandth, which is small however large a language is."""
 
     def score(batch: pa.RecordBatch) -> Columns:
-        return {"perplexity": ngrams.perplexities(batch["tokens"])}
-
-    inputs = {"tokens": F.col("tokens")}
-    scored = with_results(sequences, score, inputs, "perplexity double", kneser_ney.TOKEN_SLICE_BYTES)
-    histogram = scored.groupBy("lang", F.round(F.log("perplexity"), 3).alias("level")).count()
-    quartiles = F.percentile("level", [0.25, 0.5, 0.75], F.col("count"))
-    languages = histogram.groupBy("lang").agg(quartiles.alias("quartiles"), F.sum("count").alias("documents"))
+        return {"shape_perplexity": shapes.perplexities(batch["tokens"])}
+
+    inputs, measures = {"tokens": F.col("tokens")}, ["perplexity", "shape_perplexity"]
+    scored = with_results(sequences, score, inputs, "shape_perplexity double", kneser_ney.TOKEN_SLICE_BYTES)
+    scored = scored.join(scores, "text_id").unpivot("lang", measures, "measure", "value")
+    histogram = scored.groupBy("lang", "measure", F.round(F.log("value"), 3).alias("level")).count()
+    quartiles = F.percentile("level", [0.25, 0.5, 0.75], F.col("count")).alias("quartiles")
+    spreads = histogram.groupBy("lang", "measure").agg(quartiles, F.sum("count").alias("documents"))
     lower, median, upper = (F.col("quartiles")[place] for place in range(3))
     reach = rules.band_spreads * (upper - lower)
     down, up = (F.greatest(reach, F.lit(math.log(factor))) for factor in (rules.lower_factor, rules.upper_factor))
-    return languages.where(F.col("documents") >= rules.band_documents).select(
-        "lang", F.exp(median - down).alias("min_perplexity"), F.exp(median + up).alias("max_perplexity")
-    )
-
-
-def _count_recurrences(batch: pa.RecordBatch) -> Columns:
-    """How often each word comes again within a text. Unlike plain counts, copies do not raise this for a rare word."""
+    limits = [
+        F.max(F.when(F.col("measure") == measure, F.exp(level))).alias(f"{end}_{measure}")
+        for end, measure, level in (
+            ("max", "perplexity", median + up),
+            ("min", "shape_perplexity", median - down),
+            ("max", "shape_perplexity", median + up),
+        )
+    ]
+    return spreads.where(F.col("documents") >= rules.band_documents).groupBy("lang").agg(*limits)
+
+
+def _tokenise(batch: pa.RecordBatch) -> Columns:
     words = Words(batch["text"])
-    hashes = words.hashes()
-    in_text = hashes + mix(words.rows())
-    order = np.argsort(in_text)
-    again = order[1:][np.diff(in_text[order]) == 0]
-    recurring, counts = np.unique(hashes[again], return_counts=True)
-    return {"word": recurring.view(np.int64), "n": counts}
+    return {"n_words": words.counts, "tokens": _tokens(words), "sketch": near_copies.sketches(words, words.hashes())}
 
 
-def _tokens(words: Words, hashes: np.ndarray, vocabulary: np.ndarray) -> pa.Array:
-    """Each text as 16-bit tokens: one per word, then an end."""
+def _tokens(words: Words) -> pa.Array:
+    """Each text as 16-bit tokens: the shape of each word, then an end."""
     first, last = _CLASS_OF_BYTE[words.data[words.starts]], _CLASS_OF_BYTE[words.data[words.ends - 1]]
     shapes = np.ravel_multi_index((first, last, np.searchsorted(_LENGTH_BOUNDS, words.ends - words.starts)), _SHAPES)
-    known = find(vocabulary, hashes)
-    tokens = np.where(known < 0, _FIRST_SHAPE + shapes, _FIRST_WORD + known).astype("<u2")
+    tokens = (_FIRST_SHAPE + shapes).astype("<u2")
     offsets = words.offsets + np.arange(len(words.offsets))
     return from_buffer(pa.binary(), np.insert(tokens, words.offsets[1:], _END), 2 * offsets)
 
 
-def _signals(batch: pa.RecordBatch, vocabulary: np.ndarray, ngrams: KneserNey) -> Columns:
+def _signals(batch: pa.RecordBatch, shapes: KneserNey) -> Columns:
     texts = batch["text"]
     words = Words(texts)
     hashes = words.hashes()
-    tokens = _tokens(words, hashes, vocabulary)
+    tokens = _tokens(words)
     white_space = pc.binary_length(texts).to_numpy() - sums(words.ends - words.starts, words.offsets)
     return {
         "n_words": words.counts,
@@ -181,7 +194,7 @@ def _signals(batch: pa.RecordBatch, vocabulary: np.ndarray, ngrams: KneserNey) -
         "n_symbols": np.diff(np.searchsorted(np.flatnonzero(words.bytes_among(SYMBOLS)), words.text_starts)),
         "n_dup_lines": [_duplicate_lines(text) for text in texts.cast(pa.binary()).to_pylist()],
         "n_repeat_words": _repeated_words(words, hashes),
-        "perplexity": ngrams.perplexities(tokens),
+        "shape_perplexity": shapes.perplexities(tokens),
     }
 
 
