@@ -100,9 +100,9 @@ def sequences() -> list[list[int]]:
     return [[int(TOKENS ** rng.random()) for _ in range(rng.randint(1, 30))] for _ in range(150)]
 
 
-def fitted(spark, sequences: list[list[int]], max_ngrams: int) -> kneser_ney.KneserNey:
+def fitted(spark, sequences: list[list[int]]) -> kneser_ney.KneserNey:
     rows = [(np.array(tokens, "<u2").tobytes(),) for tokens in sequences]
-    return kneser_ney.fit(table(spark, "tokens binary", rows), TOKENS, 3, max_ngrams)
+    return kneser_ney.fit(table(spark, "tokens binary", rows), TOKENS, 3)
 
 
 def after(model: kneser_ney.KneserNey, first: int, second: int) -> np.ndarray:
@@ -135,7 +135,7 @@ def interpolated(counts: dict, discounted_by: dict, gram: tuple, probability: fl
 
 def test_the_model_equals_the_textbook_formula(spark, sequences):
     assert kneser_ney.discounts([100, 50, 20, 10]) == pytest.approx((0.5, 1.4, 2.0))
-    model = fitted(spark, sequences, max_ngrams=10**6)
+    model = fitted(spark, sequences)
     for context in [(0, 0), (0, 1), (1, 2), (39, 38)]:
         wanted = [textbook_probability(sequences, (*context, token)) for token in range(1, TOKENS)]
         assert after(model, *context) == pytest.approx(wanted)
@@ -153,7 +153,8 @@ def test_word_perplexities_equal_the_textbook_formula_without_the_scored_text(sp
         assert found[number] == pytest.approx(np.exp(-np.log(wanted).mean()), rel=1e-5)
 
 
-def test_a_pruned_model_keeps_its_bound_and_all_its_mass(spark, sequences):
-    model = fitted(spark, sequences, max_ngrams=200)
-    assert all(0 < len(shares.hashes) <= 200 for shares in model.shares)
+def test_rare_ngrams_and_all_the_mass_are_kept_beside_millions_of_tokens(spark, sequences):
+    model = fitted(spark, [*sequences, [1] * 2_500_000])
+    counts = textbook_counts([*sequences, [1] * 3])
+    assert [len(shares.hashes) for shares in model.shares] == [len(counts[length]) for length in (1, 2, 3)]
     assert [after(model, *context).sum() for context in [(0, 0), (1, 1), (39, 2)]] == pytest.approx([1, 1, 1])

@@ -70,11 +70,11 @@ class KneserNey:
         return np.exp(-sums(np.log(self.probabilities(distinct))[inverse], offsets) / np.diff(offsets))
 
 
-def fit(sequences: DataFrame, token_count: int, order: int, max_ngrams: int) -> KneserNey:
+def fit(sequences: DataFrame, token_count: int, order: int) -> KneserNey:
     """Count all n-grams of the binary column `tokens`, whose values are below `token_count`, and estimate the model.
 
-    Discounts and context totals come from all counts. An n-gram is stored if it has at least one `max_ngrams`-th of its
-    order's counts, so at most that many are; the mass of the others passes to the next lower order.
+    Every counted n-gram is stored, so the model suits a small alphabet, which bounds their number. `word_ngrams` keeps
+    the counts of an open vocabulary in shards.
     """
     if not 1 <= order <= HIGHEST_ORDER or token_count > 2**TOKEN_BITS:
         raise ValueError(f"the order is limited to {HIGHEST_ORDER} and the tokens to {2**TOKEN_BITS}")
@@ -83,7 +83,7 @@ def fit(sequences: DataFrame, token_count: int, order: int, max_ngrams: int) ->
     shares, leftovers = [], []
     for length in range(order, 0, -1):
         counts = stage(counts.groupBy("gram").agg(F.sum("n").alias("n")))
-        grams, share = _discounted_shares(counts, max_ngrams)
+        grams, share = _discounted_shares(counts)
         contexts, inverse = np.unique(grams >> TOKEN_BITS, return_inverse=True)
         shares.insert(0, HashArray.of(grams, share, absent=0.0))
         leftovers.insert(0, HashArray.of(contexts, 1 - np.bincount(inverse, share), absent=1.0))
@@ -122,13 +122,13 @@ def _continuations(counts: DataFrame, length: int) -> DataFrame:
     return counts.select(ending.alias("gram"), F.when(opens_text, F.col("n")).otherwise(1).alias("n"))
 
 
-def _discounted_shares(counts: DataFrame, max_ngrams: int) -> tuple[np.ndarray, np.ndarray]:
+def _discounted_shares(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     n = F.col("n")
-    total, *counts_of_counts = counts.agg(F.sum(n), *[F.count_if(n == k) for k in (1, 2, 3, 4)]).first()
+    counts_of_counts = list(counts.agg(*[F.count_if(n == k) for k in (1, 2, 3, 4)]).first())
     once, twice, often = discounts(counts_of_counts)
     discounted = n - F.when(n == 1, once).when(n == 2, twice).otherwise(often)
     counts = counts.withColumn("context", F.shiftright("gram", TOKEN_BITS))
     totals = counts.groupBy("context").agg(F.sum(n).alias("total"))
-    stored = counts.where(n >= (total or 0) / max_ngrams).join(totals, "context")
+    stored = counts.join(totals, "context")
     table = stored.select("gram", (discounted / F.col("total")).alias("share")).toArrow().sort_by("gram")
     return table["gram"].to_numpy(), table["share"].to_numpy()

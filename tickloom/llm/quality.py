@@ -54,7 +54,7 @@ _SIGNALS = (
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits of the base rules, the size of the model and the width of the bands.
+    """The limits of the base rules, the order of the models and the width of the bands.
 
     A band reaches `band_spreads` interquartile ranges of log perplexity from its language's median, and at least a
     factor of `lower_factor` down and `upper_factor` up: prose has a long tail only upward. A language with fewer than
@@ -64,7 +64,6 @@ class QualityRules:
     min_words: int = 50
     max_repeat_percent: int = 50
     order: int = 3
-    max_ngrams: int = 1_000_000
     band_spreads: float = 2.0
     lower_factor: float = 1.4
     upper_factor: float = 2.5
@@ -90,7 +89,7 @@ def fit(docs: DataFrame, rules: QualityRules = QualityRules()) -> QualityModel:
     sequences = stage(with_results(texts, _tokenise, {"text": F.col("text")}, returns).drop("text").distinct())
     counted = stage(near_copies.representatives(sequences))
     sequences = sequences.join(counted, "text_id", "left_semi")
-    shapes = kneser_ney.fit(sequences, _TOKEN_COUNT, rules.order, rules.max_ngrams)
+    shapes = kneser_ney.fit(sequences, _TOKEN_COUNT, rules.order)
 
     tokens = sequences.agg(F.sum(F.col("n_words") + 1)).first()[0] or 0
     words = word_ngrams.fit(texts.join(counted, "text_id", "left_semi").distinct(), tokens, rules.order)
