@@ -46,6 +46,33 @@ def test_averaged_updates_learn_a_dependency_that_skips_words(spark):
     assert regular.score > scrambled.score + 25 and regular.score > regular.base_score + 100
 
 
+def test_phrases_are_learnt_among_many_words_with_one_ending(spark):
+    rng = random.Random(0)
+
+    def text(openings: list[int], shift: int = 0) -> str:
+        return " ".join(f"a{a}ing b{b}ing" for a, b in zip(openings, openings[shift:] + openings[:shift]))
+
+    rows = [(number, text(rng.choices(range(600), k=100))) for number in range(900)]
+    rare = list(range(600, 700))
+    rows += [(1000 + number, text(rng.sample(rare, 100))) for number in range(60)]
+    docs = documents(spark, [(-2, text(rare, shift=1)), (-1, text(rare)), *rows])
+    scores = language_model.score_documents(docs, F.col("doc_id") < 0)
+    swapped, regular = scores.where("held_out").orderBy("doc_id").collect()
+    assert regular.base_score == pytest.approx(swapped.base_score)
+    assert regular.score > swapped.score + 50
+
+
+def test_a_vocabulary_of_several_levels_starts_as_the_unigram_model_and_keeps_its_mass():
+    mass, sizes = np.array([900, 40, 3, 1]), np.array([1, 9, 90, 400])
+    model = MaxEnt.untrained(mass, width=4, hash_bits=10, sizes=sizes)
+    sequences = np.array([[7, token] for token in range(500)]).ravel(), np.full(500, 2)
+    unigrams = np.repeat(mass, sizes) / (mass @ sizes)
+    assert 10 ** model.log10_probabilities(*sequences)[1::2] == pytest.approx(unigrams, rel=1e-5)
+    model.learn(np.tile([7, 499], 2000), np.array([4000]), np.zeros(1024, np.int64))
+    trained = 10 ** model.log10_probabilities(*sequences)[1::2]
+    assert trained.sum() == pytest.approx(1) and trained.argmax() == 499
+
+
 def test_without_training_documents_every_token_is_unseen(spark):
     row = language_model.score_documents(documents(spark, [(1, "a b")]), F.lit(True)).first()
     assert row[:6] == (1, True, 3, 0, 0, 0.0) and np.isfinite(row.score)

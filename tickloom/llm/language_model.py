@@ -1,12 +1,12 @@
 """Scoring documents with a hashed maximum-entropy language model that is trained on the corpus itself.
 
-Tokens are the words of a text with A to Z lower-cased, then one end mark. The most frequent tokens have an output slot
-each; the others share slots by their last letters. The maximum-entropy model predicts the slot from the context, and a
-token takes its share of the slot by its corpus count plus one. A slot's unseen words count as one further token. So
-the model is a proper distribution over the whole vocabulary, and before training it is an add-one unigram model.
+Tokens are the words of a text with A to Z lower-cased, then one end mark. Every token of the training set is an
+outcome of the class-factored softmax and a context of its own. The top classes are slots: the most frequent tokens have
+one each, and the others are classed by their last letters. A slot's unseen words count as one further token. So the
+model is a proper distribution over the whole vocabulary, and before training it is an add-one unigram model.
 
 The vocabulary stays a table of 64-bit word hashes and grows with the corpus. Only the weights, whose size the settings
-fix, pass through the driver.
+fix, and the number of words with each slot and count are gathered in one place.
 """
 
 from __future__ import annotations
@@ -18,35 +18,40 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import find, lists, mix, offsets_of, sums
-from tickloom.llm.batches import Columns, arrow_schema, as_batch, map_slices
-from tickloom.llm.maxent import MaxEnt
+from tickloom.llm.batches import Columns, arrow_schema, as_batch, map_slices, with_results
+from tickloom.llm.maxent import Classes, MaxEnt
 from tickloom.llm.tables import shard_count, shard_of, stage
 from tickloom.llm.words import Words, text_or_empty
 
 _END_HASH = 0
 _CHUNK_BYTES = 4 * 2**20
 _CHUNKS_PER_TASK = 8
+_SHARD_WORDS = 1_000_000
 _CHUNKS = (
     "doc_ids array<long>, held_out array<boolean>, lengths array<int>, train_tokens long, "
     "tokens binary, words array<long>, endings array<int>, counts array<int>"
 )
+_NUMBERED = (
+    "chunk long, doc_ids array<long>, held_out array<boolean>, lengths array<int>, train_tokens long, "
+    "tokens binary, numbers array<long>"
+)
 _SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
 
 @dataclass(frozen=True)
 class Settings:
-    """`width` classes of `width` slots, a quarter of them shared, and `2 ** hash_bits` rows of weights.
+    """Classes that split `width` ways until each word stands alone, and `2 ** hash_bits` rows of weights.
 
     Training reads every training token once, in `syncs` steps. In each, tasks take about `task_tokens` each and follow
     the gradient from the same weights, and their changes are averaged.
     """
 
     width: int = 16
-    hash_bits: int = 17
+    hash_bits: int = 18
     syncs: int = 3
     task_tokens: int = 3_000_000
 
@@ -69,14 +74,20 @@ class Slots:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`counts` is the table (word, n) of the `distinct_tokens` among the `train_tokens`."""
+    """`vocabulary` is the table (word, number) of the `distinct_tokens` among the `train_tokens`.
+
+    `counts` has the count of each group of equally frequent words. `numbered` is the fitted `corpus` with the numbers
+    of its words, which `score` need not look up again.
+    """
 
-    counts: DataFrame
+    vocabulary: DataFrame
     train_tokens: int
     distinct_tokens: int
+    counts: np.ndarray
     slots: Slots
-    slot_mass: np.ndarray
     maxent: MaxEnt
+    corpus: DataFrame
+    numbered: DataFrame
 
 
 def score_documents(docs: DataFrame, held_out: Column, settings: Settings = Settings()) -> DataFrame:
@@ -103,16 +114,20 @@ def fit(corpus: DataFrame, settings: Settings = Settings()) -> LanguageModel:
     """Count the training tokens of a tokenised corpus and train on all of them. With none, every token is unseen."""
     entries = corpus.select(F.inline(F.arrays_zip("words", "endings", "counts"))).where("counts > 0")
     keys = F.col("words").alias("word"), F.col("endings").alias("ending")
-    counts = stage(entries.groupBy(*keys).agg(F.sum("counts").alias("n")))
-    slots, slot_mass = _slots(counts, settings.width**2)
-    train_tokens, distinct_tokens = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-
-    maxent = MaxEnt.untrained(slot_mass, settings.width, settings.hash_bits)
-    training = corpus.where("train_tokens > 0").withColumn("sync", shard_of(settings.syncs, "chunk"))
+    slots, words = _slots(stage(entries.groupBy(*keys).agg(F.sum("counts").alias("n"))), settings.width**2)
+    groups = _groups(words, slots)
+    group_slots, counts, sizes = (groups[name].to_numpy() for name in ("slot", "n", "count"))
+    train_tokens, distinct_tokens = int(counts @ sizes), int(sizes[counts > 0].sum())
+
+    maxent = MaxEnt.untrained(counts + 1, settings.width, settings.hash_bits, sizes, group_slots)
+    firsts = pa.table({"slot": group_slots, "n": counts, "first": maxent.classes.firsts[:-1]})
+    vocabulary = _vocabulary(words, firsts, distinct_tokens)
+    numbered = _numbered(corpus, vocabulary, slots, maxent.classes)
+    training = numbered.where("train_tokens > 0").withColumn("sync", shard_of(settings.syncs, "chunk"))
     for sync, tokens in sorted(training.groupBy("sync").agg(F.sum("train_tokens")).collect()):
         chunks = training.where(F.col("sync") == sync).coalesce(math.ceil(tokens / settings.task_tokens))
-        maxent = _train_step(chunks, slots, maxent)
-    return LanguageModel(counts.drop("ending"), train_tokens, distinct_tokens, slots, slot_mass, maxent)
+        maxent = _train_step(chunks, maxent)
+    return LanguageModel(vocabulary, train_tokens, distinct_tokens, counts, slots, maxent, corpus, numbered)
 
 
 def score(corpus: DataFrame, model: LanguageModel) -> DataFrame:
@@ -123,42 +138,33 @@ def score(corpus: DataFrame, model: LanguageModel) -> DataFrame:
     - base_score, the log10 probability of the text under the add-one unigram model;
     - score, its log10 probability under the maximum-entropy model.
     """
-    slots, slot_mass, maxent, schema = model.slots, model.slot_mass, model.maxent, arrow_schema(_SCORES)
-    total_mass = model.train_tokens + model.distinct_tokens + 1
+    group_counts, maxent, total_mass = model.counts, model.maxent, model.train_tokens + model.distinct_tokens + 1
 
-    def score_chunk(rows: pa.Table, known: pa.Table) -> pa.Table:
+    def score_chunk(rows: pa.RecordBatch) -> Columns:
         chunk = _Chunk(rows, 0)
-        counts = np.zeros(len(chunk.words))
-        counts[known["place"].to_numpy()] = known["n"].to_numpy()
-        word_slots, offsets = slots.of(chunk.words, chunk.endings), offsets_of(chunk.lengths)
-        share = (counts + 1) / slot_mass[word_slots]
-        in_context = maxent.log10_probabilities(word_slots[chunk.tokens], chunk.lengths)
-        columns = {
+        counts, offsets = group_counts[maxent.classes.groups(chunk.numbers)], offsets_of(chunk.lengths)
+        return {
             "doc_id": rows["doc_ids"][0].values,
             "held_out": chunk.held_out,
             "n_tokens": chunk.lengths,
             "n_known": sums((counts > 0)[chunk.tokens], offsets),
             "base_score": sums(np.log10((counts + 1) / total_mass)[chunk.tokens], offsets),
-            "score": sums(in_context + np.log10(share)[chunk.tokens], offsets),
+            "score": sums(maxent.log10_probabilities(chunk.numbers[chunk.tokens], chunk.lengths), offsets),
         }
-        return pa.Table.from_batches([as_batch(columns, schema)])
 
-    wanted = corpus.select("chunk", F.posexplode("words").alias("place", "word"))
-    known = stage(wanted.join(model.counts, "word").drop("word"))
-    tasks = shard_count(corpus, corpus.count(), _CHUNKS_PER_TASK)
-    chunks, known = (rows.repartition(tasks, "chunk").groupBy("chunk") for rows in (corpus.drop("counts"), known))
-    scores = chunks.cogroup(known).applyInArrow(score_chunk, _SCORES)
+    fitted = corpus is model.corpus
+    chunks = model.numbered if fitted else _numbered(corpus, model.vocabulary, model.slots, maxent.classes)
+    scores = map_slices(chunks, score_chunk, _SCORES, size=1)
     train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
     return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
 class _Chunk:
-    """One row of a tokenised corpus as arrays. `tokens` point into `words`."""
+    """One row of a numbered corpus as arrays. `tokens` point into `numbers`."""
 
-    def __init__(self, rows: pa.Table | pa.RecordBatch, row: int) -> None:
-        self.held_out, self.lengths, self.words, self.endings = (
-            rows[name][row].values.to_numpy(zero_copy_only=False)
-            for name in ("held_out", "lengths", "words", "endings")
+    def __init__(self, rows: pa.RecordBatch, row: int) -> None:
+        self.held_out, self.lengths, self.numbers = (
+            rows[name][row].values.to_numpy(zero_copy_only=False) for name in ("held_out", "lengths", "numbers")
         )
         planes = pa.decompress(rows["tokens"][row].as_buffer(), 4 * int(self.lengths.sum()), "zstd")
         self.tokens = np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
@@ -191,22 +197,57 @@ def _chunk(batch: pa.RecordBatch) -> Columns:
     return row | {"train_tokens": [trains.sum()], "tokens": [_packed(tokens)]}
 
 
-def _slots(counts: DataFrame, slot_count: int) -> tuple[Slots, np.ndarray]:
-    """The slots, in order of falling frequency, and the add-one count of each."""
-    frequent = counts.orderBy(F.desc("n"), "word").limit(3 * slot_count // 4).toArrow()
-    words, endings, own_counts = (frequent[name].to_numpy() for name in ("word", "ending", "n"))
+def _slots(counts: DataFrame, slot_count: int) -> tuple[Slots, DataFrame]:
+    """The slots, in order of falling frequency, and `counts` with the slot of each word."""
+    words = counts.orderBy(F.desc("n"), "word").limit(3 * slot_count // 4).toArrow()["word"].to_numpy()
     order = np.argsort(words)
     slots = Slots(words[order], order, slot_count)
-    by_ending = counts.groupBy("ending").agg(F.sum(F.col("n") + 1).alias("mass")).toArrow()
-    mass = np.zeros(slot_count)
-    np.add.at(mass, slots.shared(by_ending["ending"].to_numpy()), by_ending["mass"].to_numpy())
-    np.subtract.at(mass, slots.shared(endings), own_counts + 1)
-    mass[: len(words)] = own_counts + 1
-    mass[len(words) :] += 1
-    return slots, mass
+
+    def place(batch: pa.RecordBatch) -> Columns:
+        return {"slot": slots.of(batch["word"].to_numpy(), batch["ending"].to_numpy())}
+
+    return slots, with_results(counts, place, {name: F.col(name) for name in ("word", "ending")}, "slot long")
+
+
+def _groups(words: DataFrame, slots: Slots) -> pa.Table:
+    """How many words have each slot and count, by slot and falling count. Each shared slot ends with an unseen word."""
+    seen = words.groupBy("slot", "n").count().toArrow()
+    unseen = [{"slot": slot, "n": 0, "count": 1} for slot in range(len(slots.words), slots.count)]
+    groups = pa.concat_tables([seen, pa.Table.from_pylist(unseen, seen.schema)])
+    return groups.sort_by([("slot", "ascending"), ("n", "descending")])
+
+
+def _vocabulary(words: DataFrame, firsts: pa.Table, size: int) -> DataFrame:
+    """(word, number), counting on from the first number of each group. A group is numbered shard by shard."""
+    # Shards are ranges of hashes, so the numbers do not depend on how many there are.
+    words = words.withColumn("shard", F.shiftright("word", 63 - (size // _SHARD_WORDS).bit_length()))
+    part = ["slot", "n", "shard"]
+    parts = words.groupBy(part).count().join(F.broadcast(words.sparkSession.createDataFrame(firsts)), ["slot", "n"])
+    ends = F.col("first") + F.sum("count").over(Window.partitionBy("slot", "n").orderBy("shard"))
+    placed = words.withColumn("place", F.row_number().over(Window.partitionBy(part).orderBy(F.desc("word"))))
+    placed = placed.join(parts.select(*part, ends.alias("end")), part)
+    return stage(placed.select("word", (F.col("end") - F.col("place")).alias("number")))
+
+
+def _numbered(corpus: DataFrame, vocabulary: DataFrame, slots: Slots, classes: Classes) -> DataFrame:
+    """The chunks with the number of each of their words in place of its hash."""
+    schema = arrow_schema(_NUMBERED)
+    unseen = classes.firsts[np.searchsorted(classes.slots, np.arange(slots.count), "right")] - 1
+
+    def number(rows: pa.Table, known: pa.Table) -> pa.Table:
+        numbers = unseen[slots.shared(rows["endings"][0].values.to_numpy())]
+        numbers[known["place"].to_numpy()] = known["number"].to_numpy()
+        return rows.append_column("numbers", lists([0, len(numbers)], numbers)).select(schema.names).cast(schema)
+
+    wanted = corpus.select("chunk", F.posexplode("words").alias("place", "word"))
+    known = stage(wanted.join(vocabulary, "word").drop("word"))
+    chunks = corpus.drop("words", "counts")
+    tasks = shard_count(corpus, corpus.count(), _CHUNKS_PER_TASK)
+    chunks, known = (rows.repartition(tasks, "chunk").groupBy("chunk") for rows in (chunks, known))
+    return stage(chunks.cogroup(known).applyInArrow(number, _NUMBERED))
 
 
-def _train_step(chunks: DataFrame, slots: Slots, maxent: MaxEnt) -> MaxEnt:
+def _train_step(chunks: DataFrame, maxent: MaxEnt) -> MaxEnt:
     """Let every task learn from its chunks, then average the changes of each row by how often the tasks used it."""
     returns = "row int, uses long, change array<float>"
     schema, width = arrow_schema(returns), maxent.weights.shape[1]
@@ -215,12 +256,12 @@ def _train_step(chunks: DataFrame, slots: Slots, maxent: MaxEnt) -> MaxEnt:
         local, uses = replace(maxent, weights=maxent.weights.copy()), np.zeros(len(maxent.weights), np.int64)
         for chunk in (_Chunk(batch, row) for batch in batches for row in range(len(batch))):
             tokens = chunk.tokens[np.repeat(~chunk.held_out, chunk.lengths)]
-            local.learn(slots.of(chunk.words, chunk.endings)[tokens], chunk.lengths[~chunk.held_out], uses)
+            local.learn(chunk.numbers[tokens], chunk.lengths[~chunk.held_out], uses)
         rows = np.flatnonzero(uses)
         changes = lists(width * np.arange(len(rows) + 1), (local.weights - maxent.weights)[rows].ravel())
         yield as_batch({"row": rows, "uses": uses[rows], "change": changes}, schema)
 
-    changes = chunks.select("tokens", "held_out", "lengths", "words", "endings").mapInArrow(learn, returns)
+    changes = chunks.select("tokens", "held_out", "lengths", "numbers").mapInArrow(learn, returns)
     means = [(F.sum(F.col("change")[place] * F.col("uses")) / F.sum("uses")).cast("float") for place in range(width)]
     mean = stage(changes.groupBy("row").agg(F.array(*means).alias("change"))).toArrow()
     weights = maxent.weights.copy()

@@ -1,8 +1,9 @@
 """The arithmetic of a hashed maximum-entropy model with a class-factored softmax (Goodman, 2001; Mikolov et al., 2011).
 
-The outputs are `width * width` slots in `width` classes. A slot's probability is that of its class times that of the
-slot within the class, so a token costs `2 * width` scores and not their product. Each feature of the context is hashed
-to one row of weights for the classes and, together with the class, to one row for its members.
+The vocabulary is split twice, `width` ways each time, into slots, and each slot again until every token stands alone.
+A token's probability is the product of the choices on its way, and frequent tokens have short ways. Each feature of
+the context's tokens is hashed, together with the class chosen so far, to one row of weights for the next choice. The
+choice of the slot also reads the context's slots, which say something even where its tokens are rare.
 """
 
 from __future__ import annotations
@@ -12,11 +13,12 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tickloom.llm.arrays import ranges
+from tickloom.llm.arrays import mix, offsets_of, ranges, runs
 
 # How far back each feature looks: a bigram, a trigram, and two bigrams that skip one and two words.
 TEMPLATES = ((1,), (1, 2), (2,), (3,))
 
+_SLOT_LEVELS = 2
 _BATCH_TOKENS = 4096
 # A row's step is _RATE / (_PRIOR + its uses so far), which is near the Newton step for frequent and rare rows alike.
 _RATE = 6.0
@@ -26,62 +28,113 @@ _LARGEST_SCORE = 60.0
 _SPREAD = np.uint32(0x9E3779B1)
 
 
+@dataclass(frozen=True)
+class Classes:
+    """The tree of classes: below each slot, a canonical Shannon code over its tokens, numbered by falling mass.
+
+    The arrays have one element for each group of tokens with equal slot and mass, and so stay small however many
+    tokens there are. Every token covers `spans` leaves of a full tree of this `depth`. `firsts`, `leaves` and `masses`
+    count the tokens, leaves and mass before each group.
+    """
+
+    width: int
+    depth: int
+    slots: np.ndarray
+    spans: np.ndarray
+    firsts: np.ndarray
+    leaves: np.ndarray
+    masses: np.ndarray
+
+    @classmethod
+    def of(cls, mass: np.ndarray, sizes: np.ndarray, slots: np.ndarray, width: int) -> Classes:
+        depths = np.searchsorted(float(width) ** np.arange(64), np.bincount(slots, mass * sizes)[slots] / mass)
+        deepest = int(depths.max())
+        spans = width ** (deepest - depths)
+        before = offsets_of(spans * sizes)[:-1]
+        leaves = slots * width**deepest + before - before[np.searchsorted(slots, slots)]
+        masses = np.append(0, np.cumsum(mass * sizes))
+        return cls(width, _SLOT_LEVELS + deepest, slots, spans, offsets_of(sizes), leaves, masses)
+
+    def groups(self, tokens: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.firsts, tokens, "right") - 1
+
+    def choices(self, distinct: np.ndarray, inverse: np.ndarray) -> Iterator[tuple]:
+        """Per level: the places still to be told apart, their class and choice, and each class's hash and biases."""
+        bounds = np.column_stack([self.leaves, self.leaves + self.spans * np.diff(self.firsts)]).ravel()
+        groups = self.groups(distinct)
+        spans = self.spans[groups]
+        leaves = self.leaves[groups] + (distinct - self.firsts[groups]) * spans
+        for level in range(self.depth):
+            step = self.width ** (self.depth - 1 - level)
+            places, (nodes, outcomes) = np.flatnonzero((spans <= step)[inverse]), np.divmod(leaves // step, self.width)
+            split = nodes[spans <= step]
+            split = split[runs(split)[0]]
+            nodes, classes = split, np.searchsorted(split, nodes)
+            edges = (self.width * nodes[:, None] + np.arange(self.width + 1)) * step
+            mass = np.diff(np.interp(edges, bounds, np.repeat(self.masses, 2)[1:-1]))
+            biases = np.log(mass / mass.sum(axis=1)[:, None], out=np.full(mass.shape, -np.inf), where=mass > 0)
+            hashes = mix(nodes + self.width**level).astype(np.uint32)
+            yield places, classes[inverse[places]], outcomes[inverse[places]], hashes, biases.astype(np.float32)
+
+
 @dataclass(frozen=True)
 class MaxEnt:
     """`weights` has a power of two of rows. The biases are the log unigram shares, so zero weights give that model."""
 
     weights: np.ndarray
-    class_bias: np.ndarray
-    member_bias: np.ndarray
+    classes: Classes
 
     @classmethod
-    def untrained(cls, slot_mass: np.ndarray, width: int, hash_bits: int) -> MaxEnt:
-        mass = np.maximum(slot_mass, 1e-12).reshape(width, width)
-        class_mass = mass.sum(axis=1)
-        biases = np.log(class_mass / class_mass.sum()), np.log(mass / class_mass[:, None])
-        return cls(np.zeros((2**hash_bits, width), np.float32), *(bias.astype(np.float32) for bias in biases))
-
-    def log10_probabilities(self, slots: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """For sequences of these lengths laid end to end, the log probability of each slot after those before it."""
-        result = np.zeros(len(slots))
-        for batch, _, probabilities, targets in self._predictions(slots, lengths):
+    def untrained(
+        cls, mass: np.ndarray, width: int, hash_bits: int, sizes: np.ndarray | int = 1, slots: np.ndarray | None = None
+    ) -> MaxEnt:
+        """The unigram model of `sizes` tokens for each `mass`, in the order of `slots` and then of falling mass."""
+        slots = np.arange(len(mass)) if slots is None else slots
+        classes = Classes.of(mass, np.broadcast_to(sizes, mass.shape), slots, width)
+        return cls(np.zeros((2**hash_bits, width), np.float32), classes)
+
+    def log10_probabilities(self, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """For sequences of these lengths laid end to end, the log probability of each token after those before it."""
+        result = np.zeros(len(tokens))
+        for batch, _, probabilities, targets in self._predictions(tokens, lengths):
             result[batch] += np.log10(np.maximum(probabilities.ravel()[targets], np.finfo(np.float32).tiny))
         return result
 
-    def learn(self, slots: np.ndarray, lengths: np.ndarray, uses: np.ndarray) -> None:
+    def learn(self, tokens: np.ndarray, lengths: np.ndarray, uses: np.ndarray) -> None:
         """One pass of mini-batch gradient steps, in place. `uses` counts how often each row has been updated."""
         width = self.weights.shape[1]
         # An unpickled array has its own copy of its type, with which `add.at` is ten times slower than with this view.
         flat, columns = self.weights.reshape(-1).view(np.float32), np.arange(width)
-        for _, rows, gradient, targets in self._predictions(slots, lengths):
+        for _, rows, gradient, targets in self._predictions(tokens, lengths):
             gradient.ravel()[targets] -= 1
             np.add.at(uses, rows.ravel(), 1)
             for feature, steps in zip(rows, (-_RATE / (_PRIOR + uses[rows])).astype(np.float32)):
                 np.add.at(flat, (width * feature[:, None] + columns).ravel(), (steps[:, None] * gradient).ravel())
 
-    def _predictions(self, slots: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
+    def _predictions(self, tokens: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
         """Per batch and factor: the batch, its rows of weights, the softmax, and the true outcomes' places in it."""
         width = self.weights.shape[1]
-        shift = np.uint32(33 - len(self.weights).bit_length())
-        features, (classes, members) = _features(slots, lengths), np.divmod(slots.astype(np.uint32), np.uint32(width))
-        for start in range(0, len(slots), _BATCH_TOKENS):
-            batch = slice(start, start + _BATCH_TOKENS)
-            factors = (
-                (np.uint32(width), self.class_bias, classes[batch]),
-                (classes[batch], self.member_bias.take(classes[batch], axis=0), members[batch]),
-            )
-            for condition, bias, outcomes in factors:
-                rows = ((features[:, batch] + condition) * _SPREAD >> shift).astype(np.intp)
-                scores = self.weights.take(rows, axis=0).sum(axis=0) + bias
+        shift = np.uint32(34 - len(self.weights).bit_length())
+        distinct, inverse = np.unique(tokens, return_inverse=True)
+        slots = self.classes.slots[self.classes.groups(distinct)][inverse]
+        features = np.vstack([_features(tokens, lengths), _features(slots, lengths)])
+        for level, (places, classes, outcomes, hashes, biases) in enumerate(self.classes.choices(distinct, inverse)):
+            read = features if level < _SLOT_LEVELS else features[: len(TEMPLATES)]
+            for start in range(0, len(places), _BATCH_TOKENS):
+                batch = slice(start, start + _BATCH_TOKENS)
+                rows = ((read.take(places[batch], axis=1) + hashes[classes[batch]]) * _SPREAD >> shift).astype(np.intp)
+                # Slots have half of the rows to themselves, where the far more numerous tokens cannot drown them.
+                rows[len(TEMPLATES) :] += len(self.weights) // 2
+                scores = self.weights.take(rows, axis=0).sum(axis=0) + biases.take(classes[batch], axis=0)
                 np.exp(scores.clip(-_LARGEST_SCORE, _LARGEST_SCORE, out=scores), out=scores)
                 scores *= 1 / np.einsum("ij->i", scores)[:, None]
-                yield batch, rows, scores, width * np.arange(len(scores)) + outcomes
+                yield places[batch], rows, scores, width * np.arange(len(scores)) + outcomes[batch]
 
 
-def _features(slots: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def _features(tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """One 32-bit hash per template and token. Places before the start of a text read as a token of their own."""
-    places, tokens = ranges(0, lengths), slots.astype(np.uint32) + np.uint32(1)
-    features = np.empty((len(TEMPLATES), len(slots)), np.uint32)
+    places, tokens = ranges(0, lengths), tokens.astype(np.uint32) + np.uint32(1)
+    features = np.empty((len(TEMPLATES), len(tokens)), np.uint32)
     for number, template in enumerate(TEMPLATES):
         hashed = np.uint32(number + 1 << 24)
         for back in template:
