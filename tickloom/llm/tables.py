@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import math
+import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm.batches import unused_name
-from tickloom.session import scratch_folder
+from tickloom.session import scratch_folder, shared_folder
 from tickloom.sources.folders import Location
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -24,6 +26,10 @@ BROADCAST_BYTES = 32 * 2**20
 _LOOKUP_ROW_BYTES = 128
 _SALTS = 64
 
+# Per session that is staging: the cleanup setting that it had before, once for each write in progress.
+_settings_before: dict[SparkSession, list[str]] = {}
+_settings_lock = threading.Lock()
+
 
 def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute `rows` once into the shared folder, or into the new folder `path`, where they outlive any executor.
@@ -31,15 +37,31 @@ def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
     Nothing reads the shuffles behind them again, so Spark is asked to release those as soon as the write ends.
     """
     spark = rows.sparkSession
-    path, before = path or scratch_folder(spark, "corpus"), spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    path = path or scratch_folder(spark, "corpus")
+    with _releasing_shuffles(spark):
         rows.write.options(**_STAGE_OPTIONS).parquet(path)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class Scratch(ExitStack):
+    """Staged tables that last for a `with` block, or until they are released. Only these tables are ever removed."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self._folders: dict[DataFrame, ExitStack] = {}
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        spark, life = rows.sparkSession, self.enter_context(ExitStack())
+        folder = life.enter_context(Location(spark, shared_folder(spark)).temporary_folder())
+        table = stage(rows, (folder / "rows").path)
+        self._folders[table] = life
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        for table in tables:
+            self._folders.pop(table).close()
+
+
 def stage_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> str:
     """The path of the table that `compute` gives, written below `folder` unless an earlier run finished one there.
 
@@ -91,3 +113,20 @@ def with_lookup(rows: DataFrame, lookup: DataFrame, key: str, broadcast_bytes: i
         salted = packed.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
         joined = rows.join(salted, matches & (F.col(salt) == shard_of(_SALTS, "doc_id")), "left")
     return joined.withColumns({name: F.col(found)[name] for name in lookup.columns if name != key}).drop(found, salt)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """The setting is the session's, so of writes that overlap the first sets it and the last restores it."""
+    with _settings_lock:
+        writes = _settings_before.setdefault(spark, [])
+        writes.append(writes[0] if writes else spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            before = writes.pop()
+            if not writes:
+                spark.conf.set(_SHUFFLE_CLEANUP, before)
+                del _settings_before[spark]
