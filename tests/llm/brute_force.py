@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import math
+import operator
 import re
+import unicodedata
 import zlib
 from collections import Counter
 
@@ -134,3 +136,52 @@ def mix_targets(sizes: dict) -> dict:
         for source in full:
             targets[source] = 2.0 * sizes[source]
             del weights[source]
+
+
+def periodic_runs(found: list, min_words: int = 24, min_repeats: int = 3) -> list[tuple]:
+    """(start, length, period) by start and period, from every stretch in which words a period apart agree."""
+    result = []
+    for period in range(1, len(found) // min_repeats + 1):
+        agreements = bytes(map(operator.eq, found, found[period:]))
+        for stretch in re.finditer(b"\x01{%d,}" % (max(min_words, min_repeats * period) - period), agreements):
+            run = found[stretch.start() : stretch.end() + period]
+            if all(run[shorter:] != run[:-shorter] for shorter in range(1, period)):
+                result.append((stretch.start(), len(run), period))
+    return sorted(result, key=lambda run: (run[0], run[2]))
+
+
+def outside_repeats(found: list, runs: list[tuple]) -> list:
+    dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+    return [word for place, word in enumerate(found) if place not in dropped]
+
+
+def character_ngrams(text: str | None, longest: int) -> list[str]:
+    letters = "".join(sign.lower()[0] if unicodedata.category(sign)[0] in "LM" else " " for sign in text or "")
+    spaced = re.sub(" +", " ", f" {letters} ")
+    return ["".join(gram) for length in range(1, longest + 1) for gram in windows(spaced, length)]
+
+
+def prefix_nodes(conversations: dict[int, list[tuple]]) -> list[tuple]:
+    """Per prefix: conv_id, depth, parent_conv_id, n_convs, n_children, n_leaves, saved_tokens and ends_sha256."""
+    members: dict[tuple, list[int]] = {}
+    for conv_id, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members.setdefault(tuple(turns[:depth]), []).append(conv_id)
+    children, leaves, saved = Counter(prefix[:-1] for prefix in members if prefix), Counter(), Counter()
+    for prefix, ids in members.items():
+        for depth in range(len(prefix) + 1):
+            leaves[prefix[:depth]] += not children[prefix]
+            saved[prefix[:depth]] += (len(ids) - 1) * len(prefix[-1][1]) if prefix else 0
+    return [
+        (
+            ids[0],
+            len(prefix),
+            members[prefix[:-1]][0] if prefix else None,
+            len(ids),
+            children[prefix],
+            leaves[prefix],
+            saved[prefix],
+            sha256(",".join(str(conv_id) for conv_id in ids if len(conversations[conv_id]) == len(prefix))),
+        )
+        for prefix, ids in members.items()
+    ]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from functools import cache
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -66,3 +67,10 @@ def read_rows(data_dir: str, name: str, *columns: str) -> list[tuple]:
 def in_order(rows) -> list[tuple]:
     """Rows, or those of a DataFrame, as tuples in a fixed order."""
     return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=repr)
+
+
+@cache
+def long_text() -> str:
+    """Prose of 120,000 words, in lines."""
+    rng = random.Random(120_000)
+    return "\n".join(prose(rng, 100) for _ in range(1200))
