@@ -89,4 +89,4 @@ def test_every_query_runs_on_tables_without_values(spark, tmp_path, rows):
     counts = side_by_side(lambda function: len(function(spark, str(tmp_path)).collect()), functions)
     filtering = (corpus_pipeline.run, queries.nearest_vectors)
     assert {f: count.result() for f, count in counts.items()} == {f: 0 if f in filtering else rows for f in functions}
-    assert len(functions) == 11
+    assert len(functions) == 12

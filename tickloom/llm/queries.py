@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tickloom.llm import (
     bpe,
     extraction,
+    language_id,
     language_model,
     licences,
     mixing,
@@ -102,6 +103,13 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return coded.select("doc_id", "n_tokens", *token_checksums())
 
 
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language, and the share of its n-grams that speak for it. A third is held out."""
+    docs, held_out = read_table(spark, data_dir), _in_fold(1, folds=3)
+    found = language_id.identify(docs, language_id.fit(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "margin")
+
+
 def token_checksums() -> list[Column]:
     """SHA-256 digests of the columns token_ids and decoded."""
     return [F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")]
