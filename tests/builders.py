@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import os
 import time
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -87,3 +90,28 @@ def land(folder: Path, rows: Iterable[Sequence], schema: StructType = schemas.ME
 
 def data_files(folder: str) -> list[Path]:
     return sorted(Path(folder).rglob("part-*"))
+
+
+def forget_last_commit(checkpoint: str) -> None:
+    """As if the stream had stopped after writing its last delivery but before recording that it had."""
+    commits = Path(checkpoint, "commits")
+    last = max(int(path.name) for path in commits.glob("[0-9]*"))
+    (commits / str(last)).unlink()
+    (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
+@contextmanager
+def rewritten_files(*tables: str) -> Iterator[dict[Path, int]]:
+    """Once the block has ended: the tables' files that it replaced, each with its number of rows."""
+    sizes = {path: pq.read_metadata(path).num_rows for table in tables for path in data_files(table)}
+    replaced: dict[Path, int] = {}
+    yield replaced
+    replaced.update({path: rows for path, rows in sizes.items() if not path.exists()})
+
+
+@contextmanager
+def stopping_at(owner: object, method: str) -> Iterator[None]:
+    """The block must fail because its job is stopped on reaching a method."""
+    with patch.object(owner, method, side_effect=InterruptedError("stopped by the test")):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield

@@ -57,5 +57,5 @@ def small_snapshot(data_root) -> str:
 
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
-    """Without shards, so that a day is one folder."""
-    return Warehouse(spark, str(tmp_path / "warehouse"), tick_shards=1)
+    """Without ranges of time, so that a day of ticks is one folder."""
+    return Warehouse(spark, str(tmp_path / "warehouse"), tick_ranges=1)

@@ -16,7 +16,8 @@ from pyspark.errors import PySparkException
 from tests.builders import data_files, frame, tuples, utc
 from tickloom.schemas import RATES, with_arrival
 from tickloom.sources.keyed_table import KeyedTable
-from tickloom.sources.warehouse import PERIODS, Warehouse
+from tickloom.sources.layouts import PERIODS
+from tickloom.sources.warehouse import Warehouse
 
 
 def ticks(spark, *rows: tuple):
@@ -31,7 +32,7 @@ def content(table: KeyedTable) -> list[tuple]:
 
 def test_a_missing_table_reads_as_empty_and_an_empty_batch_writes_nothing(spark, warehouse):
     table = warehouse.rates()
-    assert table.read().columns == ["ts", "pair", "price", "seq", "generation"]
+    assert table.read().columns == ["ts", "pair", "price", "seq", "source", "stamp"]
     table.upsert(ticks(spark))
     assert content(table) == data_files(table.path) == []
     table.upsert(ticks(spark, (1, "A", 1)))

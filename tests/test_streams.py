@@ -9,7 +9,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import NAN, data_files, day, frame, land, numbered, tuples, utc
+from tests.builders import NAN, data_files, day, forget_last_commit, frame, land, numbered, tuples, utc
 from tickloom.operators.bars import finished_aggregates, finished_bars
 from tickloom.schemas import FORECAST_BATCHES, RATES
 from tickloom.sources.topics import Topic, file_stream, kafka_messages
@@ -35,14 +35,6 @@ def at(clock: str):
     return utc(f"2025-01-02T{clock}")
 
 
-def forget_last_commit(checkpoint: str) -> None:
-    """As if the stream had stopped after writing its last delivery but before recording that it had."""
-    commits = Path(checkpoint, "commits")
-    last = max(int(path.name) for path in commits.glob("[0-9]*"))
-    (commits / str(last)).unlink()
-    (commits / f".{last}.crc").unlink(missing_ok=True)
-
-
 def test_ingest_resumes_without_losing_or_doubling(spark, warehouse, topic, checkpoint):
     rates, quarantine = warehouse.rates(), warehouse.quarantine("rates")
 
@@ -61,7 +53,8 @@ def test_ingest_resumes_without_losing_or_doubling(spark, warehouse, topic, chec
         (at("00:00"), "A", 1),
         (at("00:00"), "B", 3),
     ]
-    assert tuples(quarantine.read().drop("digest")) == [(12, "junk", "field_count"), (22, None, "field_count")]
+    rejects = tuples(quarantine.read(), "seq", "value", "reason")
+    assert rejects == [(12, "junk", "field_count"), (22, None, "field_count")]
 
 
 def test_by_instant_a_later_tick_replaces_the_pair_across_a_restart(spark, warehouse, topic, checkpoint):

@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, fields
 from datetime import date, datetime, timezone
 
 from pyspark.sql import SparkSession
@@ -18,10 +18,12 @@ from tickloom.models.training import DEFAULT_TRAINING, Training
 from tickloom.operators.bars import WIDTHS
 from tickloom.queries import all_queries
 from tickloom.session import build_session
+from tickloom.sources.layouts import PERIODS
 from tickloom.sources.topics import Topic
-from tickloom.sources.warehouse import CORE_TABLES, PERIODS, Warehouse
+from tickloom.sources.warehouse import CORE_TABLES, Warehouse
 
 _REQUIRED = inspect.Parameter.empty
+_LAYOUT = {field.name: field.default for field in fields(Warehouse) if field.name not in ("spark", "root")}
 
 
 def positive(text: str) -> int:
@@ -42,7 +44,10 @@ def setting(text: str) -> tuple[str, str]:
 OPTIONS = {
     "warehouse": {"help": "root folder of the tables, archives and checkpoints"},
     "tick_period": {"choices": PERIODS, "help": "partition period of new tick-level tables"},
-    "tick_shards": {"type": positive, "help": "folders per period of new tick-level tables"},
+    "tick_ranges": {"type": positive, "help": "stretches of time per period of new tick-level tables"},
+    "tick_shards": {"type": positive, "help": "folders by key per stretch of new tick-level tables"},
+    "settled_before": {"type": date.fromisoformat, "help": "first day with a folder of its own in new daily tables"},
+    "archive_shards": {"type": positive, "help": "folders by pair per day of a new archive"},
     "rows": {"type": positive, "help": "rows to print per result"},
     "data": {"help": "folder with one <table>.parquet per table"},
     "tables": {"nargs": "+", "choices": CORE_TABLES, "help": "tables to load"},
@@ -56,6 +61,8 @@ OPTIONS = {
     "every": {"help": "poll forever at this interval, such as '1 minute', instead of stopping once caught up"},
     "by_instant": {"action": "store_true", "help": "keep one tick per instant, whatever its pair"},
     "free_form": {"action": "store_true", "help": "also accept times such as '14 Oct 2025 9:18 PM'"},
+    "json": {"action": "store_true", "help": "the ticks are JSON messages, not lines"},
+    "publish": {"action": "store_true", "help": "have closes and bars follow the rate table from now on"},
     "width": {"choices": WIDTHS, "help": "width of a bar"},
     "widths": {"nargs": "+", "choices": WIDTHS, "help": "widths to aggregate by"},
     "lateness": {"help": "how long to wait for late ticks"},
@@ -114,7 +121,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options["topic"] = Topic(options.pop("source"), options.pop("batch_size"), settings)
     target = SparkSession.getActiveSession() or build_session()
     if "warehouse" in options:
-        target = Warehouse(target, *map(options.pop, ("warehouse", "tick_period", "tick_shards")))
+        target = Warehouse(target, options.pop("warehouse"), **{name: options.pop(name) for name in _LAYOUT})
 
     for title, result in (command(target, **options) or {}).items():
         print(title)
@@ -125,11 +132,7 @@ def _defaults(command: Callable) -> dict[str, object]:
     """A command's options with their defaults. The clock is read here, once, and nowhere inside a job."""
     standing_for = {
         "spark": {},
-        "warehouse": {
-            "warehouse": _REQUIRED,
-            "tick_period": Warehouse.tick_period,
-            "tick_shards": Warehouse.tick_shards,
-        },
+        "warehouse": {"warehouse": _REQUIRED, **_LAYOUT},
         "topic": {"source": _REQUIRED, "batch_size": None, "source_options": None},
         "training": asdict(DEFAULT_TRAINING),
         "run_ts": {"run_ts": datetime.now(timezone.utc)},

@@ -42,3 +42,13 @@ def run_date_of(object_key: Column, prefix: str = FORECAST_PREFIX) -> Column:
     """The day in the key of a finished CSV file whose name has the prefix; null for every other key."""
     folder = F.regexp_extract(object_key, rf"(?s)\A(\d{{4}}/\d\d/\d\d)/{prefix}.*\.csv\z", 1)
     return parse_date(F.translate(folder, "/", "-"))
+
+
+def folder_date_of(object_key: Column | str) -> Column:
+    """The real date with which any key begins; null when there is none."""
+    return parse_date(F.translate(F.regexp_extract(object_key, r"\A(\d{4}/\d\d/\d\d)/", 1), "/", "-"))
+
+
+def pair_in_key(object_key: Column | str) -> Column:
+    """The pair in a forecast's key, which ends at the last underscore; empty for every other key."""
+    return F.regexp_extract(object_key, rf"(?s)\A\d{{4}}/\d\d/\d\d/{FORECAST_PREFIX}(.*)_", 1)

@@ -28,6 +28,11 @@ def seoul_today() -> date:
     return datetime.now(SEOUL).date()
 
 
+def seoul_day(moment: datetime) -> date:
+    """The Seoul day of a moment; see `as_instant`."""
+    return as_instant(moment).astimezone(SEOUL).date()
+
+
 def seoul_midnight(day: date) -> datetime:
     """The first instant of a Seoul day."""
     return datetime.combine(day, time(), SEOUL)

@@ -8,7 +8,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.archive_keys import FORECAST_PREFIX, QUOTE_PREFIX, day_folder, forecast_key, run_date_of
+from tickloom.functions.archive_keys import (
+    FORECAST_PREFIX,
+    QUOTE_PREFIX,
+    day_folder,
+    folder_date_of,
+    forecast_key,
+    run_date_of,
+)
 from tickloom.functions.numbers import parse_double
 from tickloom.functions.times import DAY, instant, local_date, parse_date, parse_timestamp, seoul_midnight
 from tickloom.operators.common import Pairs, computed_once, for_pairs, with_csv_lines
@@ -17,17 +24,15 @@ from tickloom.schemas import FORECAST_KEY
 RETENTION_DAYS = 180
 
 
-def list_archive(objects: DataFrame, as_of: date, pairs: Pairs = None) -> DataFrame:
-    """The forecast files in one day's folder, unfinished uploads included."""
+def list_archive(objects: DataFrame, as_of: date, pairs: Pairs = None, *kept: str) -> DataFrame:
+    """The forecast files in one day's folder, unfinished uploads included, with any further columns that are `kept`."""
     folder = day_folder(as_of)
     file_name = F.substr("object_key", F.lit(len(folder) + 1))
     pair_and_rest = F.substr(file_name, F.lit(len(FORECAST_PREFIX) + 1))
     listed = objects.where(F.col("object_key").startswith(folder + FORECAST_PREFIX) & pair_and_rest.contains("_"))
     pair = F.regexp_extract(pair_and_rest, r"(?s)\A(.*)_", 1)
-    return for_pairs(
-        listed.select("object_key", pair.alias("pair"), file_name.alias("file_name"), "size_bytes", "modified_ts"),
-        pairs,
-    )
+    columns = "object_key", pair.alias("pair"), file_name.alias("file_name"), "size_bytes", "modified_ts"
+    return for_pairs(listed.select(*columns, *kept), pairs)
 
 
 def retention_status(objects: DataFrame, as_of: date, days: int = RETENTION_DAYS) -> DataFrame:
@@ -39,18 +44,24 @@ def retention_status(objects: DataFrame, as_of: date, days: int = RETENTION_DAYS
     )
 
 
+def describe_objects(objects: DataFrame) -> DataFrame:
+    """Objects with their `folder_date`, and for CSV files their `header` and `n_rows`, the filled lines below it."""
+    text = F.when(F.col("object_key").endswith(".csv") & (F.col("body") != ""), F.col("body"))
+    header = F.get(F.split(text, r"\r?\n", 2), 0)
+    n_rows = F.zeroifnull(F.regexp_count(text, F.lit(r"\n(?!\r?\n|\z)"))).cast("long")
+    described = {"folder_date": folder_date_of("object_key"), "header": header, "n_rows": n_rows}
+    return objects.withColumns(described).drop("body")
+
+
 def archive_retention(objects: DataFrame, as_of: date, days: int = RETENTION_DAYS) -> DataFrame:
-    """Per day of the archive: whether it is kept, and its objects, bytes and CSV rows."""
-    starts_filled_line = F.lit(r"\n(?!\r?\n|\z)")
-    csv_rows = F.when(F.col("object_key").endswith(".csv"), F.regexp_count("body", starts_filled_line))
+    """Per day of the archive: whether it is kept, and its objects, bytes and CSV rows.
+
+    `objects` are entries of the inventory, which know their rows, or else objects with a `body` to count them in.
+    """
     return (
-        retention_status(objects, as_of, days)
+        retention_status(objects if "n_rows" in objects.columns else describe_objects(objects), as_of, days)
         .groupBy("run_date", "age_days", "status")
-        .agg(
-            F.count("*").alias("n_objects"),
-            F.sum("size_bytes").alias("total_bytes"),
-            F.zeroifnull(F.sum(csv_rows)).alias("n_rows"),
-        )
+        .agg(F.count("*").alias("n_objects"), F.sum("size_bytes").alias("total_bytes"), F.sum("n_rows").alias("n_rows"))
     )
 
 

@@ -41,7 +41,7 @@ def _bar_measures() -> list[Column]:
 
 
 def partial_bars(ticks: DataFrame, interval: Column) -> DataFrame:
-    """Bars in a form that further ticks can be added to. Ticks of one instant are ordered by `seq`."""
+    """Bars in a form that `roll_up` can join. Ticks of one instant are ordered by `seq`."""
     return with_tick_order(ticks).groupBy("pair", interval).agg(
         tick_at(F.min_by).alias("first_tick"),
         tick_at(F.max_by).alias("last_tick"),
@@ -52,24 +52,6 @@ def partial_bars(ticks: DataFrame, interval: Column) -> DataFrame:
     )
 
 
-def add_partial_bars(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Add one delivery's partial bars to the stored ones.
-
-    A bar remembers the last delivery added to it, so a delivery that is repeated after a stop counts once.
-    """
-    old, new = F.col("old"), F.col("new")
-    joined = stored.select(*BAR_KEY, F.struct("*").alias("old")).join(
-        batch.select(*BAR_KEY, F.struct("*").alias("new")), list(BAR_KEY), "full_outer"
-    )
-    unseen = joined.withColumn("new", F.when(old.isNull() | (new["delivery"] > old["delivery"]), new))
-    return unseen.select(
-        *BAR_KEY,
-        *[F.least(old[name], new[name]).alias(name) for name in ("first_tick", "low_price")],
-        *[F.greatest(old[name], new[name]).alias(name) for name in ("last_tick", "high_price", "delivery")],
-        *[(F.zeroifnull(old[name]) + F.zeroifnull(new[name])).alias(name) for name in ("price_sum", "n_ticks")],
-    )
-
-
 def finished_bars(partials: DataFrame) -> DataFrame:
     """Partial bars as readers see them."""
     return partials.select(
@@ -101,6 +83,8 @@ def roll_up(aggregates: DataFrame, width: timedelta, intervals: DataFrame) -> Da
     Rows of other intervals are dropped before anything is aggregated.
     """
     measures = {
+        "first_tick": F.min("first_tick"),
+        "last_tick": F.max("last_tick"),
         "open_price": F.min_by("open_price", "part_start"),
         "high_price": F.max("high_price"),
         "low_price": F.min("low_price"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.labels import DEFAULT_PAIR
 from tickloom.functions.times import instant, local_date, seoul_midnight
+from tickloom.operators.deliveries import value_after
 from tickloom.operators.merge import last_arrivals
 from tickloom.schemas import DAY_KEY, RATE_KEY
 
@@ -30,15 +31,12 @@ def winning_ticks(ticks: DataFrame) -> DataFrame:
     return last_arrivals(ticks, RATE_KEY, "seq", F.count("*").alias("n_lines"))
 
 
-def rate_changes(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    """For each of the `winning_ticks`: the price after an upsert into the stored rates, and the price before it."""
-    before = stored.select(*RATE_KEY, F.col("price").alias("old_price"), F.col("seq").alias("old_seq"))
-    old_price = F.col("old_price")
-    price = F.when(F.col("old_seq") > F.col("seq"), old_price).otherwise(F.col("price"))
+def rate_changes(outcomes: DataFrame) -> DataFrame:
+    """The `delivery_outcomes` of `winning_ticks` in terms of prices: the one now stored, and the one before it."""
+    price, old_price = value_after("price"), F.col("old.price")
     outcome = F.when(old_price.isNull(), "inserted").when(old_price == price, "unchanged").otherwise("updated")
-    return winners.join(before, list(RATE_KEY), "left").select(
-        *RATE_KEY, price.alias("price"), "old_price", "n_lines", outcome.alias("outcome"), "seq"
-    )
+    prices = price.alias("price"), old_price.alias("old_price")
+    return outcomes.select(*RATE_KEY, *prices, "n_lines", outcome.alias("outcome"))
 
 
 def daily_latest(rates: DataFrame, zone: str | None = None) -> DataFrame:

@@ -74,15 +74,18 @@ def reject_ticks(lines: DataFrame) -> DataFrame:
     return rejected(check_lines(lines))
 
 
-def recover_free_form_ticks(lines: DataFrame) -> DataFrame:
-    """The ticks that `parse_ticks` turns down only because their time is in free form, with that time as written."""
+def recover_free_form_ticks(lines: DataFrame, *kept: str) -> DataFrame:
+    """The ticks that `parse_ticks` turns down only because their time is in free form, with that time as written.
+
+    The columns of `lines` that are named in `kept` come along.
+    """
     fields = _line_fields(lines)
     unread = computed_once(fields, unread=F.col("malformed").isNull() & parse_timestamp(F.col("ts_text")).isNull())
     retried = computed_once(
         unread.where("unread"), ts=parse_free_form_time(F.col("ts_text")), price=parse_price(F.col("price_text"))
     )
     return retried.dropna(subset=["ts", "price"]).select(
-        "seq", "ts", F.col("pair_text").alias("pair"), "price", "ts_text"
+        "seq", "ts", F.col("pair_text").alias("pair"), "price", "ts_text", *kept
     )
 
 

@@ -15,22 +15,39 @@ from tickloom.functions.numbers import is_finite, parse_price
 from tickloom.operators import archive
 from tickloom.operators.accuracy import accuracy_by_lead
 from tickloom.operators.common import union_all
-from tickloom.operators.merge import last_arrivals, replace_groups
+from tickloom.operators.merge import replace_groups
 from tickloom.schemas import RATE_KEY
 from tickloom.session import materialise
 from tickloom.sources.archives import LAYOUTS
 from tickloom.sources.warehouse import Warehouse
 
 
-def list_objects(warehouse: Warehouse, existing: DataFrame | None = None) -> DataFrame:
-    """Every object of the archive, forecasts and quotes alike."""
-    own = _forecast_objects(warehouse).drop("layout").unionByName(warehouse.quote_archive().objects())
-    return own if existing is None else replace_groups(existing, own, ["object_key"])
+def list_objects(
+    warehouse: Warehouse, existing: DataFrame | None = None, day: date | None = None, pair: str | None = None
+) -> DataFrame:
+    """The key, write time and size of every object, forecasts and quotes alike. None of them is opened.
+
+    `day` and `pair` narrow what is read of the inventory. A store that is given counts as it is now, not as adopted.
+    """
+    entries, columns = warehouse.inventory().read(day, pair), ("object_key", "modified_ts", "size_bytes")
+    if existing is None:
+        return entries
+    return replace_groups(existing.select(*columns), entries.where("is_new"), ["object_key"])
+
+
+def read_object(warehouse: Warehouse, object_key: str) -> DataFrame:
+    """The lines of the warehouse's last write under a key, in the columns of its layout. Only its day is opened."""
+    day, wanted = date(*map(int, object_key.split("/")[:3])), F.col("object_key") == object_key
+    entry = warehouse.inventory().read(day).where(wanted & F.col("is_new")).first()
+    if entry is None:
+        raise KeyError(object_key)
+    files = warehouse.forecast_archive(entry.layout) if entry.layout in LAYOUTS else warehouse.quote_archive()
+    return files.read(day).where(wanted).select(*entry.header.split(","))
 
 
 def forecast_lines(warehouse: Warehouse, existing: DataFrame | None = None) -> DataFrame:
     """The lines of all forecast objects, with null for numbers that are not finite."""
-    objects = _forecast_objects(warehouse)
+    objects = _own_objects(warehouse)
     written = union_all(warehouse.forecast_archive(layout).read() for layout in LAYOUTS)
     named = written.where("pair != '' AND model != ''")
     own = named.join(objects, ["layout", "object_key"], "left_semi").drop("layout")
@@ -53,7 +70,7 @@ def restore_rates(
     Per instant and pair the last line of the last object counts. The result has each such line with the `stored_price`
     from before, and an `outcome` of 'restored', 'same' or 'differs'. Stored rows never change.
     """
-    listing = archive.retention_status(list_objects(warehouse, existing).drop("body"), as_of, days)
+    listing = archive.retention_status(list_objects(warehouse, existing), as_of, days)
     expired = warehouse.report("expired_objects", listing.where("status = 'expired'"))
     lines = _quote_lines(warehouse, existing).join(expired, "object_key", "left_anti").dropna(subset="price")
     last_line = F.max(F.struct("object_key", "line_no", "price")).alias("last")
@@ -70,10 +87,8 @@ def restore_rates(
     return result
 
 
-def _forecast_objects(warehouse: Warehouse) -> DataFrame:
-    """Where several layouts hold one key, the one written last counts."""
-    listings = [warehouse.forecast_archive(layout).objects().withColumn("layout", F.lit(layout)) for layout in LAYOUTS]
-    return last_arrivals(union_all(listings), ["object_key"], "modified_ts")
+def _own_objects(warehouse: Warehouse) -> DataFrame:
+    return warehouse.inventory().read().where("is_new")
 
 
 def _quote_lines(warehouse: Warehouse, existing: DataFrame | None) -> DataFrame:
@@ -82,5 +97,5 @@ def _quote_lines(warehouse: Warehouse, existing: DataFrame | None) -> DataFrame:
     own = quotes.read().withColumns({"price": parse_price(F.col("price").cast("string")), "line_no": F.lit(0)})
     if existing is None:
         return own
-    visible = existing.join(quotes.objects(), "object_key", "left_anti")
+    visible = existing.join(_own_objects(warehouse), "object_key", "left_anti")
     return own.unionByName(archive.archived_quotes(visible, parse_price).drop("run_date"))

@@ -14,6 +14,7 @@ from tickloom.schemas import DAY_KEY
 from tickloom.session import cached, concurrently, materialise
 from tickloom.sources.inputs import read_table
 from tickloom.sources.keyed_table import KeyedTable
+from tickloom.sources.shared_table import SharedTable
 from tickloom.sources.warehouse import CORE_TABLES, Warehouse
 
 
@@ -27,19 +28,16 @@ def load_tables(warehouse: Warehouse, data_dir: str, names: Sequence[str] = tupl
     concurrently(warehouse.spark, [partial(load, name) for name in names])
 
 
-def backfill_rates(rates: KeyedTable, lines: DataFrame) -> DataFrame:
+def backfill_rates(rates: SharedTable, lines: DataFrame) -> DataFrame:
     """Merge the valid lines into the rate table, and return what that changed per instant and pair."""
-    rates.create()
-    with cached(winning_ticks(parse_ticks(lines))) as winners:
-        changes = materialise(rate_changes(rates.read_around(winners), winners))
-    rates.upsert(changes)
-    return changes.drop("seq")
+    with rates.turn() as turn:
+        return rate_changes(rates.write_and_report(turn, turn.stamped(winning_ticks(parse_ticks(lines)))))
 
 
 def quarantine_lines(quarantine: KeyedTable, lines: DataFrame) -> DataFrame:
     """Store the invalid lines with their reasons, and return the quarantine."""
     quarantine.upsert(quarantine_rows(reject_ticks(lines)))
-    return quarantine.read().drop("digest")
+    return quarantine.read().select("seq", "value", "reason")
 
 
 def refresh_daily_series(daily: KeyedTable, rates: DataFrame) -> DataFrame:

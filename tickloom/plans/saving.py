@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.labels import DEFAULT_MODEL
+from tickloom.functions.numbers import is_finite
 from tickloom.operators.common import union_all
 from tickloom.operators.forecast_rows import BOUNDS, dated_steps, fill_defaults, rows_to_replace, rows_to_upsert
-from tickloom.session import concurrently, materialise
+from tickloom.session import materialise
 from tickloom.sources.archives import LAYOUTS, one_result_per_object
 from tickloom.sources.keyed_table import KeyedTable
 from tickloom.sources.warehouse import Warehouse
@@ -33,9 +34,26 @@ def replace_forecasts(forecasts: KeyedTable, batches: DataFrame, run_ts: datetim
 def archive_forecasts(
     warehouse: Warehouse, batches: DataFrame, run_ts: datetime, layouts: Sequence[str] = tuple(LAYOUTS)
 ) -> DataFrame:
-    """Archive results in each layout and return the archives. A day's last result for a pair and model counts."""
-    results = fill_defaults(batches.where(F.size("y_pred") > 0), run_ts).withColumn("model", F.lower("model"))
-    rows = dated_steps(materialise(one_result_per_object(results, "batch_id")))
-    archives = [warehouse.forecast_archive(layout) for layout in layouts]
-    concurrently(warehouse.spark, [partial(archive.write, rows) for archive in archives])
+    """Archive results in each layout and return the archives. A day's last result for a pair and model counts.
+
+    The inventory names the first layout as the one to read.
+    """
+    rows, archives = _rows_to_archive(batches, run_ts), [warehouse.forecast_archive(layout) for layout in layouts]
+    archives[0].write(rows, copies=archives[1:])
     return union_all(archive.read() for archive in archives)
+
+
+def archive_by_trainer(warehouse: Warehouse, batches: DataFrame, run_ts: datetime) -> None:
+    """Archive each result once, in the layout of the trainer that it comes from.
+
+    That is 'legacy' without a usable last price, 'rounded' for the linear model, and otherwise 'full'.
+    """
+    rows, has_price = _rows_to_archive(batches, run_ts), is_finite("last_true").eqNullSafe(True)
+    chosen = F.when(~has_price, "legacy").when(F.col("model").startswith(DEFAULT_MODEL), "rounded").otherwise("full")
+    for layout in LAYOUTS:
+        warehouse.forecast_archive(layout).write(rows.where(chosen == layout))
+
+
+def _rows_to_archive(batches: DataFrame, run_ts: datetime) -> DataFrame:
+    results = fill_defaults(batches.where(F.size("y_pred") > 0), run_ts).withColumn("model", F.lower("model"))
+    return dated_steps(materialise(one_result_per_object(results, "batch_id")))

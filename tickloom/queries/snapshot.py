@@ -16,13 +16,14 @@ from tickloom.sources.inputs import read_table, table_path
 from tickloom.sources.topics import file_stream
 from tickloom.sources.warehouse import Warehouse
 
-# The default clock: the Seoul day of the snapshot, and the day and time of the next forecast run.
+# The default clock: the Seoul day of the snapshot with the time of its forecast run, and the same for the next day.
 AS_OF = date(2025, 10, 15)
+TODAYS_RUN = datetime(2025, 10, 15, 0, 7, tzinfo=timezone.utc)
 NEXT_DAY = date(2025, 10, 16)
 NEXT_RUN = datetime(2025, 10, 16, 0, 7, tzinfo=timezone.utc)
 
 # A query loads its warehouse in one go and merges one backlog that reaches all over it, so fine folders gain nothing.
-_LAYOUT = {"tick_period": "month", "tick_shards": 4}
+_LAYOUT = {"tick_period": "month", "tick_ranges": 4, "settled_before": date(2025, 10, 12), "archive_shards": 1}
 
 
 def read_series(spark: SparkSession, data_dir: str, pairs: Pairs = None) -> DataFrame:

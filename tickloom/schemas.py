@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DateType,
     DecimalType,
@@ -40,14 +41,21 @@ def with_arrival(schema: StructType) -> StructType:
 
 
 def with_source(schema: StructType) -> StructType:
-    """Add the `VERSION` columns: the arrival number, and the generation of the source in which it counts."""
-    return StructType(with_arrival(schema).fields + optional(generation=LONG))
+    """Add the `VERSION` columns: the arrival number, the source in which it counts, and the stamp of its delivery."""
+    return StructType(with_arrival(schema).fields + _ORIGIN)
 
 
-VERSION = ("generation", "seq")
+_ORIGIN = optional(source=TEXT, stamp=LONG)
+VERSION = ("seq", "source", "stamp")
 
 MESSAGES = StructType(required(seq=LONG) + optional(value=TEXT))
-REJECTED_MESSAGES = StructType(MESSAGES.fields + required(reason=TEXT, digest=LONG))
+REJECTED_MESSAGES = StructType(MESSAGES.fields + required(reason=TEXT, digest=LONG) + _ORIGIN)
+QUARANTINE_KEY = ("seq", "digest")
+
+DELIVERIES = StructType(
+    optional(turn=LONG, writer=TEXT, n_inserted=LONG, n_updated=LONG, n_resent=LONG, n_repeated=LONG, n_stale=LONG)
+    + optional(rewritten_folders=LONG)
+)
 
 RATES = StructType(required(ts=INSTANT, pair=TEXT, price=PRICE))
 RATE_KEY = ("ts", "pair")
@@ -81,7 +89,12 @@ FORECASTS = StructType(
 FORECAST_KEY = ("bucket", "kst_date", "pair", "model")
 
 ARCHIVE_OBJECTS = StructType(required(object_key=TEXT, modified_ts=INSTANT, size_bytes=LONG) + optional(body=TEXT))
+INVENTORY = StructType(
+    required(object_key=TEXT, is_new=BooleanType(), modified_ts=INSTANT, n_rows=LONG, size_bytes=LONG)
+    + optional(folder_date=DAY, layout=TEXT, header=TEXT)
+)
 
+INTERVALS = StructType(required(pair=TEXT, bar_start=INSTANT))
 BARS = StructType(
     required(pair=TEXT, bar_start=INSTANT, open_price=PRICE, high_price=PRICE, low_price=PRICE, close_price=PRICE)
     + required(avg_price=DOUBLE, n_ticks=LONG)
@@ -89,8 +102,9 @@ BARS = StructType(
 _TICK = StructType(optional(ts=INSTANT, seq=LONG, price=PRICE))
 LIVE_BARS = StructType(
     required(pair=TEXT, bar_start=INSTANT, first_tick=_TICK, last_tick=_TICK, high_price=PRICE, low_price=PRICE)
-    + required(price_sum=PRICE_SUM, n_ticks=LONG, delivery=LONG)
+    + required(price_sum=PRICE_SUM, n_ticks=LONG)
 )
+COUNTED_TICKS = StructType(required(bar_start=INSTANT, pair=TEXT, ts=INSTANT, seq=LONG, price=PRICE))
 AGGREGATES = StructType(required(pair=TEXT, bar_start=INSTANT, close_price=PRICE, price_sum=PRICE_SUM, n_ticks=LONG))
 BAR_PARTS = StructType(AGGREGATES.fields + required(open_price=PRICE, high_price=PRICE, low_price=PRICE))
 PUBLISHED_BARS = StructType(required(width=TEXT) + BARS.fields)

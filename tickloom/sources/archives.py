@@ -2,7 +2,8 @@
 
 An archive has one folder per Seoul run day. Each collector run has a folder of its own in it. A forecast object, one
 model's forecast for one pair, is a group of rows with a logical key rather than a file, so a day costs a few large
-files however many pairs it has.
+files however many pairs it has. Those lie in folders by a hash of the pair, and a rerun rewrites only its own. Every
+write is entered in the `Inventory`, which says when each object was written and in which layout it counts.
 """
 
 from __future__ import annotations
@@ -10,18 +11,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tickloom.functions.archive_keys import clock_digits, forecast_key, quote_key
+from tickloom.functions.archive_keys import clock_digits, forecast_key, pair_in_key, quote_key
 from tickloom.functions.numbers import format_price, nan_to_null
-from tickloom.functions.times import SEOUL, local_date
+from tickloom.functions.times import local_date
 from tickloom.operators.common import computed_once, for_pairs, rows_at_greatest
 from tickloom.operators.merge import replace_groups
 from tickloom.schemas import DAY, DAY_KEY, DOUBLE, FORECASTS, INSTANT, PRICE, TEXT, required
+from tickloom.sources.folders import Location
+from tickloom.sources.inventory import Inventory
 from tickloom.sources.keyed_table import KeyedTable
+from tickloom.sources.layouts import shard_level, stored_shards
 
 # The columns of a forecast file in each layout. 'rounded' writes predictions with six decimals.
 LAYOUTS = {
@@ -29,6 +34,7 @@ LAYOUTS = {
     "rounded": ("kst_date", "pair", "y_pred", "model"),
     "legacy": ("kst_date", "pair", "model", "y_pred"),
 }
+QUOTE_LAYOUT, QUOTE_COLUMNS = "quotes", ("ts_utc", "pair", "price")
 
 # Folders per export. Looking a pair up reads one of them.
 EXPORT_SHARDS = 16
@@ -54,65 +60,78 @@ class CsvTable(KeyedTable):
         return super()._load(paths).fillna("", [field.name for field in self.schema if not field.nullable])
 
 
+class _ForecastFiles(CsvTable):
+    """Rows are matched by their object's key, which no file has as a column."""
+
+    def _with_keys_of(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        matched = _with_object_key(stored).join(_with_object_key(rows), "object_key", "left_semi")
+        return matched.select(*self.schema.names)
+
+
 class QuoteArchive:
     """The quotes of every collector run, under the run's local date and time."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, inventory: Inventory) -> None:
         schema = StructType(required(ts_utc=INSTANT, pair=TEXT, price=DOUBLE, run_time=TEXT, run_date=DAY))
         by_run = {name: F.col(name) for name in ("run_date", "run_time")}
         self._table = CsvTable(spark, path, schema, list(by_run), by_run, order=["ts_utc"], distribute=_by_quote_hour)
+        self._inventory, self._object_key = inventory, quote_key(F.col("run_date"), F.col("run_time"))
 
     def write(self, quotes: DataFrame, zone: str | None = None) -> None:
         """Archive the entries that have a quote. Of runs that start in the same second, the last replaces the rest."""
         rows = quotes.where(F.col("price").isNotNull()).withColumns(
             {"ts_utc": F.col("ts"), "run_date": local_date("run_ts", zone), "run_time": clock_digits("run_ts", zone)}
         )
-        self._table.upsert(rows_at_greatest(rows, self._table.key, "run_id"))
-
-    def read(self) -> DataFrame:
-        """Every archived quote with the key of its run."""
-        object_key = quote_key(F.col("run_date"), F.col("run_time"))
-        return self._table.read().select(object_key.alias("object_key"), "ts_utc", "pair", "price")
+        rows = rows_at_greatest(rows, self._table.key, "run_id").withColumn("object_key", self._object_key)
+        self._inventory.record(_entries(rows, QUOTE_LAYOUT, QUOTE_COLUMNS), [partial(self._table.upsert, rows)])
 
-    def objects(self) -> DataFrame:
-        """The archive as a listing, without bodies. An object counts as modified when its run began in Seoul."""
-        began = F.concat("run_date", F.regexp_replace("run_time", r"(\d\d)(\d\d)(\d\d)", f" $1:$2:$3 {SEOUL}"))
-        rows = self._table.read().withColumn("object_key", quote_key(F.col("run_date"), F.col("run_time")))
-        return _listing(rows.withColumn("written", began.cast(INSTANT)), ("ts_utc", "pair", "price"))
+    def read(self, day: date | None = None) -> DataFrame:
+        """Every archived quote, or those of one run day, with the key of its run."""
+        rows = self._table.read(folder=day and f"run_date={day}")
+        return rows.select(self._object_key.alias("object_key"), *QUOTE_COLUMNS)
 
 
 class ForecastArchive:
     """Forecasts in one of the `LAYOUTS`, with one object per Seoul run day, pair and model."""
 
-    def __init__(self, spark: SparkSession, path: str, layout: str = "full") -> None:
-        self.layout = layout
+    def __init__(self, spark: SparkSession, path: str, inventory: Inventory, layout: str, shards: int) -> None:
+        self.layout, self._inventory = layout, inventory
         schema = StructType([FORECASTS[name] for name in LAYOUTS[layout]] + required(run_date=DAY))
-        by_day = {"run_date": F.col("run_date")}
-        self._table = CsvTable(spark, path, schema, ["run_date"], by_day, order=("pair", "model", "kst_date"))
+        by_pair = shard_level(stored_shards(Location(spark, path), shards), pair_in_key(_forecast_key()))
+        folders, key = {"run_date": F.col("run_date"), **by_pair}, ("run_date", "pair", "model")
+        self._table = _ForecastFiles(spark, path, schema, key, folders, order=("pair", "model", "kst_date"))
+
+    def write(self, rows: DataFrame, copies: Sequence[ForecastArchive] = ()) -> None:
+        """Archive forecast rows by their `run_ts`, replacing whole objects and leaving all others alone.
+
+        The objects now count in this layout, whichever had them before. `copies` get the same rows in theirs.
+        """
+        entries = _entries(_with_object_key(self._as_written(rows)), self.layout, LAYOUTS[self.layout])
+        self._inventory.record(entries, [partial(archive._write_files, rows) for archive in (self, *copies)])
+
+    def read(self, day: date | None = None) -> DataFrame:
+        """The rows in this layout's files, or those of one run day. `y_true` is null where it is not written."""
+        rows = _with_object_key(self._table.read(folder=day and f"run_date={day}"))
+        if "y_true" not in LAYOUTS[self.layout]:
+            rows = rows.withColumn("y_true", F.lit(None).cast(DOUBLE))
+        return rows.select(F.lit(self.layout).alias("layout"), "object_key", "run_date", *LAYOUTS["full"])
+
+    def objects(self, day: date | None = None) -> DataFrame:
+        """The inventory's entries for the objects that were last written in this layout."""
+        return self._inventory.read(day).where(F.col("layout") == self.layout)
 
-    def write(self, rows: DataFrame) -> None:
-        """Archive forecast rows by their `run_ts`, replacing whole objects and leaving all others alone."""
-        table, numbers = self._table, {name: nan_to_null(name) for name in ("y_true", "y_pred")}
+    def _as_written(self, rows: DataFrame) -> DataFrame:
+        numbers = {name: nan_to_null(name) for name in ("y_true", "y_pred")}
         rows = rows.withColumns({"run_date": local_date("run_ts"), **numbers})
+        return rows.withColumn("y_pred", format_price(F.col("y_pred"))) if self.layout == "rounded" else rows
+
+    def _write_files(self, rows: DataFrame) -> None:
+        table, rows = self._table, self._as_written(rows)
         if self.layout == "rounded":
-            rows = rows.withColumn("y_pred", format_price(F.col("y_pred")))
             as_text = [StructField("y_pred", TEXT) if field.name == "y_pred" else field for field in table.schema]
             table = replace(table, schema=StructType(as_text))
         table.merge(rows, lambda old, new: replace_groups(_with_object_key(old), _with_object_key(new), ["object_key"]))
 
-    def read(self) -> DataFrame:
-        """The archived rows with the same columns in every layout; `y_true` is null where it is not written."""
-        rows = _with_object_key(self._table.read()).withColumn("layout", F.lit(self.layout))
-        if "y_true" not in LAYOUTS[self.layout]:
-            rows = rows.withColumn("y_true", F.lit(None).cast(DOUBLE))
-        return rows.select("layout", "object_key", "run_date", *LAYOUTS["full"])
-
-    def objects(self) -> DataFrame:
-        """The archive as a listing of its objects, for the health and retention reports. Bodies are not included."""
-        rows = self._table.read()
-        written = F.col("_metadata.file_modification_time") if rows.inputFiles() else F.lit(None).cast(INSTANT)
-        return _listing(_with_object_key(rows.withColumn("written", written)), LAYOUTS[self.layout])
-
 
 class CloseExport:
     """Daily closes as CSV, with one folder per export day. Each pair lies in one file, in date order."""
@@ -141,16 +160,24 @@ def one_result_per_object(rows: DataFrame, precedence: str) -> DataFrame:
     return rows_at_greatest(keyed, ["object_key"], precedence).select(*rows.columns)
 
 
-def _listing(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return rows.groupBy("object_key").agg(
-        F.max("written").alias("modified_ts"),
-        F.sum(F.octet_length(F.to_csv(F.struct(*columns))) + 1).alias("size_bytes"),
-        F.lit(None).cast(TEXT).alias("body"),
+def _entries(rows: DataFrame, layout: str, columns: Sequence[str]) -> DataFrame:
+    """An object was modified when its run began, and has the size that it would have as a file of its own."""
+    header, line = ",".join(columns), F.to_csv(F.struct(*columns), CsvTable.options)
+    return rows.groupBy("object_key", F.col("run_date").alias("folder_date")).agg(
+        F.lit(layout).alias("layout"),
+        F.lit(header).alias("header"),
+        F.max("run_ts").alias("modified_ts"),
+        F.count("*").alias("n_rows"),
+        (F.sum(F.octet_length(line) + 1) + len(header) + 1).alias("size_bytes"),
     )
 
 
+def _forecast_key() -> Column:
+    return forecast_key(F.col("run_date"), F.col("pair"), F.col("model"))
+
+
 def _with_object_key(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("object_key", forecast_key(F.col("run_date"), F.col("pair"), F.col("model")))
+    return rows.withColumn("object_key", _forecast_key())
 
 
 def _shard(pair: Column) -> Column:

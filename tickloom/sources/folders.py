@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import copy
+import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# The local file system checks for a file and creates it in two steps.
+_claiming = threading.Lock()
+
 
 class Location:
     """A file or folder on any Hadoop file system."""
@@ -41,6 +46,24 @@ class Location:
                 return name
         return None
 
+    def partition_levels(self) -> list[str]:
+        """The names of the `level=value` folders from here down, none when there are no such folders."""
+        name = self.any_partition()
+        return [name.partition("=")[0], *(self / name).partition_levels()] if name else []
+
+    def has_matches(self) -> bool:
+        """Whether any path fits this one as a pattern."""
+        return bool(self._files.globStatus(self._path))
+
+    def modified(self) -> int:
+        """The time of the last change, in milliseconds since 1970."""
+        return self._files.getFileStatus(self._path).getModificationTime()
+
+    def empty_files(self) -> dict[str, int]:
+        """The files of no bytes in this folder, which Spark's file sources pass over, each with its `modified`."""
+        empty = [entry for entry in self._files.listStatus(self._path) if entry.getLen() == 0 and entry.isFile()]
+        return {entry.getPath().getName(): entry.getModificationTime() for entry in empty}
+
     def children(self) -> list[str]:
         """The names in this folder, none when it is missing."""
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)] if self.exists() else []
@@ -51,10 +74,26 @@ class Location:
     def touch(self) -> None:
         self._files.createNewFile(self._path)
 
+    def claim(self) -> bool:
+        """Create this file, unless it exists or another writer is creating it."""
+        try:
+            with _claiming:
+                return self._files.createNewFile(self._path)
+        except Py4JJavaError:
+            if self.exists():
+                return False
+            raise
+
+    def write_text(self, text: str) -> None:
+        with closing(self._files.create(self._path, True)) as stream:
+            stream.write(text.encode())
+
     @contextmanager
-    def temporary_folder(self) -> Iterator[Location]:
+    def temporary_folder(self, name: str | None = None) -> Iterator[Location]:
         """A new folder in this one, removed when the block ends. It is left in place if the block fails."""
-        folder = self / uuid.uuid4().hex
+        folder = self / (name or uuid.uuid4().hex)
+        if name and folder.exists():
+            raise FileExistsError(folder.path)
         folder.make_folder()
         yield folder
         self._files.delete(folder._path, True)

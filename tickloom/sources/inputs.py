@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.archive_keys import day_folder
 from tickloom.schemas import INPUTS
 from tickloom.sources.folders import Location
 
@@ -31,12 +34,13 @@ def read_quote_files(spark: SparkSession, root: str) -> DataFrame:
     return files.select(file_id.alias("file_id"), "run_id", "provider", "symbol", _as_text("content").alias("body"))
 
 
-def read_archive_objects(spark: SparkSession, root: str) -> DataFrame:
+def read_archive_objects(spark: SparkSession, root: str, day: date | None = None) -> DataFrame:
     """Every file below a bucket or folder as one row, keyed by its relative path.
 
+    With a `day`, only that day's prefix is listed, and its empty files are too; Spark otherwise passes over those.
     Only CSV files get a `body`, and only when a query uses it, so large backups are never opened.
     """
-    files = spark.read.load(root, "binaryFile", recursiveFileLookup=True)
+    files = _files_of_day(spark, root, day) if day else spark.read.load(root, "binaryFile", recursiveFileLookup=True)
     object_key = F.substr("path", F.lit(len(Location(spark, root).qualified().rstrip("/")) + 2))
     listing = [
         object_key.alias("object_key"),
@@ -48,5 +52,17 @@ def read_archive_objects(spark: SparkSession, root: str) -> DataFrame:
     return texts.unionByName(files.where(~is_csv).select(*listing), allowMissingColumns=True)
 
 
+def _files_of_day(spark: SparkSession, root: str, day: date) -> DataFrame:
+    folder = Location(spark, root) / day_folder(day).rstrip("/")
+    if not folder.exists():
+        return spark.createDataFrame([], _FILE_COLUMNS)
+    empty = [
+        (f"{folder.qualified()}/{name}", datetime.fromtimestamp(modified / 1000, timezone.utc), 0, b"")
+        for name, modified in folder.empty_files().items()
+    ]
+    filled = spark.read.load(folder.path, "binaryFile", recursiveFileLookup=True).where("length > 0")
+    return filled.union(spark.createDataFrame(empty, _FILE_COLUMNS)) if empty else filled
+
+
 def _as_text(content: str) -> Column:
     return F.try_validate_utf8(F.col(content).cast("string"))

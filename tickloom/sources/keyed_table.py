@@ -6,6 +6,7 @@ import math
 import re
 import secrets
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import cached_property, partial, reduce
@@ -16,10 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.functions.times import micros
+from tickloom.functions.times import DAY, micros
 from tickloom.operators.merge import changed_rows, upsert
 from tickloom.session import cached, materialise
 from tickloom.sources.folders import Location
+from tickloom.sources.layouts import SHARD
 
 _STAGED = "_staged"
 _READY = "ready"
@@ -29,8 +31,7 @@ _CATALOG_NAMES = "_catalog_names"
 # Partition values that Spark writes into a folder name as they are.
 _PLAIN_VALUE = "[A-Za-z0-9_+-]+"
 
-# The shortest period of a folder, and the number of time ranges into which those of a scan are joined.
-_HOUR = micros(timedelta(hours=1))
+# The number of time ranges into which those of a scan are joined.
 _SCAN_RANGES = 16
 
 
@@ -40,8 +41,10 @@ class KeyedTable:
 
     `partitions` names each folder level and how to compute it from the key; a merge opens only the folders that its
     batch touches. Levels are calendar periods or small fixed sets, which bounds their list. `instant` names a timestamp
-    in the key, by which a merge also skips files and row groups. `version` is passed to `upsert`. Files are sorted by
-    `order`, or else by the key, and `distribute` overrides how rows are shared out among the tasks that write them.
+    in the key, by which a merge also skips files and row groups, and `grain` is how much of that time a folder spans.
+    `version` is passed to `upsert`. Files are sorted by `order`, or else by the key, and `distribute` overrides how
+    rows are shared out among the tasks that write them. With `all_or_nothing`, new keys rewrite their partitions too,
+    so that a stop never leaves part of a batch behind.
     """
 
     spark: SparkSession
@@ -53,6 +56,8 @@ class KeyedTable:
     instant: str | None = None
     order: Sequence[str] = ()
     distribute: Callable[[DataFrame], DataFrame] | None = None
+    grain: timedelta = DAY
+    all_or_nothing: bool = False
 
     file_format: ClassVar[str] = "parquet"
     options: ClassVar[Mapping[str, str]] = {}
@@ -60,17 +65,22 @@ class KeyedTable:
     def create(self) -> None:
         """Create the table if it is missing, and complete a merge that was stopped while it published."""
         self._root.make_folder()
-        for staged in self._unpublished():
-            self._publish(staged)
-            (staged / _RECOVERED).touch()
-            self._tell_catalog()
+        self._recover()
+
+    def companion(self, name: str, schema: StructType, key: Sequence[str]) -> KeyedTable:
+        """A table with the same folder levels, kept inside this one where readers of the folder pass over it."""
+        path = f"{self.path}/_{name}"
+        return KeyedTable(self.spark, path, schema, key, self.partitions, instant=self.instant, grain=self.grain)
 
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The current rows, none if the table is missing. `where` may name partition levels to skip folders."""
+    def read(self, where: Column | None = None, folder: str | None = None) -> DataFrame:
+        """The current rows, none if the table is missing.
+
+        `where` may name partition levels to skip folders. With a `folder`, the others are not even listed.
+        """
         self._require_whole()
-        if not self._has_partitions():
+        if not ((self._root / folder).exists() if folder else self._has_partitions()):
             return self.no_rows()
-        rows = self._load([self.path])
+        rows = self._load([f"{self.path}/{folder}" if folder else self.path])
         return (rows if where is None else rows.where(where)).select(*self.schema.names)
 
     def read_around(self, rows: DataFrame) -> DataFrame:
@@ -83,16 +93,23 @@ class KeyedTable:
 
     def read_intervals(self, rows: DataFrame, start: str, width: timedelta) -> DataFrame:
         """The stored rows around the clock-aligned intervals that begin at `start`, from all shards of a period."""
-        first = F.unix_micros(start)
-        hours = rows.select(F.explode(F.sequence(first, first + micros(width) - 1, F.lit(_HOUR))).alias("hour"))
-        ends = F.array(F.timestamp_micros("hour"), F.timestamp_micros(F.col("hour") + min(micros(width), _HOUR) - 1))
-        return self._read_spans(self._spans(hours.select(F.explode(ends).alias(self.instant)), self._levels[0]))
+        first, last, step = F.col("first"), F.col("first") + micros(width) - 1, F.lit(micros(self.grain))
+        starts = rows.select(F.unix_micros(start).alias("first"))
+        steps = starts.withColumn("step", F.explode(F.array_append(F.sequence(first, last, step), last)))
+        folder = F.concat_ws("/", *[level for name, level in self._levels.items() if not name.startswith(SHARD)])
+        spans = self._spans(steps.withColumn(self.instant, F.timestamp_micros("step")), folder, (first, last))
+        return self._read_spans(spans)
 
     def no_rows(self) -> DataFrame:
         """An empty DataFrame with the table's columns."""
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
         return self.spark.range(1).select(*nulls).limit(0)
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows without looking for their keys."""
+        self._write(self._placed(self._conform(rows)), "append")
+        self._tell_catalog()
+
     def upsert(self, batch: DataFrame, keep: Sequence[str] = ()) -> None:
         """Insert or overwrite the batch's rows, one per key. The columns in `keep` survive an overwrite."""
         self.merge(batch, partial(upsert, key=self.key, version=self.version, keep=keep))
@@ -104,12 +121,10 @@ class KeyedTable:
         nothing. With no stored rows, `combine` must give the batch.
         """
         self.create()
-        batch = self._conform(batch)
-        if not self._has_partitions():
-            self._write(self._placed(batch), "append")
-            self._tell_catalog()
+        if not (self._has_partitions() or self.all_or_nothing):
+            self.append(batch)
             return
-        with cached(batch), (self._root / _STAGED).temporary_folder() as staged:
+        with cached(self._conform(batch)) as batch, self._staging_folder() as staged:
             touched = self._spans(batch, self._folder)
             with cached(self._with_keys_of(self._read_spans(touched), batch)) as met:
                 # Written out, because the files that the changes derive from are about to be replaced.
@@ -120,7 +135,7 @@ class KeyedTable:
     def compact(self, rows: DataFrame) -> None:
         """Rewrite the partitions that `rows` fall into in few files. A stream's appends leave many small ones."""
         self.create()
-        self._rewrite(self._read_folders(self._spans(rows, self._folder)))
+        self._compact(self._spans(rows, self._folder))
 
     def keep_current(self, catalog_name: str) -> None:
         """Have every later merge add its partitions to this table of the catalog and refresh it."""
@@ -129,17 +144,34 @@ class KeyedTable:
 
     def _apply(self, changes: DataFrame) -> None:
         alters_stored = dict(changes.groupBy(self._folder).agg(F.max(F.col("n_before") > 0)).collect())
-        contested = [folder for folder, altered in alters_stored.items() if altered]
+        contested = [folder for folder, altered in alters_stored.items() if altered or self.all_or_nothing]
         arriving = changes.select(F.inline(F.array_repeat(F.struct(*self.schema.names), F.col("n_after"))))
+        leaving = changes.where("n_before > 0").select(F.struct("*").alias("old"))
+        same = reduce(and_, [F.col(name).eqNullSafe(F.col("old")[name]) for name in self.schema.names])
+        staying = self._read_folders(self._existing(contested)).join(leaving, same, "left_anti")
+        self._store(staying, arriving, contested, list(alters_stored))
+
+    def _store(self, staying: DataFrame, arriving: DataFrame, contested: list[str], reached: list[str]) -> None:
+        """Rewrite the `contested` folders from both sets of rows, and append to the others that are `reached`."""
         if contested:
-            leaving = changes.where("n_before > 0").select(F.struct("*").alias("old"))
-            same = reduce(and_, [F.col(name).eqNullSafe(F.col("old")[name]) for name in self.schema.names])
-            staying = self._read_folders(contested).join(leaving, same, "left_anti")
-            self._rewrite(staying.unionByName(arriving.where(self._folder.isin(contested))))
-        if len(contested) < len(alters_stored):
+            self._rewrite(arriving.where(self._folder.isin(contested)).unionByName(staying))
+        if set(reached) - set(contested):
             self._write(self._placed(arriving.where(~self._folder.isin(contested))), "append")
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
+    def _compact(self, folders: Iterable[str]) -> None:
+        if existing := self._existing(folders):
+            self._rewrite(self._read_folders(existing))
+
+    def _recover(self) -> None:
+        for staged in self._unpublished():
+            self._publish(staged)
+            (staged / _RECOVERED).touch()
+            self._tell_catalog()
+
+    def _staging_folder(self) -> AbstractContextManager[Location]:
+        return (self._root / _STAGED).temporary_folder()
+
+    def _conform(self, rows: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
         """Cast to the declared schema. An absent column is null, and a null in a required column fails the write."""
         columns = []
         for field in self.schema:
@@ -147,7 +179,7 @@ class KeyedTable:
             if not field.nullable:
                 value = f"coalesce({value}, raise_error('{field.name} must not be null'))"
             columns.append(f"{value} AS {field.name}")
-        return rows.selectExpr(*columns)
+        return rows.selectExpr(*columns, *[f"`{name}`" for name in extra])
 
     def _with_keys_of(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
         return stored.join(rows.select(*self.key), list(self.key), "left_semi").select(*self.schema.names)
@@ -157,7 +189,7 @@ class KeyedTable:
 
         They are staged as the table's writers get them, so publishing them needs no second shuffle.
         """
-        with (self._root / _STAGED).temporary_folder() as staged:
+        with self._staging_folder() as staged:
             self._sorted(self._placed(rows)).write.parquet((staged / "rows").path)
             with staged.temporary_marker(_READY):
                 self._publish(staged)
@@ -209,17 +241,17 @@ class KeyedTable:
         return self._root.any_partition() is not None
 
     @cached_property
-    def _levels(self) -> list[Column]:
-        return [F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in self.partitions.items()]
+    def _levels(self) -> dict[str, Column]:
+        return {name: F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in self.partitions.items()}
 
     @cached_property
     def _folder(self) -> Column:
-        return F.concat_ws("/", *self._levels)
+        return F.concat_ws("/", *self._levels.values())
 
-    def _spans(self, rows: DataFrame, folder: Column) -> dict[str, tuple[int, int]]:
-        """The folders that `rows` fall into, each with their first and last instant there in microseconds."""
-        moment = F.unix_micros(self.instant) if self.instant else F.lit(0)
-        spans = dict(rows.groupBy(folder).agg(F.struct(F.min(moment), F.max(moment))).collect())
+    def _spans(self, rows: DataFrame, folder: Column, ends: Sequence[Column] = ()) -> dict[str, tuple[int, int]]:
+        """The folders that `rows` fall into, each with the span of their instants or `ends` there in microseconds."""
+        first, last = ends or [F.unix_micros(self.instant) if self.instant else F.lit(0)] * 2
+        spans = dict(rows.groupBy(folder).agg(F.struct(F.min(first), F.max(last))).collect())
         plain = "/?".join(f"({name}={_PLAIN_VALUE})?" for name in self.partitions)
         if odd := [name for name in spans if not re.fullmatch(plain, name)]:
             raise ValueError(f"not a valid partition of {self.path}: {odd[0]!r}")
@@ -227,7 +259,7 @@ class KeyedTable:
 
     def _read_spans(self, spans: Mapping[str, tuple[int, int]]) -> DataFrame:
         self._require_whole()
-        existing = [folder for folder in spans if (self._root / folder).exists()]
+        existing = self._existing(spans)
         rows, ranges = self._read_folders(existing), sorted(spans[folder] for folder in existing)
         if not self.instant or not ranges:
             return rows
@@ -236,6 +268,9 @@ class KeyedTable:
         joined = [(group[0][0], max(last for _, last in group)) for group in groups]
         return rows.where(reduce(or_, [self._during(first, last) for first, last in joined]))
 
+    def _existing(self, folders: Iterable[str]) -> list[str]:
+        return [folder for folder in folders if (self._root / folder).exists()]
+
     def _during(self, first: int, last: int) -> Column:
         """Spark passes scan bounds through the Julian calendar, which lacks some old days, so none is before 1970."""
         until = F.col(self.instant) <= F.timestamp_micros(F.lit(max(last, 0)))

@@ -13,62 +13,48 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom import schemas
-from tickloom.functions.times import instant, local_clock, local_date, seoul_midnight
-from tickloom.session import cached, materialise
+from tickloom.functions.times import instant, local_date, seoul_midnight
+from tickloom.session import materialise
+from tickloom.sources import layouts
 from tickloom.sources.archives import CloseExport, ForecastArchive, QuoteArchive
+from tickloom.sources.derived import Closes, Publication
 from tickloom.sources.folders import Location
+from tickloom.sources.inventory import Inventory
 from tickloom.sources.keyed_table import KeyedTable
+from tickloom.sources.layouts import PERIODS, month_level, setting
+from tickloom.sources.shared_table import SharedTable
 
 log = logging.getLogger(__name__)
 
-# The Seoul periods that tick-level tables can be partitioned by, each with the folder name of an instant.
-PERIODS = {
-    "hour": lambda ts: F.concat(local_date(ts), F.lit("-"), F.lpad(F.hour(local_clock(ts)), 2, "0")),
-    "day": local_date,
-    "month": lambda ts: F.trunc(local_date(ts), "month"),
-}
-
-# The folder level below a period says how many shards there are, as in `shard_of_8=3`.
-_SHARD_LEVEL = "shard_of_"
-
 # A quarantine has a folder for every 2^40 arrival numbers, which is 17 million offsets of a Kafka topic.
 _QUARANTINE_BITS = 40
 
 
-@dataclass(frozen=True)
-class Closes:
-    """Each day's closing tick, together with the daily series that the models and the spot view read."""
-
-    ticks: KeyedTable
-    series: KeyedTable
-
-    def upsert(self, closes: DataFrame) -> None:
-        """Store the closes that are not older than the stored ones, and copy those days' prices into the series."""
-        with cached(closes):
-            self.ticks.upsert(closes)
-            self.series.upsert(self.ticks.read_keys(closes))
-
-    def read(self) -> DataFrame:
-        return self.ticks.read().drop(*schemas.VERSION)
-
-
 @dataclass(frozen=True)
 class Warehouse:
-    """A root folder on any file system that all executors can reach.
+    """A root folder on any file system that all executors can reach, and the layout of its new tables.
+
+    A changed row rewrites its folder, so fine folders suit a busy feed and coarse ones avoid tiny files on a quiet one.
+    An existing table keeps its own layout.
 
-    New tick-level tables have a folder per Seoul `tick_period`, and in it `tick_shards` folders by a hash of the key. A
-    correction rewrites one of those, so short periods and many shards suit a busy feed; the opposite avoids tiny files
-    on a quiet one. An existing table keeps its own layout.
+    - Ticks and bars have a folder per Seoul `tick_period`, cut into `tick_ranges` stretches of time: half hours by
+      default. Corrections and open bars are mostly recent, and so meet in one or two of them. Each stretch can be cut
+      again into `tick_shards` by a hash of the key.
+    - Closes and the daily series have a folder per day. Days before `settled_before` share one per month.
+    - Forecast files and their inventory have `archive_shards` folders per day, by a hash of the pair.
     """
 
     spark: SparkSession
     root: str
     tick_period: str = "day"
-    tick_shards: int = 8
+    tick_ranges: int = 48
+    tick_shards: int = 1
+    settled_before: date = date(1970, 1, 1)
+    archive_shards: int = 16
 
     def __post_init__(self) -> None:
-        if self.tick_period not in PERIODS or self.tick_shards < 1:
-            raise ValueError(f"tick_period must be one of {list(PERIODS)}, and tick_shards at least 1")
+        if self.tick_period not in PERIODS or min(self.tick_ranges, self.tick_shards, self.archive_shards) < 1:
+            raise ValueError(f"tick_period must be one of {list(PERIODS)}, and ranges and shards at least 1")
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
@@ -77,36 +63,42 @@ class Warehouse:
         """Where a stream records its progress."""
         return self.path(f"checkpoints/{stream}")
 
-    def rates(self, name: str = "rates", key: Sequence[str] = schemas.RATE_KEY) -> KeyedTable:
-        """Ticks by instant and pair. With `key=("ts",)` an instant holds one tick, whatever its pair."""
-        return self._tick_table(name, schemas.with_source(schemas.RATES), key, "ts", schemas.VERSION)
+    def rates(self, name: str = "rates", key: Sequence[str] = schemas.RATE_KEY) -> SharedTable:
+        """Ticks by instant and pair. With `key=("ts",)` an instant holds one tick, whatever its pair.
+
+        The closes and the published bars follow the table of the default name, once that has been started.
+        """
+        follower = (lambda rates, minutes: self.publication().revise(rates, minutes)) if name == "rates" else None
+        schema, layout = schemas.with_source(schemas.RATES), self._tick_layout(name, key, "ts")
+        return SharedTable(self.spark, self.path(name), schema, key, follower=follower, **layout)
 
     def rates_since(self, day: date) -> DataFrame:
         """The stored ticks from a Seoul day on. Older partitions are not opened."""
         table = self.rates()
         level = next(iter(table.partitions))
         start = instant(seoul_midnight(day))
-        return table.read(F.col(level) >= PERIODS[level.removeprefix("kst_")](start)).where(F.col("ts") >= start)
+        first_folder = PERIODS[level.removeprefix(layouts.PERIOD)](start)
+        return table.read(F.col(level) >= first_folder).where(F.col("ts") >= start)
 
     def market_features(self) -> KeyedTable:
-        return self._table("market_features", schemas.MARKET_FEATURES, ["ts"], _by_month(local_date("ts")))
+        return self._table("market_features", schemas.MARKET_FEATURES, ["ts"], month_level(local_date("ts")))
 
     def point_predictions(self) -> KeyedTable:
-        return self._table("point_predictions", schemas.POINT_PREDICTIONS, ["ts"], _by_month(local_date("ts")))
+        return self._table("point_predictions", schemas.POINT_PREDICTIONS, ["ts"], month_level(local_date("ts")))
 
     def daily_closes(self) -> Closes:
         """Each day's closing tick, which only a later instant or a later correction of its own can replace."""
-        schema, version = schemas.with_source(schemas.DAILY_CLOSES), ["ts", *schemas.VERSION]
-        ticks = self._table("daily_closes", schema, schemas.DAY_KEY, _by_month("kst_date"), version)
+        schema, folders = schemas.with_source(schemas.DAILY_CLOSES), self._day_levels("daily_closes")
+        ticks = SharedTable(self.spark, self.path("daily_closes"), schema, schemas.DAY_KEY, folders, version=["ts"])
         return Closes(ticks, self.daily_series())
 
     def daily_series(self) -> KeyedTable:
         """The daily prices that models train on and are scored against."""
-        return self._table("daily_series", schemas.DAILY_SERIES, schemas.DAY_KEY, _by_month("kst_date"))
+        return self._table("daily_series", schemas.DAILY_SERIES, schemas.DAY_KEY, self._day_levels("daily_series"))
 
     def forecasts(self) -> KeyedTable:
         """The forecasts of all horizons. A daily run rewrites only its buckets' current months."""
-        folders = {"bucket": F.col("bucket"), **_by_month("kst_date")}
+        folders = {"bucket": F.col("bucket"), **month_level("kst_date")}
         return self._table("forecasts", schemas.with_arrival(schemas.FORECASTS), schemas.FORECAST_KEY, folders, ["seq"])
 
     def forecasts_since(self, day: date) -> DataFrame:
@@ -114,7 +106,7 @@ class Warehouse:
         return self.forecasts().read(F.col("kst_month") >= day.replace(day=1)).where(F.col("kst_date") >= day)
 
     def live_bars(self, width: str) -> KeyedTable:
-        """Bars in the form that later ticks can be added to."""
+        """Bars in which every message counts as a tick."""
         return self._tick_table(f"bars_{width}", schemas.LIVE_BARS, schemas.BAR_KEY, "bar_start")
 
     def aggregates(self, width: str) -> KeyedTable:
@@ -126,19 +118,26 @@ class Warehouse:
         return self._tick_table("bar_minutes", schemas.BAR_PARTS, schemas.BAR_KEY, "bar_start")
 
     def published_bars(self) -> KeyedTable:
-        """The newest version of every bar, of any width, in which a clean tick has arrived."""
+        """The newest version of every bar, of any width, that a writer has touched since publishing began."""
         return self._tick_table("published_bars", schemas.PUBLISHED_BARS, ("width", *schemas.BAR_KEY), "bar_start")
 
+    def publication(self) -> Publication:
+        return Publication(self.daily_closes(), self.bar_minutes(), self.published_bars())
+
     def quarantine(self, stream: str) -> KeyedTable:
         """A stream's rejected messages, each once however often it is delivered."""
         folders = {"seq_range": F.shiftright("seq", _QUARANTINE_BITS)}
-        return self._table(f"quarantine/{stream}", schemas.REJECTED_MESSAGES, ["seq", "digest"], folders)
+        return self._table(f"quarantine/{stream}", schemas.REJECTED_MESSAGES, schemas.QUARANTINE_KEY, folders)
+
+    def inventory(self) -> Inventory:
+        return Inventory(self.spark, self.path("archive/inventory"), self.archive_shards)
 
     def quote_archive(self) -> QuoteArchive:
-        return QuoteArchive(self.spark, self.path("archive/quotes"))
+        return QuoteArchive(self.spark, self.path("archive/quotes"), self.inventory())
 
     def forecast_archive(self, layout: str = "full") -> ForecastArchive:
-        return ForecastArchive(self.spark, self.path(f"archive/forecasts_{layout}"), layout)
+        path = self.path(f"archive/forecasts_{layout}")
+        return ForecastArchive(self.spark, path, self.inventory(), layout, self.archive_shards)
 
     def close_export(self) -> CloseExport:
         return CloseExport(self.spark, self.path("exports/daily_closes"))
@@ -161,23 +160,31 @@ class Warehouse:
     ) -> KeyedTable:
         return KeyedTable(self.spark, self.path(name), schema, key, partitions, version)
 
-    def _tick_table(
-        self, name: str, schema: StructType, key: Sequence[str], ts: str, version: Sequence[str] = ()
-    ) -> KeyedTable:
-        period, shards = self._layout(name)
-        folders = {f"kst_{period}": PERIODS[period](ts)}
-        if shards > 1:
-            folders[f"{_SHARD_LEVEL}{shards}"] = F.pmod(F.hash(*key), shards)
-        order = list(dict.fromkeys([ts, *key]))
-        return KeyedTable(self.spark, self.path(name), schema, key, folders, version, instant=ts, order=order)
-
-    def _layout(self, name: str) -> tuple[str, int]:
-        """The period and the number of shards that a table's folders show, or those for new tables."""
-        root = Location(self.spark, self.path(name))
-        if not (period := root.any_partition()):
-            return self.tick_period, self.tick_shards
-        shard = (root / period).any_partition() or "1"
-        return period.partition("=")[0].removeprefix("kst_"), int(shard.partition("=")[0].removeprefix(_SHARD_LEVEL))
+    def _tick_table(self, name: str, schema: StructType, key: Sequence[str], ts: str) -> KeyedTable:
+        return KeyedTable(self.spark, self.path(name), schema, key, **self._tick_layout(name, key, ts))
+
+    def _tick_layout(self, name: str, key: Sequence[str], ts: str) -> dict[str, object]:
+        period, ranges, shards = self.tick_period, self.tick_ranges, self.tick_shards
+        if levels := self._stored_levels(name):
+            period = setting(levels, layouts.PERIOD)
+            ranges, shards = (int(setting(levels, prefix) or 1) for prefix in (layouts.RANGE, layouts.SHARD))
+        # A day's bar starts at midnight and changes all day, so it must not share a folder with that night's minutes.
+        widths = {"width": F.col("width")} if "width" in (levels or key) else {}
+        return {
+            "partitions": widths | layouts.time_levels(ts, period, ranges) | layouts.shard_level(shards, *key),
+            "instant": ts,
+            "order": list(dict.fromkeys([ts, *key])),
+            "grain": layouts.range_length(period, ranges),
+        }
+
+    def _day_levels(self, name: str) -> layouts.Levels:
+        if levels := self._stored_levels(name):
+            first_open = setting(levels, layouts.OPEN_DAY)
+            return layouts.day_levels("kst_date", first_open and date.fromisoformat(first_open))
+        return layouts.day_levels("kst_date", self.settled_before)
+
+    def _stored_levels(self, name: str) -> list[str]:
+        return Location(self.spark, self.path(name)).partition_levels()
 
 
 # The tables that can be loaded from a data folder and that the catalog publishes.
@@ -188,7 +195,3 @@ CORE_TABLES = {
     "daily_series": Warehouse.daily_series,
     "forecasts": Warehouse.forecasts,
 }
-
-
-def _by_month(day: Column | str) -> dict[str, Column]:
-    return {"kst_month": F.trunc(day, "month")}

@@ -12,22 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.times import SEOUL_OFFSET, interval_start, micros
-from tickloom.operators.bars import (
-    WIDTHS,
-    add_partial_bars,
-    finished_bars,
-    intervals_of,
-    partial_bars,
-    roll_up,
-    ticks_as_aggregates,
-)
+from tickloom.functions.times import MINUTE, SEOUL_OFFSET, interval_start, micros
+from tickloom.operators.bars import WIDTHS, finished_bars, intervals_of, partial_bars, roll_up, ticks_as_aggregates
 from tickloom.operators.merge import last_arrivals
 from tickloom.operators.ticks import json_ticks
-from tickloom.schemas import BARS
+from tickloom.schemas import BAR_KEY, BARS, COUNTED_TICKS
 from tickloom.session import cached
+from tickloom.sources.folders import Location
 from tickloom.sources.keyed_table import KeyedTable
-from tickloom.streaming.running import for_each_delivery, start, with_generation
+from tickloom.sources.shared_table import Delivery, SharedTable
+from tickloom.sources.turns import Turns
+from tickloom.streaming.running import for_each_delivery, start
 
 # Spark's watermark starts at 1970, so windows are taken this many whole days later, which is after 1970 for any tick.
 _WINDOW_DELAY = micros(timedelta(days=720_000))
@@ -36,16 +31,24 @@ _WINDOW_DELAY = micros(timedelta(days=720_000))
 def keep_live_bars(
     messages: DataFrame, bars: KeyedTable, checkpoint: str, width: str = "1m", every: str | None = None
 ) -> StreamingQuery:
-    """Add every valid message to its stored bar, however late; a resend counts as one more tick.
+    """Count every valid message in its stored bar, however late; a resend under a new number is one more tick.
 
-    The table is the only state, so memory does not grow with the number of bars. It records delivery numbers, so it
-    belongs with its checkpoint. Read it with `finished_bars`.
+    Messages are kept beside the bars, and the bars that a delivery touches are computed afresh from them. So any
+    number of topics and checkpoints can feed one table: a message that is read again counts once, and none is lost.
+    The tables are the only state. Read the bars with `finished_bars`.
     """
-    bars.create()
-
-    def store(ticks: DataFrame, number: int) -> None:
-        partials = partial_bars(ticks, interval_start("ts", WIDTHS[width]).alias("bar_start"))
-        bars.merge(partials.withColumn("delivery", F.lit(number)), add_partial_bars)
+    span, turns = WIDTHS[width], Turns(Location(bars.spark, bars.path) / "_turns")
+    counted = bars.companion("ticks", COUNTED_TICKS, COUNTED_TICKS.names)
+    minutes = bars if span == MINUTE else bars.companion("minutes", bars.schema, bars.key)
+
+    def store(ticks: DataFrame, _: Delivery) -> None:
+        with turns.take(), cached(ticks.withColumn("bar_start", interval_start("ts", MINUTE)).distinct()) as arrived:
+            counted.upsert(arrived)
+            in_touched_minutes = counted.read_around(arrived).join(arrived, list(BAR_KEY), "left_semi")
+            minutes.upsert(partial_bars(in_touched_minutes, F.col("bar_start")))
+            if minutes is not bars:
+                touched = intervals_of(arrived, span)
+                bars.upsert(roll_up(minutes.read_intervals(touched, "bar_start", span), span, touched))
 
     return for_each_delivery(json_ticks(messages), store, checkpoint, every)
 
@@ -78,7 +81,7 @@ def read_closed_bars(spark: SparkSession, path: str) -> DataFrame:
 
 def keep_aggregates(
     messages: DataFrame,
-    ticks: KeyedTable,
+    ticks: SharedTable,
     aggregates: Mapping[str, KeyedTable],
     checkpoint: str,
     every: str | None = None,
@@ -91,9 +94,9 @@ def keep_aggregates(
     for table in (ticks, *aggregates.values()):
         table.create()
 
-    def store(delivery: DataFrame, _: int) -> None:
-        with cached(last_arrivals(delivery, ticks.key)) as arrived:
-            ticks.upsert(with_generation(arrived, checkpoint))
+    def store(rows: DataFrame, delivery: Delivery) -> None:
+        with ticks.turn(delivery) as turn, cached(last_arrivals(rows, ticks.key)) as arrived:
+            ticks.write(turn, turn.stamped(arrived))
             finer = ticks
             for width in sorted(aggregates, key=WIDTHS.get):
                 span, touched = WIDTHS[width], intervals_of(arrived, WIDTHS[width])

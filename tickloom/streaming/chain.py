@@ -2,22 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.times import DAY, MINUTE, interval_start
-from tickloom.operators.bars import WIDTHS, intervals_of, mean_price, roll_up, ticks_as_aggregates
-from tickloom.operators.common import union_all
 from tickloom.operators.merge import last_arrivals
-from tickloom.operators.rates import daily_latest
-from tickloom.schemas import BAR_KEY
-from tickloom.session import cached
-from tickloom.sources.keyed_table import KeyedTable
+from tickloom.sources.shared_table import Delivery
 from tickloom.sources.warehouse import Warehouse
-from tickloom.streaming.running import for_each_delivery, with_generation
+from tickloom.streaming.running import for_each_delivery
 
 
 def keep_rates_and_bars(
@@ -25,40 +16,12 @@ def keep_rates_and_bars(
 ) -> StreamingQuery:
     """Upsert clean ticks into the rate table, and publish anew the closes and the bars of every width that they touch.
 
-    Bars cover all stored rates of their interval, so a resend counts once and an overwritten price leaves no trace.
-    They are rolled up from a table of minutes: a pair's day is read in full when its first tick arrives, and after
-    that only the touched minutes are. This stream should therefore be the only writer of the days that it has begun.
+    From then on closes and bars follow the rate table itself, so what other writers store reaches them too.
     """
-    rates, closes = warehouse.rates(), warehouse.daily_closes()
-    minutes, bars = warehouse.bar_minutes(), warehouse.published_bars()
+    rates = warehouse.rates()
+    rates.start_following()
 
-    def store(delivery: DataFrame, _: int) -> None:
-        for table in (minutes, bars):
-            table.create()
-        with cached(last_arrivals(delivery.select("seq", "ts", "pair", "price"), rates.key)) as arrived:
-            rates.upsert(with_generation(arrived, checkpoint))
-            with cached(_minutes_due(arrived, rates, bars)) as due:
-                stored = rates.read_intervals(due, "bar_start", MINUTE)
-                closes.upsert(daily_latest(_within(stored, due, MINUTE)))
-                minutes.upsert(roll_up(ticks_as_aggregates(stored), MINUTE, due))
-            # The bars come last, because a published day says that all its minutes are stored.
-            bars.upsert(union_all(_current_bars(arrived, minutes, width) for width in WIDTHS))
+    def store(arrived: DataFrame, delivery: Delivery) -> None:
+        rates.upsert(last_arrivals(arrived.select("seq", "ts", "pair", "price"), rates.key), delivery)
 
     return for_each_delivery(ticks, store, checkpoint, every)
-
-
-def _minutes_due(arrived: DataFrame, rates: KeyedTable, bars: KeyedTable) -> DataFrame:
-    days = intervals_of(arrived, DAY)
-    new_days = days.join(bars.read_keys(days.withColumn("width", F.lit("1d"))), list(BAR_KEY), "left_anti")
-    whole_days = _within(rates.read_intervals(new_days, "bar_start", DAY), new_days, DAY)
-    return intervals_of(whole_days.unionByName(arrived, allowMissingColumns=True), MINUTE)
-
-
-def _within(ticks: DataFrame, intervals: DataFrame, width: timedelta) -> DataFrame:
-    return ticks.withColumn("bar_start", interval_start("ts", width)).join(intervals, list(BAR_KEY), "left_semi")
-
-
-def _current_bars(arrived: DataFrame, minutes: KeyedTable, width: str) -> DataFrame:
-    touched = intervals_of(arrived, WIDTHS[width])
-    rolled = roll_up(minutes.read_intervals(touched, "bar_start", WIDTHS[width]), WIDTHS[width], touched)
-    return rolled.select("*", F.lit(width).alias("width"), mean_price())

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.plans.saving import upsert_forecasts
 from tickloom.sources.keyed_table import KeyedTable
+from tickloom.sources.shared_table import Delivery
 from tickloom.streaming.running import for_each_delivery
 
 
@@ -21,7 +22,7 @@ def keep_forecasts(
     """
     forecasts.create()
 
-    def store(delivery: DataFrame, _: int) -> None:
-        upsert_forecasts(forecasts, delivery, run_ts or datetime.now(timezone.utc))
+    def store(results: DataFrame, _: Delivery) -> None:
+        upsert_forecasts(forecasts, results, run_ts or datetime.now(timezone.utc))
 
     return for_each_delivery(batches, store, checkpoint, every)

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.sources.folders import Location
+from tickloom.sources.shared_table import Delivery
 
 
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
@@ -18,20 +18,21 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> Strea
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def with_generation(rows: DataFrame, checkpoint: str) -> DataFrame:
-    """Add the `generation` of a stream's source: the time at which its checkpoint was first used, which that remembers.
+def for_each_delivery(
+    stream: DataFrame, handle: Callable[[DataFrame, Delivery], None], checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Pass each micro-batch and its identity to `handle`, which must be safe to repeat.
 
-    Arrival numbers count only within one source. A new or recreated source needs a new checkpoint, and so its ticks
-    overwrite those of earlier sources however low their numbers are.
+    Numbers of batches and of arrivals start again with a new checkpoint or topic, so every checkpoint is a source of
+    its own, under a random name that it remembers. The writer is called after the checkpoint's folder.
     """
-    record = Location(rows.sparkSession, checkpoint) / "generation"
+    progress = Location(stream.sparkSession, checkpoint)
+    record = progress / "source"
     if not record.children():
-        (record / str(time.time_ns())).touch()
-    return rows.withColumn("generation", F.lit(min(map(int, record.children()))))
+        (record / uuid.uuid4().hex).touch()
+    writer, source = progress.path.rpartition("/")[2], min(record.children())
 
+    def deliver(rows: DataFrame, number: int) -> None:
+        handle(rows, Delivery(writer, source, str(number)))
 
-def for_each_delivery(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, every: str | None = None
-) -> StreamingQuery:
-    """Pass each delivery and its number to `handle`, which must be safe to repeat."""
-    return start(stream.writeStream.foreachBatch(handle), checkpoint, every)
+    return start(stream.writeStream.foreachBatch(deliver), checkpoint, every)
