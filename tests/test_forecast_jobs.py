@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import math
+from dataclasses import replace
+from functools import partial
+
 import pytest
 
-from tests.builders import INF, NAN, daily_table, day, frame, random_walk, tuples, utc
+from tests.builders import INF, NAN, daily_table, data_files, day, frame, random_walk, stopping_at, tuples, utc
 from tickloom.models import arima, grid, linear, recurrent
 from tickloom.models.training import Training
 from tickloom.operators import requests
 from tickloom.operators.series import load_series
-from tickloom.plans import forecasting, saving
+from tickloom.plans import forecasting, history, saving
 from tickloom.schemas import FORECAST_BATCHES, FORECAST_REQUESTS, FORECASTS
+from tickloom.sources.inventory import Inventory
+from tickloom.sources.keyed_table import KeyedTable
 
 QUICK = Training(ctx=12, epochs=4, lr=0.01)
 EARLIER, RUN = utc("2025-02-01T00:07"), utc("2025-03-02T00:07")
@@ -130,7 +136,9 @@ def test_requests_fail_alone_and_are_modelled_with_their_own_settings(spark, war
     run = forecasting.run_forecast_requests(warehouse, daily, frame(spark, asked, FORECAST_REQUESTS), RUN)
 
     failed = [(5, "bad_model"), (6, "bad_setting"), (7, "bad_setting"), (8, "too_short"), (9, "too_short")]
-    assert tuples(run.forecasts.where("step = 0"), "request_id", "status") == [*failed, (10, "diverged")]
+    assert tuples(run.forecasts.where("step = 0"), "request_id", "status") == failed
+    ((*diverged, prediction),) = tuples(run.forecasts.where("request_id = 10"), "step", "status", "kst_date", "y_pred")
+    assert diverged == [1, "diverged", day(61)] and math.isnan(prediction)
     series = load_series(daily, "USDKRW")
     expected = {
         2: recurrent.train_recursive(series, "gru", 1, QUICK).forecast(),
@@ -143,7 +151,61 @@ def test_requests_fail_alone_and_are_modelled_with_their_own_settings(spark, war
 
     winner = expected[2].first().y_pred
     assert stored_row(table, "gru") == (winner, 1390, RUN)
-    assert tuples(warehouse.forecast_archive().read().where("model = 'gru'"), "y_pred") == [(winner,)]
+    assert tuples(warehouse.forecast_archive().read().where("model = 'gru'"), "y_pred") == [(None,)]
+
+
+def test_a_request_that_diverges_late_stores_its_earlier_steps(spark, warehouse, table, daily):
+    asked = frame(spark, [(1, None, "dlinear", 40, 12, 4, 1e30)], FORECAST_REQUESTS)
+    steps = forecasting.run_forecast_requests(warehouse, daily, asked, RUN).forecasts
+    usable = tuples(steps.dropna(subset="y_pred"), "kst_date", "y_pred")
+    assert tuples(steps.groupBy("status").count()) == [("diverged", 40)] and math.isfinite(usable[0][1])
+    assert tuples(table.read().where("bucket = 'long'"), "kst_date", "y_pred") == usable
+    assert warehouse.forecast_archive().read().count() == 40
+
+
+def test_a_stopped_batch_keeps_its_finished_models_and_resumes_with_the_others(warehouse, table, daily, monkeypatch):
+    undisturbed = replace(warehouse, root=warehouse.path("undisturbed"))
+    whole = forecasting.forecast_all_horizons(undisturbed, daily, RUN, training=QUICK)
+    trained, broken = [], {"dlinear", "gru", "lstm"}
+
+    def watched(base: str, forecast, series, horizons, training):
+        if base in broken:
+            raise InterruptedError
+        trained.extend((base, h, pair) for h in horizons for (pair,) in tuples(series.select("pair").distinct()))
+        return forecast(series, horizons, training)
+
+    for base, method in grid.DAILY_METHODS.items():
+        monkeypatch.setitem(grid.DAILY_METHODS, base, method._replace(forecast=partial(watched, base, method.forecast)))
+    with pytest.raises(InterruptedError):
+        forecasting.forecast_all_horizons(warehouse, daily, RUN, training=QUICK)
+    broken = {"gru"}
+    forecasting.forecast_all_horizons(warehouse, daily, RUN, models=["dlinear"], horizons=[1, 7], training=QUICK)
+
+    trained.clear()
+    with pytest.raises(InterruptedError):
+        forecasting.resume_batch(warehouse, daily, RUN, training=QUICK)
+    broken = set()
+    resumed = forecasting.resume_batch(warehouse, daily, RUN, training=QUICK)
+    networks = [(base, h, "USDKRW") for base in ("gru", "lstm") for h in (1, 5, 7)]
+    assert sorted(trained) == [("dlinear", 5, "USDKRW"), *networks]
+    statuses = resumed.reports["batch_runs"].groupBy("status").count()
+    assert tuples(statuses) == [("finished", 12), ("made", 3), ("too_short", 21)]
+    for stored in (table.read().where("pair != 'OTHER'"), warehouse.forecast_archive().read()):
+        assert tuples(stored, *PREDICTION) == tuples(whole.forecasts, *PREDICTION)
+    assert stored_row(table, "gru")[1:] == (1390, RUN)
+
+    files, broken = data_files(warehouse.root), set(grid.DAILY_METHODS)
+    assert forecasting.resume_batch(warehouse, daily, RUN, training=QUICK).forecasts.isEmpty()
+    assert data_files(warehouse.root) == files
+
+
+@pytest.mark.parametrize(("owner", "step"), [(Inventory, "record"), (KeyedTable, "_publish")])
+def test_a_stop_while_saving_leaves_no_run_half_done(warehouse, table, daily, owner, step):
+    with stopping_at(owner, step):
+        forecasting.resume_batch(warehouse, daily, RUN, "SHORT", QUICK)
+    forecasting.resume_batch(warehouse, daily, RUN, "SHORT", QUICK)
+    stored = tuples(table.read().where("pair = 'SHORT'"), *PREDICTION)
+    assert len(stored) == 13 and tuples(history.forecast_lines(warehouse), *PREDICTION) == stored
 
 
 def test_both_batches_store_exactly_what_each_single_model_predicts(warehouse, daily):

@@ -11,6 +11,7 @@ from tickloom.queries import forecasting, forecasting_sql
 
 EXPECTED = {
     forecasting.forecast_all_horizons: forecasting_sql.ALL_HORIZONS_ROWS_DUE,
+    forecasting.resume_forecast_batch: forecasting_sql.RESUMED_ROWS_DUE,
     forecasting.legacy_forecast_job: forecasting_sql.LEGACY_ROWS_DUE,
     forecasting.direct_linear_job: forecasting_sql.DIRECT_LINEAR_ROWS_DUE,
     forecasting.run_forecast_requests: forecasting_sql.REQUEST_ROWS_DUE,

@@ -13,7 +13,7 @@ from tickloom.operators import requests
 from tickloom.operators.common import Pairs, union_all
 from tickloom.operators.health import RECENT_DAYS
 from tickloom.plans import end_to_end, forecasting, saving
-from tickloom.queries.snapshot import AS_OF, NEXT_RUN, new_database, new_warehouse, stream_table
+from tickloom.queries.snapshot import AS_OF, NEXT_RUN, TODAYS_RUN, new_database, new_warehouse, stream_table
 from tickloom.schemas import DAY_KEY, FORECAST_KEY
 from tickloom.sources.inputs import read_table
 from tickloom.sources.warehouse import Warehouse
@@ -79,6 +79,17 @@ def forecast_all_horizons(spark: SparkSession, data_dir: str, run_ts: datetime =
     return forecasting.forecast_all_horizons(*_job_inputs(spark, data_dir), run_ts).forecasts
 
 
+def resume_forecast_batch(
+    spark: SparkSession, data_dir: str, run_ts: datetime = TODAYS_RUN, pairs: Pairs = None
+) -> DataFrame:
+    """Make the runs that the day's batch has not written, and return the whole table with what became of each row."""
+    (warehouse, daily), key = _job_inputs(spark, data_dir), list(FORECAST_KEY)
+    known = read_table(spark, data_dir, "forecasts").select(*key, F.lit("updated").alias("outcome")).distinct()
+    made = forecasting.resume_batch(warehouse, daily, run_ts, pairs).forecasts.select(*key)
+    outcomes = made.join(known, key, "left").fillna({"outcome": "inserted"})
+    return warehouse.forecasts().read().drop("seq").join(outcomes, key, "left").fillna({"outcome": "kept"})
+
+
 def direct_linear_job(spark: SparkSession, data_dir: str, run_ts: datetime = NEXT_RUN) -> DataFrame:
     """Run the direct linear trainer for the next day, and return the rows that it stored with their weights."""
     return forecasting.direct_linear_job(*_job_inputs(spark, data_dir), run_ts).forecasts

@@ -104,6 +104,17 @@ def _rows_due(bases: list[str], label: str, bounds: str = "yhat_lo, yhat_hi", wh
 
 ALL_HORIZONS_ROWS_DUE = _rows_due(["dlinear", "lstm", "gru", "arima"], "if(h = 1, base, base || 'h' || h)")
 
+RESUMED_ROWS_DUE = f"""
+    WITH made AS (
+        SELECT * REPLACE (run_ts - INTERVAL 24 HOUR AS run_ts)
+        FROM ({ALL_HORIZONS_ROWS_DUE}) SEMI JOIN ({PENDING_FORECAST_RUNS}) USING (pair, bucket, model))
+    SELECT *, 'updated' AS outcome FROM made SEMI JOIN forecasts USING ({FORECAST_KEY})
+    UNION ALL BY NAME
+    SELECT *, 'inserted' AS outcome FROM made ANTI JOIN forecasts USING ({FORECAST_KEY})
+    UNION ALL BY NAME
+    SELECT * REPLACE (coalesce(isfinite(y_pred), false) AS y_pred), 'kept' AS outcome
+    FROM {DISTINCT_FORECASTS} ANTI JOIN made USING ({FORECAST_KEY})"""
+
 LEGACY_ROWS_DUE = _rows_due(["gru", "lstm", "arima"], "base", "NULL::DOUBLE AS yhat_lo, NULL::DOUBLE AS yhat_hi")
 
 DIRECT_LINEAR_ROWS_DUE = _rows_due(["dlinear"], "base", where="h = 1")
