@@ -110,3 +110,19 @@ def test_every_stream_command_writes_its_output(run, warehouse, tmp_path):
     for line, output in outputs.items():
         run(line)
         assert not warehouse.spark.read.parquet(warehouse.path(output)).isEmpty(), line
+
+
+def test_two_consumers_a_replay_a_resumed_batch_and_the_inventory(run, warehouse, tmp_path):
+    land(tmp_path / "lines", numbered([*[f"A,{number},{day(number)}" for number in range(1, 10)], "A,10,10 Jan 2025"]))
+    land(tmp_path / "json", numbered([json.dumps({"pair": "A", "price": 90, "ts": "2025-01-09"})]))
+    (tmp_path / "bucket/2025/01/11").mkdir(parents=True)
+    (tmp_path / "bucket/2025/01/11/forecast_A_gru.csv").write_text("kst_date,pair,model,y_pred")
+
+    run(f"ingest --source {tmp_path}/lines --publish")
+    run(f"ingest --source {tmp_path}/json --json")
+    assert "applied" in run("replay") and "rates_json" in run("deliveries")
+    assert tuples(warehouse.daily_series().read(), "kst_date", "price")[-2:] == [(day(9), 90), (day(10), 10)]
+    assert run(f"resume --run-ts {day(11)}T00:07").count("made") == 3
+    run(f"adopt --objects {tmp_path}/bucket")
+    assert run(f"files --as-of {day(11)} --pair A").count("2025/01/11/") == 4
+    assert run("retention --as-of 2025-12-01").count("2025/01/11/") == 3

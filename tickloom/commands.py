@@ -13,7 +13,7 @@ from tickloom.functions.labels import BASE_MODELS, DEFAULT_MODEL, HORIZONS, STAN
 from tickloom.models import lengths, recurrent
 from tickloom.models.grid import pending_runs
 from tickloom.models.training import Training
-from tickloom.operators.archive import RETENTION_DAYS
+from tickloom.operators.archive import RETENTION_DAYS, archive_retention, list_archive, retention_status
 from tickloom.operators.common import for_pairs
 from tickloom.operators.health import RECENT_DAYS, model_freshness, show_forecasts
 from tickloom.operators.series import load_series
@@ -22,8 +22,10 @@ from tickloom.plans.catalog import catalog_counts, register_catalog
 from tickloom.plans.collection import collect_daily_quotes
 from tickloom.plans.health_report import check_health
 from tickloom.plans.maintenance import daily_maintenance
+from tickloom.plans.replay import replay_quarantine
 from tickloom.queries import all_queries
 from tickloom.sources.inputs import read_archive_objects, read_quote_files
+from tickloom.sources.shared_table import SharedTable
 from tickloom.sources.topics import Topic
 from tickloom.sources.warehouse import CORE_TABLES, Warehouse
 from tickloom.streaming import bars
@@ -47,12 +49,28 @@ def ingest(
     every: str | None = None,
     by_instant: bool = False,
     free_form: bool = False,
+    json: bool = False,
+    publish: bool = False,
 ) -> None:
-    """Stream tick lines into the rate table, and quarantine the invalid ones."""
-    name, key = ("rates_by_instant", ["ts"]) if by_instant else ("rates", schemas.RATE_KEY)
+    """Stream ticks into the rate table and quarantine the invalid ones. Give each topic a checkpoint of its own."""
+    rates, name = _rate_table(warehouse, by_instant)
+    if publish:
+        rates.start_following()
+    name += "_json" * json
     lines, progress = topic.open(warehouse.spark), checkpoint or warehouse.checkpoint(name)
-    stream = ingest_ticks(lines, warehouse.rates(name, key), warehouse.quarantine(name), progress, every, free_form)
-    stream.awaitTermination()
+    ingest_ticks(lines, rates, warehouse.quarantine(name), progress, every, free_form, json=json).awaitTermination()
+
+
+def replay(warehouse: Warehouse, by_instant: bool = False) -> Results:
+    """Store the quarantined lines that have a free-form time, unless a later tick has corrected them."""
+    rates, name = _rate_table(warehouse, by_instant)
+    lines = warehouse.report("replayed_lines", replay_quarantine(rates, warehouse.quarantine(name)))
+    return {"quarantined lines": lines.groupBy("outcome", "reason").count().orderBy("outcome", "reason")}
+
+
+def deliveries(warehouse: Warehouse, by_instant: bool = False) -> Results:
+    """Show which writers have had a turn at the rate table, newest first, and what each changed."""
+    return {"deliveries": _rate_table(warehouse, by_instant)[0].deliveries().orderBy("turn", ascending=False)}
 
 
 def closes(warehouse: Warehouse, topic: Topic, every: str | None = None, free_form: bool = False) -> None:
@@ -162,6 +180,14 @@ def forecast(
     return _outcome(run)
 
 
+def resume(
+    warehouse: Warehouse, run_ts: datetime, training: Training, pairs: Sequence[str] | None = None, archive: bool = True
+) -> Results:
+    """Finish a daily batch that was stopped, training only the runs that have not written."""
+    daily = warehouse.daily_series().read()
+    return _outcome(forecasting.resume_batch(warehouse, daily, run_ts, pairs, training, archive))
+
+
 def forecast_legacy(
     warehouse: Warehouse,
     run_ts: datetime,
@@ -275,7 +301,8 @@ def score(warehouse: Warehouse, objects: str | None = None) -> Results:
 
 def health(warehouse: Warehouse, as_of: date, pair: str | None = None, objects: str | None = None) -> Results:
     """Run the seven-section health check."""
-    report = check_health(warehouse, warehouse.forecasts().read(), _objects(warehouse, objects), as_of, pair)
+    listing = history.list_objects(warehouse, _existing(warehouse, objects, as_of), as_of, pair)
+    report = check_health(warehouse, warehouse.forecasts().read(), listing, as_of, pair)
     sections = {**report.sections, "summary": report.summary}
     return {name: rows.orderBy(*rows.columns) for name, rows in sections.items()}
 
@@ -301,8 +328,29 @@ def maintain(
     warehouse: Warehouse, as_of: date, days: int = RETENTION_DAYS, pair: str | None = None, objects: str | None = None
 ) -> Results:
     """Publish and export the daily closes, and list the archive's kept and expired objects."""
-    counts = daily_maintenance(warehouse, warehouse.rates().read(), _objects(warehouse, objects), as_of, days, pair)
-    return {"maintenance": counts}
+    listing = history.list_objects(warehouse, _existing(warehouse, objects))
+    return {"maintenance": daily_maintenance(warehouse, warehouse.rates().read(), listing, as_of, days, pair)}
+
+
+def adopt(warehouse: Warehouse, objects: str) -> None:
+    """Enter the files of an existing archive in the inventory, so that later reports need not list or open them."""
+    warehouse.inventory().adopt(_existing(warehouse, objects))
+
+
+def files(warehouse: Warehouse, as_of: date, pair: str | None = None, objects: str | None = None) -> Results:
+    """List one day's forecast files without opening them."""
+    listing = history.list_objects(warehouse, _existing(warehouse, objects, as_of), as_of, pair)
+    return {"forecast files": list_archive(listing, as_of, pair).orderBy("object_key")}
+
+
+def retention(warehouse: Warehouse, as_of: date, days: int = RETENTION_DAYS) -> Results:
+    """Show from the inventory what each day of the archive holds, and list the objects that have expired."""
+    entries = warehouse.inventory().read()
+    expired = warehouse.report("expired_objects", retention_status(entries, as_of, days).where("status = 'expired'"))
+    return {
+        "days": archive_retention(entries, as_of, days).orderBy("run_date"),
+        "expired objects": expired.orderBy("object_key"),
+    }
 
 
 def catalog(warehouse: Warehouse, database: str = "tickloom") -> Results:
@@ -345,17 +393,20 @@ def _collector_run(
     return run, files.where(files["run_id"] == run_id)
 
 
-def _existing(warehouse: Warehouse, folder: str | None) -> DataFrame | None:
-    return read_archive_objects(warehouse.spark, folder) if folder else None
+def _rate_table(warehouse: Warehouse, by_instant: bool) -> tuple[SharedTable, str]:
+    name, key = ("rates_by_instant", ["ts"]) if by_instant else ("rates", schemas.RATE_KEY)
+    return warehouse.rates(name, key), name
 
 
-def _objects(warehouse: Warehouse, folder: str | None) -> DataFrame:
-    return history.list_objects(warehouse, _existing(warehouse, folder))
+def _existing(warehouse: Warehouse, folder: str | None, day: date | None = None) -> DataFrame | None:
+    return read_archive_objects(warehouse.spark, folder, day) if folder else None
 
 
 COMMANDS = (
     load,
     ingest,
+    replay,
+    deliveries,
     closes,
     clean,
     publish,
@@ -368,6 +419,7 @@ COMMANDS = (
     compact,
     refresh,
     forecast,
+    resume,
     forecast_legacy,
     train,
     train_direct,
@@ -381,6 +433,9 @@ COMMANDS = (
     freshness,
     show,
     maintain,
+    adopt,
+    files,
+    retention,
     catalog,
     query,
 )

@@ -13,14 +13,28 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tickloom.queries import accuracy, archive, dashboard, forecasting, health, models, quotes, series, streams, ticks
+from tickloom.queries import (
+    accuracy,
+    archive,
+    dashboard,
+    forecasting,
+    health,
+    models,
+    quotes,
+    series,
+    streams,
+    ticks,
+    writers,
+)
+
+_MODULES = (ticks, streams, writers, quotes, archive, series, models, forecasting, dashboard, health, accuracy)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every query by its name."""
     return {
         name: function
-        for module in (ticks, streams, quotes, archive, series, models, forecasting, dashboard, health, accuracy)
+        for module in _MODULES
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

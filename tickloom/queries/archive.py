@@ -12,6 +12,8 @@ from tickloom.plans import history, maintenance, saving
 from tickloom.queries.snapshot import AS_OF, NEXT_RUN, new_warehouse
 from tickloom.session import cached
 from tickloom.sources.inputs import read_table
+from tickloom.sources.inventory import Inventory
+from tickloom.sources.warehouse import Warehouse
 
 
 def archive_forecasts(spark: SparkSession, data_dir: str, run_ts: datetime = NEXT_RUN) -> DataFrame:
@@ -31,9 +33,7 @@ def archive_and_score(spark: SparkSession, data_dir: str, run_ts: datetime = NEX
 def restore_rates(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Add the collected quotes to the existing archive, and restore missing rates from its unexpired files."""
     warehouse = new_warehouse(spark, data_dir, "rates")
-    runs, files = read_table(spark, data_dir, "collector_runs"), read_table(spark, data_dir, "quote_files")
-    with cached(quotes_with_fallback(runs, files)) as quotes:
-        warehouse.quote_archive().write(quotes)
+    _archive_quotes(warehouse, data_dir)
     return history.restore_rates(warehouse, as_of, read_table(spark, data_dir, "archive_objects"))
 
 
@@ -47,6 +47,30 @@ def archive_retention(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -
     return archive.archive_retention(read_table(spark, data_dir, "archive_objects"), as_of)
 
 
+def archive_inventory(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, run_ts: datetime = NEXT_RUN
+) -> DataFrame:
+    """Let the collector and the trainers add to the existing archive, and return the inventory of all its objects."""
+    entries = archive.retention_status(_filled_inventory(spark, data_dir, run_ts).read(), as_of)
+    return entries.select(
+        "object_key", "folder_date", "is_new", "modified_ts", "header", "n_rows", "size_bytes", "status"
+    )
+
+
+def inventory_of_day(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, run_ts: datetime = NEXT_RUN, pair: str | None = None
+) -> DataFrame:
+    """The forecast files of one day, old and new, with their rows, read from that day's folder of the inventory."""
+    entries = _filled_inventory(spark, data_dir, run_ts).read(as_of, pair)
+    return archive.list_archive(entries, as_of, pair, "is_new", "n_rows").drop("size_bytes")
+
+
+def expired_objects(spark: SparkSession, data_dir: str, as_of: date = AS_OF, run_ts: datetime = NEXT_RUN) -> DataFrame:
+    """The objects that the 180-day rule lets go, each aged by its own last write as the inventory has it."""
+    entries = archive.retention_status(_filled_inventory(spark, data_dir, run_ts).read(), as_of)
+    return entries.where("status = 'expired'").select("object_key", "is_new", "modified_ts", "age_days", "n_rows")
+
+
 def read_forecast_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived forecast files of all layouts as one typed history."""
     return archive.forecast_history(read_table(spark, data_dir, "archive_objects"))
@@ -69,3 +93,17 @@ def daily_maintenance(
     """Publish and export the daily closes, sort the archive into kept and expired objects, and count all four."""
     rates, objects = read_table(spark, data_dir, "rates"), read_table(spark, data_dir, "archive_objects")
     return maintenance.daily_maintenance(new_warehouse(spark, data_dir), rates, objects, as_of, days, pair)
+
+
+def _filled_inventory(spark: SparkSession, data_dir: str, run_ts: datetime) -> Inventory:
+    warehouse = new_warehouse(spark, data_dir)
+    warehouse.inventory().adopt(read_table(spark, data_dir, "archive_objects"))
+    _archive_quotes(warehouse, data_dir)
+    saving.archive_by_trainer(warehouse, read_table(spark, data_dir, "forecast_batches"), run_ts)
+    return warehouse.inventory()
+
+
+def _archive_quotes(warehouse: Warehouse, data_dir: str) -> None:
+    runs, files = (read_table(warehouse.spark, data_dir, name) for name in ("collector_runs", "quote_files"))
+    with cached(quotes_with_fallback(runs, files)) as quotes:
+        warehouse.quote_archive().write(quotes)

@@ -1,7 +1,7 @@
 """DuckDB statements of the queries in `archive`."""
 
 from tickloom.queries.forecasting_sql import NULLIFIED
-from tickloom.queries.quotes_sql import ARCHIVE_QUOTES
+from tickloom.queries.quotes_sql import ARCHIVE_QUOTES, ARCHIVED_RUNS
 from tickloom.queries.snapshot_sql import (
     AS_OF,
     DISTINCT_FORECASTS,
@@ -15,6 +15,7 @@ from tickloom.queries.snapshot_sql import (
 from tickloom.queries.ticks_sql import DAILY_LATEST, EXPORT_RECENT_DAILY
 
 _OBJECT_KEY = f"strftime({seoul_day('run_ts')}, '%Y/%m/%d/forecast_') || pair || '_' || model || '.csv'"
+_DATE_IN_KEY = "replace(regexp_extract(object_key, '^(..../../..)/', 1), '/', '-')"
 
 ARCHIVE_FORECASTS = f"""
     WITH winners AS (
@@ -24,10 +25,15 @@ ARCHIVE_FORECASTS = f"""
            if(layout = 'rounded', CAST(printf('%.6f', y_pred) AS DOUBLE), y_pred) AS y_pred
     FROM (SELECT *, unnest(['full', 'rounded', 'legacy']) AS layout FROM winners)"""
 
-LIST_ARCHIVE = """
-    SELECT object_key, regexp_extract(object_key, '(?s)^2025/10/15/forecast_(.*)_', 1) AS pair,
-           object_key[12:] AS file_name, size_bytes, modified_ts
-    FROM archive_objects WHERE regexp_matches(object_key, '(?s)^2025/10/15/forecast_.*_')"""
+
+def _files_of_today(objects: str, columns: str) -> str:
+    return f"""
+        SELECT object_key, regexp_extract(object_key, '(?s)^2025/10/15/forecast_(.*)_', 1) AS pair,
+               object_key[12:] AS file_name, {columns}
+        FROM {objects} WHERE regexp_matches(object_key, '(?s)^2025/10/15/forecast_.*_')"""
+
+
+LIST_ARCHIVE = _files_of_today("archive_objects", "size_bytes, modified_ts")
 
 ARCHIVE_RETENTION = rf"""
     SELECT run_date, CAST({AS_OF} - run_date AS INTEGER) AS age_days,
@@ -95,6 +101,34 @@ RESTORE_RATES = f"""
     WHERE ts IS NOT NULL AND pair <> '' AND line.price IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY ts, pair ORDER BY object_key DESC, line_no DESC) = 1"""
 
+# The size of a new object depends on how its numbers are spelled, so it is left null here.
+INVENTORY_ENTRIES = rf"""
+    WITH results AS (
+        SELECT *, {_OBJECT_KEY} AS object_key FROM {NULLIFIED}
+        QUALIFY batch_id = max(batch_id) OVER (PARTITION BY object_key)),
+    written AS (
+        SELECT object_key, run_ts AS modified_ts, count(*) AS n_rows,
+               CASE WHEN isfinite(y_true) IS NOT TRUE THEN 'kst_date,pair,model,y_pred'
+                    WHEN model LIKE 'dlinear%' THEN 'kst_date,pair,y_pred,model'
+                    ELSE 'kst_date,pair,model,y_true,y_pred' END AS header
+        FROM results GROUP BY ALL
+        UNION ALL
+        SELECT object_key, run_ts, count(*), 'ts_utc,pair,price' FROM ({ARCHIVED_RUNS}) GROUP BY ALL),
+    adopted AS (
+        SELECT *, lines[1] AS header, coalesce(len([line FOR line IN lines[2:] IF line <> '']), 0) AS n_rows
+        FROM (
+            SELECT *, regexp_split_to_array(if(object_key LIKE '%.csv', nullif(body, ''), NULL), '\r?\n') AS lines
+            FROM archive_objects ANTI JOIN written USING (object_key)))
+    SELECT object_key, {iso_date(_DATE_IN_KEY)} AS folder_date, is_new, modified_ts, header, n_rows, size_bytes,
+           if({seoul_day("modified_ts")} < {AS_OF} - 180, 'expired', 'kept') AS status
+    FROM (SELECT *, true AS is_new FROM written UNION ALL BY NAME SELECT *, false AS is_new FROM adopted)"""
+
+INVENTORY_OF_DAY = _files_of_today(f"({INVENTORY_ENTRIES})", "modified_ts, is_new, n_rows")
+
+EXPIRED_OBJECTS = f"""
+    SELECT object_key, is_new, modified_ts, CAST({AS_OF} - {seoul_day("modified_ts")} AS INTEGER) AS age_days, n_rows
+    FROM ({INVENTORY_ENTRIES}) WHERE status = 'expired'"""
+
 MISSING_UPLOADS = f"""
     SELECT pair, model, object_key, if(size_bytes IS NULL, 'absent', 'empty') AS problem, count(*) AS n_rows
     FROM (SELECT *, {_OBJECT_KEY} AS object_key FROM {DISTINCT_FORECASTS} WHERE {seoul_day("run_ts")} = {AS_OF})

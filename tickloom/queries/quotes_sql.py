@@ -57,16 +57,17 @@ COLLECTOR_HEALTH = f"""
     FROM collector_runs LEFT JOIN ({QUOTES_WITH_FALLBACK}) USING (run_id)
     GROUP BY run_id, run_ts"""
 
-ARCHIVE_QUOTES = f"""
-    SELECT strftime({seoul_clock("run_ts")}, '%Y/%m/%d/yf_daily_%H%M%S.csv') AS object_key, ts AS ts_utc, pair, price
+ARCHIVED_RUNS = f"""
+    SELECT *, strftime({seoul_clock("run_ts")}, '%Y/%m/%d/yf_daily_%H%M%S.csv') AS object_key
     FROM {_CHOSEN} WHERE price IS NOT NULL
     QUALIFY run_id = max(run_id) OVER (PARTITION BY object_key)"""
 
+ARCHIVE_QUOTES = f"SELECT object_key, ts AS ts_utc, pair, price FROM ({ARCHIVED_RUNS})"
+
+QUOTED_RATES = f"""SELECT ts, pair, {number("close_text", "DECIMAL(12, 6)")} AS price, run_id FROM {_CHOSEN}"""
+
 COLLECT_DAILY_QUOTES = f"""
     SELECT ts, pair, price
-    FROM (
-        SELECT * FROM rates
-        UNION ALL BY NAME
-        SELECT ts, pair, {number("close_text", "DECIMAL(12, 6)")} AS price, run_id FROM {_CHOSEN})
+    FROM (SELECT * FROM rates UNION ALL BY NAME {QUOTED_RATES})
     WHERE price IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY ts, pair ORDER BY run_id DESC NULLS LAST) = 1"""
