@@ -4,19 +4,25 @@ import random
 import re
 import string
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm import brute_force
-from tests.llm.corpus import documents, in_order, odd_rows, prose, read_rows, table
-from tickloom.llm import kneser_ney, quality, queries, word_ngrams
+from tests.llm.corpus import documents, in_order, long_text, odd_rows, prose, read_rows, table
+from tickloom.llm import key_totals, kneser_ney, quality, queries, word_chunks, word_ngrams
 
 COUNTS = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 TOKENS = 40
 
 
+def gibberish(rng: random.Random) -> str:
+    """Made up for the tests: prose with every lower-case letter replaced."""
+    return re.sub("[a-z]", lambda _: rng.choice(string.ascii_lowercase), prose(rng, 120))
+
+
 def test_counts_equal_brute_force_and_verdicts_agree_with_unseen_labels(spark, snapshot):
     rows = read_rows(snapshot, "documents", "doc_id", "text")
     found = queries.quality_verdicts(spark, snapshot).collect()
@@ -29,12 +35,43 @@ def test_counts_equal_brute_force_and_verdicts_agree_with_unseen_labels(spark, s
 
 
 def test_odd_rows_get_defined_counts(spark):
-    rows = odd_rows(10)
+    rows = [*odd_rows(10), (0, long_text())]
     docs = documents(spark, [(*row, None, None) for row in rows])
     docs = docs.withColumns({"kept": F.lit("x"), "N_WORDS": F.lit(-1)})
     assessed = quality.assess(docs, quality.fit(docs))
     assert in_order(assessed.select(COUNTS)) == in_order((key, *brute_force.quality_counts(text)) for key, text in rows)
-    assert assessed.where("kept = base_failed or max_perplexity is not null").isEmpty()
+    assert assessed.where("kept and base_failed or max_perplexity is null").isEmpty()
+    assert assessed.where("n_words between 50 and 100 and not kept").isEmpty()
+
+
+def test_gibberish_is_rejected_in_a_language_of_nine_texts(spark):
+    rng = random.Random(5)
+    rows = [(number, gibberish(rng) if number < 0 else prose(rng, 120), "small") for number in range(-3, 6)]
+    docs = documents(spark, rows + [(10 + number, prose(rng, 120)) for number in range(200)])
+    model = quality.fit(docs, reusable=False)
+    assert in_order(quality.drop_low_quality(docs, model)) == in_order(docs.where("doc_id >= 0"))
+    with pytest.raises(ValueError, match="only its own corpus"):
+        quality.assess(docs.limit(1), model)
+
+
+def test_bands_and_verdicts_follow_from_the_perplexities_and_spent_tables_are_released(spark):
+    rng, shared = random.Random(6), Path(spark.conf.get("spark.checkpoint.dir"))
+    texts = [gibberish(rng) if number % 4 == 0 else prose(rng, 60 + number) for number in range(90)]
+    docs = documents(spark, [(number, text, "ab"[number % 3 == 0]) for number, text in enumerate(texts)])
+    before = set(shared.iterdir())
+    found = quality.assess(docs, quality.fit(docs, reusable=False)).toPandas()
+    assert len(set(shared.iterdir()) - before) == 2 and not spark.catalog.listTables(pattern="scratch*")
+
+    in_band = True
+    for measure, has_lower_limit in (("perplexity", False), ("shape_perplexity", True)):
+        levels = np.log(found[measure]).round(3).groupby(found.lang)
+        lower, median, upper = (levels.transform("quantile", share) for share in (0.25, 0.5, 0.75))
+        size, pooled = levels.transform("size"), (upper - lower).sum() / (len(found) + 50)
+        reach = 2 * (size * (upper - lower) + 50 * pooled) / (size + 50)
+        low, high = np.exp(median) / np.maximum(np.exp(reach), 1.4), np.exp(median) * np.maximum(np.exp(reach), 2.5)
+        assert list(found[f"max_{measure}"]) == pytest.approx(list(high))
+        in_band &= found[measure].between(low * has_lower_limit, high)
+    assert list(found.kept) == list(in_band & ~found.base_failed) and 0 < found.kept.sum() < len(found)
 
 
 def test_each_language_has_its_own_band_which_copies_do_not_move(spark):
@@ -81,16 +118,11 @@ def test_the_lower_limit_also_holds_for_texts_with_many_kinds_of_token(spark):
 
 
 def test_gibberish_with_the_shapes_of_prose_is_rejected(spark):
-    # The gibberish is made up for the test: prose with every lower-case letter replaced.
     rng = random.Random(4)
-
-    def gibberish() -> str:
-        return re.sub("[a-z]", lambda _: rng.choice(string.ascii_lowercase), prose(rng, 120))
-
-    docs = documents(spark, [(n, gibberish() if n < 0 else prose(rng, 120)) for n in range(-20, 300)])
+    docs = documents(spark, [(n, gibberish(rng) if n < 0 else prose(rng, 120)) for n in range(-20, 300)])
     model = quality.fit(docs)
     assert in_order(quality.drop_low_quality(docs, model)) == in_order(docs.where("doc_id >= 0"))
-    unseen = documents(spark, [(1, prose(rng, 120)), (2, gibberish())])
+    unseen = documents(spark, [(1, prose(rng, 120)), (2, gibberish(rng))])
     assert [row.doc_id for row in quality.drop_low_quality(unseen, model).collect()] == [1]
 
 
@@ -141,10 +173,15 @@ def test_the_model_equals_the_textbook_formula(spark, sequences):
         assert after(model, *context) == pytest.approx(wanted)
 
 
-def test_word_perplexities_equal_the_textbook_formula_without_the_scored_text(spark, sequences):
+@pytest.mark.parametrize("at_scale", [False, True], ids=["direct", "waves_and_relays"])
+def test_word_perplexities_equal_the_textbook_formula_without_the_scored_text(spark, sequences, monkeypatch, at_scale):
+    limits = {word_chunks: {"CHUNK_BYTES": 3_000, "WAVE_TOKENS": 1_500}, key_totals: {"FAN_OUT": 3, "SHARD_KEYS": 400}}
+    for module, values in limits.items() if at_scale else ():
+        for name, value in values.items():
+            monkeypatch.setattr(module, name, value)
     rows = [(number, "en", " ".join(f"w{token}" for token in tokens)) for number, tokens in enumerate(sequences)]
     texts = table(spark, "text_id long, lang string, text string", rows)
-    found = dict(word_ngrams.perplexities(texts, word_ngrams.fit(texts, 3000, 3)).collect())
+    found = dict(word_ngrams.perplexities(texts, word_ngrams.fit(texts, 3)).collect())
     ended = [[*tokens, TOKENS] for tokens in sequences]
     whole = textbook_counts(ended)
     for number, tokens in enumerate(ended[:40]):
@@ -158,3 +195,12 @@ def test_rare_ngrams_and_all_the_mass_are_kept_beside_millions_of_tokens(spark,
     counts = textbook_counts([*sequences, [1] * 3])
     assert [len(shares.hashes) for shares in model.shares] == [len(counts[length]) for length in (1, 2, 3)]
     assert [after(model, *context).sum() for context in [(0, 0), (1, 1), (39, 2)]] == pytest.approx([1, 1, 1])
+
+
+def test_the_bytes_that_a_key_takes_stay_flat_from_forty_shards_to_300_000():
+    keys = np.unique(np.random.default_rng(0).integers(0, 2**64, 800_000, np.uint64))
+    for shards in (40, 500, 5_000, 300_000):
+        route = key_totals.Route.for_keys(shards * key_totals.SHARD_KEYS)
+        packets = key_totals.deal(0, keys, [np.ones(len(keys), int)], route.fan_out)
+        assert route.shards >= shards and route.hops <= 3 and len(packets["keys"]) <= key_totals.FAN_OUT
+        assert 5.5 < sum(map(len, packets["keys"] + packets["counts"])) / len(keys) < 6.2

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
 
@@ -49,6 +52,80 @@ def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(values))
 
 
+class Groups:
+    """Equal values among well-mixed 64-bit hashes. `order` sorts the hashes and keeps equal ones in their order."""
+
+    def __init__(self, hashes: np.ndarray) -> None:
+        # Sorting values is several times faster than sorting places, so each place rides in the low bits of its hash.
+        low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+        tagged = hashes & ~low_bits
+        tagged |= np.arange(len(hashes), dtype=np.uint64)
+        tagged.sort()
+        self._hashes, self.order = hashes, (tagged & low_bits).view(np.int64)
+        tagged |= low_bits
+        self._opens = np.ones(len(hashes), bool)
+        np.not_equal(tagged[1:], tagged[:-1], out=self._opens[1:])
+        alike = np.flatnonzero(~self._opens)
+        if (hashes.take(self.order.take(alike)) != hashes.take(self.order.take(alike - 1))).any():
+            self.order = self.order[np.argsort(hashes.take(self.order), kind="stable")]
+            self._opens[1:] = np.diff(hashes.take(self.order)) != 0
+
+    @cached_property
+    def firsts(self) -> np.ndarray:
+        """The place of each group's first member."""
+        return self.order.compress(self._opens)
+
+    @cached_property
+    def keys(self) -> np.ndarray:
+        """The distinct hashes in ascending order."""
+        return self._hashes.take(self.firsts)
+
+    @cached_property
+    def sizes(self) -> np.ndarray:
+        return np.diff(np.flatnonzero(self._opens), append=len(self._opens))
+
+    @cached_property
+    def numbers(self) -> np.ndarray:
+        """The group of each hash."""
+        numbers = np.empty(len(self.order), np.int32)
+        numbers[self.order] = np.cumsum(self._opens, dtype=np.int32) - 1
+        return numbers
+
+    def sums(self, rows: Iterable[np.ndarray]) -> np.ndarray:
+        """For each row of counts, one per hash, the sum of each group."""
+        lasts = np.cumsum(self.sizes) - 1
+        return np.diff([np.cumsum(row.take(self.order), dtype=np.int64).take(lasts) for row in rows], prepend=0)
+
+
+def narrowed(values: np.ndarray) -> np.ndarray:
+    """Non-negative integers in the smallest unsigned type that holds them."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))))
+
+
+def packed(*rows: np.ndarray) -> bytes:
+    """Equally long rows of non-negative integers, compressed with the bytes of equal weight together."""
+    rows = list(map(narrowed, rows))
+    planes = b"".join(row.view(np.uint8).reshape(-1, row.itemsize).T.copy() for row in rows)
+    header = len(rows[0]).to_bytes(4, "little") + bytes([len(rows), *[row.itemsize for row in rows]])
+    return header + pa.compress(planes, "zstd", asbytes=True)
+
+
+def unpacked(*pieces: bytes) -> list[np.ndarray]:
+    """The rows of one or more results of `packed`, end to end and `narrowed`."""
+    return [np.concatenate(row) for row in zip(*map(_rows, pieces))]
+
+
+def _rows(piece: bytes) -> Iterator[np.ndarray]:
+    length, widths = int.from_bytes(piece[:4], "little"), piece[5 : 5 + piece[4]]
+    planes = pa.decompress(memoryview(piece)[5 + len(widths) :], length * sum(widths), "zstd")
+    planes = iter(np.frombuffer(planes, np.uint8).reshape(sum(widths), length))
+    for width in widths:
+        row = np.empty((length, width), np.uint8)
+        for place in range(width):
+            row[:, place] = next(planes)
+        yield row.reshape(-1).view(f"<u{width}")
+
+
 def covered(starts: np.ndarray, width: int, size: int) -> np.ndarray:
     """Which of `size` places lie in a window of `width` that begins at one of `starts`."""
     mask = np.zeros(size, bool)

@@ -61,13 +61,30 @@ def map_shards(
     Shards are dealt evenly to at most `most_tasks` tasks, or to the configured shuffle partitions if those are more.
     A task takes its shards in turn, so `function` holds only one at a time.
     """
-    schema = arrow_schema(returns)
     tasks = min(shards, max(most_tasks, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    return map_groups(rows.repartitionById(tasks, "shard"), "shard", function, returns)
+
+
+def map_groups(rows: DataFrame, key: str, function: Callable[[pa.Table], Columns], returns: str) -> DataFrame:
+    """The rows that `function` makes of the rows of each `key`, whose size the caller bounds."""
+    schema = arrow_schema(returns)
+
+    def run(group: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([as_batch(function(group), schema)])
+
+    return rows.groupBy(key).applyInArrow(run, returns)
+
+
+def map_pairs(
+    left: DataFrame, right: DataFrame, key: str, function: Callable[[pa.Table, pa.Table], Columns], returns: str
+) -> DataFrame:
+    """Like `map_groups`, with the rows that two tables have for each `key`."""
+    schema = arrow_schema(returns)
 
-    def run(shard: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([as_batch(function(shard), schema)])
+    def run(first: pa.Table, second: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([as_batch(function(first, second), schema)])
 
-    return rows.repartitionById(tasks, "shard").groupBy("shard").applyInArrow(run, returns)
+    return left.groupBy(key).cogroup(right.groupBy(key)).applyInArrow(run, returns)
 
 
 def slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,6 @@ so lookups cannot collide.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -17,10 +16,12 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import buffer_of, find, mix, ranges, sums
 from tickloom.llm.batches import Columns, map_slices
-from tickloom.llm.tables import stage
+from tickloom.llm.tables import Scratch
 
 TOKEN_BITS = 15
 HIGHEST_ORDER = 4
+MOST_GRAMS = 2**23
+COUNTS = "gram long, n long"
 # The token that pads the context before a text; it is never predicted.
 START = 0
 # Two bytes per token.
@@ -76,18 +77,26 @@ def fit(sequences: DataFrame, token_count: int, order: int) -> KneserNey:
     Every counted n-gram is stored, so the model suits a small alphabet, which bounds their number. `word_ngrams` keeps
     the counts of an open vocabulary in shards.
     """
-    if not 1 <= order <= HIGHEST_ORDER or token_count > 2**TOKEN_BITS:
-        raise ValueError(f"the order is limited to {HIGHEST_ORDER} and the tokens to {2**TOKEN_BITS}")
-    count = partial(_count, order=order)
-    counts = map_slices(sequences.select("tokens"), count, "gram long, n long", TOKEN_SLICE_BYTES)
+
+    def count_slice(batch: pa.RecordBatch) -> Columns:
+        return count_ngrams(batch["tokens"], order)
+
+    return estimate(map_slices(sequences.select("tokens"), count_slice, COUNTS, TOKEN_SLICE_BYTES), token_count, order)
+
+
+def estimate(counts: DataFrame, token_count: int, order: int) -> KneserNey:
+    """The model of partial `COUNTS`. It is gathered in one place, so at most `MOST_GRAMS` n-grams may be possible."""
+    if not 1 <= order <= HIGHEST_ORDER or token_count > 2**TOKEN_BITS or token_count**order > MOST_GRAMS:
+        raise ValueError(f"{token_count} tokens at order {order} are too many for a model that is held whole")
     shares, leftovers = [], []
-    for length in range(order, 0, -1):
-        counts = stage(counts.groupBy("gram").agg(F.sum("n").alias("n")))
-        grams, share = _discounted_shares(counts)
-        contexts, inverse = np.unique(grams >> TOKEN_BITS, return_inverse=True)
-        shares.insert(0, HashArray.of(grams, share, absent=0.0))
-        leftovers.insert(0, HashArray.of(contexts, 1 - np.bincount(inverse, share), absent=1.0))
-        counts = _continuations(counts, length - 1)
+    with Scratch() as scratch:
+        for length in range(order, 0, -1):
+            counts = scratch.stage(counts.groupBy("gram").agg(F.sum("n").alias("n")))
+            grams, share = _discounted_shares(counts)
+            contexts, inverse = np.unique(grams >> TOKEN_BITS, return_inverse=True)
+            shares.insert(0, HashArray.of(grams, share, absent=0.0))
+            leftovers.insert(0, HashArray.of(contexts, 1 - np.bincount(inverse, share), absent=1.0))
+            counts = _continuations(counts, length - 1)
     return KneserNey(token_count, shares, leftovers)
 
 
@@ -110,8 +119,9 @@ def discounts(counts_of_counts: list[int]) -> tuple[float, ...]:
     return found if min(found) > 0 else _FALLBACK_DISCOUNTS
 
 
-def _count(batch: pa.RecordBatch, order: int) -> Columns:
-    grams, counts = np.unique(ngrams(batch["tokens"], order)[0], return_counts=True)
+def count_ngrams(sequences: pa.Array, order: int) -> Columns:
+    """The `COUNTS` of the n-grams of some sequences."""
+    grams, counts = np.unique(ngrams(sequences, order)[0], return_counts=True)
     return {"gram": grams, "n": counts}
 
 

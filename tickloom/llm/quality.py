@@ -10,8 +10,7 @@ from __future__ import annotations
 
 import math
 import string
-from dataclasses import dataclass, replace
-from functools import partial
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm import kneser_ney, near_copies, word_ngrams
-from tickloom.llm.arrays import covered, from_buffer, mix, runs, sums
-from tickloom.llm.batches import Columns, unused_name, with_results
-from tickloom.llm.kneser_ney import KneserNey
-from tickloom.llm.tables import stage, with_lookup
-from tickloom.llm.word_ngrams import WordModel
+from tickloom.llm.arrays import Groups, covered, from_buffer, lists, mix, offsets_of, sums
+from tickloom.llm.batches import Columns, unused_name
+from tickloom.llm.kneser_ney import KneserNey, count_ngrams
+from tickloom.llm.tables import Scratch, stage, with_lookup
+from tickloom.llm.word_chunks import END, Chunk, Corpus, encode
+from tickloom.llm.word_ngrams import COUNTED, Smoothing, WordModel, counted_texts
 from tickloom.llm.words import Words, text_or_empty, window_hashes
 
 SYMBOLS = b"#*$%&|<>"
@@ -43,22 +43,23 @@ _LENGTH_BOUNDS = (4, 7, 11, 20)
 _CLASS_OF_BYTE = np.array([[byte in members for members in _BYTE_CLASSES] + [True] for byte in range(256)]).argmax(1)
 _SHAPES = (len(_BYTE_CLASSES) + 1, len(_BYTE_CLASSES) + 1, len(_LENGTH_BOUNDS) + 1)
 
-_END = kneser_ney.START + 1
-_FIRST_SHAPE = _END + 1
+_FIRST_SHAPE = END + 1
 _TOKEN_COUNT = _FIRST_SHAPE + math.prod(_SHAPES)
+_SHAPE_ORDER = 3
 
-_SIGNALS = (
-    "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, shape_perplexity double"
-)
+_SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+# What a chunk keeps of each text. The first two identify its row, so that copies under other ids are no hot key.
+_PER_TEXT = {"id_hash": "long", "text_id": "long", "lang": "string", **dict.fromkeys(_SIGNALS, "long")}
 
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits of the base rules, the order of the models and the width of the bands.
+    """The limits of the base rules, the order of the word model and the width of the bands.
 
     A band reaches `band_spreads` interquartile ranges of log perplexity from its language's median, and at least a
-    factor of `lower_factor` down and `upper_factor` up: prose has a long tail only upward. A language with fewer than
-    `band_documents` distinct texts has no band.
+    factor of `lower_factor` down and `upper_factor` up: prose has a long tail only upward. A few junk texts can stretch
+    the range of a small language at will, so each range is averaged with that of all languages as if `prior_texts`
+    further texts had that one.
     """
 
     min_words: int = 50
@@ -67,35 +68,42 @@ class QualityRules:
     band_spreads: float = 2.0
     lower_factor: float = 1.4
     upper_factor: float = 2.5
-    band_documents: int = 10
+    prior_texts: int = 50
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """What `fit` learns: the n-gram models of words and of shapes, and the bands of each language."""
+    """What `fit` learns: the n-gram models of words and of shapes, and the bands of each language.
+
+    `other_limits` are the loosest of all bands, and hold for a language that has no text to draw its own from.
+    """
 
     rules: QualityRules
     words: WordModel
     shapes: KneserNey
     bands: DataFrame
-    # The fitted table and its (text_id, perplexity), which `assess` need not compute again.
+    other_limits: dict[str, float | None]
+    # The fitted table and the measures of its rows, which `assess` need not compute again.
     docs: DataFrame
-    scores: DataFrame
+    measures: DataFrame
 
 
-def fit(docs: DataFrame, rules: QualityRules = QualityRules()) -> QualityModel:
-    """Learn from all of `docs` (text, lang). A group of exact or near copies counts once in n-grams and bands."""
-    texts, returns = _texts(docs), "n_words long, tokens binary, sketch array<long>"
-    sequences = stage(with_results(texts, _tokenise, {"text": F.col("text")}, returns).drop("text").distinct())
-    counted = stage(near_copies.representatives(sequences))
-    sequences = sequences.join(counted, "text_id", "left_semi")
-    shapes = kneser_ney.fit(sequences, _TOKEN_COUNT, rules.order)
+def fit(docs: DataFrame, rules: QualityRules = QualityRules(), reusable: bool = True) -> QualityModel:
+    """Learn from all of `docs` (doc_id, text, lang). A group of exact or near copies counts once in n-grams and bands.
 
-    tokens = sequences.agg(F.sum(F.col("n_words") + 1)).first()[0] or 0
-    words = word_ngrams.fit(texts.join(counted, "text_id", "left_semi").distinct(), tokens, rules.order)
-    scores = word_ngrams.perplexities(texts, words)
-    bands = _bands(sequences.where(F.col("n_words") >= rules.min_words), shapes, scores, rules)
-    return QualityModel(rules, words, shapes, stage(bands), docs, scores)
+    A model that is not `reusable` gives the same verdicts on this very DataFrame, and on no other. It lets go of each
+    range of its n-grams once that has answered, and so needs a fraction of the disk.
+    """
+    with Scratch() as scratch:
+        corpus = _corpus(docs, scratch)
+        corpus.add_notes(COUNTED, _one_of_each_group(corpus.chunks("sketch")))
+        shape_counts = corpus.map(_count_shapes, [COUNTED], kneser_ney.COUNTS, "tags")
+        shapes = kneser_ney.estimate(shape_counts, _TOKEN_COUNT, _SHAPE_ORDER)
+        words = word_ngrams.count(corpus, rules.order, keep=reusable)
+        measures = _measures(corpus, words.smoothing, shapes)
+    bands = stage(_bands(measures.where(F.col("counted") & (F.col("n_words") >= rules.min_words)), rules))
+    loosest = bands.agg(*[F.expr(f"{name[:3]}({name})").alias(name) for name in bands.columns if name != "lang"])
+    return QualityModel(rules, words, shapes, bands, loosest.first().asDict(), docs, measures)
 
 
 def assess(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -105,56 +113,91 @@ def assess(docs: DataFrame, model: QualityModel) -> DataFrame:
     - n_symbols, the characters among `#*$%&|<>`;
     - n_dup_lines, the lines with a word that equal an earlier line;
     - n_repeat_words, the words in three-word windows that occur more than once in the text;
-    - perplexity, that of the words, and the language's max_perplexity, which is null where it has no band;
+    - perplexity, that of the words, and the language's max_perplexity;
     - shape_perplexity, that of the words' shapes, and likewise min_shape_perplexity and max_shape_perplexity;
     - base_failed, for too few words or too many repeated ones;
-    - kept, for documents that pass the base rules and lie in both bands, ends included, or have none.
+    - kept, for documents that pass the base rules and lie in both bands, ends included.
 
-    A null text is empty and so fails the base rules. A null language is a language of its own. Every row is assessed by
-    itself, so repeated rows get the same verdict.
+    A null text is empty and so fails the base rules. A null language is a language of its own. Repeated rows get the
+    same verdict, and an empty table gives no rows. A model that has seen no text of `min_words` words has null limits
+    and keeps nothing. A long text is read whole, in about 40 times its bytes of memory.
     """
-    scores = model.scores if docs is model.docs else word_ngrams.perplexities(_texts(docs), model.words)
-    key, score = unused_name(), unused_name()
-    measured = with_results(docs, partial(_signals, shapes=model.shapes), {"text": text_or_empty("text")}, _SIGNALS)
-    measured = measured.withColumn(key, _text_id()).join(scores.toDF(key, score), key, "left")
-    measured = measured.withColumn("perplexity", F.col(score)).drop(key, score)
-    n_words, rules = F.col("n_words"), model.rules
-    base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
-    usual_shapes = F.col("shape_perplexity").between(F.col("min_shape_perplexity"), F.col("max_shape_perplexity"))
-    in_band = F.coalesce(usual_shapes & (F.col("perplexity") <= F.col("max_perplexity")), F.lit(True))
-    verdicts = {"base_failed": base_failed, "kept": ~base_failed & in_band}
-    return with_lookup(measured, model.bands, "lang").withColumns(verdicts)
+    verdicts, key, found = _verdicts(docs, model), unused_name(), unused_name()
+    results = [name for name in verdicts.columns if name not in ("id_hash", "text_id", "lang")]
+    packed = verdicts.select(F.array(*_row_key()).alias(key), F.struct(*results).alias(found))
+    joined = docs.withColumn(key, F.array(*_row_key().values())).join(packed, key, "left")
+    return joined.withColumns({name: F.col(found)[name] for name in results}).drop(key, found)
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """The rows of `docs` that `assess` keeps, unchanged."""
-    packed = docs.select("doc_id", "text", "lang", F.struct("*").alias("row"))
-    model = replace(model, docs=packed) if docs is model.docs else model
-    return assess(packed, model).where("kept").select("row.*")
+    key = unused_name()
+    rejected = stage(_verdicts(docs, model).where("NOT kept").select(F.array(*_row_key()).alias(key)))
+    return docs.join(rejected, F.col(key) == F.array(*_row_key().values()), "left_anti")
 
 
-def _text_id() -> Column:
-    return F.xxhash64(F.xxhash64("lang"), text_or_empty("text"))
+def _row_key() -> dict[str, Column]:
+    return {"id_hash": F.xxhash64("doc_id"), "text_id": F.xxhash64(F.xxhash64("lang"), text_or_empty("text"))}
 
 
-def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(_text_id().alias("text_id"), "lang", text_or_empty("text").alias("text"))
+def _corpus(docs: DataFrame, scratch: Scratch) -> Corpus:
+    derived = _row_key() | {"language": F.xxhash64("lang"), "text": text_or_empty("text")}
+    texts = docs.select("doc_id", "lang", "text").withColumns(derived).drop("doc_id")
+    columns = ", ".join(f"{name} array<{kind}>" for name, kind in _PER_TEXT.items())
+    return Corpus(texts, _tokenise, scratch, columns, "sketch array<array<long>>")
 
 
-def _bands(sequences: DataFrame, shapes: KneserNey, scores: DataFrame, rules: QualityRules) -> DataFrame:
-    """Quartiles come from a histogram in steps of a thousandth, which is small however large a language is."""
+def _one_of_each_group(chunks: DataFrame) -> DataFrame:
+    """Per chunk, the places of the texts that stand for their group of copies."""
+    texts = chunks.select("sender", F.posexplode(F.arrays_zip("text_id", "lang", "sketch"))).select("*", "col.*")
+    chosen = texts.join(near_copies.representatives(texts), "text_id", "left_semi")
+    single = chosen.groupBy("text_id").agg(F.min(F.struct("sender", "pos")).alias("at"))
+    return single.groupBy("at.sender").agg(F.collect_list("at.pos").alias("counted"))
+
+
+def _measures(corpus: Corpus, words: Smoothing, shapes: KneserNey) -> DataFrame:
+    """One row per distinct row of the corpus, with its counts and perplexities."""
+
+    def measure(chunk: Chunk) -> Columns:
+        return {name: chunk.row[name][0].values for name in _PER_TEXT} | {
+            "counted": counted_texts(chunk),
+            "perplexity": words.perplexities(chunk),
+            "shape_perplexity": shapes.perplexities(_shape_sequences(chunk)),
+        }
+
+    found = {"counted": "boolean", "perplexity": "double", "shape_perplexity": "double"}
+    returns = ", ".join(f"{name} {kind}" for name, kind in (_PER_TEXT | found).items())
+    rows = corpus.map(measure, [COUNTED, *words.parts], returns, "tags", *_PER_TEXT)
+    return stage(rows.groupBy(*_PER_TEXT).agg(*[F.max(name).alias(name) for name in found]))
+
+
+def _verdicts(docs: DataFrame, model: QualityModel) -> DataFrame:
+    measures = model.measures
+    if docs is not model.docs:
+        with Scratch() as scratch:
+            corpus = _corpus(docs, scratch)
+            word_ngrams.look_up(corpus, model.words)
+            measures = _measures(corpus, model.words.smoothing, model.shapes)
+    limits = {name: F.coalesce(name, F.lit(limit)) for name, limit in model.other_limits.items()}
+    n_words, rules = F.col("n_words"), model.rules
+    base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
+    usual_shapes = F.col("shape_perplexity").between(F.col("min_shape_perplexity"), F.col("max_shape_perplexity"))
+    in_band = (usual_shapes & (F.col("perplexity") <= F.col("max_perplexity"))).eqNullSafe(True)
+    banded = with_lookup(measures.drop("counted"), model.bands, "lang", spread_by="id_hash").withColumns(limits)
+    return banded.withColumns({"base_failed": base_failed, "kept": ~base_failed & in_band})
 
-    def score(batch: pa.RecordBatch) -> Columns:
-        return {"shape_perplexity": shapes.perplexities(batch["tokens"])}
 
-    inputs, measures = {"tokens": F.col("tokens")}, ["perplexity", "shape_perplexity"]
-    scored = with_results(sequences, score, inputs, "shape_perplexity double", kneser_ney.TOKEN_SLICE_BYTES)
-    scored = scored.join(scores, "text_id").unpivot("lang", measures, "measure", "value")
+def _bands(measures: DataFrame, rules: QualityRules) -> DataFrame:
+    """Quartiles come from a histogram in steps of a thousandth, which is small however large a language is."""
+    scored = measures.unpivot("lang", ["perplexity", "shape_perplexity"], "measure", "value")
     histogram = scored.groupBy("lang", "measure", F.round(F.log("value"), 3).alias("level")).count()
     quartiles = F.percentile("level", [0.25, 0.5, 0.75], F.col("count")).alias("quartiles")
-    spreads = histogram.groupBy("lang", "measure").agg(quartiles, F.sum("count").alias("documents"))
+    spreads = histogram.groupBy("lang", "measure").agg(quartiles, F.sum("count").alias("texts"))
     lower, median, upper = (F.col("quartiles")[place] for place in range(3))
-    reach = rules.band_spreads * (upper - lower)
+    texts, prior = F.col("texts"), rules.prior_texts
+    # In a small corpus the pooled range is as unsure as a language's own, and leans toward zero in the same way.
+    pooled = spreads.groupBy("measure").agg((F.sum(texts * (upper - lower)) / (F.sum(texts) + prior)).alias("pooled"))
+    reach = rules.band_spreads * (texts * (upper - lower) + prior * F.col("pooled")) / (texts + prior)
     down, up = (F.greatest(reach, F.lit(math.log(factor))) for factor in (rules.lower_factor, rules.upper_factor))
     limits = [
         F.max(F.when(F.col("measure") == measure, F.exp(level))).alias(f"{end}_{measure}")
@@ -164,37 +207,35 @@ def _bands(sequences: DataFrame, shapes: KneserNey, scores: DataFrame, rules: Qu
             ("max", "shape_perplexity", median + up),
         )
     ]
-    return spreads.where(F.col("documents") >= rules.band_documents).groupBy("lang").agg(*limits)
+    return spreads.join(pooled, "measure").groupBy("lang").agg(*limits)
 
 
 def _tokenise(batch: pa.RecordBatch) -> Columns:
-    words = Words(batch["text"])
-    return {"n_words": words.counts, "tokens": _tokens(words), "sketch": near_copies.sketches(words, words.hashes())}
-
-
-def _tokens(words: Words) -> pa.Array:
-    """Each text as 16-bit tokens: the shape of each word, then an end."""
-    first, last = _CLASS_OF_BYTE[words.data[words.starts]], _CLASS_OF_BYTE[words.data[words.ends - 1]]
-    shapes = np.ravel_multi_index((first, last, np.searchsorted(_LENGTH_BOUNDS, words.ends - words.starts)), _SHAPES)
-    tokens = (_FIRST_SHAPE + shapes).astype("<u2")
-    offsets = words.offsets + np.arange(len(words.offsets))
-    return from_buffer(pa.binary(), np.insert(tokens, words.offsets[1:], _END), 2 * offsets)
-
-
-def _signals(batch: pa.RecordBatch, shapes: KneserNey) -> Columns:
     texts = batch["text"]
     words = Words(texts)
-    hashes = words.hashes()
-    tokens = _tokens(words)
-    white_space = pc.binary_length(texts).to_numpy() - sums(words.ends - words.starts, words.offsets)
-    return {
+    hashes, lengths = words.hashes(), words.ends - words.starts
+    white_space = pc.binary_length(texts).to_numpy() - sums(lengths, words.offsets)
+    per_text = {name: batch[name] for name in ("id_hash", "text_id", "lang")} | {
         "n_words": words.counts,
         "word_chars": pc.utf8_length(texts).to_numpy() - white_space,
         "n_symbols": np.diff(np.searchsorted(np.flatnonzero(words.bytes_among(SYMBOLS)), words.text_starts)),
-        "n_dup_lines": [_duplicate_lines(text) for text in texts.cast(pa.binary()).to_pylist()],
+        "n_dup_lines": np.array([_duplicate_lines(text) for text in texts.cast(pa.binary()).to_pylist()]),
         "n_repeat_words": _repeated_words(words, hashes),
-        "shape_perplexity": shapes.perplexities(tokens),
+        "sketch": near_copies.sketches(words, hashes),
     }
+    first, last = _CLASS_OF_BYTE[words.data[words.starts]], _CLASS_OF_BYTE[words.data[words.ends - 1]]
+    shapes = _FIRST_SHAPE + np.ravel_multi_index((first, last, np.searchsorted(_LENGTH_BOUNDS, lengths)), _SHAPES)
+    chunk = encode(words, hashes, batch["language"].to_numpy(), shapes)
+    return chunk | {name: lists([0, len(batch)], values) for name, values in per_text.items()}
+
+
+def _shape_sequences(chunk: Chunk) -> pa.Array:
+    """Each text as 16-bit tokens: the shape of each word, then an end."""
+    return from_buffer(pa.binary(), np.delete(chunk.tags(), chunk.starts), 2 * offsets_of(chunk.lengths - 1))
+
+
+def _count_shapes(chunk: Chunk) -> Columns:
+    return count_ngrams(_shape_sequences(chunk).filter(counted_texts(chunk)), _SHAPE_ORDER)
 
 
 def _duplicate_lines(text: bytes) -> int:
@@ -204,7 +245,6 @@ def _duplicate_lines(text: bytes) -> int:
 
 def _repeated_words(words: Words, hashes: np.ndarray) -> np.ndarray:
     starts = words.window_starts(REPEAT_WINDOW)
-    keys = window_hashes(hashes, starts, REPEAT_WINDOW) + mix(words.rows()[starts])
-    order = np.argsort(keys)
-    sizes = runs(keys[order])[1]
-    return sums(covered(starts[order[np.repeat(sizes > 1, sizes)]], REPEAT_WINDOW, len(words)), words.offsets)
+    windows = Groups(window_hashes(hashes, starts, REPEAT_WINDOW) + mix(words.rows()[starts]))
+    repeated = starts[windows.order[np.repeat(windows.sizes > 1, windows.sizes)]]
+    return sums(covered(repeated, REPEAT_WINDOW, len(words)), words.offsets)

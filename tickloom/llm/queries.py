@@ -87,7 +87,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's repetition and symbol counts, its perplexity, and whether the quality rules keep it."""
     docs = read_table(spark, data_dir)
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
-    return quality.assess(docs, quality.fit(docs)).select("doc_id", *counts, "base_failed", "kept", "perplexity")
+    assessed = quality.assess(docs, quality.fit(docs, reusable=False))
+    return assessed.select("doc_id", *counts, "base_failed", "kept", "perplexity")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

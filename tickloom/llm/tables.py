@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+import re
 import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,8 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Staged rows can hold megabytes each, so the writer checks its row groups from the first row on.
 _STAGE_OPTIONS = {"compression": "zstd", "parquet.block.size": 2**24, "parquet.page.size.row.check.min": 1}
+# For values that are large and compressed already.
+_AS_THEY_ARE = {"compression": "none", "parquet.enable.dictionary": "false"}
 # Clusters may switch off the marker that Spark itself leaves.
 _FINISHED = "_FINISHED"
 
@@ -43,6 +47,31 @@ def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@dataclass(frozen=True)
+class BucketedTable:
+    """A table that is read already partitioned by its key. It has a subfolder for each value of its column `part`."""
+
+    spark: SparkSession
+    name: str
+    folder: Location
+
+    def read(self, *parts: str) -> DataFrame:
+        return self.spark.table(self.name).where(F.col("part").isin(*parts))
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows by their columns' names. Columns that they lack are null."""
+        columns = [name if name in rows.columns else F.lit(None) for name in self.spark.table(self.name).columns]
+        with _releasing_shuffles(self.spark):
+            rows.select(columns).write.insertInto(self.name)
+
+    @contextmanager
+    def temporary_part(self, part: str) -> Iterator[None]:
+        """A new part, whose rows go when the block ends."""
+        with self.folder.temporary_folder(f"part={part}"):
+            yield
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION (part = '{part}')")
+
+
 class Scratch(ExitStack):
     """Staged tables that last for a `with` block, or until they are released. Only these tables are ever removed."""
 
@@ -57,6 +86,18 @@ class Scratch(ExitStack):
         self._folders[table] = life
         return table
 
+    def bucketed(self, spark: SparkSession, columns: str, key: str, buckets: int) -> BucketedTable:
+        """An empty table. Spark keeps bucketing in the catalog, so it has a name in the current database meanwhile."""
+        folder = self.enter_context(Location(spark, shared_folder(spark)).temporary_folder())
+        name, location = f"scratch{unused_name()}", re.sub(r"(['\\])", r"\\\1", folder.qualified())
+        options = ", ".join(f"'{option}' = '{value}'" for option, value in (_STAGE_OPTIONS | _AS_THEY_ARE).items())
+        spark.sql(
+            f"CREATE TABLE {name} ({columns}, part string) USING parquet OPTIONS ({options}) PARTITIONED BY (part) "
+            f"CLUSTERED BY ({key}) INTO {buckets} BUCKETS LOCATION '{location}'"
+        )
+        self.callback(spark.sql, f"DROP TABLE {name}")
+        return BucketedTable(spark, name, folder)
+
     def release(self, *tables: DataFrame) -> None:
         for table in tables:
             self._folders.pop(table).close()
@@ -97,7 +138,9 @@ def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
     return rows.where(draw < 2 * limit / max(rows.count(), 1)).distinct().orderBy(draw).limit(limit)
 
 
-def with_lookup(rows: DataFrame, lookup: DataFrame, key: str, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+def with_lookup(
+    rows: DataFrame, lookup: DataFrame, key: str, broadcast_bytes: int = BROADCAST_BYTES, spread_by: str = "doc_id"
+) -> DataFrame:
     """`rows` with the other columns of `lookup`, which has one narrow row per text `key`. Null matches null.
 
     The lookup is measured, so it should be cheap to read. A small one is broadcast. A large one is joined under salts,
@@ -111,7 +154,7 @@ def with_lookup(rows: DataFrame, lookup: DataFrame, key: str, broadcast_bytes: i
         joined = rows.join(F.broadcast(packed), matches, "left")
     else:
         salted = packed.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-        joined = rows.join(salted, matches & (F.col(salt) == shard_of(_SALTS, "doc_id")), "left")
+        joined = rows.join(salted, matches & (F.col(salt) == shard_of(_SALTS, spread_by)), "left")
     return joined.withColumns({name: F.col(found)[name] for name in lookup.columns if name != key}).drop(found, salt)
 
 

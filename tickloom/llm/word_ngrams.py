@@ -1,7 +1,9 @@
 """A modified Kneser-Ney model of all the words of each language, kept in sorted hash arrays that stay in Spark.
 
-An n-gram is a row of 64-bit hashes: its language, then its tokens from the oldest on. The hash of that row decides its
-shard, so neither a large language nor a frequent word makes a hot one. Arrays travel as one binary value per shard.
+N-grams are counted from the longest down. Each chunk sends the hashes of its n-grams with its counts, and gets back the
+counts of the whole corpus, which is all that it needs to score its texts. The first chunk that has an n-gram then
+speaks for it one length down, to its ending and to its context. Shards are ranges of n-gram hashes, so neither a large
+language nor a frequent word makes a hot one.
 
 A text is scored with its own n-grams taken out of the counts. Otherwise the model would know each of its words, and
 gibberish, whose contexts have one continuation each, would be the most predictable text of all.
@@ -10,248 +12,224 @@ gibberish, whose contexts have one continuation each, would be the most predicta
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm import kneser_ney
-from tickloom.llm.arrays import GOLDEN, find, from_buffer, mix, offsets_of, ranges, runs
-from tickloom.llm.batches import MOST_TASKS, Columns, arrow_schema, as_batch, map_shards, map_slices
-from tickloom.llm.tables import shard_count, stage
+from tickloom.llm import key_totals, kneser_ney
+from tickloom.llm.arrays import Groups, flattened, lists, offsets_of, ranges, runs, sums
+from tickloom.llm.batches import Columns
+from tickloom.llm.key_totals import Route, Wave
+from tickloom.llm.tables import Scratch, stage
+from tickloom.llm.word_chunks import Chunk, Corpus, encode
 from tickloom.llm.words import Words
 
-_START, _END = 0, 1
-_SHARD_TOKENS = 500_000
-_CHUNK_BYTES = 2 * 2**20
-_CHUNKS_PER_TASK = 4
-# Discounts are multiples of this, so their sums do not depend on the order in which tasks deliver them.
-_DISCOUNT_STEP = 2.0**-20
-# `counts` has three numbers per n-gram: its count and, for it as a context, the total count and the total discount.
-_PIECES = "shard int, grams binary, counts binary"
-_SHARDS = f"{_PIECES}, counts_of_counts array<long>"
+# The part of a chunk's notes that lists the texts to count.
+COUNTED = "counted"
 
+# The most waves for n-grams of length 0, 1 and more. They trade time for disk and change no result.
+_WAVES = (1, 3, 4)
+# Texts are scored in blocks of about this many tokens, whose arrays fit the processor's cache.
+_BLOCK_TOKENS = 2**14
 
-@dataclass(frozen=True)
-class WordModel:
-    """From length zero upward: the shards of n-grams in the order of their hashes, and the discounts by count."""
-
-    tables: list[DataFrame]
-    discounts: list[np.ndarray]
-    shards: int
-    vocabulary_size: int
-
-
-def fit(texts: DataFrame, tokens: int, order: int) -> WordModel:
-    """Count every n-gram of `texts` (lang, text). The number of their `tokens` sets only the number of shards."""
-    shards = shard_count(texts, tokens, _SHARD_TOKENS)
-    count = partial(_count, order=order, shards=shards)
-    pieces = map_slices(texts.select(_language(), "text"), count, _PIECES, _CHUNK_BYTES)
-    tables, discounts, sizes = [], [], []
-    for length in range(order, -1, -1):
-        table = stage(map_shards(pieces, partial(_merge, length=length), _SHARDS, shards))
-        seen = [n or 0 for n in table.agg(*[F.sum(F.col("counts_of_counts")[k]) for k in range(1, 6)]).first()]
-        discount = np.ceil(np.array([0, *kneser_ney.discounts(seen[:4])]) / _DISCOUNT_STEP) * _DISCOUNT_STEP
-        tables, discounts, sizes = [table, *tables], [discount, *discounts], [sum(seen), *sizes]
-        shorten = partial(_shorten, length=length, discount=discount, shards=shards)
-        pieces = map_slices(table.select("grams", "counts"), shorten, _PIECES, size=1)
-    return WordModel(tables, discounts, shards, sizes[1])
-
-
-def perplexities(texts: DataFrame, model: WordModel) -> DataFrame:
-    """(text_id, perplexity) for each distinct text_id of `texts` (text_id, lang, text).
-
-    A text's n-grams are taken out as far as the model has them, so a copy is not predicted by its counted original.
-    The unseen words count as one further word beside those of all languages.
-    """
-    shards, discounts, floor = model.shards, model.discounts, 1 / (model.vocabulary_size + 1)
-    returns = "text_ids binary, languages binary, lengths binary, tokens binary"
-    chunks = map_slices(texts.select("text_id", _language(), "text"), _chunk, returns, _CHUNK_BYTES)
-    chunks = stage(chunks.withColumn("chunk", F.monotonically_increasing_id()))
-
-    ask = partial(_ask, order=len(discounts) - 1, shards=shards)
-    questions = map_slices(chunks, ask, "shard int, chunk long, length int, hashes binary", size=1)
-    tables = [t.select("shard", F.lit(n).alias("length"), "grams", "counts") for n, t in enumerate(model.tables)]
-    returns = "chunk long, shard int, length int, counts binary"
-    answers = _paired(questions, reduce(DataFrame.union, tables), "shard", shards, _answer, returns)
-
-    score = partial(_score, discounts=discounts, floor=floor)
-    tasks = shard_count(chunks, chunks.count(), _CHUNKS_PER_TASK)
-    scores = _paired(chunks, answers, "chunk", tasks, score, "text_id long, perplexity double")
-    return stage(scores.dropDuplicates(["text_id"]))
-
-
-def _language() -> Column:
-    return F.xxhash64("lang").alias("language")
 
+class _Level(NamedTuple):
+    """The `numbers` of the n-grams that end at some tokens. By number: their counts, and as contexts the total count
+    of what follows them and the total of its discounts."""
 
-def _paired(left: DataFrame, right: DataFrame, key: str, tasks: int, function, returns: str) -> DataFrame:
-    """The rows that `function` makes of the two tables' rows for each value of `key`, one value at a time."""
-    schema = arrow_schema(returns)
+    numbers: np.ndarray
+    counts: np.ndarray
+    totals: np.ndarray | None = None
+    freed: np.ndarray | None = None
 
-    def run(first: pa.Table, second: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([as_batch(function(first, second), schema)])
 
-    left, right = (rows.repartition(min(tasks, MOST_TASKS), key).groupBy(key) for rows in (left, right))
-    return left.cogroup(right).applyInArrow(run, returns)
-
-
-def _packed(values: np.ndarray) -> bytes:
-    return values.nbytes.to_bytes(8, "little") + pa.compress(values.tobytes(), "zstd", asbytes=True)
-
-
-def _unpacked(column: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
-    parts = (pa.decompress(part[8:], int.from_bytes(part[:8], "little"), "zstd") for part in column.to_pylist())
-    return np.frombuffer(b"".join(parts), kind)
-
-
-def _entries(rows: pa.Table | pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray]:
-    return _unpacked(rows["grams"], np.uint64).reshape(-1, length + 1), _unpacked(rows["counts"], float).reshape(-1, 3)
-
-
-def _tokenised(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The language and the length of each text, and all tokens: for each text a start, its words and an end."""
-    words = Words(batch["text"])
-    tokens = np.full(len(words) + 2 * len(batch), _END, np.uint64)
-    tokens[offsets_of(words.counts + 2)[:-1]] = _START
-    tokens[np.arange(len(words)) + 2 * words.rows() + 1] = words.hashes()
-    return batch["language"].to_numpy(), words.counts + 2, tokens.view(np.int64)
+@dataclass(frozen=True)
+class Smoothing:
+    """From length 1 upward, the discounts for counts of 0, 1, 2 and more; and the number of distinct words."""
 
+    discounts: list[np.ndarray]
+    vocabulary_size: int
 
-def _chunk(batch: pa.RecordBatch) -> Columns:
-    arrays = batch["text_id"].to_numpy(), *_tokenised(batch)
-    return {name: [_packed(values)] for name, values in zip(("text_ids", "languages", "lengths", "tokens"), arrays)}
+    @property
+    def parts(self) -> list[str]:
+        """The parts of a chunk's notes that `perplexities` reads."""
+        return list(map(_part, range(len(self.discounts) + 1)))
+
+    def perplexities(self, chunk: Chunk) -> np.ndarray:
+        """The perplexity of each text of a chunk.
+
+        A text's n-grams are taken out as far as the model has them, so a copy is not predicted by its counted original.
+        The unseen words count as one further word beside those of all languages.
+        """
+        levels, losses = [self._level(chunk, length) for length in range(len(self.discounts) + 1)], []
+        for first, count in zip(*runs(chunk.starts // _BLOCK_TOKENS)):
+            lengths = chunk.lengths[first : first + count]
+            block = slice(chunk.starts[first], chunk.starts[first] + lengths.sum())
+            losses.append(self._losses([level._replace(numbers=level.numbers[block]) for level in levels], lengths))
+        return np.exp(np.concatenate(losses) / (chunk.lengths - 1))
+
+    def _level(self, chunk: Chunk, length: int) -> _Level:
+        counts, *followers = key_totals.received(chunk.notes(_part(length)))[0]
+        numbers = Groups(chunk.grams(length)).numbers
+        if not followers:
+            return _Level(numbers, counts)
+        (once, twice, often, excess), discount = followers, self.discounts[length]
+        freed = once * discount[1] + twice * discount[2] + often * discount[3]
+        return _Level(numbers, counts, once + 2.0 * twice + 3.0 * often + excess, freed)
+
+    def _losses(self, levels: list[_Level], lengths: np.ndarray) -> np.ndarray:
+        """Each text's negative log probability. What concerns a text's n-gram is kept at its first token there."""
+        places, size, steps = ranges(0, lengths), lengths.sum(), []
+        firsts = [_first_in_text(level.numbers, places) for level in levels]
+        removed = np.bincount(firsts[-1], places > 0, size)
+        for length, discount in reversed(list(enumerate(self.discounts, 1))):
+            grams, shorter, endings = levels[length], levels[length - 1], firsts[length - 1]
+            before, contexts = grams.counts.take(grams.numbers).astype(np.int64), np.roll(endings, 1)
+            left = np.maximum(before - removed.astype(np.int64), 0)
+            lost, taken = before - left, discount.take(np.minimum(left, 3))
+            spared = discount.take(np.minimum(before, 3)) - taken
+            total = (shorter.totals.take(shorter.numbers) - np.bincount(contexts, lost, size)).take(contexts)
+            freed = (shorter.freed.take(shorter.numbers) - np.bincount(contexts, spared, size)).take(contexts)
+            steps.append((left - taken, np.where(total > 0, freed, 1), np.maximum(total, 1), endings))
+            removed = np.bincount(endings, np.where(places < length - 1, lost, (lost > 0) & (left == 0)), size)
+        probability = np.full(size, 1 / (self.vocabulary_size + 1))
+        for own, freed, total, endings in reversed(steps):
+            probability = (own + freed * probability.take(endings)) / total
+        return -sums(np.log(probability.take(firsts[-1]), out=np.zeros(size), where=places > 0), offsets_of(lengths))
 
 
-def _opened(chunk: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
-    return [_unpacked(chunk[name], np.int64) for name in ("languages", "lengths", "tokens")]
+@dataclass(frozen=True)
+class WordModel:
+    """`arrays` has the sorted hash arrays of every length, or is None where they served only the counted corpus."""
 
+    smoothing: Smoothing
+    routes: list[Route]
+    arrays: DataFrame | None
 
-def _grams(languages: np.ndarray, lengths: np.ndarray, tokens: np.ndarray, length: int) -> np.ndarray:
-    """The n-gram that ends at every token, padded with starts."""
-    places = ranges(0, lengths)
-    columns = [np.where(places >= back, np.roll(tokens, back), _START) for back in reversed(range(length))]
-    return np.column_stack([np.repeat(languages, lengths), *columns]).view(np.uint64)
 
+def count(corpus: Corpus, order: int, keep: bool = True) -> WordModel:
+    """Count every n-gram of the `COUNTED` texts, and note the totals for all texts.
 
-def _hashes(grams: np.ndarray) -> np.ndarray:
-    return reduce(lambda hashes, column: mix(hashes + column + GOLDEN), grams.T, np.uint64(0))
+    The hash arrays take several times the room of the corpus, so they are stored only with `keep`.
+    """
+    routes = [Route.for_keys(corpus.n_tokens if length > 1 else corpus.n_distinct) for length in range(order + 1)]
+    if not keep:
+        corpus.number_words()
+    _note_totals(corpus, routes, None, keep)
+    notes = corpus.notes(*map(_part, range(order + 1)))
+    counts_of_counts = F.array(*[F.sum(F.col("histogram")[k]) for k in range(1, 6)])
+    histograms = dict(notes.groupBy("part").agg(counts_of_counts).collect())
+    seen = [histograms.get(_part(length), [0] * 5) for length in range(1, order + 1)]
+    smoothing = Smoothing([np.array([0, *kneser_ney.discounts(counts[:4])]) for counts in seen], sum(seen[0]))
+    arrays = notes.where("sender < 0").select("part", "sender", "shard", "keys", "counts")
+    return WordModel(smoothing, routes, stage(arrays) if keep else None)
+
+
+def look_up(corpus: Corpus, model: WordModel) -> None:
+    """Note the counts that a model has for the n-grams of other texts."""
+    if model.arrays is None:
+        raise ValueError("the model was fitted without keeping its n-grams, and so knows only its own corpus")
+    hops = [max(route.hops, Route.hops_for(corpus.n_tokens, route.fan_out)) for route in model.routes]
+    _note_totals(corpus, [Route(route.fan_out, n) for route, n in zip(model.routes, hops)], model.arrays, False)
+
+
+def fit(texts: DataFrame, order: int) -> WordModel:
+    """The model of all `texts` (text_id, lang, text)."""
+    with Scratch() as scratch:
+        corpus, every_text = _corpus(texts, scratch), F.sequence(F.lit(0), F.size("text_ids") - 1)
+        corpus.add_notes(COUNTED, corpus.chunks().select("sender", every_text.alias("counted")))
+        return count(corpus, order)
 
 
-def _by_shard(hashes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The shards that sorted hashes fall in, and the offsets of those shards among them."""
-    owners = (hashes >> 32) * shards >> 32
-    starts, sizes = runs(owners)
-    return owners[starts], offsets_of(sizes)
+def perplexities(texts: DataFrame, model: WordModel) -> DataFrame:
+    """(text_id, perplexity) for each row of `texts` (text_id, lang, text)."""
+    smoothing = model.smoothing
 
+    def score(chunk: Chunk) -> Columns:
+        return {"text_id": flattened(chunk.row["text_ids"]), "perplexity": smoothing.perplexities(chunk)}
 
-def _summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted hashes of the distinct n-grams, those n-grams, and the sums of their counts."""
-    hashes = _hashes(grams)
-    order = np.argsort(hashes)
-    starts, sizes = runs(hashes[order])
-    firsts, group = order[starts], np.repeat(np.arange(len(starts)), sizes)
-    totals = np.column_stack([np.bincount(group, column) for column in counts.take(order, axis=0).T])
-    return hashes[firsts], grams.take(firsts, axis=0), totals
+    with Scratch() as scratch:
+        corpus = _corpus(texts, scratch)
+        look_up(corpus, model)
+        return stage(corpus.map(score, smoothing.parts, "text_id long, perplexity double", "text_ids"))
 
 
-def _dealt(grams: np.ndarray, counts: np.ndarray, shards: int) -> Columns:
-    hashes, grams, counts = _summed(grams, counts)
-    owners, offsets = _by_shard(hashes, shards)
-    cuts = list(map(slice, offsets, offsets[1:]))
-    return {"shard": owners, "grams": [_packed(grams[c]) for c in cuts], "counts": [_packed(counts[c]) for c in cuts]}
+def counted_texts(chunk: Chunk) -> np.ndarray:
+    """Which texts of a chunk its notes list as `COUNTED`."""
+    return np.isin(np.arange(len(chunk.lengths)), flattened(chunk.notes(COUNTED)["counted"]))
 
 
-def _count(batch: pa.RecordBatch, order: int, shards: int) -> Columns:
-    grams = _grams(*_tokenised(batch), order)
-    grams = grams.compress(grams[:, -1] != _START, axis=0)
-    return _dealt(grams, np.tile([1.0, 0.0, 0.0], (len(grams), 1)), shards)
+def _corpus(texts: DataFrame, scratch: Scratch) -> Corpus:
+    def tokenise(batch: pa.RecordBatch) -> Columns:
+        words, ids = Words(batch["text"]), lists([0, len(batch)], batch["text_id"])
+        return encode(words, words.hashes(), batch["language"].to_numpy()) | {"text_ids": ids}
 
+    inputs = texts.select("text_id", F.xxhash64("lang").alias("language"), "text")
+    return Corpus(inputs, tokenise, scratch, "text_ids array<long>")
 
-def _merge(pieces: pa.Table, length: int) -> Columns:
-    _, grams, counts = _summed(*_entries(pieces, length))
-    return {
-        "shard": [pieces["shard"][0].as_py()],
-        "grams": [_packed(grams)],
-        "counts": [_packed(counts)],
-        "counts_of_counts": [np.bincount(np.minimum(counts[:, 0], 5).astype(int), minlength=6)],
-    }
 
+def _part(length: int) -> str:
+    return f"length{length}"
 
-def _discounted(counts: np.ndarray, discount: np.ndarray) -> np.ndarray:
-    return discount[np.minimum(counts, 3).astype(int)]
 
+def _note_totals(corpus: Corpus, routes: list[Route], stored: DataFrame | None, keep: bool) -> None:
+    for length, route in reversed(list(enumerate(routes))):
+        is_longest = length == len(routes) - 1
+        source = [COUNTED if is_longest else _part(length + 1)] if stored is None else []
+        for wave in corpus.waves(route, _WAVES[min(length, 2)]):
+            ask = partial(_ask, length=length, is_longest=is_longest, wave=wave)
+            packets = corpus.map(ask, source, key_totals.PACKETS)
+            if stored is not None:
+                in_wave = (F.col("part") == _part(length)) & F.col("shard").between(wave.first, wave.end - 1)
+                packets = packets.unionByName(stored.where(in_wave).drop("part"))
+            corpus.add_notes(_part(length), key_totals.answer(packets, wave, keep))
 
-def _shorten(shard: pa.RecordBatch, length: int, discount: np.ndarray, shards: int) -> Columns:
-    """An n-gram adds to the totals of its context, and counts once for its ending unless that opens a text."""
-    grams, counts = _entries(shard, length)
-    grams, n = grams.compress(counts[:, 0] > 0, axis=0), counts[counts[:, 0] > 0, 0]
-    added = np.zeros((2, len(n), 3))
-    added[0, :, 0] = np.where(grams[:, 2] == _START, n, 1) if length > 1 else 1
-    added[1, :, 1], added[1, :, 2] = n, _discounted(n, discount)
-    return _dealt(np.concatenate([np.delete(grams, 1, axis=1), grams[:, :-1]]), added.reshape(-1, 3), shards)
 
+def _ask(chunk: Chunk, length: int, is_longest: bool, wave: Wave) -> Columns:
+    """The chunk's packets in one wave, which without notes count nothing. The longest n-grams have their occurrences.
 
-def _ask(chunk: pa.RecordBatch, order: int, shards: int) -> Columns:
-    arrays, owners, lengths, asked = _opened(chunk), [], [], []
-    for length in range(order + 1):
-        hashes = np.sort(_hashes(_grams(*arrays, length)))
-        hashes = hashes[runs(hashes)[0]]
-        found, offsets = _by_shard(hashes, shards)
-        owners, lengths = owners + found.tolist(), lengths + [length] * len(found)
-        asked.append(from_buffer(pa.binary(), hashes, 8 * offsets))
-    chunks = chunk["chunk"].to_pylist() * len(owners)
-    return {"shard": owners, "chunk": chunks, "length": lengths, "hashes": pa.concat_arrays(asked)}
-
-
-def _answer(questions: pa.Table, shard: pa.Table) -> Columns:
-    lengths, tables, answers = questions["length"].to_pylist(), {}, []
-    for length in set(lengths):
-        grams, counts = _entries(shard.filter(shard["length"].to_numpy() == length), length)
-        tables[length] = _hashes(grams), np.vstack([counts, np.zeros(3)])
-    for length, asked in zip(lengths, questions["hashes"].to_pylist()):
-        hashes, counts = tables[length]
-        answers.append(_packed(counts.take(find(hashes, np.frombuffer(asked, np.uint64)), axis=0)))
-    return {name: questions[name].to_numpy() for name in ("chunk", "shard", "length")} | {"counts": answers}
-
-
-def _score(chunk: pa.Table, answers: pa.Table, discounts: list[np.ndarray], floor: float) -> Columns:
-    languages, lengths, tokens = _opened(chunk)
-    rows, predicted = np.repeat(np.arange(len(lengths)), lengths), np.flatnonzero(tokens != _START)
-    places = ranges(0, lengths)[predicted]
-
-    # Every text gets its own copy of the counts that it needs. `entries` leads from each token to its row there.
-    entries, counts = [], []
-    for length in range(len(discounts)):
-        found = answers.filter(answers["length"].to_numpy() == length).sort_by("shard")
-        asked = np.unique(_hashes(_grams(languages, lengths, tokens, length)), return_inverse=True)[1]
-        pairs, entry = np.unique(asked * len(lengths) + rows, return_inverse=True)
-        entries.append(entry)
-        counts.append(_unpacked(found["counts"], float).reshape(-1, 3).take(pairs // len(lengths), axis=0).T)
-
-    probability, weight = np.zeros(len(predicted)), np.ones(len(predicted))
-    removed = np.bincount(entries[-1][predicted], minlength=counts[-1].shape[1])
-    for length in range(len(discounts) - 1, 0, -1):
-        gram, context, ending = entries[length][predicted], *(entries[length - 1][predicted - back] for back in (1, 0))
-        discount, (_, total, freed) = discounts[length], counts[length - 1]
-        before = counts[length][0][gram]
-        left = np.maximum(before - removed[gram], 0)
-        taken = _discounted(left, discount)
-        once = _one_of_each(gram)
-        lost, spared = once * (before - left), once * (_discounted(before, discount) - taken)
-        total = (total - np.bincount(context, lost, len(total)))[context]
-        freed = (freed - np.bincount(context, spared, len(freed)))[context]
-        probability += weight * (left - taken) / np.maximum(total, 1)
-        weight *= np.where(total > 0, freed / np.maximum(total, 1), 1)
-        removed = np.bincount(ending, np.where(places < length - 1, lost, (lost > 0) & (left == 0)))
-    loss = -np.bincount(rows[predicted], np.log(probability + weight * floor))
-    return {"text_id": _unpacked(chunk["text_ids"], np.int64), "perplexity": np.exp(loss / (lengths - 1))}
-
-
-def _one_of_each(numbers: np.ndarray) -> np.ndarray:
-    """A mask with one place for each distinct number."""
-    places, chosen = np.arange(len(numbers)), np.empty(numbers.max() + 1, np.int64)
-    chosen[numbers] = places
-    return chosen[numbers] == places
+    A shorter one has the number of words seen before it, or its own count if it opens a text. For its part as a
+    context it also has the numbers of words seen after it once, twice and more, and what the last exceed three by.
+    """
+    hashes = chunk.grams(length)
+    tokens = np.flatnonzero(wave.holds(hashes))
+    if is_longest:
+        counts = [(np.repeat(counted_texts(chunk), chunk.lengths) & ~_opens_text(chunk, 1)).take(tokens)]
+    else:
+        spoken_for = _spoken_for(chunk, length + 1)
+        ending, following = spoken_for.take(tokens), spoken_for.take(tokens + 1, mode="wrap")
+        own = np.where(_opens_text(chunk, length).take(tokens), ending, ending > 0)
+        counts = [own, following == 1, following == 2, following > 2, np.maximum(following, 3) - 3]
+    grams = Groups(hashes.take(tokens))
+    return key_totals.deal(chunk.number, grams.keys, grams.sums(counts), wave.route.fan_out)
+
+
+def _spoken_for(chunk: Chunk, length: int) -> np.ndarray:
+    """The corpus's count of each n-gram that this chunk is the first to have, at one token where it ends."""
+    notes = chunk.notes(_part(length))
+    if not len(notes):
+        return np.zeros(chunk.lengths.sum(), np.uint8)
+    (counts, *_), is_first = key_totals.received(notes)
+    at_tokens = np.zeros(chunk.lengths.sum(), counts.dtype)
+    at_tokens[Groups(chunk.grams(length)).firsts] = counts * is_first
+    return at_tokens
+
+
+def _opens_text(chunk: Chunk, length: int) -> np.ndarray:
+    """The tokens at which an n-gram of this length reaches back to its text's start."""
+    opens = np.zeros(chunk.lengths.sum(), bool)
+    opens[ranges(chunk.starts, np.minimum(chunk.lengths, length))] = True
+    return opens
+
+
+def _first_in_text(numbers: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """For each token, the first token of its text that has the same number."""
+    tagged = np.sort(numbers.astype(np.int64) << 32 | np.arange(len(numbers)))
+    order, firsts = tagged & 2**32 - 1, np.empty(len(numbers), np.int64)
+    starts, sizes = runs(tagged - places.take(order))
+    firsts[order] = np.repeat(order.take(starts), sizes)
+    return firsts
