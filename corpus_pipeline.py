@@ -21,7 +21,7 @@ from tickloom.session import build_session
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are short, repetitive or outside their language's perplexity band. Null texts go too."""
-    return quality.drop_low_quality(docs, quality.fit(docs))
+    return quality.drop_low_quality(docs, quality.fit(docs, reusable=False))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
