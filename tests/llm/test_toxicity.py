@@ -2,14 +2,16 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.corpus import documents, in_order, odd_rows, prose, read_rows, table
-from tickloom.llm import crf, queries, toxicity
+from tickloom.llm import crf, queries, toxic_tokens, toxicity
 
 LABELS = "doc_id long, toxic int"
 
@@ -67,3 +69,24 @@ def test_the_field_learns_that_spans_continue():
     features = np.tile([-1, 1, 0, 1, 0, -1, 1, -1], 200)[:, None]
     chain = crf.fit(features, tags, np.arange(0, 1601, 8), np.ones(200), size=2)
     assert ((chain.marginals(features[:8], np.array([0, 8]))[0] > 0.5) == tags[:8]).all()
+
+
+def test_scores_and_spans_equal_a_sum_over_all_taggings(spark):
+    # The insult is an invented word.
+    rng = random.Random(1)
+    tagged = [(f"zorgul {prose(rng, 9)}", [{"start": 0, "end": 6 + number % 2 * 2}]) for number in range(80)]
+    tagger = toxicity.fit_tagger(table(spark, f"text string, spans {toxic_tokens.SPANS}", tagged))
+    model, chain = toxicity.ToxicityModel(tagger, np.array([-2.0, 0.2, 3.0, -1.0])), tagger.chain
+    texts = [" ".join(rng.choice(["Zorgul,", prose(rng, 1), prose(rng, 1)]) for _ in range(8)) for _ in range(20)]
+
+    for row in toxicity.score(documents(spark, list(enumerate(texts))), model).collect():
+        tokens = list(re.finditer("[a-z]+", row.text.lower()))
+        alone = toxic_tokens.tokenise(pa.array([token[0] for token in tokens]))
+        scores = chain.bias + chain.weights[toxic_tokens.feature_numbers(alone, tagger.features)].sum(axis=1)
+        tags = np.array(list(itertools.product([0, 1], repeat=len(tokens))))
+        odds = np.exp(tags @ scores + chain.bond * (tags[:, 1:] * tags[:, :-1]).sum(axis=1))
+        inside = odds @ tags / odds.sum()
+        evidence = [1, np.log(max(*inside, 1e-6)), np.log1p(inside @ inside), np.log1p(len(tokens) / 500)]
+        assert row.score == pytest.approx(1 / (1 + np.exp(-model.curve @ evidence)))
+        marked = re.finditer(b"\x01+", (inside >= 0.5).tobytes())
+        assert row.spans == [(tokens[run.start()].start(), tokens[run.end() - 1].end()) for run in marked]

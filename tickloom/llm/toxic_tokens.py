@@ -76,12 +76,12 @@ def tags_of(words: Words, spans: pa.Array) -> np.ndarray:
     return tags
 
 
-def label_tokens(labelled: DataFrame, max_cues: int) -> DataFrame:
+def label_tokens(labelled: DataFrame) -> DataFrame:
     """A bounded sample of (text, toxic) with `spans`: the tokens of toxic documents that bear a cue.
 
-    Cues are features found in toxic documents far more often than chance allows. They are chosen one by one among the
-    `max_cues` most frequent candidates, each on the evidence of the documents that earlier cues do not explain. So a
-    small language is not drowned by a large one, and the harmless words of a much-copied toxic text are not blamed.
+    Cues are features found in toxic documents far more often than chance allows. They are chosen one by one, each on
+    the evidence of the documents that earlier cues do not explain. So a small language is not drowned by a large one,
+    and the harmless words of a much-copied toxic text are not blamed.
     """
     text = text_or_empty("text").alias("text")
     returns = "feature long, toxic long, n long"
@@ -89,7 +89,7 @@ def label_tokens(labelled: DataFrame, max_cues: int) -> DataFrame:
     counts = counts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
     counts = stage(counts.where(F.col("n") >= _CUE_DOCUMENTS))
     likely = counts.where((F.col("toxic") >= _CUE_DOCUMENTS) & (F.col("toxic") >= _CUE_PRECISION * F.col("n")))
-    candidates = likely.orderBy(F.desc("toxic"), "feature").limit(max_cues).toArrow().sort_by("feature")
+    candidates = likely.toArrow().sort_by("feature")
     features, toxic, total = (candidates[name].to_numpy() for name in ("feature", "toxic", "n"))
 
     look = partial(_candidates_in, candidates=features)

@@ -47,12 +47,11 @@ _CURVE_PRIOR = np.array([-3.0, 0.1, 4.3, 0.0])
 class Sampling:
     """The bounds of training. Scoring has none.
 
-    At most `documents` labelled documents are read, the tagger has at most `features` weights, and it is fitted to at
-    most `windows` runs of 12 tokens from each of three strata: toxic, merely similar to toxic, and plain.
+    At most `documents` labelled documents are read. Every feature of their toxic tokens gets a weight, and those are
+    fitted to at most `windows` runs of 12 tokens from each of three strata: toxic, merely similar to toxic, and plain.
     """
 
     documents: int = 20_000
-    features: int = 100_000
     windows: int = 3_000
 
 
@@ -80,7 +79,7 @@ def fit(docs: DataFrame, labels: DataFrame, sampling: Sampling = Sampling()) ->
     toxic examples the model marks nothing.
     """
     sample = _sample(docs, labels, sampling.documents)
-    tagger = fit_tagger(stage(label_tokens(sample, sampling.features)), sampling)
+    tagger = _fit_tagger(stage(label_tokens(sample)), sampling)
 
     def summarise(batch: pa.RecordBatch) -> Columns:
         words = tokenise(batch["text"])
@@ -93,10 +92,14 @@ def fit(docs: DataFrame, labels: DataFrame, sampling: Sampling = Sampling()) ->
 
 def fit_tagger(tagged: DataFrame, sampling: Sampling = Sampling()) -> Tagger:
     """Fit the field to texts whose toxic `spans` (start, end) are given in code points; all other tokens are clean."""
-    tagged = tagged.select(text_or_empty("text").alias("text"), "spans", F.xxhash64("text").alias("text_hash"))
-    counts = map_slices(tagged, _toxic_features, "feature long", SLICE_BYTES).groupBy("feature").count()
-    frequent = counts.orderBy(F.desc("count"), "feature").limit(sampling.features)
-    features = np.sort(frequent.toArrow()["feature"].to_numpy())
+    sample = bounded_sample(tagged.select(text_or_empty("text").alias("text"), "spans"), sampling.documents)
+    return _fit_tagger(stage(sample), sampling)
+
+
+def _fit_tagger(sample: DataFrame, sampling: Sampling) -> Tagger:
+    tagged = sample.select("text", "spans", F.xxhash64("text").alias("text_hash"))
+    features = map_slices(tagged, _toxic_features, "feature long", SLICE_BYTES).distinct()
+    features = np.sort(features.toArrow()["feature"].to_numpy())
 
     windows = stage(map_slices(tagged, partial(_windows, known=features), _WINDOWS, SLICE_BYTES))
     sizes = dict(windows.groupBy("stratum").count().collect())
@@ -113,7 +116,8 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """`docs` with `score`, the probability that the whole `text` is toxic, and its offending `spans`.
 
     Spans are code-point offsets (start, end) of the runs of tokens that are more likely toxic than not. A null or empty
-    text has no spans and the score of no evidence. Every row is scored by itself.
+    text has no spans and the score of no evidence. Every row is scored by itself, and an empty table gives no rows. A
+    long text is read whole, in about 40 times its bytes of memory.
     """
     tagger, curve = model.tagger, model.curve
 
