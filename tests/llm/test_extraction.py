@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import prose, read_rows, table
+from tests.llm.corpus import in_order, prose, read_rows, table
 from tickloom.llm import extraction, queries
 from tickloom.llm.bilstm import BiLstm
 from tickloom.llm.html_blocks import Page
@@ -36,6 +36,9 @@ PAGES = {
         <p>{m}</p><p>{m}</p></div><div class="footer">{b}</div></form>""",
     "table": """<table><tr><td><a>{w}</a><br><a>{w}</a><br><a>{w}</a>
         <td><h1>{t}</h1><p>{m}</p><p>{m}</p><p>{m}</p></table><div><small>&copy; {w} {w}</small></div>""",
+    "only_a_menu": "<nav><ul>" + "<li><a>{w}</a></li>" * 8 + "</ul></nav>",
+    "only_comments": '<div class="comments">' + "<p>{b}</p>" * 6 + "</div>",
+    "only_an_article": "<article><h1>{t}</h1>" + "<p>{m}</p>" * 5 + "</article>",
 }
 
 
@@ -56,6 +59,12 @@ def test_articles_of_unseen_pages_are_extracted_exactly(spark, snapshot, labelle
     assert [row.page_id for row in found if row.text != article_of(row.html) or row.n_chars != len(row.text)] == []
 
 
+def test_the_query_learns_from_its_own_pages_and_extracts_them_exactly(spark, data_root):
+    pages = read_rows(str(data_root / "sf0.1"), "pages", "page_id", "url", "html")
+    expected = [(page_id, url, article_of(source), len(article_of(source))) for page_id, url, source in pages]
+    assert in_order(queries.main_texts(spark, str(data_root / "sf0.1"))) == in_order(expected)
+
+
 @pytest.mark.parametrize("name", PAGES)
 def test_hand_written_layouts_lose_their_surroundings(labeller, name):
     rng, right = random.Random(name), 0
@@ -104,6 +113,8 @@ def test_odd_pages_get_defined_texts(spark, labeller):
         ("<p>a <video><source><track>No video</video>b <object><param>No plugin</object>c", ["a b c"]),
         ("<p><acronym>ABC</acronym> is <ruby>漢<rp>(</rp><rt>kan</rt><rp>)</rp></ruby>.", ["ABC is 漢(kan)."]),
         ("<p>So <math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>x = 1</annotation></math> holds", ["So x=1 holds"]),
+        ("<p>Posted <relative-time>two days</relative-time> ago", ["Posted two days ago"]),
+        ("<p>a<template><p>x<template>y</template></p>z</template>b</template><p>c<template>open", ["ab", "c"]),
         (f"&#{'9' * 5000};", ["�"]),
     ],
 )

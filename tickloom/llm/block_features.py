@@ -16,7 +16,6 @@ from tickloom.llm.words import Words
 
 PATH_NAMES = 384
 _LEAST_SHARE = 0.005
-_FRAMED_BLOCKS = 5
 WORD_BUCKETS = 64
 _STANDING = 18
 SIZE = PATH_NAMES + WORD_BUCKETS + _STANDING
@@ -26,7 +25,7 @@ def path_vocabulary(pages: Sequence[Page]) -> dict[str, int]:
     """A bit for each of the tags and names that most pages use. Rare ones tell nothing about other pages."""
     used: Counter[str] = Counter()
     for page in pages:
-        names = {name for element in page.elements for name in element.names}
+        names = {name for element in page.elements for name in _names(element, page)}
         used.update(sorted(names.union(*map(_nearest_tags, page.blocks))))
     common = [name for name, count in used.most_common(PATH_NAMES) if count >= _LEAST_SHARE * len(pages)]
     return {name: 1 << bit for bit, name in enumerate(common)}
@@ -52,13 +51,18 @@ def _nearest_tags(block: Block) -> tuple[str, str]:
     return f"={box.tag}", f"<{box.parent.tag if box.parent else ''}"
 
 
+def _names(element: Element, page: Page) -> tuple[str, ...]:
+    """An element around the whole page has one more name, since a form, for one, means something else there."""
+    is_frame = element.end - element.first == len(page.blocks)
+    return (*element.names, f"^{element.tag}") if is_frame else element.names
+
+
 def _paths(page: Page, vocabulary: Mapping[str, int]) -> Iterator[int]:
-    """The names on the way to each block. Those of a frame around the whole page tell no block from another."""
+    """The names on the way to each block."""
     inherited: dict[Element | None, int] = {None: 0}
     for element in page.elements:
         bits = inherited[element.parent]
-        is_frame = element.end - element.first == len(page.blocks) >= _FRAMED_BLOCKS
-        for name in () if is_frame else element.names:
+        for name in _names(element, page):
             bits |= vocabulary.get(name, 0)
         inherited[element] = bits
     for block in page.blocks:

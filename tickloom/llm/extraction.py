@@ -8,10 +8,10 @@ text is known can be added.
 from __future__ import annotations
 
 import random
+import sys
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,6 @@ from tickloom.models.numerics.adam import AdamState, adam_step
 
 _SLICE_BYTES = 2**20
 _BLOCKS_AT_ONCE = 4096
-_FILLER_WORDS = 100_000
 _BATCH_PAGES = 24
 _RATE = 0.012
 _WEIGHT_DECAY = 0.1
@@ -70,8 +69,7 @@ def fit(pages: DataFrame, training: Training = Training(), known: Iterable[tuple
     sources = pages.select(text_or_empty("html").alias("html"))
     sample = bounded_sample(sources.where(F.octet_length("html") <= training.sample_page_bytes), training.sample_pages)
     sampled = [Page(row.html) for row in sample.collect()]
-    texts = (block.text for page in sampled for block in page.blocks)
-    words = list(islice((word for text in texts for word in text.split()), _FILLER_WORDS))
+    words = [sys.intern(word) for page in sampled for block in page.blocks for word in block.text.split()]
     words += [f"w{number}" for number in range(1000 - len(set(words)))]
     rng = random.Random(training.seed)
     layouts = (Layout(words, rng) for _ in range(training.layouts))
@@ -86,7 +84,8 @@ def extract(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
     """`pages` with `text`, the main blocks of the whole `html` in page order and two line feeds apart, and n_chars.
 
     Character references are decoded, and white space in a block becomes one space. A null or empty page, or one without
-    main text, gives the empty text. Every row is extracted by itself.
+    main text, gives the empty text. Every row is extracted by itself, and an empty table gives no rows. A long page is
+    read whole, in about a kilobyte of memory for each of its elements and blocks beside a few copies of its text.
     """
 
     def label(batch: pa.RecordBatch) -> dict[str, list]:

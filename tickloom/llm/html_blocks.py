@@ -9,14 +9,15 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 # Elements by their role in the HTML standard: raw text that is not shown, markup that is not shown as text, no content,
-# and no line of their own.
-_UNSHOWN = "script|style|title|textarea|noscript|noembed|noframes|template|iframe"
+# and a box of their own. As in a browser, every other element is inline, unknown ones included.
+_UNSHOWN = "script|style|title|textarea|noscript|noembed|noframes|iframe"
 _EMBEDDED = frozenset("annotation audio canvas datalist object svg video".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_INLINE = _EMBEDDED | frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em embed font i img ins kbd link mark meta nobr param picture "
-    "q rb rp rt ruby s samp small source span strike strong sub sup time track tt u var wbr "
-    "math mfrac mi mn mo mover mroot mrow mspace msqrt mstyle msub msubsup msup mtext munder semantics".split()
+_BOXED = frozenset(
+    "address article aside blockquote body button caption center col colgroup dd details dialog dir div dl dt fieldset "
+    "figcaption figure footer form frame frameset h1 h2 h3 h4 h5 h6 head header hgroup hr html label legend li listing "
+    "main marquee menu nav ol optgroup option p plaintext pre search section select summary table tbody td tfoot th "
+    "thead tr ul xmp".split()
 )
 _FRAME = frozenset(("html", "head", "body"))
 # Elements whose end tag may be left out, by the start tags that end them.
@@ -63,7 +64,7 @@ class Block(NamedTuple):
 
 
 class Page:
-    """The `title` and the `blocks` of a page, without scripts, styles, comments and hidden elements.
+    """The `title` and the `blocks` of a page, without scripts, styles, templates, comments and hidden elements.
 
     Character references are decoded and white space becomes one space. One line break is white space; two end a block.
     """
@@ -80,19 +81,23 @@ class Page:
         self._link_chars = self._floor = 0
         self._after_break = False
 
-        position = 0
+        position = templates = 0
         for markup in _MARKUP.finditer(source):
-            if markup.start() > position:
+            if markup.start() > position and not templates:
                 self._text(source[position : markup.start()])
             position = markup.end()
             unshown, content, slash, tag, attributes = markup.groups()
-            if tag and slash:
+            if tag and tag.lower() == "template":
+                templates = max(templates - 1, 0) if slash else templates + 1
+            elif templates:
+                continue
+            elif tag and slash:
                 self._end_tag(tag.lower())
             elif tag:
                 self._start_tag(tag.lower(), attributes)
             elif unshown and unshown.lower() == "title" and not self.title:
                 self.title = " ".join(_decoded(content[1:]).split())
-        self._text(source[position:])
+        self._text("" if templates else source[position:])
         self._end_block()
         self._close(self.root)
 
@@ -115,9 +120,9 @@ class Page:
             self._pieces.append(" ")
             self._after_break = True
             return
-        if tag not in _INLINE and not self._current.hidden:
+        if tag in _BOXED and not self._current.hidden:
             self._end_block()
-        if tag not in _INLINE and not self._open["svg"]:
+        if tag in _BOXED and not self._open["svg"]:
             while self._current.box.tag in ("p", *_ENDED_BY.get(tag, ())):
                 self._close(self._current.box)
         if tag in _VOID or tag in _FRAME or attributes.endswith(('"/', "'/", " /")) or attributes == "/":
@@ -126,14 +131,14 @@ class Page:
         parent = self._current
         element = Element(tag, (tag, *names), parent, parent.box, parent.depth + 1, first=len(self.blocks))
         element.link, element.hidden = parent.link or tag == "a", parent.hidden or hidden or tag in _EMBEDDED
-        if tag not in _INLINE:
+        if tag in _BOXED:
             element.box = element
         self._current = element
         self._open[tag] += 1
         self.elements.append(element)
 
     def _end_tag(self, tag: str) -> None:
-        if tag not in _INLINE and not self._current.hidden and (self._open[tag] or tag == "p"):
+        if tag in _BOXED and not self._current.hidden and (self._open[tag] or tag == "p"):
             self._end_block()
         if self._open[tag]:
             element = self._current

@@ -58,7 +58,7 @@ class Layout:
     """One random page made of runs of `words`: its `source`, and the `main_text` that should be extracted from it.
 
     Pages differ in which parts they have, in their order and nesting, and in whether tags, names or nothing but the
-    structure tell the parts apart.
+    structure tell the parts apart. Some have no article at all, and some nothing else.
     """
 
     def __init__(self, words: Sequence[str], rng: random.Random) -> None:
@@ -69,8 +69,22 @@ class Layout:
         self._paragraph_frame = f"<div{self._name('block row text')}>{{}}</div>" if self._chance(0.06) else "{}"
         self._typical_words = rng.choice([8, 20, 40, 40, 70, 120])
 
-        headline = self._kept(rng.randint(1, 14)) if self._chance(0.85) else ""
-        title = rng.choice([headline, f"{headline} | {self._run(2)}", self._run(6)])
+        self.source = self._page_without_article() if self._chance(0.1) else self._page()
+        self.main_text = "\n\n".join(self._main)
+
+    def _page_without_article(self) -> str:
+        """Its parts are named, since unnamed prose with nothing beside it could as well be the article."""
+        self._named = 1
+        makers = [self._menu, self._comments, self._header, self._footer, self._sidebar, self._notice, self._links]
+        parts = self._rng.choices([*makers, self._form], [3, 4, *[1] * 6], k=self._rng.choice([1, 1, 1, 2, 4]))
+        title = f"<title>{self._run(6)}</title>" * self._chance(0.5)
+        return title + self._wrapped("".join(make() for make in parts))
+
+    def _page(self) -> str:
+        headline = self._kept(self._rng.randint(1, 14)) if self._chance(0.85) else ""
+        title = self._rng.choice([headline, f"{headline} | {self._run(2)}", self._run(6)])
+        if self._chance(0.04):
+            return f"<title>{title}</title>{self._content(headline)}"
         columns = [self._content(headline), *self._some((0.55, self._sidebar), (0.15, self._sidebar))]
         if self._chance(0.3):
             columns.reverse()
@@ -80,8 +94,7 @@ class Layout:
             body = self._table([*[[part] for part in top], columns, *[[part] for part in bottom]])
         else:
             body = self._wrapped("".join([*top, self._wrapped("".join(columns)), *bottom]))
-        self.source = f"<title>{title}</title>" + (f"<form>{body}</form>" if self._chance(0.06) else body)
-        self.main_text = "\n\n".join(self._main)
+        return f"<title>{title}</title>" + (f"<form>{body}</form>" if self._chance(0.06) else body)
 
     def _table(self, rows: list[list[str]]) -> str:
         """The parts in the cells of a table. Often the cell itself takes the place of a part's outermost element."""
