@@ -1,12 +1,17 @@
 from __future__ import annotations
 
+import math
+import random
+import re
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm import brute_force
-from tests.llm.corpus import documents, in_order, odd_rows, read_rows
+from tests.llm.corpus import documents, in_order, odd_rows, prose, read_rows
 from tickloom.llm import licences, queries
-from tickloom.llm.licence_templates import TEMPLATES
+from tickloom.llm.licence_templates import BASE_PHRASES, TEMPLATES
 
 BASE = ["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels"]
 
@@ -56,3 +61,33 @@ def test_wording_may_vary_but_key_phrases_may_not(spark):
 def test_no_match_can_avoid_the_indexed_words(least, chosen):
     terms = [{"word": word, "weight": weight} for word, weight in {"c": 0.2, "a": 0.5, "b": 0.3}.items()]
     assert "".join(term["word"] for term in licences.rare_terms(terms, least)) == chosen
+
+
+def test_labels_and_scores_equal_a_trial_of_every_template_wherever_a_rare_word_fits(spark):
+    def split(text: str) -> list[str]:
+        return re.findall("[a-z0-9]+", text.lower())
+
+    # The notices are damaged on purpose: one word in twelve is replaced.
+    rng = random.Random(0)
+    damaged = [" ".join(word if rng.randrange(12) else "zzz" for word in split(each.text)) for each in TEMPLATES * 2]
+    texts = [split(f"{prose(rng, 9)} {notice} {prose(rng, 9)}") for notice in damaged]
+    everything = [*texts, *map(split, BASE_PHRASES), *[split(template.text) for template in TEMPLATES]]
+    frequency = Counter(word for words in everything for word in set(words))
+
+    def scores(words: list[str], template) -> list[float]:
+        wording = split(template.text)
+        weights = [math.log(1 + len(everything) / frequency[word]) for word in wording]
+        terms = [{"word": word, "at": at, "weight": weights[at] / sum(weights)} for at, word in enumerate(wording)]
+        phrases, rare = [f" {' '.join(split(key))} " for key in template.key_phrases], licences.rare_terms(terms, 0.7)
+        passages = [words[start - 2 : start + len(terms) + 2] for start in range(2, len(words))]
+        return [
+            sum(term["weight"] for term in terms if term["word"] in passage[term["at"] : term["at"] + 5])
+            for passage in passages
+            if all(phrase in f" {' '.join(passage)} " for phrase in phrases)
+            if any(passage[term["at"] + 2 :][:1] == [term["word"]] for term in rare)
+        ]
+
+    for row in licences.scan_licences(documents(spark, list(enumerate(map(" ".join, texts))))).collect():
+        found = [(score, each.label) for each in TEMPLATES for score in scores(texts[row.doc_id], each) if score >= 0.7]
+        assert row.labels == ",".join(sorted({label for _, label in found}.union(row.base_labels.split(",")) - {""}))
+        assert row.score == pytest.approx(max(found)[0] if found else 0.5 * (row.n_base > 0))

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import inspect
 import random
+from collections import Counter
 from functools import partial
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.compare import side_by_side
-from tests.llm.corpus import DOCUMENTS, documents, odd_rows, prose, table
+from tests.llm.corpus import DOCUMENTS, documents, long_text, odd_rows, prose, table
 from tickloom.llm import queries
 from tickloom.llm.tables import stage
 
@@ -20,6 +21,12 @@ TABLES = {
     "embeddings": "vec_id long, embedding array<float>, label int",
 }
 CLASHING = ("row", "rest", "kept", "n_words", "fingerprint", "kept_text", "size", "copies", "token_ids", "a.b")
+LOST_ODD_ROWS = {
+    # Short texts fail the base rules, and the three other texts know too few of the long one's words.
+    "quality_rules": [*range(10, 22), None, 0],
+    # Two of the three blank texts are copies, as are a repeated row and two rows without ids.
+    "simhash_near_dedup": [11, 12, 9, None, None],
+}
 
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark):
@@ -67,11 +74,15 @@ def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, mo
 
 @pytest.mark.parametrize("name, apply", corpus_pipeline.STAGES)
 def test_stages_take_odd_rows_and_leave_other_columns_alone(spark, name, apply):
-    rows = [(*row, None, None) for row in odd_rows(10)]
+    rows = [(*row, None, None) for row in [*odd_rows(10), (0, long_text())]]
     docs = documents(spark, rows).withColumns({column: F.lit("mine") for column in CLASHING})
     result = apply(spark, docs, "")
     found = result.collect()
-    assert found
+    ids, given = Counter(row.doc_id for row in found), Counter(row[0] for row in rows)
+    if name == "source_mixing":
+        assert given <= ids <= given + given
+    else:
+        assert ids == given - Counter(LOST_ODD_ROWS.get(name, []))
     if name != corpus_pipeline.STAGES[-1][0]:
         assert result.dtypes == docs.dtypes and {value for row in found for value in row[5:]} == {"mine"}
 

@@ -75,6 +75,8 @@ def encode(docs: DataFrame, tokenizer: WordBpe) -> DataFrame:
     """`docs` with n_tokens and token_ids, exactly as the `tokenizers` library encodes the whole `text`.
 
     No special token is added, but one that is written in a text gets its id. A null or blank text has no tokens.
+    Repeated rows are each encoded, and an empty table gives no rows. A long text is encoded whole, in memory that
+    grows in proportion to its length.
     """
     inputs, returns = {"text": text_or_empty("text")}, "n_tokens long, token_ids binary"
     return with_results(docs, lambda batch: _encode(batch["text"], tokenizer), inputs, returns, _SLICE_BYTES)

@@ -51,7 +51,8 @@ def scan_licences(
     - notices: (label, first_word, score) of the matched templates, whose words may stand `slack` places off;
     - score: the best notice's, else 0.5 where only a base phrase stands, else 0.
 
-    A null text is empty: it has no words, empty labels and null places. Every row is scanned by itself.
+    A null text is empty: it has no words, empty labels and null places. Every row is scanned by itself, and an empty
+    table gives no rows. A long text is read whole, as an array that takes about 100 bytes of heap for each word.
     """
     phrases = [Template(label, phrase, (phrase,)) for phrase, label in base_phrases.items()]
     weights = word_weights(docs, [*phrases, *templates])

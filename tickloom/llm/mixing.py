@@ -67,7 +67,8 @@ def plan_mix(docs: DataFrame, weights: Weights, volume: float, max_repeats: floa
     A source's rate is its target over its size. Each document is taken floor(rate) times, and once more with the
     probability of the remaining fraction, drawn from a hash of `seed`, its doc_id and its text. Reruns agree under any
     partitioning. Every row counts, so repeated rows add to their source's size and get the same number of copies. A
-    null source is a source of its own, a null text has size 0, and a source without words gives no copies.
+    null source is a source of its own, a null text has size 0, and a source without words gives no copies. An empty
+    table gives no rows. The words of a long text are only counted, in about 100 bytes of heap each.
     """
     targets = source_targets(docs, weights, volume, max_repeats).drop("weight")
     draw = unused_name()

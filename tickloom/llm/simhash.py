@@ -38,7 +38,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     Documents are linked where their fingerprints differ in at most `max_distance` bits; texts without words are linked
     like any others. `component_id` is the smallest doc_id that links lead to, the document's own included. Rows with a
     null doc_id carry links too, and a group of nothing else has a null `component_id`; `group_key` names every group.
-    Only distinct fingerprints are searched, so a million copies cost what one does.
+    Only distinct fingerprints are searched, so a million copies cost what one does. An empty table gives no rows. A
+    long text is read whole, in about ten times its bytes of memory.
     """
     prints = with_fingerprints(docs.select("doc_id", "text"), shingle_words)
     prints = stage(prints.select("doc_id", F.xxhash64("text").alias("text_hash"), "fingerprint"))

@@ -51,7 +51,8 @@ def remove_repeats(docs: DataFrame, window: int = 13, shard_bytes: int = SHARD_B
     All windows are taken from the input. `kept_text` is `text` without those passages and otherwise unchanged.
 
     A null text counts as empty. Rows with the same doc_id do not remove from each other, and each is cut by its own
-    text. A row with a null doc_id has no place in the order: it loses nothing and removes nothing.
+    text. A row with a null doc_id has no place in the order: it loses nothing and removes nothing. An empty table gives
+    no rows. A long text is read whole, in about 25 times its bytes of memory.
     """
     if window < 1:
         raise ValueError("window must be at least one word")
