@@ -2,7 +2,7 @@
 
 Each stage is a function of `(spark, docs, sf_dir)` and works on all that its predecessor kept. All but the last
 return the columns of their input, and an empty input gives an empty result. The operators' docstrings say what becomes
-of nulls and repeated rows.
+of nulls and repeated rows. Every stage reads a long text whole, in up to about 40 times its bytes of memory.
 """
 
 from __future__ import annotations
