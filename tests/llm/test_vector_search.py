@@ -4,6 +4,7 @@ import math
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm import brute_force
@@ -34,8 +35,34 @@ def test_shards_and_blocks_keep_ties_copies_and_odd_vectors_exact(spark):
     assert search(spark, rows, 7) == in_order(brute_force.top_k(rows, 7))
 
 
-def test_few_candidates_are_all_returned_and_overlong_vectors_left_out(spark):
-    assert search(spark, [(0, [1.0]), (1, [-1.0]), (2, [1e30])], 20) == [(0, 1, 1, -4096)]
+def test_few_candidates_are_all_returned_however_long_they_are(spark):
+    rows = [(0, [1.0, 0.0]), (1, [-1.0]), (2, [4e7]), (3, [2.0, 1e30])]
+    assert search(spark, rows, 20) == [(0, 1, 2, 4096 * 40_000_000), (0, 2, 3, 8192), (0, 3, 1, -4096)]
+
+
+def test_only_a_score_in_the_result_must_fit_a_long(spark):
+    rows = [(0, [1.0]), (1, [-1.0]), (2, [-1e30])]
+    assert search(spark, rows, 1) == [(0, 1, 1, -4096)]
+    with pytest.raises(Exception, match="does not fit a long"):
+        search(spark, rows, 2)
+
+
+def test_on_clustered_vectors_most_queries_never_reach_most_shards(spark, monkeypatch):
+    rng, visits, search_shards = np.random.default_rng(1), [], vector_search._search
+    centres = rng.normal(size=(20, 16))
+    points = (centres / np.linalg.norm(centres, axis=1)[:, None])[rng.integers(0, 20, 2000)]
+    rows = list(enumerate((10 * points + rng.normal(0, 0.1, points.shape)).tolist()))
+
+    def counting(index, routed, *limits):
+        visits.append(routed.agg(F.sum(F.size("shards"))).first()[0])
+        return search_shards(index, routed, *limits)
+
+    monkeypatch.setattr(vector_search, "_search", counting)
+    vectors = vector_search.quantise(table(spark, "vec_id long, embedding array<double>", rows), 64)
+    index = vector_search.build_index(vectors, shard_vectors=100)
+    found = vector_search.top_k(index, vectors.where("vec_id % 20 = 0"), 5)
+    assert in_order(found) == in_order(brute_force.top_k(rows, 5))
+    assert 100 <= sum(visits) < 0.15 * 100 * index.cells.shards.sum()
 
 
 def test_the_bounds_avoid_most_products_on_clustered_vectors():

@@ -16,7 +16,9 @@ import numpy as np
 LEAF_ENTRIES = 256
 FAN_OUT = 16
 
-_NO_SCORE = np.iinfo(np.int64).min
+NO_SCORE = -(2**63)
+# With its sign, this stands for any score that does not fit a long.
+BEYOND = 2**63 - 1
 # Square roots of differences of squares are good to about 1e-8 of the vectors' length.
 _MARGIN = 1e-6
 
@@ -75,16 +77,25 @@ def _route(points: np.ndarray, fan_out: int) -> tuple[np.ndarray, np.ndarray, np
     return np.array(routers)[used], owners, np.array(distances)[used[owners], np.arange(len(points))]
 
 
+def as_bounds(scores: np.ndarray) -> np.ndarray:
+    """Scores as lower bounds. A missing one, or one below the range of a long, bounds nothing."""
+    return np.where(scores > -BEYOND, scores, -np.inf)
+
+
 class Search:
     """A best-first search of one tree for a block of queries, which share one queue of pages.
 
     `scores` and `ids` hold each query's best `k` so far, and `computed` counts the products that were not avoided.
+    Scores below a query's floor are not wanted.
     """
 
-    def __init__(self, tree: Tree, query_ids: np.ndarray, queries: np.ndarray, k: int) -> None:
-        self.tree, self.query_ids, self.queries = tree, query_ids, queries
+    def __init__(
+        self, tree: Tree, query_ids: np.ndarray, queries: np.ndarray, k: int, floors: np.ndarray | int = NO_SCORE
+    ) -> None:
+        self.tree, self.query_ids, self.queries = tree, query_ids, queries.astype(np.float64)
+        self.floors = np.broadcast_to(floors, len(queries))
         self.squares = np.square(queries, dtype=np.float64).sum(axis=1) + tree.sphere
-        self.scores, self.ids = np.full((len(queries), k), _NO_SCORE), np.zeros((len(queries), k), np.int64)
+        self.scores, self.ids = np.full((len(queries), k), NO_SCORE), np.zeros((len(queries), k), np.int64)
         self.computed = 0
 
     def run(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -97,10 +108,11 @@ class Search:
             active, entries = self._needed(page, active[near], to_router[near])
             if not len(active):
                 continue
-            products = self._products(active, page.vectors[entries])
+            self.computed += len(active) * len(entries)
             if page.leaf:
-                self._offer(active, page.targets[entries], products)
+                self._offer(active, page.targets[entries], self._exact_products(active, page.vectors[entries]))
                 continue
+            products = self.queries[active] @ page.vectors[entries].T
             distances = np.sqrt(np.maximum(self.squares[active, None] - 2.0 * products, 0))
             nearest = distances.argmin(axis=1)
             for place, (child, radius) in enumerate(zip(page.targets[entries], page.radii[entries])):
@@ -109,30 +121,34 @@ class Search:
                     to_child = distances[group, place]
                     bound = to_child.mean() - radius
                     heapq.heappush(queue, (bound, next(turn), child, radius, active[group], to_child))
-        found = self.scores != _NO_SCORE
+        found = self.scores != NO_SCORE
         return np.nonzero(found)[0], self.ids[found], self.scores[found]
 
     def _reach(self, active: np.ndarray) -> np.ndarray:
         """The distance beyond which nothing can enter each query's list."""
-        worst, squares = self.scores[active, -1], self.squares[active]
-        reach = np.sqrt(np.maximum(squares - 2.0 * worst, 0)) + _MARGIN * np.sqrt(squares)
-        return np.where(worst == _NO_SCORE, np.inf, reach)
+        worst, squares = as_bounds(np.maximum(self.scores[active, -1], self.floors[active])), self.squares[active]
+        return np.sqrt(np.maximum(squares - 2.0 * worst, 0)) + _MARGIN * np.sqrt(squares)
 
     def _needed(self, page: Page, active: np.ndarray, to_router: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The queries and entries that the stored parent distances cannot rule out."""
         possible = np.abs(to_router[:, None] - page.parent_distances) - page.radii <= self._reach(active)[:, None]
         return active[possible.any(axis=1)], np.flatnonzero(possible.any(axis=0))
 
-    def _products(self, active: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-        self.computed += len(active) * len(vectors)
-        # Floats multiply much faster, and are exact as long as no sum can pass 2^53.
-        kind = np.float64 if self.squares[active].max() < 2**53 else np.int64
-        return (self.queries[active].astype(kind) @ vectors.astype(kind).T).astype(np.int64)
+    def _exact_products(self, active: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+        """In the fastest arithmetic that no sum can overflow. A sum is at most half of `squares`."""
+        queries, largest = self.queries[active], self.squares[active].max()
+        if largest < 2**53:
+            return (queries @ vectors.T).astype(np.int64)
+        if largest < 2**63:
+            return queries.astype(np.int64) @ vectors.astype(np.int64).T
+        unbounded = np.frompyfunc(int, 1, 1)
+        return (unbounded(queries) @ unbounded(vectors).T).clip(-BEYOND, BEYOND).astype(np.int64)
 
     def _offer(self, active: np.ndarray, ids: np.ndarray, products: np.ndarray) -> None:
         worst, worst_id = self.scores[active, -1:], self.ids[active, -1:]
         better = (products > worst) | (products == worst) & (ids < worst_id)
-        rows, entries = np.nonzero(better & (ids != self.query_ids[active, None]))
+        is_other = ids != self.query_ids[active, None]
+        rows, entries = np.nonzero(better & (products >= self.floors[active, None]) & is_other)
         changed, k = np.unique(active[rows]), self.scores.shape[1]
         owners = np.concatenate([np.repeat(changed, k), active[rows]])
         scores = np.concatenate([self.scores[changed].ravel(), products[rows, entries]])

@@ -1,7 +1,8 @@
 """Exact top-k search by integer inner product, over a table of M-tree pages.
 
-Vectors are dealt into shards of bounded size, and each shard becomes one tree. Queries are dealt into blocks. A task
-searches one tree for one block, and Spark merges the shards' lists.
+Vectors go to the cell of their nearest routing object. A cell is cut into shards of bounded size, and each shard is one
+tree. A query first searches one shard of its most promising cell, and then only the shards whose covering radius
+leaves room for a better score. So clustered vectors meet few shards, while evenly spread ones still meet nearly all.
 """
 
 from __future__ import annotations
@@ -16,100 +17,183 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm import mtree
-from tickloom.llm.arrays import flattened
-from tickloom.llm.batches import Columns, arrow_schema, as_batch, map_shards
-from tickloom.llm.tables import shard_of, stage
+from tickloom.llm.arrays import flattened, lists
+from tickloom.llm.batches import MOST_TASKS, Columns, map_pairs, map_shards, with_results
+from tickloom.llm.tables import BROADCAST_BYTES, Scratch, bounded_sample, stage
+from tickloom.llm.vector_cells import Cells, choose_routers, nearest_routers
 
 SHARD_VECTORS = 16_384
-BLOCK_QUERIES = 2_048
+BLOCK_QUERIES = 16_384
+MOST_CELLS = 4_096
+
+_SAMPLES_PER_CELL = 64
+_QUERIES_AT_ONCE = 2_048
+_LARGEST_COMPONENT = 1e150
+# Slices of 512 rows, whose scores against all routing objects take little memory.
+_ROUTING_BYTES = 2**15
 
 _PAGES = (
-    "shard int, page int, sphere double, leaf boolean, targets array<long>, vectors array<long>, "
+    "shard int, page int, sphere double, leaf boolean, targets array<long>, vectors array<double>, "
     "radii array<double>, parent_distances array<double>"
 )
+_QUERY = ["query_id", "query_hash"]
 _MATCHES = "query_id long, query_hash long, vec_id long, score long"
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The pages of `shards` trees over vectors of `dimensions` components. It can serve any number of searches."""
+    """The pages of all trees, and the cells above them or None without vectors. It can serve any number of searches."""
 
     pages: DataFrame
-    shards: int
-    dimensions: int
+    cells: Cells | None
 
 
 def quantise(embeddings: DataFrame, scale: float) -> DataFrame:
-    """(vec_id, vector), with each component x of `embedding` as the integer floor(scale * x).
+    """(vec_id, vector), with each component x of `embedding` as the integer floor(scale * x), held exactly in a double.
 
-    Rows are left out whose id or vector is null, which hold a null or non-finite component, or whose squared length
-    after scaling reaches 2^62, since their scores might not fit a long.
+    Only rows whose id or vector is null, or which hold a null or non-finite component, are left out.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * float(scale))
-    square = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    usable = embeddings.where(F.col("vec_id").isNotNull() & (square < float(2**62)))
-    return usable.select(F.col("vec_id").cast("long"), F.transform(scaled, lambda x: F.floor(x)).alias("vector"))
 
+    def whole(x: Column) -> Column:
+        scaled = x.cast("double") * float(scale)
+        return F.when(F.abs(scaled) < 2.0**53, F.floor(scaled).cast("double")).otherwise(scaled)
 
-def build_index(vectors: DataFrame, shard_vectors: int = SHARD_VECTORS) -> VectorIndex:
-    """Index every row of (vec_id, vector). Shorter vectors are padded with zeros.
+    usable = embeddings.where(F.col("vec_id").isNotNull() & F.forall("embedding", lambda x: F.abs(x) < math.inf))
+    return usable.select(F.col("vec_id").cast("long"), F.transform("embedding", whole).alias("vector"))
 
-    Rows are dealt by their position in a staged copy, so neither equal vectors nor repeated rows crowd one shard.
-    """
-    numbered = stage(vectors.select("vec_id", "vector", F.monotonically_increasing_id().alias("position")))
-    rows, dimensions = numbered.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(0))).first()
-    shards = max(math.ceil(rows / shard_vectors), 1)
 
-    def build_tree(shard: pa.Table) -> Columns:
-        pages, sphere = mtree.build(shard["vec_id"].to_numpy(), _matrix(shard["vector"], dimensions))
-        fields = dict(zip(mtree.Page._fields, zip(*pages))) | {"vectors": [page.vectors.ravel() for page in pages]}
-        same = {"shard": shard["shard"][0].as_py(), "sphere": sphere}
-        return fields | {"page": range(len(pages))} | {name: [value] * len(pages) for name, value in same.items()}
+def build_index(
+    vectors: DataFrame, shard_vectors: int = SHARD_VECTORS, sample_bytes: int = BROADCAST_BYTES
+) -> VectorIndex:
+    """Index every row of (vec_id, vector). Shorter vectors are padded with zeros.
 
-    pages = map_shards(numbered.withColumn("shard", shard_of(shards, "position")), build_tree, _PAGES, shards)
-    return VectorIndex(stage(pages), shards, dimensions)
+    The routing objects come from a sample of at most `sample_bytes`, which decides how much a search can skip but not
+    what it finds. Within a cell rows are dealt by their position in a staged copy, so copies do not crowd one shard.
+    """
+    with Scratch() as scratch:
+        draw = F.xxhash64(F.monotonically_increasing_id()).alias("draw")
+        numbered = scratch.stage(vectors.select("vec_id", F.col("vector").cast("array<double>"), draw))
+        rows, dimensions = numbered.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
+        if not rows:
+            return VectorIndex(vectors.sparkSession.createDataFrame([], _PAGES), None)
+        count = min(2 * math.ceil(rows / shard_vectors) - 1, MOST_CELLS)
+        sample = bounded_sample(numbered, max(min(_SAMPLES_PER_CELL * count, sample_bytes // (8 * dimensions)), 16))
+        routers = choose_routers(_matrix(sample.toArrow()["vector"], dimensions), count)
+        placed, cells = _placed(numbered, routers, shard_vectors, scratch)
+
+        def build_tree(shard: pa.Table) -> Columns:
+            pages, sphere = mtree.build(shard["vec_id"].to_numpy(), _matrix(shard["vector"], dimensions))
+            fields = dict(zip(mtree.Page._fields, zip(*pages))) | {"vectors": [page.vectors.ravel() for page in pages]}
+            same = {"shard": shard["shard"][0].as_py(), "sphere": sphere}
+            return fields | {"page": range(len(pages))} | {name: [value] * len(pages) for name, value in same.items()}
+
+        return VectorIndex(stage(map_shards(placed, build_tree, _PAGES, int(cells.shards.sum()))), cells)
 
 
 def top_k(index: VectorIndex, queries: DataFrame, k: int, block_queries: int = BLOCK_QUERIES) -> DataFrame:
     """(query_id, rank, vec_id, score): for each query (vec_id, vector), the `k` indexed rows of largest inner product.
 
     Rows with the query's own id are no candidates, and ties go to the smaller vec_id. With fewer candidates, all are
-    returned. A repeated candidate takes a rank for each of its rows. A repeated query is answered once, and different
-    vectors under one id get a list each.
+    returned, and with an empty table on either side none. A repeated candidate takes a rank for each of its rows. A
+    repeated query is answered once, and different vectors under one id get a list each. The search fails if a score
+    that belongs in the result does not fit a long. A task holds one shard and at most about `block_queries` queries.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    queries = stage(queries.select(F.col("vec_id").alias("query_id"), "vector").distinct())
-    blocks = max(math.ceil(queries.count() / block_queries), 1)
-    dimensions, schema = index.dimensions, arrow_schema(_MATCHES)
-
-    def search(pages: pa.Table, block: pa.Table) -> pa.Table:
-        if not len(pages) or not len(block):
-            return schema.empty_table()
-        ids, hashes = block["query_id"].to_numpy(), block["query_hash"].to_numpy()
-        tree, vectors = _tree(pages, dimensions), _matrix(block["vector"], dimensions)
-        found, vec_ids, scores = mtree.Search(tree, ids, vectors, k).run()
-        columns = {"query_id": ids[found], "query_hash": hashes[found], "vec_id": vec_ids, "score": scores}
-        return pa.Table.from_batches([as_batch(columns, schema)])
-
-    queries = queries.withColumns({"query_hash": F.xxhash64("vector"), "block": shard_of(blocks, "query_id", "vector")})
-    sides = index.pages.withColumn("block", _each_below(blocks)), queries.withColumn("shard", _each_below(index.shards))
-    tasks = min(index.shards * blocks, 16 * max(index.shards, blocks))
-    pages, asked = (side.repartition(tasks, "shard", "block").groupBy("shard", "block") for side in sides)
-    best_first = Window.partitionBy("query_id", "query_hash").orderBy(F.desc("score"), "vec_id")
-    ranked = pages.cogroup(asked).applyInArrow(search, _MATCHES).withColumn("rank", F.row_number().over(best_first))
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
-
-
-def _each_below(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    best_first = Window.partitionBy(*_QUERY).orderBy(F.desc("score"), "vec_id")
+    with Scratch() as scratch:
+        matches = queries.sparkSession.createDataFrame([], _MATCHES)
+        if index.cells:
+            at_home = scratch.stage(_at_home(queries, index.cells))
+            matches = scratch.stage(_search(index, at_home, k, block_queries))
+            elsewhere = scratch.stage(_elsewhere(at_home, matches, index.cells, k))
+            matches = matches.union(_search(index, elsewhere, k, block_queries))
+        ranked = matches.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
+        fits = F.col("score").between(1 - mtree.BEYOND, mtree.BEYOND - 1)
+        score = F.when(fits, F.col("score")).otherwise(F.raise_error("a score does not fit a long")).alias("score")
+        return stage(ranked.select("query_id", "rank", "vec_id", score))
+
+
+def _placed(numbered: DataFrame, routers: np.ndarray, shard_vectors: int, scratch: Scratch) -> tuple[DataFrame, Cells]:
+    """The rows with their `shard`, and the cells that have any."""
+
+    def measure(batch: pa.RecordBatch) -> Columns:
+        points = _matrix(batch["vector"], routers.shape[1])
+        cell = nearest_routers(points, routers)
+        distance, length = (np.linalg.norm(arrows, axis=1) for arrows in (points - routers[cell], points))
+        return {"cell": cell, "distance": distance, "length": length}
+
+    returns = "cell int, distance double, length double"
+    measured = scratch.stage(with_results(numbered, measure, {"vector": F.col("vector")}, returns))
+    extents = measured.groupBy("cell").agg(F.max("distance"), F.max("length"), F.count("*")).toArrow().sort_by("cell")
+    used, radii, longest, sizes = (column.to_numpy() for column in extents.columns)
+    cells = Cells(routers[used], radii, longest, -(-sizes // shard_vectors))
+
+    def place(batch: pa.RecordBatch) -> Columns:
+        return {"shard": cells.shard_in(np.searchsorted(used, batch["cell"].to_numpy()), batch["draw"].to_numpy())}
+
+    return with_results(measured, place, {name: F.col(name) for name in ("cell", "draw")}, "shard int"), cells
+
+
+def _at_home(queries: DataFrame, cells: Cells) -> DataFrame:
+    """The distinct queries, each with the one of the `shards` that it searches first."""
+
+    def route(batch: pa.RecordBatch) -> Columns:
+        homes = cells.home_shards(_matrix(batch["vector"], cells.routers.shape[1]), batch["draw"].to_numpy())
+        return {"shards": lists(np.arange(len(batch) + 1), homes)}
+
+    distinct = queries.select(F.col("vec_id").alias("query_id"), F.col("vector").cast("array<double>")).distinct()
+    asking = distinct.withColumns({"query_hash": F.xxhash64("vector"), "floor": F.lit(mtree.NO_SCORE)})
+    inputs = {"vector": F.col("vector"), "draw": F.xxhash64(*_QUERY)}
+    return with_results(asking, route, inputs, "shards array<int>", _ROUTING_BYTES)
+
+
+def _elsewhere(at_home: DataFrame, matches: DataFrame, cells: Cells, k: int) -> DataFrame:
+    """The queries with their `k`-th score so far as `floor`, and the other `shards` that could reach it."""
+
+    def route(batch: pa.RecordBatch) -> Columns:
+        queries = _matrix(batch["vector"], cells.routers.shape[1])
+        return {"reached": lists(*cells.shards_reaching(queries, mtree.as_bounds(batch["floor"].to_numpy())))}
+
+    full = matches.groupBy(*_QUERY).agg(F.when(F.count("*") == k, F.min("score")).alias("last"))
+    floored = at_home.join(full, _QUERY, "left").withColumn("floor", F.coalesce("last", "floor"))
+    inputs = {name: F.col(name) for name in ("vector", "floor")}
+    routed = with_results(floored, route, inputs, "reached array<int>", _ROUTING_BYTES)
+    return routed.withColumn("shards", F.array_except("reached", "shards")).select(at_home.columns)
+
+
+def _search(index: VectorIndex, routed: DataFrame, k: int, block_queries: int) -> DataFrame:
+    """The best matches in each of a query's `shards`. A shard's pages travel once for each block of its own queries."""
+    dimensions = index.cells.routers.shape[1]
+
+    def search(pages: pa.Table, block: pa.Table) -> Columns:
+        tree, parts = _tree(pages, dimensions), [np.empty((4, 0), np.int64)]
+        for asked in block.combine_chunks().to_batches(_QUERIES_AT_ONCE):
+            ids, hashes, floors = (asked[name].to_numpy() for name in (*_QUERY, "floor"))
+            found, *matches = mtree.Search(tree, ids, _matrix(asked["vector"], dimensions), k, floors).run()
+            parts.append(np.array([ids[found], hashes[found], *matches]))
+        return dict(zip([*_QUERY, "vec_id", "score"], np.hstack(parts)))
+
+    visits = routed.withColumn("shard", F.explode("shards")).drop("shards")
+    loads = visits.groupBy("shard").agg(F.ceil(F.count("*") / block_queries).alias("blocks"))
+    tasks = min(4 * (loads.agg(F.sum("blocks")).first()[0] or 1), MOST_TASKS)
+    first_block = F.shiftleft(F.col("shard").cast("long"), 32)
+    every_block = F.explode(F.sequence(first_block, first_block + F.col("blocks") - 1))
+    one_block = first_block + F.pmod(F.xxhash64("shard", *_QUERY), F.col("blocks"))
+    pages, asked = (
+        rows.join(loads, "shard").withColumn("block", block).drop("blocks", "shard").repartition(tasks, "block")
+        for rows, block in ((index.pages, every_block), (visits, one_block))
+    )
+    return map_pairs(pages, asked, "block", search, _MATCHES)
 
 
 def _matrix(vectors: pa.ChunkedArray, dimensions: int) -> np.ndarray:
     """Vectors as rows of `dimensions` components. A query's further components would only meet zeros."""
     lengths = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(vectors), max(dimensions, lengths.max())), np.int64)
+    matrix = np.zeros((len(vectors), lengths.max(initial=dimensions)))
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = flattened(vectors)
+    if np.abs(matrix).max(initial=0) > _LARGEST_COMPONENT:
+        raise OverflowError("a vector is too long for its square to be a double")
     return matrix[:, :dimensions]
 
 
