@@ -3,13 +3,16 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm import brute_force
-from tests.llm.corpus import documents, in_order, odd_rows, read_rows
+from tests.llm.corpus import documents, in_order, long_text, odd_rows, prose, read_rows
 from tickloom.llm import language_model, queries
-from tickloom.llm.maxent import MaxEnt
+from tickloom.llm.arrays import mix
+from tickloom.llm.maxent import TEMPLATES, MaxEnt
+from tickloom.llm.words import Words
 
 
 def assert_unigram_scores(found: list, rows: list[tuple]) -> None:
@@ -27,7 +30,7 @@ def test_the_model_beats_the_exact_unigram_scores_on_held_out_documents(spark, s
 
 
 def test_odd_rows_get_defined_scores(spark, tmp_path):
-    rows = odd_rows(10)
+    rows = [*odd_rows(10), (0, long_text())]
     documents(spark, rows).withColumn("held_out", F.lit("clash")).write.parquet(str(tmp_path / "documents.parquet"))
     assert_unigram_scores(queries.language_model_scores(spark, str(tmp_path)).collect(), rows)
 
@@ -85,3 +88,52 @@ def test_trained_slots_sum_to_one_in_any_context():
     sequences = np.array([[3, 1, 4, slot] for slot in range(16)])
     assert np.abs(model.weights).max() > 0
     assert (10 ** model.log10_probabilities(sequences.ravel(), np.full(16, 4))[3::4]).sum() == pytest.approx(1)
+
+
+def test_scores_do_not_depend_on_partitioning_or_on_the_order_of_rows(spark):
+    rng, settings = random.Random(1), language_model.Settings(task_tokens=2_000)
+    rows = [(number, prose(rng, 80)) for number in range(300)]
+    one, other = (
+        in_order(language_model.score_documents(docs, F.col("doc_id") % 7 == 0, settings))
+        for docs in (documents(spark, rows, partitions=1), documents(spark, rows[::-1], partitions=7))
+    )
+    assert one == other
+
+
+def token_by_token(model: MaxEnt, tokens: list[int]) -> float:
+    """A text's log10 probability, from the classes of each token and the rows of its features, one at a time."""
+    classes, size = model.classes, len(model.weights)
+    groups = classes.groups(np.arange(classes.firsts[-1]))
+    leaves = classes.leaves[groups] + (np.arange(len(groups)) - classes.firsts[groups]) * classes.spans[groups]
+    masses, total = (np.diff(classes.masses) / np.diff(classes.firsts))[groups], 0.0
+
+    def rows(context: list[int], node: int) -> list[int]:
+        found = []
+        for number, template in enumerate(TEMPLATES, 1):
+            feature = number << 24
+            for back in template:
+                feature = (feature + (context[-back] + 1 if back <= len(context) else 0)) * 0x9E3779B1 % 2**32
+                feature ^= feature >> 15
+            found.append((feature + int(mix(np.array([node]))[0])) * 0x9E3779B1 % 2**32 * (size // 2) >> 32)
+        return found
+
+    for place, token in enumerate(tokens):
+        for level in range(classes.depth):
+            nodes, choices = np.divmod(leaves // classes.width ** (classes.depth - 1 - level), classes.width)
+            rivals, node = nodes == nodes[token], nodes[token] + classes.width**level
+            by_slot = rows(classes.slots[groups[tokens[:place]]].tolist(), node) if level < 2 else []
+            weights = model.weights[rows(tokens[:place], node) + [size // 2 + row for row in by_slot]].sum(axis=0)
+            odds = np.bincount(choices[rivals], masses[rivals], classes.width) * np.exp(weights)
+            total += np.log10(odds[choices[token]] / odds.sum())
+    return total
+
+
+def test_scores_equal_the_trained_weights_applied_token_by_token(spark):
+    rng = random.Random(2)
+    texts = [prose(rng, 40) for _ in range(200)]
+    corpus = language_model.tokenise(documents(spark, list(enumerate(texts))), F.lit(False))
+    model = language_model.fit(corpus)
+    numbers = dict(model.vocabulary.collect())
+    for row in language_model.score(corpus, model).where("doc_id < 10").collect():
+        hashes = Words(pa.array([brute_force.lower(texts[row.doc_id])])).hashes().view(np.int64).tolist()
+        assert row.score == pytest.approx(token_by_token(model.maxent, [numbers[word] for word in [*hashes, 0]]), 1e-5)

@@ -6,14 +6,21 @@ one each, and the others are classed by their last letters. A slot's unseen word
 model is a proper distribution over the whole vocabulary, and before training it is an add-one unigram model.
 
 The vocabulary stays a table of 64-bit word hashes and grows with the corpus. Only the weights, whose size the settings
-fix, and the number of words with each slot and count are gathered in one place.
+fix, and the number of words with each slot and count are gathered in one place. A slot's distinct counts add up to at
+most its tokens, so with N tokens in 64 shared slots there are fewer than 200 + sqrt(128 N) of those numbers.
+
+Chunks, their order and the tasks that learn from them all follow from hashes of the rows, so the scores are the same
+under any partitioning and on any cluster.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -21,19 +28,37 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import find, lists, mix, offsets_of, sums
-from tickloom.llm.batches import Columns, arrow_schema, as_batch, map_slices, with_results
+from tickloom.llm import key_totals
+from tickloom.llm.arrays import Groups, find, flattened, lists, mix, offsets_of, packed, runs, sums, unpacked
+from tickloom.llm.batches import (
+    MOST_TASKS,
+    Columns,
+    arrow_schema,
+    as_batch,
+    map_pairs,
+    map_shards,
+    map_slices,
+    with_results,
+)
 from tickloom.llm.maxent import Classes, MaxEnt
-from tickloom.llm.tables import shard_count, shard_of, stage
+from tickloom.llm.tables import Scratch, shard_count, shard_of, stage
 from tickloom.llm.words import Words, text_or_empty
 
+Stage = Callable[[DataFrame], DataFrame]
+
 _END_HASH = 0
 _CHUNK_BYTES = 4 * 2**20
+_ROW_BYTES = 64
+_FEWEST_CHUNKS = 12
 _CHUNKS_PER_TASK = 8
 _SHARD_WORDS = 1_000_000
+# Weight changes travel in blocks of this many rows, and are added up this many learners at a time.
+_BLOCK_ROWS = 2**14
+_FAN_IN = 32
+_CHANGES = "learner int, block int, sums binary"
 _CHUNKS = (
-    "doc_ids array<long>, held_out array<boolean>, lengths array<int>, train_tokens long, "
-    "tokens binary, words array<long>, endings array<int>, counts array<int>"
+    "chunk long, doc_ids array<long>, held_out array<boolean>, lengths array<int>, train_tokens long, "
+    "tokens binary, words array<long>, endings array<int>, counts array<int>, n_words long"
 )
 _NUMBERED = (
     "chunk long, doc_ids array<long>, held_out array<boolean>, lengths array<int>, train_tokens long, "
@@ -92,11 +117,12 @@ class LanguageModel:
 
 def score_documents(docs: DataFrame, held_out: Column, settings: Settings = Settings()) -> DataFrame:
     """Train on the documents that are not `held_out`, and score all of them. See `score` for the result."""
-    corpus = tokenise(docs, held_out)
-    return score(corpus, fit(corpus, settings))
+    with Scratch() as scratch:
+        corpus = tokenise(docs, held_out, scratch.stage)
+        return stage(score(corpus, fit(corpus, settings, scratch.stage)))
 
 
-def tokenise(docs: DataFrame, held_out: Column) -> DataFrame:
+def tokenise(docs: DataFrame, held_out: Column, keep: Stage = stage) -> DataFrame:
     """`docs` (doc_id, text) as staged chunks of a few megabytes, each with a vocabulary and counts of its own.
 
     All later shuffles move one row per chunk and distinct word, so even the most frequent word is no hot key. A null
@@ -107,26 +133,38 @@ def tokenise(docs: DataFrame, held_out: Column) -> DataFrame:
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
         text_or_empty("text").alias("text"),
     )
-    return stage(map_slices(inputs, _chunk, _CHUNKS, _CHUNK_BYTES).withColumn("chunk", F.monotonically_increasing_id()))
+    size = inputs.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
+    shards, schema = max(math.ceil(size / _CHUNK_BYTES), _FEWEST_CHUNKS), arrow_schema(_CHUNKS)
+
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, parts in groupby(_numbered_parts(batches, shards), itemgetter(0)):
+            yield as_batch(_chunk(pa.concat_batches(part for _, part in parts)) | {"chunk": [number]}, schema)
 
+    drawn = inputs.withColumn("draw", F.xxhash64(*inputs.columns)).withColumn("shard", shard_of(shards, "draw"))
+    dealt = drawn.repartitionById(min(shard_count(drawn, shards, _CHUNKS_PER_TASK), shards, MOST_TASKS), "shard")
+    return keep(dealt.sortWithinPartitions("shard", "draw").mapInArrow(chunks, _CHUNKS))
 
-def fit(corpus: DataFrame, settings: Settings = Settings()) -> LanguageModel:
+
+def fit(corpus: DataFrame, settings: Settings = Settings(), keep: Stage = stage) -> LanguageModel:
     """Count the training tokens of a tokenised corpus and train on all of them. With none, every token is unseen."""
     entries = corpus.select(F.inline(F.arrays_zip("words", "endings", "counts"))).where("counts > 0")
     keys = F.col("words").alias("word"), F.col("endings").alias("ending")
-    slots, words = _slots(stage(entries.groupBy(*keys).agg(F.sum("counts").alias("n"))), settings.width**2)
+    slots, words = _slots(keep(entries.groupBy(*keys).agg(F.sum("counts").alias("n"))), settings.width**2)
+    words = keep(words.drop("ending"))
     groups = _groups(words, slots)
     group_slots, counts, sizes = (groups[name].to_numpy() for name in ("slot", "n", "count"))
     train_tokens, distinct_tokens = int(counts @ sizes), int(sizes[counts > 0].sum())
 
     maxent = MaxEnt.untrained(counts + 1, settings.width, settings.hash_bits, sizes, group_slots)
     firsts = pa.table({"slot": group_slots, "n": counts, "first": maxent.classes.firsts[:-1]})
-    vocabulary = _vocabulary(words, firsts, distinct_tokens)
-    numbered = _numbered(corpus, vocabulary, slots, maxent.classes)
-    training = numbered.where("train_tokens > 0").withColumn("sync", shard_of(settings.syncs, "chunk"))
-    for sync, tokens in sorted(training.groupBy("sync").agg(F.sum("train_tokens")).collect()):
-        chunks = training.where(F.col("sync") == sync).coalesce(math.ceil(tokens / settings.task_tokens))
-        maxent = _train_step(chunks, maxent)
+    vocabulary = keep(_vocabulary(words, firsts, distinct_tokens))
+    numbered = keep(_numbered(corpus, vocabulary, slots, maxent.classes))
+
+    syncs, learners = settings.syncs, math.ceil(train_tokens / settings.syncs / settings.task_tokens)
+    training = numbered.where("train_tokens > 0").withColumn("sync", F.col("chunk") % syncs)
+    for (sync,) in sorted(training.select("sync").distinct().collect()):
+        learner = F.expr(f"int(chunk DIV {syncs} % {learners})")
+        maxent = _train_step(training.where(F.col("sync") == sync).withColumn("shard", learner), learners, maxent)
     return LanguageModel(vocabulary, train_tokens, distinct_tokens, counts, slots, maxent, corpus, numbered)
 
 
@@ -137,19 +175,22 @@ def score(corpus: DataFrame, model: LanguageModel) -> DataFrame:
     - train_tokens, the size of the training set;
     - base_score, the log10 probability of the text under the add-one unigram model;
     - score, its log10 probability under the maximum-entropy model.
+
+    An empty table gives no rows. A long text is read whole, in about 30 times its bytes of memory.
     """
     group_counts, maxent, total_mass = model.counts, model.maxent, model.train_tokens + model.distinct_tokens + 1
 
     def score_chunk(rows: pa.RecordBatch) -> Columns:
-        chunk = _Chunk(rows, 0)
+        chunk = _Chunk(rows)
         counts, offsets = group_counts[maxent.classes.groups(chunk.numbers)], offsets_of(chunk.lengths)
+        predicted = maxent.working_copy().log10_probabilities((chunk.numbers, chunk.tokens), chunk.lengths)
         return {
             "doc_id": rows["doc_ids"][0].values,
             "held_out": chunk.held_out,
             "n_tokens": chunk.lengths,
             "n_known": sums((counts > 0)[chunk.tokens], offsets),
             "base_score": sums(np.log10((counts + 1) / total_mass)[chunk.tokens], offsets),
-            "score": sums(maxent.log10_probabilities(chunk.numbers[chunk.tokens], chunk.lengths), offsets),
+            "score": sums(predicted, offsets),
         }
 
     fitted = corpus is model.corpus
@@ -160,28 +201,34 @@ def score(corpus: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 class _Chunk:
-    """One row of a numbered corpus as arrays. `tokens` point into `numbers`."""
+    """One row of a numbered corpus as arrays. `tokens` point into its sorted distinct `numbers`."""
 
-    def __init__(self, rows: pa.RecordBatch, row: int) -> None:
-        self.held_out, self.lengths, self.numbers = (
-            rows[name][row].values.to_numpy(zero_copy_only=False) for name in ("held_out", "lengths", "numbers")
-        )
-        planes = pa.decompress(rows["tokens"][row].as_buffer(), 4 * int(self.lengths.sum()), "zstd")
-        self.tokens = np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
+    def __init__(self, row: pa.RecordBatch) -> None:
+        self.held_out, self.lengths = flattened(row["held_out"]), flattened(row["lengths"])
+        self.numbers, places = np.unique(flattened(row["numbers"]), return_inverse=True)
+        self.tokens = places.take(unpacked(row["tokens"][0].as_py())[0])
 
 
-def _packed(tokens: np.ndarray) -> bytes:
-    """Frequent words have small numbers, so the high bytes, stored apart from the low ones, compress very well."""
-    return pa.compress(tokens.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+def _numbered_parts(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Rows in the order of their shards, each with its chunk. A shard is one chunk unless repeated rows swell it."""
+    shard, filled = -1, 0
+    for batch in batches:
+        for rows in map(batch.slice, *runs(batch["shard"].to_numpy())):
+            if rows["shard"][0].as_py() != shard:
+                shard, filled = rows["shard"][0].as_py(), 0
+            ends = filled + np.cumsum(pc.binary_length(rows["text"]).to_numpy() + _ROW_BYTES)
+            numbers, filled = shard + shards * (2 * ends // (3 * _CHUNK_BYTES)), ends[-1]
+            for start, length in zip(*runs(numbers)):
+                yield numbers[start], rows.slice(start, length)
 
 
 def _chunk(batch: pa.RecordBatch) -> Columns:
     words = Words(pc.ascii_lower(batch["text"]))
     last_two = words.data[np.maximum(words.ends - 2, words.starts)].astype(np.int32) << 8 | words.data[words.ends - 1]
-    hashes = np.insert(words.hashes().view(np.int64), words.offsets[1:], _END_HASH)
-    vocabulary, tokens, frequencies = np.unique(hashes, return_inverse=True, return_counts=True)
-    by_frequency = np.argsort(-frequencies, kind="stable")
-    vocabulary, tokens = vocabulary[by_frequency], np.argsort(by_frequency)[tokens]
+    distinct = Groups(np.insert(words.hashes(), words.offsets[1:], _END_HASH))
+    # Frequent words get small numbers, whose high bytes compress well.
+    by_frequency = np.argsort(-distinct.sizes, kind="stable")
+    vocabulary, tokens = distinct.keys[by_frequency].view(np.int64), np.argsort(by_frequency).take(distinct.numbers)
     endings = np.zeros(len(vocabulary), np.int32)
     endings[tokens] = np.insert(last_two, words.offsets[1:], 0)
     trains = np.repeat(~batch["held_out"].to_numpy(zero_copy_only=False), words.counts + 1)
@@ -194,7 +241,7 @@ def _chunk(batch: pa.RecordBatch) -> Columns:
         "counts": np.bincount(tokens[trains], minlength=len(vocabulary)),
     }
     row = {name: lists([0, len(values)], values) for name, values in arrays.items()}
-    return row | {"train_tokens": [trains.sum()], "tokens": [_packed(tokens)]}
+    return row | {"train_tokens": [trains.sum()], "tokens": [packed(tokens)], "n_words": [len(vocabulary)]}
 
 
 def _slots(counts: DataFrame, slot_count: int) -> tuple[Slots, DataFrame]:
@@ -222,48 +269,66 @@ def _vocabulary(words: DataFrame, firsts: pa.Table, size: int) -> DataFrame:
     # Shards are ranges of hashes, so the numbers do not depend on how many there are.
     words = words.withColumn("shard", F.shiftright("word", 63 - (size // _SHARD_WORDS).bit_length()))
     part = ["slot", "n", "shard"]
-    parts = words.groupBy(part).count().join(F.broadcast(words.sparkSession.createDataFrame(firsts)), ["slot", "n"])
+    parts = words.groupBy(part).count().join(words.sparkSession.createDataFrame(firsts), ["slot", "n"])
     ends = F.col("first") + F.sum("count").over(Window.partitionBy("slot", "n").orderBy("shard"))
     placed = words.withColumn("place", F.row_number().over(Window.partitionBy(part).orderBy(F.desc("word"))))
     placed = placed.join(parts.select(*part, ends.alias("end")), part)
-    return stage(placed.select("word", (F.col("end") - F.col("place")).alias("number")))
+    return placed.select("word", (F.col("end") - F.col("place")).alias("number"))
 
 
 def _numbered(corpus: DataFrame, vocabulary: DataFrame, slots: Slots, classes: Classes) -> DataFrame:
     """The chunks with the number of each of their words in place of its hash."""
-    schema = arrow_schema(_NUMBERED)
     unseen = classes.firsts[np.searchsorted(classes.slots, np.arange(slots.count), "right")] - 1
+    chunks, entries = corpus.agg(F.count("*"), F.sum("n_words")).first()
+    (wave,) = key_totals.Route.for_keys((entries or 0) + int(classes.firsts[-1])).waves(1)
+    deal, passed_on = partial(key_totals.deal, ranges=wave.route.fan_out), arrow_schema(_NUMBERED).names[:-1]
+
+    def tell(batch: pa.RecordBatch) -> Columns:
+        words = Groups(batch["word"].to_numpy().view(np.uint64))
+        return deal(-1, words.keys, [batch["number"].to_numpy()[words.firsts] + 1])
+
+    def ask(row: pa.RecordBatch) -> Columns:
+        words = np.sort(flattened(row["words"]).view(np.uint64))
+        return deal(row["chunk"][0].as_py(), words, [np.zeros(len(words), bool)])
 
-    def number(rows: pa.Table, known: pa.Table) -> pa.Table:
-        numbers = unseen[slots.shared(rows["endings"][0].values.to_numpy())]
-        numbers[known["place"].to_numpy()] = known["number"].to_numpy()
-        return rows.append_column("numbers", lists([0, len(numbers)], numbers)).select(schema.names).cast(schema)
+    def number(row: pa.Table, answers: pa.Table) -> Columns:
+        numbers, ((told,), _) = unseen[slots.shared(flattened(row["endings"]))], key_totals.received(answers)
+        numbers[np.argsort(flattened(row["words"]).view(np.uint64))[told > 0]] = told[told > 0] - 1
+        return {name: row[name].combine_chunks() for name in passed_on} | {"numbers": lists([0, len(numbers)], numbers)}
 
-    wanted = corpus.select("chunk", F.posexplode("words").alias("place", "word"))
-    known = stage(wanted.join(vocabulary, "word").drop("word"))
-    chunks = corpus.drop("words", "counts")
-    tasks = shard_count(corpus, corpus.count(), _CHUNKS_PER_TASK)
-    chunks, known = (rows.repartition(tasks, "chunk").groupBy("chunk") for rows in (chunks, known))
-    return stage(chunks.cogroup(known).applyInArrow(number, _NUMBERED))
+    questions = map_slices(corpus.select("chunk", "words"), ask, key_totals.PACKETS, size=1)
+    answers = key_totals.answer(questions.union(map_slices(vocabulary, tell, key_totals.PACKETS)), wave)
+    sides = corpus.drop("counts"), answers.select(F.col("sender").alias("chunk"), "shard", "counts")
+    tasks = min(shard_count(corpus, chunks, _CHUNKS_PER_TASK), MOST_TASKS)
+    return map_pairs(*[rows.repartition(tasks, "chunk") for rows in sides], "chunk", number, _NUMBERED)
 
 
-def _train_step(chunks: DataFrame, maxent: MaxEnt) -> MaxEnt:
-    """Let every task learn from its chunks, then average the changes of each row by how often the tasks used it."""
-    returns = "row int, uses long, change array<float>"
-    schema, width = arrow_schema(returns), maxent.weights.shape[1]
+def _train_step(chunks: DataFrame, learners: int, maxent: MaxEnt) -> MaxEnt:
+    """Let each `shard` of the chunks learn by itself, then average the changes of each row by how often it was used."""
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        local, uses = replace(maxent, weights=maxent.weights.copy()), np.zeros(len(maxent.weights), np.int64)
-        for chunk in (_Chunk(batch, row) for batch in batches for row in range(len(batch))):
+    def learn(rows: pa.Table) -> Columns:
+        local, uses = maxent.working_copy(), np.zeros(len(maxent.weights), np.int32)
+        for chunk in map(_Chunk, rows.sort_by("chunk").to_batches(1)):
             tokens = chunk.tokens[np.repeat(~chunk.held_out, chunk.lengths)]
-            local.learn(chunk.numbers[tokens], chunk.lengths[~chunk.held_out], uses)
-        rows = np.flatnonzero(uses)
-        changes = lists(width * np.arange(len(rows) + 1), (local.weights - maxent.weights)[rows].ravel())
-        yield as_batch({"row": rows, "uses": uses[rows], "change": changes}, schema)
-
-    changes = chunks.select("tokens", "held_out", "lengths", "numbers").mapInArrow(learn, returns)
-    means = [(F.sum(F.col("change")[place] * F.col("uses")) / F.sum("uses")).cast("float") for place in range(width)]
-    mean = stage(changes.groupBy("row").agg(F.array(*means).alias("change"))).toArrow()
-    weights = maxent.weights.copy()
-    weights[mean["row"].to_numpy()] += pc.list_flatten(mean["change"]).to_numpy().reshape(-1, width)
-    return replace(maxent, weights=weights)
+            local.learn((chunk.numbers, tokens), chunk.lengths[~chunk.held_out], uses)
+        times = uses.astype(np.float32)[:, None]
+        changes = np.array_split(np.hstack([times, times * (local.weights - maxent.weights)]), blocks)
+        learner = rows["shard"][0].as_py()
+        return {"learner": [learner] * blocks, "block": range(blocks), "sums": [block.tobytes() for block in changes]}
+
+    blocks = math.ceil(len(maxent.weights) / _BLOCK_ROWS)
+    changes = map_shards(chunks.drop("doc_ids"), learn, _CHANGES, learners)
+    while learners > 1:
+        learners, merged = math.ceil(learners / _FAN_IN), F.expr(f"int(learner DIV {_FAN_IN})")
+        changes = changes.withColumns({"learner": merged, "shard": merged * blocks + F.col("block")})
+        changes = map_shards(changes.withColumn("digest", F.xxhash64("sums")), _added_up, _CHANGES, learners * blocks)
+    with Scratch() as scratch:
+        total = b"".join(scratch.stage(changes).toArrow().sort_by("block")["sums"].to_pylist())
+    times, change = np.hsplit(np.frombuffer(total, np.float32).reshape(len(maxent.weights), -1), [1])
+    return replace(maxent, weights=maxent.weights + change / np.maximum(times, 1))
+
+
+def _added_up(changes: pa.Table) -> Columns:
+    """In an order that the blocks themselves fix, since that of their arrival would change the rounding."""
+    total = sum(np.frombuffer(block.as_buffer(), np.float32) for block in changes.sort_by("digest")["sums"])
+    return {name: [changes[name][0].as_py()] for name in ("learner", "block")} | {"sums": [total.tobytes()]}

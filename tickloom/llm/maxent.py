@@ -13,11 +13,14 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tickloom.llm.arrays import mix, offsets_of, ranges, runs
+from tickloom.llm.arrays import mix, narrowed, offsets_of, runs
 
 # How far back each feature looks: a bigram, a trigram, and two bigrams that skip one and two words.
 TEMPLATES = ((1,), (1, 2), (2,), (3,))
 
+# Token numbers, or the sorted distinct ones with each token's place among them.
+Tokens = np.ndarray | tuple[np.ndarray, np.ndarray]
+
 _SLOT_LEVELS = 2
 _BATCH_TOKENS = 4096
 # A row's step is _RATE / (_PRIOR + its uses so far), which is near the Newton step for frequent and rare rows alike.
@@ -25,6 +28,7 @@ _RATE = 6.0
 _PRIOR = 150.0
 # Scores are held within this bound, so exponentials stay finite in single precision.
 _LARGEST_SCORE = 60.0
+_CACHE_LINE = 64
 _SPREAD = np.uint32(0x9E3779B1)
 
 
@@ -74,7 +78,8 @@ class Classes:
             mass = np.diff(np.interp(edges, bounds, np.repeat(self.masses, 2)[1:-1]))
             biases = np.log(mass / mass.sum(axis=1)[:, None], out=np.full(mass.shape, -np.inf), where=mass > 0)
             hashes = mix(nodes + self.width**level).astype(np.uint32)
-            yield places, classes[inverse[places]], outcomes[inverse[places]], hashes, biases.astype(np.float32)
+            words = inverse.take(places)
+            yield places, narrowed(classes).take(words), narrowed(outcomes).take(words), hashes, np.float32(biases)
 
 
 @dataclass(frozen=True)
@@ -93,52 +98,83 @@ class MaxEnt:
         classes = Classes.of(mass, np.broadcast_to(sizes, mass.shape), slots, width)
         return cls(np.zeros((2**hash_bits, width), np.float32), classes)
 
-    def log10_probabilities(self, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def working_copy(self) -> MaxEnt:
+        """A copy whose weights begin on a cache line. Rows are fetched at random, so each then costs one line."""
+        room = np.empty(self.weights.nbytes + _CACHE_LINE, np.uint8)
+        weights = np.ndarray(self.weights.shape, np.float32, room, -room.ctypes.data % _CACHE_LINE)
+        weights[:] = self.weights
+        return MaxEnt(weights, self.classes)
+
+    def log10_probabilities(self, tokens: Tokens, lengths: np.ndarray) -> np.ndarray:
         """For sequences of these lengths laid end to end, the log probability of each token after those before it."""
-        result = np.zeros(len(tokens))
-        for batch, _, probabilities, targets in self._predictions(tokens, lengths):
-            result[batch] += np.log10(np.maximum(probabilities.ravel()[targets], np.finfo(np.float32).tiny))
+        result = np.zeros(lengths.sum())
+        for batch, _, odds, totals, targets in self._predictions(tokens, lengths):
+            result[batch] += np.log10(np.maximum(odds.take(targets) / totals, np.finfo(np.float32).tiny))
         return result
 
-    def learn(self, tokens: np.ndarray, lengths: np.ndarray, uses: np.ndarray) -> None:
+    def learn(self, tokens: Tokens, lengths: np.ndarray, uses: np.ndarray) -> None:
         """One pass of mini-batch gradient steps, in place. `uses` counts how often each row has been updated."""
-        width = self.weights.shape[1]
-        # An unpickled array has its own copy of its type, with which `add.at` is ten times slower than with this view.
-        flat, columns = self.weights.reshape(-1).view(np.float32), np.arange(width)
-        for _, rows, gradient, targets in self._predictions(tokens, lengths):
-            gradient.ravel()[targets] -= 1
-            np.add.at(uses, rows.ravel(), 1)
-            for feature, steps in zip(rows, (-_RATE / (_PRIOR + uses[rows])).astype(np.float32)):
-                np.add.at(flat, (width * feature[:, None] + columns).ravel(), (steps[:, None] * gradient).ravel())
-
-    def _predictions(self, tokens: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
-        """Per batch and factor: the batch, its rows of weights, the softmax, and the true outcomes' places in it."""
+        # As single items, rows are put back by plain copying.
+        whole_rows = self.weights.view((np.void, self.weights[0].nbytes)).ravel()
+        for _, rows, gradients, totals, targets in self._predictions(tokens, lengths):
+            gradients *= (1 / totals)[:, None]
+            gradients.ravel()[targets] -= 1
+            for feature in rows:
+                used, times, summed = _sums_by_row(feature, gradients)
+                uses[used] = times = times + uses.take(used)
+                summed *= (-_RATE / (_PRIOR + times)).astype(np.float32)[:, None]
+                summed += self.weights.take(used, axis=0)
+                whole_rows[used] = summed.view(whole_rows.dtype).ravel()
+
+    def _predictions(self, tokens: Tokens, lengths: np.ndarray) -> Iterator[tuple]:
+        """Per batch and factor: the batch, its rows of weights, the odds, their sums and the true outcomes' places."""
         width = self.weights.shape[1]
         shift = np.uint32(34 - len(self.weights).bit_length())
-        distinct, inverse = np.unique(tokens, return_inverse=True)
-        slots = self.classes.slots[self.classes.groups(distinct)][inverse]
-        features = np.vstack([_features(tokens, lengths), _features(slots, lengths)])
+        distinct, inverse = tokens if isinstance(tokens, tuple) else np.unique(tokens, return_inverse=True)
+        slots = self.classes.slots[self.classes.groups(distinct)]
+        features = np.vstack([_features(kinds.astype(np.uint32).take(inverse), lengths) for kinds in (distinct, slots)])
         for level, (places, classes, outcomes, hashes, biases) in enumerate(self.classes.choices(distinct, inverse)):
             read = features if level < _SLOT_LEVELS else features[: len(TEMPLATES)]
             for start in range(0, len(places), _BATCH_TOKENS):
                 batch = slice(start, start + _BATCH_TOKENS)
-                rows = ((read.take(places[batch], axis=1) + hashes[classes[batch]]) * _SPREAD >> shift).astype(np.intp)
+                contexts = read[:, batch] if len(places) == len(inverse) else read.take(places[batch], axis=1)
+                rows = (contexts + hashes.take(classes[batch])) * _SPREAD >> shift
                 # Slots have half of the rows to themselves, where the far more numerous tokens cannot drown them.
                 rows[len(TEMPLATES) :] += len(self.weights) // 2
-                scores = self.weights.take(rows, axis=0).sum(axis=0) + biases.take(classes[batch], axis=0)
+                scores = biases.take(classes[batch], axis=0)
+                for feature in rows:
+                    scores += self.weights.take(feature, axis=0)
                 np.exp(scores.clip(-_LARGEST_SCORE, _LARGEST_SCORE, out=scores), out=scores)
-                scores *= 1 / np.einsum("ij->i", scores)[:, None]
-                yield places[batch], rows, scores, width * np.arange(len(scores)) + outcomes[batch]
+                targets = width * np.arange(len(scores)) + outcomes[batch]
+                yield places[batch], rows, scores, np.einsum("ij->i", scores), targets
+
+
+def _sums_by_row(rows: np.ndarray, gradients: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct `rows`, how often each occurs, and the sum of the gradients of the tokens at which it does."""
+    tagged = np.sort(rows.astype(np.int64) << 32 | np.arange(len(rows)))
+    rows, tokens = tagged >> 32, tagged & 2**32 - 1
+    starts, times = runs(rows)
+    summed, repeated = gradients.take(tokens.take(starts), axis=0), np.flatnonzero(times > 1)
+    # Running sums take the later occurrences of all rows at once, and as complex numbers two columns in each step.
+    running = gradients.take(tokens[1:].compress(rows[1:] == rows[:-1]), axis=0)
+    np.cumsum(running.view(np.complex64), axis=0, out=running.view(np.complex64))
+    later = running.take(np.cumsum(times.take(repeated) - 1) - 1, axis=0)
+    later[1:] -= later[:-1].copy()
+    summed[repeated] = later + summed.take(repeated, axis=0)
+    return rows.take(starts), times, summed
 
 
 def _features(tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """One 32-bit hash per template and token. Places before the start of a text read as a token of their own."""
-    places, tokens = ranges(0, lengths), tokens.astype(np.uint32) + np.uint32(1)
+    earlier, starts = [tokens + np.uint32(1)], offsets_of(lengths[lengths > 0])[:-1]
+    for _ in range(max(map(max, TEMPLATES))):
+        earlier.append(np.roll(earlier[-1], 1))
+        earlier[-1][starts] = 0
     features = np.empty((len(TEMPLATES), len(tokens)), np.uint32)
     for number, template in enumerate(TEMPLATES):
         hashed = np.uint32(number + 1 << 24)
         for back in template:
-            hashed = (hashed + np.roll(tokens, back) * (places >= back)) * _SPREAD
+            hashed = (hashed + earlier[back]) * _SPREAD
             hashed ^= hashed >> np.uint32(15)
         features[number] = hashed
     return features
