@@ -94,6 +94,8 @@ class MaxEnt:
         cls, mass: np.ndarray, width: int, hash_bits: int, sizes: np.ndarray | int = 1, slots: np.ndarray | None = None
     ) -> MaxEnt:
         """The unigram model of `sizes` tokens for each `mass`, in the order of `slots` and then of falling mass."""
+        if width % 2:
+            raise ValueError("the width must be even")
         slots = np.arange(len(mass)) if slots is None else slots
         classes = Classes.of(mass, np.broadcast_to(sizes, mass.shape), slots, width)
         return cls(np.zeros((2**hash_bits, width), np.float32), classes)
@@ -114,17 +116,16 @@ class MaxEnt:
 
     def learn(self, tokens: Tokens, lengths: np.ndarray, uses: np.ndarray) -> None:
         """One pass of mini-batch gradient steps, in place. `uses` counts how often each row has been updated."""
-        # As single items, rows are put back by plain copying.
-        whole_rows = self.weights.view((np.void, self.weights[0].nbytes)).ravel()
+        # Scattering costs by the element, so two neighbouring weights are added to as one complex number.
+        pairs, pairs_per_row = self.weights.reshape(-1).view(np.complex64), self.weights.shape[1] // 2
         for _, rows, gradients, totals, targets in self._predictions(tokens, lengths):
-            gradients *= (1 / totals)[:, None]
-            gradients.ravel()[targets] -= 1
-            for feature in rows:
-                used, times, summed = _sums_by_row(feature, gradients)
-                uses[used] = times = times + uses.take(used)
-                summed *= (-_RATE / (_PRIOR + times)).astype(np.float32)[:, None]
-                summed += self.weights.take(used, axis=0)
-                whole_rows[used] = summed.view(whole_rows.dtype).ravel()
+            gradients.ravel()[targets] -= totals
+            by_pair, rates = gradients.view(np.complex64).T.copy().view(np.float32), -_RATE / totals
+            for feature in rows[::-1].astype(np.intp):
+                np.add.at(uses, feature, uses.dtype.type(1))
+                steps, places = rates / (_PRIOR + uses.take(feature).astype(np.float32)), pairs_per_row * feature
+                for pair, changes in enumerate((by_pair * np.repeat(steps, 2)).view(np.complex64)):
+                    np.add.at(pairs[pair:], places, changes)
 
     def _predictions(self, tokens: Tokens, lengths: np.ndarray) -> Iterator[tuple]:
         """Per batch and factor: the batch, its rows of weights, the odds, their sums and the true outcomes' places."""
@@ -149,21 +150,6 @@ class MaxEnt:
                 yield places[batch], rows, scores, np.einsum("ij->i", scores), targets
 
 
-def _sums_by_row(rows: np.ndarray, gradients: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct `rows`, how often each occurs, and the sum of the gradients of the tokens at which it does."""
-    tagged = np.sort(rows.astype(np.int64) << 32 | np.arange(len(rows)))
-    rows, tokens = tagged >> 32, tagged & 2**32 - 1
-    starts, times = runs(rows)
-    summed, repeated = gradients.take(tokens.take(starts), axis=0), np.flatnonzero(times > 1)
-    # Running sums take the later occurrences of all rows at once, and as complex numbers two columns in each step.
-    running = gradients.take(tokens[1:].compress(rows[1:] == rows[:-1]), axis=0)
-    np.cumsum(running.view(np.complex64), axis=0, out=running.view(np.complex64))
-    later = running.take(np.cumsum(times.take(repeated) - 1) - 1, axis=0)
-    later[1:] -= later[:-1].copy()
-    summed[repeated] = later + summed.take(repeated, axis=0)
-    return rows.take(starts), times, summed
-
-
 def _features(tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """One 32-bit hash per template and token. Places before the start of a text read as a token of their own."""
     earlier, starts = [tokens + np.uint32(1)], offsets_of(lengths[lengths > 0])[:-1]
