@@ -124,6 +124,7 @@ def test_gibberish_with_the_shapes_of_prose_is_rejected(spark):
     assert in_order(quality.drop_low_quality(docs, model)) == in_order(docs.where("doc_id >= 0"))
     unseen = documents(spark, [(1, prose(rng, 120)), (2, gibberish(rng))])
     assert [row.doc_id for row in quality.drop_low_quality(unseen, model).collect()] == [1]
+    assert in_order(quality.assess(docs, quality.fit(docs, reusable=False))) == in_order(quality.assess(docs, model))
 
 
 @pytest.fixture(scope="module")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -115,6 +115,36 @@ def unpacked(*pieces: bytes) -> list[np.ndarray]:
     return [np.concatenate(row) for row in zip(*map(_rows, pieces))]
 
 
+def packed_records(*rows: np.ndarray) -> bytes:
+    """Like `packed`, for rows whose values tend to recur together. The 255 commonest records take one byte each."""
+    hashes = reduce(lambda hashes, row: hashes * GOLDEN + row, rows[1:], rows[0].astype(np.uint64))
+    records = pa.array(hashes).dictionary_encode().indices.to_numpy().astype(np.intp)
+    sizes = np.bincount(records)
+    common, codes, examples = np.argsort(-sizes)[:255], np.zeros(len(sizes), np.uint8), np.empty_like(sizes)
+    codes[common], examples[records] = 1 + np.arange(len(common)), np.arange(len(records))
+    codes = codes.take(records)
+    spelled_out = np.append(examples[common], np.flatnonzero(codes == 0))
+    # In the order of the first row, the others have their like beside them.
+    by_first = spelled_out.take(np.argsort(rows[0].take(spelled_out), kind="stable"))
+    head = packed(codes)
+    return len(head).to_bytes(4, "little") + head + packed(rows[0][spelled_out], *[row[by_first] for row in rows[1:]])
+
+
+def unpacked_records(*pieces: bytes) -> list[np.ndarray]:
+    """The rows of one or more results of `packed_records`, end to end and `narrowed`."""
+    return [np.concatenate(row) for row in zip(*map(_records, pieces))]
+
+
+def _records(piece: bytes) -> list[np.ndarray]:
+    cut = 4 + int.from_bytes(piece[:4], "little")
+    (codes,), (first, *others) = _rows(piece[4:cut]), _rows(piece[cut:])
+    places, ranks = codes.astype(np.intp) - 1, np.empty(len(first), np.intp)
+    places[np.flatnonzero(codes == 0)] = np.arange(int(codes.max()), len(first))
+    ranks[np.argsort(first, kind="stable")] = np.arange(len(first))
+    ranked = ranks.take(places)
+    return [first.take(places), *[row.take(ranked) for row in others]]
+
+
 def _rows(piece: bytes) -> Iterator[np.ndarray]:
     length, widths = int.from_bytes(piece[:4], "little"), piece[5 : 5 + piece[4]]
     planes = pa.decompress(memoryview(piece)[5 + len(widths) :], length * sum(widths), "zstd")

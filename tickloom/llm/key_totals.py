@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import Groups, narrowed, offsets_of, packed, runs, unpacked
+from tickloom.llm.arrays import Groups, narrowed, offsets_of, packed, packed_records, runs, unpacked, unpacked_records
 from tickloom.llm.batches import MOST_TASKS, Columns, map_groups, map_pairs, map_shards
 from tickloom.llm.tables import shard_of
 
@@ -111,7 +111,7 @@ def answer(packets: DataFrame, wave: Wave, keep: bool = False, number: bool = Fa
 
 def received(answers: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
     """For one sender's sorted keys: their sums, and whether it is the first sender of each, as exactly one is."""
-    *sums, follows = unpacked(*answers.select(["shard", "counts"]).sort_by("shard")["counts"].to_pylist())
+    *sums, follows = unpacked_records(*answers.select(["shard", "counts"]).sort_by("shard")["counts"].to_pylist())
     return sums, follows == 0
 
 
@@ -130,7 +130,7 @@ class _Merged:
         follows[self.groups.firsts] = np.logical_not(is_first)
         rows = [*[narrowed(row).take(self.groups.numbers) for row in sums], follows]
         asking = np.flatnonzero(self._packets["sender"].to_numpy() >= 0)
-        counts = [packed(*[row[self._offsets[at] : self._offsets[at + 1]] for row in rows]) for at in asking]
+        counts = [packed_records(*[row[self._offsets[at] : self._offsets[at + 1]] for row in rows]) for at in asking]
         addresses = {name: self._packets[name].take(asking).to_pylist() for name in ("sender", "shard")}
         return addresses | {"keys": [None] * len(asking), "counts": counts, "histogram": [None] * len(asking)}
 

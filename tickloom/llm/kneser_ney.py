@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import buffer_of, find, mix, ranges, sums
+from tickloom.llm.arrays import buffer_of, find, mix, sums
 from tickloom.llm.batches import Columns, map_slices
 from tickloom.llm.tables import Scratch
 
@@ -67,8 +67,9 @@ class KneserNey:
     def perplexities(self, sequences: pa.Array) -> np.ndarray:
         """The perplexity of each non-empty sequence of 16-bit tokens."""
         grams, offsets = ngrams(sequences, len(self.shares))
-        distinct, inverse = np.unique(grams, return_inverse=True)
-        return np.exp(-sums(np.log(self.probabilities(distinct))[inverse], offsets) / np.diff(offsets))
+        distinct = pa.array(grams).dictionary_encode()
+        losses = -np.log(self.probabilities(distinct.dictionary.to_numpy()))
+        return np.exp(sums(losses.take(distinct.indices.to_numpy()), offsets) / np.diff(offsets))
 
 
 def fit(sequences: DataFrame, token_count: int, order: int) -> KneserNey:
@@ -103,10 +104,12 @@ def estimate(counts: DataFrame, token_count: int, order: int) -> KneserNey:
 def ngrams(sequences: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The n-gram that ends at every token, and the offsets of the sequences among them."""
     data, offsets = buffer_of(sequences)
-    tokens, places = data.view("<u2").astype(np.int64), ranges(0, np.diff(offsets) // 2)
-    grams = tokens.copy()
+    earlier, starts = data.view("<u2"), offsets[:-1][np.diff(offsets) > 0] // 2
+    grams = earlier.astype(np.int64)
     for back in range(1, order):
-        grams[back:] |= np.where(places[back:] >= back, tokens[:-back], START) << back * TOKEN_BITS
+        earlier = np.roll(earlier, 1)
+        earlier[starts] = START
+        grams |= np.left_shift(earlier, back * TOKEN_BITS, dtype=np.int64)
     return grams, offsets // 2
 
 

@@ -21,8 +21,8 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Staged rows can hold megabytes each, so the writer checks its row groups from the first row on.
 _STAGE_OPTIONS = {"compression": "zstd", "parquet.block.size": 2**24, "parquet.page.size.row.check.min": 1}
-# For values that are large and compressed already.
-_AS_THEY_ARE = {"compression": "none", "parquet.enable.dictionary": "false"}
+# For tables in which most bytes belong to large values that are compressed already.
+_LIGHT_ENCODING = {"compression": "snappy", "parquet.enable.dictionary": "false"}
 # Clusters may switch off the marker that Spark itself leaves.
 _FINISHED = "_FINISHED"
 
@@ -90,7 +90,7 @@ class Scratch(ExitStack):
         """An empty table. Spark keeps bucketing in the catalog, so it has a name in the current database meanwhile."""
         folder = self.enter_context(Location(spark, shared_folder(spark)).temporary_folder())
         name, location = f"scratch{unused_name()}", re.sub(r"(['\\])", r"\\\1", folder.qualified())
-        options = ", ".join(f"'{option}' = '{value}'" for option, value in (_STAGE_OPTIONS | _AS_THEY_ARE).items())
+        options = ", ".join(f"'{option}' = '{value}'" for option, value in (_STAGE_OPTIONS | _LIGHT_ENCODING).items())
         spark.sql(
             f"CREATE TABLE {name} ({columns}, part string) USING parquet OPTIONS ({options}) PARTITIONED BY (part) "
             f"CLUSTERED BY ({key}) INTO {buckets} BUCKETS LOCATION '{location}'"

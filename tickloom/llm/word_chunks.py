@@ -72,7 +72,8 @@ class Chunk:
         self.lengths, self._tokens = self._array("lengths").astype(np.int64), self._array("tokens")
         self.starts, numbers = offsets_of(self.lengths)[:-1], self.notes(_NUMBERS)
         hashes = mix(key_totals.received(numbers)[0][0] + GOLDEN) if len(numbers) else _hashes(rows)
-        self._grams = [hashes[_by_frequency(self._array("frequencies"))].take(self._tokens)]
+        self._vocabulary = hashes.take(_by_frequency(self._array("frequencies")))
+        self._grams = [self._vocabulary.take(self._tokens)]
 
     def notes(self, part: str) -> pa.Table:
         return self._rows.select(["shard", "counts", "counted"]).filter(pc.equal(self._rows["part"], part))
@@ -94,6 +95,22 @@ class Chunk:
             self._grams.append(contexts)
         return self._grams[length - 1]
 
+    def numbers(self, length: int) -> np.ndarray:
+        """The place of each of the `grams` among the sorted distinct ones."""
+        if length > 1:
+            return Groups(self.grams(length)).numbers
+        if length == 1:
+            return Groups(self._vocabulary).numbers.take(self._tokens)
+        return np.repeat(Groups(self._grams[0][self.starts]).numbers, self.lengths)
+
+    def examples(self, length: int) -> np.ndarray:
+        """For each of the sorted distinct `grams`, a token at which it ends."""
+        if length != 1:
+            return Groups(self.grams(length)).firsts
+        tokens = np.empty(len(self._vocabulary), np.int32)
+        tokens[self.numbers(1)] = np.arange(len(self._tokens), dtype=np.int32)
+        return tokens
+
     def _array(self, name: str) -> np.ndarray:
         return unpacked(self.row[name][0].as_py())[0]
 

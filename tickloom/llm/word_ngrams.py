@@ -31,8 +31,8 @@ from tickloom.llm.words import Words
 # The part of a chunk's notes that lists the texts to count.
 COUNTED = "counted"
 
-# The most waves for n-grams of length 0, 1 and more. They trade time for disk and change no result.
-_WAVES = (1, 3, 4)
+# The most waves for n-grams of length 0, 1, 2 and more. They trade time for disk and change no result.
+_WAVES = (1, 4, 5, 3)
 # Texts are scored in blocks of about this many tokens, whose arrays fit the processor's cache.
 _BLOCK_TOKENS = 2**14
 
@@ -74,7 +74,7 @@ class Smoothing:
 
     def _level(self, chunk: Chunk, length: int) -> _Level:
         counts, *followers = key_totals.received(chunk.notes(_part(length)))[0]
-        numbers = Groups(chunk.grams(length)).numbers
+        numbers = chunk.numbers(length)
         if not followers:
             return _Level(numbers, counts)
         (once, twice, often, excess), discount = followers, self.discounts[length]
@@ -180,7 +180,7 @@ def _note_totals(corpus: Corpus, routes: list[Route], stored: DataFrame | None,
     for length, route in reversed(list(enumerate(routes))):
         is_longest = length == len(routes) - 1
         source = [COUNTED if is_longest else _part(length + 1)] if stored is None else []
-        for wave in corpus.waves(route, _WAVES[min(length, 2)]):
+        for wave in corpus.waves(route, _WAVES[min(length, 3)]):
             ask = partial(_ask, length=length, is_longest=is_longest, wave=wave)
             packets = corpus.map(ask, source, key_totals.PACKETS)
             if stored is not None:
@@ -215,7 +215,7 @@ def _spoken_for(chunk: Chunk, length: int) -> np.ndarray:
         return np.zeros(chunk.lengths.sum(), np.uint8)
     (counts, *_), is_first = key_totals.received(notes)
     at_tokens = np.zeros(chunk.lengths.sum(), counts.dtype)
-    at_tokens[Groups(chunk.grams(length)).firsts] = counts * is_first
+    at_tokens[chunk.examples(length)] = counts * is_first
     return at_tokens
 
 
