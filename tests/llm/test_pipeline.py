@@ -22,8 +22,8 @@ TABLES = {
 }
 CLASHING = ("row", "rest", "kept", "n_words", "fingerprint", "kept_text", "size", "copies", "token_ids", "a.b")
 LOST_ODD_ROWS = {
-    # Short texts fail the base rules, and the three other texts know too few of the long one's words.
-    "quality_rules": [*range(10, 22), None, 0],
+    # Short texts fail the base rules.
+    "quality_rules": [*range(10, 22), None],
     # Two of the three blank texts are copies, as are a repeated row and two rows without ids.
     "simhash_near_dedup": [11, 12, 9, None, None],
 }
