@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.functions.times import DAY, micros
-from tickloom.operators.merge import changed_rows, upsert
+from tickloom.operators.merge import changed_rows, replace_groups, upsert
 from tickloom.session import cached, materialise
 from tickloom.sources.folders import Location
 from tickloom.sources.layouts import SHARD
@@ -114,6 +114,10 @@ class KeyedTable:
         """Insert or overwrite the batch's rows, one per key. The columns in `keep` survive an overwrite."""
         self.merge(batch, partial(upsert, key=self.key, version=self.version, keep=keep))
 
+    def insert_missing(self, batch: DataFrame) -> None:
+        """Add the batch's rows whose keys the table lacks. No stored row changes."""
+        self.merge(batch, lambda stored, new: replace_groups(new, stored, self.key))
+
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the stored rows that have a key of the batch by `combine(those rows, batch)`.
 

@@ -19,6 +19,7 @@ from tickloom.sources import layouts
 from tickloom.sources.archives import CloseExport, ForecastArchive, QuoteArchive
 from tickloom.sources.derived import Closes, Publication
 from tickloom.sources.folders import Location
+from tickloom.sources.guarded_table import GuardedTable
 from tickloom.sources.inventory import Inventory
 from tickloom.sources.keyed_table import KeyedTable
 from tickloom.sources.layouts import PERIODS, month_level, setting
@@ -92,14 +93,15 @@ class Warehouse:
         ticks = SharedTable(self.spark, self.path("daily_closes"), schema, schemas.DAY_KEY, folders, version=["ts"])
         return Closes(ticks, self.daily_series())
 
-    def daily_series(self) -> KeyedTable:
+    def daily_series(self) -> GuardedTable:
         """The daily prices that models train on and are scored against."""
-        return self._table("daily_series", schemas.DAILY_SERIES, schemas.DAY_KEY, self._day_levels("daily_series"))
+        folders = self._day_levels("daily_series")
+        return GuardedTable(self.spark, self.path("daily_series"), schemas.DAILY_SERIES, schemas.DAY_KEY, folders)
 
-    def forecasts(self) -> KeyedTable:
+    def forecasts(self) -> GuardedTable:
         """The forecasts of all horizons. A daily run rewrites only its buckets' current months."""
-        folders = {"bucket": F.col("bucket"), **month_level("kst_date")}
-        return self._table("forecasts", schemas.with_arrival(schemas.FORECASTS), schemas.FORECAST_KEY, folders, ["seq"])
+        schema, folders = schemas.with_arrival(schemas.FORECASTS), {"bucket": F.col("bucket")} | month_level("kst_date")
+        return GuardedTable(self.spark, self.path("forecasts"), schema, schemas.FORECAST_KEY, folders, ["seq"])
 
     def forecasts_since(self, day: date) -> DataFrame:
         """The stored forecasts for a day and later. Earlier months are not opened."""
@@ -150,15 +152,8 @@ class Warehouse:
         log.info("%s: %d rows in %s", name, size.get["rows"], path)
         return stored
 
-    def _table(
-        self,
-        name: str,
-        schema: StructType,
-        key: Sequence[str],
-        partitions: Mapping[str, Column],
-        version: Sequence[str] = (),
-    ) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(name), schema, key, partitions, version)
+    def _table(self, name: str, schema: StructType, key: Sequence[str], partitions: Mapping[str, Column]) -> KeyedTable:
+        return KeyedTable(self.spark, self.path(name), schema, key, partitions)
 
     def _tick_table(self, name: str, schema: StructType, key: Sequence[str], ts: str) -> KeyedTable:
         return KeyedTable(self.spark, self.path(name), schema, key, **self._tick_layout(name, key, ts))
