@@ -124,5 +124,6 @@ def test_two_consumers_a_replay_a_resumed_batch_and_the_inventory(run, warehouse
     assert tuples(warehouse.daily_series().read(), "kst_date", "price")[-2:] == [(day(9), 90), (day(10), 10)]
     assert run(f"resume --run-ts {day(11)}T00:07").count("made") == 3
     run(f"adopt --objects {tmp_path}/bucket")
+    assert "added" not in run(f"reconcile --objects {tmp_path}/bucket")
     assert run(f"files --as-of {day(11)} --pair A").count("2025/01/11/") == 4
     assert run("retention --as-of 2025-12-01").count("2025/01/11/") == 3

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 from dataclasses import replace
 
@@ -98,3 +99,36 @@ def test_an_outside_bucket_is_listed_by_its_days_prefix(spark, tmp_path):
     assert tuples(list_archive(objects, day(10)), "pair", "size_bytes") == [("A", 8), ("B", 0)]
     assert all("/2025/01/10/" in path for path in objects.inputFiles())
     assert read_archive_objects(spark, str(tmp_path), day(12)).isEmpty()
+
+
+def test_reconciling_follows_the_store_and_leaves_the_warehouses_own_objects(spark, warehouse, tmp_path):
+    bucket, inventory = tmp_path / "bucket", warehouse.inventory()
+
+    def upload(pair: str, rows: int, written: int) -> None:
+        path = bucket / KEY.replace("A", pair)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("kst_date\n" + "2025-01-11\n" * rows)
+        os.utime(path, (written, written))
+
+    def reconcile() -> list[tuple]:
+        changes = inventory.reconcile(read_archive_objects(spark, str(bucket)))
+        return [(key.split("_")[1], change) for key, change, _ in tuples(changes)]
+
+    def listed() -> list[tuple]:
+        return tuples(list_archive(inventory.read(day(10)), day(10), None, "n_rows"), "pair", "n_rows")
+
+    write(warehouse, "full", "2025-01-10T01:00", A=[1.0], Z=[1.0])
+    for pair in "ABCD":
+        upload(pair, rows=2, written=1000)
+    assert reconcile() == [("B", "added"), ("C", "added"), ("D", "added")]
+
+    (bucket / KEY.replace("A", "B")).unlink()
+    upload("C", rows=3, written=2000)
+    upload("E", rows=4, written=500)
+    assert reconcile() == [("B", "removed"), ("C", "rewritten"), ("E", "added")]
+    assert listed() == [("A", 1), ("C", 3), ("D", 2), ("E", 4), ("Z", 1)]
+
+    settled = data_files(warehouse.path("archive/inventory"))
+    assert reconcile() == [] and data_files(warehouse.path("archive/inventory")) == settled
+    upload("B", rows=5, written=3000)
+    assert reconcile() == [("B", "added")] and ("B", 5) in listed()

@@ -337,6 +337,12 @@ def adopt(warehouse: Warehouse, objects: str) -> None:
     warehouse.inventory().adopt(_existing(warehouse, objects))
 
 
+def reconcile(warehouse: Warehouse, objects: str) -> Results:
+    """Update the inventory with the files that the adopted archive has gained, rewritten or lost since."""
+    changes = warehouse.report("archive_changes", warehouse.inventory().reconcile(_existing(warehouse, objects)))
+    return {"archive changes": changes.groupBy("change").count().orderBy("change")}
+
+
 def files(warehouse: Warehouse, as_of: date, pair: str | None = None, objects: str | None = None) -> Results:
     """List one day's forecast files without opening them."""
     listing = history.list_objects(warehouse, _existing(warehouse, objects, as_of), as_of, pair)
@@ -434,6 +440,7 @@ COMMANDS = (
     show,
     maintain,
     adopt,
+    reconcile,
     files,
     retention,
     catalog,

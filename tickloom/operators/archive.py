@@ -53,6 +53,20 @@ def describe_objects(objects: DataFrame) -> DataFrame:
     return objects.withColumns(described).drop("body")
 
 
+def store_changes(entries: DataFrame, objects: DataFrame) -> DataFrame:
+    """The keys that a store has 'added', 'rewritten' or 'removed' since the inventory's `entries` were made.
+
+    Objects are compared by write time and size, so none is opened. `modified_ts` is the store's, null for a removed
+    object. Keys that the warehouse has written itself are its own, whatever the store holds under them.
+    """
+    state, was, now = F.struct("modified_ts", "size_bytes"), F.col("was"), F.col("now")
+    known = entries.select("object_key", "is_new", state.alias("was"))
+    both = known.join(objects.select("object_key", state.alias("now")), "object_key", "full_outer")
+    change = F.when(was.isNull(), "added").when(now.isNull(), "removed").when(was != now, "rewritten")
+    compared = both.where("is_new IS NOT TRUE").select("object_key", change.alias("change"), "now.modified_ts")
+    return compared.dropna(subset="change")
+
+
 def archive_retention(objects: DataFrame, as_of: date, days: int = RETENTION_DAYS) -> DataFrame:
     """Per day of the archive: whether it is kept, and its objects, bytes and CSV rows.
 

@@ -91,7 +91,7 @@ FORECAST_KEY = ("bucket", "kst_date", "pair", "model")
 ARCHIVE_OBJECTS = StructType(required(object_key=TEXT, modified_ts=INSTANT, size_bytes=LONG) + optional(body=TEXT))
 INVENTORY = StructType(
     required(object_key=TEXT, is_new=BooleanType(), modified_ts=INSTANT, n_rows=LONG, size_bytes=LONG)
-    + optional(folder_date=DAY, layout=TEXT, header=TEXT)
+    + optional(folder_date=DAY, layout=TEXT, header=TEXT, is_gone=BooleanType())
 )
 
 INTERVALS = StructType(required(pair=TEXT, bar_start=INSTANT))

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.archive_keys import pair_in_key
-from tickloom.operators.archive import describe_objects
+from tickloom.operators.archive import describe_objects, store_changes
 from tickloom.schemas import INVENTORY
-from tickloom.session import concurrently
+from tickloom.session import concurrently, materialise
 from tickloom.sources.folders import Location
 from tickloom.sources.keyed_table import KeyedTable
 from tickloom.sources.layouts import shard_level, stored_shards
@@ -47,16 +47,33 @@ class Inventory:
         with self._turns.take():
             self._table.upsert(describe_objects(objects).withColumn("is_new", F.lit(False)))
 
+    def reconcile(self, objects: DataFrame) -> DataFrame:
+        """Bring the adopted entries in line with the whole store as it is now, and return its `store_changes`.
+
+        Objects that the store has let go, as by its expiry rule, leave all listings. Only objects at least as recent as
+        the oldest added or rewritten one are opened, and an unchanged store changes no entry.
+        """
+        with self._turns.take():
+            self._table.create()
+            entries = self.read()
+            changes = materialise(store_changes(entries, objects))
+            oldest = changes.agg(F.min(F.unix_micros("modified_ts"))).first()[0]
+            recent = objects.where(F.col("modified_ts") >= F.timestamp_micros(F.lit(oldest).cast("long")))
+            fresh = describe_objects(recent).join(changes, "object_key", "left_semi").withColumn("is_new", F.lit(False))
+            gone = entries.join(changes.where("change = 'removed'"), "object_key", "left_semi")
+            self._table.upsert(fresh.unionByName(gone.withColumn("is_gone", F.lit(True)), allowMissingColumns=True))
+        return changes
+
     def read(self, day: date | None = None, pair: str | None = None) -> DataFrame:
         """All entries, or those of one day's folder, or of one pair's forecasts. No other folder is opened."""
-        wanted = F.lit(True)
+        wanted = F.col("is_gone").isNull()
         if day is not None:
             wanted &= (F.col("folder_day") == day) & (F.col("folder_date") == day)
         if pair is not None:
             wanted &= pair_in_key("object_key") == pair
             for level, shard in self._shard(F.lit(pair)).items():
                 wanted &= F.col(level) == shard
-        return self._table.read(wanted, day and f"folder_day={day}")
+        return self._table.read(wanted, day and f"folder_day={day}").drop("is_gone")
 
     def _shard(self, pair: Column) -> dict[str, Column]:
         return shard_level(self._shards, pair)
