@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.corpus import documents, in_order, odd_rows, prose, read_rows
-from tickloom.llm import queries, substrings
+from tickloom.llm import queries, relays, substrings
 
 
 def test_removed_words_equal_brute_force_on_the_snapshot(spark, snapshot):
@@ -47,3 +47,20 @@ def test_a_passage_in_every_document_floods_no_shard():
     batch = pa.record_batch({"doc_id": range(20_000), "text": ["a b c d e f g"] * 20_000})
     packets = substrings._blocks_and_probes(batch, block=7, shards=20)
     assert max(map(len, packets["key"])) < 2 * 20_000 / 20
+
+
+def test_relays_lose_no_passage(spark):
+    rng = random.Random(5)
+    passages = [prose(rng, rng.randint(10, 30)) for _ in range(40)]
+    rows = [(number, f"{prose(rng, number % 9)} {rng.choice(passages)}") for number in range(200)] + odd_rows(1000)
+    assert relays.spans(8, fan_out=2) == [4, 2, 1]
+    found = substrings.remove_repeats(documents(spark, rows, partitions=8), fan_out=2).collect()
+    kept = [(row.doc_id, row.text, brute_force.words(row.kept_text)) for row in found]
+    assert in_order(kept) == in_order((*row, words) for row, words in zip(rows, brute_force.kept_words(rows, 13)))
+
+
+@pytest.mark.parametrize("shards", [40, relays.FAN_OUT, relays.FAN_OUT + 1, 300_000, 13_000_000])
+def test_packets_stay_full_however_many_shards_there_are(shards):
+    batch = pa.record_batch({"doc_id": [1], "text": [" ".join(map(str, range(400_000)))]})
+    packets = substrings._blocks_and_probes(batch, block=7, shards=shards, span=relays.spans(shards)[0])
+    assert len(packets["key"].flatten()) >= 50 * len(packets["shard"])

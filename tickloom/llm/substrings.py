@@ -10,9 +10,9 @@ whole block of its earlier occurrence. Three passes follow:
    pair of anchors, so a passage in a million documents costs a million steps and not their square.
 3. Extensions that hold are chained into maximal repeats and cut out.
 
-Hashes travel in packets, one per slice of documents and shard. A hash that recurs within a slice is sent for one of
-its documents only, so a passage in a third of the corpus does not flood its shard. Windows are compared by a 64-bit
-hash of their words.
+Hashes travel in packets from each slice of documents, through relays where shards are many. A hash that recurs within a
+slice is sent for one of its documents only, so a passage in a third of the corpus does not flood its shard. Windows are
+compared by a 64-bit hash of their words.
 """
 
 from __future__ import annotations
@@ -25,9 +25,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.llm import relays
 from tickloom.llm.arrays import covered, find, flattened, from_buffer, lists, mix, offsets_of, records, runs
-from tickloom.llm.batches import Columns, map_shards, map_slices, unused_name, with_results
-from tickloom.llm.tables import shard_count, stage
+from tickloom.llm.batches import Columns, unused_name, with_results
+from tickloom.llm.tables import Scratch, shard_count, stage
 from tickloom.llm.words import Words, text_or_empty, window_hashes
 
 # Bytes of text whose hashes fill one shard. A task needs about fifteen times as much memory.
@@ -37,14 +38,14 @@ SHARD_BYTES = 8 * 2**20
 _BLOCK, _PROBE, _SETTLED = range(3)
 _NOWHERE = -1
 
-_BLOCK_PACKETS = "shard int, kind array<tinyint>, key array<int>, doc_id array<long>, place array<int>"
-_WINDOW_PACKETS = (
-    "shard int, kind array<tinyint>, key array<long>, doc_id array<long>, text_hash array<long>, place array<int>"
-)
+_BLOCKS = "kind array<tinyint>, key array<int>, doc_id array<long>, place array<int>"
+_WINDOWS = "kind array<tinyint>, key array<long>, doc_id array<long>, text_hash array<long>, place array<int>"
 _RESULTS = "n_words long, n_removed long, repeats array<struct<first_word: int, n_words: int>>, kept_text string"
 
 
-def remove_repeats(docs: DataFrame, window: int = 13, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, window: int = 13, shard_bytes: int = SHARD_BYTES, fan_out: int = relays.FAN_OUT
+) -> DataFrame:
     """`docs` with n_words, n_removed, repeats (first_word, n_words) and kept_text.
 
     A word is removed where it lies in `window` consecutive words that also stand in a document with a smaller doc_id.
@@ -59,8 +60,9 @@ def remove_repeats(docs: DataFrame, window: int = 13, shard_bytes: int = SHARD_B
     text = text_or_empty("text")
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), text.alias("text"))
     shards = shard_count(texts, texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0, shard_bytes)
-    anchors = _anchors(texts, (window + 1) // 2, shards)
-    repeated = _repeated_windows(texts.join(anchors, "doc_id"), window, shards)
+    with Scratch() as scratch:
+        anchors = scratch.stage(_anchors(texts, (window + 1) // 2, shards, fan_out))
+        repeated = stage(_repeated_windows(texts.join(anchors, "doc_id"), window, shards, fan_out))
 
     found = unused_name()
     same_text = (F.col(found).doc_id == F.col("doc_id")) & (F.col(found).text_hash == F.xxhash64(text))
@@ -69,15 +71,14 @@ def remove_repeats(docs: DataFrame, window: int = 13, shard_bytes: int = SHARD_B
     return with_results(marked, partial(_cut, window=window), inputs, _RESULTS).drop(found)
 
 
-def _anchors(texts: DataFrame, block: int, shards: int) -> DataFrame:
-    packets = map_slices(_in_order(texts), partial(_blocks_and_probes, block=block, shards=shards), _BLOCK_PACKETS)
-    return _gather(map_shards(packets, _probe_index, "doc_id long, stretch int, bits long", shards), "doc_id")
+def _anchors(texts: DataFrame, block: int, shards: int, fan_out: int) -> DataFrame:
+    send, returns = partial(_blocks_and_probes, block=block), "doc_id long, stretch int, bits long"
+    return _gather(relays.exchange(_in_order(texts), send, _BLOCKS, _probe_index, returns, shards, fan_out), "doc_id")
 
 
-def _repeated_windows(anchored: DataFrame, window: int, shards: int) -> DataFrame:
-    extend = partial(_extensions, window=window, shards=shards)
-    packets = map_slices(_in_order(anchored), extend, _WINDOW_PACKETS)
-    hits = map_shards(packets, _compare_extensions, "doc_id long, text_hash long, stretch int, bits long", shards)
+def _repeated_windows(anchored: DataFrame, window: int, shards: int, fan_out: int) -> DataFrame:
+    send, returns = partial(_extensions, window=window), "doc_id long, text_hash long, stretch int, bits long"
+    hits = relays.exchange(_in_order(anchored), send, _WINDOWS, _compare_extensions, returns, shards, fan_out)
     return _gather(hits, "doc_id", "text_hash")
 
 
@@ -89,10 +90,10 @@ def _in_order(texts: DataFrame) -> DataFrame:
 def _gather(hits: DataFrame, *keys: str) -> DataFrame:
     """The marked words of each document, as one 64-bit map per stretch of 64 words that has any."""
     stretches = hits.groupBy(*keys, "stretch").agg(F.bit_or("bits").alias("bits"))
-    return stage(stretches.groupBy(*keys).agg(F.collect_list(F.struct("stretch", "bits")).alias("marks")))
+    return stretches.groupBy(*keys).agg(F.collect_list(F.struct("stretch", "bits")).alias("marks"))
 
 
-def _blocks_and_probes(batch: pa.RecordBatch, block: int, shards: int) -> Columns:
+def _blocks_and_probes(batch: pa.RecordBatch, block: int, shards: int, span: int = 1) -> Columns:
     """Per hash of the slice, its earliest block and its latest probe. A hash that recurs is an anchor at once."""
     words = Words(batch["text"])
     keys, starts = _sorted_windows(words, words.window_starts(block), block)
@@ -111,7 +112,7 @@ def _blocks_and_probes(batch: pa.RecordBatch, block: int, shards: int) -> Column
         _SETTLED: np.flatnonzero(recurs),
     }
     # Half of the hash is enough here: a false hit only makes an anchor whose extensions fail.
-    return _packets(entries, keys, starts, shards, key=keys.astype(np.int32), doc_id=doc_ids, place=places)
+    return _packets(entries, keys, starts, shards, span, key=keys.astype(np.int32), doc_id=doc_ids, place=places)
 
 
 def _probe_index(shard: pa.Table) -> Columns:
@@ -130,7 +131,7 @@ def _probe_index(shard: pa.Table) -> Columns:
     return _bit_maps(places[hit], doc_id=doc_ids[hit])
 
 
-def _extensions(batch: pa.RecordBatch, window: int, shards: int) -> Columns:
+def _extensions(batch: pa.RecordBatch, window: int, shards: int, span: int = 1) -> Columns:
     """The windows around every anchor. Those that an earlier document of the slice has are settled here."""
     words = Words(batch["text"])
     slack = window - (window + 1) // 2
@@ -142,7 +143,7 @@ def _extensions(batch: pa.RecordBatch, window: int, shards: int) -> Columns:
     later = doc_ids > _per_run(np.minimum, doc_ids, keys)
     entries = {_PROBE: np.flatnonzero(~later), _SETTLED: np.flatnonzero(later)}
     columns = {"key": keys.view(np.int64), "doc_id": doc_ids, "text_hash": text_hashes, "place": words.places()[starts]}
-    return _packets(entries, keys, starts, shards, **columns)
+    return _packets(entries, keys, starts, shards, span, **columns)
 
 
 def _compare_extensions(shard: pa.Table) -> Columns:
@@ -186,22 +187,21 @@ def _per_run(pick: np.ufunc, values: np.ndarray, keys: np.ndarray) -> np.ndarray
 
 
 def _packets(
-    entries: dict[int, np.ndarray], hashes: np.ndarray, starts: np.ndarray, shards: int, **columns: np.ndarray
+    entries: dict[int, np.ndarray], hashes: np.ndarray, starts: np.ndarray, shards: int, span: int, **fields: np.ndarray
 ) -> Columns:
-    """One row per shard with its entries in text order, in which ids and places compress well.
+    """One row per `span` of shards with its entries in text order, in which ids and places compress well.
 
     Settled hits need no particular shard, so they are spread by their position and not by their possibly hot hash.
     """
     chosen = np.concatenate(list(entries.values()))
     kinds = np.repeat(np.array(list(entries), np.int8), [len(members) for members in entries.values()])
     routes, settled = hashes[chosen], kinds == _SETTLED
-    routes[settled] = mix(starts[chosen[settled]] // 1024 + columns["doc_id"][chosen[settled]])
+    routes[settled] = mix(starts[chosen[settled]] // 1024 + fields["doc_id"][chosen[settled]])
     shard = (routes >> np.uint64(32)).astype(np.int64) % shards
-    order = np.argsort(shard << 32 | starts[chosen])
-    firsts, sizes = runs(shard[order])
-    values = {"kind": kinds[order]} | {name: column[chosen[order]] for name, column in columns.items()}
+    order = np.argsort(shard // span << 32 | starts[chosen])
+    values = {"kind": kinds[order]} | {name: field[chosen[order]] for name, field in fields.items()}
     values["key"][settled[order]] = 0
-    return {"shard": shard[order[firsts]]} | {name: lists(offsets_of(sizes), value) for name, value in values.items()}
+    return relays.packets(shard[order], values, span)
 
 
 def _bit_maps(places: np.ndarray, **owners: np.ndarray) -> Columns:
