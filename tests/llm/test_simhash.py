@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from tests.llm import brute_force
 from tests.llm.corpus import documents, in_order, odd_rows, prose, read_rows, table
 from tickloom.llm import pivot_tables, queries, simhash
 from tickloom.llm.components import connected_components
+from tickloom.session import shared_folder
 
 
 def test_groups_equal_brute_force_on_the_snapshot(spark, snapshot):
@@ -44,10 +46,12 @@ def test_the_pivot_table_discards_far_pairs_and_keeps_close_ones():
     assert len(pivot_tables.surviving_pairs(pivots, rows, np.roll(rows, 1), 2)[0]) == 0
 
 
-def test_components_follow_long_chains_and_big_stars(spark):
+def test_components_follow_long_chains_and_big_stars_and_leave_only_their_result(spark):
     chain = random.Random(1).sample(range(100), 100)
     links = [*zip(chain, chain[1:]), *[(999, leaf) for leaf in range(500, 800)], (7, 7)]
+    before = set(Path(shared_folder(spark)).iterdir())
     roots = dict(connected_components(table(spark, "a long, b long", links)).collect())
+    assert len(set(Path(shared_folder(spark)).iterdir()) - before) == 1
     assert roots == dict.fromkeys(range(1, 100), 0) | dict.fromkeys([*range(501, 800), 999], 500)
 
 

@@ -5,21 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.tables import stage
+from tickloom.llm.tables import Scratch, stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, root) for the undirected links (a, b): every node but the smallest of its component, with that smallest.
 
     A step is an aggregate and a join, so no task gathers the neighbours of a node, and the number of edges never
-    grows. Each pass is staged; the number of passes is about the logarithm of the longest path.
+    grows. Each pass is staged in place of the last; their number is about the logarithm of the longest path.
     """
     edges = links.where(F.col("a") != F.col("b"))
-    edges = stage(edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct())
-    while True:
-        edges = stage(_small_star(_large_star(edges)))
-        if edges.where("moved").isEmpty():
-            return edges.drop("moved")
+    edges = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
+    with Scratch() as scratch:
+        edges = scratch.stage(edges.distinct())
+        while True:
+            spent, edges = edges, scratch.stage(_small_star(_large_star(edges)))
+            scratch.release(spent)
+            if edges.where("moved").isEmpty():
+                return stage(edges.drop("moved"))
 
 
 def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:

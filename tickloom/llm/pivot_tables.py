@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import GOLDEN, mix, ranges, runs
 from tickloom.llm.batches import Columns, map_shards, map_slices
-from tickloom.llm.tables import shard_count, shard_of, stage
+from tickloom.llm.tables import Scratch, shard_count, shard_of, stage
 
 _STRIPS = 16
 _STRIP_BITS = 4
@@ -43,10 +43,11 @@ def close_links(fingerprints: DataFrame, max_distance: int, cell_rows: int = CEL
     """Links (a, b) that connect the distinct values of `fingerprint` exactly as all their close pairs would."""
     if not 0 <= max_distance <= LARGEST_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {LARGEST_DISTANCE}")
-    members = _shared_cells(fingerprints, max_distance, cell_rows)
-    shards = shard_count(members, members.count(), _SHARD_ROWS)
     link = partial(_link_cells, max_distance=max_distance)
-    return map_shards(members.withColumn("shard", shard_of(shards, "cell")), link, "a long, b long", shards)
+    with Scratch() as scratch:
+        members = _shared_cells(fingerprints, max_distance, cell_rows, scratch)
+        shards = shard_count(members, members.count(), _SHARD_ROWS)
+        return stage(map_shards(members.withColumn("shard", shard_of(shards, "cell")), link, "a long, b long", shards))
 
 
 def pivot_table(fingerprints: np.ndarray) -> np.ndarray:
@@ -62,7 +63,7 @@ def surviving_pairs(table: np.ndarray, left: np.ndarray, right: np.ndarray, limi
     return left, right
 
 
-def _shared_cells(fingerprints: DataFrame, max_distance: int, cell_rows: int) -> DataFrame:
+def _shared_cells(fingerprints: DataFrame, max_distance: int, cell_rows: int, scratch: Scratch) -> DataFrame:
     """(cell, fingerprint) for the cells with several members, divided until they are small."""
     waiting = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("cell")).distinct()
     waiting = waiting.withColumn("free", F.lit(2**_STRIPS - 1))
@@ -70,10 +71,11 @@ def _shared_cells(fingerprints: DataFrame, max_distance: int, cell_rows: int) ->
     while True:
         # Two divisions fix over half of the bits, which keeps billions of unrelated texts apart.
         divide = partial(_divide_cells, parts=max_distance + 1, times=1 if finished else 2)
-        cells = stage(map_slices(waiting, divide, _CELLS))
+        cells = scratch.stage(map_slices(waiting, divide, _CELLS))
         crowded = (F.count("*") > cell_rows) & (F.bit_count(F.min("free")) > max_distance)
         sizes = cells.groupBy("cell").agg(F.count("*").alias("rows"), crowded.alias("crowded"))
-        shared = stage(cells.join(sizes.where("rows > 1").drop("rows"), "cell"))
+        shared = scratch.stage(cells.join(sizes.where("rows > 1").drop("rows"), "cell"))
+        scratch.release(cells)
         finished.append(shared.where("not crowded").select("cell", "fingerprint"))
         waiting = shared.where("crowded")
         if waiting.isEmpty():
