@@ -17,6 +17,7 @@ from tickloom.operators.bars import finished_bars
 from tickloom.plans.collection import collect_daily_quotes
 from tickloom.plans.replay import replay_quarantine
 from tickloom.schemas import COLLECTOR_RUNS, QUOTE_FILES, RATES, with_arrival
+from tickloom.session import concurrently
 from tickloom.sources import turns
 from tickloom.sources.derived import Publication
 from tickloom.sources.folders import Location
@@ -181,3 +182,32 @@ def test_a_slow_writer_is_waited_for_and_a_killed_one_is_not(spark, tmp_path, mo
         assert waiting.result() == 11
     (tmp_path / "11/ended").unlink()
     assert take() == 12
+
+
+@pytest.mark.parametrize(("clock", "completed"), [("00:00", [2, 3]), ("00:01", [1, 3])], ids=["rewrite", "append"])
+def test_a_stalled_writer_cannot_undo_or_double_the_rows_of_its_successor(warehouse, monkeypatch, clock, completed):
+    def overtaken(table, outcomes):
+        monkeypatch.undo()
+        Path(table.path, "_log/turns/2/ended").touch()
+        with ThreadPoolExecutor() as pool:
+            pool.submit(deliver, warehouse, "c", 0, ("00:01", 3, 1)).result()
+        return table._carry_out(outcomes)
+
+    deliver(warehouse, "a", 0, ("00:00", 1, 1))
+    monkeypatch.setattr(SharedTable, "_carry_out", overtaken)
+    with pytest.raises(turns.TurnLost):
+        deliver(warehouse, "b", 0, (clock, 2, 1))
+    assert prices(warehouse.rates()) == [1, 3]
+    deliver(warehouse, "b", 0, (clock, 2, 1))
+    assert prices(warehouse.rates()) == completed
+
+
+def test_a_lost_turn_also_stops_the_writes_that_a_job_makes_side_by_side(spark, warehouse, tmp_path):
+    queue, table = turns.Turns(Location(spark, str(tmp_path / "turns"))), warehouse.point_predictions()
+    rows = frame(spark, [(at("00:00"), Decimal(1))], table.schema)
+    with pytest.raises(turns.TurnLost), queue.take() as number:
+        (queue[number + 1] / "begun").touch()
+        concurrently(spark, [lambda: table.upsert(rows)])
+    assert table.read().isEmpty()
+    table.upsert(rows)
+    assert table.read().count() == 1

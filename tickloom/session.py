@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -76,7 +77,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Submit independent Spark actions together, so that one's last tasks do not leave the cluster idle."""
+    """Submit independent Spark actions together, so that one's last tasks do not leave the cluster idle.
+
+    Each sees the caller's context variables, such as the turns that it holds.
+    """
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

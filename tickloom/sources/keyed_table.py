@@ -22,6 +22,7 @@ from tickloom.operators.merge import changed_rows, replace_groups, upsert
 from tickloom.session import cached, materialise
 from tickloom.sources.folders import Location
 from tickloom.sources.layouts import SHARD
+from tickloom.sources.turns import require_turns
 
 _STAGED = "_staged"
 _READY = "ready"
@@ -195,6 +196,7 @@ class KeyedTable:
         """
         with self._staging_folder() as staged:
             self._sorted(self._placed(rows)).write.parquet((staged / "rows").path)
+            require_turns()
             with staged.temporary_marker(_READY):
                 self._publish(staged)
 
@@ -219,6 +221,7 @@ class KeyedTable:
         return placed.sortWithinPartitions(*self.partitions, *(self.order or self.key))
 
     def _write(self, placed: DataFrame, mode: str) -> None:
+        require_turns()
         # Under the default attempt number, an append would also commit the task output that a killed one left.
         writer = self._sorted(placed).write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.options(partitionOverwriteMode="DYNAMIC", **self.options).save(

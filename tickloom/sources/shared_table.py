@@ -22,7 +22,7 @@ from tickloom.schemas import DELIVERIES, INTERVALS, VERSION
 from tickloom.session import cached, materialise
 from tickloom.sources.folders import Location
 from tickloom.sources.keyed_table import KeyedTable
-from tickloom.sources.turns import Turns
+from tickloom.sources.turns import Turns, require_turns
 
 _FINISHED = "finished"
 _FOLLOWED = "followed"
@@ -95,6 +95,7 @@ class SharedTable(KeyedTable):
             if record:
                 (record / str(stamp)).touch()
             yield Turn(number, delivery, stamp, _FINISHED in marks)
+            require_turns()
             if record:
                 (record / _FINISHED).touch()
             self._inform_follower(number)

@@ -6,7 +6,10 @@ import threading
 import time
 from bisect import bisect_left
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from contextvars import ContextVar
+
+from py4j.protocol import Py4JJavaError
 
 from tickloom.sources.folders import Location
 
@@ -17,6 +20,20 @@ _BEGUN, _ENDED = "begun", "ended"
 _POLL_SECONDS = 0.1
 _BEATS_PER_PATIENCE = 12
 
+# For each turn that the running job holds, the file by which another writer would claim the next one.
+_next_claims: ContextVar[tuple[Location, ...]] = ContextVar("next_claims", default=())
+
+
+class TurnLost(RuntimeError):
+    """The job stalled for so long that another writer took over. Running it again completes it."""
+
+
+def require_turns() -> None:
+    """Stop a job that has lost a turn, since what it merged no longer has the other writers' rows."""
+    for claim in _next_claims.get():
+        if claim.exists():
+            raise TurnLost(f"another writer has claimed {claim.path} while this one stalled; run the job again")
+
 
 class Turns:
     """A folder with one subfolder per turn, numbered from 1 without gaps.
@@ -41,9 +58,12 @@ class Turns:
                 break
         ended = threading.Event()
         threading.Thread(target=self._show_life, args=(number, ended), daemon=True).start()
+        held_before = _next_claims.set((*_next_claims.get(), self[number + 1] / _BEGUN))
         try:
             yield number
+            require_turns()
         finally:
+            _next_claims.reset(held_before)
             ended.set()
             (self[number] / _ENDED).touch()
 
@@ -69,4 +89,6 @@ class Turns:
 
     def _show_life(self, number: int, ended: threading.Event) -> None:
         while not ended.wait(PATIENCE / _BEATS_PER_PATIENCE):
-            (self[number] / _BEGUN).write_text("")
+            # One failed write must not end the signs of life. If all fail, `require_turns` stops the job.
+            with suppress(Py4JJavaError):
+                (self[number] / _BEGUN).write_text("")
