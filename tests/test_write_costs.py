@@ -13,6 +13,7 @@ from tests.builders import data_files, day, land, numbered, rewritten_files, tup
 from tickloom.functions.times import DAY, MINUTE, seoul_midnight
 from tickloom.operators.bars import intervals_of
 from tickloom.operators.rates import daily_latest
+from tickloom.plans.maintenance import compact_since
 from tickloom.sources.topics import file_stream
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming import bars, ingest
@@ -53,10 +54,25 @@ def test_a_lower_arrival_still_loses_after_a_resend_and_after_compacting(spark,
     assert not replaced
     rates.compact(ticks(spark, range(1)))
     assert len(data_files(rates.path)) == 2
+    (resends,) = data_files(f"{rates.path}/_resends")
+    assert tuples(spark.read.parquet(str(resends)), "seq") == [(9,)]
     rates.upsert(ticks(spark, range(2), price=3, seq=8))
     assert tuples(spark.read.parquet(rates.path), "price") == [(1,), (3,)]
 
 
+def test_compacting_joins_the_files_of_recent_rates_and_bars_and_leaves_older_days(spark, warehouse):
+    rates, published = warehouse.rates(), warehouse.published_bars()
+    rates.start_following()
+    for second in (0, 600):
+        rates.upsert(ticks(spark, range(second - 86_400, second + 1, 86_400)))
+    bars_before = tuples(published.read())
+    compact_since(warehouse, day(20))
+
+    files = [path for table in (rates, warehouse.bar_minutes(), published) for path in data_files(table.path)]
+    assert [sum(f"kst_day={day(number)}" in path.parts for path in files) for number in (19, 20)] == [9, 5]
+    assert tuples(published.read()) == bars_before and rates.read().count() == 4
+
+
 def test_an_open_minute_leaves_the_bars_of_older_hours_alone(spark, warehouse):
     rates, publication = warehouse.rates(), warehouse.publication()
     rates.start_following()

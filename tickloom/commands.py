@@ -21,7 +21,7 @@ from tickloom.plans import end_to_end, forecasting, history, loading
 from tickloom.plans.catalog import catalog_counts, register_catalog
 from tickloom.plans.collection import collect_daily_quotes
 from tickloom.plans.health_report import check_health
-from tickloom.plans.maintenance import daily_maintenance
+from tickloom.plans.maintenance import compact_since, daily_maintenance
 from tickloom.plans.replay import replay_quarantine
 from tickloom.queries import all_queries
 from tickloom.sources.inputs import read_archive_objects, read_quote_files
@@ -154,8 +154,8 @@ def restore(warehouse: Warehouse, as_of: date, days: int = RETENTION_DAYS, objec
 
 
 def compact(warehouse: Warehouse, as_of: date) -> None:
-    """Join the small files that a day's streaming has left in the rate table."""
-    warehouse.rates().compact(warehouse.rates_since(as_of))
+    """Join the small files that a day's streaming has left in the rate table and the published bars."""
+    compact_since(warehouse, as_of)
 
 
 def refresh(warehouse: Warehouse, since: date | None = None) -> Results:

@@ -55,14 +55,23 @@ def value_after(name: str) -> Column:
 
 def with_latest_versions(stored: DataFrame, resends: DataFrame, key: Sequence[str], lead: Sequence[str]) -> DataFrame:
     """`stored` with the version of each key's last resend, where that came after the row was written."""
-    version = F.struct(*lead, "stamp", "seq", "source")
-    joined = stored.join(resends.groupBy(*key).agg(F.max(version).alias("resent")), list(key), "left")
+    version = _version(lead)
+    joined = stored.join(last_resends(resends, key, lead).select(*key, version.alias("resent")), list(key), "left")
     return joined.withColumns({name: F.greatest(version, "resent")[name] for name in VERSION}).drop("resent")
 
 
+def last_resends(resends: DataFrame, key: Sequence[str], lead: Sequence[str]) -> DataFrame:
+    """The resend of each key that has the highest version. The others can never decide a write again."""
+    return resends.groupBy(*key).agg(F.max(_version(lead)).alias("last")).select(*key, "last.*")
+
+
 def winning_versions(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Of stamped rows from any deliveries, the one that wins each key."""
     for group, order in ([*key, "source"], "seq"), (key, "stamp"):
         rest = dict.fromkeys([order, *[name for name in rows.columns if name not in group]])
         rows = rows.groupBy(*group).agg(F.max(F.struct(*rest)).alias("last")).select(*group, "last.*")
     return rows
+
+
+def _version(lead: Sequence[str]) -> Column:
+    return F.struct(*lead, "stamp", "seq", "source")

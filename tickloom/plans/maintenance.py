@@ -1,4 +1,4 @@
-"""The daily maintenance run."""
+"""The daily maintenance run, and compacting what a day's streaming has left."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from tickloom.operators.common import filter_dates, for_pairs, union_all
 from tickloom.operators.health import row_span
 from tickloom.operators.rates import daily_latest, recent_closes
 from tickloom.session import concurrently
-from tickloom.sources.warehouse import Warehouse
+from tickloom.sources.warehouse import Warehouse, rows_since
 
 CLOSE_VIEW = "daily_closes"
 
@@ -27,6 +27,19 @@ def export_recent_daily(
     return export.read(as_of, pair)
 
 
+def compact_since(warehouse: Warehouse, day: date) -> None:
+    """Join the small files of the rates and their published bars from a Seoul day on, and fold the rates' resends.
+
+    The tables are read only once it is this job's turn, so consumers can keep running.
+    """
+    rates = warehouse.rates()
+    with rates.turn():
+        rates.compact_in_turn(rows_since(rates, day))
+        for table in (warehouse.bar_minutes(), warehouse.published_bars()):
+            table.create()
+            table.compact(rows_since(table, day))
+
+
 def daily_maintenance(
     warehouse: Warehouse,
     rates: DataFrame,

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from tickloom.functions.times import MINUTE
 from tickloom.operators.bars import intervals_of
-from tickloom.operators.deliveries import OUTCOMES, delivery_outcomes, with_latest_versions
+from tickloom.operators.deliveries import OUTCOMES, delivery_outcomes, last_resends, with_latest_versions
 from tickloom.schemas import DELIVERIES, INTERVALS, VERSION
 from tickloom.session import cached, materialise
 from tickloom.sources.folders import Location
@@ -131,9 +131,14 @@ class SharedTable(KeyedTable):
 
     def compact(self, rows: DataFrame) -> None:
         with self.turn():
-            folders = self._spans(rows, self._folder)
-            for table in (self, self._resends):
-                table._compact(folders)
+            self.compact_in_turn(rows)
+
+    def compact_in_turn(self, rows: DataFrame) -> None:
+        """Like `compact`, for a caller that holds the turn. Either leaves at most one resend for each key."""
+        folders, resends = self._spans(rows, self._folder), self._resends
+        self._compact(folders)
+        if resent := resends._existing(folders):
+            resends._rewrite(last_resends(resends._read_folders(resent), self.key, self.version))
 
     def deliveries(self) -> DataFrame:
         """Per turn that wrote: its writer, how many keys had each outcome, and how many folders it had to rewrite."""

@@ -75,11 +75,7 @@ class Warehouse:
 
     def rates_since(self, day: date) -> DataFrame:
         """The stored ticks from a Seoul day on. Older partitions are not opened."""
-        table = self.rates()
-        level = next(iter(table.partitions))
-        start = instant(seoul_midnight(day))
-        first_folder = PERIODS[level.removeprefix(layouts.PERIOD)](start)
-        return table.read(F.col(level) >= first_folder).where(F.col("ts") >= start)
+        return rows_since(self.rates(), day)
 
     def market_features(self) -> KeyedTable:
         return self._table("market_features", schemas.MARKET_FEATURES, ["ts"], month_level(local_date("ts")))
@@ -182,6 +178,15 @@ class Warehouse:
         return Location(self.spark, self.path(name)).partition_levels()
 
 
+def rows_since(table: KeyedTable, day: date | None) -> DataFrame:
+    """A table of ticks or bars from a Seoul day on, or else whole. Older partitions are not opened."""
+    if day is None:
+        return table.read()
+    period, start = setting(list(table.partitions), layouts.PERIOD), instant(seoul_midnight(day))
+    recent_folders = F.col(f"{layouts.PERIOD}{period}") >= PERIODS[period](start)
+    return table.read(recent_folders).where(F.col(table.instant) >= start)
+
+
 # The tables that can be loaded from a data folder and that the catalog publishes.
 CORE_TABLES = {
     "rates": Warehouse.rates,
