@@ -76,6 +76,7 @@ def test_from_a_download_to_a_forecast(run, warehouse, tmp_path):
     assert "dlinear" in run("freshness --as-of 2025-01-02")
     maintenance = run("maintain --as-of 2025-01-02")
     assert "exported_closes|1" in maintenance and "kept_objects   |2" in maintenance
+    assert run("audit --since 2025-01-02 --repair").count("missing") == 3
     run("compact --as-of 2025-01-02")
     assert "same" in run("restore --as-of 2025-01-02")
     assert "no_close" in run("backfill --as-of 2025-01-02 --days 1")
@@ -121,6 +122,7 @@ def test_two_consumers_a_replay_a_resumed_batch_and_the_inventory(run, warehouse
     run(f"ingest --source {tmp_path}/lines --publish")
     run(f"ingest --source {tmp_path}/json --json")
     assert "applied" in run("replay") and "rates_json" in run("deliveries")
+    assert "|1d" not in run("audit")
     assert tuples(warehouse.daily_series().read(), "kst_date", "price")[-2:] == [(day(9), 90), (day(10), 10)]
     assert run(f"resume --run-ts {day(11)}T00:07").count("made") == 3
     run(f"adopt --objects {tmp_path}/bucket")

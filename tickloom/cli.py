@@ -63,6 +63,7 @@ OPTIONS = {
     "free_form": {"action": "store_true", "help": "also accept times such as '14 Oct 2025 9:18 PM'"},
     "json": {"action": "store_true", "help": "the ticks are JSON messages, not lines"},
     "publish": {"action": "store_true", "help": "have closes and bars follow the rate table from now on"},
+    "repair": {"action": "store_true", "help": "also publish afresh what is missing or stale"},
     "width": {"choices": WIDTHS, "help": "width of a bar"},
     "widths": {"nargs": "+", "choices": WIDTHS, "help": "widths to aggregate by"},
     "lateness": {"help": "how long to wait for late ticks"},

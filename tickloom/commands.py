@@ -18,6 +18,7 @@ from tickloom.operators.common import for_pairs
 from tickloom.operators.health import RECENT_DAYS, model_freshness, show_forecasts
 from tickloom.operators.series import load_series
 from tickloom.plans import end_to_end, forecasting, history, loading
+from tickloom.plans.audit import audit_bars
 from tickloom.plans.catalog import catalog_counts, register_catalog
 from tickloom.plans.collection import collect_daily_quotes
 from tickloom.plans.health_report import check_health
@@ -91,6 +92,12 @@ def publish(warehouse: Warehouse, topic: Topic, checkpoint: str | None = None, e
     keep_rates_and_bars(ticks, warehouse, progress, every).awaitTermination()
 
 
+def audit(warehouse: Warehouse, since: date | None = None, repair: bool = False) -> Results:
+    """Find the published bars and closes that disagree with the rate table, or that were never published."""
+    findings = audit_bars(warehouse, since, repair).groupBy("width", "problem").count()
+    return {"repaired" if repair else "found": findings.orderBy("width", "problem")}
+
+
 def live_bars(
     warehouse: Warehouse, topic: Topic, cleaned: bool = False, width: str = "1m", every: str | None = None
 ) -> None:
@@ -416,6 +423,7 @@ COMMANDS = (
     closes,
     clean,
     publish,
+    audit,
     live_bars,
     closed_bars,
     aggregate,

@@ -15,13 +15,13 @@ from tickloom.schemas import BAR_KEY
 WIDTHS = {"1m": MINUTE, "5m": 5 * MINUTE, "1d": DAY}
 
 
-def ohlc_bars(rates: DataFrame, widths: Sequence[str] = ("1m", "5m")) -> DataFrame:
-    """Bars of several widths from one scan of the rate table. Intervals without a tick give no bar."""
+def ohlc_bars(rates: DataFrame, widths: Sequence[str] = ("1m", "5m"), *more: Column) -> DataFrame:
+    """Bars of several widths, and any `more` aggregates, from one scan. Intervals without a tick give no bar."""
     intervals = [
         F.struct(F.lit(width).alias("width"), interval_start("ts", WIDTHS[width]).alias("bar_start"))
         for width in widths
     ]
-    return rates.select("*", F.inline(F.array(*intervals))).groupBy("width", *BAR_KEY).agg(*_bar_measures())
+    return rates.select("*", F.inline(F.array(*intervals))).groupBy("width", *BAR_KEY).agg(*_bar_measures(), *more)
 
 
 def daily_bars(rates: DataFrame) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.operators.drift import DRIFT_KEY
 from tickloom.operators.rates import daily_latest
 from tickloom.plans import replay
+from tickloom.plans.audit import audit_bars
 from tickloom.plans.collection import collect_daily_quotes
 from tickloom.queries.snapshot import new_warehouse, stream_table
 from tickloom.sources.inputs import read_table
@@ -39,6 +41,15 @@ def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.replay_quarantine(warehouse.rates(), warehouse.quarantine("tick_lines"))
 
 
+def repair_published_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the stored history, consume the tick lines while nothing follows, and return the bars an audit mends."""
+    warehouse = new_warehouse(spark, data_dir, "rates")
+    audit_bars(warehouse, repair=True)
+    _consume(warehouse, "tick_lines", stream_table(spark, data_dir, "tick_lines"))
+    mended = audit_bars(warehouse, repair=True).drop("ts")
+    return mended.join(warehouse.published_bars().read(), DRIFT_KEY, "left")
+
+
 def _take_turns(warehouse: Warehouse, data_dir: str) -> None:
     """The older half of the lines arrives, then the JSON topic, then the quotes, and then the rest of the lines."""
     spark, topic = warehouse.spark, warehouse.path("topics/tick_lines")

@@ -31,6 +31,23 @@ CHANGES_BY_WRITER = f"""
     WHERE turn > 0
     GROUP BY writer"""
 
+
+def _bars_of_all_widths(rates: str) -> str:
+    return f"""(
+        SELECT width, pair, {interval_start("ts", "span")} AS bar_start, {bar_measures("ts")},
+               (open_price, high_price, low_price, close_price, sum(price), n_ticks) AS measures
+        FROM (SELECT *, unnest(['1m', '5m', '1d']) AS width, unnest([60, 300, 86400]) AS span FROM {rates})
+        GROUP BY width, pair, bar_start)"""
+
+
+REPAIR_PUBLISHED_BARS = f"""
+    SELECT width, pair, bar_start, if(published.n_ticks IS NULL, 'missing', 'stale') AS problem,
+           published.close_price AS old_close_price, published.n_ticks AS old_n_ticks,
+           due.* EXCLUDE (width, pair, bar_start, measures)
+    FROM {_bars_of_all_widths(f"({MERGED_RATES})")} due
+    LEFT JOIN {_bars_of_all_widths("rates")} published USING (width, pair, bar_start)
+    WHERE due.measures IS DISTINCT FROM published.measures"""
+
 # Only these free forms are read here. The many others that the library reads have tests of their own.
 _FREE_FORMS = ["%d %b %Y %H:%M:%S %z", "%m/%d/%Y %I:%M %p %z", "%d %b %Y %z"]
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -34,8 +34,10 @@ class Closes:
                 self.ticks.write(turn, turn.stamped(closes))
                 self.series.upsert(self.ticks.read_keys(closes))
 
-    def read(self) -> DataFrame:
-        return self.ticks.read().drop(*VERSION)
+    def read(self, since: date | None = None) -> DataFrame:
+        """All closes, or those from a day on. Earlier months are then not opened."""
+        recent = since and (F.col("kst_month") >= since.replace(day=1)) & (F.col("kst_date") >= since)
+        return self.ticks.read(recent).drop(*VERSION)
 
 
 @dataclass(frozen=True)
@@ -46,14 +48,18 @@ class Publication:
     minutes: KeyedTable
     bars: KeyedTable
 
+    def create(self) -> None:
+        """Create the tables that are missing, and complete any merge that was stopped."""
+        for table in (self.closes.ticks, self.minutes, self.bars):
+            table.create()
+
     def revise(self, rates: KeyedTable, touched: DataFrame) -> None:
         """Compute afresh the closes and the bars that hold one of the `touched` (pair, bar_start) minutes.
 
         They cover all stored rates of their interval, so a resend counts once and an overwritten price leaves no trace.
         A pair's day is read in full when it is first touched, and after that only its touched minutes are.
         """
-        for table in (self.closes.ticks, self.minutes, self.bars):
-            table.create()
+        self.create()
         written = touched.withColumnRenamed("bar_start", "ts")
 
         def publish_bars(stored: DataFrame, due: DataFrame) -> None:
