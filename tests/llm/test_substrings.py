@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm import brute_force
 from tests.llm.corpus import documents, in_order, odd_rows, prose, read_rows
 from tickloom.llm import queries, relays, substrings
+from tickloom.llm.batches import arrow_schema
 
 
 def test_removed_words_equal_brute_force_on_the_snapshot(spark, snapshot):
@@ -64,3 +66,20 @@ def test_packets_stay_full_however_many_shards_there_are(shards):
     batch = pa.record_batch({"doc_id": [1], "text": [" ".join(map(str, range(400_000)))]})
     packets = substrings._blocks_and_probes(batch, block=7, shards=shards, span=relays.spans(shards)[0])
     assert len(packets["key"].flatten()) >= 50 * len(packets["shard"])
+
+
+@pytest.mark.parametrize("shards", [16, 800])
+def test_a_sealed_entry_takes_under_seven_bytes_among_few_shards_or_many(spark, shards):
+    texts = [" ".join(f"{number}.{place}" for place in range(400)) for number in range(1000)]
+    packets = substrings._blocks_and_probes(pa.record_batch({"doc_id": range(1000), "text": texts}), 7, shards)
+    sealed = relays.Layout(arrow_schema(substrings._BLOCKS), ["key"]).seal(packets)
+    assert sum(map(len, sealed["body"])) < 7 * len(packets["key"].flatten())
+
+
+def test_sealing_keeps_every_value_up_to_the_ends_of_its_range(spark):
+    values = np.array([2**63 - 1, -(2**63), 0, -1, 2**63 - 1, 5, -(2**63)])
+    entries = {"key": values, "doc_id": values[::-1], "kind": (values >> 56).astype(np.int8)}
+    packets = relays.packets(np.array([0, 0, 0, 1, 4, 4, 4]), entries, span=1)
+    layout = relays.Layout(arrow_schema("kind array<tinyint>, key array<long>, doc_id array<long>"), ["key"])
+    opened = layout.unseal(pa.table(layout.seal(packets)).take([2, 1, 0]))
+    assert opened.to_pydict() == {name: packets[name].to_pylist()[::-1] for name in entries}

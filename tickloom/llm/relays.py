@@ -3,12 +3,15 @@
 A slice of rows sends one packet per destination. With a million shards that would be a row for every entry, so no
 sender has more than `fan_out` destinations. Beyond that a destination is a span of shards, whose relays each merge
 about one shard's worth of packets and deal them on to narrower spans. Every such step is a further shuffle.
+
+A packet travels sealed into one binary value. That takes less than half the disk of its lists, and Spark copies it
+whole instead of converting each element.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import partial
 from itertools import count, pairwise
 
@@ -18,12 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import flattened, lists, offsets_of, runs
-from tickloom.llm.batches import Columns, map_shards, map_slices
+from tickloom.llm.batches import Columns, arrow_schema, map_shards, map_slices
 from tickloom.llm.tables import shard_of
 
 # A slice of text has some 400,000 words, which leaves about fifty to a packet.
 FAN_OUT = 8192
 
+_SEALED = "shard int, size int, body binary"
+
 
 def exchange(
     rows: DataFrame,
@@ -33,19 +38,67 @@ def exchange(
     returns: str,
     shards: int,
     fan_out: int = FAN_OUT,
+    hashes: Collection[str] = (),
 ) -> DataFrame:
     """The rows that `receive` makes of each shard's packets, which have the list columns `entries`.
 
     `send(slice, shards=, span=)` gives a slice's `packets`. Relays are chosen by a packet's place in its task, so
-    `rows` must be in a fixed order for a task that is run again to choose the same ones.
+    `rows` must be in a fixed order for a task that is run again to choose the same ones. The columns hold signed
+    integers. `hashes` names those that do not compress; in the others, neighbours should have similar values.
     """
     route = spans(shards, fan_out)
-    schemas = {span: f"shard int, {entries}" + (", target array<int>" if span > 1 else "") for span in route}
-    dealt = map_slices(rows, partial(send, shards=shards, span=route[0]), schemas[route[0]])
+    schemas = {span: arrow_schema(entries + (", target array<int>" if span > 1 else "")) for span in route}
+    layouts = {span: Layout(schema, hashes) for span, schema in schemas.items()}
+
+    def post(batch: pa.RecordBatch) -> Columns:
+        return layouts[route[0]].seal(send(batch, shards=shards, span=route[0]))
+
+    def relay(waiting: pa.Table, span: int, narrower: int) -> Columns:
+        return layouts[narrower].seal(_deal_on(layouts[span].unseal(waiting), narrower))
+
+    dealt = map_slices(rows, post, _SEALED)
     for span, narrower in pairwise(route):
         waiting = dealt.withColumn("shard", F.col("shard") * span + shard_of(span, F.monotonically_increasing_id()))
-        dealt = map_shards(waiting, partial(_deal_on, span=narrower), schemas[narrower], shards)
-    return map_shards(dealt, receive, returns, shards)
+        dealt = map_shards(waiting, partial(relay, span=span, narrower=narrower), _SEALED, shards)
+    return map_shards(dealt, lambda arrived: receive(layouts[1].unseal(arrived)), returns, shards)
+
+
+class Layout:
+    """How a packet is sealed: its hashes as they are, then the compressed steps between its other columns' values."""
+
+    def __init__(self, entries: pa.Schema, hashes: Collection[str]) -> None:
+        types = {field.name: np.dtype(f"<i{field.type.value_type.byte_width}") for field in entries}
+        self._plain = np.dtype([(name, types.pop(name)) for name in hashes])
+        self._stepped = types
+
+    def seal(self, packets: Columns) -> Columns:
+        """Each packet's `shard`, its number of entries as `size`, and its `body`."""
+        offsets = packets[next(iter(self._stepped))].offsets.to_numpy()
+        plain = np.empty(offsets[-1], self._plain)
+        for name in self._plain.names:
+            plain[name] = flattened(packets[name])
+        columns = [flattened(packets[name]).astype(kind, copy=False) for name, kind in self._stepped.items()]
+        planes, codec = np.concatenate([_step_planes(values, offsets[:-1]) for values in columns]), pa.Codec("zstd")
+        bodies = [
+            plain[start:end].tobytes() + codec.compress(planes[:, start:end].tobytes(), asbytes=True)
+            for start, end in pairwise(offsets.tolist())
+        ]
+        return {"shard": packets["shard"], "size": np.diff(offsets), "body": bodies}
+
+    def unseal(self, sealed: pa.Table) -> pa.Table:
+        """The list columns of one or more sealed packets."""
+        sizes, codec, heads, blocks = sealed["size"].to_pylist(), pa.Codec("zstd"), [], []
+        *cuts, width = np.cumsum([kind.itemsize for kind in self._stepped.values()]).tolist()
+        for size, body in zip(sizes, sealed["body"].to_pylist()):
+            heads.append(body[: size * self._plain.itemsize])
+            block = codec.decompress(body[len(heads[-1]) :], size * width, asbytes=True)
+            blocks.append(np.ndarray((width, size), np.uint8, block))
+        offsets = offsets_of(sizes)
+        plain = np.ndarray(offsets[-1], self._plain, b"".join(heads))
+        columns = {name: plain[name] for name in self._plain.names}
+        for name, planes in zip(self._stepped, np.split(np.concatenate(blocks, axis=1), cuts)):
+            columns[name] = _from_step_planes(planes, offsets[:-1])
+        return pa.table({name: lists(offsets, values) for name, values in columns.items()})
 
 
 def spans(shards: int, fan_out: int = FAN_OUT) -> list[int]:
@@ -65,7 +118,24 @@ def packets(targets: np.ndarray, entries: Mapping[str, np.ndarray], span: int) -
 
 
 def _deal_on(waiting: pa.Table, span: int) -> Columns:
-    entries = {name: flattened(waiting[name]) for name in waiting.column_names if name != "shard"}
+    entries = {name: flattened(waiting[name]) for name in waiting.column_names}
     targets = entries.pop("target")
     order = np.argsort(targets // span, kind="stable")
     return packets(targets[order], {name: values[order] for name, values in entries.items()}, span)
+
+
+def _step_planes(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """Each value's step from the one before it in its packet, with the sign as lowest bit, as one row per byte."""
+    steps = values.copy()
+    steps[1:] -= values[:-1]
+    steps[firsts] = values[firsts]
+    folded = (steps << 1) ^ (steps >> (8 * steps.itemsize - 1))
+    return folded.view(np.uint8).reshape(-1, steps.itemsize).T.copy()
+
+
+def _from_step_planes(planes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """The inverse of `_step_planes`. Steps and sums wrap around alike, so any values come back exactly."""
+    folded = np.stack(planes, axis=1).view(f"<u{len(planes)}").ravel()
+    steps = ((folded >> 1) ^ -(folded & 1)).view(f"<i{len(planes)}")
+    steps[firsts[1:]] -= np.add.reduceat(steps, firsts, dtype=steps.dtype)[:-1]
+    return np.cumsum(steps, dtype=steps.dtype)

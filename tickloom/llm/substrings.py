@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm import relays
-from tickloom.llm.arrays import covered, find, flattened, from_buffer, lists, mix, offsets_of, records, runs
+from tickloom.llm.arrays import Groups, covered, flattened, from_buffer, lists, mix, offsets_of, records, runs
 from tickloom.llm.batches import Columns, unused_name, with_results
 from tickloom.llm.tables import Scratch, shard_count, stage
 from tickloom.llm.words import Words, text_or_empty, window_hashes
@@ -36,7 +36,6 @@ SHARD_BYTES = 8 * 2**20
 
 # What an entry of a packet is: a block of the index, a question to its shard, or a hit that its slice has settled.
 _BLOCK, _PROBE, _SETTLED = range(3)
-_NOWHERE = -1
 
 _BLOCKS = "kind array<tinyint>, key array<int>, doc_id array<long>, place array<int>"
 _WINDOWS = "kind array<tinyint>, key array<long>, doc_id array<long>, text_hash array<long>, place array<int>"
@@ -73,12 +72,13 @@ def remove_repeats(
 
 def _anchors(texts: DataFrame, block: int, shards: int, fan_out: int) -> DataFrame:
     send, returns = partial(_blocks_and_probes, block=block), "doc_id long, stretch int, bits long"
-    return _gather(relays.exchange(_in_order(texts), send, _BLOCKS, _probe_index, returns, shards, fan_out), "doc_id")
+    hits = relays.exchange(_in_order(texts), send, _BLOCKS, _probe_index, returns, shards, fan_out, ["key"])
+    return _gather(hits, "doc_id")
 
 
 def _repeated_windows(anchored: DataFrame, window: int, shards: int, fan_out: int) -> DataFrame:
     send, returns = partial(_extensions, window=window), "doc_id long, text_hash long, stretch int, bits long"
-    hits = relays.exchange(_in_order(anchored), send, _WINDOWS, _compare_extensions, returns, shards, fan_out)
+    hits = relays.exchange(_in_order(anchored), send, _WINDOWS, _compare_extensions, returns, shards, fan_out, ["key"])
     return _gather(hits, "doc_id", "text_hash")
 
 
@@ -103,8 +103,9 @@ def _blocks_and_probes(batch: pa.RecordBatch, block: int, shards: int, span: int
     aligned = np.flatnonzero(places % block == 0)
 
     def one_per_hash(chosen: np.ndarray, pick: np.ufunc) -> np.ndarray:
-        chosen = chosen[doc_ids[chosen] == _per_run(pick, doc_ids[chosen], keys[chosen])]
-        return chosen[runs(keys[chosen])[0]]
+        single, rivals = chosen[~recurs[chosen]], chosen[recurs[chosen]]
+        rivals = rivals[doc_ids[rivals] == _per_run(pick, doc_ids[rivals], keys[rivals])]
+        return np.append(single, rivals[runs(keys[rivals])[0]])
 
     entries = {
         _BLOCK: one_per_hash(aligned, np.minimum),
@@ -118,9 +119,10 @@ def _blocks_and_probes(batch: pa.RecordBatch, block: int, shards: int, span: int
 def _probe_index(shard: pa.Table) -> Columns:
     kinds, keys, doc_ids, places = (flattened(shard[name]) for name in ("kind", "key", "doc_id", "place"))
     blocks, probes = (np.flatnonzero(kinds == kind) for kind in (_BLOCK, _PROBE))
-    index, block_entries = np.unique(keys[blocks], return_inverse=True)
-    probe_entries = find(index, keys[probes])
-    probes, probe_entries = probes[probe_entries != _NOWHERE], probe_entries[probe_entries != _NOWHERE]
+    encoded = pa.array(keys[blocks]).dictionary_encode()
+    index, block_entries = encoded.dictionary, encoded.indices.to_numpy()
+    found = pc.index_in(keys[probes], index)
+    probes, probe_entries = probes[found.is_valid().to_numpy(zero_copy_only=False)], found.drop_null().to_numpy()
     earliest_block, latest_probe = np.full(len(index), 2**63 - 1), np.full(len(index), -(2**63))
     np.minimum.at(earliest_block, block_entries, doc_ids[blocks])
     np.maximum.at(latest_probe, probe_entries, doc_ids[probes])
@@ -176,7 +178,7 @@ def _cut(batch: pa.RecordBatch, window: int) -> Columns:
 
 def _sorted_windows(words: Words, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     keys = window_hashes(words.hashes(), starts, width)
-    order = np.argsort(keys)
+    order = Groups(keys).order
     return keys[order], starts[order]
 
 
@@ -199,7 +201,8 @@ def _packets(
     routes[settled] = mix(starts[chosen[settled]] // 1024 + fields["doc_id"][chosen[settled]])
     shard = (routes >> np.uint64(32)).astype(np.int64) % shards
     order = np.argsort(shard // span << 32 | starts[chosen])
-    values = {"kind": kinds[order]} | {name: field[chosen[order]] for name, field in fields.items()}
+    chosen = chosen[order]
+    values = {"kind": kinds[order]} | {name: field[chosen] for name, field in fields.items()}
     values["key"][settled[order]] = 0
     return relays.packets(shard[order], values, span)
 
