@@ -72,6 +72,31 @@ def test_every_layer_walks_back_through_the_whole_context(shape, monkeypatch):
     assert list(walked.values()) == [96] * shape[1]
 
 
+@pytest.mark.parametrize("cell", ["lstm", "gru"])
+def test_a_quickly_fading_gradient_stays_clear_of_subnormal_numbers(cell, monkeypatch):
+    network, weights, x, y = sample(cell, 1, 1, ctx=96)
+    weights, smallest, run_back = (0.1 * weights).astype(np.float32), [], LAYERS[cell]._run_back
+    keeping_gate = slice(6, 9) if cell == "lstm" else slice(3, 6)
+    network.matrices(weights)[0][keeping_gate, -1] = -1
+
+    def watching(*arguments):
+        d_gates = run_back(*arguments)
+        smallest.append(np.abs(d_gates).max(axis=1).min())
+        return d_gates
+
+    monkeypatch.setattr(LAYERS[cell], "_run_back", watching)
+    network.gradient(weights, x, y)
+    assert min(smallest) > np.finfo(np.float32).smallest_normal
+
+
+@pytest.mark.parametrize("shape", SHAPES)
+def test_a_gradient_too_large_for_the_loss_scale_is_still_right(shape):
+    network, weights, x, y = sample(*shape)
+    exact, _ = network.gradient(weights, x, 1e15 * y)
+    single, _ = sample(*shape)[0].gradient(weights.astype(np.float32), x, 1e15 * y)
+    assert np.linalg.norm(single - exact) < 1e-4 * np.linalg.norm(exact)
+
+
 def test_passes_add_up_to_the_whole_batch():
     network, weights, x, y = sample("gru", 1, 1, count=2 * PASS_WINDOWS + 1, ctx=4)
     one_by_one = sum(network.gradient(weights, x[[i]], y[[i]])[0] for i in range(len(x)))
