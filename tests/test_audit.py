@@ -68,3 +68,10 @@ def test_a_repair_that_was_stopped_is_completed_by_the_next(spark, warehouse, ca
     bar_drift(*recent, warehouse.daily_closes().read(day(2))).explain("formatted")
     plan = capsys.readouterr().out.partition("===== Subqueries =====")[0]
     assert len(re.findall(r"PartitionFilters: .*kst_\w+#\d+ >= 2025-01-0", plan)) == plan.count("ReadSchema") == 3
+
+
+def test_a_large_audit_shuffles_each_of_its_three_tables_once(spark, capsys):
+    rates = ticks(spark, ("02T00:00", "A", 2))
+    published = frame(spark, [("1m", "A", utc("2025-01-02T00:00"), *[Decimal(2)] * 4, 2.0, 1)], PUBLISHED_BARS)
+    bar_drift(rates, published.hint("merge"), ticks(spark, ("02T00:00", "A", 2)).hint("merge")).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 3

@@ -25,7 +25,8 @@ def bar_drift(rates: DataFrame, published: DataFrame, closes: DataFrame) -> Data
     bars without any are not looked for. Ticks are aggregated before their one shuffle, which both joins share.
     """
     due = ohlc_bars(rates, tuple(WIDTHS), F.sum("price").alias("price_sum"), F.max("ts").alias("ts"))
-    day = F.lit("1d").alias("width"), "pair", interval_start("ts", DAY).alias("bar_start")
+    # Spark would drop a literal from the join's key, and then shuffle every bar again by the rest of it.
+    day = F.explode(F.lit(["1d"])).alias("width"), "pair", interval_start("ts", DAY).alias("bar_start")
     compared = (
         due.withColumn("avg_price", mean_price())
         .join(published.select(*DRIFT_KEY, F.struct(*_MEASURES).alias("old")), DRIFT_KEY, "left")

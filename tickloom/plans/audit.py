@@ -10,8 +10,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tickloom.functions.times import MINUTE
-from tickloom.operators.bars import intervals_of
 from tickloom.operators.drift import bar_drift
 from tickloom.sources.warehouse import Warehouse, rows_since
 
@@ -28,5 +26,5 @@ def audit_bars(warehouse: Warehouse, since: date | None = None, repair: bool = F
         stored = rows_since(rates, since), rows_since(publication.bars, since), publication.closes.read(since)
         drift = warehouse.report("bar_drift", bar_drift(*stored))
         if repair and not drift.isEmpty():
-            publication.revise(rates, intervals_of(drift, MINUTE))
+            publication.revise(rates, drift.select("pair", drift["ts"].alias("bar_start")))
     return drift
