@@ -14,6 +14,7 @@ from tickloom.functions.times import DAY, MINUTE, seoul_midnight
 from tickloom.operators.bars import intervals_of
 from tickloom.operators.rates import daily_latest
 from tickloom.plans.maintenance import compact_since
+from tickloom.sources.keyed_table import KeyedTable
 from tickloom.sources.topics import file_stream
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming import bars, ingest
@@ -85,6 +86,26 @@ def test_an_open_minute_leaves_the_bars_of_older_hours_alone(spark, warehouse):
     assert tuples(revised, "width", "n_ticks") == [("1d", 481), ("1m", 3), ("5m", 11)]
 
 
+def test_revising_bars_shuffles_no_stored_minute_before_it_is_rolled_up(spark, tmp_path, monkeypatch, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    warehouse, upsert = Warehouse(session, str(tmp_path)), KeyedTable.upsert
+
+    def explaining(table, batch):
+        if "width" in table.key:
+            batch.explain()
+        upsert(table, batch)
+
+    monkeypatch.setattr(KeyedTable, "upsert", explaining)
+    warehouse.rates().upsert(ticks(session, range(0, 900, 30)))
+    warehouse.rates().start_following()
+    warehouse.rates().upsert(ticks(session, range(1, 2)))
+    assert tuples(warehouse.published_bars().read(), "width", "n_ticks") == [("1d", 31), ("1m", 3), ("5m", 11)]
+    plan = capsys.readouterr().out.splitlines()
+    shuffled = [below for line, below in zip(plan, plan[1:]) if "Exchange" in line]
+    assert shuffled and sum("Aggregate" not in line for line in shuffled) <= 1
+
+
 def test_an_open_live_bar_leaves_older_hours_alone(spark, warehouse, tmp_path):
     table = warehouse.live_bars("1m")
 

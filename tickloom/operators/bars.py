@@ -77,14 +77,15 @@ def intervals_of(ticks: DataFrame, width: timedelta) -> DataFrame:
     return ticks.select("pair", interval_start("ts", width).alias("bar_start")).distinct()
 
 
-def roll_up(aggregates: DataFrame, width: timedelta, intervals: DataFrame) -> DataFrame:
-    """The measures of some `(pair, bar_start)` intervals, from aggregates of a finer width.
+def roll_up(aggregates: DataFrame, width: timedelta, intervals: DataFrame | None = None) -> DataFrame:
+    """The measures of some `(pair, bar_start)` intervals, or else of all, from aggregates of a finer width.
 
     Rows of other intervals are dropped before anything is aggregated.
     """
     measures = {
         "first_tick": F.min("first_tick"),
         "last_tick": F.max("last_tick"),
+        "ts": F.max("ts"),
         "open_price": F.min_by("open_price", "part_start"),
         "high_price": F.max("high_price"),
         "low_price": F.min("low_price"),
@@ -93,7 +94,7 @@ def roll_up(aggregates: DataFrame, width: timedelta, intervals: DataFrame) -> Da
         "n_ticks": F.sum("n_ticks"),
     }
     placed = aggregates.withColumns({"part_start": F.col("bar_start"), "bar_start": interval_start("bar_start", width)})
-    wanted = placed.join(intervals, list(BAR_KEY), "left_semi").groupBy(*BAR_KEY)
+    wanted = (placed if intervals is None else placed.join(intervals, list(BAR_KEY), "left_semi")).groupBy(*BAR_KEY)
     return wanted.agg(*[measure.alias(name) for name, measure in measures.items() if name in aggregates.columns])
 
 

@@ -57,36 +57,53 @@ class Publication:
         """Compute afresh the closes and the bars that hold one of the `touched` (pair, bar_start) minutes.
 
         They cover all stored rates of their interval, so a resend counts once and an overwritten price leaves no trace.
-        A pair's day is read in full when it is first touched, and after that only its touched minutes are.
+        A pair's day is read in full when it is first touched, and after that only its touched minutes are. A minute may
+        be named more than once, and by any of its instants.
         """
         self.create()
-        written = touched.withColumnRenamed("bar_start", "ts")
-
-        def publish_bars(stored: DataFrame, due: DataFrame) -> None:
-            self.minutes.upsert(roll_up(ticks_as_aggregates(stored), MINUTE, due))
-            # The bars come last, because a published day says that all its minutes are stored.
-            self.bars.upsert(union_all(self._current_bars(written, width) for width in WIDTHS))
-
         with (Location(rates.spark, self.minutes.path) / "_due").temporary_folder() as folder:
-            due = materialise(self._minutes_due(rates, written), (folder / "minutes").path)
-            with cached(_within(rates.read_intervals(due, "bar_start", MINUTE), due, MINUTE)) as stored:
-                steps = partial(self.closes.upsert, daily_latest(stored)), partial(publish_bars, stored, due)
-                concurrently(rates.spark, steps)
-
-    def _minutes_due(self, rates: KeyedTable, written: DataFrame) -> DataFrame:
-        """The written minutes, and all those of a written day that lacks its bar or its close."""
-        days = intervals_of(written, DAY).withColumns({"width": F.lit("1d"), "kst_date": local_date("bar_start")})
-        closed = intervals_of(self.closes.ticks.read_keys(days), DAY)
-        known = self.bars.read_keys(days).join(closed, list(BAR_KEY), "left_semi")
-        new_days = days.select(*BAR_KEY).join(known, list(BAR_KEY), "left_anti")
-        whole_days = _within(rates.read_intervals(new_days, "bar_start", DAY), new_days, DAY)
-        return intervals_of(whole_days.unionByName(written, allowMissingColumns=True), MINUTE)
-
-    def _current_bars(self, written: DataFrame, width: str) -> DataFrame:
-        touched = intervals_of(written, WIDTHS[width])
-        rolled = roll_up(self.minutes.read_intervals(touched, "bar_start", WIDTHS[width]), WIDTHS[width], touched)
-        return rolled.select("*", F.lit(width).alias("width"), mean_price())
-
-
-def _within(ticks: DataFrame, intervals: DataFrame, width: timedelta) -> DataFrame:
-    return ticks.withColumn("bar_start", interval_start("ts", width)).join(intervals, list(BAR_KEY), "left_semi")
+
+            def keep(name: str, rows: DataFrame) -> DataFrame:
+                return materialise(rows, (folder / name).path)
+
+            written = touched.withColumnRenamed("bar_start", "ts")
+            days = keep("days", intervals_of(written, DAY))
+            due = keep("due", _minutes_due(rates, written, keep("new_days", self._new_days(days))))
+            minutes = keep("minutes", _minute_bars(rates, due))
+            closes = daily_latest(minutes.withColumnRenamed("close_price", "price"))
+            steps = partial(self.closes.upsert, closes), partial(self._publish_bars, minutes, days)
+            concurrently(rates.spark, steps)
+
+    def _new_days(self, days: DataFrame) -> DataFrame:
+        """Those of `days` that lack their bar or their close."""
+        keys = days.withColumns({"width": F.lit("1d"), "kst_date": local_date("bar_start")})
+        closed = intervals_of(self.closes.ticks.read_around(keys), DAY)
+        known = self.bars.read_around(keys).join(closed, list(BAR_KEY), "left_semi")
+        return days.join(known, list(BAR_KEY), "left_anti")
+
+    def _publish_bars(self, minutes: DataFrame, days: DataFrame) -> None:
+        """Wider bars are rolled up before they are chosen, so that the stored minutes need no shuffle of their own."""
+        self.minutes.upsert(minutes)
+        written = minutes.where("is_written")
+        bars = {"1m": written.drop("ts", "is_written")}
+        for width, touched in {"5m": intervals_of(written, WIDTHS["5m"]), "1d": days}.items():
+            rolled = roll_up(self.minutes.read_intervals(touched, "bar_start", WIDTHS[width]), WIDTHS[width])
+            bars[width] = rolled.join(touched, list(BAR_KEY), "left_semi")
+        finished = (rows.select("*", F.lit(width).alias("width"), mean_price()) for width, rows in bars.items())
+        # The bars come last, because a published day says that all its minutes are stored.
+        self.bars.upsert(union_all(finished))
+
+
+def _minutes_due(rates: KeyedTable, written: DataFrame, new_days: DataFrame) -> DataFrame:
+    """The minutes that are written or lie in one of the new days, each once. `is_written` tells which."""
+    around = rates.read_intervals(new_days, "bar_start", DAY).withColumn("bar_start", interval_start("ts", DAY))
+    whole_days = around.join(new_days, list(BAR_KEY), "left_semi")
+    minute = interval_start("ts", MINUTE).alias("bar_start")
+    parts = (rows.select("pair", minute, F.lit(rows is written).alias("is_written")) for rows in (written, whole_days))
+    return union_all(parts).groupBy(*BAR_KEY).agg(F.max("is_written").alias("is_written"))
+
+
+def _minute_bars(rates: KeyedTable, due: DataFrame) -> DataFrame:
+    """`due` with each minute's measures and the `ts` of its last tick. The join and the aggregate share one shuffle."""
+    ticks = ticks_as_aggregates(rates.read_intervals(due, "bar_start", MINUTE))
+    return roll_up(ticks.withColumn("ts", F.col("bar_start")), MINUTE, due).join(due, list(BAR_KEY))
