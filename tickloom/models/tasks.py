@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import accumulate
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -18,6 +19,8 @@ _ROWS_PER_BATCH = 48
 # Training tasks per core, at least. Starting a Python task takes a tenth of a second, which training has time for.
 _TRAINING_WAVES = 12
 
+_CLASSES_PER_DOUBLING = 4
+
 
 def map_blocks(
     rows: DataFrame, function: Callable[..., Iterable[tuple]], returns: str, keep: Sequence[str]
@@ -72,11 +75,19 @@ def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def costliest_first(rows: DataFrame, cost: Column, key: Sequence[str]) -> DataFrame:
-    """Deal rows into many small tasks that start in order of falling cost, so that no long one is left for last.
+    """Deal rows into many tasks of about equal total `cost`, the costliest rows first, so that none is left for last.
 
-    This samples `rows`, which should therefore be cheap to read twice.
+    Rows are classed by the logarithm of their cost, and a class is hashed over as many tasks as its share calls for.
+    This reads `rows` twice, which should therefore be cheap.
     """
-    return rows.repartitionByRange(_task_count(rows, _TRAINING_WAVES), cost.desc(), *key)
+    tasks, cost = _task_count(rows, _TRAINING_WAVES), F.greatest(cost, F.lit(1.0))
+    rank = -F.floor(_CLASSES_PER_DOUBLING * F.log2(cost))
+    ranks, costs = zip(*sorted(rows.groupBy(rank).agg(F.sum(cost)).collect() or [(0, 1.0)]))
+    bounds = F.lit([tasks * before / sum(costs) for before in accumulate(costs, initial=0.0)])
+    place = F.array_position(F.lit(list(ranks)), rank).cast("int")
+    first, last = F.element_at(bounds, place), F.element_at(bounds, place + 1)
+    task = first + (last - first) * F.pmod(F.xxhash64(*key), 2**20) / 2**20
+    return rows.repartitionById(tasks, task.cast("int"))
 
 
 def _task_count(rows: DataFrame, waves: int) -> int:
