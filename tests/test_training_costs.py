@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from unittest.mock import patch
 
 import numpy as np
 import pytest
 
-from tickloom.models.numerics.cells import LAYERS
+from tickloom.models.numerics.cells import LAYERS, Buffers
 from tickloom.models.numerics.network import Network
+from tickloom.models.recurrent import STACKED
+from tickloom.models.recurrent_fit import _train
 
 
 @pytest.mark.parametrize("units", [5, 40, 64])
@@ -28,3 +31,25 @@ def test_a_wide_gru_layer_takes_small_products_and_passes_over_its_zero_weights(
     products = [call.args[2] for call in matmul.call_args_list]
     assert max(product.nbytes for product in products) < 2**19
     assert sum(product.size for product in products) < 0.9 * 12 * 256 * 130
+
+
+def trained_weights(z: np.ndarray, cell: str, buffers: Buffers) -> np.ndarray:
+    ((_, _, weights),) = _train(z, cell, 96, 7, 2, 0.005, 1, size=STACKED, every=None, buffers=buffers)
+    return weights
+
+
+def test_a_later_fit_of_a_task_needs_little_new_memory():
+    buffers, peaks = Buffers(), []
+    for length in (200, 190):
+        tracemalloc.start()
+        trained_weights(np.sin(np.arange(length)), "lstm", buffers)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < peaks[0] / 5
+
+
+@pytest.mark.parametrize(("before", "cell"), [("lstm", "lstm"), ("lstm", "gru"), ("gru", "lstm")])
+def test_what_an_earlier_fit_left_in_the_buffers_changes_no_bit(before, cell):
+    buffers, z = Buffers(), np.sin(np.arange(235))
+    trained_weights(np.full(200, np.nan), before, buffers)
+    assert np.array_equal(trained_weights(z, cell, buffers), trained_weights(z, cell, Buffers()))
