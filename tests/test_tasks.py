@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from unittest.mock import patch
+
 from pyspark.sql import functions as F
 
+from tickloom.models import recurrent_fit
 from tickloom.models.tasks import costliest_first
 
 
@@ -18,3 +21,19 @@ def test_the_costliest_fits_start_first_and_do_not_pile_up_in_one_task(spark):
 def test_no_fits_and_fits_without_a_cost_are_dealt_too(spark):
     assert costliest_first(spark.range(0), F.col("id"), ["id"]).collect() == []
     assert len(costliest_first(spark.range(3), F.nullif(-F.col("id"), F.lit(-1)), ["id"]).collect()) == 3
+
+
+def test_the_last_tasks_are_small_so_that_all_cores_finish_together(spark):
+    dealt = costliest_first(spark.range(100_000), F.col("id") * 0.0 + 5, ["id"])
+    _, loads = zip(*sorted(dealt.groupBy(F.spark_partition_id()).count().collect()))
+    assert sum(loads) == 100_000 and loads[-1] < loads[0] / 5
+
+
+def test_fits_of_one_window_are_not_taken_to_be_nearly_free(spark):
+    settings = {"base": "gru", "ctx": 4, "h": 1, "epochs": 1, "lr": 0.1, "seed": 0}
+    fits = spark.range(600).toDF("pair").withColumns({name: F.lit(value) for name, value in settings.items()})
+    fits = fits.withColumn("z", F.array_repeat(F.lit(0.5), F.when(F.col("pair") < 300, 104).otherwise(5)))
+    with patch.object(recurrent_fit, "map_blocks", lambda rows, *_: rows.withColumn("task", F.spark_partition_id())):
+        dealt = recurrent_fit.fit(fits, recurrent_fit.Size())
+    tasks = dict(dealt.groupBy(F.size("z")).agg(F.count_distinct("task")).collect())
+    assert tasks[5] > tasks[104] / 4
