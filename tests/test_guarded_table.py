@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import threading
 from functools import partial
+from unittest.mock import patch
 
 import pytest
 
@@ -10,6 +12,7 @@ from tests.builders import daily_table, day, frame, random_walk, stopping_at, tu
 from tickloom.plans import forecasting, history
 from tickloom.schemas import FORECASTS
 from tickloom.session import concurrently
+from tickloom.sources.guarded_table import GuardedTable
 from tickloom.sources.keyed_table import KeyedTable
 
 
@@ -56,3 +59,21 @@ def test_a_backfill_leaves_a_forecast_that_was_saved_while_it_trained(spark, war
     forecasting.backfill_forecasts(warehouse, daily, day(20), utc("2025-01-21"), days=2)
     saved_meanwhile, filled = stored(warehouse)
     assert saved_meanwhile == ("arima", -1) and filled[1] > 0
+
+
+def test_models_that_wait_for_the_same_turn_are_saved_in_one_merge(spark, warehouse, monkeypatch):
+    models, held = ["arima", "gru", "lstm"], GuardedTable.held
+    all_trained = threading.Barrier(len(models), timeout=300)
+
+    def held_once_all_wait(table):
+        all_trained.wait()
+        return held(table)
+
+    schema = "base string, h int, pair string, step int, kst_date date, y_true double, y_pred double"
+    trainers = [partial(frame, spark, [(model, 1, "A", 1, day(2), 1.0, 2.0)], schema) for model in models]
+    monkeypatch.setattr(GuardedTable, "held", held_once_all_wait)
+    with patch.object(KeyedTable, "merge", autospec=True, side_effect=KeyedTable.merge) as merge:
+        forecasting._train_and_store_each(warehouse, trainers, utc("2025-01-02"), archive=True)
+    assert [call.args[0].path for call in merge.call_args_list].count(warehouse.forecasts().path) == 1
+    assert stored(warehouse) == [(model, 2) for model in models]
+    assert tuples(history.forecast_lines(warehouse), "model", "y_pred") == stored(warehouse)
