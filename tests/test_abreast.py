@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import frame, tuples
-from tickloom.models import recurrent_fit
-from tickloom.models.numerics.cells import LAYERS
+from tickloom.models import recurrent, recurrent_fit
+from tickloom.models.numerics.cells import LAYERS, Buffers
+from tickloom.models.numerics.network import Network
 from tickloom.models.recurrent_fit import Size, _train, _train_alike
 
 FITS = "pair int, z array<double>, base string, ctx int, h int, epochs int, lr double, seed long"
@@ -20,6 +21,10 @@ def walks(count: int, length: int) -> np.ndarray:
     return np.random.default_rng(length).normal(0, 0.2, (count, length)).cumsum(axis=1)
 
 
+def random_weights(count: int, network: Network) -> np.ndarray:
+    return np.random.default_rng(1).uniform(-0.2, 0.2, (count, len(network.in_use))).astype(np.float32) * network.in_use
+
+
 def watching_passes(cell: str):
     return patch.object(LAYERS[cell], "_run", autospec=True, side_effect=LAYERS[cell]._run)
 
@@ -58,3 +63,17 @@ def test_a_task_gets_enough_equally_long_fits_for_a_team(spark):
     fits = frame(spark, [(pair, [0.0] * (140 + pair % 16), "gru", 96, 1, 200, 0.1, 0) for pair in range(count)], FITS)
     teams = recurrent_fit._dealt(fits).select(F.spark_partition_id(), F.size("z")).distinct()
     assert teams.count() < count / 4
+
+
+@pytest.mark.parametrize("size", [Size(), Size(64, 2)])
+@pytest.mark.parametrize("cell", ["lstm", "gru"])
+def test_networks_roll_forward_in_one_pass_per_step_with_the_bits_that_each_has_alone(cell, size):
+    network, x = Network(cell, *size, 1), walks(9, 20)
+    weights = random_weights(9, network)
+    with watching_passes(cell) as passes:
+        rolled = dict(recurrent._roll(x, weights, cell, 1, 3, size=size, buffers=Buffers()))
+    assert passes.call_count == 3 * size.layers
+    for place, path in enumerate(x):
+        for _ in range(3):
+            path = np.append(path, network.predict(weights[place], path[None, -20:]))
+        assert np.array_equal(rolled[place], path[20:])
