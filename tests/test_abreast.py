@@ -8,11 +8,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame, tuples
+from tests.builders import daily_table, frame, random_walk, tuples
 from tickloom.models import recurrent, recurrent_fit
 from tickloom.models.numerics.cells import LAYERS, Buffers
 from tickloom.models.numerics.network import Network
 from tickloom.models.recurrent_fit import Size, _train, _train_alike
+from tickloom.models.training import Training, with_settings
+from tickloom.operators.series import load_series, standardise
 
 FITS = "pair int, z array<double>, base string, ctx int, h int, epochs int, lr double, seed long"
 
@@ -77,3 +79,14 @@ def test_networks_roll_forward_in_one_pass_per_step_with_the_bits_that_each_has_
         for _ in range(3):
             path = np.append(path, network.predict(weights[place], path[None, -20:]))
         assert np.array_equal(rolled[place], path[20:])
+
+
+def test_a_training_curve_stores_no_weights_and_equals_that_of_stored_states(spark):
+    series = load_series(daily_table(spark, **{f"P{seed}": random_walk(30 + seed % 3, seed) for seed in range(90)}))
+    training = Training(ctx=6, epochs=5, lr=0.02)
+    with patch.object(recurrent_fit, "materialise", side_effect=recurrent_fit.materialise) as stored:
+        curve = recurrent.training_curve(series, ["gru"], training, every=2)
+    assert stored.called and not any("weights" in call.args[0].columns for call in stored.call_args_list)
+    states = recurrent.train(with_settings(standardise(series, "train"), "gru", training), every=2)
+    expected = tuples(states.curve(), "pair", "base", "epoch", "mse", "train_mse", "z_pred")
+    assert tuples(curve) == expected and len(expected) == 90 * 3
