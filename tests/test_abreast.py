@@ -51,6 +51,12 @@ def test_equally_long_fits_share_passes_of_bounded_width(cell):
     assert [call.args[0].feeds.shape[-1] for call in passes.call_args_list] == [7 * 50] * 6
 
 
+def test_long_contexts_make_smaller_teams():
+    with watching_passes("gru") as passes:
+        list(_train_alike(walks(6, 1050), "gru", 1000, 1, 1, 0.01, np.arange(6), size=Size(), every=None))
+    assert max(call.args[0].slots.nbytes for call in passes.call_args_list) < 100e6
+
+
 def test_fits_of_mixed_lengths_and_settings_each_get_their_own_network(spark):
     usual = {"base": "gru", "ctx": 4, "h": 1, "epochs": 2, "lr": 0.1}
     changes = [{}, {"base": "lstm"}, {"ctx": 5}, {"h": 2}, {"epochs": 3}, {"lr": 0.2}]
