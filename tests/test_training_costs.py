@@ -8,7 +8,7 @@ from unittest.mock import patch
 import numpy as np
 import pytest
 
-from tickloom.models.numerics.cells import LAYERS, Buffers
+from tickloom.models.numerics.cells import LAYERS, LAYERS_ABREAST, Buffers
 from tickloom.models.numerics.network import Network
 from tickloom.models.recurrent import STACKED
 from tickloom.models.recurrent_fit import _train
@@ -53,3 +53,13 @@ def test_what_an_earlier_fit_left_in_the_buffers_changes_no_bit(before, cell):
     buffers, z = Buffers(), np.sin(np.arange(235))
     trained_weights(np.full(200, np.nan), before, buffers)
     assert np.array_equal(trained_weights(z, cell, buffers), trained_weights(z, cell, Buffers()))
+
+
+@pytest.mark.parametrize("cell", ["lstm", "gru"])
+def test_no_product_of_a_forward_pass_scatters_its_rows_over_the_history(cell):
+    weights = np.full((3, 128, 35), 0.01, np.float32)
+    layer = LAYERS_ABREAST[cell](weights, 96, 3 * 20)
+    with patch.object(np, "matmul", side_effect=np.matmul) as matmul:
+        layer.forward(weights, np.ones((96, 1, 3 * 20)))
+    products = [call.kwargs.get("out", call.args[-1]) for call in matmul.call_args_list]
+    assert len(products) >= 96 and not any(np.may_share_memory(product, layer.slots) for product in products)
