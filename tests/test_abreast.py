@@ -96,3 +96,17 @@ def test_a_training_curve_stores_no_weights_and_equals_that_of_stored_states(spa
     states = recurrent.train(with_settings(standardise(series, "train"), "gru", training), every=2)
     expected = tuples(states.curve(), "pair", "base", "epoch", "mse", "train_mse", "z_pred")
     assert tuples(curve) == expected and len(expected) == 90 * 3
+
+
+@pytest.mark.parametrize(("windows", "h", "expected_passes"), [(1, 1, 1), (14, 1, 1), (100, 3, 4)])
+@pytest.mark.parametrize("cell", ["lstm", "gru"])
+def test_equally_long_backtests_share_passes_and_keep_their_bits(cell, windows, h, expected_passes):
+    network, z = Network(cell, *Size(), h), walks(12, windows + 19 + h)
+    weights = random_weights(12, network)
+    with watching_passes(cell) as passes:
+        together = list(recurrent_fit.predict_alike(z, weights, cell, 20, h, size=Size(), buffers=Buffers()))
+    assert passes.call_count == expected_passes
+    assert [found[:2] for found in together] == [(place, step) for place in range(12) for step in range(1, h + 1)]
+    for place, step, predicted in together:
+        inputs, _ = recurrent_fit.cut_windows(z[place], 20, h)
+        assert np.array_equal(predicted, network.predict(weights[place], inputs)[:, step - 1])
